@@ -1,0 +1,189 @@
+"""Exact neighbour searches and proximity groups on the globe.
+
+Both work down a hierarchy of ever finer grids. A cell is known by the box around its points and
+by one of them, which bound its distance from below and from above. Whole cells are accepted or
+dismissed on those bounds, so the points of a dense area are never all paired.
+"""
+
+import math
+from collections.abc import Sequence
+from itertools import count, product
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from isotherm.functions import geo
+from isotherm.operators.components import connected_components
+from isotherm.operators.joins import lookup_join
+from isotherm.operators.rows import computed_once, stack, without_nulls
+from isotherm.sources.scratch import materialize
+
+SITE = ("city", "country", "latitude", "longitude")
+POSITION = ("north", "east")
+TARGET_POSITION = ("target_north", "target_east")
+
+# Each grid cuts the cells of the one above into 4 x 4 x 4. A power of two nests them exactly.
+_SPLIT = 4
+# The coarsest cell holds the whole Earth, and the finest is four millimetres wide.
+_ROOT_SIDE_KM = 16_384.0
+_MAX_DEPTH = 16
+# A cell's three positions are packed into one bigint with this many bits each.
+_ID_BITS = 21
+
+
+def with_degrees(rows: DataFrame) -> DataFrame:
+    """Keep the rows with valid coordinates, and add these in degrees ``north`` and ``east``."""
+    north, east = geo.latitude_degrees().alias("north"), geo.longitude_degrees().alias("east")
+    return without_nulls(computed_once(rows, north, east), *POSITION)
+
+
+def with_position(rows: DataFrame) -> DataFrame:
+    """As ``with_degrees``, with one position per point: poles at 0 east, the date line at -180."""
+    east = F.expr("CASE WHEN abs(north) = 90 THEN 0D WHEN east = 180 THEN -180D ELSE east END")
+    return with_degrees(rows).withColumn("east", east)
+
+
+def distinct_sites(readings: DataFrame) -> DataFrame:
+    """The distinct named places with valid coordinates, parsed per place and not per reading."""
+    return materialize(with_position(without_nulls(readings, *SITE).select(*SITE).distinct()))
+
+
+def _point() -> Column:
+    return geo.to_point(F.col("north"), F.col("east"))
+
+
+def _cells(points: DataFrame, side_km: float, within: Sequence[str] = ()) -> DataFrame:
+    """The occupied cells of a grid, with their ``parent``, box and one ``sample`` point."""
+    point = F.col("point")
+    low, high = (
+        F.struct(*[end(point[axis]).alias(axis) for axis in geo.AXES]) for end in (F.min, F.max)
+    )
+    return points.groupBy(
+        *within,
+        geo.grid_cell(point, side_km * _SPLIT).alias("parent"),
+        geo.grid_cell(point, side_km).alias("cell"),
+    ).agg(low.alias("low"), high.alias("high"), F.min(point).alias("sample"))
+
+
+def nearest_positions(
+    queries: DataFrame,
+    targets: DataFrame,
+    *,
+    neighbours: int = 1,
+    slack_km: float = 0.0,
+    within: Sequence[str] = (),
+    leaf_size: int = 32,
+) -> DataFrame:
+    """For each distinct query position, its nearest distinct target positions, however far.
+
+    Returns the ``within`` columns, which both must share, the two positions and ``distance_km``.
+    Besides the nearest ``neighbours`` it holds every target that is at most ``slack_km`` farther
+    than the last of them, so that callers can break ties.
+    """
+    query = [*within, *POSITION]
+    points = targets.select(*query).distinct().withColumn("point", _point())
+    depth = _depth_of_leaves(points, within, leaf_size)
+    here = F.col("here")
+
+    def prune(candidates: DataFrame, at_least: Column, at_most: Column) -> DataFrame:
+        """Drop the candidates that are certainly farther than enough others."""
+        ranked = Window.partitionBy(*query).orderBy("distance_km")
+        whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        bounds = {"at_least": geo.chord_to_arc(at_least), "distance_km": geo.chord_to_arc(at_most)}
+        return (
+            candidates.withColumns(bounds)
+            .withColumn("reach", F.nth_value("distance_km", neighbours).over(whole) + slack_km)
+            .where("reach IS NULL OR at_least <= reach")
+        )
+
+    frontier = queries.select(*query).distinct().withColumn("here", _point())
+    frontier = frontier.withColumn("parent", geo.grid_cell(here, _ROOT_SIDE_KM))
+    for level in range(1, depth + 1):
+        children = _cells(points, _ROOT_SIDE_KM / _SPLIT**level, within)
+        frontier = prune(
+            lookup_join(frontier, children, [*within, "parent"]),
+            at_least=geo.gap_km(here, here, F.col("low"), F.col("high")),
+            at_most=geo.chord_km(here, F.col("sample")),
+        ).select(*query, "here", F.col("cell").alias("parent"))
+
+    leaves = points.toDF(*within, *TARGET_POSITION, "point").withColumn(
+        "parent", geo.grid_cell(F.col("point"), _ROOT_SIDE_KM / _SPLIT**depth)
+    )
+    chord = geo.chord_km(here, F.col("point"))
+    nearest = prune(lookup_join(frontier, leaves, [*within, "parent"]), chord, chord)
+    return nearest.select(*query, *TARGET_POSITION, "distance_km")
+
+
+def _depth_of_leaves(points: DataFrame, within: Sequence[str], leaf_size: int) -> int:
+    """The first level at which no cell holds more than ``leaf_size`` points."""
+    side = F.lit(_ROOT_SIDE_KM) / F.pow(F.lit(_SPLIT), F.col("level"))
+    crowded = (
+        points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_MAX_DEPTH - 1))))
+        .groupBy(*within, "level", geo.grid_cell(F.col("point"), side))
+        .count()
+        .where(F.col("count") > leaf_size)
+    )
+    return crowded.selectExpr("coalesce(max(level) + 1, 0)").first()[0]
+
+
+def proximity_groups(sites: DataFrame, radius_km: float) -> DataFrame:
+    """Add ``group``, a label shared by all sites that chains of short enough links connect.
+
+    Cells are so small that all their points are linked. Only cells have to be connected, and the
+    Earth has a bounded number of them however many sites there are.
+    """
+    reach = geo.arc_to_chord(radius_km)
+    side = reach / math.sqrt(3) * (1 - 1e-9)
+    if side * 2 ** (_ID_BITS - 1) < 2 * geo.EARTH_RADIUS_KM:
+        raise ValueError(f"a radius of {radius_km} km needs a finer grid than cell ids can number")
+    points = sites.select(_point().alias("point"))
+    components = connected_components(_linked_cells(points, side, reach))
+    placed = sites.withColumn("node", _cell_id(geo.grid_cell(_point(), side)))
+    return placed.join(components, "node", "left").select(
+        *sites.columns, F.coalesce("component", "node").alias("group")
+    )
+
+
+def _cell_id(cell: Column | dict[str, int]) -> Column | int:
+    """Pack a cell's position into one number. Ids add up like the positions do."""
+    return (cell["x"] * 2**_ID_BITS + cell["y"]) * 2**_ID_BITS + cell["z"]
+
+
+def _linked_cells(points: DataFrame, side: float, reach: float) -> DataFrame:
+    """The pairs of cells, as ids ``a`` and ``b``, that have two points within reach.
+
+    A pair is linked if its sample points are, and apart if its boxes are. Any other pair is
+    looked at again one grid finer, until a link shows or only single points are left.
+    """
+    gap = geo.gap_km(F.col("one.low"), F.col("one.high"), F.col("two.low"), F.col("two.high"))
+    linked = geo.chord_km(F.col("one.sample"), F.col("two.sample")) <= reach
+    found = []
+    undecided = None
+    for level in count():
+        cells = _cells(points, side / _SPLIT**level)
+        pairs = _adjacent(cells) if undecided is None else _refined(undecided, cells)
+        close = materialize(
+            pairs.where(gap <= reach)
+            .withColumn("linked", linked)
+            .selectExpr("a", "b", "one.cell AS cell_one", "two.cell AS cell_two", "linked")
+        )
+        found.append(close.where("linked").select("a", "b"))
+        undecided = close.where("NOT linked").join(found[-1], ["a", "b"], "left_anti")
+        if undecided.isEmpty():
+            return stack(found)
+
+
+def _adjacent(cells: DataFrame) -> DataFrame:
+    """Each pair of cells at most two steps apart, once. Cells farther apart are out of reach."""
+    steps = [dict(zip(geo.AXES, step, strict=True)) for step in product(range(-2, 3), repeat=3)]
+    forward = ", ".join(f"{_cell_id(step)}L" for step in steps if _cell_id(step) > 0)
+    boxes = cells.select(_cell_id(F.col("cell")), F.struct("cell", "low", "high", "sample"))
+    around = boxes.toDF("a", "one").selectExpr("*", f"explode(array({forward})) AS step")
+    return around.selectExpr("a", "one", "a + step AS b").join(boxes.toDF("b", "two"), "b")
+
+
+def _refined(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Replace each pair of cells by the pairs of their occupied children, at most 64 a side."""
+    boxes = cells.select("parent", F.struct("cell", "low", "high", "sample"))
+    one_side = pairs.join(boxes.toDF("cell_one", "one"), "cell_one")
+    return one_side.join(boxes.toDF("cell_two", "two"), "cell_two")

@@ -1,0 +1,81 @@
+"""One way to read the staging, modeled and curated layers, whether they are stored or not."""
+
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+
+from isotherm.metrics import TOPIC_CODES
+from isotherm.operators import cleaning, reshape
+from isotherm.schemas import RAW_SCHEMAS, STAGING_SOURCES
+from isotherm.sources import files
+from isotherm.sources.warehouse import TableNotFoundError, Warehouse
+
+
+class Dataset(Protocol):
+    """Anything that serves tables by names such as ``curated.city``."""
+
+    def table(self, name: str) -> DataFrame:
+        """The rows of one table."""
+
+
+def read_raw(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Read ``<data_dir>/<source>.parquet``, a file or a folder, under its declared schema."""
+    return spark.read.schema(RAW_SCHEMAS[source]).parquet(f"{data_dir}/{source}.parquet")
+
+
+def derive_modeled(data: Dataset, table: str) -> DataFrame:
+    """The rows of a modeled table, computed from a dataset's staging layer."""
+    if table in TOPIC_CODES:
+        return reshape.topic_rows(data.table("staging.indicators"), table)
+    if table == "globe":
+        return cleaning.typed_globe(data.table("staging.globe"))
+    readings = cleaning.distinct_readings(data.table(f"staging.{table}"))
+    if table == "city":
+        return cleaning.flag_major_cities(readings, data.table("staging.major_city"))
+    return readings
+
+
+def derive_curated(data: Dataset, table: str) -> DataFrame:
+    """The rows of a curated table, computed from a dataset's modeled layer."""
+    modeled = data.table(f"modeled.{table}")
+    if table in TOPIC_CODES:
+        return reshape.unpivot_years(modeled)
+    readings = cleaning.after_cutoff(modeled)
+    return cleaning.one_per_city_month(readings) if table == "city" else readings
+
+
+class RawDataset:
+    """The layers as unstored plans over a folder of raw Parquet tables.
+
+    A report's filters and column choices reach through the cleaning steps into the scan.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self.spark = spark
+        self.data_dir = data_dir
+
+    def table(self, name: str) -> DataFrame:
+        """The rows that the table would hold if it were built now."""
+        match name.split("."):
+            case ["staging", table] if table in STAGING_SOURCES:
+                return read_raw(self.spark, self.data_dir, STAGING_SOURCES[table])
+            case ["modeled", table]:
+                return derive_modeled(self, table)
+            case ["curated", "city"]:
+                return self._curated_city()
+            case ["curated", table]:
+                return derive_curated(self, table)
+        raise TableNotFoundError(f"{name} cannot be derived from raw tables")
+
+    def _curated_city(self) -> DataFrame:
+        # Keeping one row per key removes exact repeats too, so the modeled layer's shuffle can go.
+        readings = cleaning.after_cutoff(cleaning.with_temperature(self.table("staging.city")))
+        survivors = cleaning.one_per_city_month(readings)
+        return cleaning.flag_major_cities(survivors, self.table("staging.major_city"))
+
+
+def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
+    """Read the stored layers if the folder is a warehouse, else derive them from raw tables."""
+    if files.glob(spark, f"{data_dir}/{{staging,modeled,curated}}"):
+        return Warehouse(spark, data_dir)
+    return RawDataset(spark, data_dir)
