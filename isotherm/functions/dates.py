@@ -34,11 +34,6 @@ def decade_start(dt: Column | str) -> Column:
     return F.year(dt) - F.pmod(F.year(dt), 10)
 
 
-def year_label_to_date(label: Column | str) -> Column:
-    """Turn a column label such as ``yr_1960`` into 1 January of that year."""
-    return F.make_date(F.substring(label, 4, 4).cast("int"), F.lit(1), F.lit(1))
-
-
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
     micros = F.unix_micros(timestamp)

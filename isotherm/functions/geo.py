@@ -33,7 +33,7 @@ def longitude_degrees(name: str = "longitude") -> Column:
 
 
 def to_point(north: Column, east: Column) -> Column:
-    """The (x, y, z) of a position, from a corner of the cube around the Earth, so never negative."""
+    """A position's (x, y, z), from a corner of the cube around the Earth, so never negative."""
     latitude, longitude = F.radians(north), F.radians(east)
     direction = {
         "x": F.cos(latitude) * F.cos(longitude),

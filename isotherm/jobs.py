@@ -1,29 +1,52 @@
-"""Finds the library's jobs by name, for the command line and for schedulers."""
+"""The library's jobs by name, for the command line and for schedulers."""
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from isotherm import models, plans, streaming
+from isotherm.models import clustering, completion, forecasting, homogenization, regression
+from isotherm.plans import (
+    audits,
+    climate,
+    comparisons,
+    curation,
+    dashboards,
+    exploration,
+    extremes,
+    geography,
+    indicators,
+    ingest,
+    modeling,
+    quality,
+    revisions,
+)
+from isotherm.streaming import feed, loading
 
 Job = Callable[..., DataFrame]
 
-
-def find_jobs() -> dict[str, Job]:
-    """Every public function of a job package that starts with the parameters (spark, data_dir)."""
-    jobs = {}
-    for package in (plans, streaming, models):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == entry.name and _is_job(function):
-                    jobs[name] = function
-    return jobs
-
-
-def _is_job(function: Callable) -> bool:
-    first_parameters = list(inspect.signature(function).parameters)[:2]
-    return not function.__name__.startswith("_") and first_parameters == ["spark", "data_dir"]
+JOB_GROUPS = {
+    "Loading and building": (ingest, modeling, curation, revisions),
+    "Audits and data quality": (audits, quality),
+    "Reports": (exploration, comparisons, extremes, dashboards),
+    "Analyses": (indicators, climate, geography),
+    "Streams": (loading, feed),
+    "Models": (clustering, regression, forecasting, homogenization, completion),
+}
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' own public functions that start with the parameters (spark, data_dir)."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(*[module for modules in JOB_GROUPS.values() for module in modules])

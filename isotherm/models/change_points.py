@@ -2,7 +2,8 @@
 
 Weather cancels in the difference between two nearby series, so a jump in either stands out. It
 is blamed on the series under test if most of its neighbours see it at once (after Menne and
-Williams, "Homogenization of temperature series via pairwise comparisons", 2009).
+Williams, "Homogenization of temperature series via pairwise comparisons", 2009). With a single
+neighbour to ask, it is blamed on the series only if that shows most of the jump by itself.
 """
 
 import numpy as np
@@ -10,10 +11,11 @@ import numpy as np
 # Means are compared over up to WINDOW readings on either side, and never fewer than MIN_OVERLAP.
 WINDOW = 60
 MIN_OVERLAP = 12
-MIN_WITNESSES = 2
 # A jump needs this many standard errors and this many degrees.
 MIN_SCORE = 5.0
 MIN_SHIFT = 0.3
+# The share of a jump that a series with a single witness must show by itself.
+MIN_OWN_SHARE = 0.6
 
 _CLIP_DEVIATIONS = 4.0
 _LEAST_NOISE = 0.01
@@ -28,21 +30,26 @@ def find_jumps(months, values, neighbour_months, neighbour_values) -> list[dict]
     repeated, so that a large jump does not mask a smaller one.
     """
     neighbours = zip(neighbour_months, neighbour_values, strict=True)
-    differences = np.stack([values - _aligned(months, *other) for other in neighbours])
+    others = np.stack([_aligned(months, *neighbour) for neighbour in neighbours])
+    values = values.copy()
     open_splits = np.ones(len(months), dtype=bool)
     jumps = []
     while True:
-        anomalies = _without_season(months, differences)
-        scores, witnesses = _consensus(_split_scores(anomalies))
+        differences = _without_season(months, values - others)
+        scores, witnesses = _consensus(_split_scores(differences))
         split = int(np.argmax(np.where(open_splits, scores, 0.0)))
         if not open_splits[split] or scores[split] < MIN_SCORE:
             return sorted(jumps, key=lambda jump: jump["month"])
         open_splits[max(split - MIN_OVERLAP, 0) : split + MIN_OVERLAP] = False
-        seen = anomalies[witnesses[:, split]]
-        before, after = seen[:, max(split - WINDOW, 0) : split], seen[:, split : split + WINDOW]
-        shift = float(np.median(_median(after) - _median(before)))
-        if abs(shift) >= MIN_SHIFT:
-            differences[:, :split] += shift
+        seen = differences[witnesses[:, split]]
+        shift = _shift(seen, split)
+        if abs(shift) < MIN_SHIFT:
+            continue
+        own_share = _shift(_without_season(months, values[None]), split) / shift
+        if len(seen) == 1 and own_share < MIN_OWN_SHARE:
+            others[witnesses[:, split], :split] -= shift
+        else:
+            values[:split] += shift
             month, score = int(months[split]), float(scores[split])
             jumps.append({"month": month, "shift": shift, "score": score, "witnesses": len(seen)})
 
@@ -61,20 +68,26 @@ def _median(values):
     return np.take_along_axis(ordered, middle, axis=-1).mean(axis=-1)
 
 
-def _without_season(months, differences):
-    """Subtract from each pair its usual difference in each calendar month."""
+def _shift(rows, split: int) -> float:
+    """By how much the rows typically rise at a position."""
+    before, after = rows[:, max(split - WINDOW, 0) : split], rows[:, split : split + WINDOW]
+    return float(np.median(_median(after) - _median(before)))
+
+
+def _without_season(months, rows):
+    """Subtract from each row its usual value in each calendar month."""
     season, year = months % 12, months // 12 - months[0] // 12
-    by_season = np.full((len(differences), 12, year[-1] + 1), np.nan)
-    by_season[:, season, year] = differences
-    return differences - _median(by_season)[:, season]
+    by_season = np.full((len(rows), 12, year[-1] + 1), np.nan)
+    by_season[:, season, year] = rows
+    return rows - _median(by_season)[:, season]
 
 
-def _split_scores(anomalies):
+def _split_scores(differences):
     """Per pair and position: the change of the mean there in standard errors, NaN if unknown."""
     # Steps between months measure the noise without being inflated by a jump.
-    steps = _median(np.abs(np.diff(anomalies)))[:, None]
+    steps = _median(np.abs(np.diff(differences)))[:, None]
     noise = np.maximum(steps / _MEDIAN_STEP, _LEAST_NOISE)
-    clipped = np.clip(anomalies / noise, -_CLIP_DEVIATIONS, _CLIP_DEVIATIONS)
+    clipped = np.clip(differences / noise, -_CLIP_DEVIATIONS, _CLIP_DEVIATIONS)
 
     def either_side(terms):
         totals = np.pad(np.cumsum(terms, axis=1), ((0, 0), (1, 0)))
@@ -93,4 +106,4 @@ def _consensus(scores):
     count = witnesses.sum(axis=0)
     majority, position = count // 2, np.arange(scores.shape[1])
     rises, falls = (-np.sort(sign * scores, axis=0)[majority, position] for sign in (-1, 1))
-    return np.where(count >= MIN_WITNESSES, np.fmax(rises, falls), 0.0), witnesses
+    return np.where(count > 0, np.fmax(rises, falls), 0.0), witnesses

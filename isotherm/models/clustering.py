@@ -6,9 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.operators.series import MONTHS, calendar_month_means, usable_readings
+from isotherm.operators.series import MONTHS, seasonal_profiles
+from isotherm.plans.layers import open_dataset
 from isotherm.schemas import CITY_SERIES
-from isotherm.sources.dataset import open_dataset
 from isotherm.sources.scratch import materialize
 
 Profile = Sequence[float]
@@ -19,8 +19,7 @@ _SAME_PROFILE = 1e-18
 
 def climate_types(spark: SparkSession, data_dir: str, *, types: int = 6) -> DataFrame:
     """Learn climate types from the twelve monthly means of each city that has all twelve."""
-    readings = usable_readings(open_dataset(spark, data_dir).table("staging.city"))
-    profiles = materialize(calendar_month_means(readings, *CITY_SERIES))
+    profiles = materialize(seasonal_profiles(open_dataset(spark, data_dir).table("staging.city")))
     return cluster_profiles(profiles, types).select(*CITY_SERIES, "mean_temp", "climate_type")
 
 

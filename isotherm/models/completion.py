@@ -1,87 +1,78 @@
-"""Completing the indicator panel by matrix factorization.
+"""Completing the indicator panel with a factor model.
 
-Each country's year is a row and each metric a column. A few latent factors, such as wealth and
-size, explain most cells, so the metrics that a country did report place it among similar
-countries, and that place predicts the others.
+A few latent factors per country and year, such as wealth and size, explain most cells. The metrics
+that a country did report place it among similar countries, and that place predicts the others.
+
+Each pass of the fit reads the countries where they lie and adds up small sums per metric. Unlike
+with MLlib's ALS, no task ever holds all the values of a metric.
 """
 
-from pyspark.ml.recommendation import ALS
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.operators.grouping import shuffled_positions
-from isotherm.operators.joins import lookup_join
+from isotherm.models import factors
+from isotherm.models.factors import FactorModel
 from isotherm.operators.reshape import interpolate_years
+from isotherm.plans.layers import open_dataset
 from isotherm.schemas import INDICATOR_SERIES, YEARS
-from isotherm.sources.dataset import open_dataset
+from isotherm.session import ship_with_tasks
 from isotherm.sources.scratch import materialize
 
-# A metric is estimated for all countries only if this many, and this share of them, report it.
-# That leaves out misspelled codes, and bounds the panel by a multiple of the input.
+# A metric is modeled only if at least this many countries report it.
 MIN_COUNTRIES = 3
-MIN_SHARE = 0.05
+# The model is sent to every task and a country's series form one row. This bounds both.
+MAX_METRICS = 2_000
 
-_SERIES = list(INDICATOR_SERIES)
-_MAX_MATRIX_ROWS = 2**31
+_CELL_LISTS = ("ids", "steps", "departures")
 
 
-def complete_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_indicator_panel(
+    spark: SparkSession, data_dir: str, *, min_share: float = 0.05
+) -> DataFrame:
     """Estimate the series that a country never reported, and the years outside a reported range."""
-    return complete_panel(open_dataset(spark, data_dir).table("staging.indicators"))
+    indicators = open_dataset(spark, data_dir).table("staging.indicators")
+    return complete_panel(indicators, min_share=min_share)
 
 
 def complete_panel(
-    indicators: DataFrame, *, rank: int = 8, regularization: float = 0.02, iterations: int = 8
+    indicators: DataFrame, *, min_share: float = 0.05, rank: int = 10, passes: int = 8
 ) -> DataFrame:
     """One ``statistic`` per country, metric and year (``yr``), with its ``source``.
 
     The source is ``reported``; ``interpolated`` between reported years; ``extended`` beyond them,
     following the model's path from the nearest reported value; or ``estimated`` by the model
-    alone. Estimates stay within the range reported for their metric. Countries without any value
-    and rare metrics get no estimates.
+    alone. Estimates stay within the range reported for their metric.
+
+    A metric that less than ``min_share`` of the countries report, such as a misspelled code, keeps
+    its own values but gets no estimates. Nor does a country that reports no other metric.
     """
+    ship_with_tasks(factors)
     known = materialize(interpolate_years(indicators))
     source = F.when(F.col("is_filled"), "interpolated").otherwise("reported")
-    given = known.select(*_SERIES, "yr", "statistic", source.alias("source"))
-
-    countries = _numbered(known.select("country_name").distinct(), "country_name", "country_id")
-    country_count = countries.count()
-    if country_count * len(YEARS) > _MAX_MATRIX_ROWS:
-        raise ValueError(f"ALS cannot number the years of {country_count} countries")
-    common = F.col("countries") >= max(MIN_COUNTRIES, MIN_SHARE * country_count)
-    metrics = _numbered(_metric_scales(known).where(common), "metric_code", "metric_id")
-    metric_count = metrics.count()
-    if metric_count == 0:
-        return given
-
-    cells = lookup_join(lookup_join(known, metrics, ["metric_code"]), countries, ["country_name"])
-    departure = (_to_scale(F.col("statistic")) - _world_level(F.col("yr"))) / F.col("spread")
-    ratings = cells.select(
-        (F.col("country_id") * len(YEARS) + (F.col("yr") - YEARS[0])).alias("user"),
-        F.col("metric_id").alias("item"),
-        departure.alias("rating"),
-    )
-    blocks = known.sparkSession.sparkContext.defaultParallelism
-    als = ALS(rank=rank, regParam=regularization, maxIter=iterations, seed=0).setNumBlocks(blocks)
-    model = als.fit(ratings)
-
-    metrics = metrics.join(model.itemFactors.toDF("metric_id", "loadings"), "metric_id")
-    grid = (
-        _yearly_factors(model.userFactors)
-        .join(countries, "country_id")
-        .withColumn("metric_id", F.explode(F.sequence(F.lit(0), F.lit(metric_count - 1))))
-    )
-    return given.union(_estimates(lookup_join(grid, metrics, ["metric_id"]), known))
+    given = known.select(*INDICATOR_SERIES, "yr", "statistic", source.alias("source"))
 
+    metrics = materialize(_common_metrics(known, min_share))
+    codes = sorted(row["metric_code"] for row in metrics.take(MAX_METRICS + 1))
+    if len(codes) > MAX_METRICS:
+        raise ValueError(f"over {MAX_METRICS} metrics are too many for one model; raise min_share")
+    if not codes:
+        return given
+    ids = F.array_position(F.lit(codes), F.col("metric_code")) - 1
+    metrics = F.broadcast(metrics.withColumn("metric_id", ids.cast("int")))
 
-def _numbered(rows: DataFrame, key: str, id_column: str) -> DataFrame:
-    """Number rows from 0, since ALS takes integers for ids."""
-    numbered = shuffled_positions(rows, [key])
-    return materialize(numbered.select(*rows.columns, F.col("position").cast("int").alias(id_column)))
+    countries = materialize(_country_cells(known.join(metrics, "metric_code")))
+    model = FactorModel.initial(len(codes), rank)
+    for _ in range(passes):
+        model = model.refitted(_summed_moments(countries, model))
+    return given.union(_in_own_units(_estimates(countries, model).join(metrics, "metric_id")))
 
 
-def _metric_scales(known: DataFrame) -> DataFrame:
-    """Per metric: its range, and its spread and world trend on the scale where it is least skewed."""
+def _common_metrics(known: DataFrame, min_share: float) -> DataFrame:
+    """Per common metric: its range, and its spread and world trend on its least skewed scale."""
 
     def fit(value: Column) -> Column:
         slope = F.coalesce(F.regr_slope(value, "yr"), F.lit(0.0))
@@ -100,61 +91,67 @@ def _metric_scales(known: DataFrame) -> DataFrame:
         use_log.alias("use_log"),
         F.when(use_log, fit(logged)).otherwise(fit(plain)).alias("fit"),
     )
-    return scales.select("*", "fit.*").drop("fit")
+    countries, everyone = F.col("countries"), known.agg(F.count_distinct("country_name")).scalar()
+    common = scales.where((countries >= MIN_COUNTRIES) & (countries >= everyone * min_share))
+    return common.select("metric_code", "lowest", "highest", "use_log", "fit.*")
 
 
-def _to_scale(value: Column) -> Column:
-    return F.when(F.col("use_log"), F.log(value)).otherwise(value)
+def _world_level() -> Column:
+    return F.col("intercept") + F.col("slope") * F.col("yr")
 
 
-def _from_scale(value: Column) -> Column:
-    return F.when(F.col("use_log"), F.exp(value)).otherwise(value)
-
+def _country_cells(cells: DataFrame) -> DataFrame:
+    """One row per country, with lists of its cells as standardized departures from the world."""
+    scaled = F.when(F.col("use_log"), F.log("statistic")).otherwise(F.col("statistic"))
+    departure = ((scaled - _world_level()) / F.col("spread")).alias("departure")
+    step = (F.col("yr") - YEARS[0]).alias("step")
+    listed = cells.groupBy("country_name").agg(
+        F.collect_list(F.struct("metric_id", step, departure)).alias("cells")
+    )
+    lists = listed.select("country_name", "cells.metric_id", "cells.step", "cells.departure")
+    return lists.toDF("country_name", *_CELL_LISTS)
+
+
+def _in_own_units(estimates: DataFrame) -> DataFrame:
+    scaled = _world_level() + F.col("spread") * F.col("departure")
+    value = F.when(F.col("use_log"), F.exp(scaled)).otherwise(scaled)
+    return estimates.select(
+        *INDICATOR_SERIES,
+        "yr",
+        F.greatest("lowest", F.least("highest", value)).alias("statistic"),
+        F.when(F.col("is_anchored"), "extended").otherwise("estimated").alias("source"),
+    )
 
-def _world_level(year: Column) -> Column:
-    return F.col("intercept") + F.col("slope") * year
 
+def _summed_moments(countries: DataFrame, model: FactorModel) -> np.ndarray:
+    def sum_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        moments = model.empty_moments()
+        for batch in batches:
+            for lists in batch.itertuples(index=False):
+                model.add_moments(moments, *factors.as_matrix(*lists, len(YEARS)))
+        yield pd.DataFrame({"position": np.arange(moments.size), "value": moments.ravel()})
 
-def _yearly_factors(user_factors: DataFrame) -> DataFrame:
-    """Per country, one factor vector for each year. A year without reports takes the nearest's."""
-    years = user_factors.selectExpr(
-        f"int(id div {len(YEARS)}) AS country_id", f"struct(id % {len(YEARS)} AS step, features) AS y"
-    )
-    nearest = "array_min(transform(years, y -> struct(abs(y.step - step), y.features AS features)))"
-    return (
-        years.groupBy("country_id")
-        .agg(F.collect_list("y").alias("years"))
-        .selectExpr(
-            "country_id",
-            f"transform(sequence(0, {len(YEARS) - 1}), step -> {nearest}.features) AS factors",
-        )
-    )
+    parts = countries.select(*_CELL_LISTS).mapInPandas(sum_partition, "position int, value double")
+    sums = parts.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
+    return sums.sort_by("position")["value"].to_numpy().reshape(model.empty_moments().shape)
 
 
-def _estimates(grid: DataFrame, known: DataFrame) -> DataFrame:
-    """The model's values for the years that lie outside each series' known range."""
+def _estimates(countries: DataFrame, model: FactorModel) -> DataFrame:
+    """The model's departures for the years that lie outside each series' known range."""
 
-    def modeled(factors: Column, step: Column) -> Column:
-        products = F.zip_with(factors, "loadings", lambda factor, loading: factor * loading)
-        departure = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-        return _world_level(step + YEARS[0]) + F.col("spread") * departure
+    @F.pandas_udf("array<double>")
+    def fill(*columns: pd.Series) -> pd.Series:
+        matrices = (factors.as_matrix(*lists, len(YEARS)) for lists in zip(*columns, strict=True))
+        return pd.Series([model.fill(*matrix).T.ravel() for matrix in matrices])
 
-    paths = grid.select(
-        *_SERIES, "lowest", "highest", "use_log", F.transform("factors", modeled).alias("path")
+    filled = countries.select(
+        "country_name", F.array_distinct("ids").alias("reported"), fill(*_CELL_LISTS).alias("paths")
     )
-    cell = F.struct("yr", "statistic")
-    ranges = known.groupBy(*_SERIES).agg(F.min(cell).alias("first"), F.max(cell).alias("last"))
-    years = (
-        paths.join(ranges, _SERIES, "left")
-        .withColumn("yr", F.explode(F.sequence(F.lit(YEARS[0]), F.lit(YEARS[-1]))))
-        .where("first IS NULL OR yr NOT BETWEEN first.yr AND last.yr")
-        .withColumn("anchor", F.expr("if(yr < first.yr, first, last)"))
+    cells = filled.select("*", F.posexplode("paths").alias("position", "departure"))
+    return cells.where("departure IS NOT NULL AND NOT isnan(departure)").selectExpr(
+        "country_name",
+        f"int(position div {len(YEARS)}) AS metric_id",
+        f"{YEARS[0]} + position % {len(YEARS)} AS yr",
+        "departure",
+        "array_contains(reported, metric_id) AS is_anchored",
     )
-
-    def path_at(year: str) -> Column:
-        return F.get("path", F.col(year) - YEARS[0])
-
-    offset = F.coalesce(_to_scale(F.col("anchor.statistic")) - path_at("anchor.yr"), F.lit(0.0))
-    estimate = F.greatest("lowest", F.least("highest", _from_scale(path_at("yr") + offset)))
-    source = F.when(F.isnull("anchor"), "estimated").otherwise("extended")
-    return years.select(*_SERIES, "yr", estimate.alias("statistic"), source.alias("source"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.dates import date_literal
-from isotherm.operators.series import monthly_values
+from isotherm.operators.series import pack_years, unpack_months
+from isotherm.plans.layers import open_dataset
 from isotherm.schemas import CITY_SERIES
-from isotherm.sources.dataset import open_dataset
 
 _SEASON = [*CITY_SERIES, "month"]
 
@@ -24,20 +24,21 @@ def forecast_city_temperatures(
     A month is forecast if it has a reading to compare with and ``min_years`` earlier values.
     """
     city = open_dataset(spark, data_dir).table("staging.city")
-    monthly = monthly_values(city).withColumns({"yr": F.year("dt"), "month": F.month("dt")})
     is_later = F.col("dt") >= date_literal(start)
-    model = fit_seasonal_trends(monthly.where(~is_later)).where(F.col("years") >= min_years)
+    model = fit_seasonal_trends(pack_years(city.where(~is_later)))
+    later = unpack_months(pack_years(city.where(is_later)))
+    later = later.join(model.where(F.col("years") >= min_years), _SEASON)
     predicted = F.col("normal") + F.col("trend") * (F.col("yr") - F.col("mean_year"))
-    later = monthly.where(is_later).join(model, _SEASON)
     return later.select(*CITY_SERIES, "dt", "temperature", predicted.alias("predicted"))
 
 
-def fit_seasonal_trends(monthly: DataFrame) -> DataFrame:
+def fit_seasonal_trends(packed: DataFrame) -> DataFrame:
     """Fit one level per city and calendar month, and one ridge-shrunk linear trend per city.
 
     The fit has a closed form in sums of squares, so all cities are fitted by one aggregation.
     """
     city = Window.partitionBy(*CITY_SERIES)
+    monthly = unpack_months(packed.repartition(*CITY_SERIES))
     seasons = monthly.groupBy(*_SEASON).agg(
         F.count("*").alias("years"),
         F.avg("temperature").alias("normal"),

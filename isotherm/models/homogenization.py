@@ -1,7 +1,6 @@
 """Finding and removing the artificial jumps that a moved or replaced instrument leaves."""
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +9,11 @@ from isotherm.models import change_points
 from isotherm.operators import spatial
 from isotherm.operators.grouping import last_per_key
 from isotherm.operators.joins import lookup_join
-from isotherm.operators.series import monthly_values, usable_readings
+from isotherm.operators.series import pack_years, unpack_months, usable_readings
 from isotherm.operators.spatial import POSITION, SITE, TARGET_POSITION
+from isotherm.plans.layers import open_dataset
 from isotherm.schemas import CITY_SERIES
-from isotherm.sources.dataset import open_dataset
+from isotherm.session import ship_with_tasks
 from isotherm.sources.scratch import materialize
 
 _SERIES = list(CITY_SERIES)
@@ -56,11 +56,12 @@ def find_series_jumps(city: DataFrame, *, neighbours: int = 8, max_passes: int =
     neighbours gained or lost a jump are tested again, until none does. A task holds one series
     with its few neighbours at a time.
     """
-    readings = F.sort_array(F.collect_list(F.struct(month_index("dt").alias("month"), "temperature")))
+    reading = F.struct(month_index("dt").alias("month"), "temperature")
     series = materialize(
-        monthly_values(city)
+        unpack_months(pack_years(city).repartition(*_SERIES))
         .groupBy(*_SERIES)
-        .agg(readings["month"].alias("month"), readings["temperature"].alias("temperature"))
+        .agg(F.sort_array(F.collect_list(reading)).alias("readings"))
+        .select(*_SERIES, "readings.month", "readings.temperature")
     )
     links = materialize(_neighbour_links(city, series, neighbours))
 
@@ -114,8 +115,7 @@ def _first(rows: DataFrame, group: list[str], order: list[Column | str], count:
 
 def _test(series: DataFrame, links: DataFrame, found: DataFrame) -> DataFrame:
     """Test the series that have links against their neighbours, corrected for the jumps found."""
-    # The test travels with the task, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(change_points)
+    ship_with_tasks(change_points)
 
     @F.pandas_udf(_JUMPS)
     def find_jumps(*lists: pd.Series) -> pd.Series:

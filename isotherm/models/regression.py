@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.operators.country_years import COUNTRY_YEAR, measures_with_temperature
-from isotherm.sources.dataset import open_dataset
+from isotherm.plans.layers import open_dataset
 from isotherm.sources.scratch import materialize
 
 LABEL = "life_expectancy"
@@ -25,9 +25,8 @@ def life_expectancy_model(
     normal equations take one pass over the examples. Without training examples there are no rows.
     """
     data = open_dataset(spark, data_dir)
-    examples = measures_with_temperature(
-        data.table("staging.indicators"), data.table("modeled.country"), [LABEL, *INDICATOR_FEATURES]
-    )
+    indicators, country = data.table("staging.indicators"), data.table("modeled.country")
+    examples = measures_with_temperature(indicators, country, [LABEL, *INDICATOR_FEATURES])
     assembler = VectorAssembler(inputCols=[*INDICATOR_FEATURES, "avg_temp"], outputCol="features")
     examples = assembler.transform(materialize(examples))
     training = examples.where(F.col("yr") <= last_training_year)

@@ -1,14 +1,26 @@
 """Counts that show whether keys hold. Violations are reported, never raised."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.operators.rows import labeled, stack
+
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
+class Reference(NamedTuple):
+    """The rule that each value of a child table's column occurs in that column of a parent."""
+
+    child: str
+    column_name: str
+    parent: str
+
+
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: ``row_count``, ``key_count`` and ``repeated_keys``. Null is a key value."""
     per_key = rows.groupBy(*key).count()
@@ -19,18 +31,51 @@ def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def unmatched_counts(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """One row: the child's ``row_count``, and the ``unmatched_count`` of rows without a parent.
+def unmatched_counts(
+    table: Callable[[str], DataFrame], references: Sequence[Reference]
+) -> DataFrame:
+    """Per reference: the child's ``row_count`` and the ``unmatched_count`` without a parent row.
 
-    A null never has a parent. Both sides shrink to one row per value before they meet, so a
-    frequent value neither multiplies rows nor loads one task.
+    ``table`` gives the rows behind a name. A null never has a parent. Each child is read once, and
+    both sides shrink to one row per value before they meet, so a frequent value neither multiplies
+    rows nor loads one task.
     """
-    known = parent.select(column).distinct().withColumn("known", F.lit(True))
-    per_value = child.groupBy(column).count().join(known, column, "left")
-    return per_value.selectExpr(
-        "coalesce(sum(count), 0) AS row_count",
-        "coalesce(sum(count) FILTER (WHERE known IS NULL), 0) AS unmatched_count",
+    columns = defaultdict(list)
+    for child, column, _ in references:
+        columns[child].append(column)
+    counts = stack(labeled(_value_counts(table(c), columns[c]), child=c) for c in columns)
+    known = stack(
+        table(parent)
+        .select(column)
+        .distinct()
+        .select(F.lit(parent), F.lit(column), F.col(column).cast("string"), F.lit(True))
+        .toDF("parent", "column_name", "value", "known")
+        for parent, column in sorted({(parent, column) for _, column, parent in references})
+    )
+    # Starting from the rules themselves gives an empty child its row too.
+    rules = counts.sparkSession.tvf.explode(F.lit([list(rule) for rule in references])).select(
+        *[F.col("col")[position].alias(name) for position, name in enumerate(Reference._fields)]
+    )
+    values = counts.join(rules, ["child", "column_name"])
+    return (
+        values.join(known, ["parent", "column_name", "value"], "left")
+        .unionByName(rules, allowMissingColumns=True)
+        .groupBy(*Reference._fields)
+        .agg(
+            F.expr("coalesce(sum(count), 0) AS row_count"),
+            F.expr("coalesce(sum(count) FILTER (WHERE known IS NULL), 0) AS unmatched_count"),
+        )
+    )
+
+
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of rows for each ``column_name`` and ``value``, the value as text."""
+    name = F.coalesce(*[F.when(F.grouping(column) == 0, column) for column in columns])
+    value = F.coalesce(*[F.col(column).cast("string") for column in columns])
+    counts = rows.groupingSets([[column] for column in columns], *columns).agg(
+        name.alias("column_name"), F.count("*").alias("count")
     )
+    return counts.select("column_name", value.alias("value"), "count")
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

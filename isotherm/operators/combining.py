@@ -39,9 +39,13 @@ def _levels(cities: DataFrame) -> DataFrame:
 
 
 def _offsets(cities: DataFrame, levels: DataFrame) -> DataFrame:
-    by_year = F.map_from_entries(F.collect_list(F.struct("yr", "combined_temp")))
-    countries = levels.groupBy("country").agg(by_year.alias("level"))
-    excess = "aggregate(years, 0D, (total, y) -> total + y.temperature - level[y.yr])"
+    by_year = F.map_from_entries(F.collect_list(F.struct("yr", "combined_temp"))).alias("by_year")
+    spans = levels.groupBy("country").agg(by_year, F.expr("sequence(min(yr), max(yr)) AS span"))
+    # Spark searches a map entry by entry, so the levels are laid out as an array.
+    countries = spans.selectExpr(
+        "country", "span[0] AS first_year", "transform(span, yr -> by_year[yr]) AS level"
+    )
+    excess = "aggregate(years, 0D, (total, y) -> total + y.temperature - level[y.yr - first_year])"
     return lookup_join(cities, countries, ["country"]).selectExpr(
         "country", "years", f"{excess} / size(years) AS offset"
     )

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.operators.joins import lookup_join
+from isotherm.sources.scratch import materialize
 
 # A group is shuffled in up to 2**10 separate ranges of its keys' hashes.
 _TICKET_BAND_BITS = 10
+# Enough sampled rows to make it practically certain that a key of many pages is noticed.
+_SAMPLED_PER_PAGE = 20
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,14 +38,17 @@ def gather_records(
 ) -> DataFrame:
     """Gather each key's rows into ``records``, a sorted list of structs of ``fields``.
 
-    With ``page_size``, a key with more distinct rows than that is spread over several output rows
-    of about that many records, so that no list outgrows a task.
+    With ``page_size``, a key with far more distinct rows than that is spread over several output
+    rows of about that many records, so that no list outgrows a task. A sample tells the sizes.
     """
     records = F.sort_array(F.collect_list(F.struct(*fields))).alias("records")
     if page_size is None:
         return rows.groupBy(*keys).agg(records)
-    pages = rows.groupBy(*keys).agg(F.ceil(F.count("*") / page_size).alias("_pages"))
-    paged = lookup_join(rows, pages.where("_pages > 1"), keys, "left", match_nulls=True)
+    share = min(_SAMPLED_PER_PAGE / page_size, 1.0)
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    pages = sizes.select(*keys, F.ceil(F.col("count") / (share * page_size)).alias("_pages"))
+    crowded = materialize(pages.where("_pages > 1"))
+    paged = lookup_join(rows, crowded, keys, "left", match_nulls=True)
     page = F.pmod(F.xxhash64(*fields), F.col("_pages")).alias("_page")
     return paged.groupBy(*keys, page).agg(records).drop("_page")
 

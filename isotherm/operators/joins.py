@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HASH = "_key_hash"
+# The most keys that ``prefilter`` broadcasts. Each takes eight bytes, however long its text is.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup_join(
@@ -20,17 +21,16 @@ def lookup_join(
 
     Spark broadcasts the lookup if it is small enough. Otherwise adaptive execution splits the hot
     keys, but only if each side of the join has a shuffle of its own, and a lookup that was just
-    grouped by the same keys has none. Joining on a hash of the keys as well gives it one.
+    grouped by the same keys has none. Joining on a hash of a key as well gives it one.
 
     The result has the columns of ``rows`` in their order, then the lookup's other columns.
     """
-    join_keys = [_HASH, *keys]
-    renamed = {key: f"_lookup_{key}" for key in join_keys}
-    left = rows.withColumn(_HASH, F.xxhash64(*keys))
-    right = lookup.withColumn(_HASH, F.xxhash64(*keys)).withColumnsRenamed(renamed)
+    renamed = {key: f"_lookup_{key}" for key in keys}
     equals = "<=>" if match_nulls else "="
-    condition = " AND ".join(f"`{key}` {equals} `{renamed[key]}`" for key in join_keys)
-    return left.join(right, F.expr(condition), how).drop(_HASH, *renamed.values())
+    conditions = [f"`{key}` {equals} `{renamed[key]}`" for key in keys]
+    conditions.append(f"hash(`{keys[-1]}`) = hash(`{renamed[keys[-1]]}`)")
+    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*renamed.values())
 
 
 def join_months(rows: DataFrame, months: DataFrame, how: str = "inner") -> DataFrame:
@@ -38,21 +38,15 @@ def join_months(rows: DataFrame, months: DataFrame, how: str = "inner") -> DataF
     return rows.join(F.broadcast(months), "dt", how)
 
 
-def top_pairs(
-    rows: DataFrame,
-    partners: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    count: int,
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, max_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
-    """The first ``count`` rows of an inner join, without forming all its pairs.
+    """Drop rows whose key is not wanted while they are scanned, to spare a later shuffle.
 
-    ``partners`` has the keys and one double column. ``order`` has to cover every column of both
-    sides, that one ascending with nulls first. A row's best pair is then the one with its least
-    partner, and only the ``count`` rows with the best such pairs can appear in the result.
+    Every row with the key of a ``wanted`` row stays, null counting as a value. Others may stay
+    too, and all do if there are too many wanted rows to broadcast the hashes of their keys.
     """
-    (value,) = (column for column in partners.columns if column not in keys)
-    nulls_first = F.coalesce(value, F.lit(float("-inf")))
-    least = partners.groupBy(*keys).agg(F.min(nulls_first).alias(value))
-    leaders = lookup_join(rows, least, keys).orderBy(*order).limit(count).drop(value)
-    return partners.join(F.broadcast(leaders), list(keys)).orderBy(*order).limit(count)
+    if wanted.count() > max_keys:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

@@ -1,10 +1,11 @@
 """Repeated sigma clipping of city readings."""
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.joins import lookup_join
@@ -21,70 +22,74 @@ _TOLERANCE = 1e-9
 
 
 def clip_outliers(
-    city: DataFrame, deviations: float = 3.0, *, list_limit: int = 5_000
+    city: DataFrame, deviations: float = 3.0, *, list_limit: int = 20_000
 ) -> DataFrame:
     """The readings removed by clipping each city and calendar month until nothing is left to clip.
 
     A step removes all distinct readings farther than ``deviations`` standard deviations from the
     mean of those remaining; ``round_no`` is the step that removed a reading.
 
-    Groups without an outlier are dismissed on their summary alone. The others are clipped to the
-    end as one list each if they hold at most ``list_limit`` readings. Larger groups stay spread
-    over the cluster and take one distributed step at a time, with the same result.
+    A series of at most ``list_limit`` rows is shuffled once, as a list, and clipped to the end in
+    its task. A larger one stays spread over the cluster and takes one scan per step.
     """
-    readings = usable_readings(city).select(*_READING).distinct()
-    remaining = readings.withColumn("month", F.month("dt"))
-    small = F.col("size") <= list_limit
-    removed = []
-    for step in count(1):
-        suspects = materialize(_groups_with_outliers(remaining, deviations))
-        listed = lookup_join(remaining, suspects.where(small), _GROUP, "left_semi")
-        removed.append(_clip_as_lists(listed, deviations, step))
-        if suspects.where(~small).isEmpty():
-            return stack(removed)
-        judged = materialize(lookup_join(remaining, suspects.where(~small), _GROUP))
-        outlier = _is_outlier(TEMPERATURE, deviations)
-        removed.append(judged.where(outlier).select(*_READING, F.lit(step).alias("round_no")))
-        remaining = judged.where(~outlier).select(*remaining.columns)
-
-
-def _is_outlier(value: str, deviations: float) -> Column:
-    return F.abs(F.col(value) - F.col("mean")) > F.col("spread") * deviations + _TOLERANCE
-
-
-def _groups_with_outliers(readings: DataFrame, deviations: float) -> DataFrame:
-    summary = readings.groupBy(*_GROUP).agg(
-        F.count("*").alias("size"),
-        F.avg(TEMPERATURE).alias("mean"),
-        F.stddev_pop(TEMPERATURE).alias("spread"),
-        F.min(TEMPERATURE).alias("lowest"),
-        F.max(TEMPERATURE).alias("highest"),
-    )
-    suspect = _is_outlier("lowest", deviations) | _is_outlier("highest", deviations)
-    return summary.where(suspect).drop("lowest", "highest")
-
-
-def _clip_as_lists(readings: DataFrame, deviations: float, first_step: int) -> DataFrame:
-    def removal_steps(values: np.ndarray) -> np.ndarray:
-        """The step that removes each value, or 0 if it stays."""
+    readings = usable_readings(city).select(*_READING)
+    large = materialize(readings.groupBy(*CITY_SERIES).count().where(F.col("count") > list_limit))
+    if large.isEmpty():
+        return _clip_as_lists(readings, deviations)
+    listed = lookup_join(readings, large, CITY_SERIES, "left_anti")
+    spread = lookup_join(readings, large, CITY_SERIES, "left_semi")
+    return stack([_clip_as_lists(listed, deviations), *_clip_by_scans(spread, deviations)])
+
+
+def _clip_as_lists(readings: DataFrame, deviations: float) -> DataFrame:
+    def removal_steps(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The step that removes each value from its numbered group, or 0 if it stays."""
         steps = np.zeros(len(values), dtype=np.int32)
-        for step in count(first_step):
-            kept = values[steps == 0]
-            if kept.size == 0:
-                return steps
-            far = np.abs(values - kept.mean()) > kept.std() * deviations + _TOLERANCE
-            if steps[far].all():
+        active = np.arange(len(values))
+        for step in count(1):
+            group, value = groups[active], values[active]
+            size = np.bincount(group)[group]
+            distance = np.abs(value - np.bincount(group, value)[group] / size)
+            spread = np.sqrt(np.bincount(group, distance**2)[group] / size)
+            far = distance > spread * deviations + _TOLERANCE
+            if not far.any():
                 return steps
-            steps[far & (steps == 0)] = step
+            steps[active[far]] = step
+            active = active[~far & np.isin(group, group[far])]
+
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            series = batch["readings"].value_parent_indices().to_numpy()
+            dates, values = batch["readings"].flatten().flatten()
+            months = np.asarray(dates).astype("datetime64[M]").astype(np.int64) % 12
+            steps = removal_steps(series * 12 + months, values.to_numpy())
+            removed = np.flatnonzero(steps)
+            names = [batch[column].take(series[removed]) for column in CITY_SERIES]
+            columns = [*names, dates.take(removed), values.take(removed), steps[removed]]
+            yield pa.record_batch(columns, [*_READING, "round_no"])
+
+    lists = readings.groupBy(*CITY_SERIES).agg(
+        F.collect_set(F.struct("dt", TEMPERATURE)).alias("readings")
+    )
+    return lists.mapInArrow(clip, f"{readings.schema.toDDL()}, round_no int")
 
-    @F.pandas_udf("array<int>")
-    def clip(groups: pd.Series) -> pd.Series:
-        return groups.map(removal_steps)
 
-    groups = readings.groupBy(*_GROUP).agg(F.collect_list(F.struct("dt", TEMPERATURE)).alias("all"))
-    clipped = groups.withColumn("round_no", clip(f"all.{TEMPERATURE}"))
-    return (
-        clipped.select(*CITY_SERIES, F.inline(F.arrays_zip("all", "round_no")))
-        .where(F.col("round_no") > 0)
-        .select(*CITY_SERIES, "all.*", "round_no")
-    )
+def _clip_by_scans(readings: DataFrame, deviations: float) -> Iterator[DataFrame]:
+    """The readings that each step removes. What remains of a group is the range between bounds."""
+    rows = materialize(readings.distinct().withColumn("month", F.month("dt")))
+    mean, reach = F.avg(TEMPERATURE), F.stddev_pop(TEMPERATURE) * deviations + _TOLERANCE
+    stays = F.col(TEMPERATURE).between(F.col("low"), F.col("high"))
+    remaining = rows
+    for step in count(1):
+        summary = remaining.groupBy(*_GROUP).agg(
+            F.greatest(F.min(TEMPERATURE), mean - reach).alias("low"),
+            F.least(F.max(TEMPERATURE), mean + reach).alias("high"),
+            F.min(TEMPERATURE).alias("lowest"),
+            F.max(TEMPERATURE).alias("highest"),
+        )
+        bounds = materialize(summary.where("lowest < low OR highest > high"))
+        if bounds.isEmpty():
+            return
+        judged = lookup_join(remaining, bounds, _GROUP)
+        yield judged.where(~stays).select(*_READING, F.lit(step).alias("round_no"))
+        remaining = lookup_join(rows, bounds, _GROUP).where(stays).select(*rows.columns)

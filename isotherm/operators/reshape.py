@@ -7,7 +7,6 @@ call instead of hundreds.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.dates import year_label_to_date
 from isotherm.metrics import TOPIC_CODES
 from isotherm.operators.rows import without_nulls
 from isotherm.schemas import INDICATOR_LABELS, INDICATOR_SERIES, YEAR_COLUMNS
@@ -29,10 +28,13 @@ def _year_columns(wide: DataFrame) -> dict[int, str]:
 
 def unpivot_years(wide: DataFrame) -> DataFrame:
     """One row per non-null yearly cell, dated 1 January, without a shuffle. Zero is a value."""
-    labels = _labels(wide)
-    cells = wide.unpivot(labels, list(_year_columns(wide).values()), "year_label", "statistic")
-    return cells.where(F.col("statistic").isNotNull()).select(
-        year_label_to_date("year_label").alias("dt"), *labels, "statistic"
+    labels, columns = _labels(wide), _year_columns(wide)
+    dates = ", ".join(f"DATE '{year}-01-01'" for year in columns)
+    cells = wide.selectExpr(
+        *labels, f"posexplode(array({', '.join(columns.values())})) AS (position, statistic)"
+    )
+    return without_nulls(cells, "statistic").selectExpr(
+        f"array({dates})[position] AS dt", *labels, "statistic"
     )
 
 

@@ -1,10 +1,11 @@
 """Time-series operations on monthly readings.
 
-Every series is first reduced to one value per month. From then on the calendar bounds its size,
-so a window over one series is safe however many raw rows it had.
+Readings are first packed into one row per series and year, with the twelve months side by side.
+That happens within each task, so up to twelve times fewer rows are shuffled. From then on the
+calendar bounds a series' size, and a window over it is safe however many raw rows it had.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from isotherm.operators.rows import without_nulls
 from isotherm.schemas import CITY_SERIES, TEMPERATURE
 
 MONTHS = range(1, 13)
+MONTH_COLUMNS = tuple(f"month_{month}" for month in MONTHS)
 
 
 def usable_readings(readings: DataFrame, series: Sequence[str] = CITY_SERIES) -> DataFrame:
@@ -21,85 +23,140 @@ def usable_readings(readings: DataFrame, series: Sequence[str] = CITY_SERIES) ->
     return without_nulls(readings, *series, "dt", TEMPERATURE)
 
 
-def monthly_values(
-    readings: DataFrame,
-    series: Sequence[str] = CITY_SERIES,
-    combine: Callable[[str], Column] = F.avg,
+def _side_by_side(readings: DataFrame, group: Sequence[Column | str], aggregate: str) -> DataFrame:
+    values = [
+        F.expr(f"{aggregate}({TEMPERATURE}) FILTER (WHERE month = {month}) AS {column}")
+        for month, column in zip(MONTHS, MONTH_COLUMNS, strict=True)
+    ]
+    return readings.withColumn("month", F.month("dt")).groupBy(*group).agg(*values)
+
+
+def _mean_of_months() -> Column:
+    """The twelve months weighing the same, or null if one is missing."""
+    return F.expr(f"({' + '.join(MONTH_COLUMNS)}) / {len(MONTHS)}")
+
+
+def pack_years(
+    readings: DataFrame, series: Sequence[str] = CITY_SERIES, aggregate: str = "avg"
 ) -> DataFrame:
-    """One ``temperature`` per series and month, by default the mean of its readings."""
-    per_month = usable_readings(readings, series).groupBy(*series, "dt")
-    return per_month.agg(combine(TEMPERATURE).alias("temperature"))
+    """One row per series and year (``yr``), with a SQL aggregate of each month's temperatures."""
+    year = F.year("dt").alias("yr")
+    return _side_by_side(usable_readings(readings, series), [*series, year], aggregate)
 
 
-def calendar_month_means(readings: DataFrame, *group: Column | str) -> DataFrame:
-    """Per group that covers all twelve calendar months: their mean temperatures as ``profile``.
+def unpack_months(years: DataFrame) -> DataFrame:
+    """One row per packed month that has a value: its ``month``, ``dt`` and ``temperature``."""
+    values = F.posexplode(F.array(*MONTH_COLUMNS)).alias("position", "temperature")
+    months = without_nulls(years.select("*", values), "temperature")
+    return months.selectExpr("*", "position + 1 AS month", "make_date(yr, month, 1) AS dt")
 
-    ``mean_temp`` weighs the twelve equally. They are accumulated side by side, which takes one
-    shuffle of one row per group.
-    """
-    means = [F.expr(f"avg(if(month = {m}, {TEMPERATURE}, NULL)) AS month_{m}") for m in MONTHS]
-    names = [f"month_{m}" for m in MONTHS]
-    return (
-        readings.withColumn("month", F.month("dt"))
-        .groupBy(*group)
-        .agg(*means)
-        .withColumn("profile", F.array(*names))
-        .withColumn("mean_temp", F.expr(f"({' + '.join(names)}) / {len(MONTHS)}"))
-        .where(F.col("mean_temp").isNotNull())
-        .drop(*names)
-    )
+
+def _of_month(values: str) -> Column:
+    """An unpacked row's own element in an array with one value per calendar month."""
+    return F.element_at(values, F.col("month"))
 
 
 def complete_years(city: DataFrame) -> DataFrame:
     """One ``temperature`` per city series and year (``yr``) that has all twelve months."""
-    years = calendar_month_means(usable_readings(city), *CITY_SERIES, F.year("dt").alias("yr"))
-    return years.select(*CITY_SERIES, "yr", F.col("mean_temp").alias("temperature"))
+    years = pack_years(city).select(*CITY_SERIES, "yr", _mean_of_months().alias("temperature"))
+    return without_nulls(years, "temperature")
+
+
+def seasonal_profiles(city: DataFrame) -> DataFrame:
+    """Per city series that has all calendar months: their means as ``profile``, and its mean."""
+    profiles = _side_by_side(usable_readings(city), CITY_SERIES, "avg").select(
+        *CITY_SERIES, F.array(*MONTH_COLUMNS).alias("profile"), _mean_of_months().alias("mean_temp")
+    )
+    return without_nulls(profiles, "mean_temp")
 
 
-def find_gaps(monthly: DataFrame, series: Sequence[str]) -> DataFrame:
+def find_gaps(readings: DataFrame, series: Sequence[str]) -> DataFrame:
     """The runs of missing months between two covered months of a series."""
-    previous = F.lag("month").over(Window.partitionBy(*series).orderBy("month"))
+    years = (
+        usable_readings(readings, series)
+        .groupBy(*series, F.year("dt").alias("yr"))
+        .agg(F.expr("bit_or(shiftleft(1, month(dt))) AS covered"))
+    )
+    months = years.withColumn("month", F.explode(F.lit(list(MONTHS)))).selectExpr(
+        *series,
+        "yr * 12 + month - 1 AS index",
+        "getbit(covered, month - 1) = 1 AS has_previous",
+        "getbit(covered, month) = 1 AS is_covered",
+        "getbit(covered, month + 1) = 1 AS has_next",
+    )
+    # Only the two ends of a year's covered stretches can border a gap.
+    ends = months.where("is_covered AND NOT (has_previous AND has_next)")
+    following = F.lead("index").over(Window.partitionBy(*series).orderBy("index"))
     return (
-        monthly.select(*series, month_index("dt").alias("month"))
-        .withColumn("month_count", F.col("month") - previous - 1)
-        .where(F.col("month_count") > 0)
+        ends.withColumn("month_count", following - F.col("index") - 1)
+        .where("month_count > 0 AND NOT has_next")
         .select(
             *series,
-            month_start(F.col("month") - F.col("month_count")).alias("gap_start"),
-            month_start(F.col("month") - 1).alias("gap_end"),
+            month_start(F.col("index") + 1).alias("gap_start"),
+            month_start(F.col("index") + F.col("month_count")).alias("gap_end"),
             "month_count",
         )
     )
 
 
-def with_anomalies(monthly: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Add each series' ``normal_temp`` for the calendar month, and the ``anomaly`` from it."""
-    season = Window.partitionBy(*series, F.month("dt"))
-    normals = monthly.withColumn("normal_temp", F.avg("temperature").over(season))
-    return normals.withColumn("anomaly", F.col("temperature") - F.col("normal_temp"))
+def anomalies(years: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per series and month: its ``normal_temp`` for the calendar month, and the ``anomaly``."""
+    all_years = Window.partitionBy(*series)
+    normals = F.array(*[F.avg(column).over(all_years) for column in MONTH_COLUMNS])
+    return unpack_months(years.withColumn("normals", normals)).select(
+        *series,
+        "dt",
+        "temperature",
+        _of_month("normals").alias("normal_temp"),
+        (F.col("temperature") - _of_month("normals")).alias("anomaly"),
+    )
+
+
+def trailing_means(years: DataFrame, series: Sequence[str], span: int) -> DataFrame:
+    """Per series and month: the count and mean of its values in the last ``span`` years.
 
+    Such a window is the current year so far, the whole years before it, and the rest of the year
+    in which it starts. Only yearly totals slide, which is far cheaper than sliding over months.
+    """
+    timeline = Window.partitionBy(*series).orderBy("yr")
+
+    def total(values: Sequence[str]) -> Column:
+        return F.expr(" + ".join(f"coalesce({value}, 0D)" for value in values))
+
+    def count(values: Sequence[str]) -> Column:
+        return F.expr(" + ".join(f"if({value} IS NULL, 0L, 1L)" for value in values))
 
-def with_trailing_mean(monthly: DataFrame, series: Sequence[str], months: int) -> DataFrame:
-    """Add the count and mean of the values in the last ``months`` calendar months."""
-    trailing = Window.partitionBy(*series).orderBy("month").rangeBetween(1 - months, 0)
-    return monthly.withColumn("month", month_index("dt")).select(
-        *monthly.columns,
-        F.count("*").over(trailing).alias("month_count"),
-        F.avg("temperature").over(trailing).alias("moving_average"),
+    def in_whole_years(per_year: Column) -> Column:
+        if span == 1:
+            return F.lit(0)
+        return F.coalesce(F.sum(per_year).over(timeline.rangeBetween(1 - span, -1)), F.lit(0))
+
+    windows = years.withColumns(
+        {
+            "total": in_whole_years(total(MONTH_COLUMNS)),
+            "count": in_whole_years(count(MONTH_COLUMNS)),
+            "start": F.first(F.array(*MONTH_COLUMNS)).over(timeline.rangeBetween(-span, -span)),
+        }
     )
+    edges = [f"if(month > {n}, {column}, start[{n}])" for n, column in enumerate(MONTH_COLUMNS)]
+    months = unpack_months(windows).withColumn("month_count", F.col("count") + count(edges))
+    mean = (F.col("total") + total(edges)) / F.col("month_count")
+    return months.select(*series, "dt", "temperature", "month_count", mean.alias("moving_average"))
 
 
-def hot_months(monthly: DataFrame, series: Sequence[str], percentile: int) -> DataFrame:
+def hot_months(years: DataFrame, series: Sequence[str], percentile: int) -> DataFrame:
     """The months strictly above a nearest-rank percentile of their series and calendar month."""
-    season = Window.partitionBy(*series, "month").orderBy("temperature")
-    whole = season.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = monthly.withColumn("month", F.month("dt")).select(
-        *monthly.columns,
-        (F.rank().over(season) - 1).alias("colder"),
-        F.count("*").over(whole).alias("years"),
+    thresholds = ", ".join(
+        f"get(sort_array(collect_list({name})), int((count({name}) * {percentile} - 1) div 100))"
+        for name in MONTH_COLUMNS
+    )
+    histories = years.groupBy(*series).agg(
+        F.expr(f"array({thresholds}) AS thresholds"),
+        F.collect_list(F.struct("yr", *MONTH_COLUMNS)).alias("years"),
     )
-    hot = F.col("colder") * 100 >= F.col("years") * percentile
-    return ranked.where(hot).select(*monthly.columns)
+    months = unpack_months(histories.select(*series, "thresholds", F.inline("years")))
+    hot = months.where(F.col("temperature") > _of_month("thresholds"))
+    return hot.select(*series, "dt", "temperature")
 
 
 def find_spells(months: DataFrame, series: Sequence[str]) -> DataFrame:

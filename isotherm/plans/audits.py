@@ -1,11 +1,15 @@
 """Audits of keys, of references between tables, and of agreement between sources."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.metrics import TOPIC_CODES
 from isotherm.operators import audits, reshape
+from isotherm.operators.audits import Reference
 from isotherm.operators.rows import labeled, stack, without_nulls
+from isotherm.plans.layers import TEMPERATURE_TABLES, Dataset, open_dataset
 from isotherm.schemas import (
     CITY_KEY,
     INDICATOR_CELL,
@@ -14,13 +18,7 @@ from isotherm.schemas import (
     TEMPERATURE,
     TEMPERATURE_KEYS,
 )
-from isotherm.sources.dataset import Dataset, open_dataset
 
-TEMPERATURE_TABLES = {
-    "staging": ("city", "major_city", "country", "state", "globe"),
-    "modeled": ("city", "country", "state", "globe"),
-    "curated": ("city", "country", "state"),
-}
 INDICATOR_KEYS = {"modeled": INDICATOR_SERIES, "curated": INDICATOR_CELL}
 
 
@@ -37,20 +35,24 @@ def key_report(data: Dataset, layer: str) -> DataFrame:
     return counts.withColumn("key_holds", F.col("row_count") == F.col("key_count"))
 
 
-def reference_report(data: Dataset, layer: str, parent_layer: str) -> DataFrame:
-    """Check a layer's months against the global series and, once modeled, its countries too."""
-    globe = f"{parent_layer}.globe"
-    checks = [(t, "dt", globe) for t in TEMPERATURE_TABLES[layer] if f"{layer}.{t}" != globe]
+def temperature_references(layer: str, parent_layer: str) -> list[Reference]:
+    """A layer's months refer to the global series and, once modeled, its countries to theirs."""
+    parents = {"dt": f"{parent_layer}.globe", "country": f"{parent_layer}.country"}
+    columns = [(table, "dt") for table in TEMPERATURE_TABLES[layer]]
     if layer != "staging":
-        checks += [(table, "country", f"{parent_layer}.country") for table in ("city", "state")]
-    return stack(
-        labeled(
-            audits.unmatched_counts(data.table(f"{layer}.{table}"), data.table(parent), column),
-            layer=layer,
-            table_name=table,
-            column_name=column,
-        )
-        for table, column, parent in checks
+        columns += [("city", "country"), ("state", "country")]
+    references = [Reference(f"{layer}.{table}", name, parents[name]) for table, name in columns]
+    return [reference for reference in references if reference.child != reference.parent]
+
+
+def reference_report(data: Dataset, references: Sequence[Reference]) -> DataFrame:
+    """Count the rows of each child table, and those of them that have no parent row."""
+    return audits.unmatched_counts(data.table, references).selectExpr(
+        "split_part(child, '.', 1) AS layer",
+        "split_part(child, '.', 2) AS table_name",
+        "column_name",
+        "row_count",
+        "unmatched_count",
     )
 
 
@@ -62,28 +64,32 @@ def audit_temperature_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_temperature_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the temperature rows whose month or country has no parent row, in every layer."""
-    data = open_dataset(spark, data_dir)
-    parent_layers = {"staging": "staging", "modeled": "modeled", "curated": "modeled"}
-    return stack(reference_report(data, *layers) for layers in parent_layers.items())
+    references = [
+        *temperature_references("staging", parent_layer="staging"),
+        *temperature_references("modeled", parent_layer="modeled"),
+        *temperature_references("curated", parent_layer="modeled"),
+    ]
+    return reference_report(open_dataset(spark, data_dir), references)
 
 
 def audit_indicator_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each topic's key, wide and long, and its countries against the population topic."""
     data = open_dataset(spark, data_dir)
-    reports = []
-    for layer, key in INDICATOR_KEYS.items():
-        population = data.table(f"{layer}.population")
-        for topic in TOPIC_CODES:
-            rows = data.table(f"{layer}.{topic}")
-            unmatched = F.lit(None).cast("long")
-            if topic != "population":
-                counts = audits.unmatched_counts(rows, population, "country_name")
-                unmatched = counts.select("unmatched_count").scalar()
-            report = audits.key_counts(rows, key).select(
-                "row_count", "key_count", unmatched.alias("unmatched_count")
-            )
-            reports.append(labeled(report, layer=layer, topic=topic))
-    return stack(reports)
+    keys = stack(
+        labeled(audits.key_counts(data.table(f"{layer}.{topic}"), key), layer=layer, topic=topic)
+        for layer, key in INDICATOR_KEYS.items()
+        for topic in TOPIC_CODES
+    )
+    references = [
+        Reference(f"{layer}.{topic}", "country_name", f"{layer}.population")
+        for layer in INDICATOR_KEYS
+        for topic in TOPIC_CODES
+        if topic != "population"
+    ]
+    unmatched = reference_report(data, references).selectExpr(
+        "layer", "table_name AS topic", "unmatched_count"
+    )
+    return keys.drop("repeated_keys").join(unmatched, ["layer", "topic"], "left")
 
 
 def audit_shared_countries(spark: SparkSession, data_dir: str) -> DataFrame:

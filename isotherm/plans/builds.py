@@ -5,30 +5,25 @@ written at the same time. Every table is replaced whole or not at all, so after
 is simply run again.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.metrics import TOPIC_CODES
 from isotherm.operators.rows import labeled, stack
-from isotherm.plans.audits import TEMPERATURE_TABLES, key_report, reference_report
+from isotherm.plans.audits import key_report, reference_report, temperature_references
 from isotherm.plans.curation import store_curated
+from isotherm.plans.layers import LAYERS, TEMPERATURE_TABLES, Dataset
 from isotherm.schemas import RAW_SCHEMAS, STAGING_SOURCES
 from isotherm.session import run_together
-from isotherm.sources.csv_files import read_csv, read_csv_inferred, read_schema_file
-from isotherm.sources.dataset import derive_modeled
+from isotherm.sources.csv_files import infer_schema, read_csv, read_schema_file
 from isotherm.sources.warehouse import Warehouse
 
 
 def build_temperatures(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse: Warehouse,
-    *,
-    multiline: bool = False,
-    snapshots: bool = False,
+    source_dir: str, warehouse: Warehouse, *, multiline: bool = False, snapshots: bool = False
 ) -> DataFrame:
     """Load the five temperature sources, model, audit, curate and audit again.
 
@@ -38,23 +33,20 @@ def build_temperatures(
     has one row per stored table, with its rows, keys, orphaned dates and major-city flags.
     """
 
-    def load(table: str) -> None:
-        source = STAGING_SOURCES[table]
+    def read(source: str) -> DataFrame:
         path = f"{source_dir}/{source}.csv"
-        rows = read_csv(spark, path, RAW_SCHEMAS[source], multiline=multiline)
-        warehouse.store(f"staging.{table}", rows, replace=True)
+        return read_csv(warehouse.spark, path, RAW_SCHEMAS[source], multiline=multiline)
 
-    curate = partial(store_curated, warehouse, snapshots=snapshots)
-    _for_each(spark, load, TEMPERATURE_TABLES["staging"])
-    _for_each(spark, partial(_store_modeled, warehouse), TEMPERATURE_TABLES["modeled"])
-    _for_each(spark, partial(_audit_layer, warehouse), ["staging", "modeled"])
-    _for_each(spark, curate, TEMPERATURE_TABLES["curated"])
-    _audit_layer(warehouse, "curated")
-    return stack(_layer_summary(warehouse, layer) for layer in TEMPERATURE_TABLES)
+    sources = {table: STAGING_SOURCES[table] for table in TEMPERATURE_TABLES["staging"]}
+    warehouse.replace_all({f"staging.{table}": read(source) for table, source in sources.items()})
+    _model(warehouse, TEMPERATURE_TABLES["modeled"])
+    _audit(warehouse, ["staging", "modeled"])
+    _curate(warehouse, TEMPERATURE_TABLES["curated"], snapshots)
+    _audit(warehouse, ["curated"])
+    return _summary(warehouse)
 
 
 def build_indicators(
-    spark: SparkSession,
     source: str,
     warehouse: Warehouse,
     *,
@@ -67,53 +59,72 @@ def build_indicators(
     Fields are bound by position to the JSON ``schema_file``, because the header's names differ.
     The result is the four stored long tables, each row with its topic.
     """
-    rows = read_csv(spark, source, read_schema_file(spark, schema_file), multiline=multiline)
-    warehouse.store("staging.indicators", rows, replace=True)
-    _for_each(spark, partial(_store_modeled, warehouse), TOPIC_CODES)
-    _for_each(spark, partial(store_curated, warehouse, snapshots=snapshots), TOPIC_CODES)
+    load_csv(source, warehouse, table="indicators", schema_file=schema_file, multiline=multiline)
+    _model(warehouse, TOPIC_CODES)
+    _curate(warehouse, TOPIC_CODES, snapshots)
     return stack(labeled(warehouse.table(f"curated.{name}"), topic=name) for name in TOPIC_CODES)
 
 
-def load_unknown_csv(
-    spark: SparkSession, source: str, warehouse: Warehouse, *, table: str, multiline: bool = False
+def load_csv(
+    source: str,
+    warehouse: Warehouse,
+    *,
+    table: str,
+    schema_file: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Store a CSV source that has no declared schema as ``staging.<table>``, inferring its types."""
-    rows = read_csv_inferred(spark, source, multiline=multiline)
+    """Store any CSV source with a header as ``staging.<table>``.
+
+    Its fields are bound by position to a JSON ``schema_file``. Without one, their names are the
+    header's and their types are inferred.
+    """
+    spark = warehouse.spark
+    if schema_file:
+        schema = read_schema_file(spark, schema_file)
+    else:
+        schema = infer_schema(spark, source, multiline=multiline)
+    rows = read_csv(spark, source, schema, multiline=multiline)
     return warehouse.store(f"staging.{table}", rows, replace=True)
 
 
-def _for_each(spark: SparkSession, step: Callable[[str], object], names: Iterable[str]) -> None:
-    run_together(spark, [partial(step, name) for name in names])
+def _model(warehouse: Warehouse, tables: Iterable[str]) -> None:
+    data = Dataset(warehouse)
+    warehouse.replace_all({f"modeled.{name}": data.derive(f"modeled.{name}") for name in tables})
 
 
-def _store_modeled(warehouse: Warehouse, table: str) -> None:
-    warehouse.store(f"modeled.{table}", derive_modeled(warehouse, table), replace=True)
+def _curate(warehouse: Warehouse, tables: Iterable[str], snapshots: bool) -> None:
+    stores = [partial(store_curated, warehouse, table, snapshots=snapshots) for table in tables]
+    run_together(warehouse.spark, stores)
 
 
-def _audit_layer(warehouse: Warehouse, layer: str) -> None:
-    warehouse.replace_all(
-        {
-            f"audit.{layer}_keys": key_report(warehouse, layer),
-            f"audit.{layer}_references": reference_report(warehouse, layer, parent_layer="modeled"),
-        }
-    )
+def _audit(warehouse: Warehouse, layers: Iterable[str]) -> None:
+    data = Dataset(warehouse)
+    reports = {}
+    for layer in layers:
+        references = temperature_references(layer, parent_layer="modeled")
+        reports[f"audit.{layer}_keys"] = key_report(data, layer)
+        reports[f"audit.{layer}_references"] = reference_report(data, references)
+    warehouse.replace_all(reports)
 
 
-def _layer_summary(warehouse: Warehouse, layer: str) -> DataFrame:
-    dates = warehouse.table(f"audit.{layer}_references").where(F.col("column_name") == "dt")
-    orphans = dates.select("table_name", F.col("unmatched_count").alias("orphan_count"))
-    flagged = F.lit(None).cast("long")
-    if layer != "staging":
-        flagged = warehouse.table(f"{layer}.city").agg(F.count("major_city")).scalar()
-    return (
-        warehouse.table(f"audit.{layer}_keys")
-        .join(orphans, "table_name", "left")
-        .select(
-            "layer",
-            "table_name",
-            "row_count",
-            "key_count",
-            F.coalesce("orphan_count", F.lit(0)).alias("orphan_count"),
-            F.when(F.col("table_name") == "city", flagged).alias("major_count"),
+def _summary(warehouse: Warehouse) -> DataFrame:
+    table = ["layer", "table_name"]
+    keys, references = (
+        stack(warehouse.table(f"audit.{layer}_{report}") for layer in LAYERS)
+        for report in ("keys", "references")
+    )
+    orphans = references.where(F.col("column_name") == "dt").select(*table, "unmatched_count")
+    flags = stack(
+        labeled(
+            warehouse.table(f"{layer}.city").agg(F.count("major_city").alias("major_count")),
+            layer=layer,
+            table_name="city",
         )
+        for layer in ("modeled", "curated")
+    )
+    return (
+        keys.join(orphans, table, "left")
+        .join(flags, table, "left")
+        .withColumn("orphan_count", F.coalesce("unmatched_count", F.lit(0)))
+        .select(*table, "row_count", "key_count", "orphan_count", "major_count")
     )

@@ -7,14 +7,14 @@ from isotherm.functions.dates import decade_start
 from isotherm.operators import series
 from isotherm.operators.cleaning import with_temperature
 from isotherm.operators.combining import combine_series
+from isotherm.plans.layers import open_dataset
 from isotherm.schemas import CITY_SERIES, TEMPERATURE
-from isotherm.sources.dataset import open_dataset
 
 
 def city_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express every city month as a departure from that city's normal for the season."""
     city = open_dataset(spark, data_dir).table("staging.city")
-    return series.with_anomalies(series.monthly_values(city), CITY_SERIES)
+    return series.anomalies(series.pack_years(city), CITY_SERIES)
 
 
 def city_warming_trends(spark: SparkSession, data_dir: str, *, min_years: int = 10) -> DataFrame:
@@ -32,11 +32,10 @@ def city_warming_trends(spark: SparkSession, data_dir: str, *, min_years: int =
     )
 
 
-def country_moving_average(spark: SparkSession, data_dir: str, *, months: int = 120) -> DataFrame:
+def country_moving_average(spark: SparkSession, data_dir: str, *, years: int = 10) -> DataFrame:
     """Smooth each country's monthly series with a trailing mean, to show its long-term trend."""
     country = open_dataset(spark, data_dir).table("staging.country")
-    monthly = series.monthly_values(country, ["country"])
-    return series.with_trailing_mean(monthly, ["country"], months)
+    return series.trailing_means(series.pack_years(country, ["country"]), ["country"], years)
 
 
 def city_hot_spells(
@@ -44,7 +43,7 @@ def city_hot_spells(
 ) -> DataFrame:
     """Find runs of consecutive months in which a city was unusually hot for the season."""
     city = open_dataset(spark, data_dir).table("staging.city")
-    hot = series.hot_months(series.monthly_values(city, combine=F.max), CITY_SERIES, percentile)
+    hot = series.hot_months(series.pack_years(city, aggregate="max"), CITY_SERIES, percentile)
     return series.find_spells(hot, CITY_SERIES).where(F.col("month_count") >= min_months)
 
 

@@ -7,8 +7,8 @@ from isotherm.operators.cleaning import with_temperature
 from isotherm.operators.grouping import running_totals
 from isotherm.operators.joins import join_months, lookup_join
 from isotherm.operators.rows import without_nulls
+from isotherm.plans.layers import Dataset, open_dataset
 from isotherm.schemas import COUNTRY_KEY, LAND_TEMPERATURE, TEMPERATURE, UNCERTAINTY
-from isotherm.sources.dataset import Dataset, open_dataset
 
 # A month's temperatures are ranked in separate bands of a quarter of a degree over this range,
 # and in one more band beyond each of its ends.

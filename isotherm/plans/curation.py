@@ -13,8 +13,8 @@ from isotherm import schemas
 from isotherm.metrics import TOPIC_CODES
 from isotherm.operators import cleaning, reshape
 from isotherm.operators.grouping import gather_records
+from isotherm.plans.layers import Dataset, open_dataset
 from isotherm.session import run_together
-from isotherm.sources.dataset import derive_curated, derive_modeled, open_dataset
 from isotherm.sources.snapshots import new_run_folder, write_snapshot
 from isotherm.sources.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ RECORDS_PER_LINE = 10_000
 def store_curated(warehouse: Warehouse, table: str, *, snapshots: bool = False) -> DataFrame:
     """Replace one curated table with the rows that follow from its stored modeled table."""
     name = f"curated.{table}"
-    rows = derive_curated(warehouse, table)
+    rows = Dataset(warehouse).derive(name)
     store = partial(warehouse.store, name, rows, schema=CURATED_SCHEMAS[table], replace=True)
     if not snapshots:
         return store()
@@ -58,8 +58,9 @@ def _curate(
     table: str, spark: SparkSession, data_dir: str, warehouse: Warehouse | None, snapshots: bool
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.temporary(spark)
-    if not warehouse.exists(f"modeled.{table}"):
-        warehouse.store(f"modeled.{table}", derive_modeled(open_dataset(spark, data_dir), table))
+    modeled = f"modeled.{table}"
+    if not warehouse.exists(modeled):
+        warehouse.store(modeled, open_dataset(spark, data_dir).table(modeled))
     return store_curated(warehouse, table, snapshots=snapshots)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.operators.rows import labeled, stack
+from isotherm.plans.layers import Dataset, open_dataset
 from isotherm.session import run_together
-from isotherm.sources.dataset import Dataset, open_dataset
 from isotherm.sources.warehouse import Warehouse
 
 
@@ -24,10 +24,10 @@ class View:
     tables: dict[str, str]
     query: str
 
-    def run(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Answer the query from a data folder, without publishing anything."""
-        data = open_dataset(spark, data_dir)
-        return spark.sql(self.query, **{key: data.table(t) for key, t in self.tables.items()})
+    def run(self, data: Dataset, **narrowed: DataFrame) -> DataFrame:
+        """Answer the query without publishing anything, optionally from parts of its tables."""
+        tables = {key: data.table(name) for key, name in self.tables.items() if key not in narrowed}
+        return data.spark.sql(self.query, **tables, **narrowed)
 
     def publish(self, warehouse: Warehouse) -> DataFrame:
         """Create or replace ``dashboards.<name>`` over the stored tables, and read through it."""
@@ -160,29 +160,30 @@ def _provide(data: Dataset, warehouse: Warehouse, table: str) -> None:
 
 def globe_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each month's global land average with its maximum and minimum, coldest first."""
-    return GLOBE_EXTREMES.run(spark, data_dir)
+    return GLOBE_EXTREMES.run(open_dataset(spark, data_dir))
 
 
 def major_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the curated monthly temperature and uncertainty of major cities."""
-    return MAJOR_CITIES.run(spark, data_dir)
+    data = open_dataset(spark, data_dir)
+    return MAJOR_CITIES.run(data, city=data.curated_major_cities())
 
 
 def more_uncertain_than_texas(spark: SparkSession, data_dir: str) -> DataFrame:
     """List state months measured less precisely than any in Texas, beside the global average."""
-    return UNCERTAIN_STATES.run(spark, data_dir)
+    return UNCERTAIN_STATES.run(open_dataset(spark, data_dir))
 
 
 def male_survival_vs_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each country's yearly male survival to 65 beside its all-time mean temperature."""
-    return MALE_SURVIVAL.run(spark, data_dir)
+    return MALE_SURVIVAL.run(open_dataset(spark, data_dir))
 
 
 def death_rate_vs_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each country's yearly crude death rate beside its all-time mean temperature."""
-    return DEATH_RATE.run(spark, data_dir)
+    return DEATH_RATE.run(open_dataset(spark, data_dir))
 
 
 def india_population_vs_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show India's yearly population beside its all-time mean temperature."""
-    return INDIA_POPULATION.run(spark, data_dir)
+    return INDIA_POPULATION.run(open_dataset(spark, data_dir))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from isotherm.functions.dates import date_literal
 from isotherm.metrics import MEASURE_CODES
 from isotherm.operators.sampling import sample_series
+from isotherm.plans.layers import open_dataset
 from isotherm.schemas import CITY_SERIES, LAND_TEMPERATURE, TEMPERATURE, UNCERTAINTY, YEAR_COLUMNS
-from isotherm.sources.dataset import open_dataset
 
 UNITED_STATES = "United States"
 NORTH_AMERICA = (UNITED_STATES, "Mexico", "Canada")

@@ -2,14 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.dates import date_literal
 from isotherm.operators.cleaning import with_temperature
-from isotherm.operators.joins import lookup_join, top_pairs
+from isotherm.operators.joins import lookup_join, prefilter
+from isotherm.operators.ranking import Ranking, search_from_extremes, top_pairs
+from isotherm.operators.rows import without_nulls
+from isotherm.plans.layers import Dataset, open_dataset
 from isotherm.schemas import CITY_KEY, COUNTRY_KEY, TEMPERATURE, UNCERTAINTY
-from isotherm.sources.dataset import open_dataset
+from isotherm.sources.scratch import materialize
 
 REPORT_LENGTH = 12
 
@@ -18,29 +21,30 @@ def _temperature(readings: DataFrame, alias: str, *columns: str) -> DataFrame:
     return readings.select(*columns, F.col(TEMPERATURE).alias(alias))
 
 
-def _hottest(city: DataFrame, country: DataFrame, count: int) -> DataFrame:
-    pairs = top_pairs(
-        _temperature(city, "city_temp", "city", *COUNTRY_KEY),
-        _temperature(with_temperature(country), "country_temp", *COUNTRY_KEY),
-        COUNTRY_KEY,
-        [F.desc("city_temp"), "city", "country_temp", "country", "dt"],
-        count,
-    )
-    return pairs.select("city", "city_temp", "country_temp", "country", "dt")
+def _hottest(data: Dataset, city_table: str, country_table: str, count: int) -> DataFrame:
+    order = ("city_temp", "city", "country_temp", "country", "dt")
+    ranking = Ranking(order, count, descending=True)
+    country = with_temperature(data.table(country_table))
+    country = _temperature(country, "country_temp", *COUNTRY_KEY)
+
+    def pairs(is_hot: Column) -> DataFrame:
+        city = _temperature(data.table(city_table).where(is_hot), "city_temp", "city", *COUNTRY_KEY)
+        return top_pairs(city, prefilter(country, city, COUNTRY_KEY), COUNTRY_KEY, ranking)
+
+    hottest = search_from_extremes(data.source_rows(city_table), TEMPERATURE, ranking, pairs)
+    return hottest.select("city", "city_temp", "country_temp", "country", "dt")
 
 
 def hottest_major_cities(
     spark: SparkSession, data_dir: str, *, count: int = REPORT_LENGTH
 ) -> DataFrame:
     """Find the hottest raw major-city months, each beside its country's temperature that month."""
-    data = open_dataset(spark, data_dir)
-    return _hottest(data.table("staging.major_city"), data.table("staging.country"), count)
+    return _hottest(open_dataset(spark, data_dir), "staging.major_city", "staging.country", count)
 
 
 def hottest_cities(spark: SparkSession, data_dir: str, *, count: int = REPORT_LENGTH) -> DataFrame:
     """Find the hottest modeled city months, each beside its country's temperature that month."""
-    data = open_dataset(spark, data_dir)
-    return _hottest(data.table("modeled.city"), data.table("modeled.country"), count)
+    return _hottest(open_dataset(spark, data_dir), "modeled.city", "modeled.country", count)
 
 
 def coldest_major_cities(
@@ -48,15 +52,16 @@ def coldest_major_cities(
 ) -> DataFrame:
     """Find the coldest raw major-city months, each beside the all-cities source's reading."""
     data = open_dataset(spark, data_dir)
-    major = with_temperature(data.table("staging.major_city"))
-    pairs = top_pairs(
-        _temperature(data.table("staging.city"), "city_temp", *CITY_KEY),
-        _temperature(major, "major_city_temp", *CITY_KEY),
-        CITY_KEY,
-        ["major_city_temp", "city", "city_temp", "dt"],
-        count,
-    )
-    return pairs.select("city", "major_city_temp", "city_temp", "dt")
+    ranking = Ranking(("major_city_temp", "city", "city_temp", "dt"), count)
+    majors = with_temperature(data.table("staging.major_city"))
+    city = _temperature(data.table("staging.city"), "city_temp", *CITY_KEY)
+
+    def pairs(is_cold: Column) -> DataFrame:
+        major = _temperature(majors.where(is_cold), "major_city_temp", *CITY_KEY)
+        return top_pairs(prefilter(city, major, CITY_KEY), major, CITY_KEY, ranking)
+
+    coldest = search_from_extremes(majors, TEMPERATURE, ranking, pairs)
+    return coldest.select("city", "major_city_temp", "city_temp", "dt")
 
 
 def coldest_city_months(
@@ -64,14 +69,17 @@ def coldest_city_months(
 ) -> DataFrame:
     """Find the coldest curated city months, each beside its country's mean that month."""
     data = open_dataset(spark, data_dir)
-    city = _temperature(data.table("curated.city"), "city_temp", "city", *COUNTRY_KEY)
-    months = data.table("curated.country").groupBy(*COUNTRY_KEY)
-    return (
-        lookup_join(city, months.agg(F.avg(TEMPERATURE).alias("country_temp")), COUNTRY_KEY)
-        .select("city", "city_temp", "country_temp", "country", "dt")
-        .orderBy("city_temp", "dt", "city")
-        .limit(count)
-    )
+    readings = data.source_rows("curated.city")
+
+    def months(is_cold: Column) -> DataFrame:
+        city = _temperature(data.curated_cities_where(is_cold), "city_temp", "city", *COUNTRY_KEY)
+        country = prefilter(data.table("curated.country"), readings.where(is_cold), COUNTRY_KEY)
+        means = country.groupBy(*COUNTRY_KEY).agg(F.avg(TEMPERATURE).alias("country_temp"))
+        return lookup_join(city, means, COUNTRY_KEY)
+
+    ranking = Ranking(("city_temp", "dt", "city"), count)
+    coldest = search_from_extremes(readings, TEMPERATURE, ranking, months)
+    return coldest.select("city", "city_temp", "country_temp", "country", "dt")
 
 
 def state_max_since_2000(spark: SparkSession, data_dir: str, *, year: int = 2000) -> DataFrame:
@@ -101,8 +109,8 @@ def hotter_than_india_max(
     """List the city readings worldwide that exceed one country's hottest country-wide month."""
     data = open_dataset(spark, data_dir)
     months = data.table("curated.country").where(F.col("country") == country)
-    record = months.agg(F.max(TEMPERATURE))
-    hotter = data.table("curated.city").where(F.col(TEMPERATURE) > record.scalar())
+    (record,) = months.agg(F.max(TEMPERATURE)).first()
+    hotter = data.curated_cities_where(F.col(TEMPERATURE) > F.lit(record))
     return hotter.select("city", TEMPERATURE, "longitude", "latitude")
 
 
@@ -112,9 +120,15 @@ def least_uncertain_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     ``country`` is the country table's, so it is null for a country that has no readings.
     """
     data = open_dataset(spark, data_dir)
-    city = data.table("curated.city")
-    best = city.where(F.col(UNCERTAINTY) == city.agg(F.min(UNCERTAINTY)).scalar())
-    history = data.table("curated.country").selectExpr(
+
+    def margins(is_precise: Column) -> DataFrame:
+        return without_nulls(data.curated_cities_where(is_precise).select(UNCERTAINTY), UNCERTAINTY)
+
+    readings, least = data.source_rows("curated.city"), Ranking((UNCERTAINTY,), 1)
+    (lowest,) = search_from_extremes(readings, UNCERTAINTY, least, margins).first() or (None,)
+    best = data.curated_cities_where(F.col(UNCERTAINTY) == F.lit(lowest))
+    best = materialize(best.select(*CITY_KEY, "country", UNCERTAINTY))
+    history = prefilter(data.table("curated.country"), best, ["country"]).selectExpr(
         "country", "country AS matched", f"{UNCERTAINTY} AS country_temp_uncertainty"
     )
     return (

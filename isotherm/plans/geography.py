@@ -8,8 +8,8 @@ from isotherm.operators.grouping import first_per_key
 from isotherm.operators.joins import join_months, lookup_join
 from isotherm.operators.rows import without_nulls
 from isotherm.operators.spatial import POSITION, SITE, TARGET_POSITION
+from isotherm.plans.layers import open_dataset
 from isotherm.schemas import LAND_TEMPERATURE, TEMPERATURE
-from isotherm.sources.dataset import open_dataset
 
 GRID_DEGREES = 5
 

@@ -15,8 +15,8 @@ from isotherm.operators.country_years import (
 )
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.rows import without_nulls
+from isotherm.plans.layers import open_dataset
 from isotherm.schemas import LAND_TEMPERATURE
-from isotherm.sources.dataset import open_dataset
 from isotherm.sources.warehouse import Warehouse
 
 PANEL_MEASURES = (

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from isotherm.operators import csv_lines
 from isotherm.schemas import CITY, WIDE_INDICATORS
-from isotherm.sources.dataset import read_raw
+from isotherm.sources.raw import read_raw
 from isotherm.sources.scratch import cached
 from isotherm.sources.warehouse import Warehouse
 

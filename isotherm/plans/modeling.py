@@ -7,16 +7,16 @@ table unless ``replace`` is set, and returns the stored rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.sources.dataset import derive_modeled, open_dataset
+from isotherm.plans.layers import open_dataset
 from isotherm.sources.warehouse import Warehouse
 
 
 def _model(
     table: str, spark: SparkSession, data_dir: str, warehouse: Warehouse | None, replace: bool
 ) -> DataFrame:
-    rows = derive_modeled(open_dataset(spark, data_dir), table)
+    name = f"modeled.{table}"
     warehouse = warehouse or Warehouse.temporary(spark)
-    return warehouse.store(f"modeled.{table}", rows, replace=replace)
+    return warehouse.store(name, open_dataset(spark, data_dir).derive(name), replace=replace)
 
 
 def model_city(

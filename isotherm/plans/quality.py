@@ -9,8 +9,8 @@ from isotherm.operators.joins import join_months, lookup_join
 from isotherm.operators.name_matching import nearest_names
 from isotherm.operators.outliers import clip_outliers
 from isotherm.operators.rows import labeled, stack
+from isotherm.plans.layers import open_dataset
 from isotherm.schemas import CITY_KEY, CITY_SERIES, TEMPERATURE, UNCERTAINTY
-from isotherm.sources.dataset import open_dataset
 from isotherm.sources.warehouse import Warehouse
 
 
@@ -69,8 +69,7 @@ def drop_orphan_readings(
 
 def city_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of missing months inside each city's temperature record."""
-    city = open_dataset(spark, data_dir).table("staging.city")
-    return series.find_gaps(series.monthly_values(city), CITY_SERIES)
+    return series.find_gaps(open_dataset(spark, data_dir).table("staging.city"), CITY_SERIES)
 
 
 def clip_outlier_readings(

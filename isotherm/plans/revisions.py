@@ -9,6 +9,7 @@ from isotherm.operators import reshape
 from isotherm.operators.cleaning import CUTOFF
 from isotherm.operators.history import validity_intervals
 from isotherm.operators.rows import without_nulls
+from isotherm.plans.layers import open_dataset
 from isotherm.schemas import (
     CITY,
     CITY_FEED,
@@ -18,8 +19,8 @@ from isotherm.schemas import (
     TEMPERATURE,
 )
 from isotherm.session import run_together
-from isotherm.sources.dataset import open_dataset, read_raw
 from isotherm.sources.keyed_table import KeyedTable
+from isotherm.sources.raw import read_raw
 from isotherm.sources.warehouse import Warehouse
 
 # Of several changes to one key, the greatest by these columns wins.

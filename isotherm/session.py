@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from types import ModuleType
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -37,3 +38,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
         runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for run in runs:
         run.result()
+
+
+def ship_with_tasks(module: ModuleType) -> None:
+    """Send a module's code along with the UDFs that call it, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(module)

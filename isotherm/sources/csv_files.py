@@ -1,6 +1,7 @@
 """CSV files with one header row, and the JSON schema files that describe them."""
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -68,10 +69,16 @@ def _typed(field: StructField) -> str:
     return f"if({name} <> '', coalesce(try_cast({name} AS {type_name}), {failure}), NULL) AS {name}"
 
 
-def read_csv_inferred(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """Read CSV of unknown layout: names from the header, types from a pass over all values."""
-    inferred = spark.read.options(**_DIALECT).csv(path, inferSchema=True, multiLine=multiline)
-    return read_csv(spark, path, inferred.schema, multiline=multiline)
+def infer_schema(spark: SparkSession, path: str, *, multiline: bool = False) -> StructType:
+    """The layout of unknown CSV: names from the header, types from a pass over all values."""
+    rows = spark.read.options(**_DIALECT).csv(path, inferSchema=True, multiLine=multiline)
+    return StructType([StructField(column_name(f.name), f.dataType) for f in rows.schema])
+
+
+def column_name(label: str) -> str:
+    """The snake-case name for a label such as ``countryName`` or ``Country Name``."""
+    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", " ", label)
+    return "_".join(re.findall(r"[^\W_]+", words)).lower() or label
 
 
 def write_csv(rows: DataFrame, path: str, *, rows_per_file: int = 0) -> None:
@@ -86,7 +93,7 @@ def read_schema_file(spark: SparkSession, path: str) -> StructType:
         data_type = SCHEMA_FILE_TYPES.get(entry["type"].upper())
         if data_type is None:
             raise ValueError(f"{path}: field {entry['name']} has unknown type {entry['type']}")
-        fields.append(StructField(entry["name"], data_type))
+        fields.append(StructField(column_name(entry["name"]), data_type))
     return StructType(fields)
 
 

@@ -14,9 +14,9 @@ from isotherm.functions.dates import month_index, utc_date
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.rows import without_nulls
 from isotherm.operators.series import usable_readings
+from isotherm.plans.layers import open_dataset
 from isotherm.plans.revisions import DELIVERY_RECENCY, city_readings, has_curated_key
 from isotherm.schemas import CITY_FEED, CITY_SERIES, TEMPERATURE
-from isotherm.sources.dataset import open_dataset
 from isotherm.sources.keyed_table import KeyedTable
 from isotherm.sources.warehouse import Warehouse
 from isotherm.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_stream, run_stream

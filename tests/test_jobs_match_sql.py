@@ -5,12 +5,10 @@ import importlib.util
 
 import pytest
 
-from isotherm.jobs import find_jobs
+from isotherm.jobs import JOBS
 from tests.awkward_data import write_awkward_tables
 from tests.support import assert_matches_sql, rows_of, run_sql, write_tables
 
-JOBS = find_jobs()
-
 # Near the antipode, rounding moves a great-circle distance by up to a fraction of a metre.
 TOLERANCES = {"nearest_major_city": 1e-3}
 
