@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _BARE_TEXT = r'[^",]*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+FIELD = rf'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
+_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 _TEXT_BEFORE_COMMA = rf'"?((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
 
 

@@ -6,6 +6,8 @@ Williams, "Homogenization of temperature series via pairwise comparisons", 2009)
 neighbour to ask, it is blamed on the series only if that shows most of the jump by itself.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 
 # Means are compared over up to WINDOW readings on either side, and never fewer than MIN_OVERLAP.
@@ -23,15 +25,15 @@ _LEAST_NOISE = 0.01
 _MEDIAN_STEP = 0.9539
 
 
-def find_jumps(months, values, neighbour_months, neighbour_values) -> list[dict]:
+def find_jumps(series: dict, neighbours: Iterable[dict]) -> list[dict]:
     """The jumps of a series, each with its first ``month``, ``shift``, ``score`` and ``witnesses``.
 
-    ``months`` are ascending month indexes. The clearest jump is removed first and the test is
-    repeated, so that a large jump does not mask a smaller one.
+    A series has ascending ``years`` and twelve ``temperatures`` for each, NaN where one is missing.
+    A neighbour also has the ``jumps`` known so far. The clearest jump is removed first and the
+    test is repeated, so that a large jump does not mask a smaller one.
     """
-    neighbours = zip(neighbour_months, neighbour_values, strict=True)
-    others = np.stack([_aligned(months, *neighbour) for neighbour in neighbours])
-    values = values.copy()
+    months, values = _readings(**series)
+    others = np.stack([_aligned(months, *_readings(**neighbour)) for neighbour in neighbours])
     open_splits = np.ones(len(months), dtype=bool)
     jumps = []
     while True:
@@ -54,6 +56,17 @@ def find_jumps(months, values, neighbour_months, neighbour_values) -> list[dict]
             jumps.append({"month": month, "shift": shift, "score": score, "witnesses": len(seen)})
 
 
+def _readings(years, temperatures, jumps=None):
+    """The indexes of the months that have a value, and these values without the known jumps."""
+    values = np.asarray(temperatures, dtype=float)
+    is_known = ~np.isnan(values)
+    months = np.add.outer(np.asarray(years) * 12, np.arange(12)).ravel()[is_known]
+    values = values[is_known]
+    for jump in () if jumps is None else jumps:
+        values[months < jump["month"]] += jump["shift"]
+    return months, values
+
+
 def _aligned(months, other_months, other_values):
     """A neighbour's values in the given months, NaN where it has none."""
     nearest = np.minimum(np.searchsorted(other_months, months), len(other_months) - 1)

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from isotherm.models import factors
 from isotherm.models.factors import FactorModel
-from isotherm.operators.reshape import interpolate_years
+from isotherm.operators.reshape import (
+    interpolate_years,
+    one_row_per_series,
+    unpivot_years,
+    yearly_cells,
+)
+from isotherm.operators.rows import without_nulls
 from isotherm.plans.layers import open_dataset
 from isotherm.schemas import INDICATOR_SERIES, YEARS
 from isotherm.session import ship_with_tasks
@@ -27,8 +33,6 @@ MIN_COUNTRIES = 3
 # The model is sent to every task and a country's series form one row. This bounds both.
 MAX_METRICS = 2_000
 
-_CELL_LISTS = ("ids", "steps", "departures")
-
 
 def complete_indicator_panel(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.05
@@ -51,11 +55,12 @@ def complete_panel(
     its own values but gets no estimates. Nor does a country that reports no other metric.
     """
     ship_with_tasks(factors)
-    known = materialize(interpolate_years(indicators))
-    source = F.when(F.col("is_filled"), "interpolated").otherwise("reported")
-    given = known.select(*INDICATOR_SERIES, "yr", "statistic", source.alias("source"))
+    has_values = F.array_max(yearly_cells()).isNotNull()
+    series = materialize(one_row_per_series(indicators.where(has_values)))
+    source = F.when(F.col("is_filled"), "interpolated").otherwise("reported").alias("source")
+    given = interpolate_years(series).select(*INDICATOR_SERIES, "yr", "statistic", source)
 
-    metrics = materialize(_common_metrics(known, min_share))
+    metrics = materialize(_common_metrics(series, min_share))
     codes = sorted(row["metric_code"] for row in metrics.take(MAX_METRICS + 1))
     if len(codes) > MAX_METRICS:
         raise ValueError(f"over {MAX_METRICS} metrics are too many for one model; raise min_share")
@@ -64,14 +69,14 @@ def complete_panel(
     ids = F.array_position(F.lit(codes), F.col("metric_code")) - 1
     metrics = F.broadcast(metrics.withColumn("metric_id", ids.cast("int")))
 
-    countries = materialize(_country_cells(known.join(metrics, "metric_code")))
+    countries = materialize(_country_cells(series.join(metrics, "metric_code")))
     model = FactorModel.initial(len(codes), rank)
     for _ in range(passes):
         model = model.refitted(_summed_moments(countries, model))
     return given.union(_in_own_units(_estimates(countries, model).join(metrics, "metric_id")))
 
 
-def _common_metrics(known: DataFrame, min_share: float) -> DataFrame:
+def _common_metrics(series: DataFrame, min_share: float) -> DataFrame:
     """Per common metric: its range, and its spread and world trend on its least skewed scale."""
 
     def fit(value: Column) -> Column:
@@ -84,36 +89,41 @@ def _common_metrics(known: DataFrame, min_share: float) -> DataFrame:
 
     plain, logged = F.col("statistic"), F.log("statistic")
     use_log = (F.min(plain) > 0) & (F.abs(F.skewness(logged)) < F.abs(F.skewness(plain)))
-    scales = known.groupBy("metric_code").agg(
-        F.count_distinct("country_name").alias("countries"),
+    cells = unpivot_years(series).withColumn("yr", F.year("dt"))
+    scales = cells.groupBy("metric_code").agg(
         F.min(plain).alias("lowest"),
         F.max(plain).alias("highest"),
         use_log.alias("use_log"),
         F.when(use_log, fit(logged)).otherwise(fit(plain)).alias("fit"),
     )
-    countries, everyone = F.col("countries"), known.agg(F.count_distinct("country_name")).scalar()
-    common = scales.where((countries >= MIN_COUNTRIES) & (countries >= everyone * min_share))
-    return common.select("metric_code", "lowest", "highest", "use_log", "fit.*")
+    enough = series.agg(F.count_distinct("country_name") * min_share).scalar()
+    countries = F.col("count")
+    common = series.groupBy("metric_code").count()
+    common = common.where((countries >= MIN_COUNTRIES) & (countries >= enough))
+    return scales.join(common, "metric_code", "left_semi").select("*", "fit.*").drop("fit")
+
+
+def _world_level(year: Column) -> Column:
+    return F.col("intercept") + F.col("slope") * year
 
 
-def _world_level() -> Column:
-    return F.col("intercept") + F.col("slope") * F.col("yr")
+def _country_cells(series: DataFrame) -> DataFrame:
+    """Per country: the ``ids`` of its metrics, and their ``cells`` one series after the other."""
 
+    def departure(value: Column, step: Column) -> Column:
+        scaled = F.when(F.col("use_log"), F.log(value)).otherwise(value)
+        return (scaled - _world_level(step + YEARS[0])) / F.col("spread")
 
-def _country_cells(cells: DataFrame) -> DataFrame:
-    """One row per country, with lists of its cells as standardized departures from the world."""
-    scaled = F.when(F.col("use_log"), F.log("statistic")).otherwise(F.col("statistic"))
-    departure = ((scaled - _world_level()) / F.col("spread")).alias("departure")
-    step = (F.col("yr") - YEARS[0]).alias("step")
-    listed = cells.groupBy("country_name").agg(
-        F.collect_list(F.struct("metric_id", step, departure)).alias("cells")
+    return (
+        series.withColumn("cells", F.transform(yearly_cells(), departure))
+        .groupBy("country_name")
+        .agg(F.collect_list(F.struct("metric_id", "cells")).alias("series"))
+        .selectExpr("country_name", "series.metric_id AS ids", "flatten(series.cells) AS cells")
     )
-    lists = listed.select("country_name", "cells.metric_id", "cells.step", "cells.departure")
-    return lists.toDF("country_name", *_CELL_LISTS)
 
 
 def _in_own_units(estimates: DataFrame) -> DataFrame:
-    scaled = _world_level() + F.col("spread") * F.col("departure")
+    scaled = _world_level(F.col("yr")) + F.col("spread") * F.col("departure")
     value = F.when(F.col("use_log"), F.exp(scaled)).otherwise(scaled)
     return estimates.select(
         *INDICATOR_SERIES,
@@ -127,12 +137,17 @@ def _summed_moments(countries: DataFrame, model: FactorModel) -> np.ndarray:
     def sum_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         moments = model.empty_moments()
         for batch in batches:
-            for lists in batch.itertuples(index=False):
-                model.add_moments(moments, *factors.as_matrix(*lists, len(YEARS)))
+            for ids, cells in batch.itertuples(index=False):
+                model.add_moments(moments, ids, cells.reshape(len(ids), -1).T)
         yield pd.DataFrame({"position": np.arange(moments.size), "value": moments.ravel()})
 
-    parts = countries.select(*_CELL_LISTS).mapInPandas(sum_partition, "position int, value double")
-    sums = parts.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
+    sums = (
+        countries.select("ids", "cells")
+        .mapInPandas(sum_partition, "position int, value double")
+        .groupBy("position")
+        .agg(F.sum("value").alias("value"))
+        .toArrow()
+    )
     return sums.sort_by("position")["value"].to_numpy().reshape(model.empty_moments().shape)
 
 
@@ -140,18 +155,18 @@ def _estimates(countries: DataFrame, model: FactorModel) -> DataFrame:
     """The model's departures for the years that lie outside each series' known range."""
 
     @F.pandas_udf("array<double>")
-    def fill(*columns: pd.Series) -> pd.Series:
-        matrices = (factors.as_matrix(*lists, len(YEARS)) for lists in zip(*columns, strict=True))
-        return pd.Series([model.fill(*matrix).T.ravel() for matrix in matrices])
+    def fill(all_ids: pd.Series, all_cells: pd.Series) -> pd.Series:
+        return pd.Series(
+            model.fill(ids, cells.reshape(len(ids), -1).T).T.ravel()
+            for ids, cells in zip(all_ids, all_cells, strict=True)
+        )
 
-    filled = countries.select(
-        "country_name", F.array_distinct("ids").alias("reported"), fill(*_CELL_LISTS).alias("paths")
-    )
-    cells = filled.select("*", F.posexplode("paths").alias("position", "departure"))
-    return cells.where("departure IS NOT NULL AND NOT isnan(departure)").selectExpr(
+    # Arrow hands NaN back as null.
+    paths = F.posexplode_outer(fill("ids", "cells")).alias("position", "departure")
+    return without_nulls(countries.select("country_name", "ids", paths), "departure").selectExpr(
         "country_name",
         f"int(position div {len(YEARS)}) AS metric_id",
         f"{YEARS[0]} + position % {len(YEARS)} AS yr",
         "departure",
-        "array_contains(reported, metric_id) AS is_anchored",
+        "array_contains(ids, metric_id) AS is_anchored",
     )

@@ -17,16 +17,6 @@ MIN_NOISE = 0.02
 YEARLY_DRIFT = 0.05
 
 
-def as_matrix(
-    metric_ids: np.ndarray, steps: np.ndarray, values: np.ndarray, year_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``ids`` and ``cells`` of a country, from the metric and year position of each value."""
-    ids, columns = np.unique(metric_ids, return_inverse=True)
-    cells = np.full((year_count, len(ids)), np.nan)
-    cells[steps, columns] = values
-    return ids, cells
-
-
 class FactorModel(NamedTuple):
     """Per metric: its loadings on the factors, its level and the variance of its noise."""
 

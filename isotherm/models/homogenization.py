@@ -4,12 +4,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.dates import month_index, month_start
+from isotherm.functions.dates import month_start
 from isotherm.models import change_points
 from isotherm.operators import spatial
 from isotherm.operators.grouping import last_per_key
 from isotherm.operators.joins import lookup_join
-from isotherm.operators.series import pack_years, unpack_months, usable_readings
+from isotherm.operators.rows import without_nulls
+from isotherm.operators.series import MONTH_COLUMNS, pack_years, usable_readings
 from isotherm.operators.spatial import POSITION, SITE, TARGET_POSITION
 from isotherm.plans.layers import open_dataset
 from isotherm.schemas import CITY_SERIES
@@ -28,8 +29,12 @@ def homogenize_city_series(spark: SparkSession, data_dir: str) -> DataFrame:
     found or a series has too few neighbours to tell.
     """
     series = find_series_jumps(open_dataset(spark, data_dir).table("staging.city"))
-    months = series.select(*_SERIES, "jumps", F.inline(F.arrays_zip("month", "temperature")))
-    return months.withColumn("adjustment", _adjustment(F.col("month"))).select(
+    readings = series.select("*", F.posexplode("temperatures").alias("position", "temperature"))
+    months = without_nulls(readings, "temperature").selectExpr(
+        *_SERIES, "years[int(position / 12)] * 12 + position % 12 AS month", "temperature", "jumps"
+    )
+    later_shifts = "aggregate(jumps, 0D, (total, j) -> total + if(j.month > month, j.shift, 0D))"
+    return months.withColumn("adjustment", F.expr(f"coalesce({later_shifts}, 0D)")).select(
         *_SERIES,
         month_start(F.col("month")).alias("dt"),
         "temperature",
@@ -50,18 +55,18 @@ def city_series_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_series_jumps(city: DataFrame, *, neighbours: int = 8, max_passes: int = 4) -> DataFrame:
-    """One row per city series: its ``month`` and ``temperature`` lists and its ``jumps``.
+    """One row per city series: its ``years``, twelve ``temperatures`` for each, and ``jumps``.
 
     A pass tests each raw series against its neighbours as corrected so far. Only the series whose
     neighbours gained or lost a jump are tested again, until none does. A task holds one series
     with its few neighbours at a time.
     """
-    reading = F.struct(month_index("dt").alias("month"), "temperature")
+    year = F.struct("yr", F.array(*MONTH_COLUMNS).alias("months"))
     series = materialize(
-        unpack_months(pack_years(city).repartition(*_SERIES))
+        pack_years(city)
         .groupBy(*_SERIES)
-        .agg(F.sort_array(F.collect_list(reading)).alias("readings"))
-        .select(*_SERIES, "readings.month", "readings.temperature")
+        .agg(F.sort_array(F.collect_list(year)).alias("packed"))
+        .selectExpr(*_SERIES, "packed.yr AS years", "flatten(packed.months) AS temperatures")
     )
     links = materialize(_neighbour_links(city, series, neighbours))
 
@@ -78,22 +83,16 @@ def find_series_jumps(city: DataFrame, *, neighbours: int = 8, max_passes: int =
     return series.join(found, _SERIES, "left")
 
 
-def _adjustment(month: Column) -> Column:
-    """The sum of a series' shifts after the given month."""
-    later = F.filter("jumps", lambda jump: jump["month"] > month)
-    return F.coalesce(F.aggregate(later, F.lit(0.0), lambda s, jump: s + jump["shift"]), F.lit(0.0))
-
-
 def _neighbour_links(city: DataFrame, series: DataFrame, count: int) -> DataFrame:
     """Link each series that is long enough to test to the nearest such series of its country.
 
     A series lies at its most frequent valid coordinates. At equal distance, longer ones go first.
     """
     sites = spatial.with_position(usable_readings(city).groupBy(*SITE).count())
-    lengths = series.select(*_SERIES, F.size("month").alias("length"))
+    lengths = series.select(*_SERIES, F.size("years").alias("length"))
     located = materialize(
         last_per_key(sites.select(*_SERIES, "count", *POSITION), _SERIES, ["count"])
-        .join(lengths.where(F.col("length") >= 2 * change_points.MIN_OVERLAP), _SERIES)
+        .join(lengths.where(F.col("length") * 12 >= 2 * change_points.MIN_OVERLAP), _SERIES)
         .select("city", "country", *POSITION, "length")
     )
     preference = [F.desc("length"), "neighbour"]
@@ -118,22 +117,16 @@ def _test(series: DataFrame, links: DataFrame, found: DataFrame) -> DataFrame:
     ship_with_tasks(change_points)
 
     @F.pandas_udf(_JUMPS)
-    def find_jumps(*lists: pd.Series) -> pd.Series:
-        return pd.Series([change_points.find_jumps(*row) for row in zip(*lists, strict=True)])
-
-    corrected = F.zip_with("month", "temperature", lambda month, value: value + _adjustment(month))
-    neighbours = series.join(found, _SERIES, "left").select(
-        F.col("city").alias("neighbour"),
-        "country",
-        "month",
-        F.when(F.isnull("jumps"), F.col("temperature")).otherwise(corrected).alias("temperature"),
-    )
+    def find_jumps(own: pd.DataFrame, others: pd.Series) -> pd.Series:
+        return pd.Series(map(change_points.find_jumps, own.to_dict("records"), others))
+
+    neighbours = series.join(found, _SERIES, "left").withColumnRenamed("city", "neighbour")
     others = (
         lookup_join(links, neighbours, ["neighbour", "country"])
         .groupBy(*_SERIES)
-        .agg(F.collect_list(F.struct("month", "temperature")).alias("others"))
+        .agg(F.collect_list(F.struct("years", "temperatures", "jumps")).alias("others"))
     )
-    jumps = find_jumps("month", "temperature", "others.month", "others.temperature")
+    jumps = find_jumps(F.struct("years", "temperatures"), "others")
     return series.join(others, _SERIES).select(*_SERIES, jumps.alias("jumps"))
 
 

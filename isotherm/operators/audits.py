@@ -40,10 +40,10 @@ def unmatched_counts(
     both sides shrink to one row per value before they meet, so a frequent value neither multiplies
     rows nor loads one task.
     """
-    columns = defaultdict(list)
+    columns = defaultdict(set)
     for child, column, _ in references:
-        columns[child].append(column)
-    counts = stack(labeled(_value_counts(table(c), columns[c]), child=c) for c in columns)
+        columns[child].add(column)
+    counts = stack(labeled(_value_counts(table(c), sorted(columns[c])), child=c) for c in columns)
     known = stack(
         table(parent)
         .select(column)

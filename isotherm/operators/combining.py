@@ -1,25 +1,57 @@
 """Combining city series that cover different years into one series per country."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.operators.grouping import split_by_group_size
 from isotherm.operators.joins import lookup_join
 from isotherm.schemas import CITY_SERIES
 from isotherm.sources.scratch import materialize
 
+_LEVELS = "country string, yr int, series_count bigint, plain_temp double, combined_temp double"
 
-def combine_series(yearly: DataFrame, iterations: int) -> DataFrame:
+
+def combine_series(yearly: DataFrame, iterations: int, *, task_limit: int = 500_000) -> DataFrame:
     """Fit ``temperature = level(country, yr) + offset(city)`` by alternating means.
 
     Offsets start at zero, so the first level, ``plain_temp``, is the plain mean of the cities.
-    ``combined_temp`` is the level after ``iterations``. A country's cities never meet in one task:
-    each city is one row, and only per-year sums are shuffled.
+    ``combined_temp`` is the level after ``iterations``.
+
+    A country of at most ``task_limit`` yearly values takes all its iterations in one task. The
+    cities of a larger one never meet; each iteration shuffles only their sums per year.
     """
-    cities = materialize(
-        yearly.groupBy(*CITY_SERIES)
-        .agg(F.collect_list(F.struct("yr", "temperature")).alias("years"))
-        .drop("city")
-    )
+    small, large = split_by_group_size(materialize(yearly), ["country"], task_limit)
+    levels = _fit_in_tasks(small, iterations)
+    return levels if large is None else levels.union(_fit_by_shuffles(large, iterations))
+
+
+def _fit_in_tasks(yearly: DataFrame, iterations: int) -> DataFrame:
+    def fit(country: pa.Table) -> pa.Table:
+        values = country["temperature"].to_numpy()
+        city = country["city"].combine_chunks().dictionary_encode().indices.to_numpy()
+        years, year = np.unique(country["yr"].to_numpy(), return_inverse=True)
+        levels, offsets = [], 0.0
+        for _ in range(iterations):
+            levels.append(np.bincount(year, values - offsets) / np.bincount(year))
+            offsets = (np.bincount(city, values - levels[-1][year]) / np.bincount(city))[city]
+        return pa.table(
+            {
+                "country": country["country"][: len(years)],
+                "yr": years,
+                "series_count": np.bincount(year),
+                "plain_temp": levels[0],
+                "combined_temp": levels[-1],
+            }
+        )
+
+    return yearly.groupBy("country").applyInArrow(fit, _LEVELS)
+
+
+def _fit_by_shuffles(yearly: DataFrame, iterations: int) -> DataFrame:
+    years = F.collect_list(F.struct("yr", "temperature")).alias("years")
+    cities = materialize(yearly.groupBy(*CITY_SERIES).agg(years).drop("city"))
     offsets = cities.withColumn("offset", F.lit(0.0))
     for _ in range(iterations - 1):
         offsets = _offsets(cities, _levels(offsets))
@@ -46,6 +78,6 @@ def _offsets(cities: DataFrame, levels: DataFrame) -> DataFrame:
         "country", "span[0] AS first_year", "transform(span, yr -> by_year[yr]) AS level"
     )
     excess = "aggregate(years, 0D, (total, y) -> total + y.temperature - level[y.yr - first_year])"
-    return lookup_join(cities, countries, ["country"]).selectExpr(
+    return lookup_join(cities, materialize(countries), ["country"], "left").selectExpr(
         "country", "years", f"{excess} / size(years) AS offset"
     )

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
-from isotherm.functions.csv_records import split_record
+from isotherm.functions.csv_records import FIELD, split_record
 from isotherm.functions.text import parse_date, parse_integer, parse_number
-from isotherm.operators.rows import computed_once
+from isotherm.operators.rows import computed_once, without_nulls
 from isotherm.schemas import CSV_LINES
 
 HEADER_LINE = 1
@@ -22,17 +22,26 @@ _PARSERS = {
     DoubleType(): (parse_number, "number"),
 }
 
+# Narrower patterns for the usual way to write each type. What matches one is certainly valid.
+_USUAL_FORMS = {
+    DateType(): "(?:[12][0-9]{3}-(?:0[1-9]|1[0-2])-01)?",
+    LongType(): "[0-9]{0,18}",
+    DoubleType(): r"(?:-?[0-9]{1,18}(?:\.[0-9]++)?)?",
+    StringType(): FIELD,
+}
+
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return computed_once(lines, split_record(F.col("raw_line")).alias("fields"))
+    return lines.withColumn("fields", split_record(F.col("raw_line")))
 
 
 def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed columns of ``schema`` to each line, and the ``reason`` why it cannot load.
 
-    The reason is ``quotes``, else ``fields`` for a wrong number of them, else ``date`` or
-    ``number`` for the first bad value. It is null for good lines and for headers. Nothing is
-    trimmed, and an empty field is null.
+    The reason is ``quotes``, else ``fields`` for a wrong number of them, else ``date``, else
+    ``number``. It is null for good lines and for headers. Nothing is trimmed, and an empty field
+    is null. The fields of one type are parsed as one array, which keeps the plan of a wide schema
+    small enough to compile.
     """
     fields = F.col("fields")
     reason = (
@@ -40,17 +49,22 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .when(fields.isNull(), "quotes")
         .when(F.size(fields) != len(schema), "fields")
     )
-    values = []
-    for position, field in enumerate(schema):
-        text = F.get(fields, position)
-        filled = text != ""
-        if field.dataType == StringType():
-            values.append(F.when(filled, text).alias(field.name))
-        else:
-            parse, fault = _PARSERS[field.dataType]
-            values.append(parse(text).alias(field.name))
-            reason = reason.when(filled & F.isnull(field.name), fault)
-    return computed_once(_with_fields(lines), *values).withColumn("reason", reason).drop("fields")
+    values = {name: f"nullif(get(fields, {n}), '')" for n, name in enumerate(schema.names)}
+    arrays = {}
+    for data_type, (parse, fault) in _PARSERS.items():
+        if names := [field.name for field in schema if field.dataType == data_type]:
+            texts = F.expr(f"array({', '.join(values[name] for name in names)})")
+            parsed = f"_{data_type.simpleString()}s"
+            arrays[parsed] = F.transform(texts, parse)
+            reason = reason.when(_value_count(parsed) < _value_count(texts), fault)
+            values |= {name: f"{parsed}[{n}]" for n, name in enumerate(names)}
+    checked = computed_once(_with_fields(lines).withColumns(arrays), reason=reason)
+    typed = [f"{value} AS `{name}`" for name, value in values.items()]
+    return checked.selectExpr(*lines.columns, *typed, "reason")
+
+
+def _value_count(array: Column | str) -> Column:
+    return F.size(F.array_compact(array))
 
 
 def is_loadable() -> Column:
@@ -68,6 +82,13 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*CSV_LINES.names, "reason")
 
 
+def find_faults(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The bad lines with their reasons. Most good lines pass on one pattern and are never split."""
+    usual = ",".join(_USUAL_FORMS[field.dataType] for field in schema)
+    unusual = lines.where(~F.col("raw_line").rlike(rf"\A{usual}\z"))
+    return rejected_lines(check_lines(unusual, schema))
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header field: its name, its number of values and the first type that fits all.
 
@@ -77,9 +98,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     def cells(rows: DataFrame) -> DataFrame:
         width = F.size("fields").alias("width")
-        return _with_fields(rows).select(
-            "file_name", width, F.posexplode("fields").alias("position", "text")
-        )
+        texts = F.posexplode_outer("fields").alias("position", "text")
+        return without_nulls(_with_fields(rows).select("file_name", width, texts), "text")
 
     place = ["file_name", "width", "position"]
     is_header = F.col("line_no") == HEADER_LINE

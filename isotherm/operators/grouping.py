@@ -33,6 +33,19 @@ def _pick_per_key(
     return picked.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that have at most ``limit``, and those of the larger ones, if any."""
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit))
+    if large.isEmpty():
+        return rows, None
+    return (
+        lookup_join(rows, large, keys, "left_anti", match_nulls=True),
+        lookup_join(rows, large, keys, "left_semi", match_nulls=True),
+    )
+
+
 def gather_records(
     rows: DataFrame, keys: Sequence[str], fields: Sequence[str], *, page_size: int | None = None
 ) -> DataFrame:

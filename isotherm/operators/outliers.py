@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.operators.grouping import split_by_group_size
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.rows import stack
 from isotherm.operators.series import usable_readings
@@ -33,12 +34,9 @@ def clip_outliers(
     its task. A larger one stays spread over the cluster and takes one scan per step.
     """
     readings = usable_readings(city).select(*_READING)
-    large = materialize(readings.groupBy(*CITY_SERIES).count().where(F.col("count") > list_limit))
-    if large.isEmpty():
-        return _clip_as_lists(readings, deviations)
-    listed = lookup_join(readings, large, CITY_SERIES, "left_anti")
-    spread = lookup_join(readings, large, CITY_SERIES, "left_semi")
-    return stack([_clip_as_lists(listed, deviations), *_clip_by_scans(spread, deviations)])
+    small, large = split_by_group_size(readings, CITY_SERIES, list_limit)
+    removed = _clip_as_lists(small, deviations)
+    return removed if large is None else stack([removed, *_clip_by_scans(large, deviations)])
 
 
 def _clip_as_lists(readings: DataFrame, deviations: float) -> DataFrame:

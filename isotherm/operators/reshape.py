@@ -4,7 +4,7 @@ Expressions that span all the year columns are written as SQL text, which Spark
 call instead of hundreds.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.metrics import TOPIC_CODES
@@ -26,6 +26,11 @@ def _year_columns(wide: DataFrame) -> dict[int, str]:
     return {year: column for year, column in YEAR_COLUMNS.items() if column in present}
 
 
+def yearly_cells() -> Column:
+    """All year columns of a wide row as one array, nulls included."""
+    return F.expr(f"array({', '.join(YEAR_COLUMNS.values())})")
+
+
 def unpivot_years(wide: DataFrame) -> DataFrame:
     """One row per non-null yearly cell, dated 1 January, without a shuffle. Zero is a value."""
     labels, columns = _labels(wide), _year_columns(wide)
@@ -58,9 +63,9 @@ def one_row_per_series(wide: DataFrame, aggregate: str = "avg") -> DataFrame:
     return without_nulls(wide, *INDICATOR_SERIES).groupBy(*INDICATOR_SERIES).agg(*cells)
 
 
-def interpolate_years(wide: DataFrame) -> DataFrame:
-    """Each series from its first to its last known year, with straight lines across its gaps."""
-    known = nest_years(one_row_per_series(wide))
+def interpolate_years(series: DataFrame) -> DataFrame:
+    """Each wide row from its first to its last known year, with straight lines across its gaps."""
+    known = nest_years(series)
     following = F.slice("records", 2, len(YEAR_COLUMNS)).alias("following")
     spans = known.select(*INDICATOR_SERIES, F.inline(F.arrays_zip("records", following))).select(
         *INDICATOR_SERIES,

@@ -12,9 +12,10 @@ def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
-def computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Add costly columns through a generator, which stops later filters from recomputing them."""
-    return rows.select("*", F.inline_outer(F.array(F.struct(*columns))))
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns behind a generator, which stops later filters from recomputing them."""
+    passed_on = F.inline_outer(F.array(F.struct(*columns)))
+    return rows.withColumns(columns).select(*rows.columns, passed_on)
 
 
 def labeled(rows: DataFrame, **labels: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.operators.grouping import shuffled_positions
 from isotherm.operators.joins import lookup_join
+from isotherm.sources.scratch import materialize
 
 
 def sample_series(
@@ -19,4 +20,4 @@ def sample_series(
     """
     shuffled = shuffled_positions(rows.select(*series).distinct(), series, strata, seed)
     drawn = shuffled.where(F.col("position") * one_in < F.col("group_size")).select(*series)
-    return lookup_join(rows, drawn, series, "left_semi", match_nulls=True)
+    return lookup_join(rows, materialize(drawn), series, "left_semi", match_nulls=True)

@@ -33,8 +33,8 @@ _ID_BITS = 21
 
 def with_degrees(rows: DataFrame) -> DataFrame:
     """Keep the rows with valid coordinates, and add these in degrees ``north`` and ``east``."""
-    north, east = geo.latitude_degrees().alias("north"), geo.longitude_degrees().alias("east")
-    return without_nulls(computed_once(rows, north, east), *POSITION)
+    located = computed_once(rows, north=geo.latitude_degrees(), east=geo.longitude_degrees())
+    return without_nulls(located, *POSITION)
 
 
 def with_position(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from isotherm.operators.country_years import (
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.rows import without_nulls
 from isotherm.plans.layers import open_dataset
-from isotherm.schemas import LAND_TEMPERATURE
+from isotherm.schemas import LAND_TEMPERATURE, YEARS
 from isotherm.sources.warehouse import Warehouse
 
 PANEL_MEASURES = (
@@ -52,7 +52,8 @@ def unpivot_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_indicator_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make indicator series continuous by filling the missing years between known ones."""
-    return reshape.interpolate_years(open_dataset(spark, data_dir).table("staging.indicators"))
+    indicators = open_dataset(spark, data_dir).table("staging.indicators")
+    return reshape.interpolate_years(reshape.one_row_per_series(indicators))
 
 
 def life_expectancy_vs_malnutrition(
@@ -120,24 +121,26 @@ def indicator_temperature_correlation(
     The join has one row per series; years become rows only afterwards, inside the task.
     """
     data = open_dataset(spark, data_dir)
+    temperatures = f"transform(sequence({YEARS[0]}, {YEARS[-1]}), yr -> by_year[yr]) AS avg_temp"
     climate = (
         yearly_temperatures(data.table("modeled.country"))
         .where(F.col("month_count") == 12)
         .groupBy("country")
         .agg(F.map_from_entries(F.collect_list(F.struct("yr", "avg_temp"))).alias("by_year"))
+        .selectExpr("country", temperatures)
     )
-    series = reshape.nest_years(reshape.one_row_per_series(data.table("staging.indicators")))
-    years = (
-        lookup_join(series.withColumnRenamed("country_name", "country"), climate, ["country"])
-        .select("country", "metric_code", "by_year", F.inline_outer("records"))
-        .withColumn("avg_temp", F.try_element_at("by_year", F.year("dt")))
+    series = reshape.one_row_per_series(data.table("staging.indicators")).withColumns(
+        {"country": F.col("country_name"), "statistic": reshape.yearly_cells()}
+    )
+    years = lookup_join(series, climate, ["country"]).select(
+        "country", "metric_code", F.inline(F.arrays_zip("statistic", "avg_temp"))
     )
     x, y = "statistic", "avg_temp"
     varies = (F.max(x) - F.min(x) >= _CONSTANT_SPAN) & (F.max(y) - F.min(y) >= _CONSTANT_SPAN)
     pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     in_range = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
     return (
-        without_nulls(years, y)
+        without_nulls(years, x, y)
         .groupBy("country", "metric_code")
         .agg(F.count("*").alias("year_count"), F.when(varies, in_range).alias("correlation"))
         .where(F.col("year_count") >= min_years)

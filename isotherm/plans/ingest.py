@@ -26,7 +26,7 @@ def load_lines(lines: DataFrame, schema: StructType, warehouse: Warehouse, table
 
 
 def _faults(lines: DataFrame, schema: StructType) -> DataFrame:
-    return csv_lines.rejected_lines(csv_lines.check_lines(lines, schema)).drop("raw_line")
+    return csv_lines.find_faults(lines, schema).drop("raw_line")
 
 
 def load_city_csv(

@@ -1,5 +1,7 @@
 """Jobs that find, show or remove faulty readings and names."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from isotherm.operators.joins import join_months, lookup_join
 from isotherm.operators.name_matching import nearest_names
 from isotherm.operators.outliers import clip_outliers
 from isotherm.operators.rows import labeled, stack
-from isotherm.plans.layers import open_dataset
+from isotherm.plans.layers import Dataset, open_dataset
 from isotherm.schemas import CITY_KEY, CITY_SERIES, TEMPERATURE, UNCERTAINTY
+from isotherm.sources.scratch import materialize
 from isotherm.sources.warehouse import Warehouse
 
 
@@ -21,7 +24,7 @@ def city_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     city = open_dataset(spark, data_dir).table("staging.city")
     readings = cleaning.after_cutoff(cleaning.with_temperature(city))
-    repeated = readings.groupBy(*CITY_KEY).count().where(F.col("count") > 1)
+    repeated = materialize(readings.groupBy(*CITY_KEY).count().where(F.col("count") > 1))
     suspects = lookup_join(readings, repeated, CITY_KEY, "left_semi", match_nulls=True).distinct()
     groups = gather_records(suspects, CITY_KEY, cleaning.SURVIVOR_ORDER)
     countries = F.array_compact(F.array_distinct("records.country"))
@@ -34,6 +37,29 @@ def city_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _modeled_readings(data: Dataset, how: str) -> dict[str, DataFrame]:
+    """Each modeled table of places, semi- or anti-joined to the months of the global series."""
+    months = data.table("modeled.globe").select("dt").distinct()
+    return {
+        table: join_months(data.table(f"modeled.{table}").drop("major_city"), months, how)
+        for table in ("city", "country", "state")
+    }
+
+
+def _as_one_list(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(
+        labeled(rows, table_name=table).select(
+            "table_name", F.col(table).alias("place"), "country", "dt", TEMPERATURE, UNCERTAINTY
+        )
+        for table, rows in tables.items()
+    )
+
+
+def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the modeled readings whose month is missing from the modeled global series."""
+    return _as_one_list(_modeled_readings(open_dataset(spark, data_dir), "left_anti"))
+
+
 def drop_orphan_readings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -44,27 +70,14 @@ def drop_orphan_readings(
     """
     data = open_dataset(spark, data_dir)
     warehouse = warehouse or Warehouse.temporary(spark)
-    months = data.table("modeled.globe").select("dt").distinct()
-    modeled = {table: data.table(f"modeled.{table}") for table in ("city", "country", "state")}
-
-    outputs = {
-        f"enforced.{table}": join_months(rows, months, "left_semi").drop("major_city")
-        for table, rows in modeled.items()
-    }
-    outputs["audit.orphans"] = stack(
-        labeled(
-            join_months(rows, months, "left_anti").agg(F.count("*").alias("orphan_count")),
-            table_name=table,
-        )
-        for table, rows in modeled.items()
-    )
-    warehouse.replace_all(outputs)
-    return stack(
-        labeled(warehouse.table(f"enforced.{table}"), table_name=table).select(
-            "table_name", F.col(table).alias("place"), "country", "dt", TEMPERATURE, UNCERTAINTY
-        )
-        for table in modeled
+    kept = _modeled_readings(data, "left_semi")
+    counts = stack(
+        labeled(orphans.agg(F.count("*").alias("orphan_count")), table_name=table)
+        for table, orphans in _modeled_readings(data, "left_anti").items()
     )
+    outputs = {f"enforced.{table}": rows for table, rows in kept.items()}
+    warehouse.replace_all({**outputs, "audit.orphans": counts})
+    return _as_one_list({table: warehouse.table(f"enforced.{table}") for table in kept})
 
 
 def city_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

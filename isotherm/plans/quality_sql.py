@@ -1,6 +1,12 @@
 """DuckDB SQL for the data-quality jobs."""
 
-from isotherm.plans.layers_sql import AFTER_CUTOFF, MONTHLY_VALUES, modeled, union_all
+from isotherm.plans.layers_sql import (
+    AFTER_CUTOFF,
+    MONTHLY_VALUES,
+    SERIES_READINGS,
+    modeled,
+    union_all,
+)
 
 CITY_DUPLICATE_GROUPS = f"""
 SELECT dt, city, count(*) AS record_count, count(DISTINCT country) AS country_count,
@@ -21,6 +27,15 @@ DROP_ORPHAN_READINGS = union_all(
     for table in ("city", "country", "state")
 )
 
+ORPHAN_READINGS = union_all(
+    f"""
+    SELECT '{table}' AS table_name, {table} AS place, country, t.dt,
+           average_temperature, average_temperature_uncertainty
+    FROM {modeled(table)} t LEFT JOIN {modeled("globe")} g ON g.dt = t.dt WHERE g.dt IS NULL
+    """
+    for table in ("city", "country", "state")
+)
+
 CITY_SERIES_GAPS = f"""
 SELECT city, country, (dt + INTERVAL 1 MONTH)::DATE AS gap_start,
        (next_dt - INTERVAL 1 MONTH)::DATE AS gap_end,
@@ -32,6 +47,24 @@ FROM (
 WHERE month_count > 0
 """
 
+CLIP_OUTLIER_READINGS = f"""
+WITH RECURSIVE judged AS (
+    SELECT DISTINCT city, country, dt, average_temperature, 0 AS round_no, false AS removed
+    FROM {SERIES_READINGS}
+    UNION ALL
+    SELECT city, country, dt, average_temperature, round_no + 1,
+           abs(average_temperature - mean) > 3 * spread + 1e-9 AS far
+    FROM (
+        SELECT *, avg(average_temperature) OVER season AS mean,
+               stddev_pop(average_temperature) OVER season AS spread
+        FROM judged WHERE NOT removed
+        WINDOW season AS (PARTITION BY city, country, month(dt))
+    )
+    QUALIFY bool_or(far) OVER (PARTITION BY city, country, month(dt))
+)
+SELECT * EXCLUDE (removed) FROM judged WHERE removed
+"""
+
 # DuckDB measures edit distance in bytes, so each pair's characters are first renamed to ASCII.
 MATCH_COUNTRY_NAMES = """
 WITH known AS (

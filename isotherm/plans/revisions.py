@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from isotherm.functions.dates import date_literal
 from isotherm.operators import reshape
@@ -10,42 +9,13 @@ from isotherm.operators.cleaning import CUTOFF
 from isotherm.operators.history import validity_intervals
 from isotherm.operators.rows import without_nulls
 from isotherm.plans.layers import open_dataset
-from isotherm.schemas import (
-    CITY,
-    CITY_FEED,
-    CITY_KEY,
-    INDICATOR_CELL,
-    INDICATOR_REVISIONS,
-    TEMPERATURE,
-)
+from isotherm.schemas import CITY, INDICATOR_CELL
 from isotherm.session import run_together
 from isotherm.sources.keyed_table import KeyedTable
+from isotherm.sources.live_tables import CITY_READINGS, INDICATOR_CELLS, REJECTED_DELIVERIES
 from isotherm.sources.raw import read_raw
 from isotherm.sources.warehouse import Warehouse
 
-# Of several changes to one key, the greatest by these columns wins.
-DELIVERY_RECENCY = ("sent_at", "delivery_id")
-REVISION_RECENCY = ("released_at", "revision_id")
-
-
-def city_readings(warehouse: Warehouse, name: str = "curated.city_readings") -> KeyedTable:
-    """The table of the latest reading per city and month."""
-    return KeyedTable(warehouse, name, CITY_FEED, CITY_KEY, DELIVERY_RECENCY, TEMPERATURE)
-
-
-def rejected_deliveries(warehouse: Warehouse) -> KeyedTable:
-    """The table of the deliveries that could not be merged, each held once."""
-    name = "rejected.deliveries"
-    return KeyedTable(warehouse, name, CITY_FEED, ("delivery_id",), ("sent_at",), "sent_at")
-
-
-def indicator_cells(warehouse: Warehouse) -> KeyedTable:
-    """The table of the latest value per country, metric and year."""
-    columns = (*INDICATOR_CELL, "statistic", *REVISION_RECENCY)
-    schema = StructType([INDICATOR_REVISIONS[column] for column in columns])
-    name = "curated.indicator_cells"
-    return KeyedTable(warehouse, name, schema, INDICATOR_CELL, REVISION_RECENCY, "statistic")
-
 
 def has_curated_key() -> Column:
     """Whether a delivery names a city and a month after the cutoff. Never null."""
@@ -55,9 +25,11 @@ def has_curated_key() -> Column:
 
 def merge_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> None:
     """Merge deliveries into the stored readings, and keep those without a usable key apart."""
+    readings = KeyedTable(warehouse, CITY_READINGS)
+    rejected = KeyedTable(warehouse, REJECTED_DELIVERIES)
     merges = [
-        lambda: city_readings(warehouse).merge(deliveries.where(has_curated_key())),
-        lambda: rejected_deliveries(warehouse).merge(deliveries.where(~has_curated_key())),
+        lambda: readings.merge(deliveries.where(has_curated_key())),
+        lambda: rejected.merge(deliveries.where(~has_curated_key())),
     ]
     run_together(warehouse.spark, merges)
 
@@ -70,10 +42,11 @@ def upsert_city_readings(
     The first run stores the curated city rows. After that only the changes are written.
     ``delivery_id`` is null in the rows that no delivery has touched.
     """
-    table = city_readings(warehouse or Warehouse.temporary(spark))
+    warehouse = warehouse or Warehouse.temporary(spark)
+    table = KeyedTable(warehouse, CITY_READINGS)
     if not table.exists():
         table.load(open_dataset(spark, data_dir).table("curated.city"))
-    merge_deliveries(read_raw(spark, data_dir, "city_feed"), table.warehouse)
+    merge_deliveries(read_raw(spark, data_dir, "city_feed"), warehouse)
     return table.read().select(*CITY.names, "delivery_id")
 
 
@@ -95,7 +68,7 @@ def upsert_indicator_revisions(
     The first run stores the cells as first published. After that only the changes are written.
     ``revision_id`` is null in the rows that no revision has touched.
     """
-    table = indicator_cells(warehouse or Warehouse.temporary(spark))
+    table = KeyedTable(warehouse or Warehouse.temporary(spark), INDICATOR_CELLS)
     if not table.exists():
         table.load(_published_cells(spark, data_dir))
     table.merge(_revisions(spark, data_dir))

@@ -7,14 +7,27 @@ from types import ModuleType
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that have to be known when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a call site for every Column slows down plan building several times.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# Settings for a session in which nobody has chosen otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a call site for every Column slows down plan building several times.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A reading takes about five bytes of Parquet and a hundred of memory. Spark's usual splits and
+    # broadcast estimates would both be too large.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.fileCompressionFactor": "4",
+    # Equal stages, as in the passes of an iterative job, share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
     # No delivery is ever too late, so streaming state only grows and must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,9 +37,13 @@ SETTINGS = {
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with ``SETTINGS``. No job's result depends on them, only its speed."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("isotherm").config(map=settings).getOrCreate()
+    """Start a session with the settings above. No job's result depends on them, only its speed."""
+    settings = {**STARTUP_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName("isotherm").config(map=settings).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:

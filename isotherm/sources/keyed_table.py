@@ -1,4 +1,7 @@
-"""Stored tables that take inserts, updates and deletes without being rewritten."""
+"""Stored tables that take inserts, updates and deletes without being rewritten.
+
+Plain Parquet has no MERGE. This is the least that gives the upsert and streaming jobs one.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,39 +13,42 @@ from pyspark.sql.types import StructType
 from isotherm.operators.grouping import last_per_key
 from isotherm.operators.joins import lookup_join
 from isotherm.sources import files
-from isotherm.sources.parts import (
-    BATCH,
-    VERSION,
-    Part,
-    finished_parts,
-    write_batch_once,
-    write_part,
-)
+from isotherm.sources.parts import BASE, CHANGES, Part, base_and_changes, write_once, write_part
 from isotherm.sources.warehouse import TableExistsError, Warehouse, conform
 
-# Compaction waits for this many batches, and until they reach this share of the base's bytes.
+# Compaction waits for this many merges, and until they reach this share of the base's bytes.
 # The second rule keeps the bytes rewritten proportional to the bytes merged.
-COMPACT_AFTER_BATCHES = 8
+COMPACT_AFTER_MERGES = 8
 COMPACT_AT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A base of one row per key, plus the batches of changes merged since it was written.
+class KeyedLayout:
+    """What a keyed table holds, and how its changes are settled.
 
-    A merge writes only its own changes, in one all-or-nothing step. Per ``key`` the row that is
-    greatest by ``recency`` wins, so neither the order of merges nor a repeated one matters. A
-    winner with a null in the ``value`` column is a deletion. It is hidden but kept, so that an
-    older change arriving later cannot bring the key back.
+    Per ``key`` the row that is greatest by ``recency`` wins, so neither the order of merges nor a
+    repeated one matters. A winner with a null in the ``value`` column is a deletion. It is hidden
+    but kept, so that an older change arriving later cannot bring the key back.
     """
 
-    warehouse: Warehouse
     name: str
     schema: StructType
     key: tuple[str, ...]
     recency: tuple[str, ...]
     value: str
 
+
+class KeyedTable:
+    """A base of one row per key, plus the changes merged since it was written.
+
+    A merge writes only its own changes, in one all-or-nothing step.
+    """
+
+    def __init__(self, warehouse: Warehouse, layout: KeyedLayout) -> None:
+        self.layout = layout
+        self._spark = warehouse.spark
+        self._folder = warehouse.folder(layout.name)
+
     def exists(self) -> bool:
         """Whether a load or a merge has ever finished."""
         return any(self._parts())
@@ -50,25 +56,26 @@ class KeyedTable:
     def load(self, rows: DataFrame) -> None:
         """Store the first base from rows with unique keys. Any change will win over them."""
         if self.exists():
-            raise TableExistsError(f"{self.name} is already stored in {self.warehouse.root}")
-        undated = rows.withColumns({column: F.lit(None) for column in self.recency})
-        write_part(conform(undated, self.schema), self._folder, VERSION, 0)
+            raise TableExistsError(f"{self.layout.name} is already stored in {self._folder}")
+        undated = rows.withColumns({column: F.lit(None) for column in self.layout.recency})
+        write_part(conform(undated, self.layout.schema), self._folder, BASE, 0)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Apply changes, which need a non-null recency, and return those stored.
 
-        A stream passes its ``batch_id``, so that a replayed batch is not written again.
+        A stream passes its ``batch_id``, so that a replayed batch is not written again. It must
+        then be the table's only writer.
         """
         number = self._last_number() + 1 if batch_id is None else batch_id + 1
-        latest = last_per_key(conform(changes, self.schema), self.key, self.recency)
-        stored = write_batch_once(latest, self._folder, number)
+        latest = self._latest(conform(changes, self.layout.schema))
+        stored = write_once(latest, self._folder, CHANGES, number)
         if self._compaction_is_due():
             self.compact()
         return self._scan([stored])
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.winners().where(F.col(self.value).isNotNull())
+        return self.winners().where(F.col(self.layout.value).isNotNull())
 
     def winners(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The winning row of each key, deletions included.
@@ -76,48 +83,43 @@ class KeyedTable:
         ``narrow`` may pick whole keys before their rows are compared. The base is only probed
         with the changed keys; it is never regrouped.
         """
-        base_parts, batch_parts = self._parts()
-        if not batch_parts:
+        base_parts, change_parts = self._parts()
+        if not change_parts:
             return narrow(self._scan(base_parts))
-        changes = narrow(self._scan(batch_parts))
+        changes = narrow(self._scan(change_parts))
         if not base_parts:
-            return last_per_key(changes, self.key, self.recency)
-        base = narrow(self._scan(base_parts))
-        changed_keys = changes.select(*self.key)
-        dated = base.where(F.col(self.recency[0]).isNotNull())
-        rivals = lookup_join(dated, changed_keys, self.key, "left_semi", match_nulls=True)
-        untouched = lookup_join(base, changed_keys, self.key, "left_anti", match_nulls=True)
-        return untouched.union(last_per_key(rivals.union(changes), self.key, self.recency))
+            return self._latest(changes)
+        base, key = narrow(self._scan(base_parts)), self.layout.key
+        dated = base.where(F.col(self.layout.recency[0]).isNotNull())
+        rivals = lookup_join(dated, changes.select(*key), key, "left_semi", match_nulls=True)
+        untouched = lookup_join(base, changes.select(*key), key, "left_anti", match_nulls=True)
+        return untouched.union(self._latest(rivals.union(changes)))
 
     def compact(self) -> None:
-        """Fold the merged batches into a new base, which makes reading a plain scan again."""
-        _, batch_parts = self._parts()
-        if batch_parts:
-            clustered = self.winners().sortWithinPartitions(*self.key)
-            write_part(clustered, self._folder, VERSION, batch_parts[-1].number)
+        """Fold the merged changes into a new base, which makes reading a plain scan again."""
+        _, change_parts = self._parts()
+        if change_parts:
+            clustered = self.winners().sortWithinPartitions(*self.layout.key)
+            write_part(clustered, self._folder, BASE, change_parts[-1].number)
 
-    @property
-    def _folder(self) -> str:
-        return f"{self.warehouse.folder(self.name)}/keyed"
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.layout.key, self.layout.recency)
 
     def _parts(self) -> tuple[list[Part], list[Part]]:
-        """The newest base, if any, and the later batches. A base bears its last batch's number."""
-        base = finished_parts(self.warehouse.spark, self._folder, VERSION)[-1:]
-        batches = finished_parts(self.warehouse.spark, self._folder, BATCH)
-        return base, [part for part in batches if not base or part.number > base[0].number]
+        return base_and_changes(self._spark, self._folder)
 
     def _last_number(self) -> int:
-        base, batches = self._parts()
-        return max((part.number for part in base + batches), default=0)
+        base, changes = self._parts()
+        return max((part.number for part in base + changes), default=0)
 
     def _compaction_is_due(self) -> bool:
-        base, batches = self._parts()
-        if len(batches) < COMPACT_AFTER_BATCHES:
+        base, changes = self._parts()
+        if len(changes) < COMPACT_AFTER_MERGES:
             return False
-        return self._size(batches) >= COMPACT_AT_SHARE * self._size(base)
+        return self._size(changes) >= COMPACT_AT_SHARE * self._size(base)
 
     def _size(self, parts: list[Part]) -> int:
-        return sum(files.size_in_bytes(self.warehouse.spark, part.path) for part in parts)
+        return sum(files.size_in_bytes(self._spark, part.path) for part in parts)
 
     def _scan(self, parts: list[Part]) -> DataFrame:
-        return self.warehouse.spark.read.schema(self.schema).parquet(*[p.path for p in parts])
+        return self._spark.read.schema(self.layout.schema).parquet(*[part.path for part in parts])

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.sources import files
 
+# The kinds of part: a whole table; rows appended to one; a keyed table and changes to it.
+# A base bears the number of the last changes that it includes.
 VERSION = "version"
 BATCH = "batch"
+BASE = "base"
+CHANGES = "changes"
 
 
 class Part(NamedTuple):
-    """A finished folder: a whole ``VERSION`` of a table, or one ``BATCH`` of additions to it."""
+    """A finished folder, and its place in the order of the table's writes."""
 
     number: int
     path: str
@@ -30,15 +34,15 @@ def write_part(rows: DataFrame, folder: str, kind: str, number: int) -> Part:
     return Part(number, path)
 
 
-def write_batch_once(rows: DataFrame, folder: str, number: int) -> Part:
-    """Write a numbered batch, unless an earlier attempt has finished it.
+def write_once(rows: DataFrame, folder: str, kind: str, number: int) -> Part:
+    """Write a numbered part, unless an earlier attempt has finished it.
 
     A replayed batch is still read to its end, because that is what makes a stream save its state.
     """
-    if stored := finished_parts(rows.sparkSession, folder, BATCH, number):
+    if stored := finished_parts(rows.sparkSession, folder, kind, number):
         rows.write.format("noop").mode("append").save()
         return stored[0]
-    return write_part(rows, folder, BATCH, number)
+    return write_part(rows, folder, kind, number)
 
 
 def finished_parts(
@@ -51,3 +55,17 @@ def finished_parts(
         path = marker.removesuffix("/_SUCCESS")
         paths.setdefault(int(path.split("-")[-2]), path)
     return [Part(*entry) for entry in sorted(paths.items())]
+
+
+def base_and_changes(spark: SparkSession, folder: str) -> tuple[list[Part], list[Part]]:
+    """A keyed table's newest base, if any, and the changes that are not yet folded into it."""
+    base = finished_parts(spark, folder, BASE)[-1:]
+    changes = finished_parts(spark, folder, CHANGES)
+    return base, [part for part in changes if not base or part.number > base[0].number]
+
+
+def superseded_parts(spark: SparkSession, folder: str) -> list[Part]:
+    """The finished parts of a table that no new reader will open."""
+    versions, bases = finished_parts(spark, folder, VERSION), finished_parts(spark, folder, BASE)
+    changes = finished_parts(spark, folder, CHANGES) if bases else []
+    return versions[:-1] + bases[:-1] + [p for p in changes if p.number <= bases[-1].number]

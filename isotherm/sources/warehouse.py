@@ -1,5 +1,6 @@
 """Stored tables: Parquet on shared storage, published in Spark's catalog."""
 
+import re
 import uuid
 from collections.abc import Mapping
 from functools import partial
@@ -10,16 +11,11 @@ from pyspark.sql.types import StructType
 
 from isotherm.session import run_together
 from isotherm.sources import files
-from isotherm.sources.parts import (
-    BATCH,
-    VERSION,
-    Part,
-    finished_parts,
-    write_batch_once,
-    write_part,
-)
+from isotherm.sources.parts import BATCH, VERSION, Part, finished_parts, write_once, write_part
 from isotherm.sources.scratch import scratch_folder
 
+_TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*\.[a-z][a-z0-9_]*")
+
 
 class TableExistsError(RuntimeError):
     """A table would be replaced without being told to."""
@@ -59,6 +55,8 @@ class Warehouse:
 
     def folder(self, name: str) -> str:
         """Where a table's files are."""
+        if not _TABLE_NAME.fullmatch(name):
+            raise ValueError(f"{name!r} is not a table name of the form layer.table")
         return f"{self.root}/{name.replace('.', '/')}"
 
     def catalog_name(self, name: str) -> str:
@@ -69,6 +67,11 @@ class Warehouse:
         """Whether a write to the table has ever finished."""
         return bool(self._versions(name) or self._batches(name))
 
+    def table_names(self) -> list[str]:
+        """The names of all tables that have a finished write, keyed ones included."""
+        markers = files.glob(self.spark, f"{self.root}/*/*/*-*/_SUCCESS")
+        return sorted({".".join(marker.split("/")[-4:-2]) for marker in markers})
+
     def table(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         parts = self._versions(name)[-1:] or self._batches(name)
@@ -106,7 +109,7 @@ class Warehouse:
 
         In the catalog each batch is a partition, so SQL users see an extra ``batch_id`` column.
         """
-        part = write_batch_once(rows, self.folder(name), batch_id)
+        part = write_once(rows, self.folder(name), BATCH, batch_id)
         self._publish_batches(name, rows.schema, [part])
 
     def publish(self, name: str) -> None:
@@ -135,10 +138,8 @@ class Warehouse:
 
     def _create_namespace(self, name: str) -> None:
         layer = name.partition(".")[0]
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.catalog_name(layer)} "
-            f"LOCATION {_quoted(self.folder(layer))}"
-        )
+        namespace, location = self.catalog_name(layer), _quoted(f"{self.root}/{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
 
     def _publish_version(self, name: str, part: Part) -> None:
         self._create_namespace(name)

@@ -4,57 +4,31 @@ A correction may concern any month and a redelivery may come at any time, so the
 watermark. Arrival order, batch boundaries and restarts never change their results.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from isotherm.functions.dates import month_index, utc_date
-from isotherm.operators.joins import lookup_join
+from isotherm.operators.joins import lookup_join, prefilter
 from isotherm.operators.rows import without_nulls
 from isotherm.operators.series import usable_readings
 from isotherm.plans.layers import open_dataset
-from isotherm.plans.revisions import DELIVERY_RECENCY, city_readings, has_curated_key
-from isotherm.schemas import CITY_FEED, CITY_SERIES, TEMPERATURE
+from isotherm.plans.revisions import has_curated_key
+from isotherm.schemas import CITY_SERIES, COUNTRY_KEY, TEMPERATURE
 from isotherm.sources.keyed_table import KeyedTable
+from isotherm.sources.live_tables import (
+    COUNTRY_MONTH_STATS,
+    COUNTRY_READINGS,
+    FEED_READINGS,
+    FEED_VOLUME,
+)
+from isotherm.sources.scratch import cached
 from isotherm.sources.warehouse import Warehouse
 from isotherm.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_stream, run_stream
 
 ARCHIVE_RECORDS = "live.archive_records"
 RECORD_ALERTS = "live.record_alerts"
 
-
-def feed_readings(warehouse: Warehouse) -> KeyedTable:
-    """The table of the feed's latest reading per city name and month."""
-    return city_readings(warehouse, "live.city_readings")
-
-
-def country_readings(warehouse: Warehouse) -> KeyedTable:
-    """The table of the feed's latest temperature per month, country and city."""
-    name, key = "live.country_readings", ("dt", "country", "city")
-    schema = StructType([CITY_FEED[column] for column in (*key, TEMPERATURE, *DELIVERY_RECENCY)])
-    return KeyedTable(warehouse, name, schema, key, DELIVERY_RECENCY, TEMPERATURE)
-
-
-def country_month_stats(warehouse: Warehouse) -> KeyedTable:
-    """The table of each country's monthly summary. A month without readings is deleted."""
-    schema = StructType.fromDDL(
-        "country string, dt date, city_count bigint, mean_temp double, min_temp double, "
-        "max_temp double, batch_id bigint"
-    )
-    name = "live.country_month_stats"
-    return KeyedTable(warehouse, name, schema, ("country", "dt"), ("batch_id",), "mean_temp")
-
-
-def feed_volume(warehouse: Warehouse) -> KeyedTable:
-    """The table of the feed's daily counts per country."""
-    schema = StructType.fromDDL(
-        "country string, sent_day date, delivery_count bigint, late_count bigint, "
-        "withdrawn_count bigint, keyless_count bigint, batch_id bigint"
-    )
-    key = ("country", "sent_day")
-    return KeyedTable(warehouse, "live.feed_volume", schema, key, ("batch_id",), "delivery_count")
+_SEASON = (*CITY_SERIES, "month")
 
 
 def stream_curate_city(
@@ -64,9 +38,10 @@ def stream_curate_city(
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep a table of the latest reading per city and month current as deliveries arrive."""
-    table = feed_readings(warehouse or Warehouse.temporary(spark))
+    warehouse = warehouse or Warehouse.temporary(spark)
+    table = KeyedTable(warehouse, FEED_READINGS)
     deliveries = read_stream(spark, data_dir, "city_feed", pace).where(has_curated_key())
-    run_stream(deliveries, table.merge, table.warehouse, "city_readings", pace)
+    run_stream(deliveries, table.merge, warehouse, "city_readings", pace)
     return table.read()
 
 
@@ -82,13 +57,14 @@ def stream_country_month_stats(
     readings, and summarizes again the countries and months that it touched.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    readings, summary = country_readings(warehouse), country_month_stats(warehouse)
+    readings = KeyedTable(warehouse, COUNTRY_READINGS)
+    summary = KeyedTable(warehouse, COUNTRY_MONTH_STATS)
 
     def store_batch(deliveries: DataFrame, batch_id: int) -> None:
-        touched = readings.merge(deliveries, batch_id).select(*summary.key).distinct()
+        touched = readings.merge(deliveries, batch_id).select(*COUNTRY_KEY).distinct()
         stats = (
-            readings.winners(lambda rows: lookup_join(rows, touched, summary.key, "left_semi"))
-            .groupBy(*summary.key)
+            readings.winners(lambda rows: lookup_join(rows, touched, COUNTRY_KEY, "left_semi"))
+            .groupBy(*COUNTRY_KEY)
             .agg(
                 F.count(TEMPERATURE).alias("city_count"),
                 F.avg(TEMPERATURE).alias("mean_temp"),
@@ -98,7 +74,7 @@ def stream_country_month_stats(
         )
         summary.merge(stats.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    stream = without_nulls(read_stream(spark, data_dir, "city_feed", pace), *readings.key)
+    stream = without_nulls(read_stream(spark, data_dir, "city_feed", pace), *COUNTRY_READINGS.key)
     run_stream(stream, store_batch, warehouse, "country_month_stats", pace)
     return summary.read().drop("batch_id")
 
@@ -111,24 +87,36 @@ def stream_record_alerts(
 ) -> DataFrame:
     """Raise one alert for each delivery that breaks its city's archived record for the season.
 
-    The archive is reduced to its records once, not in every batch. Redeliveries are dropped after
-    the comparison, so the stream remembers only the ids that raised an alert.
+    The archive is reduced to its records once. They are joined batch by batch, where Spark can
+    split a hot city, and the stored alerts themselves tell which deliveries are repeats.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    season = [*CITY_SERIES, "month"]
+    if not warehouse.exists(ARCHIVE_RECORDS):
+        archive = _by_season(open_dataset(spark, data_dir).table("staging.city")).groupBy(*_SEASON)
+        extremes = archive.agg(F.min(TEMPERATURE).alias("low"), F.max(TEMPERATURE).alias("high"))
+        warehouse.store(ARCHIVE_RECORDS, extremes)
+    records = warehouse.table(ARCHIVE_RECORDS)
 
-    def by_season(readings: DataFrame) -> DataFrame:
-        return usable_readings(readings).withColumn("month", F.month("dt"))
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as deliveries:
+            alerts = _broken_records(deliveries, prefilter(records, deliveries, _SEASON)).distinct()
+            if warehouse.exists(RECORD_ALERTS):
+                alerts = alerts.join(warehouse.table(RECORD_ALERTS), "delivery_id", "left_anti")
+            warehouse.append(RECORD_ALERTS, alerts, batch_id)
+
+    stream = _by_season(read_stream(spark, data_dir, "city_feed", pace))
+    run_stream(stream, store_batch, warehouse, "record_alerts", pace)
+    return warehouse.table_or_empty(RECORD_ALERTS, _broken_records(stream, records).schema)
 
-    if not warehouse.exists(ARCHIVE_RECORDS):
-        archive = by_season(open_dataset(spark, data_dir).table("staging.city")).groupBy(*season)
-        records = archive.agg(F.min(TEMPERATURE).alias("low"), F.max(TEMPERATURE).alias("high"))
-        warehouse.store(ARCHIVE_RECORDS, records)
 
+def _by_season(readings: DataFrame) -> DataFrame:
+    return usable_readings(readings).withColumn("month", F.month("dt"))
+
+
+def _broken_records(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     too_high = F.col(TEMPERATURE) > F.col("high")
-    alerts = (
-        by_season(read_stream(spark, data_dir, "city_feed", pace))
-        .join(warehouse.table(ARCHIVE_RECORDS), season)
+    return (
+        lookup_join(deliveries, records, _SEASON)
         .where(too_high | (F.col(TEMPERATURE) < F.col("low")))
         .select(
             "delivery_id",
@@ -138,10 +126,7 @@ def stream_record_alerts(
             F.when(too_high, "high").otherwise("low").alias("record_kind"),
             F.when(too_high, F.col("high")).otherwise(F.col("low")).alias("record_temp"),
         )
-        .dropDuplicates(["delivery_id"])
     )
-    run_stream(alerts, partial(warehouse.append, RECORD_ALERTS), warehouse, "record_alerts", pace)
-    return warehouse.table_or_empty(RECORD_ALERTS, alerts.schema)
 
 
 def stream_feed_lateness(
@@ -154,19 +139,20 @@ def stream_feed_lateness(
 
     A reading is due in the month after its own, and late from the month after that.
     """
-    table = feed_volume(warehouse or Warehouse.temporary(spark))
+    warehouse = warehouse or Warehouse.temporary(spark)
+    table = KeyedTable(warehouse, FEED_VOLUME)
     counts = (
         read_stream(spark, data_dir, "city_feed", pace)
         .withColumn("sent_day", utc_date("sent_at"))
         .select(
             "delivery_id",
-            *table.key,
+            *FEED_VOLUME.key,
             (month_index("sent_day") - month_index("dt") >= 2).alias("late"),
             F.isnull(TEMPERATURE).alias("withdrawn"),
             (F.isnull("dt") | F.isnull("city")).alias("keyless"),
         )
         .dropDuplicates(["delivery_id"])
-        .groupBy(*table.key)
+        .groupBy(*FEED_VOLUME.key)
         .agg(
             F.count("*").alias("delivery_count"),
             *[F.count_if(case).alias(f"{case}_count") for case in ("late", "withdrawn", "keyless")],
@@ -176,5 +162,5 @@ def stream_feed_lateness(
     def store_batch(changed: DataFrame, batch_id: int) -> None:
         table.merge(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    run_stream(counts, store_batch, table.warehouse, "feed_volume", pace, output_mode="update")
+    run_stream(counts, store_batch, warehouse, "feed_volume", pace, output_mode="update")
     return table.read().drop("batch_id")

@@ -6,6 +6,8 @@ import pytest
 
 from isotherm.session import build_session
 from isotherm.sources.warehouse import Warehouse
+from tests.awkward_data import write_awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,21 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid.uuid4().hex[:8]}_")

@@ -1,15 +1,23 @@
 """Building small tables, and comparing results."""
 
+import importlib
+import importlib.util
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from isotherm.jobs import JOBS
 from isotherm.schemas import RAW_SCHEMAS, YEARS
 
 
@@ -49,6 +57,14 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def sql_of(job: str) -> str | None:
+    """The DuckDB SQL that states a job's result, from the module beside the job's own."""
+    module = f"{JOBS[job].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.upper(), None)
+
+
 def run_sql(data_dir, query: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables of a folder."""
     with duckdb.connect() as database:
@@ -112,5 +128,25 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at_write(folder_name: str, *, after: bool = False):
+    """Expect a job to stop at its first write to a table, leaving that write unmarked or done."""
+    write = DataFrameWriter.parquet
+
+    def write_and_stop(writer, path):
+        write(writer, path)
+        if f"/{folder_name}/" in path:
+            if not after:
+                (Path(path.removeprefix("file:")) / "_SUCCESS").unlink()
+            raise OSError("stopped for the test")
+
+    with patch.object(DataFrameWriter, "parquet", write_and_stop):
+        with pytest.raises((OSError, StreamingQueryException), match="stopped for the test"):
+            yield
+
+
 def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    """The plan as text. Once the rows have been collected, it is the plan that ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]

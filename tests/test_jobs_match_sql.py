@@ -1,13 +1,11 @@
 """Every job whose result SQL can state is compared with that SQL, on three datasets."""
 
-import importlib
-import importlib.util
+import re
 
 import pytest
 
 from isotherm.jobs import JOBS
-from tests.awkward_data import write_awkward_tables
-from tests.support import assert_matches_sql, rows_of, run_sql, write_tables
+from tests.support import assert_matches_sql, physical_plan, rows_of, run_sql, sql_of
 
 # Near the antipode, rounding moves a great-circle distance by up to a fraction of a metre.
 TOLERANCES = {"nearest_major_city": 1e-3}
@@ -33,26 +31,16 @@ ORDERS = {
 }
 
 
-def sql_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
-
 @pytest.fixture(scope="module")
-def datasets(data_root, tmp_path_factory) -> dict[str, str]:
-    return {
-        "sample": str(data_root / "sf0.001"),
-        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def datasets(sample_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
 def test_job_matches_its_sql(spark, datasets, name, dataset):
     result = JOBS[name](spark, datasets[dataset])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
     assert_matches_sql(result, datasets[dataset], sql_of(name), TOLERANCES.get(name, 1e-9))
 
 
