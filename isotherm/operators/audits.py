@@ -13,7 +13,7 @@ from isotherm.operators.rows import labeled, stack
 _SKETCH_BITS = 14
 
 
-class Reference(NamedTuple):
+class ForeignKey(NamedTuple):
     """The rule that each value of a child table's column occurs in that column of a parent."""
 
     child: str
@@ -32,7 +32,7 @@ def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def unmatched_counts(
-    table: Callable[[str], DataFrame], references: Sequence[Reference]
+    table: Callable[[str], DataFrame], references: Sequence[ForeignKey]
 ) -> DataFrame:
     """Per reference: the child's ``row_count`` and the ``unmatched_count`` without a parent row.
 
@@ -54,13 +54,13 @@ def unmatched_counts(
     )
     # Starting from the rules themselves gives an empty child its row too.
     rules = counts.sparkSession.tvf.explode(F.lit([list(rule) for rule in references])).select(
-        *[F.col("col")[position].alias(name) for position, name in enumerate(Reference._fields)]
+        *[F.col("col")[position].alias(name) for position, name in enumerate(ForeignKey._fields)]
     )
     values = counts.join(rules, ["child", "column_name"])
     return (
         values.join(known, ["parent", "column_name", "value"], "left")
         .unionByName(rules, allowMissingColumns=True)
-        .groupBy(*Reference._fields)
+        .groupBy(*ForeignKey._fields)
         .agg(
             F.expr("coalesce(sum(count), 0) AS row_count"),
             F.expr("coalesce(sum(count) FILTER (WHERE known IS NULL), 0) AS unmatched_count"),

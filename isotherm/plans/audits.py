@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.metrics import TOPIC_CODES
 from isotherm.operators import audits, reshape
-from isotherm.operators.audits import Reference
+from isotherm.operators.audits import ForeignKey
 from isotherm.operators.rows import labeled, stack, without_nulls
 from isotherm.plans.layers import TEMPERATURE_TABLES, Dataset, open_dataset
 from isotherm.schemas import (
@@ -35,17 +35,17 @@ def key_report(data: Dataset, layer: str) -> DataFrame:
     return counts.withColumn("key_holds", F.col("row_count") == F.col("key_count"))
 
 
-def temperature_references(layer: str, parent_layer: str) -> list[Reference]:
+def temperature_references(layer: str, parent_layer: str) -> list[ForeignKey]:
     """A layer's months refer to the global series and, once modeled, its countries to theirs."""
     parents = {"dt": f"{parent_layer}.globe", "country": f"{parent_layer}.country"}
     columns = [(table, "dt") for table in TEMPERATURE_TABLES[layer]]
     if layer != "staging":
         columns += [("city", "country"), ("state", "country")]
-    references = [Reference(f"{layer}.{table}", name, parents[name]) for table, name in columns]
+    references = [ForeignKey(f"{layer}.{table}", name, parents[name]) for table, name in columns]
     return [reference for reference in references if reference.child != reference.parent]
 
 
-def reference_report(data: Dataset, references: Sequence[Reference]) -> DataFrame:
+def reference_report(data: Dataset, references: Sequence[ForeignKey]) -> DataFrame:
     """Count the rows of each child table, and those of them that have no parent row."""
     return audits.unmatched_counts(data.table, references).selectExpr(
         "split_part(child, '.', 1) AS layer",
@@ -81,7 +81,7 @@ def audit_indicator_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         for topic in TOPIC_CODES
     )
     references = [
-        Reference(f"{layer}.{topic}", "country_name", f"{layer}.population")
+        ForeignKey(f"{layer}.{topic}", "country_name", f"{layer}.population")
         for layer in INDICATOR_KEYS
         for topic in TOPIC_CODES
         if topic != "population"

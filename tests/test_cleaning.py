@@ -93,6 +93,6 @@ def test_null_has_no_parent_and_repeated_parents_multiply_nothing(spark):
     }
     rules = [("child", "s", "parent"), ("empty", "s", "parent"), ("parent", "s", "empty")]
     rules.append(("child", "s", "empty"))
-    counts = audits.unmatched_counts(tables.get, [audits.Reference(*rule) for rule in rules])
+    counts = audits.unmatched_counts(tables.get, [audits.ForeignKey(*rule) for rule in rules])
     expected = [(4, 3), (0, 0), (3, 3), (4, 4)]
     assert_same_rows(counts, [(*r, *n) for r, n in zip(rules, expected, strict=True)])
