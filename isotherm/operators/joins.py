@@ -25,6 +25,7 @@ def lookup_join(
 
     The result has the columns of ``rows`` in their order, then the lookup's other columns.
     """
+    _require_equal_types(rows, lookup, keys)
     renamed = {key: f"_lookup_{key}" for key in keys}
     equals = "<=>" if match_nulls else "="
     conditions = [f"`{key}` {equals} `{renamed[key]}`" for key in keys]
@@ -46,7 +47,16 @@ def prefilter(
     Every row with the key of a ``wanted`` row stays, null counting as a value. Others may stay
     too, and all do if there are too many wanted rows to broadcast the hashes of their keys.
     """
+    _require_equal_types(rows, wanted, keys)
     if wanted.count() > max_keys:
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, and would silently fail to match."""
+    for key in keys:
+        types = {side.schema[key].dataType.simpleString() for side in (left, right)}
+        if len(types) > 1:
+            raise TypeError(f"the key {key} has different types: {' and '.join(sorted(types))}")

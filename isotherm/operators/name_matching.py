@@ -1,10 +1,11 @@
 """Finding the names within a small edit distance of each other, without comparing all pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.text import plain_name
 from isotherm.operators.joins import lookup_join
+from isotherm.operators.rows import spread_out
 from isotherm.sources.scratch import materialize
 
 
@@ -49,47 +50,52 @@ def _candidates(probes: DataFrame, targets: DataFrame, edits: int, limit: int) -
     ending, pairing on it would be quadratic. Their names meet instead on what is left after
     deleting up to ``edits`` characters, which only close names share.
     """
-    segments = targets.withColumn("bucket", F.explode(_own_segments("target", edits)))
-    lookups = probes.withColumn("bucket", F.explode(_possible_segments("probe", edits)))
+    indexes = range(edits + 1)
+    segments = _with_buckets(targets, "target", [(0, index, 0) for index in indexes], edits)
+    # In a probe, a segment moves by at most one place for each edit before it.
+    places = [
+        (longer, index, shift)
+        for longer in range(-edits, edits + 1)
+        for index in indexes
+        for shift in range(-index, index + 1)
+        if abs(longer - shift) <= edits - index
+    ]
+    lookups = _with_buckets(probes, "probe", places, edits)
     crowded = segments.groupBy("bucket").count().where(F.col("count") > limit)
 
     sparse = lookup_join(segments, crowded, ["bucket"], "left_anti")
-    by_segment = lookups.join(sparse, "bucket").drop("bucket")
+    # Spark's size estimates miss that names have multiplied, so broadcasts are ruled out.
+    by_segment = lookups.join(sparse.hint("merge"), "bucket").drop("bucket")
 
     def remainders(side: DataFrame, column: str) -> DataFrame:
         in_crowd = lookup_join(side, crowded, ["bucket"], "left_semi").drop("bucket").distinct()
-        return _with_remainders(in_crowd, column, edits)
+        return _with_remainders(in_crowd, column, edits).hint("merge")
 
     by_remainder = remainders(lookups, "probe").join(remainders(segments, "target"), "remainder")
     return by_segment.unionByName(by_remainder.drop("remainder"))
 
 
-def _segment(text: str, length: str, index: int, edits: int, shift: int = 0) -> str:
-    """SQL for the bucket of one segment of a target of ``length``, read from ``text``."""
-    start, end = (f"int(({length}) * {i} div {edits + 1})" for i in (index, index + 1))
-    return f"xxhash64({length}, {index}, substr({text}, {start} + {shift + 1}, {end} - {start}))"
-
-
-def _own_segments(text: str, edits: int) -> Column:
-    buckets = [_segment(text, f"length({text})", index, edits) for index in range(edits + 1)]
-    return F.expr(f"array({', '.join(buckets)})")
-
+def _with_buckets(
+    rows: DataFrame, text: str, places: list[tuple[int, int, int]], edits: int
+) -> DataFrame:
+    """Repeat each row with the hash of one segment of a target, read from ``text``, per place.
 
-def _possible_segments(text: str, edits: int) -> Column:
-    """The buckets of all targets that could be close: a segment moves by one per earlier edit."""
-    buckets = [
-        _segment(text, f"length({text}) - ({longer})", index, edits, shift)
-        for longer in range(-edits, edits + 1)
-        for index in range(edits + 1)
-        for shift in range(-index, index + 1)
-        if abs(longer - shift) <= edits - index
-    ]
-    return F.expr(f"array_distinct(array({', '.join(buckets)}))")
+    A place says how much longer the text is than the target, which segment is meant, and how far
+    it has moved.
+    """
+    placed = rows.selectExpr(
+        "*", f"inline(array({', '.join(map(str, places))})) AS (longer, index, shift)"
+    )
+    length = f"(length({text}) - longer)"
+    start, end = (f"int({length} * {index} div {edits + 1})" for index in ("index", "(index + 1)"))
+    segment = f"substr({text}, {start} + shift + 1, {end} - {start})"
+    return placed.selectExpr(*rows.columns, f"xxhash64({length}, index, {segment}) AS bucket")
 
 
 def _with_remainders(rows: DataFrame, text: str, edits: int) -> DataFrame:
     """Repeat each row with the hash of every text that up to ``edits`` deletions leave."""
-    variants = rows.withColumns({"rest": F.col(text), "cut": F.lit(1)})
+    spread = spread_out(rows, F.xxhash64(text))
+    variants = spread.withColumns({"rest": F.col(text), "cut": F.lit(1)})
     for _ in range(edits):
         # Cuts go left to right; one past the end deletes nothing.
         cuts = F.sequence(F.col("cut"), F.length("rest") + 1)

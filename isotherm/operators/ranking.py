@@ -51,18 +51,18 @@ def search_from_extremes(
     *,
     depth: int = SEARCH_DEPTH,
 ) -> DataFrame:
-    """The leading rows of a costly report, trying the most extreme readings before all of them.
+    """Enough rows of a costly report to hold its leaders, and all that tie with them in value.
 
     ``report`` takes a condition on ``column`` and returns the rows that stem from the readings that
-    meet it. The ranking starts with that same value. If the extreme readings fill the ranking, no
-    other reading can enter it, and the search has taken scans only. Otherwise all are used.
+    meet it. The ranking starts with that same value. If the most extreme readings fill the ranking,
+    no other reading can enter it, and the search has taken scans only. Otherwise all are used.
     """
     values = readings.select(column).where(F.col(column).isNotNull())
     extremes = Ranking((column,), depth, ranking.descending).first(values).collect()
     if len(extremes) == depth:
         bound = extremes[-1][column]
         is_extreme = F.col(column) >= bound if ranking.descending else F.col(column) <= bound
-        leaders = materialize(ranking.first(report(is_extreme)))
-        if leaders.count() == ranking.count:
-            return ranking.first(leaders)
-    return ranking.first(report(F.lit(True)))
+        candidates = materialize(report(is_extreme))
+        if candidates.count() >= ranking.count:
+            return candidates
+    return report(F.lit(True))

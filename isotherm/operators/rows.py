@@ -1,8 +1,9 @@
 """Small helpers for filtering, labeling and stacking whole rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,25 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(*rows.columns, passed_on)
 
 
+def spread_out(rows: DataFrame, key: Column | str) -> DataFrame:
+    """Partition rows over all cores. Spark would merge them, not knowing that each becomes many."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the exact repeats within each batch of rows, without a shuffle.
+
+    Unlike ``distinct`` on a table, deduplicating a stream sends every copy of a row to one task.
+    """
+
+    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_batches, rows.schema)
+
+
 def labeled(rows: DataFrame, **labels: str) -> DataFrame:
     """Put constant columns in front of the others."""
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")

@@ -7,7 +7,7 @@ dismissed on those bounds, so the points of a dense area are never all paired.
 
 import math
 from collections.abc import Sequence
-from itertools import count, product
+from itertools import count, pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from isotherm.functions import geo
 from isotherm.operators.components import connected_components
 from isotherm.operators.joins import lookup_join
-from isotherm.operators.rows import computed_once, stack, without_nulls
+from isotherm.operators.rows import computed_once, spread_out, stack, without_nulls
 from isotherm.sources.scratch import materialize
 
 SITE = ("city", "country", "latitude", "longitude")
@@ -29,6 +29,8 @@ _ROOT_SIDE_KM = 16_384.0
 _MAX_DEPTH = 16
 # A cell's three positions are packed into one bigint with this many bits each.
 _ID_BITS = 21
+# The most cells or points that are broadcast. Each takes about 150 bytes.
+_MAX_BROADCAST_ROWS = 200_000
 
 
 def with_degrees(rows: DataFrame) -> DataFrame:
@@ -52,17 +54,19 @@ def _point() -> Column:
     return geo.to_point(F.col("north"), F.col("east"))
 
 
-def _cells(points: DataFrame, side_km: float, within: Sequence[str] = ()) -> DataFrame:
-    """The occupied cells of a grid, with their ``parent``, box and one ``sample`` point."""
+def _cells(points: DataFrame, side_km: Column | float, group: Sequence[str] = ()) -> DataFrame:
+    """The occupied cells of a grid, with their ``parent``, ``size``, box and a ``sample`` point."""
     point = F.col("point")
     low, high = (
         F.struct(*[end(point[axis]).alias(axis) for axis in geo.AXES]) for end in (F.min, F.max)
     )
-    return points.groupBy(
-        *within,
+    cells = points.groupBy(
+        *group,
         geo.grid_cell(point, side_km * _SPLIT).alias("parent"),
         geo.grid_cell(point, side_km).alias("cell"),
-    ).agg(low.alias("low"), high.alias("high"), F.min(point).alias("sample"))
+    )
+    sample, size = F.min(point).alias("sample"), F.count("*").alias("size")
+    return cells.agg(low.alias("low"), high.alias("high"), sample, size)
 
 
 def nearest_positions(
@@ -82,48 +86,62 @@ def nearest_positions(
     """
     query = [*within, *POSITION]
     points = targets.select(*query).distinct().withColumn("point", _point())
-    depth = _depth_of_leaves(points, within, leaf_size)
-    here = F.col("here")
+    grids, leaves = _search_tree(points, within, leaf_size)
 
     def prune(candidates: DataFrame, at_least: Column, at_most: Column) -> DataFrame:
         """Drop the candidates that are certainly farther than enough others."""
-        ranked = Window.partitionBy(*query).orderBy("distance_km")
+        ranked = Window.partitionBy("query_hash", *query).orderBy("at_most")
         whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        bounds = {"at_least": geo.chord_to_arc(at_least), "distance_km": geo.chord_to_arc(at_most)}
+        reach = F.least("reach", F.nth_value("at_most", neighbours).over(whole) + slack_km)
         return (
-            candidates.withColumns(bounds)
-            .withColumn("reach", F.nth_value("distance_km", neighbours).over(whole) + slack_km)
-            .where("reach IS NULL OR at_least <= reach")
+            candidates.withColumns({"at_least": at_least, "at_most": at_most})
+            .where("at_least <= reach")
+            .withColumn("reach", reach)
+            .where("at_least <= reach")
         )
 
-    frontier = queries.select(*query).distinct().withColumn("here", _point())
-    frontier = frontier.withColumn("parent", geo.grid_cell(here, _ROOT_SIDE_KM))
-    for level in range(1, depth + 1):
-        children = _cells(points, _ROOT_SIDE_KM / _SPLIT**level, within)
-        frontier = prune(
-            lookup_join(frontier, children, [*within, "parent"]),
-            at_least=geo.gap_km(here, here, F.col("low"), F.col("high")),
-            at_most=geo.chord_km(here, F.col("sample")),
-        ).select(*query, "here", F.col("cell").alias("parent"))
-
-    leaves = points.toDF(*within, *TARGET_POSITION, "point").withColumn(
-        "parent", geo.grid_cell(F.col("point"), _ROOT_SIDE_KM / _SPLIT**depth)
+    here, unlimited = F.col("here"), F.lit(math.inf)
+    starts = queries.select(*query).distinct().withColumn("query_hash", F.xxhash64(*query))
+    frontier = spread_out(starts, "query_hash").withColumns(
+        {"here": _point(), "parent": geo.grid_cell(_point(), _ROOT_SIDE_KM), "reach": unlimited}
+    )
+    # The descent compares chords, which differ by no more than their arcs and are cheaper.
+    to_box = geo.gap_km(here, here, F.col("low"), F.col("high"))
+    to_sample = geo.chord_km(here, F.col("sample"))
+    for cells in grids:
+        close = prune(lookup_join(frontier, cells, [*within, "parent"]), to_box, to_sample)
+        frontier = close.withColumn("parent", F.col("cell")).select(*frontier.columns)
+
+    chord, arc = geo.chord_km(here, F.col("point")), geo.chord_to_arc(F.col("at_most"))
+    close = prune(lookup_join(frontier, leaves, [*within, "parent"]), chord, chord)
+    nearest = prune(close.withColumn("reach", unlimited), arc, arc)
+    return nearest.select(*query, *TARGET_POSITION, F.col("at_most").alias("distance_km"))
+
+
+def _search_tree(
+    points: DataFrame, within: Sequence[str], leaf_size: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """Grids down to one with at most ``leaf_size`` points per cell, and the points under that."""
+    levels = spread_out(points, F.xxhash64("point")).withColumn(
+        "level", F.explode(F.sequence(F.lit(0), F.lit(_MAX_DEPTH)))
     )
-    chord = geo.chord_km(here, F.col("point"))
-    nearest = prune(lookup_join(frontier, leaves, [*within, "parent"]), chord, chord)
-    return nearest.select(*query, *TARGET_POSITION, "distance_km")
-
-
-def _depth_of_leaves(points: DataFrame, within: Sequence[str], leaf_size: int) -> int:
-    """The first level at which no cell holds more than ``leaf_size`` points."""
-    side = F.lit(_ROOT_SIDE_KM) / F.pow(F.lit(_SPLIT), F.col("level"))
-    crowded = (
-        points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_MAX_DEPTH - 1))))
-        .groupBy(*within, "level", geo.grid_cell(F.col("point"), side))
-        .count()
-        .where(F.col("count") > leaf_size)
+    side = F.expr(f"{_ROOT_SIDE_KM}D / pow({_SPLIT}, level)")
+    cells = materialize(_cells(levels, side, ["level", *within]))
+    summary = cells.groupBy("level").agg(
+        F.count("*").alias("cells"), F.max("size").alias("fullest"), F.sum("size").alias("points")
     )
-    return crowded.selectExpr("coalesce(max(level) + 1, 0)").first()[0]
+
+    def shared(rows: DataFrame, row_count: int) -> DataFrame:
+        return F.broadcast(rows) if row_count <= _MAX_BROADCAST_ROWS else rows
+
+    grids, point_count = [], 0
+    for above, grid in pairwise(sorted(summary.collect())):
+        point_count = above["points"]
+        if above["fullest"] > leaf_size:
+            grids.append(shared(cells.where(F.col("level") == grid["level"]), grid["cells"]))
+    parent = geo.grid_cell(F.col("point"), _ROOT_SIDE_KM / _SPLIT ** len(grids))
+    leaves = points.toDF(*within, *TARGET_POSITION, "point").withColumn("parent", parent)
+    return grids, shared(leaves, point_count)
 
 
 def proximity_groups(sites: DataFrame, radius_km: float) -> DataFrame:

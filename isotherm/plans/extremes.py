@@ -12,7 +12,6 @@ from isotherm.operators.ranking import Ranking, search_from_extremes, top_pairs
 from isotherm.operators.rows import without_nulls
 from isotherm.plans.layers import Dataset, open_dataset
 from isotherm.schemas import CITY_KEY, COUNTRY_KEY, TEMPERATURE, UNCERTAINTY
-from isotherm.sources.scratch import materialize
 
 REPORT_LENGTH = 12
 
@@ -32,7 +31,7 @@ def _hottest(data: Dataset, city_table: str, country_table: str, count: int) ->
         return top_pairs(city, prefilter(country, city, COUNTRY_KEY), COUNTRY_KEY, ranking)
 
     hottest = search_from_extremes(data.source_rows(city_table), TEMPERATURE, ranking, pairs)
-    return hottest.select("city", "city_temp", "country_temp", "country", "dt")
+    return ranking.first(hottest).select("city", "city_temp", "country_temp", "country", "dt")
 
 
 def hottest_major_cities(
@@ -61,7 +60,7 @@ def coldest_major_cities(
         return top_pairs(prefilter(city, major, CITY_KEY), major, CITY_KEY, ranking)
 
     coldest = search_from_extremes(majors, TEMPERATURE, ranking, pairs)
-    return coldest.select("city", "major_city_temp", "city_temp", "dt")
+    return ranking.first(coldest).select("city", "major_city_temp", "city_temp", "dt")
 
 
 def coldest_city_months(
@@ -79,7 +78,7 @@ def coldest_city_months(
 
     ranking = Ranking(("city_temp", "dt", "city"), count)
     coldest = search_from_extremes(readings, TEMPERATURE, ranking, months)
-    return coldest.select("city", "city_temp", "country_temp", "country", "dt")
+    return ranking.first(coldest).select("city", "city_temp", "country_temp", "country", "dt")
 
 
 def state_max_since_2000(spark: SparkSession, data_dir: str, *, year: int = 2000) -> DataFrame:
@@ -121,13 +120,14 @@ def least_uncertain_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = open_dataset(spark, data_dir)
 
-    def margins(is_precise: Column) -> DataFrame:
-        return without_nulls(data.curated_cities_where(is_precise).select(UNCERTAINTY), UNCERTAINTY)
+    def cities(is_precise: Column) -> DataFrame:
+        precise = data.curated_cities_where(is_precise).select(*CITY_KEY, "country", UNCERTAINTY)
+        return without_nulls(precise, UNCERTAINTY)
 
-    readings, least = data.source_rows("curated.city"), Ranking((UNCERTAINTY,), 1)
-    (lowest,) = search_from_extremes(readings, UNCERTAINTY, least, margins).first() or (None,)
-    best = data.curated_cities_where(F.col(UNCERTAINTY) == F.lit(lowest))
-    best = materialize(best.select(*CITY_KEY, "country", UNCERTAINTY))
+    readings = data.source_rows("curated.city")
+    candidates = search_from_extremes(readings, UNCERTAINTY, Ranking((UNCERTAINTY,), 1), cities)
+    (lowest,) = candidates.agg(F.min(UNCERTAINTY)).first()
+    best = candidates.where(F.col(UNCERTAINTY) == F.lit(lowest))
     history = prefilter(data.table("curated.country"), best, ["country"]).selectExpr(
         "country", "country AS matched", f"{UNCERTAINTY} AS country_temp_uncertainty"
     )

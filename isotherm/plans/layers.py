@@ -108,3 +108,10 @@ class Dataset:
 def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     """The layers of a warehouse, or of a folder of raw Parquet tables."""
     return Dataset(Warehouse(spark, data_dir))
+
+
+def stored_or_derived(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
+    """A table as the warehouse holds it, or else as it follows from the data folder."""
+    if warehouse.exists(name):
+        return warehouse.table(name)
+    return open_dataset(warehouse.spark, data_dir).table(name)

@@ -8,7 +8,7 @@ from isotherm.operators import reshape
 from isotherm.operators.cleaning import CUTOFF
 from isotherm.operators.history import validity_intervals
 from isotherm.operators.rows import without_nulls
-from isotherm.plans.layers import open_dataset
+from isotherm.plans.layers import stored_or_derived
 from isotherm.schemas import CITY, INDICATOR_CELL
 from isotherm.session import run_together
 from isotherm.sources.keyed_table import KeyedTable
@@ -39,23 +39,17 @@ def upsert_city_readings(
 ) -> DataFrame:
     """Merge new, corrected and withdrawn readings into the stored curated readings.
 
-    The first run stores the curated city rows. After that only the changes are written.
-    ``delivery_id`` is null in the rows that no delivery has touched.
+    The first run stores the curated city rows as the table ``curated.city_readings``. After that
+    only the changes are written. ``delivery_id`` is null in the rows that no delivery has touched.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     table = KeyedTable(warehouse, CITY_READINGS)
     if not table.exists():
-        table.load(open_dataset(spark, data_dir).table("curated.city"))
+        table.load(stored_or_derived(warehouse, data_dir, "curated.city"))
     merge_deliveries(read_raw(spark, data_dir, "city_feed"), warehouse)
     return table.read().select(*CITY.names, "delivery_id")
 
 
-def _published_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One value per cell of the indicators as first published; the greatest of several."""
-    indicators = open_dataset(spark, data_dir).table("staging.indicators")
-    return reshape.unpivot_years(reshape.one_row_per_series(indicators, "max"))
-
-
 def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_nulls(read_raw(spark, data_dir, "indicator_revisions"), *INDICATOR_CELL)
 
@@ -65,12 +59,15 @@ def upsert_indicator_revisions(
 ) -> DataFrame:
     """Merge republished and withdrawn cells into the stored long indicator table.
 
-    The first run stores the cells as first published. After that only the changes are written.
-    ``revision_id`` is null in the rows that no revision has touched.
+    The first run stores the cells as first published, the greatest of several, as the table
+    ``curated.indicator_cells``. After that only the changes are written. ``revision_id`` is null in
+    the rows that no revision has touched.
     """
-    table = KeyedTable(warehouse or Warehouse.temporary(spark), INDICATOR_CELLS)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    table = KeyedTable(warehouse, INDICATOR_CELLS)
     if not table.exists():
-        table.load(_published_cells(spark, data_dir))
+        indicators = stored_or_derived(warehouse, data_dir, "staging.indicators")
+        table.load(reshape.unpivot_years(reshape.one_row_per_series(indicators, "max")))
     table.merge(_revisions(spark, data_dir))
     return table.read().drop("released_at")
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.dates import month_index, utc_date
 from isotherm.operators.joins import lookup_join, prefilter
-from isotherm.operators.rows import without_nulls
+from isotherm.operators.rows import thin_out_copies, without_nulls
 from isotherm.operators.series import usable_readings
-from isotherm.plans.layers import open_dataset
+from isotherm.plans.layers import stored_or_derived
 from isotherm.plans.revisions import has_curated_key
 from isotherm.schemas import CITY_SERIES, COUNTRY_KEY, TEMPERATURE
 from isotherm.sources.keyed_table import KeyedTable
@@ -92,9 +92,9 @@ def stream_record_alerts(
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     if not warehouse.exists(ARCHIVE_RECORDS):
-        archive = _by_season(open_dataset(spark, data_dir).table("staging.city")).groupBy(*_SEASON)
-        extremes = archive.agg(F.min(TEMPERATURE).alias("low"), F.max(TEMPERATURE).alias("high"))
-        warehouse.store(ARCHIVE_RECORDS, extremes)
+        archive = _by_season(stored_or_derived(warehouse, data_dir, "staging.city"))
+        extremes = F.min(TEMPERATURE).alias("low"), F.max(TEMPERATURE).alias("high")
+        warehouse.store(ARCHIVE_RECORDS, archive.groupBy(*_SEASON).agg(*extremes))
     records = warehouse.table(ARCHIVE_RECORDS)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
@@ -151,6 +151,7 @@ def stream_feed_lateness(
             F.isnull(TEMPERATURE).alias("withdrawn"),
             (F.isnull("dt") | F.isnull("city")).alias("keyless"),
         )
+        .transform(thin_out_copies)
         .dropDuplicates(["delivery_id"])
         .groupBy(*FEED_VOLUME.key)
         .agg(

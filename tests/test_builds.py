@@ -1,3 +1,4 @@
+import gzip
 import json
 from pathlib import Path
 
@@ -105,8 +106,8 @@ def snapshots(warehouse, table) -> list[dict[str, list[dict]]]:
     """Per run, the records of each stage."""
 
     def records(stage):
-        lines = [line for file in stage.glob("*.json") for line in file.read_text().splitlines()]
-        return [json.loads(line) for line in lines]
+        texts = [gzip.decompress(file.read_bytes()) for file in stage.glob("*.json.gz")]
+        return [json.loads(line) for text in texts for line in text.splitlines()]
 
     runs = Path(warehouse.root.removeprefix("file:"), "snapshots", table).iterdir()
     return [{stage.name: records(stage) for stage in run.iterdir()} for run in sorted(runs)]

@@ -40,6 +40,12 @@ def test_null_keys_match_only_when_asked_to(spark, match_nulls, partner):
     assert_same_rows(joined, [(1, "a", "first"), (2, None, partner)])
 
 
+@pytest.mark.parametrize("join", [lookup_join, prefilter])
+def test_keys_of_different_types_are_refused(spark, join):
+    with pytest.raises(TypeError, match="bigint and int"):
+        join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_prefiltering_keeps_wanted_keys_and_never_broadcasts_too_many(spark):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "key string")
     wanted = spark.createDataFrame([("a",), (None,)], "key string")
@@ -99,7 +105,8 @@ def test_a_search_uses_all_readings_only_if_the_extremes_fall_short(spark, kept,
         conditions.append(condition)
         return readings.where(condition).where(kept)
 
-    found = search_from_extremes(readings, "id", Ranking(("id",), 3, True), report, depth=10)
+    ranking = Ranking(("id",), 3, descending=True)
+    found = ranking.first(search_from_extremes(readings, "id", ranking, report, depth=10))
     assert [row["id"] for row in found.collect()] == leaders
     assert len(conditions) == attempts
 
@@ -108,4 +115,4 @@ def test_a_search_sees_every_reading_that_ties_with_its_bound(spark):
     readings = spark.range(99, -1, -1, 1).selectExpr("1.0 AS value", "id")
     ranking = Ranking(("value", "id"), 2)
     found = search_from_extremes(readings, "value", ranking, readings.where, depth=10)
-    assert [row["id"] for row in found.collect()] == [0, 1]
+    assert [row["id"] for row in ranking.first(found).collect()] == [0, 1]
