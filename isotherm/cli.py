@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -13,6 +14,7 @@ from isotherm.jobs import JOB_GROUPS, jobs_in
 from isotherm.plans.adhoc import query_warehouse, superseded_folders
 from isotherm.plans.builds import build_indicators, build_temperatures, load_csv
 from isotherm.session import build_session
+from isotherm.sources.csv_files import write_csv
 from isotherm.sources.warehouse import TableExistsError, TableNotFoundError, Warehouse
 from isotherm.streaming.runner import Pace
 
@@ -32,6 +34,8 @@ COMMAND_GROUPS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show or write its result."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("isotherm").setLevel(logging.INFO)
     spark = build_session()
     values = {**vars(options), "spark": spark}
     if "warehouse" in options:
@@ -45,10 +49,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"isotherm: {problem}") from problem
     if not isinstance(result, DataFrame):
         print(*result, sep="\n")
-    elif options.output:
-        result.write.parquet(options.output)
-    else:
+    elif not options.output:
         result.show(options.show, truncate=False)
+    elif options.output.endswith(".csv"):
+        write_csv(result, options.output)
+    else:
+        result.write.parquet(options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -88,7 +94,7 @@ def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:
         elif parameter.name != "spark":
             _add_plain_argument(parser, parameter)
     if signature.return_annotation is DataFrame:
-        parser.add_argument("--output", help="new folder for the whole result, as Parquet")
+        parser.add_argument("--output", help="new folder for the result: Parquet, or CSV if *.csv")
         parser.add_argument("--show", type=int, default=20, help="rows to print otherwise")
 
 

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.dates import date_literal
 from isotherm.operators.series import pack_years, unpack_months
 from isotherm.plans.layers import open_dataset
-from isotherm.schemas import CITY_SERIES
-
-_SEASON = [*CITY_SERIES, "month"]
+from isotherm.schemas import CITY_SEASON, CITY_SERIES
 
 # The size of a plausible trend, in degrees per year. Noisier estimates are shrunk towards zero.
 PLAUSIBLE_TREND = 0.02
@@ -27,7 +25,7 @@ def forecast_city_temperatures(
     is_later = F.col("dt") >= date_literal(start)
     model = fit_seasonal_trends(pack_years(city.where(~is_later)))
     later = unpack_months(pack_years(city.where(is_later)))
-    later = later.join(model.where(F.col("years") >= min_years), _SEASON)
+    later = later.join(model.where(F.col("years") >= min_years), list(CITY_SEASON))
     predicted = F.col("normal") + F.col("trend") * (F.col("yr") - F.col("mean_year"))
     return later.select(*CITY_SERIES, "dt", "temperature", predicted.alias("predicted"))
 
@@ -39,7 +37,7 @@ def fit_seasonal_trends(packed: DataFrame) -> DataFrame:
     """
     city = Window.partitionBy(*CITY_SERIES)
     monthly = unpack_months(packed.repartition(*CITY_SERIES))
-    seasons = monthly.groupBy(*_SEASON).agg(
+    seasons = monthly.groupBy(*CITY_SEASON).agg(
         F.count("*").alias("years"),
         F.avg("temperature").alias("normal"),
         F.avg("yr").alias("mean_year"),
@@ -50,4 +48,4 @@ def fit_seasonal_trends(packed: DataFrame) -> DataFrame:
     years, xx, xy, yy = (F.sum(name).over(city) for name in ("years", "xx", "xy", "yy"))
     noise = F.greatest(yy - F.try_divide(xy * xy, xx), F.lit(0.0)) / years
     trend = F.coalesce(F.try_divide(xy, xx + noise / PLAUSIBLE_TREND**2), F.lit(0.0))
-    return seasons.select(*_SEASON, "years", "normal", "mean_year", trend.alias("trend"))
+    return seasons.select(*CITY_SEASON, "years", "normal", "mean_year", trend.alias("trend"))

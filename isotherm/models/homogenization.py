@@ -58,8 +58,8 @@ def find_series_jumps(city: DataFrame, *, neighbours: int = 8, max_passes: int =
     """One row per city series: its ``years``, twelve ``temperatures`` for each, and ``jumps``.
 
     A pass tests each raw series against its neighbours as corrected so far. Only the series whose
-    neighbours gained or lost a jump are tested again, until none does. A task holds one series
-    with its few neighbours at a time.
+    neighbours gained or lost a jump are tested again, until none does or ``max_passes`` are done.
+    A test needs one series and its few neighbours, so a country is never gathered in one place.
     """
     year = F.struct("yr", F.array(*MONTH_COLUMNS).alias("months"))
     series = materialize(
@@ -89,10 +89,10 @@ def _neighbour_links(city: DataFrame, series: DataFrame, count: int) -> DataFram
     A series lies at its most frequent valid coordinates. At equal distance, longer ones go first.
     """
     sites = spatial.with_position(usable_readings(city).groupBy(*SITE).count())
-    lengths = series.select(*_SERIES, F.size("years").alias("length"))
+    lengths = series.select(*_SERIES, F.size(F.array_compact("temperatures")).alias("length"))
     located = materialize(
         last_per_key(sites.select(*_SERIES, "count", *POSITION), _SERIES, ["count"])
-        .join(lengths.where(F.col("length") * 12 >= 2 * change_points.MIN_OVERLAP), _SERIES)
+        .join(lengths.where(F.col("length") >= 2 * change_points.MIN_OVERLAP), _SERIES)
         .select("city", "country", *POSITION, "length")
     )
     preference = [F.desc("length"), "neighbour"]

@@ -47,23 +47,24 @@ def split_by_group_size(
 
 
 def gather_records(
-    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], *, page_size: int | None = None
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], pages: Column
 ) -> DataFrame:
-    """Gather each key's rows into ``records``, a sorted list of structs of ``fields``.
+    """Gather each key's distinct rows into ``records``, a sorted list of structs of ``fields``.
 
-    With ``page_size``, a key with far more distinct rows than that is spread over several output
-    rows of about that many records, so that no list outgrows a task. A sample tells the sizes.
+    A key is spread evenly over its number of ``pages``, so that no list outgrows a task.
     """
     records = F.sort_array(F.collect_list(F.struct(*fields))).alias("records")
-    if page_size is None:
-        return rows.groupBy(*keys).agg(records)
+    page = F.pmod(F.xxhash64(*fields), pages).alias("_page")
+    return rows.groupBy(*keys, page).agg(records).drop("_page")
+
+
+def with_page_counts(rows: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
+    """Add the number of ``pages`` that each key would fill, estimated from a sample."""
     share = min(_SAMPLED_PER_PAGE / page_size, 1.0)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    pages = sizes.select(*keys, F.ceil(F.col("count") / (share * page_size)).alias("_pages"))
-    crowded = materialize(pages.where("_pages > 1"))
-    paged = lookup_join(rows, crowded, keys, "left", match_nulls=True)
-    page = F.pmod(F.xxhash64(*fields), F.col("_pages")).alias("_page")
-    return paged.groupBy(*keys, page).agg(records).drop("_page")
+    counts = sizes.select(*keys, F.ceil(F.col("count") / (share * page_size)).alias("pages"))
+    crowded = materialize(counts.where("pages > 1"))
+    return lookup_join(rows, crowded, keys, "left", match_nulls=True).fillna({"pages": 1})
 
 
 def running_totals(

@@ -12,10 +12,9 @@ from isotherm.operators.grouping import split_by_group_size
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.rows import stack
 from isotherm.operators.series import usable_readings
-from isotherm.schemas import CITY_SERIES, TEMPERATURE
+from isotherm.schemas import CITY_SEASON, CITY_SERIES, TEMPERATURE
 from isotherm.sources.scratch import materialize
 
-_GROUP = (*CITY_SERIES, "month")
 _READING = (*CITY_SERIES, "dt", TEMPERATURE)
 
 # Added to the limit so that rounding cannot remove a reading that lies exactly on it.
@@ -79,7 +78,7 @@ def _clip_by_scans(readings: DataFrame, deviations: float) -> Iterator[DataFrame
     stays = F.col(TEMPERATURE).between(F.col("low"), F.col("high"))
     remaining = rows
     for step in count(1):
-        summary = remaining.groupBy(*_GROUP).agg(
+        summary = remaining.groupBy(*CITY_SEASON).agg(
             F.greatest(F.min(TEMPERATURE), mean - reach).alias("low"),
             F.least(F.max(TEMPERATURE), mean + reach).alias("high"),
             F.min(TEMPERATURE).alias("lowest"),
@@ -88,6 +87,6 @@ def _clip_by_scans(readings: DataFrame, deviations: float) -> Iterator[DataFrame
         bounds = materialize(summary.where("lowest < low OR highest > high"))
         if bounds.isEmpty():
             return
-        judged = lookup_join(remaining, bounds, _GROUP)
+        judged = lookup_join(remaining, bounds, CITY_SEASON)
         yield judged.where(~stays).select(*_READING, F.lit(step).alias("round_no"))
-        remaining = lookup_join(rows, bounds, _GROUP).where(stays).select(*rows.columns)
+        remaining = lookup_join(rows, bounds, CITY_SEASON).where(stays).select(*rows.columns)

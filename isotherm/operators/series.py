@@ -23,6 +23,11 @@ def usable_readings(readings: DataFrame, series: Sequence[str] = CITY_SERIES) ->
     return without_nulls(readings, *series, "dt", TEMPERATURE)
 
 
+def with_season(city: DataFrame) -> DataFrame:
+    """The usable city readings, with their calendar ``month``."""
+    return usable_readings(city).withColumn("month", F.month("dt"))
+
+
 def _side_by_side(readings: DataFrame, group: Sequence[Column | str], aggregate: str) -> DataFrame:
     values = [
         F.expr(f"{aggregate}({TEMPERATURE}) FILTER (WHERE month = {month}) AS {column}")

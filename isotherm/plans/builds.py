@@ -2,7 +2,7 @@
 
 A build runs its steps in order and stops at the first that fails; the tables within a step are
 written at the same time. Every table is replaced whole or not at all, so after a stop the build
-is simply run again.
+is simply run again. With ``from_layer`` it keeps the stored layers below that one.
 """
 
 from collections.abc import Iterable
@@ -23,7 +23,12 @@ from isotherm.sources.warehouse import Warehouse
 
 
 def build_temperatures(
-    source_dir: str, warehouse: Warehouse, *, multiline: bool = False, snapshots: bool = False
+    source_dir: str,
+    warehouse: Warehouse,
+    *,
+    from_layer: str = "staging",
+    multiline: bool = False,
+    snapshots: bool = False,
 ) -> DataFrame:
     """Load the five temperature sources, model, audit, curate and audit again.
 
@@ -33,13 +38,16 @@ def build_temperatures(
     has one row per stored table, with its rows, keys, orphaned dates and major-city flags.
     """
 
-    def read(source: str) -> DataFrame:
+    def read(table: str) -> DataFrame:
+        source = STAGING_SOURCES[table]
         path = f"{source_dir}/{source}.csv"
         return read_csv(warehouse.spark, path, RAW_SCHEMAS[source], multiline=multiline)
 
-    sources = {table: STAGING_SOURCES[table] for table in TEMPERATURE_TABLES["staging"]}
-    warehouse.replace_all({f"staging.{table}": read(source) for table, source in sources.items()})
-    _model(warehouse, TEMPERATURE_TABLES["modeled"])
+    layers = _layers_from(from_layer)
+    if "staging" in layers:
+        warehouse.replace_all({f"staging.{t}": read(t) for t in TEMPERATURE_TABLES["staging"]})
+    if "modeled" in layers:
+        _model(warehouse, TEMPERATURE_TABLES["modeled"])
     _audit(warehouse, ["staging", "modeled"])
     _curate(warehouse, TEMPERATURE_TABLES["curated"], snapshots)
     _audit(warehouse, ["curated"])
@@ -51,6 +59,7 @@ def build_indicators(
     warehouse: Warehouse,
     *,
     schema_file: str,
+    from_layer: str = "staging",
     multiline: bool = False,
     snapshots: bool = False,
 ) -> DataFrame:
@@ -59,8 +68,11 @@ def build_indicators(
     Fields are bound by position to the JSON ``schema_file``, because the header's names differ.
     The result is the four stored long tables, each row with its topic.
     """
-    load_csv(source, warehouse, table="indicators", schema_file=schema_file, multiline=multiline)
-    _model(warehouse, TOPIC_CODES)
+    layers = _layers_from(from_layer)
+    if "staging" in layers:
+        load_csv(source, warehouse, "indicators", schema_file=schema_file, multiline=multiline)
+    if "modeled" in layers:
+        _model(warehouse, TOPIC_CODES)
     _curate(warehouse, TOPIC_CODES, snapshots)
     return stack(labeled(warehouse.table(f"curated.{name}"), topic=name) for name in TOPIC_CODES)
 
@@ -68,8 +80,8 @@ def build_indicators(
 def load_csv(
     source: str,
     warehouse: Warehouse,
-    *,
     table: str,
+    *,
     schema_file: str | None = None,
     multiline: bool = False,
 ) -> DataFrame:
@@ -87,6 +99,12 @@ def load_csv(
     return warehouse.store(f"staging.{table}", rows, replace=True)
 
 
+def _layers_from(layer: str) -> tuple[str, ...]:
+    if layer not in LAYERS:
+        raise ValueError(f"{layer!r} is not one of the layers {', '.join(LAYERS)}")
+    return LAYERS[LAYERS.index(layer) :]
+
+
 def _model(warehouse: Warehouse, tables: Iterable[str]) -> None:
     data = Dataset(warehouse)
     warehouse.replace_all({f"modeled.{name}": data.derive(f"modeled.{name}") for name in tables})

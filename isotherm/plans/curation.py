@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm import schemas
 from isotherm.metrics import TOPIC_CODES
 from isotherm.operators import cleaning, reshape
-from isotherm.operators.grouping import gather_records
+from isotherm.operators.grouping import gather_records, with_page_counts
 from isotherm.plans.layers import Dataset, open_dataset
 from isotherm.session import run_together
 from isotherm.sources.snapshots import new_run_folder, write_snapshot
@@ -49,7 +49,8 @@ def _earlier_stages(modeled: DataFrame, table: str) -> dict[str, DataFrame]:
     if table == "city":
         filtered = cleaning.after_cutoff(modeled)
         fields = (*cleaning.SURVIVOR_ORDER, "major_city")
-        grouped = gather_records(filtered, schemas.CITY_KEY, fields, page_size=RECORDS_PER_LINE)
+        paged = with_page_counts(filtered, schemas.CITY_KEY, RECORDS_PER_LINE)
+        grouped = gather_records(paged, schemas.CITY_KEY, fields, paged["pages"])
         return {"input": modeled, "filtered": filtered, "grouped": grouped}
     return {"input": modeled}
 

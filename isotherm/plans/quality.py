@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.operators import cleaning, series
+from isotherm.operators import cleaning, repairs, series
 from isotherm.operators.grouping import gather_records
 from isotherm.operators.joins import join_months, lookup_join
 from isotherm.operators.name_matching import nearest_names
@@ -17,24 +17,24 @@ from isotherm.sources.scratch import materialize
 from isotherm.sources.warehouse import Warehouse
 
 
-def city_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_duplicate_groups(
+    spark: SparkSession, data_dir: str, *, records_per_row: int = 5_000_000
+) -> DataFrame:
     """List the conflicting records behind each violated city key, which curation would discard.
 
-    Keys are counted first, so that only the few repeated ones have their whole rows gathered.
+    Keys are counted first, so that only the few repeated ones have their whole rows gathered. A key
+    with more than ``records_per_row``, near what one row can hold, continues on further rows.
     """
     city = open_dataset(spark, data_dir).table("staging.city")
     readings = cleaning.after_cutoff(cleaning.with_temperature(city))
     repeated = materialize(readings.groupBy(*CITY_KEY).count().where(F.col("count") > 1))
-    suspects = lookup_join(readings, repeated, CITY_KEY, "left_semi", match_nulls=True).distinct()
-    groups = gather_records(suspects, CITY_KEY, cleaning.SURVIVOR_ORDER)
-    countries = F.array_compact(F.array_distinct("records.country"))
-    return groups.where(F.size("records") > 1).select(
-        "dt",
-        "city",
-        F.size("records").cast("long").alias("record_count"),
-        F.size(countries).cast("long").alias("country_count"),
-        "records",
+    records = lookup_join(readings, repeated, CITY_KEY, "left_semi", match_nulls=True).distinct()
+    groups = records.groupBy("dt", "city").agg(
+        F.count("*").alias("record_count"), F.count_distinct("country").alias("country_count")
     )
+    conflicts = lookup_join(records, groups.where("record_count > 1"), CITY_KEY, match_nulls=True)
+    pages = F.ceil(F.col("record_count") / records_per_row)
+    return gather_records(conflicts, groups.columns, cleaning.SURVIVOR_ORDER, pages)
 
 
 def _modeled_readings(data: Dataset, how: str) -> dict[str, DataFrame]:
@@ -92,6 +92,16 @@ def clip_outlier_readings(
     return clip_outliers(open_dataset(spark, data_dir).table("staging.city"), deviations)
 
 
+def repair_city_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a repair for each city reading that was filed in Fahrenheit or with a wrong sign."""
+    return repairs.unit_and_sign_errors(open_dataset(spark, data_dir).table("staging.city"))
+
+
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the usual spelling for each stray one that splits a city's record in two."""
+    return repairs.stray_spellings(open_dataset(spark, data_dir).table("staging.city"))
+
+
 def match_country_names(spark: SparkSession, data_dir: str, *, max_edits: int = 2) -> DataFrame:
     """Propose a temperature country for each indicator country that is spelled like none."""
     data = open_dataset(spark, data_dir)

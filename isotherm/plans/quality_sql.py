@@ -65,6 +65,36 @@ WITH RECURSIVE judged AS (
 SELECT * EXCLUDE (removed) FROM judged WHERE removed
 """
 
+REPAIR_CITY_READINGS = f"""
+WITH seasons AS (
+    SELECT city, country, month(dt) AS season, median(temperature) AS middle,
+           greatest(quantile_cont(temperature, 0.75) - quantile_cont(temperature, 0.25), 1) AS iqr
+    FROM {MONTHLY_VALUES} GROUP BY city, country, season HAVING count(*) >= 8
+), readings AS (
+    SELECT DISTINCT city, country, dt, month(dt) AS season, average_temperature FROM city_temps
+), explained AS (
+    SELECT *, 'fahrenheit' AS fault, (average_temperature - 32) / 1.8 AS repaired_temp FROM readings
+    UNION ALL
+    SELECT *, 'sign', -average_temperature FROM readings
+)
+SELECT city, country, dt, average_temperature, fault, repaired_temp
+FROM explained JOIN seasons USING (city, country, season)
+WHERE abs(average_temperature - middle) / iqr > 5 AND abs(repaired_temp - middle) / iqr <= 2.5
+QUALIFY row_number() OVER (
+    PARTITION BY city, country, dt, average_temperature
+    ORDER BY abs(repaired_temp - middle), fault) = 1
+"""
+
+CITY_NAME_VARIANTS = """
+SELECT city, country, count(*) AS row_count,
+       first(city) OVER spellings AS usual_city, first(country) OVER spellings AS usual_country
+FROM city_temps WHERE city IS NOT NULL AND country IS NOT NULL GROUP BY city, country
+WINDOW spellings AS (
+    PARTITION BY trim(lower(strip_accents(city)), ' '), trim(lower(strip_accents(country)), ' ')
+    ORDER BY count(*) DESC, city, country)
+QUALIFY city <> usual_city OR country <> usual_country
+"""
+
 # DuckDB measures edit distance in bytes, so each pair's characters are first renamed to ASCII.
 MATCH_COUNTRY_NAMES = """
 WITH known AS (

@@ -1,14 +1,17 @@
 """Jobs that apply later corrections to stored tables, or keep their history."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.dates import date_literal
+from isotherm.functions.dates import date_literal, utc_date
 from isotherm.operators import reshape
 from isotherm.operators.cleaning import CUTOFF
+from isotherm.operators.grouping import last_per_key
 from isotherm.operators.history import validity_intervals
 from isotherm.operators.rows import without_nulls
-from isotherm.plans.layers import stored_or_derived
+from isotherm.plans.layers import open_dataset, stored_or_derived
 from isotherm.schemas import CITY, INDICATOR_CELL
 from isotherm.session import run_together
 from isotherm.sources.keyed_table import KeyedTable
@@ -50,6 +53,11 @@ def upsert_city_readings(
     return table.read().select(*CITY.names, "delivery_id")
 
 
+def _first_published(indicators: DataFrame) -> DataFrame:
+    """One value per cell of the wide indicators; the greatest of several."""
+    return reshape.unpivot_years(reshape.one_row_per_series(indicators, "max"))
+
+
 def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_nulls(read_raw(spark, data_dir, "indicator_revisions"), *INDICATOR_CELL)
 
@@ -66,8 +74,7 @@ def upsert_indicator_revisions(
     warehouse = warehouse or Warehouse.temporary(spark)
     table = KeyedTable(warehouse, INDICATOR_CELLS)
     if not table.exists():
-        indicators = stored_or_derived(warehouse, data_dir, "staging.indicators")
-        table.load(reshape.unpivot_years(reshape.one_row_per_series(indicators, "max")))
+        table.load(_first_published(stored_or_derived(warehouse, data_dir, "staging.indicators")))
     table.merge(_revisions(spark, data_dir))
     return table.read().drop("released_at")
 
@@ -87,3 +94,16 @@ def indicator_value_history(
     history = validity_intervals(releases, INDICATOR_CELL, "statistic", "released_at")
     warehouse = warehouse or Warehouse.temporary(spark)
     return warehouse.store("curated.indicator_history", history, replace=True)
+
+
+def indicator_values_as_of(
+    spark: SparkSession, data_dir: str, *, day: date = date(2017, 12, 31)
+) -> DataFrame:
+    """Give the long indicator table as it stood at the end of a UTC day, to repeat an analysis."""
+    columns = [*INDICATOR_CELL, "statistic"]
+    released = _revisions(spark, data_dir).where(utc_date("released_at") <= date_literal(day))
+    recency = INDICATOR_CELLS.recency
+    revised = last_per_key(released.select(*columns, *recency), INDICATOR_CELL, recency)
+    published = _first_published(open_dataset(spark, data_dir).table("staging.indicators"))
+    untouched = published.join(revised, list(INDICATOR_CELL), "left_anti").select(*columns)
+    return untouched.unionByName(without_nulls(revised, "statistic"), allowMissingColumns=True)

@@ -43,3 +43,16 @@ SELECT {_CELL}, statistic, released_at AS valid_from,
        lead(released_at) OVER (PARTITION BY {_CELL} ORDER BY released_at) AS valid_to
 FROM openings
 """
+
+INDICATOR_VALUES_AS_OF = f"""
+WITH versions AS (
+    SELECT {_CELL}, statistic FROM {cells()}
+    UNION ALL BY NAME
+    SELECT {_CELL}, statistic, released_at, revision_id
+    FROM indicator_revisions WHERE released_at < TIMESTAMPTZ '2018-01-01 00:00:00+00'
+)
+SELECT * FROM versions WHERE {_HAS_CELL}
+QUALIFY statistic IS NOT NULL AND row_number() OVER (
+    PARTITION BY {_CELL}
+    ORDER BY released_at DESC NULLS LAST, revision_id DESC, statistic DESC) = 1
+"""

@@ -107,5 +107,6 @@ CITY_KEY = TEMPERATURE_KEYS["city"]
 COUNTRY_KEY = TEMPERATURE_KEYS["country"]
 
 CITY_SERIES = ("city", "country")
+CITY_SEASON = (*CITY_SERIES, "month")
 INDICATOR_SERIES = ("country_name", "metric_code")
 INDICATOR_CELL = (*INDICATOR_SERIES, "dt")

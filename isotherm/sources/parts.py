@@ -5,6 +5,8 @@ A job that stops midway therefore leaves nothing that a reader can see, and no w
 files that a running query may be reading.
 """
 
+import logging
+import time
 import uuid
 from typing import NamedTuple
 
@@ -19,6 +21,8 @@ BATCH = "batch"
 BASE = "base"
 CHANGES = "changes"
 
+_log = logging.getLogger(__name__)
+
 
 class Part(NamedTuple):
     """A finished folder, and its place in the order of the table's writes."""
@@ -30,7 +34,9 @@ class Part(NamedTuple):
 def write_part(rows: DataFrame, folder: str, kind: str, number: int) -> Part:
     """Write rows as a new part. The random suffix keeps a retry clear of a failed attempt."""
     path = f"{folder}/{kind}-{number:09d}-{uuid.uuid4().hex[:12]}"
+    started = time.monotonic()
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    _log.info("wrote %s in %.1f s", path, time.monotonic() - started)
     return Part(number, path)
 
 
@@ -40,6 +46,7 @@ def write_once(rows: DataFrame, folder: str, kind: str, number: int) -> Part:
     A replayed batch is still read to its end, because that is what makes a stream save its state.
     """
     if stored := finished_parts(rows.sparkSession, folder, kind, number):
+        _log.info("%s is already written", stored[0].path)
         rows.write.format("noop").mode("append").save()
         return stored[0]
     return write_part(rows, folder, kind, number)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from isotherm.functions.dates import month_index, utc_date
 from isotherm.operators.joins import lookup_join, prefilter
 from isotherm.operators.rows import thin_out_copies, without_nulls
-from isotherm.operators.series import usable_readings
+from isotherm.operators.series import with_season
 from isotherm.plans.layers import stored_or_derived
 from isotherm.plans.revisions import has_curated_key
-from isotherm.schemas import CITY_SERIES, COUNTRY_KEY, TEMPERATURE
+from isotherm.schemas import CITY_SEASON, CITY_SERIES, COUNTRY_KEY, TEMPERATURE
 from isotherm.sources.keyed_table import KeyedTable
 from isotherm.sources.live_tables import (
     COUNTRY_MONTH_STATS,
@@ -28,8 +28,6 @@ from isotherm.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_stream, run_st
 ARCHIVE_RECORDS = "live.archive_records"
 RECORD_ALERTS = "live.record_alerts"
 
-_SEASON = (*CITY_SERIES, "month")
-
 
 def stream_curate_city(
     spark: SparkSession,
@@ -92,31 +90,28 @@ def stream_record_alerts(
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     if not warehouse.exists(ARCHIVE_RECORDS):
-        archive = _by_season(stored_or_derived(warehouse, data_dir, "staging.city"))
+        archive = with_season(stored_or_derived(warehouse, data_dir, "staging.city"))
         extremes = F.min(TEMPERATURE).alias("low"), F.max(TEMPERATURE).alias("high")
-        warehouse.store(ARCHIVE_RECORDS, archive.groupBy(*_SEASON).agg(*extremes))
+        warehouse.store(ARCHIVE_RECORDS, archive.groupBy(*CITY_SEASON).agg(*extremes))
     records = warehouse.table(ARCHIVE_RECORDS)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as deliveries:
-            alerts = _broken_records(deliveries, prefilter(records, deliveries, _SEASON)).distinct()
+            relevant = prefilter(records, deliveries, CITY_SEASON)
+            alerts = _broken_records(deliveries, relevant).distinct()
             if warehouse.exists(RECORD_ALERTS):
                 alerts = alerts.join(warehouse.table(RECORD_ALERTS), "delivery_id", "left_anti")
             warehouse.append(RECORD_ALERTS, alerts, batch_id)
 
-    stream = _by_season(read_stream(spark, data_dir, "city_feed", pace))
+    stream = with_season(read_stream(spark, data_dir, "city_feed", pace))
     run_stream(stream, store_batch, warehouse, "record_alerts", pace)
     return warehouse.table_or_empty(RECORD_ALERTS, _broken_records(stream, records).schema)
 
 
-def _by_season(readings: DataFrame) -> DataFrame:
-    return usable_readings(readings).withColumn("month", F.month("dt"))
-
-
 def _broken_records(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     too_high = F.col(TEMPERATURE) > F.col("high")
     return (
-        lookup_join(deliveries, records, _SEASON)
+        lookup_join(deliveries, records, CITY_SEASON)
         .where(too_high | (F.col(TEMPERATURE) < F.col("low")))
         .select(
             "delivery_id",

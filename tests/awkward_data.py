@@ -11,7 +11,7 @@ from isotherm.metrics import TOPIC_CODES
 from isotherm.schemas import YEARS
 from tests.support import indicator, instant, month, write_tables
 
-COUNTRIES = ["United States", "India", "Mexico", "india ", "Åland", "Åland", "", None]
+COUNTRIES = ["United States", "India", "Mexico", "india ", "Åland", "A\u030aland", "", None]
 CITIES = ["Ash", "ash", "Ash ", 'The "Quay", East', "Жук", "\U0001f30d", "Ａ", "a\nb", "", None]
 STATES = ["Texas", "Ohio", "texas", "", None]
 LATITUDES = ["10.00N", "10.20N", "10.45N", "0.00S", "5S", "90N", "90.01N", "12.6n", "", None]
@@ -52,7 +52,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         for n in range(1, 241):
             value = 10.0 + n % 12 + pick([-1, -0.5, 0, 0.5, 1, rng.random() * 2]) + n // 200
             if rng.random() > 0.015:
-                yield (month(1994, n), value * pick([1] * 60 + [9]), pick(MARGINS), *names)
+                filed = pick([value] * 90 + [value * 9, -value, value * 1.8 + 32])
+                yield (month(1994, n), filed, pick(MARGINS), *names)
 
     def cells():
         return {y: pick([0.0, -1.5, 2.0, 1e9, rng.random()]) for y in YEARS if rng.random() < 0.7}

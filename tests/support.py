@@ -2,9 +2,8 @@
 
 import importlib
 import importlib.util
-import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -147,6 +146,5 @@ def stop_at_write(folder_name: str, *, after: bool = False):
 
 def physical_plan(rows) -> str:
     """The plan as text. Once the rows have been collected, it is the plan that ran."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().partition("== Initial Plan ==")[0]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("== Initial Plan ==")[0]

@@ -82,6 +82,12 @@ def test_reports_give_the_same_rows_from_stored_layers(spark, built, awkward_dir
     assert_matches_sql(JOBS[job](spark, built[0].root), awkward_dir, sql_of(job))
 
 
+def test_a_build_can_keep_its_finished_layers(spark, warehouse, awkward_dir):
+    warehouse.store("staging.indicators", read_raw(spark, awkward_dir, "indicators"))
+    build_indicators("gone.csv", warehouse, schema_file="gone.json", from_layer="modeled")
+    assert_matches_sql(warehouse.table("curated.urban"), awkward_dir, sql_of("curate_urban"))
+
+
 def test_a_build_with_a_missing_source_stores_nothing(warehouse, tmp_path):
     with pytest.raises(AnalysisException, match="city_temps.csv"):
         build_temperatures(str(tmp_path), warehouse)

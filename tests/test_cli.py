@@ -35,7 +35,7 @@ def test_a_table_is_replaced_only_with_the_flag(awkward_dir, stored_in):
 def test_a_loaded_file_can_be_queried(stored_in, warehouse, tmp_path, capsys):
     source = tmp_path / "stations.csv"
     source.write_text("Station Name,Height\nAsh,120\nElm,3\n")
-    main(["load_csv", str(source), "--table", "stations", *stored_in])
+    main(["load_csv", str(source), "stations", *stored_in])
     query = f"SELECT sum(height) FROM {warehouse.prefix}staging.stations"
     main(["query_warehouse", query, *stored_in])
     assert "|123 " in capsys.readouterr().out

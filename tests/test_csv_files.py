@@ -10,7 +10,7 @@ from isotherm.sources import csv_files
 from tests.support import assert_same_rows, frame, month, rows_of
 
 HARD_TEXTS = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\", '\\"', "\\N", "#a", "null", "Жук"]
-HARD_TEXTS += ["\t", "\0", "﻿a", "x" * 100_000]
+HARD_TEXTS += ["\t", "\0", "\ufeffa", "x" * 100_000]
 LINE_BREAKS = ["a\nb", "a\r\nb", "a\rb", "\n"]
 
 

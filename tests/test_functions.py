@@ -38,6 +38,7 @@ def test_a_very_long_line_splits(spark):
     assert applied(spark, split_record, [line]) == [['a"' * 100_000] + ["b"] * 50_000]
 
 
+# The bad texts are made up to be nearly right.
 @pytest.mark.parametrize(
     ("parse", "good", "bad"),
     [
@@ -59,7 +60,7 @@ def test_parsers_take_only_the_strict_form(spark, parse, good, bad):
 
 
 def test_plain_names_ignore_case_accents_and_outer_spaces(spark):
-    names = [" CÔTE d'Or ", "Côte d'Or", "Йорк", "", None]
+    names = [" CÔTE d'Or ", "Co\u0302te d'Or", "Йорк", "", None]
     assert applied(spark, text.plain_name, names) == ["cote d'or", "cote d'or", "иорк", "", None]
 
 

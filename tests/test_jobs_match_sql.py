@@ -1,12 +1,16 @@
 """Every job whose result SQL can state is compared with that SQL, on three datasets."""
 
 import re
+from functools import partial
 
 import pytest
 
 from isotherm.jobs import JOBS
+from isotherm.session import run_together
 from tests.support import assert_matches_sql, physical_plan, rows_of, run_sql, sql_of
 
+SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
 # Near the antipode, rounding moves a great-circle distance by up to a fraction of a metre.
 TOLERANCES = {"nearest_major_city": 1e-3}
 
@@ -36,12 +40,14 @@ def datasets(sample_dir, awkward_dir, empty_dir) -> dict[str, str]:
     return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_matches_its_sql(spark, datasets, name, dataset):
-    result = JOBS[name](spark, datasets[dataset])
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert_matches_sql(result, datasets[dataset], sql_of(name), TOLERANCES.get(name, 1e-9))
+def test_job_matches_its_sql(spark, datasets, name):
+    def compare(folder: str) -> None:
+        result = JOBS[name](spark, folder)
+        assert not SLOW_OPERATORS.search(physical_plan(result))
+        assert_matches_sql(result, folder, sql_of(name), TOLERANCES.get(name, 1e-9))
+
+    run_together(spark, [partial(compare, folder) for folder in datasets.values()])
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])

@@ -54,7 +54,8 @@ def test_prefiltering_keeps_wanted_keys_and_never_broadcasts_too_many(spark):
 
 
 def test_a_hot_key_is_gathered_in_pages_without_losing_a_record(skewed):
-    pages = grouping.gather_records(skewed, ["key"], ["id"], page_size=1000).collect()
+    counted = grouping.with_page_counts(skewed, ["key"], page_size=1000)
+    pages = grouping.gather_records(counted, ["key"], ["id"], F.col("pages")).collect()
     assert sorted(record["id"] for page in pages for record in page["records"]) == [*range(90_000)]
     assert max(len(page["records"]) for page in pages) < 1500
     assert {key for key, n in Counter(page["key"] for page in pages).items() if n > 1} == {0}
