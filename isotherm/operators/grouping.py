@@ -58,12 +58,17 @@ def gather_records(
     return rows.groupBy(*keys, page).agg(records).drop("_page")
 
 
-def with_page_counts(rows: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
-    """Add the number of ``pages`` that each key would fill, estimated from a sample."""
+def crowded_keys(rows: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
+    """The keys whose rows fill several ``pages`` of a given size, estimated from a sample."""
     share = min(_SAMPLED_PER_PAGE / page_size, 1.0)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    counts = sizes.select(*keys, F.ceil(F.col("count") / (share * page_size)).alias("pages"))
-    crowded = materialize(counts.where("pages > 1"))
+    pages = F.ceil(F.col("count") / (share * page_size)).alias("pages")
+    return sizes.select(*keys, pages).where("pages > 1")
+
+
+def with_page_counts(rows: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
+    """Add the estimated number of ``pages`` that each row's key would fill."""
+    crowded = materialize(crowded_keys(rows, keys, page_size))
     return lookup_join(rows, crowded, keys, "left", match_nulls=True).fillna({"pages": 1})
 
 

@@ -34,6 +34,12 @@ def lookup_join(
     return joined.drop(*renamed.values())
 
 
+def balanced_left_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join whose partners may have hot keys too, which Spark splits only in inner joins."""
+    unmatched = lookup_join(rows, partners.select(*keys).distinct(), keys, "left_anti")
+    return lookup_join(rows, partners, keys).unionByName(unmatched, allowMissingColumns=True)
+
+
 def join_months(rows: DataFrame, months: DataFrame, how: str = "inner") -> DataFrame:
     """Join on ``dt`` to a table with one row per month, whose size the calendar bounds."""
     return rows.join(F.broadcast(months), "dt", how)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.text import plain_name
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.rows import without_nulls
-from isotherm.operators.series import pack_years, unpack_months, with_season
+from isotherm.operators.series import pack_years, seasonal_quartiles, with_season
 from isotherm.schemas import CITY_SEASON, CITY_SERIES, TEMPERATURE
 from isotherm.sources.scratch import materialize
 
@@ -25,16 +25,11 @@ def unit_and_sign_errors(city: DataFrame) -> DataFrame:
     ``fault`` names the better of the two explanations, and ``repaired_temp`` is its value.
     Quartiles describe a season, since unlike a mean they are not moved by the errors themselves.
     """
-    seasons = (
-        unpack_months(pack_years(city).repartition(*CITY_SERIES))
-        .groupBy(*CITY_SEASON)
-        .agg(F.percentile("temperature", [0.25, 0.5, 0.75]).alias("q"), F.count("*").alias("years"))
-        .where(F.col("years") >= MIN_YEARS)
-        .selectExpr(*CITY_SEASON, "q[1] AS median", "q[2] - q[0] AS spread")
-    )
+    seasons = seasonal_quartiles(pack_years(city), CITY_SERIES).where(F.col("years") >= MIN_YEARS)
+    spread = F.greatest(F.col("upper") - F.col("lower"), F.lit(MIN_SPREAD))
 
     def spreads_off(value: Column) -> Column:
-        return F.abs(value - F.col("median")) / F.greatest("spread", F.lit(MIN_SPREAD))
+        return F.abs(value - F.col("median")) / spread
 
     reading = F.col(TEMPERATURE)
     celsius = (reading - 32) / 1.8

@@ -75,6 +75,21 @@ def seasonal_profiles(city: DataFrame) -> DataFrame:
     return without_nulls(profiles, "mean_temp")
 
 
+def seasonal_quartiles(years: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per series and calendar ``month``: its ``years`` with a value, and their quartiles."""
+    seasons = ", ".join(
+        f"struct({month} AS month, count({name}) AS years, "
+        f"percentile({name}, array(0.25, 0.5, 0.75)) AS q)"
+        for month, name in zip(MONTHS, MONTH_COLUMNS, strict=True)
+    )
+    return (
+        years.groupBy(*series)
+        .agg(F.expr(f"array({seasons}) AS seasons"))
+        .select(*series, F.inline("seasons"))
+        .selectExpr(*series, "month", "years", "q[0] AS lower", "q[1] AS median", "q[2] AS upper")
+    )
+
+
 def find_gaps(readings: DataFrame, series: Sequence[str]) -> DataFrame:
     """The runs of missing months between two covered months of a series."""
     years = (

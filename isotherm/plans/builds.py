@@ -16,7 +16,7 @@ from isotherm.operators.rows import labeled, stack
 from isotherm.plans.audits import key_report, reference_report, temperature_references
 from isotherm.plans.curation import store_curated
 from isotherm.plans.layers import LAYERS, TEMPERATURE_TABLES, Dataset
-from isotherm.schemas import RAW_SCHEMAS, STAGING_SOURCES
+from isotherm.schemas import RAW_SCHEMAS, STAGING_SOURCES, WIDE_INDICATORS
 from isotherm.session import run_together
 from isotherm.sources.csv_files import infer_schema, read_csv, read_schema_file
 from isotherm.sources.warehouse import Warehouse
@@ -58,19 +58,21 @@ def build_indicators(
     source: str,
     warehouse: Warehouse,
     *,
-    schema_file: str,
+    schema_file: str | None = None,
     from_layer: str = "staging",
     multiline: bool = False,
     snapshots: bool = False,
 ) -> DataFrame:
     """Load the wide indicator CSV, split it by topic and turn its years into rows.
 
-    Fields are bound by position to the JSON ``schema_file``, because the header's names differ.
-    The result is the four stored long tables, each row with its topic.
+    Fields are bound by position, because the header's names differ: to the JSON ``schema_file``, or
+    else to the usual layout. The result is the four stored long tables, each row with its topic.
     """
     layers = _layers_from(from_layer)
     if "staging" in layers:
-        load_csv(source, warehouse, "indicators", schema_file=schema_file, multiline=multiline)
+        schema = read_schema_file(warehouse.spark, schema_file) if schema_file else WIDE_INDICATORS
+        rows = read_csv(warehouse.spark, source, schema, multiline=multiline)
+        warehouse.store("staging.indicators", rows, replace=True)
     if "modeled" in layers:
         _model(warehouse, TOPIC_CODES)
     _curate(warehouse, TOPIC_CODES, snapshots)

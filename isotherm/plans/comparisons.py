@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.operators.cleaning import with_temperature
-from isotherm.operators.grouping import running_totals
-from isotherm.operators.joins import join_months, lookup_join
+from isotherm.operators.grouping import crowded_keys, running_totals
+from isotherm.operators.joins import balanced_left_join, join_months, lookup_join
 from isotherm.operators.rows import without_nulls
 from isotherm.plans.layers import Dataset, open_dataset
 from isotherm.schemas import COUNTRY_KEY, LAND_TEMPERATURE, TEMPERATURE, UNCERTAINTY
@@ -15,6 +15,9 @@ from isotherm.schemas import COUNTRY_KEY, LAND_TEMPERATURE, TEMPERATURE, UNCERTA
 _BANDED_RANGE = (-100.0, 150.0)
 _BAND_COUNT = 1000
 
+# A country and month with more rows than this is worth the extra pass of a balanced join.
+HOT_KEY_ROWS = 50_000
+
 
 def _measures(data: Dataset, name: str) -> DataFrame:
     """A table with its measures named after it, such as ``city_temp``, so that they can meet."""
@@ -45,7 +48,11 @@ def precise_cities(spark: SparkSession, data_dir: str, *, below: float = 1.0) ->
     data = open_dataset(spark, data_dir)
     city = _measures(data, "modeled.city").where(F.col("city_temp_uncertainty") < below)
     country = _measures(data, "modeled.country").withColumn("matched", F.col("country"))
-    return city.join(country, list(COUNTRY_KEY), "left").selectExpr(
+    if crowded_keys(data.source_rows("modeled.country"), COUNTRY_KEY, HOT_KEY_ROWS).isEmpty():
+        pairs = lookup_join(city, country, COUNTRY_KEY, "left")
+    else:
+        pairs = balanced_left_join(city, country, COUNTRY_KEY)
+    return pairs.selectExpr(
         "city", "matched AS country", "city_temp_uncertainty", "country_temp_uncertainty"
     )
 

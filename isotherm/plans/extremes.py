@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.dates import date_literal
 from isotherm.operators.cleaning import with_temperature
-from isotherm.operators.joins import lookup_join, prefilter
+from isotherm.operators.joins import balanced_left_join, lookup_join, prefilter
 from isotherm.operators.ranking import Ranking, search_from_extremes, top_pairs
 from isotherm.operators.rows import without_nulls
 from isotherm.plans.layers import Dataset, open_dataset
@@ -132,7 +132,7 @@ def least_uncertain_cities(spark: SparkSession, data_dir: str) -> DataFrame:
         "country", "country AS matched", f"{UNCERTAINTY} AS country_temp_uncertainty"
     )
     return (
-        best.join(history, "country", "left")
+        balanced_left_join(best, history, ["country"])
         .orderBy("city", "dt", "country_temp_uncertainty")
         .selectExpr(
             "city",

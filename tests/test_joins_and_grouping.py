@@ -5,9 +5,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.operators import grouping
-from isotherm.operators.joins import lookup_join, prefilter
+from isotherm.operators.joins import balanced_left_join, lookup_join, prefilter
 from isotherm.operators.ranking import Ranking, search_from_extremes, top_pairs
-from tests.support import assert_same_rows, physical_plan, rows_of, settings
+from isotherm.plans import comparisons
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    settings,
+    sql_of,
+)
 
 # Thresholds at which a few thousand rows behave like a table too large to broadcast.
 AS_IF_LARGE = {
@@ -32,6 +40,21 @@ def test_a_hot_key_is_split_even_against_a_grouped_lookup(spark, skewed, how):
         assert "skew=true" in physical_plan(joined)
 
 
+def test_hot_partners_of_a_left_join_are_split(spark, skewed):
+    rows = spark.createDataFrame([(0,), (-1,), (None,)], "key long")
+    with settings(spark, AS_IF_LARGE):
+        joined = balanced_left_join(rows, skewed, ["key"])
+        assert_same_rows([tuple(row) for row in joined.collect()], rows.join(skewed, "key", "left"))
+        assert "skew=true" in physical_plan(joined)
+
+
+def test_precise_cities_are_the_same_beside_a_hot_country(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(comparisons, "HOT_KEY_ROWS", 2)
+    result = comparisons.precise_cities(spark, awkward_dir)
+    assert "LeftAnti" in physical_plan(result)
+    assert_matches_sql(result, awkward_dir, sql_of("precise_cities"))
+
+
 @pytest.mark.parametrize(("match_nulls", "partner"), [(False, None), (True, "unnamed")])
 def test_null_keys_match_only_when_asked_to(spark, match_nulls, partner):
     rows = spark.createDataFrame([(1, "a"), (2, None)], "n int, key string")
