@@ -14,22 +14,11 @@ EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
 
-def _degrees(name: str, positive: str, negative: str, limit: int) -> Column:
-    text = F.col(name)
+def parse_degrees(text: Column, positive: str, negative: str) -> Column:
+    """Signed degrees from text such as ``12.40S``, given its two letters; null if malformed."""
     well_formed = text.rlike(rf"\A[0-9]++(?:\.[0-9]++)?[{positive}{negative}]\z")
     size = F.left(text, F.length(text) - 1).try_cast("double")
-    sign = F.when(text.endswith(negative), -1).otherwise(1)
-    return F.when(well_formed & (size <= limit), sign * size)
-
-
-def latitude_degrees(name: str = "latitude") -> Column:
-    """Degrees north from text such as ``12.40S``; null if it is malformed or out of range."""
-    return _degrees(name, "N", "S", 90)
-
-
-def longitude_degrees(name: str = "longitude") -> Column:
-    """Degrees east from text such as ``101.75W``; null if it is malformed or out of range."""
-    return _degrees(name, "E", "W", 180)
+    return F.when(well_formed, F.when(text.endswith(negative), -1).otherwise(1) * size)
 
 
 def to_point(north: Column, east: Column) -> Column:

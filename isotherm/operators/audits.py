@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.operators.rows import labeled, stack
+from isotherm.operators.rows import computed_once, labeled, stack
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -100,14 +100,15 @@ def estimate_cardinalities(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -
 
     It takes one pass, and only the sketches are shuffled.
     """
-    hashes = {name: f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))" for name in rows.columns}
-    hashes |= {label: f"xxhash64({', '.join(key)})" for label, key in keys.items()}
+    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in rows.columns}
+    hashes |= {label: F.xxhash64(*key) for label, key in keys.items()}
     estimates = ", ".join(
         f"struct('{name}' AS column_name, "
-        f"hll_sketch_estimate(hll_sketch_agg({value}, {_SKETCH_BITS})) AS distinct_estimate)"
-        for name, value in hashes.items()
+        f"hll_sketch_estimate(hll_sketch_agg(`hash_{name}`, {_SKETCH_BITS})) AS distinct_estimate)"
+        for name in hashes
     )
-    counted = rows.selectExpr("count(*) AS row_count", f"array({estimates}) AS estimates")
+    hashed = computed_once(rows, **{f"hash_{name}": value for name, value in hashes.items()})
+    counted = hashed.selectExpr("count(*) AS row_count", f"array({estimates}) AS estimates")
     return counted.select("row_count", F.inline("estimates")).select(
         "column_name", "row_count", "distinct_estimate"
     )

@@ -14,7 +14,10 @@ def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns behind a generator, which stops later filters from recomputing them."""
+    """Add costly columns, to be computed here and in compiled code.
+
+    Spark would copy their expressions into later filters and aggregates. A generator stops that.
+    """
     passed_on = F.inline_outer(F.array(F.struct(*columns)))
     return rows.withColumns(columns).select(*rows.columns, passed_on)
 

@@ -35,8 +35,10 @@ _MAX_BROADCAST_ROWS = 200_000
 
 def with_degrees(rows: DataFrame) -> DataFrame:
     """Keep the rows with valid coordinates, and add these in degrees ``north`` and ``east``."""
-    located = computed_once(rows, north=geo.latitude_degrees(), east=geo.longitude_degrees())
-    return without_nulls(located, *POSITION)
+    north = geo.parse_degrees(F.col("latitude"), "N", "S")
+    east = geo.parse_degrees(F.col("longitude"), "E", "W")
+    located = computed_once(rows, north=north, east=east)
+    return located.where("abs(north) <= 90 AND abs(east) <= 180")
 
 
 def with_position(rows: DataFrame) -> DataFrame:

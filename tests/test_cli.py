@@ -1,8 +1,12 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from isotherm.cli import main
+from isotherm.cli import COMMAND_GROUPS, main
 from isotherm.jobs import JOBS
+from isotherm.session import build_session
+from tests.support import settings
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -44,3 +48,14 @@ def test_a_loaded_file_can_be_queried(stored_in, warehouse, tmp_path, capsys):
 def test_a_stream_catches_up_and_stops(awkward_dir, stored_in, warehouse):
     main(["stream_indicator_topics", awkward_dir, "--max-files-per-batch", "1", *stored_in])
     assert warehouse.table("revisions.urban").count() > 0
+
+
+def test_the_readme_names_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    commands = [name for group in COMMAND_GROUPS.values() for name in group]
+    assert [name for name in commands if f"`{name}`" not in readme] == []
+
+
+def test_default_settings_give_way_to_chosen_ones(spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7m"}):
+        assert build_session().conf.get("spark.sql.files.maxPartitionBytes") == "7m"

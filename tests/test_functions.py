@@ -64,13 +64,6 @@ def test_plain_names_ignore_case_accents_and_outer_spaces(spark):
     assert applied(spark, text.plain_name, names) == ["cote d'or", "cote d'or", "иорк", "", None]
 
 
-def test_coordinates_must_be_well_formed_and_in_range(spark):
-    good = {"12.40N": 12.4, "90S": -90.0, "007N": 7.0}
-    bad = ["90.01N", "12.4n", "12.4E", "-1N", ".5N", "5.N", " 1N", "N", "1e1N", ""]
-    parsed = applied(spark, lambda _: geo.latitude_degrees("value"), [*good, *bad])
-    assert parsed == [*good.values()] + [None] * len(bad)
-
-
 def test_distances_cross_the_date_line(spark):
     west, east = (geo.to_point(F.lit(0.0), F.lit(degrees)) for degrees in (179.5, -179.5))
     (distance,) = spark.range(1).select(geo.chord_to_arc(geo.chord_km(west, east))).first()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from isotherm.operators import grouping
 from isotherm.operators.joins import balanced_left_join, lookup_join, prefilter
 from isotherm.operators.ranking import Ranking, search_from_extremes, top_pairs
+from isotherm.operators.rows import thin_out_copies
 from isotherm.plans import comparisons
 from tests.support import (
     assert_matches_sql,
@@ -91,6 +92,13 @@ def test_groups_are_split_by_their_size(skewed):
     assert grouping.split_by_group_size(skewed, ["key"], 30_060) == (skewed, None)
 
 
+def test_copies_are_thinned_out_before_any_shuffle(skewed):
+    thinned = thin_out_copies(skewed.selectExpr("nullif(key, 0) AS key"))
+    counts = Counter(key for (key,) in rows_of(thinned))
+    assert set(counts) == {None, *range(1, 1000)}
+    assert counts[None] < 100
+
+
 def test_running_totals_add_up_across_bands(spark):
     rng = random.Random(1)
     rows = [(group, n, rng.randrange(5)) for group in ("a", "b", None) for n in range(-40, 40)]

@@ -37,6 +37,15 @@ def haversine_km(a, b) -> float:
     return 2 * 6371 * math.asin(math.sqrt(math.sin((north_a - north_b) / 2) ** 2 + along))
 
 
+def test_coordinates_must_be_well_formed_and_in_range(spark):
+    good = {("12.40N", "180W"): (12.4, -180.0), ("90S", "007E"): (-90.0, 7.0)}
+    # These are made up to be nearly right.
+    latitudes = ["90.01N", "12.4n", "12.4E", "-1N", ".5N", "5.N", " 1N", "N", "1e1N", "", None]
+    bad = [("1N", "180.01E"), ("1N", "1N"), *[(latitude, "1E") for latitude in latitudes]]
+    places = spark.createDataFrame([*good, *bad], "latitude string, longitude string")
+    assert_same_rows(spatial.with_degrees(places), [(*text, *at) for text, at in good.items()])
+
+
 def test_nearest_positions_are_those_of_an_exhaustive_search(spark):
     queries, targets = [*scattered(1, 15), (-60.0, -70.0)], scattered(2, 60)
     tables = [spark.createDataFrame(p, "north double, east double") for p in (queries, targets)]
