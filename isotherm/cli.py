@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from isotherm.jobs import JOB_GROUPS, jobs_in
 from isotherm.plans.adhoc import query_warehouse, superseded_folders
 from isotherm.plans.builds import build_indicators, build_temperatures, load_csv
+from isotherm.plans.curation import trial_curation
 from isotherm.session import build_session
 from isotherm.sources.csv_files import write_csv
 from isotherm.sources.warehouse import TableExistsError, TableNotFoundError, Warehouse
@@ -22,6 +23,7 @@ _WAREHOUSE_COMMANDS = (
     build_temperatures,
     build_indicators,
     load_csv,
+    trial_curation,
     query_warehouse,
     superseded_folders,
 )

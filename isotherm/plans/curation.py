@@ -43,6 +43,13 @@ def store_curated(warehouse: Warehouse, table: str, *, snapshots: bool = False)
     return warehouse.table(name)
 
 
+def trial_curation(table: str, warehouse: Warehouse, *, rows: int = 20) -> DataFrame:
+    """Curate a few rows of a stored modeled table, with snapshots, in a folder named ``trial``."""
+    trial = Warehouse(warehouse.spark, f"{warehouse.root}/trial", f"{warehouse.prefix}trial_")
+    trial.store(f"modeled.{table}", warehouse.table(f"modeled.{table}").limit(rows), replace=True)
+    return store_curated(trial, table, snapshots=True)
+
+
 def _earlier_stages(modeled: DataFrame, table: str) -> dict[str, DataFrame]:
     if table in TOPIC_CODES:
         return {"input": modeled, "year_lists": reshape.nest_years(modeled)}

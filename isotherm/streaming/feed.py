@@ -39,7 +39,7 @@ def stream_curate_city(
     warehouse = warehouse or Warehouse.temporary(spark)
     table = KeyedTable(warehouse, FEED_READINGS)
     deliveries = read_stream(spark, data_dir, "city_feed", pace).where(has_curated_key())
-    run_stream(deliveries, table.merge, warehouse, "city_readings", pace)
+    run_stream(deliveries, table.merge, warehouse, [FEED_READINGS.name], pace)
     return table.read()
 
 
@@ -73,7 +73,8 @@ def stream_country_month_stats(
         summary.merge(stats.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     stream = without_nulls(read_stream(spark, data_dir, "city_feed", pace), *COUNTRY_READINGS.key)
-    run_stream(stream, store_batch, warehouse, "country_month_stats", pace)
+    tables = [COUNTRY_MONTH_STATS.name, COUNTRY_READINGS.name]
+    run_stream(stream, store_batch, warehouse, tables, pace)
     return summary.read().drop("batch_id")
 
 
@@ -104,7 +105,7 @@ def stream_record_alerts(
             warehouse.append(RECORD_ALERTS, alerts, batch_id)
 
     stream = with_season(read_stream(spark, data_dir, "city_feed", pace))
-    run_stream(stream, store_batch, warehouse, "record_alerts", pace)
+    run_stream(stream, store_batch, warehouse, [RECORD_ALERTS], pace)
     return warehouse.table_or_empty(RECORD_ALERTS, _broken_records(stream, records).schema)
 
 
@@ -158,5 +159,5 @@ def stream_feed_lateness(
     def store_batch(changed: DataFrame, batch_id: int) -> None:
         table.merge(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    run_stream(counts, store_batch, warehouse, "feed_volume", pace, output_mode="update")
+    run_stream(counts, store_batch, warehouse, [FEED_VOLUME.name], pace, output_mode="update")
     return table.read().drop("batch_id")

@@ -58,7 +58,7 @@ def stream_load_city_csv(
             _append_all(warehouse, outputs, batch_id)
 
     stream = csv_lines.check_lines(read_stream(spark, data_dir, "city_csv_lines", pace), CITY)
-    run_stream(stream, store_batch, warehouse, "city_files", pace)
+    run_stream(stream, store_batch, warehouse, [LOADED_ROWS, REJECTED_LINES, LOAD_LEDGER], pace)
     return (
         warehouse.table_or_empty(LOAD_LEDGER, _counts_per_file(stream).schema)
         .groupBy("file_name")
@@ -85,7 +85,7 @@ def stream_indicator_topics(
             _append_all(warehouse, outputs, batch_id)
 
     stream = read_stream(spark, data_dir, "indicator_revisions", pace)
-    run_stream(stream, store_batch, warehouse, "indicator_topics", pace)
+    run_stream(stream, store_batch, warehouse, list(TOPIC_TABLES.values()), pace)
     return stack(
         labeled(warehouse.table_or_empty(table, stream.schema), topic=topic)
         for topic, table in TOPIC_TABLES.items()

@@ -1,12 +1,13 @@
 """Reading raw tables as streams, and running a stream into a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.schemas import RAW_SCHEMAS
-from isotherm.sources.warehouse import Warehouse
+from isotherm.sources import files
+from isotherm.sources.warehouse import TableExistsError, Warehouse
 
 
 @dataclass(frozen=True)
@@ -39,21 +40,25 @@ def run_stream(
     stream: DataFrame,
     store_batch: Callable[[DataFrame, int], object],
     warehouse: Warehouse,
-    job: str,
+    tables: Sequence[str],
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
-    """Hand each micro-batch to ``store_batch`` and wait until the stream ends.
+    """Hand each micro-batch to ``store_batch``, which writes ``tables``, until the stream ends.
 
     After a stop, Spark replays the last batch under the same id and the warehouse skips what it
-    already holds of it. The stream's progress is kept beside the tables, as neither is of any use
-    without the other.
+    already holds of it. A stream that has lost its progress would reuse ids for other rows, so it
+    refuses to start on tables that exist.
     """
+    progress = f"{warehouse.root}/progress/{tables[0]}"
+    if not files.glob(warehouse.spark, f"{progress}/offsets/*"):
+        if stored := sorted(set(tables) & set(warehouse.table_names())):
+            raise TableExistsError(f"{stored[0]} is already stored, but {progress} is missing")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     (
-        stream.writeStream.queryName(warehouse.prefix + job)
+        stream.writeStream.queryName(warehouse.catalog_name(tables[0]))
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/progress/{job}")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .foreachBatch(store_batch)
         .start()

@@ -133,6 +133,14 @@ def test_curation_reads_the_stored_table_and_snapshots_each_stage(
     assert run["output"][0]["major_city"] is None
 
 
+def test_a_trial_leaves_the_real_layers_alone(spark, warehouse, awkward_dir):
+    modeling.model_state(spark, awkward_dir, warehouse)
+    trial = rows_of(curation.trial_curation("state", warehouse))
+    assert 0 < len(trial) <= 20
+    assert set(trial) < set(rows_of(run_sql(awkward_dir, sql_of("curate_state"))))
+    assert warehouse.table_names() == ["modeled.state"]
+
+
 def test_the_year_lists_of_a_topic_add_up_to_its_output(spark, warehouse, awkward_dir):
     stored = curation.curate_urban(spark, awkward_dir, warehouse).count()
     (run,) = snapshots(warehouse, "curated.urban")

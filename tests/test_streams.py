@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from isotherm.jobs import JOBS
+from isotherm.sources.warehouse import TableExistsError
 from isotherm.streaming.runner import Pace
 from tests.support import assert_matches_sql, sql_of, stop_at_write
 
@@ -59,6 +60,12 @@ def test_order_batches_and_restarts_do_not_matter(spark, awkward_dir, warehouse,
         assert_matches_sql(rejected.drop("raw_line"), awkward_dir, sql_of("validate_city_csv"))
 
 
+def test_a_stream_without_progress_refuses_existing_tables(spark, awkward_dir, warehouse):
+    warehouse.append("revisions.urban", spark.range(1), 0)
+    with pytest.raises(TableExistsError, match="progress"):
+        JOBS["stream_indicator_topics"](spark, awkward_dir, warehouse)
+
+
 def test_a_stream_with_an_interval_runs_until_stopped(spark, awkward_dir, warehouse, tmp_path):
     name, inbox = "stream_curate_city", tmp_path / "inbox"
     files = arrivals(awkward_dir, "city_feed", inbox, 2)
