@@ -18,7 +18,10 @@ _SAME_PROFILE = 1e-18
 
 
 def climate_types(spark: SparkSession, data_dir: str, *, types: int = 6) -> DataFrame:
-    """Learn climate types from the twelve monthly means of each city that has all twelve."""
+    """Sort cities into climates by k-means on their twelve monthly mean temperatures.
+
+    A city that lacks a calendar month drops.
+    """
     profiles = materialize(seasonal_profiles(open_dataset(spark, data_dir).table("staging.city")))
     return cluster_profiles(profiles, types).select(*CITY_SERIES, "mean_temp", "climate_type")
 

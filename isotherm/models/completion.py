@@ -37,7 +37,10 @@ MAX_METRICS = 2_000
 def complete_indicator_panel(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.05
 ) -> DataFrame:
-    """Estimate the series that a country never reported, and the years outside a reported range."""
+    """Fill in every year of every common metric for each country, and mark what is estimated.
+
+    Metrics that few countries report are estimated poorly; ``min_share`` leaves out more of them.
+    """
     indicators = open_dataset(spark, data_dir).table("staging.indicators")
     return complete_panel(indicators, min_share=min_share)
 

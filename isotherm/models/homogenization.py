@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.dates import month_start
 from isotherm.models import change_points
-from isotherm.operators import spatial
 from isotherm.operators.grouping import last_per_key
 from isotherm.operators.joins import lookup_join
+from isotherm.operators.neighbours import TARGET_POSITION, nearest_positions
 from isotherm.operators.rows import without_nulls
 from isotherm.operators.series import MONTH_COLUMNS, pack_years, usable_readings
-from isotherm.operators.spatial import POSITION, SITE, TARGET_POSITION
+from isotherm.operators.sites import POSITION, SITE, with_position
 from isotherm.plans.layers import open_dataset
 from isotherm.schemas import CITY_SERIES
 from isotherm.session import ship_with_tasks
@@ -88,7 +88,7 @@ def _neighbour_links(city: DataFrame, series: DataFrame, count: int) -> DataFram
 
     A series lies at its most frequent valid coordinates. At equal distance, longer ones go first.
     """
-    sites = spatial.with_position(usable_readings(city).groupBy(*SITE).count())
+    sites = with_position(usable_readings(city).groupBy(*SITE).count())
     lengths = series.select(*_SERIES, F.size(F.array_compact("temperatures")).alias("length"))
     located = materialize(
         last_per_key(sites.select(*_SERIES, "count", *POSITION), _SERIES, ["count"])
@@ -99,7 +99,7 @@ def _neighbour_links(city: DataFrame, series: DataFrame, count: int) -> DataFram
     spot = ["country", *TARGET_POSITION]
     # Of the series that share a spot, only the first few can be among anyone's nearest.
     candidates = _first(located.toDF("neighbour", *spot, "length"), spot, preference, count + 1)
-    nearby = spatial.nearest_positions(located, located, neighbours=count + 1, within=["country"])
+    nearby = nearest_positions(located, located, neighbours=count + 1, within=["country"])
     offers = lookup_join(nearby, candidates, spot)
     pairs = lookup_join(located.drop("length"), offers, ["country", *POSITION])
     nearest = _first(pairs.where("city <> neighbour"), _SERIES, ["distance_km", *preference], count)

@@ -57,13 +57,20 @@ def reference_report(data: Dataset, references: Sequence[ForeignKey]) -> DataFra
 
 
 def audit_temperature_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the primary keys of the temperature tables before and after curation."""
+    """Tell whether place and month identify a row in each modeled and curated temperature table.
+
+    Each table gets one row with its rows, distinct keys and repeated keys. Null is a key value.
+    """
     data = open_dataset(spark, data_dir)
     return key_report(data, "modeled").union(key_report(data, "curated"))
 
 
 def audit_temperature_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the temperature rows whose month or country has no parent row, in every layer."""
+    """Tell how many readings a join to the global series or to the countries would lose.
+
+    There is one row per layer, table and referring column. Staging is checked against staging, and
+    the later layers against the modeled one. A null never has a parent.
+    """
     references = [
         *temperature_references("staging", parent_layer="staging"),
         *temperature_references("modeled", parent_layer="modeled"),
@@ -73,7 +80,11 @@ def audit_temperature_references(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def audit_indicator_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each topic's key, wide and long, and its countries against the population topic."""
+    """Tell whether the topic tables have unique keys, and only countries with population data.
+
+    The key is country and metric code, and in the curated layer also the year. The population topic
+    is the parent, so its own ``unmatched_count`` is null.
+    """
     data = open_dataset(spark, data_dir)
     keys = stack(
         labeled(audits.key_counts(data.table(f"{layer}.{topic}"), key), layer=layer, topic=topic)
@@ -93,7 +104,11 @@ def audit_indicator_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_shared_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which country names join across the two datasets, and what the others would lose."""
+    """List every country name with the amount of data that each dataset has under it.
+
+    Temperatures and indicators join on the exact name, so any ``status`` but ``both`` is data that
+    the combined analyses leave out.
+    """
     data = open_dataset(spark, data_dir)
     temperatures = data.table("curated.country").select("country", F.lit(1).alias("reading"))
     indicators = reshape.nest_years(data.table("staging.indicators")).select(
@@ -114,9 +129,11 @@ def audit_shared_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_major_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check, per city and month, that the major-city source agrees with the all-cities source.
+    """Compare the two city sources key by key, since one should be a part of the other.
 
-    The sources are stacked and counted rather than joined, so repeats on both sides form no pairs.
+    A key found in both is ``agree`` if each of its major-city temperatures also occurs among all
+    cities, else ``differ``. The sources are stacked and counted rather than joined, so repeats on
+    both sides form no pairs.
     """
     data = open_dataset(spark, data_dir)
     readings = stack(
@@ -143,7 +160,7 @@ def reconcile_major_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look for candidate keys by counting the distinct values of every raw temperature column."""
+    """Give the exact distinct and null counts of each raw temperature column, to find its keys."""
     data = open_dataset(spark, data_dir)
     return stack(
         labeled(
@@ -155,7 +172,10 @@ def profile_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the cardinality of every raw reading column and key, as a check after a load."""
+    """Sketch the distinct counts of the raw readings in one scan, to about one percent.
+
+    Besides its columns, each table has a row named ``(key)`` for its places and months together.
+    """
     data = open_dataset(spark, data_dir)
     return stack(
         labeled(

@@ -12,13 +12,20 @@ from isotherm.schemas import CITY_SERIES, TEMPERATURE
 
 
 def city_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Express every city month as a departure from that city's normal for the season."""
+    """Take the seasons out of each city's series, so that months and places can be compared.
+
+    A month's value is the mean of its readings. Its normal is the mean of the city's values for
+    that calendar month over all years.
+    """
     city = open_dataset(spark, data_dir).table("staging.city")
     return series.anomalies(series.pack_years(city), CITY_SERIES)
 
 
 def city_warming_trends(spark: SparkSession, data_dir: str, *, min_years: int = 10) -> DataFrame:
-    """Estimate each city's warming in degrees per decade, by least squares on complete years."""
+    """Fit a straight line through each city's yearly means, and give its rise per decade.
+
+    Only years with all twelve months count, and a city needs ``min_years`` of them.
+    """
     return (
         series.complete_years(open_dataset(spark, data_dir).table("staging.city"))
         .groupBy(*CITY_SERIES)
@@ -33,7 +40,10 @@ def city_warming_trends(spark: SparkSession, data_dir: str, *, min_years: int =
 
 
 def country_moving_average(spark: SparkSession, data_dir: str, *, years: int = 10) -> DataFrame:
-    """Smooth each country's monthly series with a trailing mean, to show its long-term trend."""
+    """Average each country's last ten years at every month, which evens out seasons and weather.
+
+    The window follows the calendar, and ``month_count`` tells how many of its months have a value.
+    """
     country = open_dataset(spark, data_dir).table("staging.country")
     return series.trailing_means(series.pack_years(country, ["country"]), ["country"], years)
 
@@ -41,14 +51,22 @@ def country_moving_average(spark: SparkSession, data_dir: str, *, years: int = 1
 def city_hot_spells(
     spark: SparkSession, data_dir: str, *, percentile: int = 90, min_months: int = 2
 ) -> DataFrame:
-    """Find runs of consecutive months in which a city was unusually hot for the season."""
+    """List each city's spells of heat: months in a row that were among the warmest of their kind.
+
+    A month is hot if its highest reading is strictly above the city's ``percentile`` for that
+    calendar month. A month without a reading ends a spell.
+    """
     city = open_dataset(spark, data_dir).table("staging.city")
     hot = series.hot_months(series.pack_years(city, aggregate="max"), CITY_SERIES, percentile)
     return series.find_spells(hot, CITY_SERIES).where(F.col("month_count") >= min_months)
 
 
 def combine_city_series(spark: SparkSession, data_dir: str, *, iterations: int = 10) -> DataFrame:
-    """Combine a country's cities into a yearly series that does not jump as cities come and go."""
+    """Derive each country's yearly temperature from its cities, allowing for their own levels.
+
+    ``plain_temp``, the simple mean, shifts whenever a warm or cold city joins or leaves.
+    ``combined_temp`` does not. Only a city's years with all twelve months count.
+    """
     city = open_dataset(spark, data_dir).table("staging.city")
     return combine_series(series.complete_years(city), iterations)
 
@@ -86,7 +104,7 @@ def temperature_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the cold end, median and hot end of the city temperatures in each country.
+    """Sketch the 5th, 50th and 95th percentile of each country's raw city readings.
 
     Each task sends one small sketch per country. An estimate's rank is off by about 0.1% at most.
     """

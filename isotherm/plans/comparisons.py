@@ -33,7 +33,10 @@ def _mean(total: Column, weight: Column) -> Column:
 
 
 def state_vs_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each modeled state reading beside its own country's temperature that month."""
+    """Pair modeled state readings with those of their country in the same month.
+
+    A reading without such a partner drops, and one with several appears with each.
+    """
     data = open_dataset(spark, data_dir)
     state, country = _measures(data, "modeled.state"), _measures(data, "modeled.country")
     pairs = state.join(country, list(COUNTRY_KEY))
@@ -58,7 +61,10 @@ def precise_cities(spark: SparkSession, data_dir: str, *, below: float = 1.0) ->
 
 
 def city_vs_country_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the uncertainty of each modeled city reading beside its country's that month."""
+    """Pair the error margins of modeled city readings with their country's in the same month.
+
+    A reading without such a partner drops, and one with several appears with each.
+    """
     data = open_dataset(spark, data_dir)
     city, country = _measures(data, "modeled.city"), _measures(data, "modeled.country")
     return city.join(country, list(COUNTRY_KEY)).select(
@@ -74,31 +80,31 @@ def _beside_globe(data: Dataset, layer: str, level: str, measure: Column | str)
 
 
 def country_vs_globe_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each modeled country reading beside that month's global land maximum."""
+    """Add the month's global land maximum, as a decimal, to the modeled country readings."""
     data = open_dataset(spark, data_dir)
     return _beside_globe(data, "modeled", "country", "land_max_temperature")
 
 
 def raw_country_vs_globe_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each raw country reading beside that month's global land maximum, still as text."""
+    """Add the month's global land maximum, still as text, to the raw country readings."""
     data = open_dataset(spark, data_dir)
     return _beside_globe(data, "staging", "country", "land_max_temperature")
 
 
 def state_vs_globe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each modeled state reading beside that month's global land average."""
+    """Add the month's global land average to the modeled state readings that have one."""
     data = open_dataset(spark, data_dir)
     return _beside_globe(data, "modeled", "state", F.col(LAND_TEMPERATURE).alias("global_temp"))
 
 
 def raw_state_vs_globe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each raw state reading beside that month's global land average, even a missing one."""
+    """Add the month's global land average, even a missing one, to the raw state readings."""
     data = open_dataset(spark, data_dir)
     return _beside_globe(data, "staging", "state", F.col(LAND_TEMPERATURE).alias("global_temp"))
 
 
 def state_globe_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each state's highest reading per month beside the global land average."""
+    """Reduce each state name and month to its warmest reading, next to the global land average."""
     data = open_dataset(spark, data_dir)
     states = data.table("modeled.state").groupBy("dt", "state")
     globe = data.table("modeled.globe").select("dt", F.col(LAND_TEMPERATURE).alias("global_temp"))
@@ -107,10 +113,10 @@ def state_globe_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_country_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each state's mean reading per month beside the mean for its country.
+    """Reduce each state name and month to its mean, next to the mean of its country.
 
-    The means are over all pairs of a state row and a row of its country. A state row is weighted
-    by its number of partners instead of being repeated for each.
+    The means are over all pairs of a state row and a row of its country. A state row is weighted by
+    its number of partners instead of being repeated for each.
     """
     data = open_dataset(spark, data_dir)
     partners = (
@@ -131,10 +137,11 @@ def state_country_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_vs_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each raw state reading with every country's reading of the same month.
+    """Place each raw state reading among all the country readings of its month.
 
-    The pairs are summarized without being formed. Their number and mean depend on the month
-    alone, and the colder ones are a running count along the month's distinct temperatures.
+    It gets their number, their mean and how many are strictly colder, without any pair being
+    formed. The first two depend on the month alone, and the last is a running count along the
+    month's distinct temperatures.
     """
     data = open_dataset(spark, data_dir)
     state = data.table("staging.state")
@@ -167,10 +174,11 @@ def state_vs_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def precise_cities_vs_country_history(
     spark: SparkSession, data_dir: str, *, below: float = 1.0
 ) -> DataFrame:
-    """Compare each city's precise raw readings with its country's whole uncertainty history.
+    """Set the mean margin of a city's precise raw readings against its country's all-time mean.
 
-    Each side is reduced to counts and sums, from which the totals over all pairs follow. Readings
-    of an unknown country form one pair each and are reported under a null country.
+    The means are over all pairs of such a reading and a row of its country, and follow from counts
+    and sums per side. Readings of an unknown country form one pair each and are reported under a
+    null country.
     """
     data = open_dataset(spark, data_dir)
 

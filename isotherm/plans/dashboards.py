@@ -159,31 +159,34 @@ def _provide(data: Dataset, warehouse: Warehouse, table: str) -> None:
 
 
 def globe_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each month's global land average with its maximum and minimum, coldest first."""
+    """Give the range of the global land temperature, in the months that have all three values."""
     return GLOBE_EXTREMES.run(open_dataset(spark, data_dir))
 
 
 def major_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the curated monthly temperature and uncertainty of major cities."""
+    """Give the curated readings of the major cities, month by month."""
     data = open_dataset(spark, data_dir)
     return MAJOR_CITIES.run(data, city=data.curated_major_cities())
 
 
 def more_uncertain_than_texas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List state months measured less precisely than any in Texas, beside the global average."""
+    """Give the state readings whose error margin is wider than Texas has ever had.
+
+    Each state and month gives its warmest such reading, next to the global land average.
+    """
     return UNCERTAIN_STATES.run(open_dataset(spark, data_dir))
 
 
 def male_survival_vs_temp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each country's yearly male survival to 65 beside its all-time mean temperature."""
+    """Give the share of men who reach 65, per country and year, with its all-time temperature."""
     return MALE_SURVIVAL.run(open_dataset(spark, data_dir))
 
 
 def death_rate_vs_temp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each country's yearly crude death rate beside its all-time mean temperature."""
+    """Give the deaths per thousand people, per country and year, with its all-time temperature."""
     return DEATH_RATE.run(open_dataset(spark, data_dir))
 
 
 def india_population_vs_temp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show India's yearly population beside its all-time mean temperature."""
+    """Give the population of India, year by year, with the mean of all its curated readings."""
     return INDIA_POPULATION.run(open_dataset(spark, data_dir))

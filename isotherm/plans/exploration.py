@@ -26,21 +26,24 @@ def _sort_scan(rows: DataFrame, order: Column) -> DataFrame:
 
 
 def preview_city_rows(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """Draw any few rows of the largest staging table to check a load."""
+    """Return any few raw city rows, for a quick look at what was loaded."""
     return _staging(spark, data_dir, "city").limit(count)
 
 
 def sample_city_series(
     spark: SparkSession, data_dir: str, *, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable tenth of each country's cities, with their whole histories."""
+    """Pick one city in ten from each country, with all its rows, as a small but realistic input.
+
+    The count is rounded up, so every country is present. The same seed picks the same cities.
+    """
     return sample_series(_staging(spark, data_dir, "city"), CITY_SERIES, ["country"], one_in, seed)
 
 
 def north_america_city_means(
     spark: SparkSession, data_dir: str, *, countries: Sequence[str] = NORTH_AMERICA
 ) -> DataFrame:
-    """Rank the cities of some countries by their all-time mean temperature, coldest first."""
+    """Order the cities of some countries by the mean of all their raw readings, coldest first."""
     return (
         _staging(spark, data_dir, "city")
         .where(F.col("country").isin(*countries))
@@ -51,13 +54,13 @@ def north_america_city_means(
 
 
 def country_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the countries in the raw country table."""
+    """Tell how many different country names the raw country readings have."""
     country = _staging(spark, data_dir, "country")
     return country.agg(F.count_distinct("country").alias("num_countries"))
 
 
 def warm_country_months(spark: SparkSession, data_dir: str, *, above: float = 15.0) -> DataFrame:
-    """List all country months above a temperature, hottest first."""
+    """Give the raw country readings strictly above a temperature, the hottest first."""
     warm = _staging(spark, data_dir, "country").where(F.col(TEMPERATURE) > above)
     return _sort_scan(warm.select("dt", "country", TEMPERATURE), F.desc(TEMPERATURE))
 
@@ -65,7 +68,7 @@ def warm_country_months(spark: SparkSession, data_dir: str, *, above: float = 15
 def uncertain_major_city_months(
     spark: SparkSession, data_dir: str, *, above: float = 1.0
 ) -> DataFrame:
-    """List all major-city months whose uncertainty exceeds a margin, most uncertain first."""
+    """Give the raw major-city rows whose error margin exceeds a limit, the widest first."""
     uncertain = _staging(spark, data_dir, "major_city").where(F.col(UNCERTAINTY) > above)
     return _sort_scan(uncertain.select("dt", UNCERTAINTY, "city"), F.desc(UNCERTAINTY))
 
@@ -73,7 +76,7 @@ def uncertain_major_city_months(
 def us_state_uncertainty(
     spark: SparkSession, data_dir: str, *, country: str = UNITED_STATES
 ) -> DataFrame:
-    """Rank the states of a country by their mean measurement uncertainty, most precise first."""
+    """Order a country's states by their mean error margin, the best measured first."""
     return (
         _staging(spark, data_dir, "state")
         .where(F.col("country") == country)
@@ -85,13 +88,13 @@ def us_state_uncertainty(
 
 
 def us_states(spark: SparkSession, data_dir: str, *, country: str = UNITED_STATES) -> DataFrame:
-    """List the states recorded for a country, to check that the source is complete."""
+    """Name the states that a country has rows for, so that a missing or stray one shows."""
     states = _staging(spark, data_dir, "state").where(F.col("country") == country)
     return states.select("state").distinct()
 
 
 def globe_since_1830(spark: SparkSession, data_dir: str, *, year: int = 1830) -> DataFrame:
-    """List the global land and land-and-ocean averages from a year on, coldest month first."""
+    """Order the months of the raw global series by their land average, from a given year on."""
     return (
         _staging(spark, data_dir, "globe")
         .where(F.col("dt") >= date_literal(date(year, 1, 1)))
@@ -101,7 +104,7 @@ def globe_since_1830(spark: SparkSession, data_dir: str, *, year: int = 1830) ->
 
 
 def fertility_1972(spark: SparkSession, data_dir: str, *, year: int = 1972) -> DataFrame:
-    """Rank countries by their fertility rate in one year; those without a value come last."""
+    """Order countries by their births per woman in one year; those without a value come last."""
     indicators = _staging(spark, data_dir, "indicators")
     rates = indicators.where(F.col("metric_code") == MEASURE_CODES["fertility"])
     rate = YEAR_COLUMNS[year]

@@ -37,19 +37,29 @@ def _hottest(data: Dataset, city_table: str, country_table: str, count: int) ->
 def hottest_major_cities(
     spark: SparkSession, data_dir: str, *, count: int = REPORT_LENGTH
 ) -> DataFrame:
-    """Find the hottest raw major-city months, each beside its country's temperature that month."""
+    """Report the record highs among raw major-city readings, with their country's reading.
+
+    A reading counts once per country row of its month, and not at all without one.
+    """
     return _hottest(open_dataset(spark, data_dir), "staging.major_city", "staging.country", count)
 
 
 def hottest_cities(spark: SparkSession, data_dir: str, *, count: int = REPORT_LENGTH) -> DataFrame:
-    """Find the hottest modeled city months, each beside its country's temperature that month."""
+    """Report the record highs among modeled city readings, with their country's reading.
+
+    A reading counts once per country row of its month, and not at all without one. Nothing is
+    screened, so the list also exposes readings in the wrong unit.
+    """
     return _hottest(open_dataset(spark, data_dir), "modeled.city", "modeled.country", count)
 
 
 def coldest_major_cities(
     spark: SparkSession, data_dir: str, *, count: int = REPORT_LENGTH
 ) -> DataFrame:
-    """Find the coldest raw major-city months, each beside the all-cities source's reading."""
+    """Report the record lows among raw major-city readings, with what the other source says.
+
+    The sources meet on city name and month, so a namesake abroad is a partner too.
+    """
     data = open_dataset(spark, data_dir)
     ranking = Ranking(("major_city_temp", "city", "city_temp", "dt"), count)
     majors = with_temperature(data.table("staging.major_city"))
@@ -66,7 +76,10 @@ def coldest_major_cities(
 def coldest_city_months(
     spark: SparkSession, data_dir: str, *, count: int = REPORT_LENGTH
 ) -> DataFrame:
-    """Find the coldest curated city months, each beside its country's mean that month."""
+    """Report the record lows among curated city readings, with their country's mean that month.
+
+    Readings of a month that their country lacks drop. Ties go to the earlier month.
+    """
     data = open_dataset(spark, data_dir)
     readings = data.source_rows("curated.city")
 
@@ -82,7 +95,10 @@ def coldest_city_months(
 
 
 def state_max_since_2000(spark: SparkSession, data_dir: str, *, year: int = 2000) -> DataFrame:
-    """Give each state's highest temperature and uncertainty per month from a year on."""
+    """Reduce recent state readings to their highest temperature and margin per month.
+
+    The two maxima may come from different readings.
+    """
     return (
         open_dataset(spark, data_dir)
         .table("curated.state")
@@ -96,7 +112,7 @@ def state_max_since_2000(spark: SparkSession, data_dir: str, *, year: int = 2000
 def above_us_mean(
     spark: SparkSession, data_dir: str, *, country: str = "United States"
 ) -> DataFrame:
-    """List the state readings worldwide that are above the mean of one country's states."""
+    """Select the curated state readings, worldwide, that are above one country's state mean."""
     state = open_dataset(spark, data_dir).table("curated.state")
     mean = state.where(F.col("country") == country).agg(F.avg(TEMPERATURE))
     return state.where(F.col(TEMPERATURE) > mean.scalar()).select("dt", TEMPERATURE)
@@ -105,7 +121,10 @@ def above_us_mean(
 def hotter_than_india_max(
     spark: SparkSession, data_dir: str, *, country: str = "India"
 ) -> DataFrame:
-    """List the city readings worldwide that exceed one country's hottest country-wide month."""
+    """Locate the curated city readings, worldwide, that beat one country's record month.
+
+    The result is empty if that country has no curated readings.
+    """
     data = open_dataset(spark, data_dir)
     months = data.table("curated.country").where(F.col("country") == country)
     (record,) = months.agg(F.max(TEMPERATURE)).first()
@@ -114,9 +133,10 @@ def hotter_than_india_max(
 
 
 def least_uncertain_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the most precise curated city readings beside each monthly uncertainty of their country.
+    """Pair the curated city readings of the lowest error margin with all margins of their country.
 
-    ``country`` is the country table's, so it is null for a country that has no readings.
+    All readings that tie for the lowest count. ``country`` is the country table's, so it is null
+    for a country that has no readings.
     """
     data = open_dataset(spark, data_dir)
 

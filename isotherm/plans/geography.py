@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.operators import spatial
 from isotherm.operators.grouping import first_per_key
 from isotherm.operators.joins import join_months, lookup_join
+from isotherm.operators.neighbours import TARGET_POSITION, nearest_positions
+from isotherm.operators.proximity import proximity_groups
 from isotherm.operators.rows import without_nulls
-from isotherm.operators.spatial import POSITION, SITE, TARGET_POSITION
+from isotherm.operators.sites import POSITION, SITE, distinct_sites, with_degrees
 from isotherm.plans.layers import open_dataset
 from isotherm.schemas import LAND_TEMPERATURE, TEMPERATURE
 
@@ -18,17 +19,17 @@ _TIE_KM = 0.001
 
 
 def gridded_land_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild a monthly land temperature from city readings, beside the published global one.
+    """Estimate the world's monthly land temperature from the cities, to check the published one.
 
-    Readings are averaged per grid cell first, so that a region counts by its area and not by its
-    number of cities.
+    Distinct readings with valid coordinates are averaged per grid cell first, and the cells are
+    weighted by their area. A region thus counts by its size and not by its number of cities.
     """
     data = open_dataset(spark, data_dir)
     north, east = F.col("north"), F.col("east")
     row = F.floor(north / GRID_DEGREES) - (north == 90).cast("int")
     column = F.pmod(F.floor(east / GRID_DEGREES), 360 // GRID_DEGREES)
     cells = (
-        spatial.with_degrees(without_nulls(data.table("modeled.city"), "dt"))
+        with_degrees(without_nulls(data.table("modeled.city"), "dt"))
         .groupBy("dt", row.alias("row"), column.alias("column"))
         .agg(F.avg(TEMPERATURE).alias("value"))
     )
@@ -42,12 +43,15 @@ def gridded_land_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_major_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every city to its nearest major city, in any country. Ties go to the least name."""
+    """Give each place its closest major city and the great-circle distance, however far that is.
+
+    A place is a distinct city, country and pair of valid coordinates. Ties go to the least name.
+    """
     data = open_dataset(spark, data_dir)
-    sites = spatial.distinct_sites(data.table("staging.city"))
-    majors = spatial.distinct_sites(data.table("staging.major_city"))
+    sites = distinct_sites(data.table("staging.city"))
+    majors = distinct_sites(data.table("staging.major_city"))
     names = majors.select(*POSITION, F.struct("city", "country")).toDF(*TARGET_POSITION, "name")
-    ties = spatial.nearest_positions(sites, majors, slack_km=_TIE_KM)
+    ties = nearest_positions(sites, majors, slack_km=_TIE_KM)
     nearest = (
         lookup_join(ties, first_per_key(names, TARGET_POSITION, ["name"]), TARGET_POSITION)
         .groupBy(*POSITION)
@@ -61,12 +65,13 @@ def nearest_major_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_proximity_groups(
     spark: SparkSession, data_dir: str, *, radius_km: float = 30.0
 ) -> DataFrame:
-    """Group the cities that lie in chains of close neighbours, whose readings are not independent.
+    """Cluster the places that steps of at most ``radius_km`` connect, as they share their weather.
 
-    A group is named by the least of its coordinates.
+    A place is a distinct city, country and pair of valid coordinates. A group is named by the least
+    of its coordinates, and a lone place is a group of one.
     """
-    sites = spatial.distinct_sites(open_dataset(spark, data_dir).table("staging.city"))
-    grouped = spatial.proximity_groups(sites, radius_km)
+    sites = distinct_sites(open_dataset(spark, data_dir).table("staging.city"))
+    grouped = proximity_groups(sites, radius_km)
     groups = grouped.groupBy("group").agg(
         F.min(F.struct("latitude", "longitude")).alias("name"), F.count("*").alias("group_size")
     )

@@ -40,7 +40,10 @@ def _with_temperature(spark: SparkSession, data_dir: str, *measures: str) -> Dat
 
 
 def indicator_year_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each wide indicator row into one list of dated values."""
+    """Pack the year columns of each indicator row into ``records``, for consumers of whole series.
+
+    Null cells are left out, so a row without values has an empty list.
+    """
     nested = reshape.nest_years(open_dataset(spark, data_dir).table("staging.indicators"))
     return nested.withColumn("record_count", F.size("records"))
 
@@ -51,7 +54,10 @@ def unpivot_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_indicator_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make indicator series continuous by filling the missing years between known ones."""
+    """Bridge the holes in each indicator series with straight lines, marked by ``is_filled``.
+
+    Repeated cells give their mean. Nothing is added before a series starts or after it ends.
+    """
     indicators = open_dataset(spark, data_dir).table("staging.indicators")
     return reshape.interpolate_years(reshape.one_row_per_series(indicators))
 
@@ -59,18 +65,24 @@ def fill_indicator_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def life_expectancy_vs_malnutrition(
     spark: SparkSession, data_dir: str, *, countries: Sequence[str] | None = None
 ) -> DataFrame:
-    """Follow life expectancy and malnutrition over time, for all countries or the given ones."""
+    """Line up life expectancy, malnutrition and temperature, for all countries or the given ones.
+
+    A country and year appears only if it has all three.
+    """
     years = _with_temperature(spark, data_dir, "life_expectancy", "malnutrition")
     return years if countries is None else years.where(F.col("country").isin(*countries))
 
 
 def urban_growth_vs_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow urban growth and the death rate per country, beside each year's temperature."""
+    """Line up urban growth, the death rate and temperature, where a country and year has all."""
     return _with_temperature(spark, data_dir, "urban_growth", "death_rate")
 
 
 def population_growth_vs_globe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the mean population growth of all countries beside each year's global temperature."""
+    """Line up the world's population growth and its land temperature, year by year.
+
+    Growth is the plain mean of all reported rates, also those of groups of countries.
+    """
     data = open_dataset(spark, data_dir)
     year = F.year("dt").alias("yr")
     is_growth = F.col("metric_code") == MEASURE_CODES["population_growth"]
@@ -81,7 +93,10 @@ def population_growth_vs_globe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_weighted_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the yearly temperature that the average person lived in."""
+    """Average the countries' yearly temperatures by head, to show the climate that people live in.
+
+    A country counts in the years for which it has both a temperature and a positive population.
+    """
     people = F.col("population")
     return (
         _with_temperature(spark, data_dir, "population")
@@ -103,7 +118,10 @@ def country_year_panel(
     *,
     measures: Sequence[str] = PANEL_MEASURES,
 ) -> DataFrame:
-    """Store one row per country and year, with the main indicators and temperature as columns."""
+    """Store the main indicators and the temperature side by side, as a start for further analysis.
+
+    ``analysis.country_year_panel`` has a row for each country and year with any of the measures.
+    """
     data = open_dataset(spark, data_dir)
     values = yearly_measures(data.table("staging.indicators"), measures)
     temperatures = yearly_temperatures(data.table("modeled.country")).drop("month_count")
@@ -115,10 +133,11 @@ def country_year_panel(
 def indicator_temperature_correlation(
     spark: SparkSession, data_dir: str, *, min_years: int = 10
 ) -> DataFrame:
-    """Measure how closely each country's indicators move with its yearly temperature.
+    """Give the Pearson correlation of each indicator series with its country's yearly temperature.
 
-    Only years with all twelve months count, as a partial year's mean mostly shows its season.
-    The join has one row per series; years become rows only afterwards, inside the task.
+    Only years with all twelve months count, as a partial year's mean mostly shows its season. A
+    series needs ``min_years`` of them, and a constant one gives null. The join has one row per
+    series; years become rows only afterwards, inside the task.
     """
     data = open_dataset(spark, data_dir)
     temperatures = f"transform(sequence({YEARS[0]}, {YEARS[-1]}), yr -> by_year[yr]) AS avg_temp"

@@ -32,7 +32,11 @@ def _faults(lines: DataFrame, schema: StructType) -> DataFrame:
 def load_city_csv(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load raw city files into a typed staging table, setting bad lines aside."""
+    """Turn suppliers' city files into typed rows, so that one bad line holds up no others.
+
+    Good lines are stored as ``staging.city_files`` and returned, each with its ``line_id``. Bad
+    ones go to ``rejected.city_files``. Headers are skipped, and equal lines all stay.
+    """
     lines = read_raw(spark, data_dir, "city_csv_lines")
     return load_lines(lines, CITY, warehouse or Warehouse.temporary(spark), "city_files")
 
@@ -40,22 +44,33 @@ def load_city_csv(
 def load_indicator_csv(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load raw indicator files by position into a typed staging table, setting bad lines aside."""
+    """Turn suppliers' indicator files into typed rows, binding their 61 fields by position.
+
+    Good lines are stored as ``staging.indicator_files`` and returned. Bad ones go to
+    ``rejected.indicator_files``.
+    """
     lines = read_raw(spark, data_dir, "indicator_csv_lines")
     warehouse = warehouse or Warehouse.temporary(spark)
     return load_lines(lines, WIDE_INDICATORS, warehouse, "indicator_files")
 
 
 def validate_city_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the supplier of city files which lines cannot be loaded, and why."""
+    """Name the file, line and fault of each unloadable city line, without storing anything.
+
+    The ``reason`` is the first that applies: ``quotes``, ``fields``, ``date`` or ``number``.
+    """
     return _faults(read_raw(spark, data_dir, "city_csv_lines"), CITY)
 
 
 def validate_indicator_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the supplier of indicator files which lines cannot be loaded, and why."""
+    """Name the file, line and fault of each unloadable indicator line, without storing anything."""
     return _faults(read_raw(spark, data_dir, "indicator_csv_lines"), WIDE_INDICATORS)
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each raw city file's column names and types, to reveal drift before loading."""
+    """Describe the columns that each raw city file really has, so that a changed layout shows.
+
+    A column is a date, bigint or double if all its values are, and otherwise a string. Only lines
+    as wide as their file's header count.
+    """
     return csv_lines.infer_column_types(read_raw(spark, data_dir, "city_csv_lines"))

@@ -20,10 +20,11 @@ from isotherm.sources.warehouse import Warehouse
 def city_duplicate_groups(
     spark: SparkSession, data_dir: str, *, records_per_row: int = 5_000_000
 ) -> DataFrame:
-    """List the conflicting records behind each violated city key, which curation would discard.
+    """Show, per city name and month, the differing readings of which curation keeps only one.
 
-    Keys are counted first, so that only the few repeated ones have their whole rows gathered. A key
-    with more than ``records_per_row``, near what one row can hold, continues on further rows.
+    ``records`` is sorted so that the survivor comes first, and exact repeats count once. Keys are
+    counted first, so that only the few repeated ones have their whole rows gathered. A key with
+    more than ``records_per_row``, near what one row can hold, continues on further rows.
     """
     city = open_dataset(spark, data_dir).table("staging.city")
     readings = cleaning.after_cutoff(cleaning.with_temperature(city))
@@ -81,14 +82,21 @@ def drop_orphan_readings(
 
 
 def city_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of missing months inside each city's temperature record."""
+    """List when, and for how many months, each city's record was interrupted.
+
+    A null temperature is as missing as an absent row. The time outside a record is no gap.
+    """
     return series.find_gaps(open_dataset(spark, data_dir).table("staging.city"), CITY_SERIES)
 
 
 def clip_outlier_readings(
     spark: SparkSession, data_dir: str, *, deviations: float = 3.0
 ) -> DataFrame:
-    """Find implausible city readings, including those that a larger error hides."""
+    """List the readings that lie far from their city's mean for the calendar month.
+
+    A gross error widens the spread and so shields smaller ones. The test is therefore repeated on
+    what remains, and ``round_no`` tells which repetition caught a reading.
+    """
     return clip_outliers(open_dataset(spark, data_dir).table("staging.city"), deviations)
 
 
@@ -103,7 +111,11 @@ def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_country_names(spark: SparkSession, data_dir: str, *, max_edits: int = 2) -> DataFrame:
-    """Propose a temperature country for each indicator country that is spelled like none."""
+    """Suggest which temperature country an indicator country without an exact twin may be.
+
+    Case, accents and outer spaces are ignored, and up to ``max_edits`` characters may differ. The
+    nearest name wins, then the least; the match is null if there is none.
+    """
     data = open_dataset(spark, data_dir)
     names = data.table("staging.indicators").select(F.col("country_name").alias("name"))
     known = data.table("staging.country").select(F.col("country").alias("name"))

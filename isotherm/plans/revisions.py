@@ -40,10 +40,13 @@ def merge_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> None:
 def upsert_city_readings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge new, corrected and withdrawn readings into the stored curated readings.
+    """Apply the feed to the curated city readings: the latest delivery per city and month wins.
 
-    The first run stores the curated city rows as the table ``curated.city_readings``. After that
-    only the changes are written. ``delivery_id`` is null in the rows that no delivery has touched.
+    A winner replaces its key's whole row, or deletes it if it has no temperature. Deliveries
+    without a city or a month after the cutoff go to ``rejected.deliveries``.
+
+    The first run stores the curated rows as ``curated.city_readings``, and later runs write only
+    the changes. ``delivery_id`` is null in the rows that no delivery has touched.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     table = KeyedTable(warehouse, CITY_READINGS)
@@ -65,11 +68,11 @@ def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_indicator_revisions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge republished and withdrawn cells into the stored long indicator table.
+    """Apply revisions to the yearly indicator values: the latest per cell wins, and null deletes.
 
-    The first run stores the cells as first published, the greatest of several, as the table
-    ``curated.indicator_cells``. After that only the changes are written. ``revision_id`` is null in
-    the rows that no revision has touched.
+    The first run stores the cells as first published, the greatest of several, as
+    ``curated.indicator_cells``. Later runs write only the changes. ``revision_id`` is null in the
+    rows that no revision has touched.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     table = KeyedTable(warehouse, INDICATOR_CELLS)
@@ -82,9 +85,11 @@ def upsert_indicator_revisions(
 def indicator_value_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store every version of each republished cell, so an analysis can be repeated as of a release.
+    """Record from when until when each revised value of an indicator held.
 
-    A withdrawal is a version with a null value. The table is replaced, so a rerun adds nothing.
+    A revision that changes nothing opens no version, and a withdrawal is a version with a null
+    value. ``valid_to`` is exclusive, and null for the current version. The table
+    ``curated.indicator_history`` is replaced, so a rerun adds nothing.
     """
     releases = (
         _revisions(spark, data_dir)

@@ -35,7 +35,11 @@ def stream_curate_city(
     warehouse: Warehouse | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Keep a table of the latest reading per city and month current as deliveries arrive."""
+    """Follow the feed into ``live.city_readings``, the latest delivery per city name and month.
+
+    A delivery without a temperature withdraws its reading, also against older ones still to come.
+    Those without a city or a month after the cutoff are ignored.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     table = KeyedTable(warehouse, FEED_READINGS)
     deliveries = read_stream(spark, data_dir, "city_feed", pace).where(has_curated_key())
@@ -49,10 +53,11 @@ def stream_country_month_stats(
     warehouse: Warehouse | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Keep each country's monthly summary current while readings are added and taken back.
+    """Follow the feed into ``live.country_month_stats``, a summary of the current city readings.
 
-    A minimum or maximum cannot be undone by arithmetic. Each batch therefore updates the current
-    readings, and summarizes again the countries and months that it touched.
+    A correction may take back a minimum or maximum, which arithmetic cannot undo. Each batch
+    therefore updates the current readings, and summarizes again the countries and months that it
+    touched.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     readings = KeyedTable(warehouse, COUNTRY_READINGS)

@@ -1,8 +1,9 @@
 import math
 import random
 
-from isotherm.operators import spatial
 from isotherm.operators.components import connected_components
+from isotherm.operators.neighbours import nearest_positions
+from isotherm.operators.sites import with_degrees
 from isotherm.plans import geography, geography_sql
 from tests.support import assert_matches_sql, assert_same_rows, month, reading, write_tables
 
@@ -43,7 +44,7 @@ def test_coordinates_must_be_well_formed_and_in_range(spark):
     latitudes = ["90.01N", "12.4n", "12.4E", "-1N", ".5N", "5.N", " 1N", "N", "1e1N", "", None]
     bad = [("1N", "180.01E"), ("1N", "1N"), *[(latitude, "1E") for latitude in latitudes]]
     places = spark.createDataFrame([*good, *bad], "latitude string, longitude string")
-    assert_same_rows(spatial.with_degrees(places), [(*text, *at) for text, at in good.items()])
+    assert_same_rows(with_degrees(places), [(*text, *at) for text, at in good.items()])
 
 
 def test_nearest_positions_are_those_of_an_exhaustive_search(spark):
@@ -54,7 +55,7 @@ def test_nearest_positions_are_those_of_an_exhaustive_search(spark):
         for query in queries
         for distance, target in sorted((haversine_km(query, t), t) for t in targets)[:3]
     ]
-    assert_same_rows(spatial.nearest_positions(*tables, neighbours=3), expected, tolerance=1e-6)
+    assert_same_rows(nearest_positions(*tables, neighbours=3), expected, tolerance=1e-6)
 
 
 def test_every_city_finds_its_major_city_in_crowded_areas(spark, tmp_path):
