@@ -65,9 +65,9 @@ def _clip_as_lists(readings: DataFrame, deviations: float) -> DataFrame:
             columns = [*names, dates.take(removed), values.take(removed), steps[removed]]
             yield pa.record_batch(columns, [*_READING, "round_no"])
 
-    lists = readings.groupBy(*CITY_SERIES).agg(
-        F.collect_set(F.struct("dt", TEMPERATURE)).alias("readings")
-    )
+    # Adding zero turns -0.0 into 0.0, which a set would otherwise keep apart.
+    reading = F.struct("dt", F.col(TEMPERATURE) + 0.0)
+    lists = readings.groupBy(*CITY_SERIES).agg(F.collect_set(reading).alias("readings"))
     return lists.mapInArrow(clip, f"{readings.schema.toDDL()}, round_no int")
 
 

@@ -20,6 +20,8 @@ from isotherm.sources.warehouse import TableExistsError, Warehouse, conform
 # The second rule keeps the bytes rewritten proportional to the bytes merged.
 COMPACT_AFTER_MERGES = 8
 COMPACT_AT_SHARE = 0.25
+# However small they are, this many merges make a table slow to open.
+MAX_OPEN_MERGES = 500
 
 
 @dataclass(frozen=True)
@@ -116,6 +118,8 @@ class KeyedTable:
         base, changes = self._parts()
         if len(changes) < COMPACT_AFTER_MERGES:
             return False
+        if len(changes) >= MAX_OPEN_MERGES:
+            return True
         return self._size(changes) >= COMPACT_AT_SHARE * self._size(base)
 
     def _size(self, parts: list[Part]) -> int:

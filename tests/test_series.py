@@ -72,10 +72,11 @@ def test_a_large_error_hides_a_smaller_one_until_it_is_removed(spark, list_limit
 
 @pytest.mark.parametrize("list_limit", [0, 1000])
 def test_few_or_equal_readings_lose_none(spark, list_limit):
-    januaries = {1 + 12 * n: 0.1 for n in range(9)} | {109: 1e6}
+    januaries = {1 + 12 * n: 0.0 for n in range(9)} | {109: 1e6}
     februaries = {2 + 12 * n: 0.1 for n in range(30)}
     city = one_city(spark, januaries | februaries)
-    assert rows_of(clip_outliers(city.union(city), list_limit=list_limit)) == []
+    repeated = city.union(city).union(one_city(spark, {1: -0.0}))
+    assert rows_of(clip_outliers(repeated, list_limit=list_limit)) == []
 
 
 def test_large_series_are_clipped_like_small_ones(spark, sample_dir):
