@@ -96,8 +96,8 @@ UNCERTAIN_STATES = View(
         WHERE average_temperature_uncertainty > (SELECT worst FROM texas)
         GROUP BY dt, state
     )
-    SELECT dt, state, state_temp, land_average_temperature AS global_temp
-    FROM uncertain JOIN {globe} USING (dt)
+    SELECT /*+ BROADCAST(months) */ dt, state, state_temp, land_average_temperature AS global_temp
+    FROM uncertain JOIN {globe} AS months USING (dt)
     ORDER BY dt, state
     """,
 )
