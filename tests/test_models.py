@@ -60,6 +60,25 @@ def test_climate_types_are_settled_and_beat_temperature_bands(spark, larger_dir)
     assert scatter(types) <= scatter(pd.qcut(result["mean_temp"], 6, labels=False))
 
 
+def test_distinct_climates_are_told_apart_despite_odd_rows(spark, tmp_path):
+    def year_of(city, level, swing):
+        return [reading(month(2000, n), level + swing * abs(n - 7), city) for n in range(1, 13)]
+
+    climates = [(level, swing) for level in (-20.0, 5.0, 30.0) for swing in (0.0, -2.0)]
+    rows = [
+        row
+        for number, (level, swing) in enumerate(climates)
+        for copy in range(number + 1)
+        for row in year_of(f"{number} {copy}", level + copy / 10, swing)
+    ]
+    odd = [*rows[:5], *year_of(None, 90.0, 0.0), *year_of("partial", 90.0, 0.0)[1:]]
+    odd += [reading(None, 90.0, "0 0"), reading(month(2001), None, "0 0")]
+    typed = clustering.climate_types(spark, write_tables(tmp_path, city_temps=rows + odd)).collect()
+    assert {row["city"] for row in typed} == {row[3] for row in rows}
+    assert len({row["climate_type"] for row in typed}) == 6
+    assert len({(row["city"][0], row["climate_type"]) for row in typed}) == 6
+
+
 @pytest.mark.parametrize("shapes", [1, 4, 6, 9])
 def test_equally_warm_climates_get_as_many_types_as_they_have_shapes(spark, shapes):
     profiles = [[float(m == n) for m in range(12)] for n in [0] * 30 + list(range(shapes))]
@@ -177,6 +196,25 @@ def test_hidden_series_and_years_are_estimated_better_than_by_simple_rules(spark
     assert error(panel["statistic"], "extended") < 0.7 * error(last_value, "extended")
 
 
+def test_a_missing_series_follows_from_related_ones_despite_odd_rows(spark):
+    def series(number, code):
+        wealth = {year: number + (year - 1960) / 10 for year in YEARS}
+        slope = {"A": 1.0, "B": -2.0, "C": 3.0, "FLAT": 0.0}[code]
+        return {year: slope * value - 5 for year, value in wealth.items()}
+
+    keys = [(n, code) for n in range(40) for code in ("A", "B", "C", "FLAT")]
+    rows = [indicator(f"land {n}", c, series(n, c)) for n, c in keys if n != 30 or c < "C"]
+    odd = [rows[0], indicator(None, "A", {2000: 1e9}), indicator("land 1", None, {2000: 1e9})]
+    odd += [indicator("land 30", "C", {}), indicator("land 2", "typo", {2000: 0.0})]
+    panel = completion.complete_panel(frame(spark, "indicators", rows + odd))
+    expected = [
+        ("land 30", code, year, value, "estimated")
+        for code in ("C", "FLAT")
+        for year, value in series(30, code).items()
+    ]
+    assert_same_rows(panel.where("source <> 'reported'"), expected, tolerance=1.0)
+
+
 def test_completion_keeps_known_values_and_leaves_no_hole(spark, sample_dir):
     panel = completion.complete_indicator_panel(spark, sample_dir)
     known = panel.where("source IN ('reported', 'interpolated')")
