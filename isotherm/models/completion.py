@@ -103,7 +103,8 @@ def _common_metrics(series: DataFrame, min_share: float) -> DataFrame:
     countries = F.col("count")
     common = series.groupBy("metric_code").count()
     common = common.where((countries >= MIN_COUNTRIES) & (countries >= enough))
-    return scales.join(common, "metric_code", "left_semi").select("*", "fit.*").drop("fit")
+    finite = scales.where(F.col("fit.spread") < np.inf)
+    return finite.join(common, "metric_code", "left_semi").select("*", "fit.*").drop("fit")
 
 
 def _world_level(year: Column) -> Column:

@@ -1,5 +1,6 @@
 """Monthly temperature forecasts for every city."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,5 +48,6 @@ def fit_seasonal_trends(packed: DataFrame) -> DataFrame:
     )
     years, xx, xy, yy = (F.sum(name).over(city) for name in ("years", "xx", "xy", "yy"))
     noise = F.greatest(yy - F.try_divide(xy * xy, xx), F.lit(0.0)) / years
-    trend = F.coalesce(F.try_divide(xy, xx + noise / PLAUSIBLE_TREND**2), F.lit(0.0))
+    slope = F.try_divide(xy, xx + noise / PLAUSIBLE_TREND**2)
+    trend = F.when(F.abs(slope) < math.inf, slope).otherwise(0.0)
     return seasons.select(*CITY_SEASON, "years", "normal", "mean_year", trend.alias("trend"))
