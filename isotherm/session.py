@@ -15,6 +15,16 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# No row is ever too late, so streaming state only grows and must live off the heap.
+DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each partition's store would otherwise reserve megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 # Settings for a session in which nobody has chosen otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,11 +38,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "4",
     # Equal stages, as in the passes of an iterative job, share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
-    # No delivery is ever too late, so streaming state only grows and must live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **DISK_BACKED_STATE,
 }
 
 
@@ -46,6 +52,20 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs in some settings, so that the caller's own stays as it is."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    return session
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's owner has chosen for the size of the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run independent Spark actions at once, so that small ones fill the slots of large ones.
 

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"isotherm-{purpose}")
+    return files.TemporaryFolder(spark, shared_folder(spark), f"isotherm-{purpose}").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,10 +36,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts their lineage like a checkpoint. It also gives the planner their true size and lets
     each reader skip the columns it does not need.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+class Stages(AbstractContextManager):
+    """Materialized rows that are needed only for a while. Leaving the context frees them all."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, files.TemporaryFolder] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``."""
+        folder = files.TemporaryFolder(self._spark, shared_folder(self._spark), "isotherm-stage")
+        stored = _write_and_read(rows, folder.path)
+        self._folders[stored] = folder
+        return stored
+
+    def replace(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next state of a loop, and free the stored one that it was computed from."""
+        successor = self.store(rows)
+        self._folders.pop(stored).remove()
+        return successor
+
+    def __exit__(self, *_: object) -> None:
+        while self._folders:
+            self._folders.popitem()[1].remove()
 
 
 @contextmanager

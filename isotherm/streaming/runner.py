@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from isotherm.schemas import RAW_SCHEMAS
 from isotherm.sources import files
@@ -27,13 +28,23 @@ UNTIL_CAUGHT_UP = Pace()
 
 def read_stream(spark: SparkSession, data_dir: str, source: str, pace: Pace) -> DataFrame:
     """Stream ``<data_dir>/<source>.parquet``, a file or a growing folder, under its schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[source])
+    return stream_parquet(spark, f"{data_dir}/{source}.parquet", RAW_SCHEMAS[source], pace)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, pace: Pace
+) -> DataFrame:
+    """Stream a Parquet file, or a growing folder of them."""
+    reader = spark.readStream.schema(schema)
     # By default Spark skips files that are a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if pace.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)
-    # As a glob the path may also name a single file, which a stream otherwise refuses.
-    return reader.parquet(f"{data_dir}/{{{source}.parquet}}")
+    if files.is_file(spark, path):
+        # A stream accepts a single file only in the form of a glob.
+        folder, _, name = path.rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    return reader.parquet(path)
 
 
 def run_stream(
