@@ -61,6 +61,10 @@ class Tokenizer:
         texts = binary_array(content, bounds[edges // ID_TYPE.itemsize]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
+    def __reduce__(self):
+        """Send only the vocabulary. Each worker builds its own automaton and caches."""
+        return Tokenizer, (self.ids, self.merges, self.special_ids, self.match_special)
+
     @cached_property
     def _encode_piece(self) -> Callable[[bytes], bytes]:
         encoder = PrefixEncoder(self.ids, self.merges)

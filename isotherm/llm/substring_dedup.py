@@ -188,9 +188,11 @@ def _has_earlier(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> np.ndarr
 def _without(words: Words, removed: np.ndarray) -> pa.Table:
     spaced, bounds = words.spaced(~removed)
     text = pc.ascii_rtrim(binary_array(spaced, bounds[words.bounds]).view(pa.string()), " ")
-    runs = np.flatnonzero(run_starts(removed, owners_of(words.bounds)))
+    owners = owners_of(words.bounds)
+    runs = np.flatnonzero(run_starts(removed, owners))
     starts, stops = runs[removed[runs]], np.append(runs, len(words))[1:][removed[runs]]
-    spans = pa.StructArray.from_arrays([starts, stops], ["start", "stop"])
+    origins = words.bounds[owners[starts]]
+    spans = pa.StructArray.from_arrays([starts - origins, stops - origins], ["start", "stop"])
     return pa.table(
         {
             "text": text,
