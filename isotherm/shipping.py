@@ -1,4 +1,4 @@
-"""Making this library importable on executors that do not have it installed."""
+"""Preparing the executors' Python workers to run this library's code."""
 
 import io
 import threading
@@ -12,12 +12,20 @@ from pyspark.sql import SparkSession
 from isotherm.sources import files
 from isotherm.sources.scratch import scratch_folder
 
+# Spark's own default is 64 MB, which the JVM and each worker hold several times over.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "3m")
+
 _supplied_contexts = weakref.WeakSet()
 _lock = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's sources to all present and future executors, once per application."""
+    """Send the library's sources to all present and future executors, once per application.
+
+    If the session's owner has not chosen a size for the batches that workers get, this sets one.
+    """
+    if spark.conf.get(BATCH_BYTES[0], None) is None:
+        spark.conf.set(*BATCH_BYTES)
     with _lock:
         if spark.sparkContext in _supplied_contexts:
             return
