@@ -7,19 +7,19 @@ vocabulary is broadcast, and nothing is shuffled.
 import json
 import os
 import re
-from array import array
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from isotherm.llm.arrays import binary_array, bounds_of, flat_bytes
+from isotherm.llm.lockstep_encoder import LockstepEncoder
 from isotherm.llm.pieces import piece_bounds
 from isotherm.llm.prefix_encoder import PrefixEncoder
 from isotherm.llm.tasks import by_blocks, utf8
@@ -28,7 +28,9 @@ from isotherm.sources import files
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_PIECES = 1 << 18
+
+# Each distinct piece of a block is encoded once, so larger blocks save work.
+_BLOCK_BYTES = 4 << 20
 
 # The bytes that a vocabulary file writes as themselves. The others follow in order from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -49,7 +51,11 @@ class Tokenizer:
         data, edges = flat_bytes(texts)
         cuts = piece_bounds(data, edges, self._special_pattern)
         pieces = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(map(self._encode_piece, pieces.dictionary.to_pylist()), pa.binary())
+        ids, id_bounds = self._encoder.encode(pieces.dictionary)
+        encoded = binary_array(ids.astype(ID_TYPE), id_bounds)
+        for content, token in self.special_ids.items() if self.match_special else ():
+            own_id = token.to_bytes(ID_TYPE.itemsize, "little")
+            encoded = pc.if_else(pc.equal(pieces.dictionary, content), own_id, encoded)
         packed, bounds = flat_bytes(encoded.take(pieces.indices))
         return binary_array(packed, bounds[np.searchsorted(cuts, edges)])
 
@@ -62,20 +68,12 @@ class Tokenizer:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def __reduce__(self):
-        """Send only the vocabulary. Each worker builds its own automaton and caches."""
+        """Send only the vocabulary. Each worker builds its own automata."""
         return Tokenizer, (self.ids, self.merges, self.special_ids, self.match_special)
 
     @cached_property
-    def _encode_piece(self) -> Callable[[bytes], bytes]:
-        encoder = PrefixEncoder(self.ids, self.merges)
-        special = self.special_ids if self.match_special else {}
-
-        @lru_cache(_REMEMBERED_PIECES)
-        def encode_piece(piece: bytes) -> bytes:
-            ids = [special[piece]] if piece in special else encoder.encode(piece)
-            return array("I", ids).tobytes()
-
-        return encode_piece
+    def _encoder(self) -> LockstepEncoder:
+        return LockstepEncoder(PrefixEncoder(self.ids, self.merges))
 
     @cached_property
     def _special_pattern(self) -> re.Pattern | None:
@@ -139,7 +137,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, packed: bool = False) ->
         ids = shared.value.encode(texts)
         return ids if packed else _unpack(ids)
 
-    ids = by_blocks(encode_block, _valid_text(), "binary" if packed else "array<int>")
+    ids = by_blocks(encode_block, _valid_text(), "binary" if packed else "array<int>", _BLOCK_BYTES)
     return documents.withColumn("token_ids", ids)
 
 
@@ -150,7 +148,8 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def count_block(texts: pa.Array) -> pa.Array:
         return pa.array(np.diff(flat_bytes(shared.value.encode(texts))[1]) // ID_TYPE.itemsize)
 
-    return documents.withColumn("n_tokens", by_blocks(count_block, _valid_text(), "bigint"))
+    counts = by_blocks(count_block, _valid_text(), "bigint", _BLOCK_BYTES)
+    return documents.withColumn("n_tokens", counts)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

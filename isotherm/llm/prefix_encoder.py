@@ -10,41 +10,38 @@ from functools import lru_cache
 
 import ahocorasick
 
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 15
 
 
 class PrefixEncoder:
-    """Encodes pieces of text, given the id of every token and the merges in order of priority."""
+    """Finds the last token of every prefix, given all ids and the merges in order of priority.
+
+    ``origin`` says how each token that BPE can produce comes about: the rank of its merge and its
+    two halves. A byte is there from the start, and has -1 for all three.
+    """
 
     def __init__(self, ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]):
-        self._never = len(merges)
-        self._rank = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
-        # How each token comes about: the rank of its merge and its halves. Bytes are there first.
-        self._origin = {ids[bytes([byte])]: (-1, None, None) for byte in range(256)}
-        for rank, (left, right) in enumerate(merges):
-            halves = ids[left], ids[right]
-            if all(half in self._origin for half in halves) and self._apart_until(*halves, rank):
-                self._origin[ids[left + right]] = (rank, *halves)
+        self.never = len(merges)
+        self.content = {token: content for content, token in ids.items()}
+        self.rank = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        self.origin = {ids[bytes([byte])]: (-1, -1, -1) for byte in range(256)}
+        for (left, right), rank in self.rank.items():
+            if left in self.origin and right in self.origin and self._apart(left, right, rank):
+                self.origin[ids[self.content[left] + self.content[right]]] = (rank, left, right)
 
-        self._length = {token: len(content) for content, token in ids.items()}
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self.compatible)
         # An automaton with suffix links, which names all tokens that end at a byte, longest first.
         self._suffixes = ahocorasick.Automaton()
-        for content, token in ids.items():
-            if token in self._origin:
-                self._suffixes.add_word(content.decode("latin-1"), (token, len(content)))
+        for token in self.origin:
+            content = self.content[token]
+            self._suffixes.add_word(content.decode("latin-1"), (token, len(content)))
         self._suffixes.make_automaton()
 
-    def encode(self, piece: bytes) -> list[int]:
-        """The ids of a piece, by following its prefixes' last tokens back from the end."""
-        last, ids, end = self.last_tokens(piece), [], len(piece) - 1
-        while end >= 0:
-            ids.append(last[end])
-            end -= self._length[last[end]]
-        return ids[::-1]
-
     def last_tokens(self, piece: bytes) -> list[int]:
-        """For each byte, the last token in the encoding of the prefix that ends with it."""
+        """For each byte, the last token in the encoding of the prefix that ends with it.
+
+        A token's length is the back-pointer to the one before it.
+        """
         last, compatible = [None] * len(piece), self._compatible
         for end, (token, length) in self._suffixes.iter(piece.decode("latin-1")):
             if last[end] is None and (length > end or compatible(last[end - length], token)):
@@ -53,13 +50,13 @@ class PrefixEncoder:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether encoding the bytes of two tokens gives these two tokens."""
-        return self._apart_until(left, right, self._never)
+        return self._apart(left, right, self.never)
 
-    def _apart_until(self, left: int, right: int, deadline: int) -> bool:
-        """Undo both tokens' merges, latest first. None across the seam may have been due sooner."""
-        while self._rank.get((left, right), self._never) >= deadline:
-            left_rank, _, left_tail = self._origin[left]
-            right_rank, right_head, _ = self._origin[right]
+    def _apart(self, left: int, right: int, deadline: int) -> bool:
+        """Undo both tokens' merges, latest first. None across the seam may be due sooner."""
+        while self.rank.get((left, right), self.never) >= deadline:
+            left_rank, _, left_tail = self.origin[left]
+            right_rank, right_head, _ = self.origin[right]
             if left_rank > right_rank:
                 left, deadline = left_tail, left_rank
             elif right_rank >= 0:

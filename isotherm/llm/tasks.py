@@ -15,6 +15,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # A vector is summed in slices of this many entries, each on an executor of its own.
 _SLICE_LENGTH = 4096
+# A task gathers about so many keys before it counts them and hands the counts to Spark.
+_KEYS_AT_ONCE = 4_500_000
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -48,12 +50,21 @@ def map_batches(
 def count_keys(values: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """Count the 64-bit keys that a function finds in one binary column: ``key`` and ``count``."""
 
-    def count_in_batch(batches: Batches) -> Batches:
-        for batch in batches:
-            found = np.concatenate([keys_of(block) for block in blocks(batch.column(0))])
-            yield pa.record_batch(list(np.unique_counts(found.view(np.int64))), ["key", "count"])
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique_counts(np.concatenate(found).view(np.int64))
+        return pa.record_batch([keys, counts], ["key", "count"])
 
-    partial = map_batches(values, count_in_batch, "key bigint, count bigint")
+    def count_in_task(batches: Batches) -> Batches:
+        found = []
+        for batch in batches:
+            found.extend(map(keys_of, blocks(batch.column(0))))
+            if sum(map(len, found)) >= _KEYS_AT_ONCE:
+                yield counted(found)
+                found = []
+        if found:
+            yield counted(found)
+
+    partial = map_batches(values, count_in_task, "key bigint, count bigint")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 

@@ -6,12 +6,14 @@ import struct
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from isotherm.llm import bpe, reports
+from isotherm.llm.lockstep_encoder import LockstepEncoder
 from isotherm.llm.prefix_encoder import PrefixEncoder
 from tests.llm.support import CLASHING_NAMES, binary, documents, odd_rows, read_rows
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -61,7 +63,9 @@ def test_every_prefix_gets_the_last_token_of_plain_merging(seed):
     encoder, piece = PrefixEncoder(ids, merges), bytes(draw.choices(b"aab", k=80))
     prefixes = [merge_by_rank(piece[: end + 1], merges) for end in range(len(piece))]
     assert encoder.last_tokens(piece) == [ids[tokens[-1]] for tokens in prefixes]
-    assert encoder.encode(piece) == [ids[token] for token in prefixes[-1]]
+    found, bounds = LockstepEncoder(encoder).encode(pa.array(map(b"".join, prefixes)))
+    expected = [[ids[token] for token in tokens] for tokens in prefixes]
+    assert [own.tolist() for own in np.split(found, bounds[1:-1])] == expected
 
 
 @settings(deadline=None, database=None, max_examples=400)
