@@ -1,7 +1,8 @@
 """Labelling sentences, when people have labelled only whole documents as toxic or clean.
 
-Every sentence of a clean document is clean, but so are most sentences of a toxic one. The sentences
-to blame are found through fragments of words that occur in toxic documents and hardly anywhere else.
+Every sentence of a clean document is clean, but so are most sentences of a toxic one. Those to
+blame are found through fragments, which are words and their beginnings, that occur in toxic
+documents and hardly anywhere else.
 """
 
 import re
@@ -12,15 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.arrays import SortedHashes, bounds_of, flat_bytes, owners_of, reduce_between
+from isotherm.llm.arrays import SortedHashes, owners_of
 from isotherm.llm.spans import spans_of
 from isotherm.llm.tasks import by_blocks, count_keys, utf8
+from isotherm.llm.words import Words
 
-FRAGMENT_BYTES = 5
+STEM_BYTES = (4, 5, 6, 7)
 MAX_FRAGMENTS = 100_000
+CUES_PER_DOCUMENT = 4
 
-# How often a document with an insult is taken to be labelled clean all the same.
-LABEL_NOISE = 0.01
+# How often a document with a telling fragment is taken to be labelled clean all the same.
+LABEL_NOISE = 0.1
+# About so many fragments may be taken for telling ones by chance.
+FALSE_FRAGMENTS = 5
 
 # A sentence ends at its stop or line break. One that runs on is cut after forty words.
 _SENTENCE = re.compile(r"(?:\S{0,99}[^\s.!?][^\S\n]{1,9}){0,39}\S{1,100}")
@@ -29,8 +34,8 @@ _SENTENCE = re.compile(r"(?:\S{0,99}[^\s.!?][^\S\n]{1,9}){0,39}\S{1,100}")
 def label_sentences(documents: DataFrame) -> DataFrame:
     """Turn stored rows of ``text`` and ``toxic`` into rows of ``sentence``, ``toxic`` and ``cue``.
 
-    A toxic document gives the sentences with the strongest evidence in it, and all others whose
-    evidence is beyond chance. ``cue`` is the word that bears it. Its other sentences stay unlabelled.
+    A toxic document gives the sentences that hold its few most telling words, the cues, as far as
+    these are beyond chance and at least half as telling as its best. The rest stays unlabelled.
     """
     toxic, clean = (documents.where(F.col("toxic") == label) for label in (1, 0))
     evidence, beyond_chance = _weigh_fragments(toxic, clean)
@@ -57,9 +62,12 @@ def _sentences(text: bytes) -> list[str]:
 def _blamed(text: bytes, evidence: SortedHashes, beyond_chance: float) -> list[tuple[str, str]]:
     sentences = _sentences(text)
     spans, bounds = spans_of(pa.array(sentences, pa.binary()))
-    fragments, span_bounds = _fragments(spans)
-    weights = reduce_between(np.maximum, evidence.get(fragments, 0.0), span_bounds, np.float64(0))
-    cues = np.flatnonzero((weights > 0) & (weights >= min(beyond_chance, weights.max(initial=0))))
+    words = spans.dictionary_encode()
+    weights = evidence.get(_fragments(words.dictionary).ravel(), 0.0)
+    weights = weights.reshape(1 + len(STEM_BYTES), -1).max(axis=0)
+    best = np.argsort(-weights, kind="stable")[:CUES_PER_DOCUMENT]
+    best = best[weights[best] >= max(beyond_chance, weights.max(initial=0) / 2)]
+    cues = np.flatnonzero(np.isin(words.indices, best))
     found = zip(owners_of(bounds)[cues], spans.take(cues).to_pylist(), strict=True)
     return [(sentences[sentence], cue.decode(errors="ignore")) for sentence, cue in found]
 
@@ -77,22 +85,19 @@ def _weigh_fragments(toxic: DataFrame, clean: DataFrame) -> tuple[SortedHashes,
     weights = in_toxic.union(in_clean).groupBy("key").agg(F.sum("weight").alias("weight"))
     best = weights.where("weight > 0").orderBy(F.desc("weight"), "key").limit(MAX_FRAGMENTS).toArrow()
     evidence = SortedHashes(best["key"].to_numpy(), best["weight"].to_numpy())
-    return evidence, log(len(evidence) + 1)
+    return evidence, log(len(evidence) / FALSE_FRAGMENTS + 2)
 
 
 def _distinct_fragments(texts: pa.Array) -> np.ndarray:
-    """Each fragment once for every text that has it."""
+    """The fragments of each text's distinct spans."""
     spans, bounds = spans_of(texts)
-    fragments, span_bounds = _fragments(spans)
-    return np.concatenate([np.unique(own) for own in np.split(fragments, span_bounds[bounds[1:-1]])])
-
-
-def _fragments(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of five bytes in each span, as integers, and their bounds. A short span is one."""
-    data, edges = flat_bytes(spans)
-    lengths = np.diff(edges)
-    bounds = bounds_of(np.maximum(lengths - FRAGMENT_BYTES + 1, 1))
-    span = owners_of(bounds)
-    eight_at = np.ndarray(len(data), "<i8", np.pad(data, (0, 8)), strides=1)
-    masks = (1 << 8 * np.minimum(lengths, FRAGMENT_BYTES)) - 1
-    return eight_at[edges[span] + np.arange(len(span)) - bounds[span]] & masks[span], bounds
+    fragments = _fragments(spans)
+    in_text = fragments[0] + owners_of(bounds).view(np.uint64)
+    return fragments[:, np.unique(in_text, return_index=True)[1]].ravel()
+
+
+def _fragments(spans: pa.Array) -> np.ndarray:
+    """A column of keys for each span: one for all of it, and one for each length of its stem."""
+    words = Words(spans)
+    stems = [words.leading_bytes(count) for count in STEM_BYTES]
+    return np.stack([words.hashes(), *stems])

@@ -31,8 +31,11 @@ def spans_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     half = SPAN_BYTES // 2
     stretches = bounds_of(np.maximum((np.diff(cuts) - 1) // half, 1))
     word = owners_of(stretches)
-    starts = cuts[word] + half * (np.arange(len(word)) - stretches[word])
-    return _slices(content, starts, np.minimum(starts + SPAN_BYTES, cuts[word + 1])), stretches[text_bounds]
+    of_long = np.flatnonzero(np.diff(cuts)[word] > SPAN_BYTES)
+    starts = cuts[word[of_long]] + half * (of_long - stretches[word[of_long]])
+    extra = _slices(content, starts, np.minimum(starts + SPAN_BYTES, cuts[word[of_long] + 1]))
+    word[of_long] = len(cuts) - 1 + np.arange(len(extra))
+    return pa.concat_arrays([binary_array(content, cuts), extra]).take(word), stretches[text_bounds]
 
 
 def _lower(text: bytes) -> bytes:
@@ -41,5 +44,5 @@ def _lower(text: bytes) -> bytes:
 
 def _slices(content: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     bounds = bounds_of(stops - starts)
-    shifts = np.repeat((starts - bounds[:-1]).astype(np.int32), stops - starts)
-    return binary_array(content.take(shifts + np.arange(len(shifts), dtype=np.int32)), bounds)
+    shifts = np.repeat(starts - bounds[:-1], stops - starts)
+    return binary_array(content[shifts + np.arange(len(shifts))], bounds)

@@ -160,17 +160,14 @@ def fit_linear_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -
     This is Newton's method in the primal (Keerthi and DeCoste, 2005), which ends in a few steps.
     """
     points = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
-
-    def loss(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - points @ weights, 0) ** 2
-
     weights = np.zeros(points.shape[1])
     while True:
         short = points @ weights < 1
-        weighted = points[short].T * costs[short]
-        curvature = weighted @ points[short] + np.eye(len(weights))
-        step = np.linalg.solve(curvature, weighted.sum(axis=1)) - weights
-        best = min((weights + step / 2**halvings for halvings in range(10)), key=loss)
-        if loss(best) >= loss(weights) * (1 - 1e-6):
+        weighted = points[short] * np.sqrt(costs[short, None])
+        curvature = weighted.T @ weighted + np.eye(len(weights))
+        step = np.linalg.solve(curvature, np.sqrt(costs[short]) @ weighted) - weights
+        trials = weights[:, None] + step[:, None] * np.linspace(0, 1, 17) ** 2
+        losses = (trials**2).sum(axis=0) + costs @ np.maximum(1 - points @ trials, 0) ** 2
+        weights = trials[:, losses.argmin()]
+        if losses.min() >= losses[0] * (1 - 1e-4):
             return weights[:-1], float(weights[-1])
-        weights = best

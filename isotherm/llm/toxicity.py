@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm.arrays import owners_of, reduce_between
+from isotherm.llm.arrays import blocks, owners_of, reduce_between
 from isotherm.llm.labelled import sample_per_label, with_texts
 from isotherm.llm.sentence_labels import label_sentences
 from isotherm.llm.spans import spans_of
@@ -30,6 +30,7 @@ THRESHOLD = 0.5
 _SLOPE = 3.0
 # Each distinct span of a block is judged once, so larger blocks save work.
 _BLOCK_BYTES = 4 << 20
+_OUTVOTED = 4
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,8 @@ def fit_on_sentences(sentences: DataFrame, training: Training = Training()) -> K
     sample = sample_per_label(rows, "toxic", training.max_sentences, "sentence", "cue").toArrow()
     sample = sample.sort_by([("sentence", "ascending"), ("cue", "ascending")])
     toxic, clean = (sample.filter(pc.field("toxic") == label) for label in (1, 0))
-    harmless = spans_of(clean["sentence"].combine_chunks())[0].unique()
-    return _fit(toxic["sentence"].combine_chunks(), toxic["cue"].combine_chunks(), harmless, training)
+    sentences, cues = (toxic[name].combine_chunks() for name in ("sentence", "cue"))
+    return _fit(sentences, cues, clean["sentence"].combine_chunks(), training)
 
 
 def toxicity(machine: KernelMachine, text: Column | str = "text") -> Column:
@@ -102,25 +103,32 @@ def drop_toxic(documents: DataFrame, machine: KernelMachine, threshold: float =
     return documents.where(toxicity(machine) < threshold)
 
 
-def _fit(sentences: pa.Array, cues: pa.Array, harmless: pa.Array, training: Training) -> KernelMachine:
+def _fit(toxic: pa.Array, cues: pa.Array, clean: pa.Array, training: Training) -> KernelMachine:
     """Alternate between fitting the machine and picking the spans that stand for the sentences."""
     random = np.random.default_rng(training.seed)
-    spans, bounds = spans_of(sentences)
-    suspects = ~pc.is_in(spans, harmless).to_numpy(zero_copy_only=False)
-    cues = spans_of(cues)[0]
-    insults = Counter(cues.filter(pc.invert(pc.is_in(cues, harmless))).to_pylist())
-    hard = random.permutation(len(harmless))[: training.hard_cases]
-
-    machine = KernelMachine(Subsequences(harmless[:0]), np.zeros(1, np.float32), -1.0)
+    (spans, bounds), cues = spans_of(toxic), spans_of(cues)[0]
+    numbered = pa.concat_arrays([spans, cues, *(spans_of(part)[0] for part in blocks(clean))])
+    numbered = numbered.dictionary_encode()
+    known, numbers = numbered.dictionary, numbered.indices.to_numpy()
+    spans, picked, harmless = np.split(numbers, [len(spans), len(spans) + len(cues)])
+    in_toxic, in_clean = (np.bincount(own, minlength=len(known)) for own in (spans, harmless))
+    # A span is harmless unless clean sentences have it so rarely that their labels may be wrong.
+    in_clean[in_toxic > _OUTVOTED * in_clean] = 0
+    hard = np.argsort(-in_clean, kind="stable")[: min(training.hard_cases, (in_clean > 0).sum())]
+
+    machine = KernelMachine(Subsequences(known[:0]), np.zeros(1, np.float32), -1.0)
     for remaining in reversed(range(training.passes)):
+        insults = Counter(known.take(picked[in_clean[picked] == 0]).to_pylist())
         if not (insults and len(hard)):
             break
-        machine = _fit_spans(insults, harmless.take(hard).to_pylist(), training, random)
+        harmless = dict(zip(known.take(hard).to_pylist(), in_clean[hard], strict=True))
+        machine = _fit_spans(insults, harmless, training, random)
         if remaining:
-            margins = np.where(suspects, machine.margins(spans), -np.inf)
-            worst = reduce_between(np.maximum, margins, bounds, np.float64(0))[owners_of(bounds)]
-            insults = Counter(spans.filter(suspects & (margins == worst)).to_pylist())
-            hard = _harder_cases(machine.margins(harmless), hard, training.hard_cases)
+            margins = machine.margins(known)
+            suspicion = np.where(in_clean, -np.inf, margins)[spans]
+            worst = reduce_between(np.maximum, suspicion, bounds, np.float64(0))
+            picked = spans[suspicion == worst[owners_of(bounds)]]
+            hard = _harder_cases(np.where(in_clean, margins, -np.inf), hard, training.hard_cases)
     return machine
 
 
@@ -132,16 +140,16 @@ def _harder_cases(margins: np.ndarray, known: np.ndarray, more: int) -> np.ndarr
 
 
 def _fit_spans(
-    insults: Counter, harmless: list[bytes], training: Training, random: np.random.Generator
+    insults: Counter, harmless: dict[bytes, int], training: Training, random: np.random.Generator
 ) -> KernelMachine:
-    """Fit on insults, with the number of sentences that each stands for, and clean spans."""
+    """Fit on insults and on harmless spans, each with the number of sentences it stands for."""
     ranked = insults.most_common(training.hard_cases)
     landmarks = [span for span, _ in ranked[: training.landmarks // 2]]
-    landmarks += harmless[: training.landmarks - len(landmarks)]
-    examples = [(span, -1, 1.0) for span in harmless]
+    landmarks += list(harmless)[: training.landmarks - len(landmarks)]
+    examples = [(span, -1, count**0.5) for span, count in harmless.items()]
     for span, count in ranked:
-        copies = training.disguises * round(count**0.5)
-        examples += [(span, 1, count**0.5), *((_disguise(span, random), 1, 0.2) for _ in range(copies))]
+        copies = range(training.disguises * round(count**0.5))
+        examples += [(span, 1, count**0.5), *((_disguise(span, random), 1, 0.1) for _ in copies)]
     spans, signs, weights = zip(*examples, strict=True)
     return Landmarks(pa.array(landmarks, pa.binary())).fit(
         pa.array(spans, pa.binary()), np.array(signs), training.cost * np.array(weights)

@@ -1,5 +1,7 @@
 """Finding and hashing the words of many texts at once. A word is a run without ASCII white space."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -36,12 +38,14 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def leading_bytes(self, count: int) -> np.ndarray:
+        """Up to so many, and at most eight, of each word's first bytes, as an integer."""
+        return self._eight_at[self.starts] & _FIRST_BYTES[np.minimum(self.ends - self.starts, count)]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        eight_at = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=1)
-        lengths = self.ends - self.starts
-        head = eight_at[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
-        hashes = scramble(lengths.view(np.uint64) * GOLDEN + head)
+        eight_at, lengths = self._eight_at, self.ends - self.starts
+        hashes = scramble(lengths.view(np.uint64) * GOLDEN + self.leading_bytes(8))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _SHORT_WORD_BYTES, 8):
             left = lengths[longer] - done
@@ -78,3 +82,8 @@ class Words:
         spaced = np.full(bounds[-1], 0x20, np.uint8)
         spaced[is_content] = content
         return spaced, bounds
+
+    @cached_property
+    def _eight_at(self) -> np.ndarray:
+        """The eight bytes from each position on, as an integer."""
+        return np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=1)
