@@ -99,5 +99,5 @@ def _distinct_fragments(texts: pa.Array) -> np.ndarray:
 def _fragments(spans: pa.Array) -> np.ndarray:
     """A column of keys for each span: one for all of it, and one for each length of its stem."""
     words = Words(spans)
-    stems = [words.leading_bytes(count) for count in STEM_BYTES]
+    stems = [words.leading_bytes(count) << 8 | count for count in STEM_BYTES]
     return np.stack([words.hashes(), *stems])
