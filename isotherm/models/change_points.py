@@ -18,6 +18,8 @@ MIN_SCORE = 5.0
 MIN_SHIFT = 0.3
 # The share of a jump that a series with a single witness must show by itself.
 MIN_OWN_SHARE = 0.6
+# A neighbour has no vote where another one tracks the series this many times more closely.
+MAX_NOISE_RATIO = 2.0
 
 _CLIP_DEVIATIONS = 4.0
 _LEAST_NOISE = 0.01
@@ -25,8 +27,10 @@ _LEAST_NOISE = 0.01
 _MEDIAN_STEP = 0.9539
 
 
-def find_jumps(series: dict, neighbours: Iterable[dict]) -> list[dict]:
-    """The jumps of a series, each with its first ``month``, ``shift``, ``score`` and ``witnesses``.
+def find_jumps(series: dict, neighbours: Iterable[dict]) -> tuple[list[dict], np.ndarray]:
+    """The jumps of a series, and for each of its months the number of witnesses that could tell.
+
+    A jump has its first ``month``, its ``shift``, its ``score`` and its ``witnesses``.
 
     A series has ascending ``years`` and twelve ``temperatures`` for each, NaN where one is missing.
     A neighbour also has the ``jumps`` known so far. The clearest jump is removed first and the
@@ -38,10 +42,12 @@ def find_jumps(series: dict, neighbours: Iterable[dict]) -> list[dict]:
     jumps = []
     while True:
         differences = _without_season(months, values - others)
-        scores, witnesses = _consensus(_split_scores(differences))
+        scores, witnesses = _consensus(*_split_scores(differences))
         split = int(np.argmax(np.where(open_splits, scores, 0.0)))
         if not open_splits[split] or scores[split] < MIN_SCORE:
-            return sorted(jumps, key=lambda jump: jump["month"])
+            counts = np.zeros(len(series["temperatures"]), np.int32)
+            counts[~np.isnan(series["temperatures"])] = witnesses.sum(axis=0)
+            return sorted(jumps, key=lambda jump: jump["month"]), counts
         open_splits[max(split - MIN_OVERLAP, 0) : split + MIN_OVERLAP] = False
         seen = differences[witnesses[:, split]]
         shift = _shift(seen, split)
@@ -96,7 +102,7 @@ def _without_season(months, rows):
 
 
 def _split_scores(differences):
-    """Per pair and position: the change of the mean there in standard errors, NaN if unknown."""
+    """Each pair's change of mean at each position in standard errors, or NaN, and its noise."""
     # Steps between months measure the noise without being inflated by a jump.
     steps = _median(np.abs(np.diff(differences)))[:, None]
     noise = np.maximum(steps / _MEDIAN_STEP, _LEAST_NOISE)
@@ -110,11 +116,13 @@ def _split_scores(differences):
 
     sum_before, sum_after = either_side(np.nan_to_num(clipped))
     before, after = (np.where(n < MIN_OVERLAP, np.nan, n) for n in either_side(~np.isnan(clipped)))
-    return (sum_after / after - sum_before / before) / np.sqrt(1 / before + 1 / after)
+    return (sum_after / after - sum_before / before) / np.sqrt(1 / before + 1 / after), noise
 
 
-def _consensus(scores):
+def _consensus(scores, noise):
     """Per position: the score that most pairs reach in one direction, and which pairs can tell."""
+    closest = np.where(np.isnan(scores), np.inf, noise).min(axis=0)
+    scores = np.where(noise <= MAX_NOISE_RATIO * closest, scores, np.nan)
     witnesses = ~np.isnan(scores)
     count = witnesses.sum(axis=0)
     majority, position = count // 2, np.arange(scores.shape[1])

@@ -3,10 +3,12 @@
 A few latent factors per country and year, such as wealth and size, explain most cells. The metrics
 that a country did report place it among similar countries, and that place predicts the others.
 
-Each pass of the fit reads the countries where they lie and adds up small sums per metric. Unlike
-with MLlib's ALS, no task ever holds all the values of a metric.
+The metrics' loadings and the countries' factors are both tables, so neither number is limited. Each
+pass of the fit adds up small sums per metric, and no task ever holds all the values of a metric.
 """
 
+import sys
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,163 +16,189 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.models import factors
-from isotherm.models.factors import FactorModel
-from isotherm.operators.reshape import (
-    interpolate_years,
-    one_row_per_series,
-    unpivot_years,
-    yearly_cells,
-)
-from isotherm.operators.rows import without_nulls
+from isotherm.functions.numbers import clamp
+from isotherm.models.factors import Basis, FactorModel, refit
+from isotherm.operators.joins import lookup_join
+from isotherm.operators.reshape import interpolate_years, one_row_per_series, yearly_cells
+from isotherm.operators.rows import spread_out
 from isotherm.plans.layers import open_dataset
 from isotherm.schemas import INDICATOR_SERIES, YEARS
-from isotherm.session import ship_with_tasks
-from isotherm.sources.scratch import materialize
+from isotherm.session import shuffle_partitions
+from isotherm.shipping import ship_library
+from isotherm.sources.scratch import Stages, materialize
 
-# A metric is modeled only if at least this many countries report it.
-MIN_COUNTRIES = 3
-# The model is sent to every task and a country's series form one row. This bounds both.
-MAX_METRICS = 2_000
 
+def complete_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in every year of every metric for each country, and mark what is estimated.
 
-def complete_indicator_panel(
-    spark: SparkSession, data_dir: str, *, min_share: float = 0.05
-) -> DataFrame:
-    """Fill in every year of every common metric for each country, and mark what is estimated.
-
-    Metrics that few countries report are estimated poorly; ``min_share`` leaves out more of them.
+    ``reporting_countries`` tells how many countries back a metric's estimates. Where they are few,
+    as for a misspelled code, the estimates say little more than those countries' own level.
     """
-    indicators = open_dataset(spark, data_dir).table("staging.indicators")
-    return complete_panel(indicators, min_share=min_share)
+    return complete_panel(open_dataset(spark, data_dir).table("staging.indicators"))
 
 
-def complete_panel(
-    indicators: DataFrame, *, min_share: float = 0.05, rank: int = 10, passes: int = 8
-) -> DataFrame:
+def complete_panel(indicators: DataFrame, *, rank: int = 10, passes: int = 8) -> DataFrame:
     """One ``statistic`` per country, metric and year (``yr``), with its ``source``.
 
     The source is ``reported``; ``interpolated`` between reported years; ``extended`` beyond them,
-    following the model's path from the nearest reported value; or ``estimated`` by the model
-    alone. Estimates stay within the range reported for their metric.
-
-    A metric that less than ``min_share`` of the countries report, such as a misspelled code, keeps
-    its own values but gets no estimates. Nor does a country that reports no other metric.
+    following the model's path from the nearest reported value; or ``estimated`` by the model alone.
+    Estimates stay close to the range reported for their metric, the closer the more countries report
+    it, and are not negative unless a report is. Names and codes without any value have no rows.
     """
-    ship_with_tasks(factors)
+    ship_library(indicators.sparkSession)
     has_values = F.array_max(yearly_cells()).isNotNull()
-    series = materialize(one_row_per_series(indicators.where(has_values)))
-    source = F.when(F.col("is_filled"), "interpolated").otherwise("reported").alias("source")
-    given = interpolate_years(series).select(*INDICATOR_SERIES, "yr", "statistic", source)
+    wide = materialize(one_row_per_series(indicators.where(has_values)))
+    series = wide.select(*INDICATOR_SERIES, yearly_cells().alias("cells"))
+    scales = materialize(_scales(series))
+    series = lookup_join(series, scales, ["metric_code"])
+    series = materialize(series.select(*INDICATOR_SERIES, F.transform("cells", _departure).alias("cells")))
+
+    start = f"transform(sequence(1, {rank}), n -> xxhash64(metric_code, n) / 2e19) || array(0D, 1D)"
+    fits, basis = scales.selectExpr("metric_code", f"{start} AS fit"), Basis.standard(rank)
+    with Stages(indicators.sparkSession) as stages:
+        for _ in range(passes):
+            fits = stages.store(_refitted(_by_country(series, fits), basis))
+            if overall := fits.where("metric_code IS NULL").select("moments").collect():
+                basis = Basis.of_moments(np.reshape(overall[0].moments, (rank + 2, -1)))
+        countries = materialize(_factors(_by_country(series, fits), basis))
+        metrics = materialize(scales.join(fits.select("metric_code", "fit"), "metric_code"))
 
-    metrics = materialize(_common_metrics(series, min_share))
-    codes = sorted(row["metric_code"] for row in metrics.take(MAX_METRICS + 1))
-    if len(codes) > MAX_METRICS:
-        raise ValueError(f"over {MAX_METRICS} metrics are too many for one model; raise min_share")
-    if not codes:
-        return given
-    ids = F.array_position(F.lit(codes), F.col("metric_code")) - 1
-    metrics = F.broadcast(metrics.withColumn("metric_id", ids.cast("int")))
+    source = F.when(F.col("is_filled"), "interpolated").otherwise("reported").alias("source")
+    given = lookup_join(interpolate_years(wide), scales, ["metric_code"])
+    given = given.select(*INDICATOR_SERIES, "yr", "statistic", source, "reporting_countries")
+    return given.union(_estimates(_paths(countries, metrics), series))
 
-    countries = materialize(_country_cells(series.join(metrics, "metric_code")))
-    model = FactorModel.initial(len(codes), rank)
-    for _ in range(passes):
-        model = model.refitted(_summed_moments(countries, model))
-    return given.union(_in_own_units(_estimates(countries, model).join(metrics, "metric_id")))
 
+def _scales(series: DataFrame) -> DataFrame:
+    """Per metric: its range, and its spread and world trend on its least skewed scale.
 
-def _common_metrics(series: DataFrame, min_share: float) -> DataFrame:
-    """Per common metric: its range, and its spread and world trend on its least skewed scale."""
+    All are measured in a ``unit`` as large as its largest value, so that no square overflows.
+    """
 
-    def fit(value: Column) -> Column:
-        slope = F.coalesce(F.regr_slope(value, "yr"), F.lit(0.0))
+    def trend(value: Column) -> Column:
+        slope = F.coalesce(F.regr_slope(value, "step"), F.lit(0.0))
         return F.struct(
             slope.alias("slope"),
-            (F.avg(value) - slope * F.avg("yr")).alias("intercept"),
+            (F.avg(value) - slope * F.avg("step")).alias("intercept"),
             F.greatest(F.stddev_pop(value), F.lit(1e-9)).alias("spread"),
         )
 
-    plain, logged = F.col("statistic"), F.log("statistic")
+    magnitude = F.greatest(F.array_max("cells"), -F.array_min("cells"), F.lit(sys.float_info.min))
+    units = series.groupBy("metric_code").agg(
+        F.max(magnitude).alias("unit"), F.count("*").alias("reporting_countries")
+    )
+    cells = lookup_join(series, units, ["metric_code"])
+    cells = cells.select(*units.columns, F.posexplode("cells").alias("step", "cell"))
+    plain = F.col("cell") / F.col("unit")
+    logged = F.log(plain)
     use_log = (F.min(plain) > 0) & (F.abs(F.skewness(logged)) < F.abs(F.skewness(plain)))
-    cells = unpivot_years(series).withColumn("yr", F.year("dt"))
-    scales = cells.groupBy("metric_code").agg(
+    scales = cells.where("cell IS NOT NULL").groupBy(units.columns).agg(
         F.min(plain).alias("lowest"),
         F.max(plain).alias("highest"),
         use_log.alias("use_log"),
-        F.when(use_log, fit(logged)).otherwise(fit(plain)).alias("fit"),
+        F.when(use_log, trend(logged)).otherwise(trend(plain)).alias("trend"),
     )
-    enough = series.agg(F.count_distinct("country_name") * min_share).scalar()
-    countries = F.col("count")
-    common = series.groupBy("metric_code").count()
-    common = common.where((countries >= MIN_COUNTRIES) & (countries >= enough))
-    finite = scales.where(F.col("fit.spread") < np.inf)
-    return finite.join(common, "metric_code", "left_semi").select("*", "fit.*").drop("fit")
+    return scales.select("*", "trend.*").drop("trend")
 
 
-def _world_level(year: Column) -> Column:
-    return F.col("intercept") + F.col("slope") * year
+def _world_level(step: Column) -> Column:
+    return F.col("intercept") + F.col("slope") * step
 
 
-def _country_cells(series: DataFrame) -> DataFrame:
-    """Per country: the ``ids`` of its metrics, and their ``cells`` one series after the other."""
+def _departure(cell: Column, step: Column) -> Column:
+    plain = cell / F.col("unit")
+    scaled = F.when(F.col("use_log"), F.log(plain)).otherwise(plain)
+    return (scaled - _world_level(step)) / F.col("spread")
 
-    def departure(value: Column, step: Column) -> Column:
-        scaled = F.when(F.col("use_log"), F.log(value)).otherwise(value)
-        return (scaled - _world_level(step + YEARS[0])) / F.col("spread")
 
+def _in_own_units(departure: Column, step: Column) -> Column:
+    scaled = _world_level(step) + F.col("spread") * departure
+    value = F.when(F.col("use_log"), F.exp(scaled)).otherwise(scaled)
+    lowest, highest = F.col("lowest"), F.col("highest")
+    leeway = 16 * (highest - lowest) / F.col("reporting_countries") ** 2
+    floor = F.greatest(lowest - leeway, F.when(lowest >= 0, 0.0))
+    return clamp(F.greatest(floor, F.least(highest + leeway, value)) * F.col("unit"))
+
+
+def _by_country(series: DataFrame, fits: DataFrame) -> DataFrame:
+    """Per country: the ``codes`` of its metrics, and their ``cells`` and ``fits`` end to end."""
     return (
-        series.withColumn("cells", F.transform(yearly_cells(), departure))
+        lookup_join(series, fits.select("metric_code", "fit"), ["metric_code"])
         .groupBy("country_name")
-        .agg(F.collect_list(F.struct("metric_id", "cells")).alias("series"))
-        .selectExpr("country_name", "series.metric_id AS ids", "flatten(series.cells) AS cells")
+        .agg(F.collect_list(F.struct("metric_code", "cells", "fit")).alias("own"))
+        .selectExpr(
+            "country_name",
+            "own.metric_code AS codes",
+            "flatten(own.cells) AS cells",
+            "flatten(own.fit) AS fits",
+        )
     )
 
 
-def _in_own_units(estimates: DataFrame) -> DataFrame:
-    scaled = _world_level(F.col("yr")) + F.col("spread") * F.col("departure")
-    value = F.when(F.col("use_log"), F.exp(scaled)).otherwise(scaled)
-    return estimates.select(
-        *INDICATOR_SERIES,
-        "yr",
-        F.greatest("lowest", F.least("highest", value)).alias("statistic"),
-        F.when(F.col("is_anchored"), "extended").otherwise("estimated").alias("source"),
-    )
-
+def _refitted(countries: DataFrame, basis: Basis) -> DataFrame:
+    """One pass of EM: each metric's ``moments`` and new ``fit``. A null code stands for all."""
 
-def _summed_moments(countries: DataFrame, model: FactorModel) -> np.ndarray:
-    def sum_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        moments = model.empty_moments()
+    def sum_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = defaultdict(float)
         for batch in batches:
-            for ids, cells in batch.itertuples(index=False):
-                model.add_moments(moments, ids, cells.reshape(len(ids), -1).T)
-        yield pd.DataFrame({"position": np.arange(moments.size), "value": moments.ravel()})
-
-    sums = (
-        countries.select("ids", "cells")
-        .mapInPandas(sum_partition, "position int, value double")
-        .groupBy("position")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    return sums.sort_by("position")["value"].to_numpy().reshape(model.empty_moments().shape)
+            for _, codes, cells, fits in batch.itertuples(index=False):
+                moments = FactorModel.of_fits(fits, basis).moments(cells.reshape(len(codes), -1).T)
+                for code, own in zip([*codes, None], [*moments, moments.sum(axis=0)], strict=True):
+                    sums[code] += own.ravel()
+        if sums:
+            yield pd.DataFrame(sums.items(), columns=["metric_code", "moments"])
 
+    @F.pandas_udf("moments array<double>, fit array<double>")
+    def solve(partial_sums: pd.Series) -> pd.DataFrame:
+        moments = np.stack([np.sum(parts, axis=0) for parts in partial_sums])
+        return pd.DataFrame({"moments": list(moments), "fit": list(refit(moments))})
 
-def _estimates(countries: DataFrame, model: FactorModel) -> DataFrame:
-    """The model's departures for the years that lie outside each series' known range."""
+    sums = countries.mapInPandas(sum_batches, "metric_code string, moments array<double>")
+    sums = sums.groupBy("metric_code").agg(F.collect_list("moments").alias("parts"))
+    return sums.select("metric_code", solve("parts").alias("new")).select("metric_code", "new.*")
+
+
+def _factors(countries: DataFrame, basis: Basis) -> DataFrame:
+    """Each country's ``factors``, year after year."""
 
     @F.pandas_udf("array<double>")
-    def fill(all_ids: pd.Series, all_cells: pd.Series) -> pd.Series:
+    def smooth(all_cells: pd.Series, all_fits: pd.Series) -> pd.Series:
         return pd.Series(
-            model.fill(ids, cells.reshape(len(ids), -1).T).T.ravel()
-            for ids, cells in zip(all_ids, all_cells, strict=True)
+            basis.restore(FactorModel.of_fits(fits, basis).factors(cells.reshape(-1, len(YEARS)).T)).ravel()
+            for cells, fits in zip(all_cells, all_fits, strict=True)
         )
 
-    # Arrow hands NaN back as null.
-    paths = F.posexplode_outer(fill("ids", "cells")).alias("position", "departure")
-    return without_nulls(countries.select("country_name", "ids", paths), "departure").selectExpr(
-        "country_name",
-        f"int(position div {len(YEARS)}) AS metric_id",
-        f"{YEARS[0]} + position % {len(YEARS)} AS yr",
-        "departure",
-        "array_contains(ids, metric_id) AS is_anchored",
+    return countries.select("country_name", smooth("cells", "fits").alias("factors"))
+
+
+def _paths(countries: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The model's ``path`` for every country and metric. Each lane of countries gets all metrics."""
+
+    @F.pandas_udf("array<double>")
+    def predict(factors: pd.Series, fits: pd.Series) -> pd.Series:
+        factors, fits = np.stack(factors).reshape(len(fits), len(YEARS), -1), np.stack(fits)
+        return pd.Series(list(np.einsum("nyf,nf->ny", factors, fits[:, :-2]) + fits[:, [-2]]))
+
+    lanes = shuffle_partitions(countries.sparkSession)
+    countries = countries.withColumn("lane", F.pmod(F.hash("country_name"), F.lit(lanes)))
+    metrics = metrics.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    pairs = spread_out(countries, "lane").join(metrics, "lane")
+    return pairs.withColumn("path", predict("factors", "fit")).drop("factors", "fit")
+
+
+def _estimates(paths: DataFrame, series: DataFrame) -> DataFrame:
+    """The years outside each series' reported range, with the path moved to meet its ends."""
+    known = "transform(cells, (cell, step) -> if(cell IS NULL, NULL, struct(step AS step, cell AS cell)))"
+    ends = series.selectExpr(*INDICATOR_SERIES, f"array_min({known}) AS head", f"array_max({known}) AS tail")
+    years = paths.join(ends, list(INDICATOR_SERIES), "left").select(
+        "*", F.posexplode_outer("path").alias("step", "modeled")
+    )
+    offset = "if(step < head.step, head.cell - path[head.step], tail.cell - path[tail.step])"
+    departure = F.expr(f"modeled + coalesce({offset}, 0)")
+    return years.where("(step BETWEEN head.step AND tail.step) IS NOT TRUE").select(
+        *INDICATOR_SERIES,
+        (F.col("step") + YEARS[0]).alias("yr"),
+        _in_own_units(departure, F.col("step")).alias("statistic"),
+        F.when(F.isnull("head"), "estimated").otherwise("extended").alias("source"),
+        "reporting_countries",
     )

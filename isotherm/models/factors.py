@@ -1,10 +1,11 @@
 """The arithmetic of factor analysis with missing values, for one country at a time. NumPy only.
 
 A standardized cell is modeled as ``loadings[metric] . factors[year] + levels[metric]`` plus noise.
-A country is given as the ``ids`` of the metrics it reports and their ``cells``, one row per year
-and one column per id, NaN where there is no value.
+A country is given as the model of the metrics that it reports and their ``cells``, one row per year
+and one column per metric, NaN where there is no value.
 """
 
+from math import isqrt
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -16,6 +17,49 @@ MIN_NOISE = 0.02
 # The usual change of a factor from one year to the next, in standard deviations.
 YEARLY_DRIFT = 0.05
 
+# The shrinkage depends on the noise that it leaves. A few alternations settle both.
+_NOISE_UPDATES = 5
+
+
+class Basis(NamedTuple):
+    """The mean of the factors over all countries, and the Cholesky root of their covariance.
+
+    Standardizing the factors after each pass makes EM converge in a few (Liu et al., "Parameter
+    expansion to accelerate EM", 1998).
+    """
+
+    mean: np.ndarray
+    spread: np.ndarray
+
+    @classmethod
+    def standard(cls, rank: int) -> Self:
+        """The basis that changes nothing."""
+        return cls(np.zeros(rank), np.eye(rank))
+
+    @classmethod
+    def of_moments(cls, moments: np.ndarray) -> Self:
+        """The basis that the summed moments of all metrics show."""
+        products = moments[:-1, :-1] / moments[-2, -2]
+        mean = products[-1, :-1]
+        return cls(mean, np.linalg.cholesky(products[:-1, :-1] - np.outer(mean, mean)))
+
+    def restore(self, factors: np.ndarray) -> np.ndarray:
+        """Standardized factors, one row per year, in the terms of the stored fits."""
+        return factors @ self.spread.T + self.mean
+
+
+def refit(moments: np.ndarray) -> np.ndarray:
+    """Each metric's loadings, level and noise, from its flat moments: the maximization step of EM."""
+    moments = moments.reshape(len(moments), isqrt(moments.shape[1]), -1)
+    inputs, targets, squares = moments[:, :-1, :-1], moments[:, -1, :-1], moments[:, -1, -1]
+    noise = np.ones(len(moments))
+    for _ in range(_NOISE_UPDATES):
+        ridge = SHRINKAGE * noise[:, None, None] * np.eye(targets.shape[1])
+        weights = np.linalg.solve(inputs + ridge, targets[..., None])[..., 0]
+        residuals = squares + np.vecdot(weights, np.matvec(inputs, weights) - 2 * targets)
+        noise = np.maximum(residuals / inputs[:, -1, -1], MIN_NOISE)
+    return np.c_[weights, noise]
+
 
 class FactorModel(NamedTuple):
     """Per metric: its loadings on the factors, its level and the variance of its noise."""
@@ -25,62 +69,32 @@ class FactorModel(NamedTuple):
     noise: np.ndarray
 
     @classmethod
-    def initial(cls, metric_count: int, rank: int) -> Self:
-        """A repeatable random start."""
-        loadings = np.random.default_rng(0).normal(scale=0.3, size=(metric_count, rank))
-        return cls(loadings, np.zeros(metric_count), np.ones(metric_count))
-
-    def empty_moments(self) -> np.ndarray:
-        """Per metric, a matrix for the sums of products of its (factors, 1, cell) vectors."""
-        metric_count, rank = self.loadings.shape
-        return np.zeros((metric_count, rank + 2, rank + 2))
-
-    def add_moments(self, moments: np.ndarray, ids: np.ndarray, cells: np.ndarray) -> None:
-        """Add one country's expected products: the expectation step of EM."""
-        precision, evidence = self._evidence(ids, cells)
+    def of_fits(cls, fits: np.ndarray, basis: Basis) -> Self:
+        """The model in standardized factors, from the rows of ``refit`` laid end to end."""
+        fits = fits.reshape(-1, len(basis.mean) + 2)
+        loadings = fits[:, :-2]
+        return cls(loadings @ basis.spread, fits[:, -2] + loadings @ basis.mean, fits[:, -1])
+
+    def moments(self, cells: np.ndarray) -> np.ndarray:
+        """Per metric, the expected products of (factors, 1, cell): the expectation step of EM."""
+        precision, evidence = self._evidence(cells)
         covariance = np.linalg.inv(precision + np.eye(evidence.shape[1]))
         inputs = np.c_[np.einsum("yij,yj->yi", covariance, evidence), np.ones(len(cells))]
         products = inputs[:, :, None] * inputs[:, None, :]
         products[:, :-1, :-1] += covariance
-        moments[ids, :-1, :-1] += np.tensordot(~np.isnan(cells.T), products, axes=1)
-        moments[ids, -1, :-1] += np.nan_to_num(cells.T) @ inputs
-        moments[ids, -1, -1] += np.nansum(cells**2, axis=0)
-
-    def refitted(self, moments: np.ndarray) -> Self:
-        """The model that fits the moments of all countries: the maximization step of EM."""
-        inputs, targets, squares = moments[:, :-1, :-1], moments[:, -1, :-1], moments[:, -1, -1]
-        ridge = SHRINKAGE * self.noise[:, None, None] * np.eye(targets.shape[1])
-        weights = np.linalg.solve(inputs + ridge, targets[..., None])[..., 0]
-        noise = (squares - (weights * targets).sum(axis=1)) / inputs[:, -1, -1]
-        # Standardizing the factors again makes EM converge in a few passes (Liu et al.,
-        # "Parameter expansion to accelerate EM", 1998).
-        overall = inputs.sum(axis=0) / inputs[:, -1, -1].sum()
-        mean, loadings = overall[-1, :-1], weights[:, :-1]
-        spread = np.linalg.cholesky(overall[:-1, :-1] - np.outer(mean, mean))
-        levels = weights[:, -1] + loadings @ mean
-        return type(self)(loadings @ spread, levels, np.maximum(noise, MIN_NOISE))
-
-    def fill(self, ids: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """Per year and metric of the model, an estimate; NaN within a series' reported range.
-
-        Before and after that range, the predicted path is moved to meet the series' end.
-        """
-        paths = self.predict(ids, cells)
-        for metric, series in zip(ids, cells.T, strict=True):
-            path = paths[:, metric]
-            first, last = np.flatnonzero(~np.isnan(series))[[0, -1]]
-            path[:first] += series[first] - path[first]
-            path[last + 1 :] += series[last] - path[last]
-            path[first : last + 1] = np.nan
-        return paths
-
-    def predict(self, ids: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """The country's value for every year and every metric of the model.
+        moments = np.zeros((cells.shape[1], inputs.shape[1] + 1, inputs.shape[1] + 1))
+        moments[:, :-1, :-1] = np.tensordot(~np.isnan(cells.T), products, axes=1)
+        moments[:, -1, :-1] = np.nan_to_num(cells.T) @ inputs
+        moments[:, -1, -1] = np.nansum(cells**2, axis=0)
+        return moments
+
+    def factors(self, cells: np.ndarray) -> np.ndarray:
+        """The country's factors for every year.
 
         Its factors follow a slow random walk, so that a year with few reports borrows from the
         others. One sweep forwards and one backwards solve for all years.
         """
-        precision, evidence = self._evidence(ids, cells)
+        precision, evidence = self._evidence(cells)
         years, rank = evidence.shape
         precision += np.eye(rank) / years
         link = np.eye(rank) / YEARLY_DRIFT**2
@@ -92,12 +106,11 @@ class FactorModel(NamedTuple):
         for year in reversed(range(years - 1)):
             pulled = evidence[year] + link @ factors[-1]
             factors.append(np.linalg.solve(precision[year] + link, pulled))
-        return np.array(factors[::-1]) @ self.loadings.T + self.levels
+        return np.array(factors[::-1])
 
-    def _evidence(self, ids: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _evidence(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per year, both sides of the normal equations that its cells give for the factors."""
-        loadings = self.loadings[ids]
-        weighted = loadings / self.noise[ids, None]
-        products = weighted[:, :, None] * loadings[:, None, :]
+        weighted = self.loadings / self.noise[:, None]
+        products = weighted[:, :, None] * self.loadings[:, None, :]
         precision = np.tensordot(~np.isnan(cells), products, axes=1)
-        return precision, np.nan_to_num(cells - self.levels[ids]) @ weighted
+        return precision, np.nan_to_num(cells - self.levels) @ weighted

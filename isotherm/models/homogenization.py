@@ -9,101 +9,130 @@ from isotherm.models import change_points
 from isotherm.operators.grouping import last_per_key
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.neighbours import TARGET_POSITION, nearest_positions
-from isotherm.operators.rows import without_nulls
+from isotherm.operators.rows import spread_out, without_nulls
 from isotherm.operators.series import MONTH_COLUMNS, pack_years, usable_readings
 from isotherm.operators.sites import POSITION, SITE, with_position
 from isotherm.plans.layers import open_dataset
 from isotherm.schemas import CITY_SERIES
-from isotherm.session import ship_with_tasks
-from isotherm.sources.scratch import materialize
+from isotherm.shipping import ship_library
+from isotherm.sources.scratch import Stages, materialize
 
-_SERIES = list(CITY_SERIES)
+# A series covers a decade if it has this share of the months that the fullest one has then.
+COVERAGE = 0.8
+
+# A neighbour is consulted for so many years around the decades for which it was chosen.
+_MARGIN_YEARS = change_points.WINDOW // 12
 _JUMPS = "array<struct<month:int,shift:double,score:double,witnesses:int>>"
+_SEARCH = ["decade", "strict"]
 
 
-def homogenize_city_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def homogenize_city_series(spark: SparkSession, data_dir: str, *, max_passes: int = 10) -> DataFrame:
     """Correct each city's monthly series for artificial jumps, so that trends show climate alone.
 
     Months before a jump are moved to the level after it, which leaves the latest readings as they
-    were measured. Every series and month is returned; ``adjustment`` is zero where nothing was
-    found or a series has too few neighbours to tell.
+    were measured. Every series and month is returned. ``witnesses`` counts the neighbours that could
+    have shown a jump into that month. Where it is 0 the month is untested, not clean: that is so in
+    a series' first and last year, and for one without valid coordinates. ``is_settled`` is false if
+    the series' neighbours were still changing after ``max_passes``.
     """
-    series = find_series_jumps(open_dataset(spark, data_dir).table("staging.city"))
-    readings = series.select("*", F.posexplode("temperatures").alias("position", "temperature"))
-    months = without_nulls(readings, "temperature").selectExpr(
-        *_SERIES, "years[int(position / 12)] * 12 + position % 12 AS month", "temperature", "jumps"
+    city = open_dataset(spark, data_dir).table("staging.city")
+    series = find_series_jumps(city, max_passes=max_passes)
+    cells = F.posexplode(F.flatten("years.months")).alias("position", "temperature")
+    months = without_nulls(series.select("*", cells), "temperature").withColumn(
+        "month", F.expr("years[int(position / 12)].yr * 12 + position % 12")
     )
     later_shifts = "aggregate(jumps, 0D, (total, j) -> total + if(j.month > month, j.shift, 0D))"
     return months.withColumn("adjustment", F.expr(f"coalesce({later_shifts}, 0D)")).select(
-        *_SERIES,
+        "series.*",
         month_start(F.col("month")).alias("dt"),
         "temperature",
         "adjustment",
         (F.col("temperature") + F.col("adjustment")).alias("homogenized_temp"),
+        F.expr("coalesce(witnesses[position], 0) AS witnesses"),
+        "is_settled",
     )
 
 
-def city_series_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_series_jumps(spark: SparkSession, data_dir: str, *, max_passes: int = 10) -> DataFrame:
     """List the artificial jumps in the city series, to be checked against station histories.
 
     ``dt`` is the first month at the new level and ``shift`` its height above the old one.
     """
-    series = find_series_jumps(open_dataset(spark, data_dir).table("staging.city"))
-    return series.select(*_SERIES, F.inline("jumps")).select(
-        *_SERIES, month_start(F.col("month")).alias("dt"), "shift", "score", "witnesses"
-    )
+    city = open_dataset(spark, data_dir).table("staging.city")
+    jumps = find_series_jumps(city, max_passes=max_passes).select("series", "is_settled", F.inline("jumps"))
+    first_month = month_start(F.col("month")).alias("dt")
+    return jumps.select("series.*", first_month, "shift", "score", "witnesses", "is_settled")
 
 
-def find_series_jumps(city: DataFrame, *, neighbours: int = 8, max_passes: int = 4) -> DataFrame:
-    """One row per city series: its ``years``, twelve ``temperatures`` for each, and ``jumps``.
+def find_series_jumps(city: DataFrame, *, neighbours: int = 6, max_passes: int = 10) -> DataFrame:
+    """One row per city ``series``: its ``years``, ``jumps``, ``witnesses`` and ``is_settled``.
 
     A pass tests each raw series against its neighbours as corrected so far. Only the series whose
-    neighbours gained or lost a jump are tested again, until none does or ``max_passes`` are done.
-    A test needs one series and its few neighbours, so a country is never gathered in one place.
+    neighbours gained or lost a jump in the years they share are tested again, until none does. A
+    test needs one series and its few neighbours, so a region is never gathered in one place.
     """
     year = F.struct("yr", F.array(*MONTH_COLUMNS).alias("months"))
-    series = materialize(
-        pack_years(city)
-        .groupBy(*_SERIES)
-        .agg(F.sort_array(F.collect_list(year)).alias("packed"))
-        .selectExpr(*_SERIES, "packed.yr AS years", "flatten(packed.months) AS temperatures")
+    years = pack_years(city).groupBy(F.struct(*CITY_SERIES).alias("series"))
+    series = materialize(years.agg(F.sort_array(F.collect_list(year)).alias("years")))
+    nothing = f"CAST(NULL AS {_JUMPS}) AS jumps", "CAST(NULL AS array<int>) AS witnesses"
+    with Stages(city.sparkSession) as stages:
+        links = due = stages.store(_neighbour_links(_decades(city, series), neighbours))
+        found = series.selectExpr("series", *nothing).limit(0)
+        for _ in range(max_passes):
+            tested = stages.store(_test(series, due, found))
+            due = stages.store(links.join(_affected(links, tested, found), "series", "left_semi"))
+            found = found.join(tested, "series", "left_anti").union(tested)
+            if due.isEmpty():
+                break
+        unsettled = due.select("series", F.lit(False).alias("is_settled")).distinct()
+        found = materialize(found.join(unsettled, "series", "full"))
+    return series.join(found, "series", "left").fillna({"is_settled": True})
+
+
+def _decades(city: DataFrame, series: DataFrame) -> DataFrame:
+    """The ``months`` of each series per ``decade``, if it has a position and is long enough to test.
+
+    A series lies at its most frequent valid coordinates.
+    """
+    sites = with_position(usable_readings(city).groupBy(*SITE).count())
+    sites = sites.select(F.struct(*CITY_SERIES).alias("series"), "count", *POSITION)
+    length = F.size(F.array_compact(F.flatten("years.months")))
+    return materialize(
+        series.where(length >= 2 * change_points.MIN_OVERLAP)
+        .join(last_per_key(sites, ["series"], ["count"]), "series")
+        .select("series", *POSITION, F.inline("years"))
+        .groupBy("series", *POSITION, F.expr("yr - pmod(yr, 10) AS decade"))
+        .agg(F.sum(F.size(F.array_compact("months"))).alias("months"))
     )
-    links = materialize(_neighbour_links(city, series, neighbours))
-
-    found = series.select(*_SERIES, F.lit(None).cast(_JUMPS).alias("jumps")).limit(0)
-    due = links
-    for _ in range(max_passes):
-        tested = materialize(_test(series, due, found))
-        changed = _changed(tested, found).toDF("neighbour", "country")
-        found = found.join(tested, _SERIES, "left_anti").union(tested.where("size(jumps) > 0"))
-        affected = lookup_join(links, changed, ["neighbour", "country"], "left_semi")
-        if affected.isEmpty():
-            break
-        due = links.join(affected, _SERIES, "left_semi")
-    return series.join(found, _SERIES, "left")
 
 
-def _neighbour_links(city: DataFrame, series: DataFrame, count: int) -> DataFrame:
-    """Link each series that is long enough to test to the nearest such series of its country.
+def _neighbour_links(decades: DataFrame, count: int) -> DataFrame:
+    """Link each ``series`` to every ``neighbour`` that it needs from ``first_yr`` to ``last_yr``.
 
-    A series lies at its most frequent valid coordinates. At equal distance, longer ones go first.
+    In each of its decades these are the nearest series, of any country, that have data then, and
+    also the nearest that cover the decade. So short records nearby cannot crowd out the long ones.
     """
-    sites = with_position(usable_readings(city).groupBy(*SITE).count())
-    lengths = series.select(*_SERIES, F.size(F.array_compact("temperatures")).alias("length"))
-    located = materialize(
-        last_per_key(sites.select(*_SERIES, "count", *POSITION), _SERIES, ["count"])
-        .join(lengths.where(F.col("length") >= 2 * change_points.MIN_OVERLAP), _SERIES)
-        .select("city", "country", *POSITION, "length")
+    fullest = decades.groupBy("decade").agg(F.max("months").alias("fullest"))
+    searches = decades.withColumn("strict", F.explode(F.lit([False, True])))
+    eligible = searches.join(F.broadcast(fullest), "decade").where(
+        f"NOT strict OR months >= {COVERAGE} * fullest"
     )
-    preference = [F.desc("length"), "neighbour"]
-    spot = ["country", *TARGET_POSITION]
+    preference, spot = [F.desc("months"), "neighbour"], [*_SEARCH, *TARGET_POSITION]
+    candidates = eligible.select(*_SEARCH, *POSITION, "series", "months")
     # Of the series that share a spot, only the first few can be among anyone's nearest.
-    candidates = _first(located.toDF("neighbour", *spot, "length"), spot, preference, count + 1)
-    nearby = nearest_positions(located, located, neighbours=count + 1, within=["country"])
+    candidates = _first(candidates.toDF(*spot, "neighbour", "months"), spot, preference, count + 1)
+    nearby = nearest_positions(searches, eligible, neighbours=count + 1, within=_SEARCH)
     offers = lookup_join(nearby, candidates, spot)
-    pairs = lookup_join(located.drop("length"), offers, ["country", *POSITION])
-    nearest = _first(pairs.where("city <> neighbour"), _SERIES, ["distance_km", *preference], count)
-    return nearest.select(*_SERIES, "neighbour")
+    pairs = lookup_join(searches.drop("months"), offers, [*_SEARCH, *POSITION])
+    pairs = pairs.where("series <> neighbour")
+    return (
+        _first(pairs, ["series", *_SEARCH], ["distance_km", *preference], count)
+        .groupBy("series", "neighbour")
+        .agg(
+            (F.min("decade") - _MARGIN_YEARS).alias("first_yr"),
+            (F.max("decade") + 9 + _MARGIN_YEARS).alias("last_yr"),
+        )
+    )
 
 
 def _first(rows: DataFrame, group: list[str], order: list[Column | str], count: int) -> DataFrame:
@@ -113,25 +142,42 @@ def _first(rows: DataFrame, group: list[str], order: list[Column | str], count:
 
 
 def _test(series: DataFrame, links: DataFrame, found: DataFrame) -> DataFrame:
-    """Test the series that have links against their neighbours, corrected for the jumps found."""
-    ship_with_tasks(change_points)
+    """Test the series that have links against their neighbours, corrected for the jumps found.
+
+    A neighbour sends only the years for which it is needed, in single precision.
+    """
+    ship_library(series.sparkSession)
 
-    @F.pandas_udf(_JUMPS)
-    def find_jumps(own: pd.DataFrame, others: pd.Series) -> pd.Series:
-        return pd.Series(map(change_points.find_jumps, own.to_dict("records"), others))
+    @F.pandas_udf(f"jumps {_JUMPS}, witnesses array<int>")
+    def find_jumps(own: pd.DataFrame, others: pd.Series) -> pd.DataFrame:
+        results = map(change_points.find_jumps, own.to_dict("records"), others)
+        return pd.DataFrame(results, columns=["jumps", "witnesses"])
 
-    neighbours = series.join(found, _SERIES, "left").withColumnRenamed("city", "neighbour")
+    def flat(kind: str) -> list[Column]:
+        temperatures = F.flatten("years.months").cast(f"array<{kind}>")
+        return [F.col("years.yr").alias("years"), temperatures.alias("temperatures")]
+
+    corrected = series.join(found.select("series", "jumps"), "series", "left")
     others = (
-        lookup_join(links, neighbours, ["neighbour", "country"])
-        .groupBy(*_SERIES)
-        .agg(F.collect_list(F.struct("years", "temperatures", "jumps")).alias("others"))
+        lookup_join(links, corrected.withColumnRenamed("series", "neighbour"), ["neighbour"])
+        .withColumn("years", F.expr("filter(years, y -> y.yr BETWEEN first_yr AND last_yr)"))
+        .select("series", F.struct(*flat("float"), "jumps").alias("other"))
+        .transform(spread_out, "series")
+        .groupBy("series")
+        .agg(F.collect_list("other").alias("others"))
     )
-    jumps = find_jumps(F.struct("years", "temperatures"), "others")
-    return series.join(others, _SERIES).select(*_SERIES, jumps.alias("jumps"))
+    result = find_jumps(F.struct(*flat("double")), "others").alias("result")
+    return others.join(series, "series").select("series", result).select("series", "result.*")
 
 
-def _changed(tested: DataFrame, found: DataFrame) -> DataFrame:
-    """The tested series that have more or fewer jumps than were found before."""
-    before = found.select(*_SERIES, F.size("jumps").alias("before"))
-    compared = tested.join(before, _SERIES, "left")
-    return compared.where("size(jumps) <> coalesce(before, 0)").select(*_SERIES)
+def _affected(links: DataFrame, tested: DataFrame, found: DataFrame) -> DataFrame:
+    """The series with a neighbour that has just gained or lost a jump in the years it is used for."""
+    compared = tested.selectExpr("series AS neighbour", "jumps.month AS now").join(
+        found.selectExpr("series AS neighbour", "jumps.month AS before"), "neighbour", "left"
+    )
+    now, before = (
+        f"size(filter(coalesce({months}, array()), m -> m div 12 BETWEEN first_yr AND last_yr))"
+        for months in ("now", "before")
+    )
+    changed = compared.where("size(now) <> size(coalesce(before, array()))")
+    return lookup_join(links, changed, ["neighbour"]).where(f"{now} <> {before}").select("series")

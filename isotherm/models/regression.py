@@ -2,9 +2,10 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.functions.numbers import clamp
 from isotherm.operators.country_years import COUNTRY_YEAR, measures_with_temperature
 from isotherm.plans.layers import open_dataset
 from isotherm.sources.scratch import materialize
@@ -13,7 +14,9 @@ LABEL = "life_expectancy"
 INDICATOR_FEATURES = ("fertility", "infant_mortality", "urban_share")
 
 # Too small to bias the fit, but enough to solve it when features are collinear or rows few.
-_RIDGE = 1e-9
+_RIDGE = 1e-12
+# Scaled training values lie between -1 and 1. Later ones are cut off here, to keep sums finite.
+_FAR_OUT = 1e150
 
 
 def life_expectancy_model(
@@ -23,17 +26,24 @@ def life_expectancy_model(
 
     The features are fertility, infant mortality, the urban share and the year's temperature. The
     normal equations take one pass over the examples. Without training examples there are no rows.
+    Each column is first divided by its largest training magnitude, so that no square overflows.
     """
     data = open_dataset(spark, data_dir)
     indicators, country = data.table("staging.indicators"), data.table("modeled.country")
     examples = measures_with_temperature(indicators, country, [LABEL, *INDICATOR_FEATURES])
-    assembler = VectorAssembler(inputCols=[*INDICATOR_FEATURES, "avg_temp"], outputCol="features")
-    examples = assembler.transform(materialize(examples))
-    training = examples.where(F.col("yr") <= last_training_year)
-    if training.isEmpty():
-        return training.select(*COUNTRY_YEAR, LABEL, F.col(LABEL).alias("predicted"))
-    regression = LinearRegression(
-        labelCol=LABEL, predictionCol="predicted", solver="normal", regParam=_RIDGE
-    )
-    later = examples.where(F.col("yr") > last_training_year)
-    return regression.fit(training).transform(later).select(*COUNTRY_YEAR, LABEL, "predicted")
+    examples, features = materialize(examples), [*INDICATOR_FEATURES, "avg_temp"]
+    is_training = F.col("yr") <= last_training_year
+    magnitudes = [F.max(F.abs(clamp(F.col(name)))).alias(name) for name in (LABEL, *features)]
+    units = examples.where(is_training).agg(*magnitudes).first()
+    if units[LABEL] is None:
+        return examples.limit(0).select(*COUNTRY_YEAR, LABEL, F.col(LABEL).alias("predicted"))
+
+    def scaled(name: str) -> Column:
+        return clamp(F.col(name) / (units[name] or 1.0), _FAR_OUT)
+
+    examples = examples.withColumns({"target": scaled(LABEL), **{n: scaled(n) for n in features}})
+    examples = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+    regression = LinearRegression(labelCol="target", solver="normal", regParam=_RIDGE)
+    later = regression.fit(examples.where(is_training)).transform(examples.where(~is_training))
+    predicted = clamp(F.col("prediction") * units[LABEL]).alias("predicted")
+    return later.select(*COUNTRY_YEAR, LABEL, predicted)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.sources.scratch import materialize
+from isotherm.sources.scratch import Stages, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,13 +16,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph by a constant factor, so even a long chain takes only a logarithmic number of passes
     (Bögeholz et al., "In-database connected component analysis", 2020).
     """
-    edges = materialize(edges.where("a <> b"))
     merges = []
-    while not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+    with Stages(edges.sparkSession) as stages:
+        remaining = stages.store(edges.where("a <> b"))
+        while not remaining.isEmpty():
+            merges.append(materialize(_merge_targets(remaining, seed=len(merges))))
+            remaining = stages.replace(remaining, _contract(remaining, merges[-1]))
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = merges.pop() if merges else edges.toDF("node", "component").limit(0)
     while merges:
         labels = _follow(merges.pop(), labels)
     return labels

@@ -6,6 +6,9 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from isotherm.session import shuffle_partitions
 
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
@@ -22,9 +25,18 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(*rows.columns, passed_on)
 
 
-def spread_out(rows: DataFrame, key: Column | str) -> DataFrame:
-    """Partition rows over all cores. Spark would merge them, not knowing that each becomes many."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Select the columns of a declared schema, in its order and with its types."""
+    return rows.selectExpr(
+        *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    )
+
+
+def spread_out(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Partition rows as widely as a shuffle. Spark would merge them, not knowing each is costly."""
+    spark = rows.sparkSession
+    width = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartition(width, *key)
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:
