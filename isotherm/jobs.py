@@ -6,9 +6,18 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from isotherm.models import clustering, completion, forecasting, homogenization, regression
+from isotherm.models import (
+    clustering,
+    completion,
+    fixed_effects,
+    forecasting,
+    homogenization,
+    infilling,
+    regression,
+)
 from isotherm.plans import (
     audits,
+    builds,
     climate,
     comparisons,
     curation,
@@ -19,6 +28,7 @@ from isotherm.plans import (
     indicators,
     ingest,
     modeling,
+    places,
     quality,
     revisions,
 )
@@ -27,12 +37,13 @@ from isotherm.streaming import feed, loading
 Job = Callable[..., DataFrame]
 
 JOB_GROUPS = {
-    "Loading and building": (ingest, modeling, curation, revisions),
+    "Loading and building": (ingest, modeling, curation, builds, places, revisions),
     "Audits and data quality": (audits, quality),
     "Reports": (exploration, comparisons, extremes, dashboards),
     "Analyses": (indicators, climate, geography),
     "Streams": (loading, feed),
-    "Models": (clustering, regression, forecasting, homogenization, completion),
+    "Models": (clustering, regression, fixed_effects, forecasting),
+    "Repairs by model": (homogenization, infilling, completion),
 }
 
 

@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.rows import computed_once, labeled, stack
@@ -21,13 +21,18 @@ class ForeignKey(NamedTuple):
     parent: str
 
 
-def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: ``row_count``, ``key_count`` and ``repeated_keys``. Null is a key value."""
-    per_key = rows.groupBy(*key).count()
+def key_counts(rows: DataFrame, key: Sequence[str], **conditions: Column) -> DataFrame:
+    """One row: ``row_count``, ``key_count`` and ``repeated_keys``. Null is a key value.
+
+    The same scan also counts the rows that meet each of the named conditions.
+    """
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    per_key = rows.groupBy(*key).agg(F.count("*").alias("count"), *counts)
     return per_key.selectExpr(
         "coalesce(sum(count), 0) AS row_count",
         "count(*) AS key_count",
         "count_if(count > 1) AS repeated_keys",
+        *[f"coalesce(sum({name}), 0) AS {name}" for name in conditions],
     )
 
 

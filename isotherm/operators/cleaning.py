@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.dates import date_literal
@@ -40,9 +40,9 @@ def after_cutoff(readings: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     return readings.where(F.col("dt") > date_literal(cutoff))
 
 
-def one_per_city_month(city: DataFrame) -> DataFrame:
+def one_per_city_month(city: DataFrame, **totals: Column) -> DataFrame:
     """Keep one whole row per month and city name, so namesakes in two countries collapse."""
-    return first_per_key(city, CITY_KEY, SURVIVOR_ORDER)
+    return first_per_key(city, CITY_KEY, SURVIVOR_ORDER, **totals)
 
 
 def major_city_months(major_city: DataFrame) -> DataFrame:

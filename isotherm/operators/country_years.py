@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.dates import in_years
 from isotherm.metrics import MEASURE_CODES
-from isotherm.operators.reshape import unpivot_years
+from isotherm.operators.joins import lookup_join
+from isotherm.operators.reshape import one_row_per_series, unpivot_years, yearly_cells
 from isotherm.operators.rows import without_nulls
 from isotherm.schemas import TEMPERATURE, YEARS
 
@@ -48,3 +49,22 @@ def measures_with_temperature(
     """The countries and years that have all the named measures and an ``avg_temp``."""
     complete = without_nulls(yearly_measures(indicators, measures), *measures)
     return complete.join(yearly_temperatures(country).drop("month_count"), COUNTRY_YEAR)
+
+
+def series_with_temperature(indicators: DataFrame, country: DataFrame) -> DataFrame:
+    """Per ``country`` and ``metric_code``: arrays of ``statistic`` and ``avg_temp``, year by year.
+
+    Only years with all twelve months have a temperature, as a partial year's mostly shows its season.
+    """
+    temperatures = f"transform(sequence({YEARS[0]}, {YEARS[-1]}), yr -> by_year[yr]) AS avg_temp"
+    climate = (
+        yearly_temperatures(country)
+        .where(F.col("month_count") == 12)
+        .groupBy("country")
+        .agg(F.map_from_entries(F.collect_list(F.struct("yr", "avg_temp"))).alias("by_year"))
+        .selectExpr("country", temperatures)
+    )
+    series = one_row_per_series(indicators).select(
+        F.col("country_name").alias("country"), "metric_code", yearly_cells().alias("statistic")
+    )
+    return lookup_join(series, climate, ["country"])

@@ -10,13 +10,18 @@ from isotherm.sources.scratch import materialize
 
 # A group is shuffled in up to 2**10 separate ranges of its keys' hashes.
 _TICKET_BAND_BITS = 10
-# Enough sampled rows to make it practically certain that a key of many pages is noticed.
-_SAMPLED_PER_PAGE = 20
+# Enough sampled rows to make it practically certain that a key far over a limit is noticed.
+_SAMPLED_AT_LIMIT = 20
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One whole row per key: the least by ``order`` and then by the other columns, nulls first."""
-    return _pick_per_key(rows, keys, order, F.min)
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
+    """One whole row per key: the least by ``order`` and then by the other columns, nulls first.
+
+    ``totals`` are further aggregates of all the key's rows, which come from the same shuffle.
+    """
+    return _pick_per_key(rows, keys, order, F.min, **totals)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,12 +30,18 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _pick_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[[Column], Column],
+    **totals: Column,
 ) -> DataFrame:
     # As an aggregate, each task sends one row per key into the shuffle.
     others = [column for column in rows.columns if column not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))
-    return picked.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
+    aggregates = {"_row": pick(F.struct(*order, *others)), **totals}
+    picked = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
+    own = [name if name in keys else f"_row.{name}" for name in rows.columns]
+    return picked.select(*own, *totals)
 
 
 def split_by_group_size(
@@ -46,30 +57,16 @@ def split_by_group_size(
     )
 
 
-def gather_records(
-    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], pages: Column
-) -> DataFrame:
-    """Gather each key's distinct rows into ``records``, a sorted list of structs of ``fields``.
-
-    A key is spread evenly over its number of ``pages``, so that no list outgrows a task.
-    """
-    records = F.sort_array(F.collect_list(F.struct(*fields))).alias("records")
-    page = F.pmod(F.xxhash64(*fields), pages).alias("_page")
-    return rows.groupBy(*keys, page).agg(records).drop("_page")
+def sorted_records(fields: Sequence[str]) -> Column:
+    """Gathers all rows of a group into one list of structs, in ascending order with nulls first."""
+    return F.sort_array(F.collect_list(F.struct(*fields)))
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
-    """The keys whose rows fill several ``pages`` of a given size, estimated from a sample."""
-    share = min(_SAMPLED_PER_PAGE / page_size, 1.0)
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys that a sample suggests have more than ``limit`` rows. Fit only to choose a plan."""
+    share = min(_SAMPLED_AT_LIMIT / limit, 1.0)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    pages = F.ceil(F.col("count") / (share * page_size)).alias("pages")
-    return sizes.select(*keys, pages).where("pages > 1")
-
-
-def with_page_counts(rows: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
-    """Add the estimated number of ``pages`` that each row's key would fill."""
-    crowded = materialize(crowded_keys(rows, keys, page_size))
-    return lookup_join(rows, crowded, keys, "left", match_nulls=True).fillna({"pages": 1})
+    return sizes.where(F.col("count") > share * limit).select(*keys)
 
 
 def running_totals(

@@ -51,12 +51,15 @@ def prefilter(
     """Drop rows whose key is not wanted while they are scanned, to spare a later shuffle.
 
     Every row with the key of a ``wanted`` row stays, null counting as a value. Others may stay
-    too, and all do if there are too many wanted rows to broadcast the hashes of their keys.
+    too, and all do if there are too many distinct keys to broadcast their hashes. ``wanted`` is
+    computed once.
     """
     _require_equal_types(rows, wanted, keys)
-    if wanted.count() > max_keys:
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
+    hashes = hashes.limit(max_keys + 1).toArrow()
+    if len(hashes) > max_keys:
         return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    hashes = F.broadcast(rows.sparkSession.createDataFrame(hashes))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 

@@ -22,10 +22,11 @@ MIN_SPREAD = 1.0
 def unit_and_sign_errors(city: DataFrame) -> DataFrame:
     """The distinct implausible readings that become plausible as Fahrenheit or with the other sign.
 
-    ``fault`` names the better of the two explanations, and ``repaired_temp`` is its value.
+    ``fault`` names the better of the two explanations, and ``repaired_temp`` is its value. In a
+    season of under ``MIN_YEARS`` every reading is listed, with the fault ``unexamined``.
     Quartiles describe a season, since unlike a mean they are not moved by the errors themselves.
     """
-    seasons = seasonal_quartiles(pack_years(city), CITY_SERIES).where(F.col("years") >= MIN_YEARS)
+    seasons = seasonal_quartiles(pack_years(city), CITY_SERIES)
     spread = F.greatest(F.col("upper") - F.col("lower"), F.lit(MIN_SPREAD))
 
     def spreads_off(value: Column) -> Column:
@@ -36,11 +37,20 @@ def unit_and_sign_errors(city: DataFrame) -> DataFrame:
     is_fahrenheit = spreads_off(celsius) <= spreads_off(-reading)
     repaired = F.when(is_fahrenheit, celsius).otherwise(-reading)
     fault = F.when(is_fahrenheit, "fahrenheit").otherwise("sign")
+    is_faulty = (spreads_off(reading) > IMPLAUSIBLE_SPREADS) & (
+        spreads_off(repaired) <= PLAUSIBLE_SPREADS
+    )
+    is_examined = F.col("years") >= MIN_YEARS
     return (
         lookup_join(with_season(city), materialize(seasons), CITY_SEASON)
-        .where(spreads_off(reading) > IMPLAUSIBLE_SPREADS)
-        .where(spreads_off(repaired) <= PLAUSIBLE_SPREADS)
-        .select(*CITY_SERIES, "dt", reading, fault.alias("fault"), repaired.alias("repaired_temp"))
+        .where(~is_examined | is_faulty)
+        .select(
+            *CITY_SERIES,
+            "dt",
+            reading,
+            F.when(is_examined, fault).otherwise("unexamined").alias("fault"),
+            F.when(is_examined, repaired).alias("repaired_temp"),
+        )
         .distinct()
     )
 

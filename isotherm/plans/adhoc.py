@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from isotherm.plans.dashboards import VIEWS
-from isotherm.sources.keyed_table import KeyedTable
 from isotherm.sources.live_tables import LIVE_TABLES
 from isotherm.sources.parts import superseded_parts
 from isotherm.sources.warehouse import Warehouse
@@ -15,7 +14,7 @@ def query_warehouse(
     """Answer Spark SQL over the stored tables, and optionally store the result as a table too.
 
     Tables go by their names, such as ``curated.city``, and views by ``dashboards.<view>``. A table
-    that takes changes is a temporary view with an underscore for the dot: ``live_feed_volume``.
+    that a stream keeps is a temporary view with an underscore for the dot: ``live_feed_volume``.
     """
     _publish_everything(warehouse)
     rows = warehouse.spark.sql(query)
@@ -34,7 +33,7 @@ def _publish_everything(warehouse: Warehouse) -> None:
     stored = warehouse.table_names()
     for name in stored:
         if name in layouts:
-            current = KeyedTable(warehouse, layouts[name]).read()
+            current = warehouse.keyed(layouts[name]).read()
             current.createOrReplaceTempView(warehouse.catalog_name(name).replace(".", "_"))
         else:
             warehouse.publish(name)

@@ -8,17 +8,24 @@ is simply run again. With ``from_layer`` it keeps the stored layers below that o
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.metrics import TOPIC_CODES
 from isotherm.operators.rows import labeled, stack
-from isotherm.plans.audits import key_report, reference_report, temperature_references
+from isotherm.plans.build_audits import store_indicator_audit, store_temperature_audit
 from isotherm.plans.curation import store_curated
-from isotherm.plans.layers import LAYERS, TEMPERATURE_TABLES, Dataset
+from isotherm.plans.layers import (
+    LAYERS,
+    TEMPERATURE_TABLES,
+    Dataset,
+    open_dataset,
+    stored_or_derived,
+)
+from isotherm.plans.revisions import CELLS
 from isotherm.schemas import RAW_SCHEMAS, STAGING_SOURCES, WIDE_INDICATORS
 from isotherm.session import run_together
 from isotherm.sources.csv_files import infer_schema, read_csv, read_schema_file
+from isotherm.sources.scratch import materialize
 from isotherm.sources.warehouse import Warehouse
 
 
@@ -34,8 +41,8 @@ def build_temperatures(
 
     The sources are files or folders named ``city_temps.csv``, ``major_city_temps.csv``,
     ``country_temps.csv``, ``state_temps.csv`` and ``globe_temps.csv``. Violations do not stop the
-    build; they are stored in ``audit.<layer>_keys`` and ``audit.<layer>_references``. The result
-    has one row per stored table, with its rows, keys, orphaned dates and major-city flags.
+    build; they are counted in ``audit.<layer>_temperatures``. The result has one row per stored
+    table, with its rows, keys, orphaned dates and major-city flags.
     """
 
     def read(table: str) -> DataFrame:
@@ -47,11 +54,14 @@ def build_temperatures(
     if "staging" in layers:
         warehouse.replace_all({f"staging.{t}": read(t) for t in TEMPERATURE_TABLES["staging"]})
     if "modeled" in layers:
-        _model(warehouse, TEMPERATURE_TABLES["modeled"])
-    _audit(warehouse, ["staging", "modeled"])
+        _model(warehouse, Dataset(warehouse), TEMPERATURE_TABLES["modeled"])
+    countries = _country_names(warehouse.table("modeled.country"))
+    audit = partial(store_temperature_audit, warehouse, countries)
+    run_together(warehouse.spark, [partial(audit, "staging"), partial(audit, "modeled")])
     _curate(warehouse, TEMPERATURE_TABLES["curated"], snapshots)
-    _audit(warehouse, ["curated"])
-    return _summary(warehouse)
+    audit("curated")
+    counts = stack(warehouse.table(f"audit.{layer}_temperatures") for layer in LAYERS)
+    return counts.drop("repeated_keys", "countryless_count")
 
 
 def build_indicators(
@@ -67,18 +77,40 @@ def build_indicators(
 
     Fields are bound by position, because the header's names differ: to the JSON ``schema_file``, or
     else to the usual layout. The result is the four stored long tables, each row with its topic.
+
+    Both layers are audited as in ``audited_indicator_build``. Countries are checked against the
+    temperatures only if the warehouse holds those.
     """
     layers = _layers_from(from_layer)
     if "staging" in layers:
         schema = read_schema_file(warehouse.spark, schema_file) if schema_file else WIDE_INDICATORS
         rows = read_csv(warehouse.spark, source, schema, multiline=multiline)
         warehouse.store("staging.indicators", rows, replace=True)
+    data = Dataset(warehouse)
     if "modeled" in layers:
-        _model(warehouse, TOPIC_CODES)
-    _curate(warehouse, TOPIC_CODES, snapshots)
+        _model(warehouse, data, TOPIC_CODES)
+    temperatures = data.table("curated.country") if warehouse.exists("curated.country") else None
+    _finish_indicators(warehouse, data, temperatures, snapshots)
     return stack(labeled(warehouse.table(f"curated.{name}"), topic=name) for name in TOPIC_CODES)
 
 
+def audited_indicator_build(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the wide and long topic tables, and list by country the rows that fail their audits.
+
+    A row fails ``key`` if another has its country, metric and, in the long layer, year. It fails
+    ``population`` if that topic lacks its country, and ``country`` if the curated temperatures do.
+    No row is dropped for it. Each layer's findings replace ``audit.<layer>_indicator_findings``,
+    and its tables' counts ``audit.<layer>_indicators``.
+    """
+    warehouse = warehouse or Warehouse.temporary(spark)
+    data = open_dataset(spark, data_dir)
+    _model(warehouse, data, TOPIC_CODES)
+    _finish_indicators(warehouse, data, stored_or_derived(warehouse, data_dir, "curated.country"))
+    return stack(warehouse.table(f"audit.{layer}_indicator_findings") for layer in LAYERS[1:])
+
+
 def load_csv(
     source: str,
     warehouse: Warehouse,
@@ -107,8 +139,7 @@ def _layers_from(layer: str) -> tuple[str, ...]:
     return LAYERS[LAYERS.index(layer) :]
 
 
-def _model(warehouse: Warehouse, tables: Iterable[str]) -> None:
-    data = Dataset(warehouse)
+def _model(warehouse: Warehouse, data: Dataset, tables: Iterable[str]) -> None:
     warehouse.replace_all({f"modeled.{name}": data.derive(f"modeled.{name}") for name in tables})
 
 
@@ -117,34 +148,17 @@ def _curate(warehouse: Warehouse, tables: Iterable[str], snapshots: bool) -> Non
     run_together(warehouse.spark, stores)
 
 
-def _audit(warehouse: Warehouse, layers: Iterable[str]) -> None:
-    data = Dataset(warehouse)
-    reports = {}
-    for layer in layers:
-        references = temperature_references(layer, parent_layer="modeled")
-        reports[f"audit.{layer}_keys"] = key_report(data, layer)
-        reports[f"audit.{layer}_references"] = reference_report(data, references)
-    warehouse.replace_all(reports)
-
-
-def _summary(warehouse: Warehouse) -> DataFrame:
-    table = ["layer", "table_name"]
-    keys, references = (
-        stack(warehouse.table(f"audit.{layer}_{report}") for layer in LAYERS)
-        for report in ("keys", "references")
-    )
-    orphans = references.where(F.col("column_name") == "dt").select(*table, "unmatched_count")
-    flags = stack(
-        labeled(
-            warehouse.table(f"{layer}.city").agg(F.count("major_city").alias("major_count")),
-            layer=layer,
-            table_name="city",
-        )
-        for layer in ("modeled", "curated")
-    )
-    return (
-        keys.join(orphans, table, "left")
-        .join(flags, table, "left")
-        .withColumn("orphan_count", F.coalesce("unmatched_count", F.lit(0)))
-        .select(*table, "row_count", "key_count", "orphan_count", "major_count")
-    )
+def _country_names(temperatures: DataFrame) -> DataFrame:
+    return materialize(temperatures.select("country").distinct())
+
+
+def _finish_indicators(
+    warehouse: Warehouse, data: Dataset, temperatures: DataFrame | None, snapshots: bool = False
+) -> None:
+    """Audit the stored topics, turn their years into rows, and audit again."""
+    countries = None if temperatures is None else _country_names(temperatures)
+    store_indicator_audit(warehouse, countries, "modeled")
+    _curate(warehouse, TOPIC_CODES, snapshots)
+    store_indicator_audit(warehouse, countries, "curated")
+    if warehouse.exists(CELLS):
+        warehouse.store(CELLS, data.derive(CELLS), replace=True)

@@ -8,13 +8,15 @@ Unless ``snapshots`` is off, it also writes each stage as JSON Lines to a timest
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.metrics import TOPIC_CODES
 from isotherm.operators import cleaning, reshape
-from isotherm.operators.grouping import gather_records, with_page_counts
+from isotherm.operators.joins import lookup_join
 from isotherm.plans.layers import Dataset, open_dataset
 from isotherm.session import run_together
+from isotherm.sources.scratch import Stages
 from isotherm.sources.snapshots import new_run_folder, write_snapshot
 from isotherm.sources.warehouse import Warehouse
 
@@ -25,21 +27,31 @@ CURATED_SCHEMAS = {
     **dict.fromkeys(TOPIC_CODES, schemas.LONG_INDICATORS),
 }
 
-# In the grouped snapshot, a key with more records than this continues on further lines.
-RECORDS_PER_LINE = 10_000
-
 
 def store_curated(warehouse: Warehouse, table: str, *, snapshots: bool = False) -> DataFrame:
     """Replace one curated table with the rows that follow from its stored modeled table."""
     name = f"curated.{table}"
+    store = partial(warehouse.store, name, schema=CURATED_SCHEMAS[table], replace=True)
     rows = Dataset(warehouse).derive(name)
-    store = partial(warehouse.store, name, rows, schema=CURATED_SCHEMAS[table], replace=True)
     if not snapshots:
-        return store()
-    run = new_run_folder(warehouse, name)
-    stages = _earlier_stages(warehouse.table(f"modeled.{table}"), table)
-    writes = [partial(write_snapshot, records, run, stage) for stage, records in stages.items()]
-    run_together(warehouse.spark, [lambda: write_snapshot(store(), run, "output"), *writes])
+        return store(rows)
+    run, modeled = new_run_folder(warehouse, name), warehouse.table(f"modeled.{table}")
+    with Stages(warehouse.spark) as scratch:
+        stages = {"input": modeled}
+        if table in TOPIC_CODES:
+            stages["year_lists"] = reshape.nest_years(modeled)
+        elif table == "city":
+            filtered = cleaning.after_cutoff(modeled)
+            rows = scratch.store(cleaning.one_per_city_month(filtered, record_count=F.count("*")))
+            sizes = rows.where("record_count > 1").select(*schemas.CITY_KEY, "record_count")
+            stages |= {"filtered": filtered, "grouped": _grouped(filtered, scratch.store(sizes))}
+
+        def store_output() -> None:
+            store(rows)
+            write_snapshot(warehouse.as_built(name), run, "output")
+
+        writes = [partial(write_snapshot, records, run, stage) for stage, records in stages.items()]
+        run_together(warehouse.spark, [store_output, *writes])
     return warehouse.table(name)
 
 
@@ -50,16 +62,10 @@ def trial_curation(table: str, warehouse: Warehouse, *, rows: int = 20) -> DataF
     return store_curated(trial, table, snapshots=True)
 
 
-def _earlier_stages(modeled: DataFrame, table: str) -> dict[str, DataFrame]:
-    if table in TOPIC_CODES:
-        return {"input": modeled, "year_lists": reshape.nest_years(modeled)}
-    if table == "city":
-        filtered = cleaning.after_cutoff(modeled)
-        fields = (*cleaning.SURVIVOR_ORDER, "major_city")
-        paged = with_page_counts(filtered, schemas.CITY_KEY, RECORDS_PER_LINE)
-        grouped = gather_records(paged, schemas.CITY_KEY, fields, paged["pages"])
-        return {"input": modeled, "filtered": filtered, "grouped": grouped}
-    return {"input": modeled}
+def _grouped(records: DataFrame, repeated_keys: DataFrame) -> DataFrame:
+    """Every record with the ``record_count`` of its key: one layout for groups of any size."""
+    sized = lookup_join(records, repeated_keys, schemas.CITY_KEY, "left", match_nulls=True)
+    return sized.fillna({"record_count": 1})
 
 
 def _curate(

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.operators.rows import labeled, stack
-from isotherm.plans.layers import Dataset, open_dataset
+from isotherm.plans.layers import Dataset, open_dataset, provide_tables
+from isotherm.plans.revisions import merge_deliveries, merge_revisions
 from isotherm.session import run_together
+from isotherm.sources.scratch import materialize
 from isotherm.sources.warehouse import Warehouse
 
 
@@ -132,6 +134,17 @@ VIEWS = (
     INDIA_POPULATION,
 )
 
+# The views that corrections can reach, each with the columns of its place and of its main figure.
+FIGURES = (
+    (MAJOR_CITIES, "city", "avg_temp"),
+    (MALE_SURVIVAL, "country", "male_survival_to_65_percent"),
+    (DEATH_RATE, "country", "crude_death_rate"),
+    (INDIA_POPULATION, "country", "total_population"),
+)
+
+# A figure that moves by less than this share of itself, or of 1, has only been rounded otherwise.
+_ROUNDING = 1e-9
+
 
 def publish_views(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
@@ -141,21 +154,43 @@ def publish_views(
     Tables that the warehouse lacks are stored from ``data_dir`` first. The views hold no rows, so
     they follow every later rebuild.
     """
-    data = open_dataset(spark, data_dir)
     warehouse = warehouse or Warehouse.temporary(spark)
-    tables = sorted({table for view in VIEWS for table in view.tables.values()})
-    run_together(spark, [partial(_provide, data, warehouse, table) for table in tables])
+    provide_tables(warehouse, data_dir, [table for view in VIEWS for table in view.tables.values()])
     return stack(
         labeled(view.publish(warehouse).agg(F.count("*").alias("row_count")), view_name=view.name)
         for view in VIEWS
     )
 
 
-def _provide(data: Dataset, warehouse: Warehouse, table: str) -> None:
-    if warehouse.exists(table):
-        warehouse.publish(table)
-    else:
-        warehouse.store(table, data.table(table))
+def refresh_dashboards(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Merge the feed and the revisions into the curated tables, and list the figures that changed.
+
+    Four views are read before and after the merge, and are not published again in between. A figure
+    that appeared has a null ``old_value``, and one that vanished a null ``new_value``. A second run
+    with the same changes lists nothing.
+    """
+    warehouse = warehouse or Warehouse.temporary(spark)
+    views = [view for view, _, _ in FIGURES]
+    provide_tables(warehouse, data_dir, [table for view in views for table in view.tables.values()])
+    for view in views:
+        view.publish(warehouse)
+    before = materialize(_figures(warehouse, "old_value"))
+    merges = [partial(merge, warehouse, data_dir) for merge in (merge_deliveries, merge_revisions)]
+    run_together(spark, merges)
+    both = before.join(_figures(warehouse, "new_value"), ["view_name", "place", "dt"], "full")
+    is_steady = f"abs(new_value - old_value) <= {_ROUNDING} * greatest(1, abs(old_value))"
+    return both.where(f"({is_steady}) IS NOT TRUE")
+
+
+def _figures(warehouse: Warehouse, name: str) -> DataFrame:
+    return stack(
+        warehouse.spark.table(warehouse.catalog_name(f"dashboards.{view.name}")).selectExpr(
+            f"'{view.name}' AS view_name", f"{place} AS place", "dt", f"{figure} AS {name}"
+        )
+        for view, place, figure in FIGURES
+    )
 
 
 def globe_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

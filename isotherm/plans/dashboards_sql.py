@@ -1,27 +1,63 @@
 """DuckDB SQL for the dashboard queries and the sizes of their views."""
 
 from isotherm.plans.layers_sql import cells, curated, in_topic, modeled, union_all
+from isotherm.plans.revisions_sql import UPSERT_CITY_READINGS, revised_topic
 
+# The topic, the figure and the rows of each view that sets an indicator beside the temperature.
+_INDICATOR_VIEWS = {
+    "v_male_survival_to_65_percentage": (
+        "health",
+        "male_survival_to_65_percent",
+        "metric = 'Survival to age 65, male (% of cohort)'",
+    ),
+    "v_crude_death_rate": (
+        "life",
+        "crude_death_rate",
+        "metric = 'Death rate, crude (per 1,000 people)'",
+    ),
+    "v_population_and_temp_india": (
+        "population",
+        "total_population",
+        "metric = 'Population, total' AND country = 'India'",
+    ),
+}
 
-def _beside_temperature(topic: str, column: str, condition: str) -> str:
+
+def _beside_temperature(view: str, revised: bool = False) -> str:
+    topic, column, condition = _INDICATOR_VIEWS[view]
+    rows = revised_topic(topic) if revised else cells(in_topic(topic))
     return f"""
         SELECT country, i.dt, favg(statistic) AS {column}, favg(average_temperature) AS avg_temp
-        FROM {cells(in_topic(topic))} i JOIN {curated("country")} ON country = country_name
+        FROM {rows} i JOIN {curated("country")} ON country = country_name
         WHERE {condition} GROUP BY ALL
     """
 
 
+def _major_cities(city: str) -> str:
+    return f"""
+        SELECT city, dt, average_temperature AS avg_temp,
+               average_temperature_uncertainty AS avg_temp_uncertainty
+        FROM {city} SEMI JOIN major_city_temps USING (dt, city)
+    """
+
+
+def _changes(view: str, before: str, after: str) -> str:
+    return f"""
+        SELECT '{view}' AS view_name, place, dt, old_value, new_value
+        FROM ({before}) a(place, dt, old_value)
+        FULL JOIN ({after}) b(place, dt, new_value) USING (place, dt)
+        WHERE old_value IS NULL OR new_value IS NULL
+           OR abs(new_value - old_value) > 1e-9 * greatest(1, abs(old_value))
+    """
+
+
 GLOBE_EXTREMES = f"""
 SELECT dt, land_average_temperature AS land_temp,
        land_max_temperature AS land_max_temp, land_min_temperature AS land_min_temp
 FROM {modeled("globe")} WHERE land_max_temp IS NOT NULL AND land_min_temp IS NOT NULL
 """
 
-MAJOR_CITY_MEANS = f"""
-SELECT city, dt, average_temperature AS avg_temp,
-       average_temperature_uncertainty AS avg_temp_uncertainty
-FROM {curated("city")} SEMI JOIN major_city_temps USING (dt, city)
-"""
+MAJOR_CITY_MEANS = _major_cities(curated("city"))
 
 MORE_UNCERTAIN_THAN_TEXAS = f"""
 WITH uncertain AS (
@@ -33,14 +69,15 @@ SELECT dt, state, max(average_temperature) AS state_temp, land_average_temperatu
 FROM uncertain JOIN {modeled("globe")} USING (dt) GROUP BY ALL
 """
 
-MALE_SURVIVAL_VS_TEMP = _beside_temperature(
-    "health", "male_survival_to_65_percent", "metric = 'Survival to age 65, male (% of cohort)'"
-)
-DEATH_RATE_VS_TEMP = _beside_temperature(
-    "life", "crude_death_rate", "metric = 'Death rate, crude (per 1,000 people)'"
-)
-INDIA_POPULATION_VS_TEMP = _beside_temperature(
-    "population", "total_population", "metric = 'Population, total' AND country = 'India'"
+MALE_SURVIVAL_VS_TEMP = _beside_temperature("v_male_survival_to_65_percentage")
+DEATH_RATE_VS_TEMP = _beside_temperature("v_crude_death_rate")
+INDIA_POPULATION_VS_TEMP = _beside_temperature("v_population_and_temp_india")
+
+_CORRECTED_MAJOR_CITIES = _major_cities(f"({UPSERT_CITY_READINGS})")
+
+REFRESH_DASHBOARDS = union_all(
+    [_changes("v_major_city_temperature", MAJOR_CITY_MEANS, _CORRECTED_MAJOR_CITIES)]
+    + [_changes(v, _beside_temperature(v), _beside_temperature(v, True)) for v in _INDICATOR_VIEWS]
 )
 
 PUBLISH_VIEWS = union_all(

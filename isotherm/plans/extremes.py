@@ -12,6 +12,7 @@ from isotherm.operators.ranking import Ranking, search_from_extremes, top_pairs
 from isotherm.operators.rows import without_nulls
 from isotherm.plans.layers import Dataset, open_dataset
 from isotherm.schemas import CITY_KEY, COUNTRY_KEY, TEMPERATURE, UNCERTAINTY
+from isotherm.sources.scratch import materialize
 
 REPORT_LENGTH = 12
 
@@ -85,7 +86,8 @@ def coldest_city_months(
 
     def months(is_cold: Column) -> DataFrame:
         city = _temperature(data.curated_cities_where(is_cold), "city_temp", "city", *COUNTRY_KEY)
-        country = prefilter(data.table("curated.country"), readings.where(is_cold), COUNTRY_KEY)
+        city = materialize(city)
+        country = prefilter(data.table("curated.country"), city, COUNTRY_KEY)
         means = country.groupBy(*COUNTRY_KEY).agg(F.avg(TEMPERATURE).alias("country_temp"))
         return lookup_join(city, means, COUNTRY_KEY)
 

@@ -2,21 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.metrics import MEASURE_CODES
 from isotherm.operators import reshape
+from isotherm.operators.correlation import series_pairs, with_correlation
 from isotherm.operators.country_years import (
     COUNTRY_YEAR,
     measures_with_temperature,
+    series_with_temperature,
     yearly_measures,
     yearly_temperatures,
 )
-from isotherm.operators.joins import lookup_join
-from isotherm.operators.rows import without_nulls
 from isotherm.plans.layers import open_dataset
-from isotherm.schemas import LAND_TEMPERATURE, YEARS
+from isotherm.schemas import LAND_TEMPERATURE
+from isotherm.sources.scratch import materialize
 from isotherm.sources.warehouse import Warehouse
 
 PANEL_MEASURES = (
@@ -136,31 +137,36 @@ def indicator_temperature_correlation(
     """Give the Pearson correlation of each indicator series with its country's yearly temperature.
 
     Only years with all twelve months count, as a partial year's mean mostly shows its season. A
-    series needs ``min_years`` of them, and a constant one gives null. The join has one row per
-    series; years become rows only afterwards, inside the task.
+    series needs ``min_years`` of them, and a constant one gives null.
     """
     data = open_dataset(spark, data_dir)
-    temperatures = f"transform(sequence({YEARS[0]}, {YEARS[-1]}), yr -> by_year[yr]) AS avg_temp"
-    climate = (
-        yearly_temperatures(data.table("modeled.country"))
-        .where(F.col("month_count") == 12)
-        .groupBy("country")
-        .agg(F.map_from_entries(F.collect_list(F.struct("yr", "avg_temp"))).alias("by_year"))
-        .selectExpr("country", temperatures)
-    )
-    series = reshape.one_row_per_series(data.table("staging.indicators")).withColumns(
-        {"country": F.col("country_name"), "statistic": reshape.yearly_cells()}
-    )
-    years = lookup_join(series, climate, ["country"]).select(
-        "country", "metric_code", F.inline(F.arrays_zip("statistic", "avg_temp"))
-    )
-    x, y = "statistic", "avg_temp"
-    varies = (F.max(x) - F.min(x) >= _CONSTANT_SPAN) & (F.max(y) - F.min(y) >= _CONSTANT_SPAN)
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    in_range = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
-    return (
-        without_nulls(years, x, y)
-        .groupBy("country", "metric_code")
-        .agg(F.count("*").alias("year_count"), F.when(varies, in_range).alias("correlation"))
-        .where(F.col("year_count") >= min_years)
+    series = series_with_temperature(data.table("staging.indicators"), data.table("modeled.country"))
+    varies = F.least("x_span", "y_span") >= _CONSTANT_SPAN
+    found = with_correlation(series, "statistic", "avg_temp")
+    return _correlations(found, ["country", "metric_code"], varies, min_years)
+
+
+def indicator_pair_correlation(
+    spark: SparkSession, data_dir: str, *, min_years: int = 10, codes: Sequence[str] | None = None
+) -> DataFrame:
+    """Give the Pearson correlation of each two indicators within each country, over common years.
+
+    A pair appears once, the lesser code first, if it has ``min_years``. It gives null if a side is
+    constant to nine digits. ``codes`` narrows the question, as SP.URB.GROW and SP.DYN.CDRT.IN do to
+    whether urban growth and mortality move together.
+    """
+    indicators = open_dataset(spark, data_dir).table("staging.indicators")
+    if codes is not None:
+        indicators = indicators.where(F.col("metric_code").isin(*codes))
+    series = reshape.one_row_per_series(indicators).select(
+        F.col("country_name").alias("country"), "metric_code", reshape.yearly_cells().alias("cells")
     )
+    series = materialize(series.where(F.size(F.array_compact("cells")) >= min_years))
+    varies = F.expr(" AND ".join(f"{n}_span > {_CONSTANT_SPAN} * {n}_magnitude" for n in "xy"))
+    found = with_correlation(series_pairs(series), "cells_a", "cells_b")
+    return _correlations(found, ["country", "metric_code_a", "metric_code_b"], varies, min_years)
+
+
+def _correlations(found: DataFrame, key: list[str], varies: Column, min_years: int) -> DataFrame:
+    correlation = F.when(varies, F.col("correlation")).alias("correlation")
+    return found.where(F.col("year_count") >= min_years).select(*key, "year_count", correlation)

@@ -84,3 +84,16 @@ FROM {_SERIES_VALUES} v JOIN {YEARLY_TEMPERATURES} t ON country = country_name A
 WHERE month_count = 12
 GROUP BY country, metric_code HAVING count(*) >= 10
 """
+
+INDICATOR_PAIR_CORRELATION = f"""
+WITH pairs AS (
+    SELECT country_name AS country, a.metric_code AS metric_code_a, b.metric_code AS metric_code_b,
+           a.statistic AS x, b.statistic AS y
+    FROM {_SERIES_VALUES} a JOIN {_SERIES_VALUES} b USING (country_name, yr)
+    WHERE a.metric_code < b.metric_code
+)
+SELECT country, metric_code_a, metric_code_b, count(*) AS year_count,
+       CASE WHEN max(x) - min(x) > 1e-9 * max(abs(x)) AND max(y) - min(y) > 1e-9 * max(abs(y))
+            THEN corr(x, y) END AS correlation
+FROM pairs GROUP BY country, metric_code_a, metric_code_b HAVING count(*) >= 10
+"""

@@ -1,6 +1,7 @@
 """One way to read the staging, modeled and curated layers, whether they are stored or not."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from isotherm.metrics import TOPIC_CODES
 from isotherm.operators import cleaning, reshape
 from isotherm.operators.joins import prefilter
 from isotherm.schemas import CITY_KEY, STAGING_SOURCES
+from isotherm.session import run_together
 from isotherm.sources.raw import read_raw
 from isotherm.sources.warehouse import TableNotFoundError, Warehouse
 
@@ -60,6 +62,9 @@ class Dataset:
                 return cleaning.after_cutoff(self.table(f"modeled.{table}"))
             case ["curated", topic] if topic in TOPIC_CODES:
                 return reshape.unpivot_years(self.table(f"modeled.{topic}"))
+            case ["curated", "indicator_cells"]:
+                series = reshape.one_row_per_series(self.table("staging.indicators"), "max")
+                return reshape.unpivot_years(series)
         raise TableNotFoundError(f"{name} is not a table of any layer")
 
     def source_rows(self, name: str) -> DataFrame:
@@ -115,3 +120,16 @@ def stored_or_derived(warehouse: Warehouse, data_dir: str, name: str) -> DataFra
     if warehouse.exists(name):
         return warehouse.table(name)
     return open_dataset(warehouse.spark, data_dir).table(name)
+
+
+def provide_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> None:
+    """Put tables into the warehouse's catalog, after storing those it lacks from the data folder."""
+    data = open_dataset(warehouse.spark, data_dir)
+
+    def provide(name: str) -> None:
+        if warehouse.exists(name):
+            warehouse.publish(name)
+        else:
+            warehouse.store(name, data.table(name))
+
+    run_together(warehouse.spark, [partial(provide, name) for name in sorted(set(names))])

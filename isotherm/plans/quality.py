@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.operators import cleaning, repairs, series
-from isotherm.operators.grouping import gather_records
+from isotherm.operators.grouping import sorted_records
 from isotherm.operators.joins import join_months, lookup_join
 from isotherm.operators.name_matching import nearest_names
 from isotherm.operators.outliers import clip_outliers
@@ -17,25 +17,22 @@ from isotherm.sources.scratch import materialize
 from isotherm.sources.warehouse import Warehouse
 
 
-def city_duplicate_groups(
-    spark: SparkSession, data_dir: str, *, records_per_row: int = 5_000_000
-) -> DataFrame:
+def city_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per city name and month, the differing readings of which curation keeps only one.
 
-    ``records`` is sorted so that the survivor comes first, and exact repeats count once. Keys are
-    counted first, so that only the few repeated ones have their whole rows gathered. A key with
-    more than ``records_per_row``, near what one row can hold, continues on further rows.
+    Each such key has one row, whose ``records`` are complete and sorted so that the survivor comes
+    first. Keys are counted and exact repeats dropped beforehand, so only what differs is gathered.
     """
     city = open_dataset(spark, data_dir).table("staging.city")
     readings = cleaning.after_cutoff(cleaning.with_temperature(city))
     repeated = materialize(readings.groupBy(*CITY_KEY).count().where(F.col("count") > 1))
     records = lookup_join(readings, repeated, CITY_KEY, "left_semi", match_nulls=True).distinct()
     groups = records.groupBy("dt", "city").agg(
-        F.count("*").alias("record_count"), F.count_distinct("country").alias("country_count")
+        F.count("*").alias("record_count"),
+        F.size(F.collect_set("country")).cast("long").alias("country_count"),
+        sorted_records(cleaning.SURVIVOR_ORDER).alias("records"),
     )
-    conflicts = lookup_join(records, groups.where("record_count > 1"), CITY_KEY, match_nulls=True)
-    pages = F.ceil(F.col("record_count") / records_per_row)
-    return gather_records(conflicts, groups.columns, cleaning.SURVIVOR_ORDER, pages)
+    return groups.where("record_count > 1")
 
 
 def _modeled_readings(data: Dataset, how: str) -> dict[str, DataFrame]:
@@ -101,7 +98,11 @@ def clip_outlier_readings(
 
 
 def repair_city_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a repair for each city reading that was filed in Fahrenheit or with a wrong sign."""
+    """Propose a repair for each city reading that was filed in Fahrenheit or with a wrong sign.
+
+    A reading whose season has too few years to judge it by is listed as ``unexamined``, without a
+    repair. Every usable reading that is not listed has thus been found free of both faults.
+    """
     return repairs.unit_and_sign_errors(open_dataset(spark, data_dir).table("staging.city"))
 
 

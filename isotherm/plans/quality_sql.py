@@ -83,6 +83,10 @@ WHERE abs(average_temperature - middle) / iqr > 5 AND abs(repaired_temp - middle
 QUALIFY row_number() OVER (
     PARTITION BY city, country, dt, average_temperature
     ORDER BY abs(repaired_temp - middle), fault) = 1
+UNION ALL
+SELECT DISTINCT city, country, dt, average_temperature, 'unexamined', NULL
+FROM (SELECT *, month(dt) AS season FROM {SERIES_READINGS})
+ANTI JOIN seasons USING (city, country, season)
 """
 
 CITY_NAME_VARIANTS = """

@@ -1,24 +1,28 @@
 """Jobs that apply later corrections to stored tables, or keep their history."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.dates import date_literal, utc_date
-from isotherm.operators import reshape
-from isotherm.operators.cleaning import CUTOFF
+from isotherm.metrics import TOPIC_CODES
+from isotherm.operators.cleaning import CUTOFF, flag_major_cities
 from isotherm.operators.grouping import last_per_key
 from isotherm.operators.history import validity_intervals
+from isotherm.operators.reshape import topic_rows
 from isotherm.operators.rows import without_nulls
-from isotherm.plans.layers import open_dataset, stored_or_derived
+from isotherm.plans.layers import open_dataset, provide_tables, stored_or_derived
 from isotherm.schemas import CITY, INDICATOR_CELL
 from isotherm.session import run_together
-from isotherm.sources.keyed_table import KeyedTable
-from isotherm.sources.live_tables import CITY_READINGS, INDICATOR_CELLS, REJECTED_DELIVERIES
+from isotherm.sources.live_tables import CELL_CORRECTIONS, CITY_CORRECTIONS, REJECTED_DELIVERIES
 from isotherm.sources.raw import read_raw
 from isotherm.sources.warehouse import Warehouse
 
+CITIES = "curated.city"
+CELLS = "curated.indicator_cells"
+
 
 def has_curated_key() -> Column:
     """Whether a delivery names a city and a month after the cutoff. Never null."""
@@ -26,17 +30,26 @@ def has_curated_key() -> Column:
     return F.col("city").isNotNull() & dated
 
 
-def merge_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> None:
-    """Merge deliveries into the stored readings, and keep those without a usable key apart."""
-    readings = KeyedTable(warehouse, CITY_READINGS)
-    rejected = KeyedTable(warehouse, REJECTED_DELIVERIES)
+def merge_deliveries(warehouse: Warehouse, data_dir: str) -> None:
+    """Merge a folder's feed into the stored cities, and keep deliveries without a usable key apart."""
+    deliveries = read_raw(warehouse.spark, data_dir, "city_feed")
+    majors = stored_or_derived(warehouse, data_dir, "staging.major_city")
+    usable = flag_major_cities(deliveries.where(has_curated_key()), majors)
     merges = [
-        lambda: readings.merge(deliveries.where(has_curated_key())),
-        lambda: rejected.merge(deliveries.where(~has_curated_key())),
+        lambda: warehouse.correct(CITIES, usable),
+        lambda: warehouse.keyed(REJECTED_DELIVERIES).merge(deliveries.where(~has_curated_key())),
     ]
     run_together(warehouse.spark, merges)
 
 
+def merge_revisions(warehouse: Warehouse, data_dir: str) -> None:
+    """Merge a folder's revisions into every stored long table that lists their metric."""
+    revisions = _revisions(warehouse.spark, data_dir)
+    changes = {CELLS: revisions, **{f"curated.{t}": topic_rows(revisions, t) for t in TOPIC_CODES}}
+    stored = filter(warehouse.exists, changes)
+    run_together(warehouse.spark, [partial(warehouse.correct, n, changes[n]) for n in stored])
+
+
 def upsert_city_readings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -45,20 +58,14 @@ def upsert_city_readings(
     A winner replaces its key's whole row, or deletes it if it has no temperature. Deliveries
     without a city or a month after the cutoff go to ``rejected.deliveries``.
 
-    The first run stores the curated rows as ``curated.city_readings``, and later runs write only
-    the changes. ``delivery_id`` is null in the rows that no delivery has touched.
+    ``curated.city`` is stored first if it is missing, and otherwise only the changes are written.
+    All reports and views see them. ``delivery_id`` is null in the rows that no delivery has touched.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    table = KeyedTable(warehouse, CITY_READINGS)
-    if not table.exists():
-        table.load(stored_or_derived(warehouse, data_dir, "curated.city"))
-    merge_deliveries(read_raw(spark, data_dir, "city_feed"), warehouse)
-    return table.read().select(*CITY.names, "delivery_id")
-
-
-def _first_published(indicators: DataFrame) -> DataFrame:
-    """One value per cell of the wide indicators; the greatest of several."""
-    return reshape.unpivot_years(reshape.one_row_per_series(indicators, "max"))
+    provide_tables(warehouse, data_dir, [CITIES])
+    merge_deliveries(warehouse, data_dir)
+    merged = warehouse.keyed(CITY_CORRECTIONS).applied_to(warehouse.as_built(CITIES))
+    return merged.select(*CITY.names, "delivery_id")
 
 
 def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,20 +73,20 @@ def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_indicator_revisions(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rebuild: bool = False
 ) -> DataFrame:
     """Apply revisions to the yearly indicator values: the latest per cell wins, and null deletes.
 
-    The first run stores the cells as first published, the greatest of several, as
-    ``curated.indicator_cells``. Later runs write only the changes. ``revision_id`` is null in the
-    rows that no revision has touched.
+    ``curated.indicator_cells`` holds the cells of all metrics as first published, the greatest of
+    several. It is stored if it is missing or on ``rebuild``, and every indicator build renews it.
+    Otherwise only the changes are written, to it and to the topic tables that are stored.
+    ``revision_id`` is null in the rows that no revision has touched.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    table = KeyedTable(warehouse, INDICATOR_CELLS)
-    if not table.exists():
-        table.load(_first_published(stored_or_derived(warehouse, data_dir, "staging.indicators")))
-    table.merge(_revisions(spark, data_dir))
-    return table.read().drop("released_at")
+    if rebuild or not warehouse.exists(CELLS):
+        warehouse.store(CELLS, open_dataset(spark, data_dir).derive(CELLS), replace=True)
+    merge_revisions(warehouse, data_dir)
+    return warehouse.keyed(CELL_CORRECTIONS).applied_to(warehouse.as_built(CELLS)).drop("released_at")
 
 
 def indicator_value_history(
@@ -107,8 +114,8 @@ def indicator_values_as_of(
     """Give the long indicator table as it stood at the end of a UTC day, to repeat an analysis."""
     columns = [*INDICATOR_CELL, "statistic"]
     released = _revisions(spark, data_dir).where(utc_date("released_at") <= date_literal(day))
-    recency = INDICATOR_CELLS.recency
+    recency = CELL_CORRECTIONS.recency
     revised = last_per_key(released.select(*columns, *recency), INDICATOR_CELL, recency)
-    published = _first_published(open_dataset(spark, data_dir).table("staging.indicators"))
+    published = open_dataset(spark, data_dir).derive(CELLS)
     untouched = published.join(revised, list(INDICATOR_CELL), "left_anti").select(*columns)
     return untouched.unionByName(without_nulls(revised, "statistic"), allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the merged tables and the history of revisions."""
 
-from isotherm.plans.layers_sql import AFTER_CUTOFF, cells, curated
+from isotherm.plans.layers_sql import AFTER_CUTOFF, cells, curated, in_topic
 
 LATEST_DELIVERIES = f"""(
     SELECT * FROM city_feed WHERE city IS NOT NULL AND {AFTER_CUTOFF}
@@ -10,6 +10,21 @@ LATEST_DELIVERIES = f"""(
 _CELL = "country_name, metric_code, dt"
 _HAS_CELL = "country_name IS NOT NULL AND metric_code IS NOT NULL AND dt IS NOT NULL"
 
+
+def revised_topic(topic: str) -> str:
+    """A subquery for a long topic table with the latest revisions in place of their cells."""
+    return f"""(
+        WITH winners AS (
+            SELECT * FROM {in_topic(topic, "indicator_revisions")} WHERE {_HAS_CELL}
+            QUALIFY row_number() OVER (
+                PARTITION BY {_CELL} ORDER BY released_at DESC, revision_id DESC) = 1
+        )
+        SELECT * FROM {cells(in_topic(topic))} ANTI JOIN winners USING ({_CELL})
+        UNION ALL BY NAME
+        SELECT * FROM winners WHERE statistic IS NOT NULL
+    )"""
+
+
 UPSERT_CITY_READINGS = f"""
 WITH winners AS {LATEST_DELIVERIES}
 SELECT *, NULL::BIGINT AS delivery_id FROM {curated("city")} ANTI JOIN winners USING (dt, city)

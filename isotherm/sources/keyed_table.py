@@ -3,25 +3,23 @@
 Plain Parquet has no MERGE. This is the least that gives the upsert and streaming jobs one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isotherm.operators.grouping import last_per_key
 from isotherm.operators.joins import lookup_join
+from isotherm.operators.rows import conform, stack
 from isotherm.sources import files
-from isotherm.sources.parts import BASE, CHANGES, Part, base_and_changes, write_once, write_part
-from isotherm.sources.warehouse import TableExistsError, Warehouse, conform
+from isotherm.sources.parts import CHANGES, FOLD, Part, fold_span, open_changes, write_once
 
-# Compaction waits for this many merges, and until they reach this share of the base's bytes.
-# The second rule keeps the bytes rewritten proportional to the bytes merged.
-COMPACT_AFTER_MERGES = 8
-COMPACT_AT_SHARE = 0.25
-# However small they are, this many merges make a table slow to open.
-MAX_OPEN_MERGES = 500
+# Changes of up to this size reach a table by broadcast, so that it is not shuffled in any case.
+SMALL_CHANGES_BYTES = 2 << 20
+
+_PERIOD = "period"
 
 
 @dataclass(frozen=True)
@@ -31,6 +29,8 @@ class KeyedLayout:
     Per ``key`` the row that is greatest by ``recency`` wins, so neither the order of merges nor a
     repeated one matters. A winner with a null in the ``value`` column is a deletion. It is hidden
     but kept, so that an older change arriving later cannot bring the key back.
+
+    ``period`` is a SQL expression for a key's partition: an integer that the calendar bounds.
     """
 
     name: str
@@ -38,29 +38,25 @@ class KeyedLayout:
     key: tuple[str, ...]
     recency: tuple[str, ...]
     value: str
+    period: str = "0"
 
 
 class KeyedTable:
-    """A base of one row per key, plus the changes merged since it was written.
+    """The changes that have been merged so far, as Parquet partitioned by period.
 
-    A merge writes only its own changes, in one all-or-nothing step.
+    A merge writes only its own changes, in one all-or-nothing step. Every eight merges are folded
+    into one part, and every eight such parts in turn, so few stay open and a row is rewritten only
+    a few times in its life. The first merge, which holds any backlog, is never rewritten.
     """
 
-    def __init__(self, warehouse: Warehouse, layout: KeyedLayout) -> None:
+    def __init__(self, spark: SparkSession, folder: str, layout: KeyedLayout) -> None:
         self.layout = layout
-        self._spark = warehouse.spark
-        self._folder = warehouse.folder(layout.name)
+        self._spark = spark
+        self._folder = folder
 
-    def exists(self) -> bool:
-        """Whether a load or a merge has ever finished."""
-        return any(self._parts())
-
-    def load(self, rows: DataFrame) -> None:
-        """Store the first base from rows with unique keys. Any change will win over them."""
-        if self.exists():
-            raise TableExistsError(f"{self.layout.name} is already stored in {self._folder}")
-        undated = rows.withColumns({column: F.lit(None) for column in self.layout.recency})
-        write_part(conform(undated, self.layout.schema), self._folder, BASE, 0)
+    def parts(self) -> list[Part]:
+        """The folders that a reader opens, oldest first. Each has one row per key."""
+        return open_changes(self._spark, self._folder)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Apply changes, which need a non-null recency, and return those stored.
@@ -68,62 +64,92 @@ class KeyedTable:
         A stream passes its ``batch_id``, so that a replayed batch is not written again. It must
         then be the table's only writer.
         """
-        number = self._last_number() + 1 if batch_id is None else batch_id + 1
-        latest = self._latest(conform(changes, self.layout.schema))
-        stored = write_once(latest, self._folder, CHANGES, number)
-        if self._compaction_is_due():
-            self.compact()
+        number = batch_id
+        if number is None:
+            number = max((part.number + 1 for part in self.parts()), default=0)
+        stored = self._write(conform(changes, self.layout.schema), CHANGES, number)
+        if fold_span(number) > 1:
+            recent = [part for part in self.parts() if part.number > number - fold_span(number)]
+            self._write(self._scan(recent), FOLD, number)
         return self._scan([stored])
 
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that some rows belong to."""
+        return {period for (period,) in rows.selectExpr(self.layout.period).distinct().collect()}
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self.winners().where(F.col(self.layout.value).isNotNull())
 
-    def winners(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The winning row of each key, deletions included.
+    def winners(
+        self,
+        periods: Collection[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The winning row of each key, deletions included, from all partitions or the given ones.
 
-        ``narrow`` may pick whole keys before their rows are compared. The base is only probed
-        with the changed keys; it is never regrouped.
+        ``narrow`` may pick whole keys before their rows are compared. The oldest part is never
+        regrouped. It is probed with the later keys, in the partitions that have any.
         """
-        base_parts, change_parts = self._parts()
-        if not change_parts:
-            return narrow(self._scan(base_parts))
-        changes = narrow(self._scan(change_parts))
-        if not base_parts:
-            return self._latest(changes)
-        base, key = narrow(self._scan(base_parts)), self.layout.key
-        dated = base.where(F.col(self.layout.recency[0]).isNotNull())
-        rivals = lookup_join(dated, changes.select(*key), key, "left_semi", match_nulls=True)
-        untouched = lookup_join(base, changes.select(*key), key, "left_anti", match_nulls=True)
-        return untouched.union(self._latest(rivals.union(changes)))
-
-    def compact(self) -> None:
-        """Fold the merged changes into a new base, which makes reading a plain scan again."""
-        _, change_parts = self._parts()
-        if change_parts:
-            clustered = self.winners().sortWithinPartitions(*self.layout.key)
-            write_part(clustered, self._folder, BASE, change_parts[-1].number)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.layout.key, self.layout.recency)
-
-    def _parts(self) -> tuple[list[Part], list[Part]]:
-        return base_and_changes(self._spark, self._folder)
+        parts, key = self.parts(), self.layout.key
+        periods = set(self._partitions(parts).values() if periods is None else periods)
+        touched = periods & set(self._partitions(parts[1:]).values())
+        settled = narrow(self._scan(parts[:1], periods - touched))
+        if not touched:
+            return settled
+        oldest, later = (narrow(self._scan(some, touched)) for some in (parts[:1], parts[1:]))
+        rivals = lookup_join(oldest, later.select(*key), key, "left_semi", match_nulls=True)
+        unrivalled = lookup_join(oldest, later.select(*key), key, "left_anti", match_nulls=True)
+        return stack([settled, unrivalled, self._latest(rivals.union(later))])
+
+    def applied_to(self, built: DataFrame) -> DataFrame:
+        """A table with these changes in place of all rows of their keys.
+
+        The recency columns are added, and are null in the rows that no change has touched.
+        """
+        return self._spark.sql(self.overlay_query(), built=built, changes=self._scan(self.parts()))
 
-    def _last_number(self) -> int:
-        base, changes = self._parts()
-        return max((part.number for part in base + changes), default=0)
+    def overlay_query(self) -> str:
+        """SQL for ``applied_to``, over ``{built}`` and ``{changes}``, so that a view can hold it.
 
-    def _compaction_is_due(self) -> bool:
-        base, changes = self._parts()
-        if len(changes) < COMPACT_AFTER_MERGES:
-            return False
-        if len(changes) >= MAX_OPEN_MERGES:
-            return True
-        return self._size(changes) >= COMPACT_AT_SHARE * self._size(base)
+        Only the periods that have changes are joined, and the others pass by the shuffle.
+        """
+        layout, parts = self.layout, self.parts()
+        own = ", ".join(name for name in layout.schema.names if name not in layout.recency)
+        key, recency = ", ".join(layout.key), ", ".join(layout.recency)
+        undated = ", ".join(f"NULL AS {name}" for name in layout.recency)
+        touched = "true"
+        if sum(files.size_in_bytes(self._spark, part.path) for part in parts) > SMALL_CHANGES_BYTES:
+            periods = ", ".join(map(str, sorted(set(self._partitions(parts).values()))))
+            touched = f"({layout.period}) IN ({periods})"
+        return f"""
+            SELECT {own}, {undated} FROM {{built}} WHERE ({touched}) IS NOT TRUE
+            UNION ALL
+            SELECT {own}, {undated}
+            FROM {{built}} LEFT ANTI JOIN {{changes}} USING ({key}) WHERE {touched}
+            UNION ALL
+            SELECT {own}, {recency} FROM (
+                SELECT winner.* FROM (
+                    SELECT max(struct({recency}, {own})) AS winner FROM {{changes}} GROUP BY {key}
+                )
+            ) WHERE {layout.value} IS NOT NULL
+        """
 
-    def _size(self, parts: list[Part]) -> int:
-        return sum(files.size_in_bytes(self._spark, part.path) for part in parts)
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.layout.key, self.layout.recency)
 
-    def _scan(self, parts: list[Part]) -> DataFrame:
-        return self._spark.read.schema(self.layout.schema).parquet(*[part.path for part in parts])
+    def _write(self, rows: DataFrame, kind: str, number: int) -> Part:
+        latest = self._latest(rows).withColumn(_PERIOD, F.expr(self.layout.period))
+        ordered = latest.sortWithinPartitions(_PERIOD, *self.layout.key)
+        return write_once(ordered, self._folder, kind, number, partition_by=[_PERIOD])
+
+    def _partitions(self, parts: list[Part]) -> dict[str, int]:
+        found = (files.glob(self._spark, f"{part.path}/{_PERIOD}=*") for part in parts)
+        return {path: int(path.rpartition("=")[2]) for paths in found for path in paths}
+
+    def _scan(self, parts: list[Part], periods: Collection[int] | None = None) -> DataFrame:
+        paths = [part.path for part in parts]
+        if periods is not None and set((found := self._partitions(parts)).values()) - set(periods):
+            paths = [path for path, period in found.items() if period in periods]
+        reader = self._spark.read.schema(self.layout.schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)

@@ -2,7 +2,17 @@
 
 from pyspark.sql.types import StructType
 
-from isotherm.schemas import CITY_FEED, CITY_KEY, INDICATOR_CELL, INDICATOR_REVISIONS, TEMPERATURE
+from isotherm.metrics import TOPIC_CODES
+from isotherm.schemas import (
+    CITY_FEED,
+    CITY_KEY,
+    CITY_SEASON,
+    CITY_SERIES,
+    FLAGGED_CITY,
+    INDICATOR_CELL,
+    INDICATOR_REVISIONS,
+    TEMPERATURE,
+)
 from isotherm.sources.keyed_table import KeyedLayout
 
 _BY_DELIVERY = ("sent_at", "delivery_id")
@@ -14,28 +24,44 @@ def _some_of(schema: StructType, *names: str) -> StructType:
     return StructType([schema[name] for name in names])
 
 
-# The curated city readings with all deliveries merged in.
-CITY_READINGS = KeyedLayout(
-    "curated.city_readings", CITY_FEED, key=CITY_KEY, recency=_BY_DELIVERY, value=TEMPERATURE
+def _period(day: str = "dt") -> str:
+    """A date's year from 2000 on, and before that, where changes are rare, its decade."""
+    return f"year({day}) - if(year({day}) < 2000, pmod(year({day}), 10), 0)"
+
+
+def _revisions(table: str, schema: StructType) -> KeyedLayout:
+    name = f"corrections.{table}"
+    return KeyedLayout(name, schema, INDICATOR_CELL, _BY_REVISION, "statistic", _period())
+
+
+CITY_CORRECTIONS = KeyedLayout(
+    "corrections.city",
+    StructType([*CITY_FEED.fields, FLAGGED_CITY["major_city"]]),
+    key=CITY_KEY,
+    recency=_BY_DELIVERY,
+    value=TEMPERATURE,
+    period=_period(),
+)
+
+CELL_CORRECTIONS = _revisions(
+    "indicator_cells", _some_of(INDICATOR_REVISIONS, *INDICATOR_CELL, "statistic", *_BY_REVISION)
 )
 
+# The curated tables that are always read with their corrections, also after they are built anew.
+CORRECTIONS = {
+    "curated.city": CITY_CORRECTIONS,
+    "curated.indicator_cells": CELL_CORRECTIONS,
+    **{f"curated.{topic}": _revisions(topic, INDICATOR_REVISIONS) for topic in TOPIC_CODES},
+}
+
 # The deliveries that could not be merged, each held once.
 REJECTED_DELIVERIES = KeyedLayout(
     "rejected.deliveries", CITY_FEED, key=("delivery_id",), recency=("sent_at",), value="sent_at"
 )
 
-# The latest value per country, metric and year.
-INDICATOR_CELLS = KeyedLayout(
-    "curated.indicator_cells",
-    _some_of(INDICATOR_REVISIONS, *INDICATOR_CELL, "statistic", *_BY_REVISION),
-    key=INDICATOR_CELL,
-    recency=_BY_REVISION,
-    value="statistic",
-)
-
 # The feed's latest reading per city name and month.
 FEED_READINGS = KeyedLayout(
-    "live.city_readings", CITY_FEED, key=CITY_KEY, recency=_BY_DELIVERY, value=TEMPERATURE
+    "live.city_readings", CITY_FEED, CITY_KEY, _BY_DELIVERY, value=TEMPERATURE, period=_period()
 )
 
 # The feed's latest temperature per month, country and city.
@@ -45,6 +71,7 @@ COUNTRY_READINGS = KeyedLayout(
     key=("dt", "country", "city"),
     recency=_BY_DELIVERY,
     value=TEMPERATURE,
+    period=_period(),
 )
 
 # Each country's monthly summary of those. A month without readings is deleted.
@@ -61,6 +88,32 @@ COUNTRY_MONTH_STATS = KeyedLayout(
     key=("country", "dt"),
     recency=_BY_BATCH,
     value="mean_temp",
+    period=_period(),
+)
+
+# The archive's lowest and highest reading per city and calendar month.
+ARCHIVE_RECORDS = KeyedLayout(
+    "live.archive_records",
+    _some_of(CITY_FEED, *CITY_SERIES)
+    .add("month", "integer")
+    .add("low", "double")
+    .add("high", "double"),
+    key=CITY_SEASON,
+    recency=(),
+    value="high",
+    period="month",
+)
+
+# The deliveries that broke one of those records.
+RECORD_ALERTS = KeyedLayout(
+    "live.record_alerts",
+    _some_of(CITY_FEED, "delivery_id", "dt", *CITY_SERIES, TEMPERATURE)
+    .add("record_kind", "string")
+    .add("record_temp", "double"),
+    key=("delivery_id",),
+    recency=(),
+    value="record_kind",
+    period=_period(),
 )
 
 # The feed's daily counts per country.
@@ -77,14 +130,16 @@ FEED_VOLUME = KeyedLayout(
     key=("country", "sent_day"),
     recency=_BY_BATCH,
     value="delivery_count",
+    period=_period("sent_day"),
 )
 
 LIVE_TABLES = (
-    CITY_READINGS,
+    *CORRECTIONS.values(),
     REJECTED_DELIVERIES,
-    INDICATOR_CELLS,
     FEED_READINGS,
     COUNTRY_READINGS,
     COUNTRY_MONTH_STATS,
+    ARCHIVE_RECORDS,
+    RECORD_ALERTS,
     FEED_VOLUME,
 )

@@ -8,18 +8,21 @@ files that a running query may be reading.
 import logging
 import time
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.sources import files
 
-# The kinds of part: a whole table; rows appended to one; a keyed table and changes to it.
-# A base bears the number of the last changes that it includes.
+# The kinds of part: a whole table; rows appended to one; changes to a keyed table, and several of
+# these folded into one. A fold bears the number of the last changes that it includes.
 VERSION = "version"
 BATCH = "batch"
-BASE = "base"
 CHANGES = "changes"
+FOLD = "fold"
+
+PARTS_PER_FOLD = 8
 
 _log = logging.getLogger(__name__)
 
@@ -31,16 +34,21 @@ class Part(NamedTuple):
     path: str
 
 
-def write_part(rows: DataFrame, folder: str, kind: str, number: int) -> Part:
+def write_part(
+    rows: DataFrame, folder: str, kind: str, number: int, partition_by: Sequence[str] = ()
+) -> Part:
     """Write rows as a new part. The random suffix keeps a retry clear of a failed attempt."""
     path = f"{folder}/{kind}-{number:09d}-{uuid.uuid4().hex[:12]}"
     started = time.monotonic()
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.partitionBy(*partition_by).parquet(path)
     _log.info("wrote %s in %.1f s", path, time.monotonic() - started)
     return Part(number, path)
 
 
-def write_once(rows: DataFrame, folder: str, kind: str, number: int) -> Part:
+def write_once(
+    rows: DataFrame, folder: str, kind: str, number: int, partition_by: Sequence[str] = ()
+) -> Part:
     """Write a numbered part, unless an earlier attempt has finished it.
 
     A replayed batch is still read to its end, because that is what makes a stream save its state.
@@ -49,7 +57,7 @@ def write_once(rows: DataFrame, folder: str, kind: str, number: int) -> Part:
         _log.info("%s is already written", stored[0].path)
         rows.write.format("noop").mode("append").save()
         return stored[0]
-    return write_part(rows, folder, kind, number)
+    return write_part(rows, folder, kind, number, partition_by)
 
 
 def finished_parts(
@@ -64,15 +72,28 @@ def finished_parts(
     return [Part(*entry) for entry in sorted(paths.items())]
 
 
-def base_and_changes(spark: SparkSession, folder: str) -> tuple[list[Part], list[Part]]:
-    """A keyed table's newest base, if any, and the changes that are not yet folded into it."""
-    base = finished_parts(spark, folder, BASE)[-1:]
-    changes = finished_parts(spark, folder, CHANGES)
-    return base, [part for part in changes if not base or part.number > base[0].number]
+def fold_span(number: int) -> int:
+    """How many merges the fold of this number includes: 8 at 8 and 16, 64 at 64, and so on."""
+    span = 1
+    while number and number % (span * PARTS_PER_FOLD) == 0:
+        span *= PARTS_PER_FOLD
+    return span
+
+
+def open_changes(spark: SparkSession, folder: str) -> list[Part]:
+    """The fewest finished parts that hold all of a keyed table's merges, oldest first."""
+    newest = {part.number: (part, 1) for part in finished_parts(spark, folder, CHANGES)}
+    newest |= {p.number: (p, fold_span(p.number)) for p in finished_parts(spark, folder, FOLD)}
+    parts, needed = [], max(newest, default=0)
+    for part, span in sorted(newest.values(), reverse=True):
+        if part.number <= needed:
+            parts.append(part)
+            needed = part.number - span
+    return parts[::-1]
 
 
 def superseded_parts(spark: SparkSession, folder: str) -> list[Part]:
     """The finished parts of a table that no new reader will open."""
-    versions, bases = finished_parts(spark, folder, VERSION), finished_parts(spark, folder, BASE)
-    changes = finished_parts(spark, folder, CHANGES) if bases else []
-    return versions[:-1] + bases[:-1] + [p for p in changes if p.number <= bases[-1].number]
+    merged = {part for kind in (CHANGES, FOLD) for part in finished_parts(spark, folder, kind)}
+    folded = sorted(merged - set(open_changes(spark, folder)))
+    return finished_parts(spark, folder, VERSION)[:-1] + folded

@@ -9,8 +9,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from isotherm.operators.rows import conform
 from isotherm.session import run_together
 from isotherm.sources import files
+from isotherm.sources.keyed_table import KeyedLayout, KeyedTable
+from isotherm.sources.live_tables import CORRECTIONS
 from isotherm.sources.parts import BATCH, VERSION, Part, finished_parts, write_once, write_part
 from isotherm.sources.scratch import scratch_folder
 
@@ -25,13 +28,6 @@ class TableNotFoundError(LookupError):
     """A table is read before any job has stored it."""
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Select the columns of a declared schema, in its order and with its types."""
-    return rows.selectExpr(
-        *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
-    )
-
-
 class Warehouse:
     """The tables under one root folder, named ``layer.table``.
 
@@ -39,6 +35,9 @@ class Warehouse:
     batches. Both changes are all-or-nothing. The files are the record; the catalog entry, in a
     namespace called ``prefix + layer``, points at them for SQL users and views.
 
+    A curated table may also have corrections. They are kept beside it and applied on every read, by
+    jobs and through the catalog alike, so they outlast a new build of the table.
+
     A table may have any number of readers but one writer at a time.
     """
 
@@ -74,6 +73,11 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
+        built, corrections = self.as_built(name), self._corrections(name)
+        return corrections.applied_to(built).select(built.columns) if corrections else built
+
+    def as_built(self, name: str) -> DataFrame:
+        """The table without its corrections."""
         parts = self._versions(name)[-1:] or self._batches(name)
         if not parts:
             raise TableNotFoundError(f"{name} is not stored in {self.root}")
@@ -112,6 +116,15 @@ class Warehouse:
         part = write_once(rows, self.folder(name), BATCH, batch_id)
         self._publish_batches(name, rows.schema, [part])
 
+    def keyed(self, layout: KeyedLayout) -> KeyedTable:
+        """A table that takes inserts, updates and deletes."""
+        return KeyedTable(self.spark, self.folder(layout.name), layout)
+
+    def correct(self, name: str, changes: DataFrame) -> None:
+        """Apply inserts, updates and deletes to a stored curated table, without reading it."""
+        self.keyed(CORRECTIONS[name]).merge(changes)
+        self.publish(name)
+
     def publish(self, name: str) -> None:
         """Point the catalog at a stored table, as a session with an empty catalog needs."""
         if versions := self._versions(name):
@@ -125,6 +138,10 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")
         return self.spark.table(self.catalog_name(name))
 
+    def _corrections(self, name: str) -> KeyedTable | None:
+        corrections = self.keyed(CORRECTIONS[name]) if name in CORRECTIONS else None
+        return corrections if corrections and corrections.parts() else None
+
     def _versions(self, name: str) -> list[Part]:
         return finished_parts(self.spark, self.folder(name), VERSION)
 
@@ -142,20 +159,39 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
 
     def _publish_version(self, name: str, part: Part) -> None:
+        corrections = self._corrections(name)
+        if not corrections:
+            self._publish_files(name, self._schema(part), part.path)
+            return
+        layout, built = corrections.layout, f"{name}_as_built"
+        folders = ",".join(changes.path.rpartition("/")[2] for changes in corrections.parts())
+        self._publish_files(built, self._schema(part), part.path)
+        self._publish_files(layout.name, layout.schema, f"{self.folder(layout.name)}/{{{folders}}}")
+        if self._catalog_kind(name) == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.catalog_name(name)}")
+        tables = {"built": self.catalog_name(built), "changes": self.catalog_name(layout.name)}
+        self.create_view(name, corrections.overlay_query().format(**tables))
+
+    def _publish_files(self, name: str, schema: StructType, location: str) -> None:
         self._create_namespace(name)
-        table, columns = self.catalog_name(name), _column_list(self._schema(part))
-        if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+        table, columns = self.catalog_name(name), _column_list(schema)
+        if kind := self._catalog_kind(name):
+            if kind != "EXTERNAL":
                 raise TableExistsError(f"the catalog name {table} belongs to another table")
             if _column_list(self.spark.table(table).schema) == columns:
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(part.path)}")
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
                 return
             # Dropping an external table leaves its files alone.
             self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {_quoted(part.path)}"
+            f"CREATE TABLE {table} ({columns}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(location)}"
         )
 
+    def _catalog_kind(self, name: str) -> str | None:
+        catalog, table = self.spark.catalog, self.catalog_name(name)
+        return catalog.getTable(table).tableType if catalog.tableExists(table) else None
+
     def _publish_batches(self, name: str, schema: StructType, parts: list[Part]) -> None:
         self._create_namespace(name)
         table = self.catalog_name(name)

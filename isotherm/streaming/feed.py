@@ -4,29 +4,30 @@ A correction may concern any month and a redelivery may come at any time, so the
 watermark. Arrival order, batch boundaries and restarts never change their results.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.dates import month_index, utc_date
-from isotherm.operators.joins import lookup_join, prefilter
+from isotherm.operators.joins import lookup_join
 from isotherm.operators.rows import thin_out_copies, without_nulls
 from isotherm.operators.series import with_season
 from isotherm.plans.layers import stored_or_derived
 from isotherm.plans.revisions import has_curated_key
 from isotherm.schemas import CITY_SEASON, CITY_SERIES, COUNTRY_KEY, TEMPERATURE
-from isotherm.sources.keyed_table import KeyedTable
 from isotherm.sources.live_tables import (
+    ARCHIVE_RECORDS,
     COUNTRY_MONTH_STATS,
     COUNTRY_READINGS,
     FEED_READINGS,
     FEED_VOLUME,
+    RECORD_ALERTS,
 )
 from isotherm.sources.scratch import cached
 from isotherm.sources.warehouse import Warehouse
 from isotherm.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_stream, run_stream
 
-ARCHIVE_RECORDS = "live.archive_records"
-RECORD_ALERTS = "live.record_alerts"
+# A batch with at most so many values in a column names them, so that scans can skip the others.
+MAX_NAMED_VALUES = 200
 
 
 def stream_curate_city(
@@ -41,7 +42,7 @@ def stream_curate_city(
     Those without a city or a month after the cutoff are ignored.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    table = KeyedTable(warehouse, FEED_READINGS)
+    table = warehouse.keyed(FEED_READINGS)
     deliveries = read_stream(spark, data_dir, "city_feed", pace).where(has_curated_key())
     run_stream(deliveries, table.merge, warehouse, [FEED_READINGS.name], pace)
     return table.read()
@@ -57,16 +58,21 @@ def stream_country_month_stats(
 
     A correction may take back a minimum or maximum, which arithmetic cannot undo. Each batch
     therefore updates the current readings, and summarizes again the countries and months that it
-    touched.
+    touched. It reads only the partitions of those months.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    readings = KeyedTable(warehouse, COUNTRY_READINGS)
-    summary = KeyedTable(warehouse, COUNTRY_MONTH_STATS)
+    readings = warehouse.keyed(COUNTRY_READINGS)
+    summary = warehouse.keyed(COUNTRY_MONTH_STATS)
 
     def store_batch(deliveries: DataFrame, batch_id: int) -> None:
         touched = readings.merge(deliveries, batch_id).select(*COUNTRY_KEY).distinct()
+        in_months = _among(touched, "dt")
+
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows.where(in_months), touched, COUNTRY_KEY, "left_semi")
+
         stats = (
-            readings.winners(lambda rows: lookup_join(rows, touched, COUNTRY_KEY, "left_semi"))
+            readings.winners(readings.periods_of(touched), of_touched)
             .groupBy(*COUNTRY_KEY)
             .agg(
                 F.count(TEMPERATURE).alias("city_count"),
@@ -91,27 +97,35 @@ def stream_record_alerts(
 ) -> DataFrame:
     """Raise one alert for each delivery that breaks its city's archived record for the season.
 
-    The archive is reduced to its records once. They are joined batch by batch, where Spark can
-    split a hot city, and the stored alerts themselves tell which deliveries are repeats.
+    The archive is reduced to its records once, stored by calendar month and in order of city. A batch
+    reads only the records that it needs, and only the earlier alerts of its own years, which tell
+    the deliveries that are repeats.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    if not warehouse.exists(ARCHIVE_RECORDS):
+    records, alerts = warehouse.keyed(ARCHIVE_RECORDS), warehouse.keyed(RECORD_ALERTS)
+    if not records.parts():
         archive = with_season(stored_or_derived(warehouse, data_dir, "staging.city"))
         extremes = F.min(TEMPERATURE).alias("low"), F.max(TEMPERATURE).alias("high")
-        warehouse.store(ARCHIVE_RECORDS, archive.groupBy(*CITY_SEASON).agg(*extremes))
-    records = warehouse.table(ARCHIVE_RECORDS)
+        records.merge(archive.groupBy(*CITY_SEASON).agg(*extremes))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as deliveries:
-            relevant = prefilter(records, deliveries, CITY_SEASON)
-            alerts = _broken_records(deliveries, relevant).distinct()
-            if warehouse.exists(RECORD_ALERTS):
-                alerts = alerts.join(warehouse.table(RECORD_ALERTS), "delivery_id", "left_anti")
-            warehouse.append(RECORD_ALERTS, alerts, batch_id)
+            relevant = records.winners(records.periods_of(deliveries))
+            broken = _broken_records(deliveries, relevant.where(_among(deliveries, "city")))
+            earlier = alerts.winners(alerts.periods_of(deliveries)).select("delivery_id")
+            alerts.merge(lookup_join(broken, earlier, ["delivery_id"], "left_anti"), batch_id)
 
     stream = with_season(read_stream(spark, data_dir, "city_feed", pace))
-    run_stream(stream, store_batch, warehouse, [RECORD_ALERTS], pace)
-    return warehouse.table_or_empty(RECORD_ALERTS, _broken_records(stream, records).schema)
+    run_stream(stream, store_batch, warehouse, [RECORD_ALERTS.name], pace)
+    return alerts.read()
+
+
+def _among(batch: DataFrame, column: str) -> Column:
+    """A condition that all of a batch's values in a column meet, and if they are few no others."""
+    values = batch.select(F.col(column).cast("string")).distinct().take(MAX_NAMED_VALUES + 1)
+    if len(values) > MAX_NAMED_VALUES:
+        return F.lit(True)
+    return F.col(column).isin([F.lit(value).cast(batch.schema[column].dataType) for (value,) in values])
 
 
 def _broken_records(deliveries: DataFrame, records: DataFrame) -> DataFrame:
@@ -141,7 +155,7 @@ def stream_feed_lateness(
     A reading is due in the month after its own, and late from the month after that.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    table = KeyedTable(warehouse, FEED_VOLUME)
+    table = warehouse.keyed(FEED_VOLUME)
     counts = (
         read_stream(spark, data_dir, "city_feed", pace)
         .withColumn("sent_day", utc_date("sent_at"))

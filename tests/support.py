@@ -144,6 +144,19 @@ def stop_at_write(folder_name: str, *, after: bool = False):
             yield
 
 
+@contextmanager
+def unreadable(warehouse, folders: str):
+    """Corrupt some stored files on purpose for a while, so that a job that opens one fails."""
+    found = Path(warehouse.root.removeprefix("file:")).glob(f"{folders}/*.parquet")
+    contents = {path: path.read_bytes() for path in found}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def physical_plan(rows) -> str:
     """The plan as text. Once the rows have been collected, it is the plan that ran."""
     plan = rows._jdf.queryExecution().executedPlan().toString()

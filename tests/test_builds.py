@@ -17,6 +17,8 @@ from isotherm.sources.warehouse import TableExistsError, Warehouse
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    frame,
+    indicator,
     month,
     reading,
     rows_of,
@@ -82,6 +84,49 @@ def test_reports_give_the_same_rows_from_stored_layers(spark, built, awkward_dir
     assert_matches_sql(JOBS[job](spark, built[0].root), awkward_dir, sql_of(job))
 
 
+def test_the_temperature_build_counts_rows_keys_orphans_and_flags(spark, warehouse):
+    early, late = month(1750), month(2000)
+    cities = [reading(late, 1.0), reading(late, 1.0), reading(late, 2.0, country="Borland")]
+    staged = {
+        "city": [*cities, reading(early, 3.0), reading(None, None), reading(month(2001), 4.0)],
+        "major_city": [reading(late, None)],
+        "country": [(late, 1.0, 0.1, "Arden")],
+        "state": [],
+        "globe": [(late, 8.0, 0.1, *[None] * 6), (early, *[None] * 8)],
+    }
+    warehouse.replace_all({f"staging.{t}": frame(spark, f"{t}_temps", staged[t]) for t in staged})
+    summary = build_temperatures("unused", warehouse, from_layer="modeled")
+    assert_same_rows(
+        summary.where("table_name IN ('city', 'globe') OR layer = 'staging'"),
+        [
+            ("staging", "city", 6, 4, 3, None),
+            ("staging", "major_city", 1, 1, 0, None),
+            ("staging", "country", 1, 1, 0, None),
+            ("staging", "state", 0, 0, 0, None),
+            ("staging", "globe", 2, 2, 1, None),
+            ("modeled", "city", 4, 3, 2, 2),
+            ("modeled", "globe", 1, 1, 0, None),
+            ("curated", "city", 2, 2, 1, 1),
+        ],
+    )
+    audit = warehouse.table("audit.modeled_temperatures").where("table_name = 'city'")
+    assert rows_of(audit.select("repeated_keys", "countryless_count")) == [(1, 1)]
+
+
+def test_the_indicator_build_returns_each_cell_under_all_its_topics(spark, warehouse, tmp_path):
+    survival = "SP.DYN.TO65.MA.ZS"
+    rows = [indicator("Arden", survival, {1960: 0.0}), indicator("Arden", "other", {1960: 1.0})]
+    write_csv(frame(spark, "indicators", rows), f"{tmp_path}/indicators.csv")
+    cell = (month(1960), "Arden", "XXX", "label", survival, 0.0)
+    cells = build_indicators(f"{tmp_path}/indicators.csv", warehouse)
+    assert_same_rows(cells, [("health", *cell), ("life", *cell)])
+
+
+def test_the_indicator_build_stores_its_audits(built, awkward_dir):
+    modeled, curated = (built[0].table(f"audit.{n}_indicators") for n in ("modeled", "curated"))
+    assert_matches_sql(modeled.union(curated), awkward_dir, sql_of("audit_indicator_keys"))
+
+
 def test_a_build_can_keep_its_finished_layers(spark, warehouse, awkward_dir):
     warehouse.store("staging.indicators", read_raw(spark, awkward_dir, "indicators"))
     build_indicators("gone.csv", warehouse, schema_file="gone.json", from_layer="modeled")
@@ -128,11 +173,23 @@ def test_curation_reads_the_stored_table_and_snapshots_each_stage(
         assert rows_of(curation.curate_city(spark, empty_dir, warehouse)) == [(*rows[2], None)]
     _, run = snapshots(warehouse, "curated.city")
     sizes = {stage: len(records) for stage, records in run.items()}
-    assert sizes == {"input": 3, "filtered": 2, "grouped": 1, "output": 1}
-    assert [record["average_temperature"] for record in run["grouped"][0]["records"]] == [2.0, 3.0]
+    assert sizes == {"input": 3, "filtered": 2, "grouped": 2, "output": 1}
+    grouped = [(record["average_temperature"], record["record_count"]) for record in run["grouped"]]
+    assert sorted(grouped) == [(2.0, 2), (3.0, 2)]
     assert run["output"][0]["major_city"] is None
 
 
+def test_the_grouped_snapshot_ignores_how_the_input_is_partitioned(spark, warehouse):
+    rows = [reading(month(2000), float(n)) for n in range(12_000)] + [reading(month(2001), 0.0, None)]
+    modeled = frame(spark, "city_temps", rows).selectExpr("*", "1L AS major_city")
+    for partitions in (4, 7):
+        warehouse.store("modeled.city", modeled.repartition(partitions), replace=True)
+        curation.store_curated(warehouse, "city", snapshots=True)
+    for run in snapshots(warehouse, "curated.city"):
+        lines = [(line["average_temperature"], line["record_count"]) for line in run["grouped"]]
+        assert sorted(lines) == [(0.0, 1)] + [(float(n), 12_000) for n in range(12_000)]
+
+
 def test_a_trial_leaves_the_real_layers_alone(spark, warehouse, awkward_dir):
     modeling.model_state(spark, awkward_dir, warehouse)
     trial = rows_of(curation.trial_curation("state", warehouse))

@@ -77,12 +77,12 @@ def test_prefiltering_keeps_wanted_keys_and_never_broadcasts_too_many(spark):
     assert prefilter(rows, wanted, ["key"], max_keys=1) is rows
 
 
-def test_a_hot_key_is_gathered_in_pages_without_losing_a_record(skewed):
-    counted = grouping.with_page_counts(skewed, ["key"], page_size=1000)
-    pages = grouping.gather_records(counted, ["key"], ["id"], F.col("pages")).collect()
-    assert sorted(record["id"] for page in pages for record in page["records"]) == [*range(90_000)]
-    assert max(len(page["records"]) for page in pages) < 1500
-    assert {key for key, n in Counter(page["key"] for page in pages).items() if n > 1} == {0}
+def test_a_hot_key_counts_once_towards_the_size_of_a_prefilter(skewed):
+    assert prefilter(skewed, skewed.where("key = 0"), ["key"], max_keys=1).count() == 30_060
+
+
+def test_a_sample_shows_the_hot_key(skewed):
+    assert rows_of(grouping.crowded_keys(skewed, ["key"], 1000)) == [(0,)]
 
 
 def test_groups_are_split_by_their_size(skewed):

@@ -8,9 +8,23 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from isotherm.models import clustering, completion, forecasting, homogenization, regression
+from isotherm.models import (
+    clustering,
+    completion,
+    fixed_effects,
+    forecasting,
+    homogenization,
+    infilling,
+    regression,
+)
 from isotherm.operators.reshape import unpivot_years
-from isotherm.plans.layers_sql import MONTHLY_VALUES, SERIES_READINGS, YEARLY_TEMPERATURES, measure
+from isotherm.plans.layers_sql import (
+    MONTHLY_VALUES,
+    SERIES_READINGS,
+    YEARLY_TEMPERATURES,
+    cells,
+    measure,
+)
 from isotherm.schemas import YEAR_COLUMNS, YEARS
 from isotherm.sources.raw import read_raw
 from tests.support import (
@@ -112,6 +126,66 @@ def test_one_training_example_still_gives_a_finite_prediction(spark, tmp_path):
     assert_same_rows(regression.life_expectancy_model(spark, folder), [("Arden", 2006, 70.0, 60.0)])
 
 
+def test_huge_cells_give_finite_predictions(spark, tmp_path):
+    codes = ["SP.DYN.LE00.IN", "SP.DYN.TFRT.IN", "SP.DYN.IMRT.IN", "SP.URB.TOTL.IN.ZS"]
+    years = range(1995, 2009)
+    series = {code: {y: 1.0 + y * (n + 2) % 7 for y in years} for n, code in enumerate(codes)}
+    series[codes[0]][1999], series[codes[1]][2000], series[codes[2]][2007] = 1e200, 1e200, -1e308
+    folder = write_tables(
+        tmp_path,
+        indicators=[indicator("Arden", code, own) for code, own in series.items()],
+        country_temps=[(month(year), year % 5.0, 0.1, "Arden") for year in years],
+    )
+    predictions = rows_of(regression.life_expectancy_model(spark, folder))
+    assert [math.isfinite(row[-1]) for row in predictions] == [True] * 3
+
+
+@pytest.mark.parametrize("dataset", ["larger_dir", "awkward_dir"])
+def test_the_temperature_effect_is_that_of_a_fit_with_dummies(spark, request, monkeypatch, dataset):
+    monkeypatch.setattr(fixed_effects, "COUNTRIES_PER_GROUP", 10)
+    folder = request.getfixturevalue(dataset)
+    query = f"""
+        SELECT metric_code, country, yr, avg_temp, avg(statistic) AS statistic
+        FROM {cells()} JOIN {YEARLY_TEMPERATURES} ON country = country_name AND yr = year(dt)
+        WHERE month_count = 12 GROUP BY ALL
+    """
+    found = as_pandas(fixed_effects.temperature_effect_on_indicators(spark, folder))
+    metrics = run_sql(folder, query).to_pandas().groupby("metric_code")
+    assert sorted(found["metric_code"]) == sorted(metrics.groups)
+    for code, *counts, change in found.itertuples(index=False):
+        rows = metrics.get_group(code)
+        assert counts == [len(rows), rows["country"].nunique(), rows["yr"].nunique()]
+        dummies = pd.get_dummies(rows[["country", "yr"]].astype(str)).to_numpy(float)
+        sides = rows[["avg_temp", "statistic"]].to_numpy()
+        x, y = (sides - dummies @ np.linalg.lstsq(dummies, sides)[0]).T
+        expected = x @ y / (x @ x) if x @ x >= 1e-9 * len(x) else math.nan
+        tolerance = 1e-10 * rows["statistic"].abs().max()
+        assert change == pytest.approx(expected, abs=tolerance, nan_ok=True)
+
+
+def test_infilled_months_follow_their_definition_and_beat_the_normal(spark, sample_dir):
+    query = f"""
+        WITH known AS {MONTHLY_VALUES}, months AS (
+            SELECT city, country, unnest(generate_series(min(dt), max(dt), INTERVAL 1 MONTH))::DATE dt
+            FROM known GROUP BY city, country
+        ), normals AS (
+            SELECT *, avg(temperature) OVER (
+                PARTITION BY city, country, month(dt)
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) normal
+            FROM months LEFT JOIN known USING (city, country, dt)
+        )
+        SELECT *, normal + coalesce(avg(temperature - normal) OVER (
+            PARTITION BY country, dt
+            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW), 0) estimate
+        FROM normals
+    """
+    expected = run_sql(sample_dir, query)
+    assert_same_rows(infilling.infill_city_months(spark, sample_dir), expected.drop("normal"))
+    known = expected.to_pandas().dropna()
+    errors = known[["estimate", "normal"]].sub(known["temperature"], axis=0).abs().mean()
+    assert errors["estimate"] < errors["normal"]
+
+
 def test_forecasts_beat_the_seasonal_mean(spark, larger_dir):
     query = f"""
         SELECT city, country, dt, temperature,
@@ -170,7 +244,31 @@ def test_homogenizing_moves_earlier_months_to_the_latest_level(spark, stations):
     for city, country, dt, value in rows_of(run_sql(folder, f"FROM {MONTHLY_VALUES}")):
         shift = math.fsum(j[3] for j in planted if j[:2] == (city, country) and j[2] > dt)
         expected.append((city, country, dt, value, shift, value + shift))
-    assert_same_rows(homogenization.homogenize_city_series(spark, folder), expected, tolerance=0.2)
+    result = homogenization.homogenize_city_series(spark, folder)
+    assert_same_rows(result.drop("witnesses", "is_settled"), expected, tolerance=0.2)
+    untested = result.where("witnesses = 0 AND year(dt) BETWEEN 1982 AND 2007 OR NOT is_settled")
+    assert rows_of(untested.select("city")) == [("unplaced",)]
+
+
+def test_old_jumps_are_found_beside_nearer_young_stations_and_across_borders(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    weather = rng.normal(size=360)
+
+    def station(city, country, north, first=0, jump=360):
+        values = weather + rng.normal(scale=0.15, size=360) + 3.0 * (np.arange(360) >= jump)
+        place = (f"{north}N", "20E")
+        return [reading(month(1980, n + 1), values[n], city, country, place) for n in range(first, 360)]
+
+    rows = station("moved", "Arden", 10, jump=290) + station("lone", "Borland", 14, jump=100)
+    for n in range(8):
+        rows += station(f"young {n}", "Arden", 10 + n / 100, first=320)
+        rows += station(f"old {n}", "Arden", 12 + n / 10) if n < 4 else []
+    folder = write_tables(tmp_path, city_temps=rows)
+    expected = [("moved", month(1980, 291), 3.0, True), ("lone", month(1980, 101), 3.0, True)]
+    found = homogenization.city_series_jumps(spark, folder).select("city", "dt", "shift", "is_settled")
+    assert_same_rows(found, expected, tolerance=0.2)
+    hurried = homogenization.homogenize_city_series(spark, folder, max_passes=1)
+    assert rows_of(hurried.where("city = 'old 0'").select("is_settled").distinct()) == [(False,)]
 
 
 def test_hidden_series_and_years_are_estimated_better_than_by_simple_rules(spark, larger_dir):
@@ -182,8 +280,8 @@ def test_hidden_series_and_years_are_estimated_better_than_by_simple_rules(spark
     panel = as_pandas(completion.complete_panel(shown)).set_index(cell).sort_index()
     assert panel.index.is_unique and np.isfinite(panel["statistic"]).all()
 
-    cells = as_pandas(unpivot_years(indicators).withColumn("yr", F.year("dt")))
-    truth = cells.groupby(cell)["statistic"].mean().reindex(panel.index)
+    known = as_pandas(unpivot_years(indicators).withColumn("yr", F.year("dt")))
+    truth = known.groupby(cell)["statistic"].mean().reindex(panel.index)
     reported = panel["statistic"].where(panel["source"] == "reported")
 
     def error(estimate, source):
@@ -212,20 +310,37 @@ def test_a_missing_series_follows_from_related_ones_despite_odd_rows(spark):
         for code in ("C", "FLAT")
         for year, value in series(30, code).items()
     ]
-    assert_same_rows(panel.where("source <> 'reported'"), expected, tolerance=1.0)
+    estimates = panel.where("source <> 'reported' AND reporting_countries > 1")
+    assert_same_rows(estimates.drop("reporting_countries"), expected, tolerance=1.0)
 
 
 def test_completion_keeps_known_values_and_leaves_no_hole(spark, sample_dir):
     panel = completion.complete_indicator_panel(spark, sample_dir)
     known = panel.where("source IN ('reported', 'interpolated')")
-    known = known.withColumn("is_filled", F.col("source") == "interpolated").drop("source")
+    known = known.withColumn("is_filled", F.col("source") == "interpolated")
+    known = known.drop("source", "reporting_countries")
     assert_matches_sql(known, sample_dir, sql_of("fill_indicator_gaps"))
     years = panel.where("metric_code = 'SP.POP.TOTL'").groupBy("country_name").count()
     assert rows_of(years.select("count").distinct()) == [(len(YEARS),)]
 
 
-def test_completion_refuses_more_metrics_than_a_task_should_hold(spark, monkeypatch):
-    monkeypatch.setattr(completion, "MAX_METRICS", 1)
-    rows = [indicator(country, code, {2000: 1.0}) for country in "ABC" for code in "XY"]
-    with pytest.raises(ValueError, match="too many"):
-        completion.complete_panel(frame(spark, "indicators", rows))
+def test_a_metric_that_few_countries_report_is_estimated_and_extended(spark):
+    def series(number, slope, years=YEARS):
+        return {year: slope * (number + (year - 1960) / 10 - 5) for year in years}
+
+    slopes = {"A": 1.0, "B": -2.0, "HUGE": 1e200}
+    rows = [indicator(str(n), code, series(n, slopes[code])) for n in range(100) for code in slopes]
+    rows += [indicator(str(n), "RARE", series(n, 3.0, YEARS[:40])) for n in (10, 35, 60, 85)]
+    panel = as_pandas(completion.complete_panel(frame(spark, "indicators", rows)))
+    assert len(panel) == 100 * 4 * len(YEARS)
+    rare = panel[panel["metric_code"] == "RARE"]
+    assert set(rare["reporting_countries"]) == {4}
+    assert set(rare["source"]) == {"reported", "extended", "estimated"}
+    truth = 3 * (rare["country_name"].astype(int) + (rare["yr"] - 1960) / 10 - 5)
+    assert (rare["statistic"] - truth.clip(lower=0)).abs().max() < 0.15 * truth.std()
+
+
+def test_thousands_of_metrics_are_completed(spark):
+    rows = [indicator(f"land {n % 3}", f"code {n}", {2000: 1.0, 2001: float(n)}) for n in range(2100)]
+    panel = completion.complete_panel(frame(spark, "indicators", rows), passes=2)
+    assert panel.where("abs(statistic) < 1e9").count() == 3 * 2100 * len(YEARS)

@@ -6,9 +6,11 @@ def test_fahrenheit_and_sign_errors_are_told_from_other_outliers(spark, tmp_path
     # Three errors are made up: 21 degrees as Fahrenheit, a wrong sign, and one without a repair.
     julys = [20.0 + n % 3 for n in range(30)] + [69.8, -20.5, 45.0]
     rows = [reading(month(1970 + n, 7), value) for n, value in enumerate(julys)]
+    rows.append(reading(month(1970, 8), 70.0))
     repairs = quality.repair_city_readings(spark, write_tables(tmp_path, city_temps=rows + rows))
     found = repairs.select("average_temperature", "fault", "repaired_temp")
-    assert_same_rows(found, [(69.8, "fahrenheit", 21.0), (-20.5, "sign", 20.5)])
+    expected = [(69.8, "fahrenheit", 21.0), (-20.5, "sign", 20.5), (70.0, "unexamined", None)]
+    assert_same_rows(found, expected)
 
 
 def test_stray_spellings_point_to_the_most_used_one(spark, tmp_path):
@@ -18,12 +20,10 @@ def test_stray_spellings_point_to_the_most_used_one(spark, tmp_path):
     assert_same_rows(quality.city_name_variants(spark, folder), expected)
 
 
-def test_an_oversized_duplicate_group_continues_on_further_rows(spark, tmp_path):
-    crowded = [reading(month(2000), float(n), country=f"country {n % 2}") for n in range(100)]
+def test_a_large_duplicate_group_is_one_complete_row(spark, tmp_path):
+    crowded = [reading(month(2000), float(n), country=f"country {n % 2}") for n in range(20_000)]
     copies = [reading(month(2000), float(n % 2), city="Elm") for n in range(100)]
-    folder = write_tables(tmp_path, city_temps=crowded + copies)
-    groups = quality.city_duplicate_groups(spark, folder, records_per_row=40)
-    counts = groups.select("city", "record_count", "country_count")
-    assert_same_rows(counts, [("Ash", 100, 2)] * 3 + [("Elm", 2, 1)])
-    values = groups.where("city = 'Ash'").selectExpr("explode(records.average_temperature)")
-    assert_same_rows(values, [(float(n),) for n in range(100)])
+    groups = quality.city_duplicate_groups(spark, write_tables(tmp_path, city_temps=crowded + copies))
+    found = groups.select("city", "record_count", "country_count", "records.average_temperature")
+    by_country = [float(n) for first in (0, 1) for n in range(first, 20_000, 2)]
+    assert_same_rows(found, [("Ash", 20_000, 2, by_country), ("Elm", 2, 1, [0.0, 1.0])])

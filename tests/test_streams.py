@@ -12,7 +12,16 @@ import pytest
 from isotherm.jobs import JOBS
 from isotherm.sources.warehouse import TableExistsError
 from isotherm.streaming.runner import Pace
-from tests.support import assert_matches_sql, sql_of, stop_at_write
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    instant,
+    month,
+    reading,
+    sql_of,
+    stop_at_write,
+    unreadable,
+)
 
 # Each stream's source, and one of the tables that it writes.
 STREAMS = {
@@ -60,6 +69,28 @@ def test_order_batches_and_restarts_do_not_matter(spark, awkward_dir, warehouse,
         assert_matches_sql(rejected.drop("raw_line"), awkward_dir, sql_of("validate_city_csv"))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_curate_city", "stream_country_month_stats", "stream_record_alerts"]
+)
+def test_a_small_batch_neither_reads_nor_writes_other_partitions(spark, warehouse, tmp_path, name):
+    inbox, old, new = tmp_path / "inbox", month(1950, 1), month(2014, 6)
+    (inbox / "city_feed.parquet").mkdir(parents=True)
+    archive = [reading(month(1900, n), 0.0) for n in (1, 6)]
+    pq.write_table(arrow_table("city_temps", archive), inbox / "city_temps.parquet")
+
+    def deliver(numbers: range, months: list):
+        rows = [(n, instant(n), *reading(months[n % len(months)], float(n))) for n in numbers]
+        pq.write_table(arrow_table("city_feed", rows), inbox / f"city_feed.parquet/{numbers[0]}.parquet")
+        return JOBS[name](spark, str(inbox), warehouse)
+
+    deliver(range(1, 9), [old, new])
+    with unreadable(warehouse, "live/*/*/period=1*"):
+        result = deliver(range(10, 20), [new])
+    assert_matches_sql(result, inbox, sql_of(name))
+    written = (tmp_path / "warehouse").glob("live/*/changes-000000001-*/period=*")
+    assert {folder.name for folder in written} == {"period=2014"}
+
+
 def test_a_stream_without_progress_refuses_existing_tables(spark, awkward_dir, warehouse):
     warehouse.append("revisions.urban", spark.range(1), 0)
     with pytest.raises(TableExistsError, match="progress"):

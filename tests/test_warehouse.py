@@ -7,11 +7,11 @@ from pyspark.sql.types import StructType
 
 from isotherm.plans.adhoc import query_warehouse, superseded_folders
 from isotherm.session import run_together
-from isotherm.sources import keyed_table
-from isotherm.sources.keyed_table import KeyedLayout, KeyedTable
-from isotherm.sources.scratch import materialize, shared_folder
+from isotherm.sources import parts
+from isotherm.sources.keyed_table import KeyedLayout
+from isotherm.sources.scratch import Stages, materialize, shared_folder
 from isotherm.sources.warehouse import TableExistsError, TableNotFoundError, Warehouse
-from tests.support import assert_same_rows, rows_of, stop_at_write
+from tests.support import assert_same_rows, rows_of, stop_at_write, unreadable
 
 NAME = "modeled.numbers"
 LAYOUT = KeyedLayout(
@@ -20,11 +20,16 @@ LAYOUT = KeyedLayout(
     key=("key",),
     recency=("time",),
     value="value",
+    period="coalesce(length(key), 0)",
 )
 
 
 def changes(spark, *rows):
-    return spark.createDataFrame(list(rows), LAYOUT.schema)
+    return spark.createDataFrame(list(rows), LAYOUT.schema).coalesce(1)
+
+
+def part_names(paths) -> list[str]:
+    return [f"{kind}-{int(number)}" for kind, number, _ in (Path(p).name.split("-") for p in paths)]
 
 
 def test_a_table_is_replaced_only_when_asked_to(spark, warehouse):
@@ -78,49 +83,57 @@ def test_sql_finds_tables_that_the_catalog_has_never_seen(spark, warehouse):
 
 
 def test_only_replaced_folders_are_listed_as_superseded(spark, warehouse):
-    keyed = KeyedTable(warehouse, LAYOUT)
     for number in range(2):
         warehouse.store(NAME, spark.range(1), replace=True)
         warehouse.append("staging.events", spark.range(1), number)
-        keyed.compact()
-        keyed.merge(changes(spark, ("a", number, 1)))
-    listed = [Path(path).name.rsplit("-", 1)[0] for path in superseded_folders(warehouse)]
-    assert listed == ["changes-000000001", "version-000000001"]
+        warehouse.keyed(LAYOUT).merge(changes(spark, ("a", number, 1)))
+    assert part_names(superseded_folders(warehouse)) == ["version-1"]
 
 
-@pytest.mark.parametrize("compact", [False, True])
-def test_the_latest_change_wins_whatever_the_order_of_merges(spark, warehouse, compact):
-    table = KeyedTable(warehouse, LAYOUT)
-    table.load(changes(spark, ("kept", 9, 1), ("updated", 9, 1), ("deleted", 9, 1), (None, 9, 1)))
+@pytest.mark.parametrize("parts_per_fold", [2, 8])
+def test_the_latest_change_wins_whatever_the_order(spark, warehouse, monkeypatch, parts_per_fold):
+    monkeypatch.setattr(parts, "PARTS_PER_FOLD", parts_per_fold)
+    table = warehouse.keyed(LAYOUT)
+    first = changes(spark, ("kept", 0, 1), ("updated", 0, 1), ("deleted", 0, 1), (None, 0, 1))
     newer = changes(spark, ("updated", 2, 2), ("deleted", 2, None), ("new", 2, 2), (None, 2, 2))
     older = changes(spark, ("updated", 1, 7), ("deleted", 1, 7), ("new", 1, None))
-    for batch in (newer, older, newer, older):
+    for batch in (first, newer, older, newer, older):
         table.merge(batch)
-        if compact:
-            table.compact()
-    assert_same_rows(
-        table.read(), [("kept", None, 1), ("updated", 2, 2), ("new", 2, 2), (None, 2, 2)]
-    )
+    assert_same_rows(table.read(), [("kept", 0, 1), ("updated", 2, 2), ("new", 2, 2), (None, 2, 2)])
 
 
-def test_a_merge_that_stops_changes_nothing_and_none_rewrites_the_base(spark, warehouse):
-    table = KeyedTable(warehouse, LAYOUT)
-    table.load(changes(spark, ("a", None, 1), ("b", None, 1)))
-    base_files = set(table.read().inputFiles())
+def test_a_merge_that_stops_changes_nothing(spark, warehouse):
+    table = warehouse.keyed(LAYOUT)
+    table.merge(changes(spark, ("a", 0, 1), ("b", 0, 1)))
     with stop_at_write("values"):
         table.merge(changes(spark, ("a", 1, None)))
     table.merge(changes(spark, ("b", 1, 2)))
-    assert_same_rows(table.read(), [("a", None, 1), ("b", 1, 2)])
-    assert base_files < set(table.read().inputFiles())
-
-
-def test_merges_are_folded_once_they_pile_up(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(keyed_table, "COMPACT_AFTER_MERGES", 3)
-    table = KeyedTable(warehouse, LAYOUT)
-    for batch_id in (0, 1, 2, 2):
-        table.merge(changes(spark, ("a", batch_id, batch_id)), batch_id)
-    assert all("/base-" in path for path in table.read().inputFiles())
-    assert rows_of(table.read()) == [("a", 2, 2)]
+    assert_same_rows(table.read(), [("a", 0, 1), ("b", 1, 2)])
+
+
+def test_merges_are_folded_without_touching_other_partitions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(parts, "PARTS_PER_FOLD", 2)
+    table = warehouse.keyed(LAYOUT)
+    table.merge(changes(spark, ("a", 0, 0), ("other", 0, 0)), 0)
+    with unreadable(warehouse, "live/values/*/period=5"):
+        for batch_id in (1, 2, 2, 3, 4, 5):
+            table.merge(changes(spark, ("a", batch_id, batch_id)), batch_id)
+        assert rows_of(table.winners([1])) == [("a", 5, 5)]
+    assert_same_rows(table.read(), [("a", 5, 5), ("other", 0, 0)])
+    assert part_names(part.path for part in table.parts()) == ["changes-0", "fold-4", "changes-5"]
+    folded = ["changes-1", "changes-2", "fold-2", "changes-3", "changes-4"]
+    assert part_names(superseded_folders(warehouse)) == folded
+
+
+def test_the_stages_of_a_loop_are_freed(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    with Stages(spark) as stages:
+        first = stages.store(spark.range(3))
+        second = stages.replace(first, first.where("id > 0"))
+        assert (exists(first), exists(second), second.count()) == (False, True, 2)
+    assert not exists(second)
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
