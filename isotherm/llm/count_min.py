@@ -38,7 +38,7 @@ class CountMin:
         sums = np.zeros(DEPTH * self.width, np.uint8)
         for own in counters.values():
             sums[own >> 1] = np.minimum(sums[own >> 1] + (own & 1) + 1, 2)
-        return {sender: np.packbits(sums[own >> 1] > 1).tobytes() for sender, own in counters.items()}
+        return {to: np.packbits(sums[own >> 1] > 1).tobytes() for to, own in counters.items()}
 
     def maybe_repeated(self, items: np.ndarray, merged: dict[int, bytes]) -> np.ndarray:
         """Mark the items of a partition whose least counter is two, given each slice's answer."""

@@ -46,8 +46,8 @@ def fit_domain_classifier(
         return binary_array(_features(texts).ravel(), np.arange(len(texts) + 1) * FEATURES)
 
     packed = by_blocks(packed_features, utf8(), "binary").alias("features")
-    examples = with_texts(sample, documents).select(F.col("domain").cast("string"), packed).toArrow()
-    examples = examples.sort_by([("domain", "ascending"), ("features", "ascending")])
+    examples = with_texts(sample, documents).select(F.col("domain").cast("string"), packed)
+    examples = examples.toArrow().sort_by([("domain", "ascending"), ("features", "ascending")])
     if not len(examples):
         return DomainClassifier((), np.zeros((FEATURES, 0)), np.zeros(0))
     features = flat_bytes(examples["features"].combine_chunks())[0].view(np.float32)
@@ -72,8 +72,10 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return chances / chances.sum(axis=1, keepdims=True)
 
 
-def _fit_softmax(features: np.ndarray, answers: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Minimize the summed cross-entropy plus the weights' square, by accelerated gradient descent."""
+def _fit_softmax(
+    features: np.ndarray, answers: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minimize cross-entropy plus the weights' square, by accelerated gradient descent."""
     centre = features.mean(axis=0)
     features = features - centre
     step = 2 / (np.square(features).sum() + 2 * penalty)

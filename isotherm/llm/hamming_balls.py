@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import run_starts
 from isotherm.llm.joins import broadcast_if_few
-from isotherm.operators.rows import stack
-from isotherm.session import shuffle_partitions
+from isotherm.operators.rows import spread_out, stack
 from isotherm.shipping import ship_library
 from isotherm.sources.scratch import Stages, materialize
 
@@ -55,7 +54,8 @@ def near_links(
         while load:
             step = min(max(ceil(log2(1.5 * load / variants_per_range)), _MIN_STEP), _MAX_STEP)
             step = min(step, BITS - depth)
-            balls, depth = _split(balls, depth, step, flips), depth + step
+            balls = _split(spread_out(balls, "fingerprint"), depth, step, flips)
+            depth += step
             loads = balls.groupBy("lead").agg(F.sum(_variant_count(depth, flips)).alias("load"))
             # A range of full depth is one variant, which only a ball's worth of values can reach.
             crowded = stages.store(loads.where(f"load > {variants_per_range} AND {depth} < {BITS}"))
@@ -67,7 +67,7 @@ def near_links(
                 balls = stages.store(balls.join(crowded, "lead", "left_semi"))
             ready.append(calm.withColumn("depth", F.lit(depth)))
 
-        ranges = stack(ready).repartition(shuffle_partitions(spark), "depth", "lead")
+        ranges = spread_out(stack(ready), "depth", "lead")
         links = ranges.groupBy("depth", "lead").applyInArrow(
             lambda arrived: _links_in_range(arrived, radius), "a bigint, b bigint"
         )

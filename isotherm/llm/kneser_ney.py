@@ -132,9 +132,12 @@ def _least_kept(spectrum: dict[int, int], max_ngrams: int) -> int:
     return least
 
 
-def _level(kept: pa.Table, taken: tuple[float, ...], bits: int) -> tuple[SortedHashes, SortedHashes]:
+def _level(
+    kept: pa.Table, taken: tuple[float, ...], bits: int
+) -> tuple[SortedHashes, SortedHashes]:
     kept = kept.sort_by("key")
     grams, counts, totals = (kept[name].to_numpy() for name in ("key", "count", "total"))
     shares = (counts - np.take(taken, np.minimum(counts, 3) - 1)) / totals
     contexts, context_of = np.unique_inverse(grams >> bits)
-    return SortedHashes(grams, shares), SortedHashes(contexts, 1.0 - np.bincount(context_of, shares))
+    backoffs = 1.0 - np.bincount(context_of, shares)
+    return SortedHashes(grams, shares), SortedHashes(contexts, backoffs)

@@ -12,15 +12,17 @@ def sample_per_label(rows: DataFrame, label: str, size: int, *identity: str) ->
 
     Labels are few and large, so each is first thinned out to little more than the sample.
     """
-    draw = (F.xxhash64(*identity) / 2.0**64 + 0.5).alias("draw")
+    draw = F.xxhash64(*identity) / 2.0**64 + 0.5
     labelled = rows.where(F.col(label).isNotNull())
-    counts = broadcast_if_few(materialize(labelled.groupBy(label).agg(F.count("*").alias("of_label"))))
+    counts = labelled.groupBy(label).agg(F.count("*").alias("of_label"))
+    counts = broadcast_if_few(materialize(counts))
     likely = labelled.join(counts, label).where(draw * F.col("of_label") <= 2 * size + 100)
     rank = F.row_number().over(Window.partitionBy(label).orderBy(draw))
-    return likely.withColumn("of_label", rank).where(F.col("of_label") <= size).select(rows.columns)
+    return likely.withColumn("rank", rank).where(F.col("rank") <= size).select(rows.columns)
 
 
 def with_texts(sample: DataFrame, documents: DataFrame) -> DataFrame:
     """Add each sampled ``doc_id``'s ``text``, and store the rows spread over all cores."""
     texts = documents.select("doc_id", "text").join(broadcast_if_few(materialize(sample)), "doc_id")
-    return materialize(texts.repartition(sample.sparkSession.sparkContext.defaultParallelism, "doc_id"))
+    cores = sample.sparkSession.sparkContext.defaultParallelism
+    return materialize(texts.repartition(cores, "doc_id"))

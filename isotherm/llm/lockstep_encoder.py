@@ -54,10 +54,11 @@ class LockstepEncoder:
         self._single = single
         self._automaton = SuffixAutomaton({token: single.content[token] for token in single.origin})
         table = np.zeros((len(self._automaton.shorter), 4), np.int64)
-        table[list(single.origin)] = [(len(single.content[t]), *how) for t, how in single.origin.items()]
+        rows = [(len(single.content[token]), *origin) for token, origin in single.origin.items()]
+        table[list(single.origin)] = rows
         self._length, self._born, self._head, self._tail = table.T.copy()
         left, right = np.array(list(single.rank), np.int64).reshape(-1, 2).T
-        self._rank = SortedHashes(left << 32 | right, np.array(list(single.rank.values()), np.int64))
+        self._rank = SortedHashes(left << 32 | right, np.fromiter(single.rank.values(), np.int64))
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces, and the bounds of each piece's ids among them."""
@@ -101,7 +102,7 @@ class LockstepEncoder:
             undo_left = left_rank > right_rank
             going = np.flatnonzero(~due & (undo_left | (right_rank >= 0)))
             deadline = np.maximum(left_rank, right_rank + 1)[going]
-            pairs, left, right, undo_left = pairs[going], left[going], right[going], undo_left[going]
+            pairs, left, right, undo_left = (own[going] for own in (pairs, left, right, undo_left))
             left = np.where(undo_left, self._tail[left], left)
             right = np.where(undo_left, right, self._head[right])
         return np.flatnonzero(clash)

@@ -81,11 +81,12 @@ class Mixture:
         return rates
 
     def membership(self) -> Column:
-        """A struct of a text's ``n_tokens``, its ``posterior`` over the domains, and its ``rate``."""
+        """A struct of a text's ``n_tokens``, ``posterior`` over the domains, and ``rate``."""
 
         def of_block(texts: pa.Array) -> pa.Array:
             chances = self.classifier.posteriors(texts)
-            lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * chances.shape[1], chances.ravel())
+            bounds = np.arange(len(texts) + 1) * chances.shape[1]
+            lists = pa.ListArray.from_arrays(bounds, chances.ravel())
             columns = [Words(texts).counts(), lists, self.rates(chances)]
             return pa.StructArray.from_arrays(columns, ["n_tokens", "posterior", "rate"])
 
@@ -104,8 +105,8 @@ def fit_mixture(
 
     The targets are met once no domain is off by more than ``tolerance`` of their sum. A domain
     without a target has a target of 0. If they cannot be met, the descent goes on until the totals
-    stand still, or for ``max_steps``, and the mixture says so. Without domains or tokens, every rate
-    is 1, or ``max_rate`` if that is less.
+    stand still, or for ``max_steps``, and the mixture says so. Without domains or tokens, every
+    rate is 1, or ``max_rate`` if that is less.
     """
     mixture, domains = Mixture(classifier, float(max_rate)), classifier.domains
     if not domains:
@@ -143,14 +144,17 @@ def fit_mixture(
 
 
 def sampling_plan(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, likeliest ``domain``, ``posterior``, ``rate`` and ``copies``.
+    """Each row's ``doc_id``, ``n_tokens``, likeliest ``domain``, ``posterior`` and ``rate``.
 
-    ``copies`` is the rate rounded up or down at random, by a hash of the id and the text, so repeated
-    rows get the same. Of equally likely domains the first by name is given. A null or empty text has
-    no tokens, and the posterior and rate of a text without features. Other columns are ignored.
+    ``copies`` is the rate rounded up or down at random, by a hash of the id and the text, so
+    repeated rows get the same. Of equally likely domains the first by name is given. A null or
+    empty text has no tokens, and the posterior and rate of a text without features. Other columns
+    are ignored.
     """
     names = F.lit(list(mixture.classifier.domains)).cast("array<string>")
-    members = documents.select("doc_id", mixture.membership().alias("member"), _draw(seed).alias("draw"))
+    members = documents.select(
+        "doc_id", mixture.membership().alias("member"), _draw(seed).alias("draw")
+    )
     posterior, rate = F.col("member.posterior"), F.col("member.rate")
     likeliest = F.array_position(posterior, F.array_max(posterior)).cast("int")
     return members.select(
@@ -164,7 +168,7 @@ def sampling_plan(documents: DataFrame, mixture: Mixture, seed: int = 0) -> Data
 
 
 def resample(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Each row, with all its columns, as many times as ``sampling_plan`` says. Nothing is shuffled."""
+    """Each row, with all its columns, as often as ``sampling_plan`` says. Nothing is shuffled."""
     copies = F.floor(mixture.membership().rate + _draw(seed)).cast("int")
     copy = unused_name(documents, "copy")
     return documents.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(copy)

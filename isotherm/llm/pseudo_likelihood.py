@@ -1,7 +1,7 @@
 """Scoring documents by how well each of their words can be guessed from both sides.
 
-A document's pseudo-log-likelihood (Salazar et al., "Masked language model scoring", 2020) is the sum
-over its words of the log probability of the word, hidden, given its neighbours.
+A document's pseudo-log-likelihood (Salazar et al., "Masked language model scoring", 2020) is the
+sum over its words of the log probability of the word, hidden, given its neighbours.
 """
 
 from dataclasses import dataclass
@@ -11,7 +11,6 @@ import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import binary_array, blocks, flat_bytes, reduce_between
 from isotherm.llm.tasks import Batches, by_blocks, sum_over_tasks, utf8
@@ -72,7 +71,9 @@ def fit_masked_model(documents: DataFrame, training: Training = Training()) -> M
     """
     spark = documents.sparkSession
     vocabulary = count_vocabulary(documents, training.vocabulary_size)
-    network = WindowNetwork.untrained(vocabulary.counts, training.reach, training.hidden, training.seed)
+    network = WindowNetwork.untrained(
+        vocabulary.counts, training.reach, training.hidden, training.seed
+    )
     mask_rate = max(training.mask_rate, training.min_examples / max(vocabulary.counts.sum(), 1))
 
     def tokens_of(texts: pa.Array) -> pa.Array:
@@ -95,9 +96,9 @@ def fit_masked_model(documents: DataFrame, training: Training = Training()) -> M
 def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
-    Every word of a text is predicted, and logarithms are natural. A null or empty text has no tokens,
-    a likelihood of 0 and a null perplexity. Each row is scored by its text alone, so equal texts get
-    equal scores, up to rounding. Other columns are ignored.
+    Every word of a text is predicted, and logarithms are natural. A null or empty text has no
+    tokens, a likelihood of 0 and a null perplexity. Each row is scored by its text alone, so equal
+    texts get equal scores, up to rounding. Other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

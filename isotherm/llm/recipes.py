@@ -1,4 +1,4 @@
-"""The models and targets that a corpus folder's own labels give, for reports and pipelines alike."""
+"""The models and targets that a corpus folder's own labels give, for reports and pipelines."""
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F

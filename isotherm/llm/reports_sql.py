@@ -16,11 +16,13 @@ WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), numbered AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS total
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+        len(words) AS total
     FROM split
 ), windows AS (
     SELECT doc_id, place, array_to_string(list(word) OVER (
-        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING), ' ') AS passage
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING
+    ), ' ') AS passage
     FROM numbered QUALIFY place + 49 <= total
 ), lost AS (
     SELECT doc_id, place, true AS is_lost FROM windows

@@ -74,7 +74,7 @@ def _blamed(text: bytes, evidence: SortedHashes, beyond_chance: float) -> list[t
 
 def _weigh_fragments(toxic: DataFrame, clean: DataFrame) -> tuple[SortedHashes, float]:
     """The log-likelihood ratio that each fragment makes a document toxic, and a significant one."""
-    toxic_share = (toxic.count() + 1) / (toxic.count() + clean.count() + 2)
+    toxic_share = 1 / (1 + (clean.count() + 1) / (toxic.count() + 1))
     gains = log((1 - LABEL_NOISE) / toxic_share), log(LABEL_NOISE / (1 - toxic_share))
     in_toxic, in_clean = (
         count_keys(rows.select(utf8()), _distinct_fragments).select(
@@ -83,7 +83,8 @@ def _weigh_fragments(toxic: DataFrame, clean: DataFrame) -> tuple[SortedHashes,
         for rows, gain in zip((toxic, clean), gains, strict=True)
     )
     weights = in_toxic.union(in_clean).groupBy("key").agg(F.sum("weight").alias("weight"))
-    best = weights.where("weight > 0").orderBy(F.desc("weight"), "key").limit(MAX_FRAGMENTS).toArrow()
+    telling = weights.where("weight > 0").orderBy(F.desc("weight"), "key")
+    best = telling.limit(MAX_FRAGMENTS).toArrow()
     evidence = SortedHashes(best["key"].to_numpy(), best["weight"].to_numpy())
     return evidence, log(len(evidence) / FALSE_FRAGMENTS + 2)
 

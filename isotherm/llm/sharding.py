@@ -1,8 +1,8 @@
 """A uniformly random shuffle of a table into shards of exactly equal size, in one exchange.
 
 Under a uniform shuffle, the numbers of rows that go from each partition to each shard follow a
-multivariate hypergeometric law. So these numbers are drawn first. Each partition then deals its rows
-out in random order, and each shard permutes what it receives (Gustedt, "Efficient sampling of
+multivariate hypergeometric law. So these numbers are drawn first. Each partition then deals its
+rows out in random order, and each shard permutes what it receives (Gustedt, "Efficient sampling of
 random permutations", 2008).
 """
 
@@ -26,9 +26,9 @@ PARTITION_ROWS = 1 << 18
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, a row's gapless position in its shard, from 0.
 
-    The shards' sizes differ by at most one row. The seed and the stored order of the rows decide the
-    result, and their values play no part: nulls, long texts and repeated rows are dealt like any
-    other. Columns already named ``shard`` or ``slot`` are replaced. An empty table stays empty.
+    The shards' sizes differ by at most one row. The seed and the stored order of the rows decide
+    the result, and their values play no part: nulls, long texts and repeated rows are dealt like
+    any other. Columns already named ``shard`` or ``slot`` are replaced. An empty table stays empty.
 
     A shard is permuted in several blocks, so no task holds a whole one. What is collected and
     broadcast has a row per file or block, like Spark's own lists of files and tasks.
@@ -48,7 +48,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     rank = F.row_number().over(Window.partitionBy("shard", block).orderBy(ticket))
     placed = dealt.join(F.broadcast(offsets), ["shard", block])
     placed = placed.withColumn("slot", F.col(first_slot) + rank - 1)
-    own = [rows[index] for index, name in enumerate(rows.columns) if name.lower() not in ("shard", "slot")]
+    own = [rows[n] for n, name in enumerate(rows.columns) if name.lower() not in ("shard", "slot")]
     return placed.select(*own, "shard", "slot")
 
 
@@ -57,7 +57,9 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def communication_matrix(sizes: Sequence[int], shards: int, random: np.random.Generator) -> np.ndarray:
+def communication_matrix(
+    sizes: Sequence[int], shards: int, random: np.random.Generator
+) -> np.ndarray:
     """Draw how many rows each partition sends to each shard, for partitions of the given sizes."""
     total = sum(sizes)
     room = [total // shards + (shard < total % shards) for shard in range(shards)]

@@ -86,11 +86,13 @@ def drop_near_copies(
 def _with_keeper(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
     """Add ``keeper``, the least rank in each row's group. Equal fingerprints are one node."""
     prints = materialize(prints.withColumn("rank", rank))
-    nodes = prints.groupBy("fingerprint").agg(F.min("rank").alias("rank"), F.count("*").alias("size"))
+    nodes = prints.groupBy("fingerprint").agg(
+        F.min("rank").alias("rank"), F.count("*").alias("size")
+    )
     labels = connected_components(near_links(prints, max_distance)).toDF("fingerprint", "component")
     nodes = nodes.join(labels, "fingerprint", "left").where("size > 1 OR component IS NOT NULL")
     nodes = materialize(nodes.withColumn("component", F.coalesce("component", "fingerprint")))
     keepers = nodes.groupBy("component").agg(F.min("rank").alias("keeper"))
-    nodes = salted_lookup(nodes, keepers, ["component"], "fingerprint").select("fingerprint", "keeper")
-    members = salted_lookup(prints, nodes, ["fingerprint"], "rank")
+    nodes = salted_lookup(nodes, keepers, ["component"], "fingerprint")
+    members = salted_lookup(prints, nodes.select("fingerprint", "keeper"), ["fingerprint"], "rank")
     return members.withColumn("keeper", F.coalesce("keeper", "rank"))

@@ -24,7 +24,7 @@ _SUBSEQUENCES_AT_ONCE = 1 << 16
 
 
 def _groups(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Non-empty strings of equal length: their numbers, and a column of bytes between spaces each."""
+    """Strings of equal length, over 0: their numbers, and a column of bytes between spaces each."""
     data, bounds = flat_bytes(strings)
     lengths = np.diff(bounds)
     for length in np.unique(lengths[lengths > 0]).tolist():
@@ -154,7 +154,9 @@ class KernelMachine:
         return self.subsequences.table(self.weights)
 
 
-def fit_linear_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_linear_svm(
+    features: np.ndarray, signs: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """The weights and bias that minimize their own square plus the costs of squared hinge losses.
 
     This is Newton's method in the primal (Keerthi and DeCoste, 2005), which ends in a few steps.

@@ -52,9 +52,9 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove each word that lies in a window which a document with a smaller id also has.
 
-    Windows are judged on the input, not on what is left. Each row gives its ``doc_id``, the ``text``
-    of its kept words joined by spaces, ``n_words``, ``n_removed`` and the ``removed_spans`` as
-    half-open ranges of word numbers. Other columns are ignored.
+    Windows are judged on the input, not on what is left. Each row gives its ``doc_id``, the
+    ``text`` of its kept words joined by spaces, ``n_words``, ``n_removed`` and the
+    ``removed_spans`` as half-open ranges of word numbers. Other columns are ignored.
 
     A text that is null or shorter than a window loses nothing. Repeats within one document stay, as
     do those between rows of the same id. A null id is neither smaller nor larger than another, so
@@ -91,7 +91,7 @@ def remove_repeated_passages(
 
 @dataclass(frozen=True)
 class _Passes:
-    """The steps that run in tasks. Within a bundle, a window is known by its first word's number."""
+    """The steps that run in tasks. In its bundle, a window is known by its first word's number."""
 
     width: int
     counts: CountMin
@@ -116,9 +116,8 @@ class _Passes:
         claims = windows[:, ~lost]
         judges = claims[0] % self.counts.slices
         order = np.argsort(judges, kind="stable")
-        contents = {
-            judge: parcels.pack(*claims[:, order[part]]) for judge, part in parcels.runs(judges[order])
-        }
+        claims, judges = claims[:, order], judges[order]
+        contents = {judge: parcels.pack(*claims[:, part]) for judge, part in parcels.runs(judges)}
         return post(me, {**contents, -1 - me: parcels.pack(windows[3, lost])})
 
     def judge(self, key: tuple[pa.Scalar, ...], arrived: pa.Table) -> pa.Table:
@@ -155,7 +154,8 @@ class _Passes:
             owners = texts_before + owners_of(words.bounds)[starts]
             rows = [_digests(words, starts, self.width), ids[owners], words_before + starts]
             found.append(np.vstack(rows)[:, has_id[owners]])
-            texts_before, words_before = texts_before + len(words.counts()), words_before + len(words)
+            texts_before += len(words.counts())
+            words_before += len(words)
         return np.concatenate(found, axis=1)
 
 
@@ -168,8 +168,9 @@ def _in_order(bundle: pa.Table) -> tuple[pa.Array, pa.Array]:
 def _digests(words: Words, firsts: np.ndarray, width: int) -> np.ndarray:
     """The first two 64-bit parts of the SHA-256 of each window's words, as two rows."""
     spaced, bounds = words.spaced(words.covered_by(firsts, width))
-    spaced, stretches = spaced.tobytes(), map(slice, bounds[firsts].tolist(), bounds[firsts + width].tolist())
-    digests = b"".join([sha256(spaced[stretch]).digest() for stretch in stretches])
+    content, starts, stops = spaced.tobytes(), bounds[firsts], bounds[firsts + width]
+    stretches = map(slice, starts.tolist(), stops.tolist())
+    digests = b"".join([sha256(content[stretch]).digest() for stretch in stretches])
     return np.frombuffer(digests, np.int64).reshape(-1, 4)[:, :2].T
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from isotherm.llm.bpe import Tokenizer, count_tokens
 from isotherm.sources.scratch import materialize
 
-# Lengths are summed in ranges of this many. No text has 2^31 tokens, so there are under 2^19 ranges.
+# Lengths are summed in ranges of this many. No text has 2^31 tokens, which bounds their number.
 RANGE_WIDTH = 4096
 
 
@@ -50,12 +50,12 @@ class LengthHistogram:
     def every_limit(self, shares: Sequence[float] = ()) -> DataFrame:
         """``truncated_totals`` for every limit from 0 to the longest length.
 
-        ``n_docs`` have exactly that length, and ``quantiles`` lists the shares whose quantile it is.
+        ``n_docs`` have exactly that length, and ``quantiles`` lists the shares whose quantile it
+        is.
         """
-        step = f"CAST({RANGE_WIDTH} AS BIGINT)"
-        limits = self.table.selectExpr(
-            "*", f"explode(sequence(shorter + 1, length, {step})) AS start"
-        ).selectExpr("*", f"explode(sequence(start, least(start + {step} - 1, length))) AS context_limit")
+        starts = F.expr(f"explode(sequence(shorter + 1, length, {RANGE_WIDTH}L))")
+        in_range = F.expr(f"explode(sequence(start, least(start + {RANGE_WIDTH - 1}, length)))")
+        limits = self.table.withColumn("start", starts).withColumn("context_limit", in_range)
         occurs = F.col("context_limit") == F.col("length")
         return limits.select(
             *self._truncation(),

@@ -95,7 +95,9 @@ def toxicity(machine: KernelMachine, text: Column | str = "text") -> Column:
     return by_blocks(of_block, utf8(text), "double", _BLOCK_BYTES)
 
 
-def drop_toxic(documents: DataFrame, machine: KernelMachine, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, machine: KernelMachine, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below the threshold, with all their columns.
 
     Only the text is looked at: null and empty ones stay, and repeated rows share their fate.

@@ -22,7 +22,9 @@ _KINDS = (
 )
 _LONG_WORD_BYTES = 20
 SHAPES = 2 ** (len(_KINDS) + 1)
-_KIND_BITS = bytes(sum((byte in kind) << bit for bit, kind in enumerate(_KINDS)) for byte in range(256))
+_KIND_BITS = bytes(
+    sum((byte in kind) << bit for bit, kind in enumerate(_KINDS)) for byte in range(256)
+)
 
 # Ids below ``SHAPES`` are the shapes. This one stands before and after a text, and words follow.
 BOUNDARY = SHAPES
@@ -77,7 +79,9 @@ def count_vocabulary(documents: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(SortedHashes(keys, tokens.astype(TOKEN_TYPE)), counts, spellings)
 
 
-def with_boundaries(tokens: np.ndarray, bounds: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray]:
+def with_boundaries(
+    tokens: np.ndarray, bounds: np.ndarray, margin: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The texts' tokens with ``margin`` boundaries around each text, and their new positions."""
     places = np.arange(len(tokens)) + margin * (owners_of(bounds) + 1)
     padded = np.full(len(tokens) + margin * len(bounds), BOUNDARY, np.int64)

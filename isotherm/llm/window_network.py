@@ -12,7 +12,7 @@ import numpy as np
 
 
 class WindowNetwork:
-    """The network's shape, and views of its weights, which lie in one flat ``parameters`` vector."""
+    """The network's shape, and views of its weights, which lie in one ``parameters`` vector."""
 
     def __init__(self, tokens: int, reach: int, hidden: int, parameters: np.ndarray | None = None):
         self.tokens, self.reach, self.hidden = tokens, reach, hidden
@@ -44,7 +44,7 @@ class WindowNetwork:
             weights[name][:] = random.normal(0, 1 / sqrt(hidden), weights[name].shape)
         weights["group_gates"][:] = random.choice([-1, 1], weights["group_gates"].shape)
         # Places beyond the vocabulary get next to nothing. Each token keeps a chance.
-        table = np.append(counts + 0.5, np.full(side * side - len(counts), 1e-9)).reshape(side, side)
+        table = np.append(counts + 0.5, np.full(side**2 - len(counts), 1e-9)).reshape(side, side)
         weights["group_bias"][:, 0] = np.log(table.sum(axis=0) / table.sum())
         weights["member_bias"][:] = np.log(table / table.sum(axis=0))
         return network
@@ -58,7 +58,7 @@ class WindowNetwork:
         return _Pass(self, sequence, places).log_probabilities
 
     def gradients(self, sequence: np.ndarray, places: np.ndarray) -> dict[str, tuple]:
-        """The gradient of the summed loss: for each matrix, the rows it touches and their values."""
+        """The gradient of the summed loss: per matrix, the rows it touches and their values."""
         return _Pass(self, sequence, places).gradients()
 
 
@@ -68,7 +68,9 @@ class _Pass:
     def __init__(self, network: WindowNetwork, sequence: np.ndarray, places: np.ndarray):
         weights = self.weights = network.weights
         offsets = [*range(-network.reach, 0), *range(1, network.reach + 1)]
-        self.inputs = [sequence[places + step] + n * network.tokens for n, step in enumerate(offsets)]
+        self.inputs = [
+            sequence[places + step] + n * network.tokens for n, step in enumerate(offsets)
+        ]
         self.members, self.groups = np.divmod(sequence[places], network.side)
 
         self.state = weights["embeddings"].take(self.inputs[0], axis=0)
@@ -120,7 +122,7 @@ class Adagrad:
     def step(self, sequence: np.ndarray, places: np.ndarray) -> None:
         """Learn from hiding the tokens at these places, each by itself."""
         for name, (rows, gradient) in self.network.gradients(sequence, places).items():
-            self._squares[name][rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+            self._squares[name][rows] += np.vecdot(gradient, gradient) / gradient.shape[1]
             steps = self.rate / np.sqrt(self._squares[name][rows])
             self.network.weights[name][rows] -= steps[:, None] * gradient
 

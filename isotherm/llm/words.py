@@ -1,4 +1,4 @@
-"""Finding and hashing the words of many texts at once. A word is a run without ASCII white space."""
+"""Finding and hashing the words of many texts at once. ASCII white space parts words."""
 
 from functools import cached_property
 
@@ -40,7 +40,8 @@ class Words:
 
     def leading_bytes(self, count: int) -> np.ndarray:
         """Up to so many, and at most eight, of each word's first bytes, as an integer."""
-        return self._eight_at[self.starts] & _FIRST_BYTES[np.minimum(self.ends - self.starts, count)]
+        lengths = np.minimum(self.ends - self.starts, count)
+        return self._eight_at[self.starts] & _FIRST_BYTES[lengths]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""

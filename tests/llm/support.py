@@ -56,7 +56,9 @@ def odd_rows() -> list[tuple]:
 
 def table_of(rows) -> pa.Table:
     """Rows of an id, a text and perhaps a language."""
-    return pa.Table.from_pylist([dict(zip(SCHEMA.names, row, strict=False)) for row in rows], SCHEMA)
+    return pa.Table.from_pylist(
+        [dict(zip(SCHEMA.names, row, strict=False)) for row in rows], SCHEMA
+    )
 
 
 def documents(spark, rows, clashing: bool = False):
@@ -70,7 +72,9 @@ def write_corpus(folder: Path, rows, labels=()) -> str:
     """A corpus folder from rows of id, text and language, and rows of id, quality and toxicity."""
     table = table_of(rows)
     table = table.append_column("source", pa.array(["web"] * len(rows), pa.string()))
-    table = table.append_column("n_chars", pa.array([row[1] and len(row[1]) or 0 for row in rows], pa.int64()))
+    table = table.append_column(
+        "n_chars", pa.array([len(row[1] or "") for row in rows], pa.int64())
+    )
     pq.write_table(table, folder / "documents.parquet")
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
     labelled = [dict(zip(schema.names, label, strict=True)) for label in labels]

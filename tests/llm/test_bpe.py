@@ -36,7 +36,9 @@ def library_tokenizer():
 
 
 def own_ids(tokenizer, texts):
-    return [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(binary(texts)).to_pylist()]
+    return [
+        np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(binary(texts)).to_pylist()
+    ]
 
 
 def library_ids(library, texts):
@@ -45,7 +47,9 @@ def library_ids(library, texts):
 
 def merge_by_rank(piece: bytes, merges: list) -> list[bytes]:
     tokens = [bytes([byte]) for byte in piece]
-    while due := [(merges.index(p), n) for n, p in enumerate(itertools.pairwise(tokens)) if p in merges]:
+    while due := [
+        (merges.index(p), n) for n, p in enumerate(itertools.pairwise(tokens)) if p in merges
+    ]:
         place = min(due)[1]
         tokens[place : place + 2] = [tokens[place] + tokens[place + 1]]
     return tokens
@@ -69,7 +73,9 @@ def test_every_prefix_gets_the_last_token_of_plain_merging(seed):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=6))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=6)
+)
 def test_ids_equal_those_of_the_tokenizers_library(tokenizer, library, texts):
     assert own_ids(tokenizer, texts) == library_ids(library, texts)
 
@@ -83,7 +89,8 @@ def test_characters_from_all_over_unicode_are_split_alike(tokenizer, library):
 def test_special_tokens_can_be_read_as_ordinary_text(spark):
     plain, texts = library_tokenizer(), ["one <|endoftext|>two"]
     plain.encode_special_tokens = True
-    assert own_ids(bpe.load_tokenizer(spark, match_special=False), texts) == library_ids(plain, texts)
+    tokenizer = bpe.load_tokenizer(spark, match_special=False)
+    assert own_ids(tokenizer, texts) == library_ids(plain, texts)
 
 
 def test_another_kind_of_vocabulary_is_refused(spark):
@@ -95,14 +102,18 @@ def test_odd_rows_survive_a_round_trip_with_their_columns(spark, tokenizer, libr
     rows = odd_rows()
     encoded = bpe.encode(documents(spark, rows, clashing=True), tokenizer)
     decoded = bpe.decode(encoded, tokenizer).select("doc_id", "text", "token_ids", *CLASHING_NAMES)
-    expected = [(n, text or "", *library_ids(library, [text]), *CLASHING_NAMES) for n, text, _ in rows]
+    expected = [
+        (n, text or "", *library_ids(library, [text]), *CLASHING_NAMES) for n, text, _ in rows
+    ]
     assert_same_rows(decoded, expected)
 
 
 def test_broken_sequences_decode_as_in_the_library(spark, tokenizer, library):
     cut_character = library_ids(library, ["中"])[0][:1] + [64]
     sequences = [(cut_character,), ([64, 99_999, None, -1, 50256],), ([],), (None,)]
-    decoded = bpe.decode(spark.createDataFrame(sequences, "token_ids array<int>").coalesce(1), tokenizer)
+    decoded = bpe.decode(
+        spark.createDataFrame(sequences, "token_ids array<int>").coalesce(1), tokenizer
+    )
     texts = [library.decode(cut_character), "a<|endoftext|>", "", ""]
     assert [text for _, text in rows_of(decoded)] == texts
 
@@ -119,5 +130,7 @@ def test_the_report_digests_ids_and_decoded_text(spark, sample_dir, library):
     for doc_id, text in read_rows(sample_dir):
         (ids,) = library_ids(library, [text])
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False).encode()
-        expected.append((doc_id, len(ids), *[hashlib.sha256(part).hexdigest() for part in contents]))
+        expected.append(
+            (doc_id, len(ids), *[hashlib.sha256(part).hexdigest() for part in contents])
+        )
     assert_same_rows(reports.bpe_round_trip(spark, sample_dir), expected)

@@ -11,7 +11,9 @@ def test_each_stage_does_its_part_on_odd_rows_with_clashing_columns(spark, data_
     labels, texts = dict(read_rows(folder, "labels", ["doc_id", "toxic"])), dict(read_rows(folder))
     clean = max((texts[doc_id] for doc_id in labels if not labels[doc_id]), key=len)
     # The insult is put in for the test.
-    planted = [(9001, clean + " you idiot"), (9002, clean.replace(" ", "  ")), (9003, clean + " again")]
+    planted = [
+        (9001, clean + " you idiot"), (9002, clean.replace(" ", "  ")), (9003, clean + " again")
+    ]
     odd = [(doc_id and doc_id % 1000 + 8000, *rest) for doc_id, *rest in odd_rows()]
     docs = documents(spark, odd + planted, clashing=True)
     docs = materialize(read_documents(spark, folder).unionByName(docs, allowMissingColumns=True))

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from isotherm.llm import reports, reports_sql
 from isotherm.llm.exact_dedup import Deduplicator, drop_copies, find_copies
-from tests.llm.support import CLASHING_NAMES, corpus_sql, documents, odd_rows, read_rows, table_of, write_corpus
+from tests.llm.support import (
+    CLASHING_NAMES,
+    corpus_sql,
+    documents,
+    odd_rows,
+    read_rows,
+    table_of,
+    write_corpus,
+)
 from tests.support import assert_same_rows, rows_of, stop_at_write
 
 VERDICT = ("doc_id", "keep_id", "group_size", "kept")
@@ -19,10 +27,20 @@ def inbox(tmp_path) -> Path:
     return tmp_path / "in box"
 
 
+def length_as_digest(text):
+    return F.unhex(F.hex(F.length(text)))
+
+
 def test_the_report_matches_its_sql(spark, sample_dir, tmp_path):
-    texts = [None, "", " ", "\t\n", "a b", "a \r\v\f b", "a\nb", " a b", "a b ", "A b", "a b", "a\x1cb"]
-    folder = write_corpus(tmp_path, read_rows(sample_dir) + [(-n, text) for n, text in enumerate(texts, 1)])
-    assert_same_rows(reports.exact_dedup(spark, folder), corpus_sql(folder, reports_sql.EXACT_DEDUP))
+    texts = [
+        None, "", " ", "\t\n", "a b", "a \r\v\f b", "a\nb", " a b", "a b ", "A b", "a b", "a\x1cb"
+    ]
+    folder = write_corpus(
+        tmp_path, read_rows(sample_dir) + [(-n, text) for n, text in enumerate(texts, 1)]
+    )
+    assert_same_rows(
+        reports.exact_dedup(spark, folder), corpus_sql(folder, reports_sql.EXACT_DEDUP)
+    )
 
 
 def test_the_state_outlives_stops_and_holds_no_text(spark, inbox, tmp_path):
@@ -33,7 +51,9 @@ def test_the_state_outlives_stops_and_holds_no_text(spark, inbox, tmp_path):
     with stop_at_write("ledger"):
         deduplicator.catch_up()
     deduplicator.catch_up()
-    expected = [(2, 2, 2, True), (5, 2, 2, False), (6, 6, 2, True), (7, 6, 2, False), (8, 8, 1, True)]
+    expected = [
+        (2, 2, 2, True), (5, 2, 2, False), (6, 6, 2, True), (7, 6, 2, False), (8, 8, 1, True)
+    ]
     assert_same_rows(deduplicator.verdicts().select(*VERDICT), expected)
 
     progress = tmp_path / "state/progress/hits"
@@ -44,11 +64,11 @@ def test_the_state_outlives_stops_and_holds_no_text(spark, inbox, tmp_path):
 
 def test_texts_that_share_a_digest_are_told_apart_by_their_bytes(spark, inbox, tmp_path):
     pq.write_table(table_of(list(enumerate(["ab", "cd", "ab", "cd", "ef"]))), inbox / "all.parquet")
-    by_length = Deduplicator(
-        spark, str(inbox), str(tmp_path / "state"), digest=lambda text: F.unhex(F.hex(F.length(text)))
-    )
+    by_length = Deduplicator(spark, str(inbox), str(tmp_path / "state"), digest=length_as_digest)
     by_length.catch_up()
-    expected = [(0, 0, 2, True), (1, 1, 2, True), (2, 0, 2, False), (3, 1, 2, False), (4, 4, 1, True)]
+    expected = [
+        (0, 0, 2, True), (1, 1, 2, True), (2, 0, 2, False), (3, 1, 2, False), (4, 4, 1, True)
+    ]
     assert_same_rows(by_length.verdicts().select(*VERDICT), expected)
 
     pq.write_table(table_of([]), inbox / "all.parquet")

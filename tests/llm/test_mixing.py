@@ -3,7 +3,15 @@ import pytest
 
 from isotherm.llm import mixing, reports
 from isotherm.llm.domains import fit_domain_classifier
-from tests.llm.support import CLASHING_NAMES, binary, documents, odd_rows, prose, read_rows, words_of
+from tests.llm.support import (
+    CLASHING_NAMES,
+    binary,
+    documents,
+    odd_rows,
+    prose,
+    read_rows,
+    words_of,
+)
 from tests.support import assert_same_rows, rows_of
 
 ALPHABETS = {"code": "xyzqw", "news": "aeikl", "talk": "mnopu"}
@@ -18,14 +26,18 @@ def labels_of(spark, rows):
 def rows() -> list[tuple]:
     """Mostly news, and some documents that are half one thing and half another."""
     domains = ["news"] * 7 + ["talk"] * 2 + ["code"]
-    pure = [(n, prose(n, 20 + n % 50, ALPHABETS[domains[n % 10]]), domains[n % 10]) for n in range(900)]
+    pure = [
+        (n, prose(n, 20 + n % 50, ALPHABETS[domains[n % 10]]), domains[n % 10]) for n in range(900)
+    ]
     mixed = [(-n, f"{prose(n, 20, 'xyzqw')} {prose(n, n, 'aeikl')}", None) for n in range(10, 30)]
     return pure + mixed
 
 
 @pytest.fixture(scope="module")
 def classifier(spark, rows):
-    labels = labels_of(spark, [(n, domain) for n, _, domain in rows[:300]] + [(None, "void"), (1, None)])
+    labels = labels_of(
+        spark, [(n, domain) for n, _, domain in rows[:300]] + [(None, "void"), (1, None)]
+    )
     return fit_domain_classifier(documents(spark, rows, clashing=True), labels, max_examples=25)
 
 
@@ -41,13 +53,16 @@ def domain_tokens(rows, classifier) -> np.ndarray:
 
 def test_unseen_documents_are_classified_and_mixed_ones_belong_to_two_domains(rows, classifier):
     posteriors = classifier.posteriors(binary([text for _, text, _ in rows[300:]]))
-    assert [classifier.domains[n] for n in posteriors[:600].argmax(axis=1)] == [row[2] for row in rows[300:900]]
+    assert [classifier.domains[n] for n in posteriors[:600].argmax(axis=1)] == [
+        row[2] for row in rows[300:900]
+    ]
     assert posteriors[600:, :2].min(axis=1).max() > 0.3
 
 
 def test_expected_and_drawn_tokens_meet_the_targets(spark, rows, mixture):
     plan = rows_of(mixing.sampling_plan(documents(spark, rows), mixture))
-    assert mixture.meets_targets and all(0 <= rate <= 4 and abs(copies - rate) < 1 for *_, rate, copies in plan)
+    assert mixture.meets_targets
+    assert all(0 <= rate <= 4 and abs(copies - rate) < 1 for *_, rate, copies in plan)
     for name, weight in WEIGHTS.items():
         own = np.array([tokens * dict(posterior)[name] for _, tokens, _, posterior, _, _ in plan])
         expected, drawn = own @ np.array([row[4:] for row in plan])
@@ -56,9 +71,12 @@ def test_expected_and_drawn_tokens_meet_the_targets(spark, rows, mixture):
 
 
 def test_targets_out_of_reach_give_the_nearest_mix_and_say_so(spark, rows, classifier):
-    mixture = mixing.fit_mixture(documents(spark, rows), classifier, mixing.by_weight(WEIGHTS), max_rate=2)
+    mixture = mixing.fit_mixture(
+        documents(spark, rows), classifier, mixing.by_weight(WEIGHTS), max_rate=2
+    )
     tokens = domain_tokens(rows, classifier)
-    posteriors, goal = tokens / tokens.sum(axis=1, keepdims=True), tokens.sum() * np.array([*WEIGHTS.values()])
+    posteriors = tokens / tokens.sum(axis=1, keepdims=True)
+    goal = tokens.sum() * np.array([*WEIGHTS.values()])
     metric, rates = np.linalg.inv(tokens.T @ posteriors), np.ones(len(rows))
     for _ in range(3000):
         rates = np.clip(rates - posteriors @ metric @ (rates @ tokens - goal), 0, 2)
@@ -71,15 +89,20 @@ def test_odd_rows_are_repeated_with_their_columns_as_planned(spark, classifier):
     mixture = mixing.fit_mixture(table, classifier, mixing.flattened(1.0, {}, share=2.0))
     plan = mixing.sampling_plan(table, mixture).select("doc_id", "n_tokens", "copies")
     assert_same_rows(plan, [(row[0], len(words_of(row[1])), 2) for row in odd_rows()])
-    assert_same_rows(mixing.resample(table, mixture), [(*row, *CLASHING_NAMES) for row in odd_rows()] * 2)
+    assert_same_rows(
+        mixing.resample(table, mixture), [(*row, *CLASHING_NAMES) for row in odd_rows()] * 2
+    )
 
 
 def test_without_tokens_or_domains_nothing_changes(spark, classifier):
     targets, blank = mixing.by_weight(WEIGHTS), documents(spark, [(1, None, None)])
     for table, judge in [(documents(spark, []), classifier), (blank, classifier), (blank, None)]:
-        mixture = mixing.fit_mixture(table, judge or fit_domain_classifier(table, labels_of(spark, [])), targets)
+        mixture = mixing.fit_mixture(
+            table, judge or fit_domain_classifier(table, labels_of(spark, [])), targets
+        )
         assert_same_rows(mixing.resample(table, mixture), table)
-        assert [row[4:] for row in rows_of(mixing.sampling_plan(table, mixture))] == [(1.0, 1)] * table.count()
+        plan = mixing.sampling_plan(table, mixture).select("rate", "copies")
+        assert rows_of(plan) == [(1.0, 1)] * table.count()
 
 
 def test_unknown_domains_and_negative_weights_are_refused(spark, rows, classifier):

@@ -23,7 +23,9 @@ def network() -> WindowNetwork:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_masked_model(documents(spark, [(n, chained_prose(n, 500)) for n in range(300)]), SMALL)
+    return fit_masked_model(
+        documents(spark, [(n, chained_prose(n, 500)) for n in range(300)]), SMALL
+    )
 
 
 def test_predictions_sum_to_one_and_rest_on_both_sides_within_reach(network):
@@ -32,7 +34,9 @@ def test_predictions_sum_to_one_and_rest_on_both_sides_within_reach(network):
 
     assert sum(chance(0, 1, 2, token, 4, 5, 6) for token in range(9)) == pytest.approx(1, rel=1e-5)
     changed = [chance(*[8 if n == place else n for n in range(7)]) for place in (0, 1, 2, 4, 5, 6)]
-    assert [value != chance(*range(7)) for value in changed] == [False, True, True, True, True, False]
+    assert [value != chance(*range(7)) for value in changed] == [
+        False, True, True, True, True, False
+    ]
 
 
 def test_gradients_match_finite_differences(network):
@@ -42,9 +46,12 @@ def test_gradients_match_finite_differences(network):
         exact.weights[name][rows] = values
 
     def loss(change: np.ndarray) -> float:
-        return -network.with_parameters(network.parameters + change).log_probabilities(sequence, places).sum()
+        changed = network.with_parameters(network.parameters + change)
+        return -changed.log_probabilities(sequence, places).sum()
 
-    measured = [(loss(step) - loss(-step)) / 0.02 for step in 0.01 * np.eye(len(network.parameters))]
+    measured = [
+        (loss(step) - loss(-step)) / 0.02 for step in 0.01 * np.eye(len(network.parameters))
+    ]
     assert exact.parameters == pytest.approx(measured, abs=2e-3)
 
 
@@ -62,7 +69,10 @@ def test_a_score_is_the_sum_over_all_words_hidden_one_by_one(spark, model):
     for text in texts:
         tokens = model.vocabulary.tokens(Words(binary([text]))).tolist()
         padded = np.array([BOUNDARY] * 2 + tokens + [BOUNDARY] * 2)
-        each = [model.network.log_probabilities(padded, np.array([n + 2]))[0] for n in range(len(tokens))]
+        each = [
+            model.network.log_probabilities(padded, np.array([n + 2]))[0]
+            for n in range(len(tokens))
+        ]
         expected.append((len(tokens), float(sum(each))))
     scores = score_pseudo_likelihood(documents(spark, [(1, text) for text in texts]), model)
     assert_same_rows(scores.select("n_tokens", "pseudo_log_likelihood"), expected, tolerance=1e-3)

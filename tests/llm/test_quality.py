@@ -20,7 +20,9 @@ def plain_statistics(text: str | None) -> tuple:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
     times = Counter(windows)
-    repeats = len({n + k for n, window in enumerate(windows) if times[window] > 1 for k in range(5)})
+    repeats = len(
+        {n + k for n, window in enumerate(windows) if times[window] > 1 for k in range(5)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     counts = len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats
     return *counts, len(words) < 10 or 100 * repeats > 20 * len(words)
@@ -32,7 +34,8 @@ def trigrams(sequence: list[int]) -> list[tuple]:
 
 
 def textbook_probability(gram: tuple, counts: Counter) -> float:
-    lower = textbook_probability(gram[1:], Counter(g[1:] for g in counts)) if gram[1:] else 1 / TOKENS
+    continuations = Counter(other[1:] for other in counts)
+    lower = textbook_probability(gram[1:], continuations) if gram[1:] else 1 / TOKENS
     taken = [0, *discounts(Counter(counts.values()))]
     rivals = [count for other, count in counts.items() if other[:-1] == gram[:-1]]
     if not rivals:
@@ -44,12 +47,16 @@ def textbook_probability(gram: tuple, counts: Counter) -> float:
 @pytest.fixture(scope="module")
 def sequences() -> list[list[int]]:
     draw = random.Random(0)
-    return [draw.choices(range(30), [1 / n**1.5 for n in range(1, 31)], k=size) for size in range(60)]
+    return [
+        draw.choices(range(30), [1 / n**1.5 for n in range(1, 31)], k=size) for size in range(60)
+    ]
 
 
 def fitted(spark, sequences, **options):
     rows = [(np.array(sequence, np.uint16).tobytes(),) for sequence in sequences]
-    return fit_kneser_ney(spark.createDataFrame(rows, "tokens binary").coalesce(3), TOKENS, **options)
+    return fit_kneser_ney(
+        spark.createDataFrame(rows, "tokens binary").coalesce(3), TOKENS, **options
+    )
 
 
 def test_discounts_follow_from_the_counts_of_counts():
@@ -60,7 +67,9 @@ def test_discounts_follow_from_the_counts_of_counts():
 def test_perplexities_follow_the_textbook_formula(spark, sequences):
     counts = Counter(gram for sequence in sequences for gram in trigrams(sequence))
     texts = [sequences[20], [], [99, 0, 0, 29, 28, 100]]
-    expected = [-mean(np.log([textbook_probability(g, counts) for g in trigrams(t)])) for t in texts]
+    expected = [
+        -mean(np.log([textbook_probability(g, counts) for g in trigrams(t)])) for t in texts
+    ]
     tokens, bounds = np.array(sum(texts, [])), np.array([0, 20, 20, 26])
     assert fitted(spark, sequences).log_perplexities(tokens, bounds) == pytest.approx(expected)
 
@@ -74,7 +83,9 @@ def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(spark, sequences):
 
 
 def test_rare_words_are_counted_under_their_shape(spark):
-    vocabulary = count_vocabulary(documents(spark, [(1, "a a a b b c d"), (2, "a X9")]), BOUNDARY + 3)
+    vocabulary = count_vocabulary(
+        documents(spark, [(1, "a a a b b c d"), (2, "a X9")]), BOUNDARY + 3
+    )
     tokens = vocabulary.tokens(Words(binary(["a b c unseen Y1"])))
     assert vocabulary.counts[tokens].tolist() == [4, 2, 2, 2, 1]
     assert vocabulary.spellings[tokens].tolist() == [1, 1, 2, 2, 1]
@@ -97,7 +108,9 @@ def test_each_language_has_its_own_band_with_two_ends(spark):
 def test_odd_rows_get_their_statistics_and_a_verdict(spark):
     rows = odd_rows() + [(0, "a|b\n\n \n \na|b\na|b \n<#>\na|b"), (0, "1 2 3 4 5 x 1 2 3 4 5")]
     verdicts = rows_of(judge_quality(documents(spark, rows, clashing=True)))
-    assert_same_rows([row[:7] for row in verdicts], [(row[0], *plain_statistics(row[1])) for row in rows])
+    assert_same_rows(
+        [row[:7] for row in verdicts], [(row[0], *plain_statistics(row[1])) for row in rows]
+    )
     assert {(row[6], row[7]) for row in verdicts} <= {(True, False), (False, True), (False, False)}
 
 
@@ -109,7 +122,11 @@ def test_without_a_sound_document_there_are_no_bands(spark, rows):
 
 def test_the_report_keeps_good_documents_and_rejects_poor_ones(spark, data_root):
     folder = str(data_root / "sf0.01")
-    report = rows_of(reports.perplexity_quality(spark, folder).select("doc_id", *STATISTICS, "base_failed", "kept"))
+    report = rows_of(
+        reports.perplexity_quality(spark, folder).select(
+            "doc_id", *STATISTICS, "base_failed", "kept"
+        )
+    )
     expected = [(doc_id, *plain_statistics(text)) for doc_id, text in read_rows(folder)]
     assert_same_rows([row[:7] for row in report], expected)
     quality = dict(read_rows(folder, "labels", ["doc_id", "quality"]))

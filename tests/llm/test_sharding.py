@@ -32,9 +32,13 @@ def test_the_matrix_has_exact_margins_and_draws_work_on_billions_of_rows():
     assert abs(np.mean(draws) - 30_000) < 30 and abs(np.std(draws) - 150) < 20
 
 
-def test_the_shuffle_forgets_the_order_and_ignores_how_spark_splits_it(spark, tmp_path, monkeypatch):
+def test_the_shuffle_forgets_the_order_and_ignores_how_spark_splits_it(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(sharding, "PARTITION_ROWS", 700)
-    spark.range(0, 6000, 1, 2).write.option("parquet.block.size", 4096).parquet(str(tmp_path / "rows"))
+    spark.range(0, 6000, 1, 2).write.option("parquet.block.size", 4096).parquet(
+        str(tmp_path / "rows")
+    )
     rows = spark.read.parquet(str(tmp_path / "rows"))
     placed = np.array(sorted(rows_of(shuffle_into_shards(rows, 3))))
     assert_even_and_gapless(list(map(tuple, placed[:, 1:].tolist())), 3)
@@ -44,11 +48,15 @@ def test_the_shuffle_forgets_the_order_and_ignores_how_spark_splits_it(spark, tm
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         assert sorted(rows_of(shuffle_into_shards(rows, 3))) == list(map(tuple, placed.tolist()))
-    assert sorted(rows_of(shuffle_into_shards(rows, 3, seed=1))) != list(map(tuple, placed.tolist()))
+    assert sorted(rows_of(shuffle_into_shards(rows, 3, seed=1))) != list(
+        map(tuple, placed.tolist())
+    )
 
 
 def test_odd_rows_are_written_once_each_and_in_order(spark, tmp_path):
-    rows = documents(spark, odd_rows(), clashing=True).selectExpr("*", "'old' AS shard", "0 AS Slot")
+    rows = documents(spark, odd_rows(), clashing=True).selectExpr(
+        "*", "'old' AS shard", "0 AS Slot"
+    )
     sharding.write_shards(shuffle_into_shards(rows, 5), str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert_same_rows(written.drop("shard", "slot"), [(*row, *CLASHING_NAMES) for row in odd_rows()])

@@ -14,7 +14,9 @@ from tests.support import assert_same_rows, rows_of
 def plain_fingerprint(text: str | None) -> int:
     words = words_of("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
     shingles = [" ".join(words[n : n + 4]) for n in range(max(len(words) - 3, bool(words)))]
-    hashes = np.array([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -27,14 +29,18 @@ def least_reachable(nodes, links) -> dict:
 
 
 def all_near_pairs(prints: dict, radius: int) -> list[tuple]:
-    return [(a, b) for a in prints for b in prints if a < b and distance(prints[a], prints[b]) <= radius]
+    return [
+        (a, b) for a in prints for b in prints if a < b and distance(prints[a], prints[b]) <= radius
+    ]
 
 
 def distance(a: int, b: int) -> int:
     return ((a ^ b) % 2**64).bit_count()
 
 
-@pytest.mark.parametrize("radius, variants_per_range", [(0, 10**6), (3, 10**6), (4, 10**6), (4, 40_000)])
+@pytest.mark.parametrize(
+    "radius, variants_per_range", [(0, 10**6), (3, 10**6), (4, 10**6), (4, 40_000)]
+)
 def test_links_connect_what_comparing_all_pairs_connects(spark, radius, variants_per_range):
     draw, values = random.Random(radius), [0, -1, 2**63 - 1, 0x5555_0000_FFFF_1234]
     while len(values) < 300:
@@ -63,7 +69,9 @@ def test_a_spanning_forest_keeps_every_component():
 
 
 def test_fingerprints_of_odd_and_short_texts(spark):
-    rows = odd_rows() + [(0, text) for text in ["One", "a B\tc", "a b c d e", "É é", "a a a a a a b"]]
+    rows = odd_rows() + [
+        (0, text) for text in ["One", "a B\tc", "a b c d e", "É é", "a a a a a a b"]
+    ]
     found = rows_of(documents(spark, rows).select("text", fingerprint()))
     assert [value % 2**64 for _, value in found] == [plain_fingerprint(text) for text, _ in found]
 
@@ -79,7 +87,9 @@ def test_the_report_matches_comparing_all_pairs(spark, data_root):
 
 def test_exactly_one_of_each_group_of_odd_rows_stays(spark):
     rows = [*odd_rows(), (9, prose(4, 250_000) + " and a new ending", "en")]
-    expected = [(*row, *CLASHING_NAMES) for n, row in enumerate(rows) if n not in (1, 2, 3, 4, 6, 12)]
+    expected = [
+        (*row, *CLASHING_NAMES) for n, row in enumerate(rows) if n not in (1, 2, 3, 4, 6, 12)
+    ]
     assert_same_rows(drop_near_copies(documents(spark, rows, clashing=True)), expected)
 
 

@@ -5,19 +5,23 @@ from isotherm.llm import reports, reports_sql
 from isotherm.llm.count_min import CountMin
 from isotherm.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import corpus_sql, documents, odd_rows, prose, words_of
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan
 
 
 def plainly_cut(rows, width: int) -> list[tuple]:
     split = [(row[0], words_of(row[1])) for row in rows]
-    windows = [[" ".join(own[n : n + width]) for n in range(len(own) - width + 1)] for _, own in split]
+    windows = [
+        [" ".join(own[n : n + width]) for n in range(len(own) - width + 1)] for _, own in split
+    ]
     earliest = {}
     for (doc_id, _), own in zip(split, windows, strict=True):
         for window in own if doc_id is not None else ():
             earliest[window] = min(doc_id, earliest.get(window, doc_id))
     results = []
     for (doc_id, words), own in zip(split, windows, strict=True):
-        lost = [n for n, window in enumerate(own) if doc_id is not None and earliest[window] < doc_id]
+        lost = [
+            n for n, window in enumerate(own) if doc_id is not None and earliest[window] < doc_id
+        ]
         removed = {n + step for n in lost for step in range(width)}
         kept = " ".join(word for n, word in enumerate(words) if n not in removed)
         results.append((doc_id, kept, len(words), len(removed)))
@@ -37,7 +41,9 @@ def test_the_merged_sketch_misses_no_repeat_and_clears_most_other_items():
 
 
 def test_only_later_documents_lose_a_passage_and_only_a_whole_window(spark):
-    rows = [(3, "x a\tb  c y a b c d"), (1, "a b c a b c"), (2, "a b z b c"), (4, "b c d"), (5, "A b c")]
+    rows = [
+        (3, "x a\tb  c y a b c d"), (1, "a b c a b c"), (2, "a b z b c"), (4, "b c d"), (5, "A b c")
+    ]
     assert_same_rows(
         remove_repeated_passages(documents(spark, rows), window_words=3),
         [
@@ -50,15 +56,21 @@ def test_only_later_documents_lose_a_passage_and_only_a_whole_window(spark):
     )
 
 
-@pytest.mark.parametrize("bundle_bytes, counters_per_byte", [(10**7, 1.5), (1500, 1.5), (4000, 0.001)])
+@pytest.mark.parametrize(
+    "bundle_bytes, counters_per_byte", [(10**7, 1.5), (1500, 1.5), (4000, 0.001)]
+)
 def test_bundles_and_sketch_size_never_change_the_result(spark, bundle_bytes, counters_per_byte):
     everywhere = prose(0, 12)
-    rows = [(n * 7 % 90, f"{prose(n, n % 9)} {everywhere}\n{prose(n % 20, n % 31)}") for n in range(90)]
+    rows = [
+        (n * 7 % 90, f"{prose(n, n % 9)} {everywhere}\n{prose(n % 20, n % 31)}") for n in range(90)
+    ]
     result = remove_repeated_passages(documents(spark, rows), 6, bundle_bytes, counters_per_byte)
     assert_same_rows(result.drop("removed_spans"), plainly_cut(rows, 6))
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), [(1, None), (2, " ")], []], ids=["odd", "blank", "empty"])
+@pytest.mark.parametrize(
+    "rows", [odd_rows(), [(1, None), (2, " ")], []], ids=["odd", "blank", "empty"]
+)
 def test_odd_tables(spark, rows):
     result = remove_repeated_passages(documents(spark, rows, clashing=True))
     assert_same_rows(result.drop("removed_spans"), plainly_cut(rows, 50))

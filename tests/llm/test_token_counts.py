@@ -9,15 +9,20 @@ from tests.support import assert_same_rows, rows_of
 
 
 def lengths_of(rows) -> np.ndarray:
-    return np.array([len(ids) for ids in library_ids(library_tokenizer(), [row[1] for row in rows])])
+    return np.array(
+        [len(ids) for ids in library_ids(library_tokenizer(), [row[1] for row in rows])]
+    )
 
 
 def test_odd_rows_give_the_totals_quantiles_and_cuts_of_a_direct_count(spark):
     lengths = lengths_of(odd_rows())
-    histogram = length_histogram(documents(spark, odd_rows(), clashing=True), bpe.load_tokenizer(spark))
+    histogram = length_histogram(
+        documents(spark, odd_rows(), clashing=True), bpe.load_tokenizer(spark)
+    )
     assert (histogram.total_docs, histogram.total_tokens) == (len(lengths), lengths.sum())
 
-    shares, limits = [0.0, 0.25, 0.3, 0.5, 0.99, 1.0], [0, 1, 4096, 20_000, int(lengths.max()), 10**12]
+    shares = [0.0, 0.25, 0.3, 0.5, 0.99, 1.0]
+    limits = [0, 1, 4096, 20_000, int(lengths.max()), 10**12]
     quantiles = np.quantile(lengths, shares, method="inverted_cdf").tolist()
     assert_same_rows(histogram.quantiles(shares), list(zip(shares, quantiles, strict=True)))
     cuts = [(n, int((lengths > n).sum()), int(np.minimum(lengths, n).sum())) for n in limits]
@@ -28,7 +33,9 @@ def test_odd_rows_give_the_totals_quantiles_and_cuts_of_a_direct_count(spark):
 def test_an_empty_table_has_totals_of_zero_and_no_other_answers(spark):
     histogram = length_histogram(documents(spark, []), bpe.load_tokenizer(spark))
     assert (histogram.total_docs, histogram.total_tokens) == (0, 0)
-    for answer in (histogram.quantiles([0.5]), histogram.truncated_totals([8]), histogram.every_limit()):
+    for answer in (
+        histogram.quantiles([0.5]), histogram.truncated_totals([8]), histogram.every_limit()
+    ):
         assert rows_of(answer) == []
     with pytest.raises(ValueError, match="between 0 and 1"):
         histogram.quantiles([50])

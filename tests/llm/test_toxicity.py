@@ -9,7 +9,15 @@ from isotherm.llm import reports
 from isotherm.llm.spans import spans_of
 from isotherm.llm.string_kernel import DECAY, Landmarks, fit_linear_svm
 from isotherm.llm.toxicity import drop_toxic, fit_on_documents, fit_on_sentences, toxicity
-from tests.llm.support import CLASHING_NAMES, binary, documents, odd_rows, prose, read_rows, write_corpus
+from tests.llm.support import (
+    CLASHING_NAMES,
+    binary,
+    documents,
+    odd_rows,
+    prose,
+    read_rows,
+    write_corpus,
+)
 from tests.support import assert_same_rows, rows_of
 
 # These insults, and the sentences around them, are made up for the test.
@@ -41,7 +49,9 @@ def machine(spark):
 def test_the_kernel_sums_over_all_gapped_subsequences():
     landmarks, words = ["cat", "cart", "banana", "größe"], ["cat", "a", "bandana", "xyz", "grüße"]
     expected = [[plain_kernel(word, landmark) for landmark in landmarks] for word in words]
-    assert Landmarks(binary(landmarks)).kernel(binary(words)) == pytest.approx(np.array(expected), abs=1e-5)
+    assert Landmarks(binary(landmarks)).kernel(binary(words)) == pytest.approx(
+        np.array(expected), abs=1e-5
+    )
 
 
 def test_with_all_examples_as_landmarks_the_machine_is_the_exact_one():
@@ -57,14 +67,23 @@ def test_with_all_examples_as_landmarks_the_machine_is_the_exact_one():
 def test_spans_join_spelled_out_words_and_cover_long_ones():
     spans, bounds = spans_of(binary(["You, B.a-D  Ü b e l! so x", "y", "", "0123456789" * 3]))
     long_word = ["012345678901234567890123", "234567890123456789"]
-    assert [span.decode() for span in spans.to_pylist()] == ["you", "bad", "übel", "so", "x", "y", *long_word]
+    assert [span.decode() for span in spans.to_pylist()] == [
+        "you", "bad", "übel", "so", "x", "y", *long_word
+    ]
     assert bounds.tolist() == [0, 5, 6, 6, 8]
 
 
 def test_disguised_and_buried_insults_are_caught(spark, machine):
-    disguised = ["BLORFHEAD!", "b l o r f h e a d", "s.n.a.r.g.w.i.t", "snarxgwit", "dweeezil", "blo_rf7head"]
-    rows = [(1, f"{prose(9000, 20, LETTERS)} {insult} {prose(9001, 20, LETTERS)}") for insult in disguised]
-    rows += [(1, f"{prose(9002, 50_000)} dweezil")] + [(0, prose(n, 50, LETTERS)) for n in range(5000, 5050)]
+    disguised = [
+        "BLORFHEAD!", "b l o r f h e a d", "s.n.a.r.g.w.i.t", "snarxgwit", "dweeezil", "blo_rf7head"
+    ]
+    rows = [
+        (1, f"{prose(9000, 20, LETTERS)} {insult} {prose(9001, 20, LETTERS)}")
+        for insult in disguised
+    ]
+    rows += [(1, f"{prose(9002, 50_000)} dweezil")] + [
+        (0, prose(n, 50, LETTERS)) for n in range(5000, 5050)
+    ]
     scores = rows_of(documents(spark, rows).select("doc_id", toxicity(machine)))
     assert [score >= 0.5 for _, score in scores] == [bool(label) for label, _ in scores]
 
@@ -73,22 +92,31 @@ def test_odd_rows_stay_with_their_columns_unless_toxic(spark, machine):
     rows = odd_rows() + [(5, "snargwit", None), (None, "you dweezil", "en")] * 2
     kept = drop_toxic(documents(spark, rows, clashing=True), machine)
     assert_same_rows(kept, [(*row, *CLASHING_NAMES) for row in odd_rows()])
-    assert rows_of(documents(spark, [(1, None), (2, "?!")]).select(toxicity(machine))) == [(0.0,)] * 2
+    wordless = documents(spark, [(1, None), (2, "?!")])
+    assert rows_of(wordless.select(toxicity(machine))) == [(0.0,)] * 2
     assert rows_of(drop_toxic(documents(spark, []), machine)) == []
 
 
 @pytest.mark.parametrize("labels", [[], [(5, 1), (8, 1), (None, 0), (7, None), (404, 0)]])
 def test_without_examples_of_both_kinds_nothing_is_toxic(spark, labels):
     table = documents(spark, odd_rows(), clashing=True)
-    machine = fit_on_documents(table, spark.createDataFrame(labels, "doc_id bigint, toxic int").coalesce(1))
+    machine = fit_on_documents(
+        table, spark.createDataFrame(labels, "doc_id bigint, toxic int").coalesce(1)
+    )
     assert drop_toxic(table, machine).count() == len(odd_rows())
 
 
-def test_the_report_is_right_on_held_out_documents_without_seeing_their_labels(spark, data_root, tmp_path):
+def test_the_report_is_right_on_held_out_documents_without_seeing_their_labels(
+    spark, data_root, tmp_path
+):
     folder = str(data_root / "sf0.01")
     report = rows_of(reports.toxicity_scores(spark, folder))
     labels = dict(read_rows(folder, "labels", ["doc_id", "toxic"]))
-    held_out = {doc_id: predicted for doc_id, is_held, _, predicted in report if is_held and doc_id in labels}
+    held_out = {
+        doc_id: predicted
+        for doc_id, is_held, _, predicted in report
+        if is_held and doc_id in labels
+    }
     assert mean(predicted == labels[doc_id] for doc_id, predicted in held_out.items()) > 0.95
 
     flipped = [(doc_id, 1, label ^ (doc_id in held_out)) for doc_id, label in labels.items()]
