@@ -1,9 +1,9 @@
 """From raw documents to token ids: drop toxic texts and copies, balance the domains, and encode.
 
-Each stage takes a session, all documents that the stage before it kept, and the corpus folder, whose
-labelled documents the classifiers learn from. Every stage but the last returns rows of its input
-with all their columns, whatever these are named. Any column may be null, a null text counts as an
-empty one, texts are read whole, and an empty table stays empty.
+Each stage takes a session, all documents that the stage before it kept, and the corpus folder,
+whose labelled documents the classifiers learn from. Every stage but the last returns rows of its
+input with all their columns, whatever these are named. Any column may be null, a null text counts
+as an empty one, texts are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ MIXED_SHARE = 0.65
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an insult. Empty texts stay, and repeated rows share their fate."""
+    """Drop the documents that hold an insult. Empty texts stay. Repeated rows fare alike."""
     return drop_toxic(on_all_cores(docs), recipes.toxicity_machine(spark, sf_dir))
 
 
@@ -35,7 +35,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large languages and poor text. Repeated rows are drawn together or not at all."""
+    """Thin out the large languages and poor text. Repeated rows stay or go together."""
     docs, classifier = on_all_cores(docs), recipes.domain_classifier(spark, sf_dir)
     targets = recipes.balanced_targets(MIXED_SHARE)
     return mixing.resample(docs, mixing.fit_mixture(docs, classifier, targets, max_rate=1.0))
@@ -59,8 +59,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents.
 
-    Each result is written as Parquet to the shared folder and read again, and then the one before it
-    is freed.
+    Each result is written as Parquet to the shared folder and read again, and then the one before
+    it is freed.
     """
     first, *middle, last = (stage for _, stage in STAGES)
     with Stages(spark) as stages:
