@@ -42,16 +42,18 @@ def complete_panel(indicators: DataFrame, *, rank: int = 10, passes: int = 8) ->
 
     The source is ``reported``; ``interpolated`` between reported years; ``extended`` beyond them,
     following the model's path from the nearest reported value; or ``estimated`` by the model alone.
-    Estimates stay close to the range reported for their metric, the closer the more countries report
-    it, and are not negative unless a report is. Names and codes without any value have no rows.
+    Estimates stay close to the range reported for their metric, the closer the more countries
+    report it, and are not negative unless a report is. Names and codes without any value have no
+    rows.
     """
     ship_library(indicators.sparkSession)
     has_values = F.array_max(yearly_cells()).isNotNull()
     wide = materialize(one_row_per_series(indicators.where(has_values)))
     series = wide.select(*INDICATOR_SERIES, yearly_cells().alias("cells"))
     scales = materialize(_scales(series))
+    departures = F.transform("cells", _departure).alias("cells")
     series = lookup_join(series, scales, ["metric_code"])
-    series = materialize(series.select(*INDICATOR_SERIES, F.transform("cells", _departure).alias("cells")))
+    series = materialize(series.select(*INDICATOR_SERIES, departures))
 
     start = f"transform(sequence(1, {rank}), n -> xxhash64(metric_code, n) / 2e19) || array(0D, 1D)"
     fits, basis = scales.selectExpr("metric_code", f"{start} AS fit"), Basis.standard(rank)
@@ -161,18 +163,19 @@ def _refitted(countries: DataFrame, basis: Basis) -> DataFrame:
 def _factors(countries: DataFrame, basis: Basis) -> DataFrame:
     """Each country's ``factors``, year after year."""
 
+    def of_country(cells: np.ndarray, fits: np.ndarray) -> np.ndarray:
+        model = FactorModel.of_fits(fits, basis)
+        return basis.restore(model.factors(cells.reshape(-1, len(YEARS)).T)).ravel()
+
     @F.pandas_udf("array<double>")
     def smooth(all_cells: pd.Series, all_fits: pd.Series) -> pd.Series:
-        return pd.Series(
-            basis.restore(FactorModel.of_fits(fits, basis).factors(cells.reshape(-1, len(YEARS)).T)).ravel()
-            for cells, fits in zip(all_cells, all_fits, strict=True)
-        )
+        return pd.Series(map(of_country, all_cells, all_fits))
 
     return countries.select("country_name", smooth("cells", "fits").alias("factors"))
 
 
 def _paths(countries: DataFrame, metrics: DataFrame) -> DataFrame:
-    """The model's ``path`` for every country and metric. Each lane of countries gets all metrics."""
+    """The model's ``path`` for every country and metric. A lane of countries gets all metrics."""
 
     @F.pandas_udf("array<double>")
     def predict(factors: pd.Series, fits: pd.Series) -> pd.Series:
@@ -188,8 +191,12 @@ def _paths(countries: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def _estimates(paths: DataFrame, series: DataFrame) -> DataFrame:
     """The years outside each series' reported range, with the path moved to meet its ends."""
-    known = "transform(cells, (cell, step) -> if(cell IS NULL, NULL, struct(step AS step, cell AS cell)))"
-    ends = series.selectExpr(*INDICATOR_SERIES, f"array_min({known}) AS head", f"array_max({known}) AS tail")
+
+    def if_known(cell: Column, step: Column) -> Column:
+        return F.when(cell.isNotNull(), F.struct(step.alias("step"), cell.alias("cell")))
+
+    known = F.transform("cells", if_known)
+    ends = series.withColumns({"head": F.array_min(known), "tail": F.array_max(known)})
     years = paths.join(ends, list(INDICATOR_SERIES), "left").select(
         "*", F.posexplode_outer("path").alias("step", "modeled")
     )

@@ -49,7 +49,7 @@ class Basis(NamedTuple):
 
 
 def refit(moments: np.ndarray) -> np.ndarray:
-    """Each metric's loadings, level and noise, from its flat moments: the maximization step of EM."""
+    """Each metric's loadings, level and noise, from its moments: the maximization step of EM."""
     moments = moments.reshape(len(moments), isqrt(moments.shape[1]), -1)
     inputs, targets, squares = moments[:, :-1, :-1], moments[:, -1, :-1], moments[:, -1, -1]
     noise = np.ones(len(moments))

@@ -20,7 +20,10 @@ COUNTRIES_PER_GROUP = 20_000
 MIN_RESIDUAL_VARIANCE = 1e-9
 
 _UNITS = ["metric_code", "statistic_unit", "avg_temp_unit"]
-_SUMS = "countries bigint, by_year array<bigint>, products array<double>"
+_SUMS = (
+    "metric_code string, statistic_unit double, avg_temp_unit double,"
+    " countries bigint, by_year array<bigint>, products array<double>"
+)
 _EFFECT = {
     "metric_code": "string",
     "observation_count": "bigint",
@@ -40,7 +43,9 @@ def temperature_effect_on_indicators(spark: SparkSession, data_dir: str) -> Data
     metric, so the fit is exact, takes no iteration and never gathers a metric's observations.
     """
     data = open_dataset(spark, data_dir)
-    series = series_with_temperature(data.table("staging.indicators"), data.table("modeled.country"))
+    series = series_with_temperature(
+        data.table("staging.indicators"), data.table("modeled.country")
+    )
     sides = {"statistic": "avg_temp", "avg_temp": "statistic"}
     series = series.withColumns({own: _where_known(own, other) for own, other in sides.items()})
     series = materialize(series.where(F.array_max("statistic").isNotNull()))
@@ -53,7 +58,7 @@ def temperature_effect_on_indicators(spark: SparkSession, data_dir: str) -> Data
         lookup_join(series, units, ["metric_code"])
         .withColumn("group", F.pmod(F.xxhash64("country"), "groups"))
         .groupBy("metric_code", "group")
-        .applyInArrow(_sums, f"metric_code string, statistic_unit double, avg_temp_unit double, {_SUMS}")
+        .applyInArrow(_sums, _SUMS)
         .groupBy("metric_code")
         .applyInArrow(_effect, ", ".join(map(" ".join, _EFFECT.items())))
     )

@@ -26,14 +26,16 @@ _JUMPS = "array<struct<month:int,shift:double,score:double,witnesses:int>>"
 _SEARCH = ["decade", "strict"]
 
 
-def homogenize_city_series(spark: SparkSession, data_dir: str, *, max_passes: int = 10) -> DataFrame:
+def homogenize_city_series(
+    spark: SparkSession, data_dir: str, *, max_passes: int = 10
+) -> DataFrame:
     """Correct each city's monthly series for artificial jumps, so that trends show climate alone.
 
     Months before a jump are moved to the level after it, which leaves the latest readings as they
-    were measured. Every series and month is returned. ``witnesses`` counts the neighbours that could
-    have shown a jump into that month. Where it is 0 the month is untested, not clean: that is so in
-    a series' first and last year, and for one without valid coordinates. ``is_settled`` is false if
-    the series' neighbours were still changing after ``max_passes``.
+    were measured. Every series and month is returned. ``witnesses`` counts the neighbours that
+    could have shown a jump into that month. Where it is 0 the month is untested, not clean: that is
+    so in a series' first and last year, and for one without valid coordinates. ``is_settled`` is
+    false if the series' neighbours were still changing after ``max_passes``.
     """
     city = open_dataset(spark, data_dir).table("staging.city")
     series = find_series_jumps(city, max_passes=max_passes)
@@ -59,7 +61,8 @@ def city_series_jumps(spark: SparkSession, data_dir: str, *, max_passes: int = 1
     ``dt`` is the first month at the new level and ``shift`` its height above the old one.
     """
     city = open_dataset(spark, data_dir).table("staging.city")
-    jumps = find_series_jumps(city, max_passes=max_passes).select("series", "is_settled", F.inline("jumps"))
+    series = find_series_jumps(city, max_passes=max_passes)
+    jumps = series.select("series", "is_settled", F.inline("jumps"))
     first_month = month_start(F.col("month")).alias("dt")
     return jumps.select("series.*", first_month, "shift", "score", "witnesses", "is_settled")
 
@@ -90,7 +93,7 @@ def find_series_jumps(city: DataFrame, *, neighbours: int = 6, max_passes: int =
 
 
 def _decades(city: DataFrame, series: DataFrame) -> DataFrame:
-    """The ``months`` of each series per ``decade``, if it has a position and is long enough to test.
+    """The ``months`` of each series per ``decade``, if it has a position and can be tested.
 
     A series lies at its most frequent valid coordinates.
     """
@@ -171,7 +174,7 @@ def _test(series: DataFrame, links: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _affected(links: DataFrame, tested: DataFrame, found: DataFrame) -> DataFrame:
-    """The series with a neighbour that has just gained or lost a jump in the years it is used for."""
+    """The series with a neighbour that has just gained or lost a jump in the years that count."""
     compared = tested.selectExpr("series AS neighbour", "jumps.month AS now").join(
         found.selectExpr("series AS neighbour", "jumps.month AS before"), "neighbour", "left"
     )

@@ -32,22 +32,27 @@ def infill_city_months(spark: SparkSession, data_dir: str) -> DataFrame:
     others = F.col("cities") - F.isnotnull("anomaly").cast("int")
     weather = F.try_divide((F.col("total") - F.zeroifnull("anomaly")).cast("double"), others)
     estimate = clamp(F.col("normal") + F.zeroifnull(weather)).alias("estimate")
-    return lookup_join(months, countries, COUNTRY_KEY).select(*CITY_SERIES, "dt", "temperature", estimate)
+    months = lookup_join(months, countries, COUNTRY_KEY)
+    return months.select(*CITY_SERIES, "dt", "temperature", estimate)
 
 
 def _every_month(years: DataFrame) -> DataFrame:
     """A row for each ``month`` and ``yr`` from a series' first value to its last."""
     timeline = Window.partitionBy(*CITY_SERIES).orderBy("yr")
     known = F.array(*[F.when(F.isnotnull(name), n) for n, name in enumerate(MONTH_COLUMNS)])
+    until_next = 12 * (F.lead("yr").over(timeline) - F.col("yr")) - 1
     spans = years.select(
         *CITY_SERIES,
         "yr",
         F.array(*MONTH_COLUMNS).alias("values"),
         F.when(F.lag("yr").over(timeline).isNull(), F.array_min(known)).otherwise(0).alias("first"),
-        F.coalesce(12 * (F.lead("yr").over(timeline) - F.col("yr")) - 1, F.array_max(known)).alias("last"),
+        F.coalesce(until_next, F.array_max(known)).alias("last"),
     )
     return spans.withColumn("step", F.explode(F.sequence("first", "last"))).selectExpr(
-        *CITY_SERIES, "yr + int(step / 12) AS yr", "step % 12 + 1 AS month", "get(values, step) AS temperature"
+        *CITY_SERIES,
+        "yr + int(step / 12) AS yr",
+        "step % 12 + 1 AS month",
+        "get(values, step) AS temperature",
     )
 
 
@@ -61,4 +66,5 @@ def _with_normals(months: DataFrame) -> DataFrame:
 
     others = F.count("temperature").over(season) - F.isnotnull("temperature").cast("int")
     normal = F.try_divide(before(F.asc("yr")) + before(F.desc("yr")), others).alias("normal")
-    return months.select(*CITY_SERIES, F.expr("make_date(yr, month, 1) AS dt"), "temperature", normal)
+    dt = F.make_date("yr", "month", F.lit(1)).alias("dt")
+    return months.select(*CITY_SERIES, dt, "temperature", normal)

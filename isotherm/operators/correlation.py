@@ -59,9 +59,12 @@ def _correlate(first: pa.Array, second: pa.Array) -> pa.Array:
     sides, years = np.where(common, sides, 0), common.sum(axis=1)
     magnitudes = np.abs(sides).max(axis=2)
     with np.errstate(all="ignore"):
-        spans = sides.max(2, where=common, initial=-np.inf) - sides.min(2, where=common, initial=np.inf)
+        spans = sides.max(axis=2, where=common, initial=-np.inf)
+        spans -= sides.min(axis=2, where=common, initial=np.inf)
         sides = np.ldexp(sides, -np.frexp(magnitudes)[1][..., None])
         x, y = (sides - (sides.sum(axis=2) / years)[..., None]) * common
         pearson = np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
     pearson = pa.array(np.clip(pearson, -1, 1), mask=~(spans > 0).all(axis=0))
-    return pa.StructArray.from_arrays([years, pearson, *spans, *magnitudes], ["year_count", *_STATISTICS])
+    return pa.StructArray.from_arrays(
+        [years, pearson, *spans, *magnitudes], ["year_count", *_STATISTICS]
+    )

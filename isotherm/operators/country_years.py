@@ -54,7 +54,8 @@ def measures_with_temperature(
 def series_with_temperature(indicators: DataFrame, country: DataFrame) -> DataFrame:
     """Per ``country`` and ``metric_code``: arrays of ``statistic`` and ``avg_temp``, year by year.
 
-    Only years with all twelve months have a temperature, as a partial year's mostly shows its season.
+    Only years with all twelve months have a temperature, as a partial year's mostly shows its
+    season.
     """
     temperatures = f"transform(sequence({YEARS[0]}, {YEARS[-1]}), yr -> by_year[yr]) AS avg_temp"
     climate = (

@@ -1,4 +1,4 @@
-"""The audits that a build stores with each layer. Each reads a table once, for all of its checks."""
+"""The audits that a build stores with each layer. Each reads a table once, for all checks."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -140,7 +140,9 @@ def indicator_temperature_correlation(
     series needs ``min_years`` of them, and a constant one gives null.
     """
     data = open_dataset(spark, data_dir)
-    series = series_with_temperature(data.table("staging.indicators"), data.table("modeled.country"))
+    series = series_with_temperature(
+        data.table("staging.indicators"), data.table("modeled.country")
+    )
     varies = F.least("x_span", "y_span") >= _CONSTANT_SPAN
     found = with_correlation(series, "statistic", "avg_temp")
     return _correlations(found, ["country", "metric_code"], varies, min_years)

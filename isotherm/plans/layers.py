@@ -123,7 +123,7 @@ def stored_or_derived(warehouse: Warehouse, data_dir: str, name: str) -> DataFra
 
 
 def provide_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> None:
-    """Put tables into the warehouse's catalog, after storing those it lacks from the data folder."""
+    """Put tables into the warehouse's catalog, after storing those it lacks from a folder."""
     data = open_dataset(warehouse.spark, data_dir)
 
     def provide(name: str) -> None:

@@ -1,4 +1,4 @@
-"""The temperature sources in normal form: one table of places, and one of readings that refer to it."""
+"""The temperature sources in normal form: a table of places, and one of their readings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +60,8 @@ def confirm_references(places: DataFrame, readings: DataFrame) -> None:
     counts = ("places", "countries", "children", "unaccounted")
     ids = stack(rows.toDF("id", *counts) for rows in mentions).groupBy("id")
     ids = ids.agg(*[F.sum(name).alias(name) for name in counts])
-    if broken := ids.where("places <> 1 OR unaccounted <> 0 OR children > 0 AND countries = 0").count():
+    is_broken = "places <> 1 OR unaccounted <> 0 OR (children > 0 AND countries = 0)"
+    if broken := ids.where(is_broken).count():
         raise BrokenHierarchyError(f"{broken} ids are missing, repeated or wrongly referred to")
 
 
@@ -94,4 +95,5 @@ def _with_parents(places: DataFrame) -> DataFrame:
     is_country = F.col("place_kind") == "country"
     countries = places.where(is_country).selectExpr("country", "place_id AS country_id")
     parent = F.when(~is_country, F.col("country_id")).alias("parent_id")
-    return lookup_join(places, countries, ["country"]).select("place_id", parent, *places.columns[1:])
+    linked = lookup_join(places, countries, ["country"])
+    return linked.select("place_id", parent, *places.drop("place_id").columns)

@@ -31,7 +31,7 @@ def has_curated_key() -> Column:
 
 
 def merge_deliveries(warehouse: Warehouse, data_dir: str) -> None:
-    """Merge a folder's feed into the stored cities, and keep deliveries without a usable key apart."""
+    """Merge a folder's feed into the stored cities, and set deliveries without a key aside."""
     deliveries = read_raw(warehouse.spark, data_dir, "city_feed")
     majors = stored_or_derived(warehouse, data_dir, "staging.major_city")
     usable = flag_major_cities(deliveries.where(has_curated_key()), majors)
@@ -59,7 +59,8 @@ def upsert_city_readings(
     without a city or a month after the cutoff go to ``rejected.deliveries``.
 
     ``curated.city`` is stored first if it is missing, and otherwise only the changes are written.
-    All reports and views see them. ``delivery_id`` is null in the rows that no delivery has touched.
+    All reports and views see them. ``delivery_id`` is null in the rows that no delivery has
+    touched.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     provide_tables(warehouse, data_dir, [CITIES])
@@ -86,7 +87,8 @@ def upsert_indicator_revisions(
     if rebuild or not warehouse.exists(CELLS):
         warehouse.store(CELLS, open_dataset(spark, data_dir).derive(CELLS), replace=True)
     merge_revisions(warehouse, data_dir)
-    return warehouse.keyed(CELL_CORRECTIONS).applied_to(warehouse.as_built(CELLS)).drop("released_at")
+    merged = warehouse.keyed(CELL_CORRECTIONS).applied_to(warehouse.as_built(CELLS))
+    return merged.drop("released_at")
 
 
 def indicator_value_history(

@@ -97,9 +97,9 @@ def stream_record_alerts(
 ) -> DataFrame:
     """Raise one alert for each delivery that breaks its city's archived record for the season.
 
-    The archive is reduced to its records once, stored by calendar month and in order of city. A batch
-    reads only the records that it needs, and only the earlier alerts of its own years, which tell
-    the deliveries that are repeats.
+    The archive is reduced to its records once, stored by calendar month and in order of city. A
+    batch reads only the records that it needs, and only the earlier alerts of its own years, which
+    tell the deliveries that are repeats.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     records, alerts = warehouse.keyed(ARCHIVE_RECORDS), warehouse.keyed(RECORD_ALERTS)
@@ -125,7 +125,9 @@ def _among(batch: DataFrame, column: str) -> Column:
     values = batch.select(F.col(column).cast("string")).distinct().take(MAX_NAMED_VALUES + 1)
     if len(values) > MAX_NAMED_VALUES:
         return F.lit(True)
-    return F.col(column).isin([F.lit(value).cast(batch.schema[column].dataType) for (value,) in values])
+    return F.col(column).isin(
+        [F.lit(value).cast(batch.schema[column].dataType) for (value,) in values]
+    )
 
 
 def _broken_records(deliveries: DataFrame, records: DataFrame) -> DataFrame:

@@ -180,7 +180,9 @@ def test_curation_reads_the_stored_table_and_snapshots_each_stage(
 
 
 def test_the_grouped_snapshot_ignores_how_the_input_is_partitioned(spark, warehouse):
-    rows = [reading(month(2000), float(n)) for n in range(12_000)] + [reading(month(2001), 0.0, None)]
+    rows = [reading(month(2000), float(n)) for n in range(12_000)] + [
+        reading(month(2001), 0.0, None)
+    ]
     modeled = frame(spark, "city_temps", rows).selectExpr("*", "1L AS major_city")
     for partitions in (4, 7):
         warehouse.store("modeled.city", modeled.repartition(partitions), replace=True)

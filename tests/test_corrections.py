@@ -63,7 +63,9 @@ def test_a_correction_shows_in_reports_and_views_and_outlasts_a_new_build(
 def test_revisions_reach_the_topic_tables_and_a_build_renews_their_base(spark, warehouse, tmp_path):
     def folder(name, cells):
         tables = {"indicator_revisions": [revision(1, 2000, 7.0)]}
-        return write_tables(tmp_path / name, indicators=[indicator("Arden", DEATHS, cells)], **tables)
+        return write_tables(
+            tmp_path / name, indicators=[indicator("Arden", DEATHS, cells)], **tables
+        )
 
     revisions.upsert_indicator_revisions(spark, folder("first", {2000: 1.0}), warehouse)
     later = folder("later", {2000: 1.0, 2001: 2.0})
@@ -73,7 +75,9 @@ def test_revisions_reach_the_topic_tables_and_a_build_renews_their_base(spark, w
     assert_same_rows(warehouse.table("curated.life").select("statistic"), [(7.0,), (2.0,)])
 
 
-def test_a_refresh_lists_figures_that_appear_move_or_vanish_and_only_once(spark, warehouse, tmp_path):
+def test_a_refresh_lists_figures_that_appear_move_or_vanish_and_only_once(
+    spark, warehouse, tmp_path
+):
     years = {2000: 1.0, 2001: 2.0, 2002: 3.0, 2003: 4.0}
     folder = write_tables(
         tmp_path / "raw",
@@ -86,7 +90,9 @@ def test_a_refresh_lists_figures_that_appear_move_or_vanish_and_only_once(spark,
             delivery(4, OLD, 9.0, "Minor"),
         ],
         country_temps=[(JANUARY, 8.0, 0.1, "Arden")],
-        indicators=[indicator("Arden", DEATHS, cells, DEATHS_LABEL) for cells in (years, {2000: 3.0})],
+        indicators=[
+            indicator("Arden", DEATHS, cells, DEATHS_LABEL) for cells in (years, {2000: 3.0})
+        ],
         indicator_revisions=[
             revision(1, 2000, 5.0),
             revision(2, 2001, None),

@@ -166,7 +166,8 @@ def test_the_temperature_effect_is_that_of_a_fit_with_dummies(spark, request, mo
 def test_infilled_months_follow_their_definition_and_beat_the_normal(spark, sample_dir):
     query = f"""
         WITH known AS {MONTHLY_VALUES}, months AS (
-            SELECT city, country, unnest(generate_series(min(dt), max(dt), INTERVAL 1 MONTH))::DATE dt
+            SELECT city, country,
+                   unnest(generate_series(min(dt), max(dt), INTERVAL 1 MONTH))::DATE AS dt
             FROM known GROUP BY city, country
         ), normals AS (
             SELECT *, avg(temperature) OVER (
@@ -176,7 +177,8 @@ def test_infilled_months_follow_their_definition_and_beat_the_normal(spark, samp
         )
         SELECT *, normal + coalesce(avg(temperature - normal) OVER (
             PARTITION BY country, dt
-            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW), 0) estimate
+            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+        ), 0) AS estimate
         FROM normals
     """
     expected = run_sql(sample_dir, query)
@@ -257,7 +259,9 @@ def test_old_jumps_are_found_beside_nearer_young_stations_and_across_borders(spa
     def station(city, country, north, first=0, jump=360):
         values = weather + rng.normal(scale=0.15, size=360) + 3.0 * (np.arange(360) >= jump)
         place = (f"{north}N", "20E")
-        return [reading(month(1980, n + 1), values[n], city, country, place) for n in range(first, 360)]
+        return [
+            reading(month(1980, n + 1), values[n], city, country, place) for n in range(first, 360)
+        ]
 
     rows = station("moved", "Arden", 10, jump=290) + station("lone", "Borland", 14, jump=100)
     for n in range(8):
@@ -265,7 +269,9 @@ def test_old_jumps_are_found_beside_nearer_young_stations_and_across_borders(spa
         rows += station(f"old {n}", "Arden", 12 + n / 10) if n < 4 else []
     folder = write_tables(tmp_path, city_temps=rows)
     expected = [("moved", month(1980, 291), 3.0, True), ("lone", month(1980, 101), 3.0, True)]
-    found = homogenization.city_series_jumps(spark, folder).select("city", "dt", "shift", "is_settled")
+    found = homogenization.city_series_jumps(spark, folder).select(
+        "city", "dt", "shift", "is_settled"
+    )
     assert_same_rows(found, expected, tolerance=0.2)
     hurried = homogenization.homogenize_city_series(spark, folder, max_passes=1)
     assert rows_of(hurried.where("city = 'old 0'").select("is_settled").distinct()) == [(False,)]
@@ -341,6 +347,8 @@ def test_a_metric_that_few_countries_report_is_estimated_and_extended(spark):
 
 
 def test_thousands_of_metrics_are_completed(spark):
-    rows = [indicator(f"land {n % 3}", f"code {n}", {2000: 1.0, 2001: float(n)}) for n in range(2100)]
+    rows = [
+        indicator(f"land {n % 3}", f"code {n}", {2000: 1.0, 2001: float(n)}) for n in range(2100)
+    ]
     panel = completion.complete_panel(frame(spark, "indicators", rows), passes=2)
     assert panel.where("abs(statistic) < 1e9").count() == 3 * 2100 * len(YEARS)

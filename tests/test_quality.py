@@ -23,7 +23,9 @@ def test_stray_spellings_point_to_the_most_used_one(spark, tmp_path):
 def test_a_large_duplicate_group_is_one_complete_row(spark, tmp_path):
     crowded = [reading(month(2000), float(n), country=f"country {n % 2}") for n in range(20_000)]
     copies = [reading(month(2000), float(n % 2), city="Elm") for n in range(100)]
-    groups = quality.city_duplicate_groups(spark, write_tables(tmp_path, city_temps=crowded + copies))
+    groups = quality.city_duplicate_groups(
+        spark, write_tables(tmp_path, city_temps=crowded + copies)
+    )
     found = groups.select("city", "record_count", "country_count", "records.average_temperature")
     by_country = [float(n) for first in (0, 1) for n in range(first, 20_000, 2)]
     assert_same_rows(found, [("Ash", 20_000, 2, by_country), ("Elm", 2, 1, [0.0, 1.0])])

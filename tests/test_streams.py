@@ -80,7 +80,9 @@ def test_a_small_batch_neither_reads_nor_writes_other_partitions(spark, warehous
 
     def deliver(numbers: range, months: list):
         rows = [(n, instant(n), *reading(months[n % len(months)], float(n))) for n in numbers]
-        pq.write_table(arrow_table("city_feed", rows), inbox / f"city_feed.parquet/{numbers[0]}.parquet")
+        pq.write_table(
+            arrow_table("city_feed", rows), inbox / f"city_feed.parquet/{numbers[0]}.parquet"
+        )
         return JOBS[name](spark, str(inbox), warehouse)
 
     deliver(range(1, 9), [old, new])

@@ -26,14 +26,20 @@ def revision(number, hours, statistic, year=2000, code="A"):
 
 
 def full_years(country, temperatures: dict[int, float]) -> list[tuple]:
-    return [(month(y, n), value, 0.1, country) for y, value in temperatures.items() for n in range(1, 13)]
+    return [
+        (month(y, n), value, 0.1, country)
+        for y, value in temperatures.items()
+        for n in range(1, 13)
+    ]
 
 
 def test_value_history_opens_a_version_only_for_a_change(run):
     changes = [(1, 0, 1.0), (2, 0, 2.0), (3, 1, 2.0), (4, 2, None), (5, 3, None), (6, 4, 2.0)]
     rows = [revision(*change) for change in changes] + [revision(7, 9, 9.0, code=None)]
     history = run("indicator_value_history", indicator_revisions=rows)
-    expected = [(2.0, instant(0), instant(2)), (None, instant(2), instant(4)), (2.0, instant(4), None)]
+    expected = [
+        (2.0, instant(0), instant(2)), (None, instant(2), instant(4)), (2.0, instant(4), None)
+    ]
     assert_same_rows(history.select("statistic", "valid_from", "valid_to"), expected)
 
 
@@ -54,7 +60,9 @@ def test_values_as_of_a_day_ignore_later_releases(run):
 
 def test_types_are_inferred_from_well_formed_lines_of_the_right_width(run):
     lines = ['day,"n",x,text,none', "2000-02-29,-1,1,1,", ',"22",2e3, 2,', "cut,off", '"open,,,,']
-    types = run("infer_csv_types", city_csv_lines=[(n, "f", n, line) for n, line in enumerate(lines, 1)])
+    types = run(
+        "infer_csv_types", city_csv_lines=[(n, "f", n, line) for n, line in enumerate(lines, 1)]
+    )
     expected = [("day", 1, "date"), ("n", 2, "bigint"), ("x", 2, "double")]
     expected += [("text", 2, "string"), ("none", 0, "string")]
     assert_same_rows(types, [("f", n, *column) for n, column in enumerate(expected, 1)])
@@ -87,10 +95,19 @@ def test_the_rollup_weighs_every_curated_reading_alike(run):
 
 
 def test_a_state_is_compared_with_every_country_row_of_its_month(run):
-    states = [(dt, value, 0.1, "Ohio", "Arden") for dt, value in [(JANUARY, 4.0), (JANUARY, None), (None, 1.0)]]
+    states = [
+        (dt, value, 0.1, "Ohio", "Arden")
+        for dt, value in [(JANUARY, 4.0), (JANUARY, None), (None, 1.0)]
+    ]
     countries = [(JANUARY, value, 0.1, "Borland") for value in (1.0, 1.0, 4.0, 6.0, None)]
-    pairs = run("state_vs_all_countries", state_temps=states, country_temps=[*countries, (None, 0.0, 0.1, "C")])
-    assert_same_rows(pairs, [(JANUARY, "Ohio", 4.0, 4, 3.0, 2), (JANUARY, "Ohio", None, 4, 3.0, None)])
+    pairs = run(
+        "state_vs_all_countries",
+        state_temps=states,
+        country_temps=[*countries, (None, 0.0, 0.1, "C")],
+    )
+    assert_same_rows(
+        pairs, [(JANUARY, "Ohio", 4.0, 4, 3.0, 2), (JANUARY, "Ohio", None, 4, 3.0, None)]
+    )
 
 
 def test_precise_cities_pair_with_their_countrys_whole_history(run):
@@ -102,8 +119,13 @@ def test_precise_cities_pair_with_their_countrys_whole_history(run):
 
 
 def test_a_state_reading_counts_once_for_each_partner(run):
-    states = [(JANUARY, value, 0.1, "Ohio", land) for value, land in [(3.0, "A"), (3.0, "A"), (9.0, "B"), (0.0, "C")]]
-    countries = [(JANUARY, value, 0.1, land) for value, land in [(1.0, "A"), (2.0, "A"), (6.0, "B")]]
+    states = [
+        (JANUARY, value, 0.1, "Ohio", land)
+        for value, land in [(3.0, "A"), (3.0, "A"), (9.0, "B"), (0.0, "C")]
+    ]
+    countries = [
+        (JANUARY, value, 0.1, land) for value, land in [(1.0, "A"), (2.0, "A"), (6.0, "B")]
+    ]
     means = run("state_country_means", state_temps=states, country_temps=countries)
     assert_same_rows(means, [(JANUARY, "Ohio", 5.0, 3.0)])
 
@@ -156,15 +178,25 @@ def test_each_two_indicators_are_correlated_once_over_common_years(run, monkeypa
         indicator("Arden", "flat", {2000 + n: 1e12 + n for n in range(11)}),
         indicator("Borland", growth, {2000 + n: float(n) for n in range(10)}),
     ]
-    expected = [(deaths, growth, 10, -1 / math.sqrt(33)), (deaths, "flat", 11, None), (growth, "flat", 10, None)]
+    expected = [
+        (deaths, growth, 10, -1 / math.sqrt(33)),
+        (deaths, "flat", 11, None),
+        (growth, "flat", 10, None),
+    ]
     assert_same_rows(run("indicator_pair_correlation", indicators=rows).drop("country"), expected)
 
 
 def test_a_month_is_infilled_from_its_normal_and_the_other_cities_anomaly(run):
     ash = {2000: 1e12, 2002: 12.0, 2003: 14.0}
     elm = {2000: 0.0, 2001: 6.0, 2002: 3.0}
-    rows = [reading(month(y), v, city) for city, own in [("Ash", ash), ("Elm", elm)] for y, v in own.items()]
-    months = run("infill_city_months", city_temps=[*rows, rows[1], reading(month(2001), 9.0, country=None)])
+    rows = [
+        reading(month(y), v, city)
+        for city, own in [("Ash", ash), ("Elm", elm)]
+        for y, v in own.items()
+    ]
+    months = run(
+        "infill_city_months", city_temps=[*rows, rows[1], reading(month(2001), 9.0, country=None)]
+    )
     assert months.count() == 37 + 25
     expected = [(2000, 1e12, 13 - 4.5), (2001, None, (1e12 + 26) / 3 + 4.5)]
     expected += [(2002, 12.0, (1e12 + 14) / 2), (2003, 14.0, (1e12 + 12) / 2)]
@@ -173,7 +205,9 @@ def test_a_month_is_infilled_from_its_normal_and_the_other_cities_anomaly(run):
 
 
 def test_the_indicator_build_lists_failed_rows_by_check_and_country(run, warehouse):
-    rows = [indicator("Arden", "SP.URB.GROW", cells) for cells in ({2000: 1.0, 2001: 1.0}, {2001: 2.0})]
+    rows = [
+        indicator("Arden", "SP.URB.GROW", cells) for cells in ({2000: 1.0, 2001: 1.0}, {2001: 2.0})
+    ]
     rows += [indicator("Arden", "SP.POP.TOTL", {}), indicator(None, "SP.POP.TOTL", {2000: 1.0})]
     temperatures = [(JANUARY, 1.0, 0.1, "Arden")]
     assert_same_rows(
@@ -186,13 +220,19 @@ def test_the_indicator_build_lists_failed_rows_by_check_and_country(run, warehou
             ("curated", "population", "country", None, 1),
         ],
     )
-    counts = [("health", 0, 0, 0), ("life", 0, 0, 0), ("population", 1, 1, None), ("urban", 3, 2, 3)]
+    counts = [
+        ("health", 0, 0, 0), ("life", 0, 0, 0), ("population", 1, 1, None), ("urban", 3, 2, 3)
+    ]
     assert_same_rows(warehouse.table("audit.curated_indicators").drop("layer"), counts)
 
 
 def test_places_have_their_country_as_parent_and_own_their_readings(run, warehouse):
-    cities = [reading(JANUARY, 1.0), reading(JANUARY, 1.0), reading(JANUARY, 2.0), reading(FEBRUARY, 3.0)]
-    cities += [reading(JANUARY, 4.0, at=(None, "?")), reading(None, 5.0), reading(JANUARY, None, "Elm")]
+    cities = [
+        reading(JANUARY, 1.0), reading(JANUARY, 1.0), reading(JANUARY, 2.0), reading(FEBRUARY, 3.0)
+    ]
+    cities += [
+        reading(JANUARY, 4.0, at=(None, "?")), reading(None, 5.0), reading(JANUARY, None, "Elm")
+    ]
     found = run(
         "build_place_hierarchy",
         warehouse,
@@ -212,8 +252,17 @@ def test_places_have_their_country_as_parent_and_own_their_readings(run, warehou
         ],
     )
     by_id = {row.place_id: row for row in found.collect()}
-    parents = [(row.place_kind, row.parent_id is not None and by_id[row.parent_id].place) for row in by_id.values()]
-    assert_same_rows(parents, [("city", "Arden")] * 2 + [("state", "Borland")] + [("country", False)] * 2)
-    assert_same_rows(warehouse.table("rejected.readings").select("average_temperature"), [(5.0,), (7.0,)])
+    parents = [
+        (row.place_kind, row.parent_id is not None and by_id[row.parent_id].place)
+        for row in by_id.values()
+    ]
+    assert_same_rows(
+        parents, [("city", "Arden")] * 2 + [("state", "Borland")] + [("country", False)] * 2
+    )
+    assert_same_rows(
+        warehouse.table("rejected.readings").select("average_temperature"), [(5.0,), (7.0,)]
+    )
     with pytest.raises(places.BrokenHierarchyError):
-        places.confirm_references(found.where("place <> 'Arden'"), warehouse.table("normalized.readings"))
+        places.confirm_references(
+            found.where("place <> 'Arden'"), warehouse.table("normalized.readings")
+        )
