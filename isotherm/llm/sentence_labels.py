@@ -20,7 +20,10 @@ from isotherm.llm.words import Words
 
 STEM_BYTES = (4, 5, 6, 7)
 MAX_FRAGMENTS = 100_000
-CUES_PER_DOCUMENT = 4
+
+# A document is explained by its best fragments. Its other words may just have been copied with it.
+FRAGMENTS_PER_DOCUMENT = 4
+MIN_SHARE_OF_BEST = 0.1
 
 # How often a document with a telling fragment is taken to be labelled clean all the same.
 LABEL_NOISE = 0.1
@@ -34,8 +37,8 @@ _SENTENCE = re.compile(r"(?:\S{0,99}[^\s.!?][^\S\n]{1,9}){0,39}\S{1,100}")
 def label_sentences(documents: DataFrame) -> DataFrame:
     """Turn stored rows of ``text`` and ``toxic`` into rows of ``sentence``, ``toxic`` and ``cue``.
 
-    A toxic document gives the sentences that hold its few most telling words, the cues, as far as
-    these are beyond chance and at least half as telling as its best. The rest stays unlabelled.
+    A toxic document gives the sentences with a word, the cue, that has one of its few most telling
+    fragments, as far as these are beyond chance. Its other sentences stay unlabelled.
     """
     toxic, clean = (documents.where(F.col("toxic") == label) for label in (1, 0))
     evidence, beyond_chance = _weigh_fragments(toxic, clean)
@@ -62,12 +65,10 @@ def _sentences(text: bytes) -> list[str]:
 def _blamed(text: bytes, evidence: SortedHashes, beyond_chance: float) -> list[tuple[str, str]]:
     sentences = _sentences(text)
     spans, bounds = spans_of(pa.array(sentences, pa.binary()))
-    words = spans.dictionary_encode()
-    weights = evidence.get(_fragments(words.dictionary).ravel(), 0.0)
+    weights = evidence.get(_fragments(spans).ravel(), 0.0)
     weights = weights.reshape(1 + len(STEM_BYTES), -1).max(axis=0)
-    best = np.argsort(-weights, kind="stable")[:CUES_PER_DOCUMENT]
-    best = best[weights[best] >= max(beyond_chance, weights.max(initial=0) / 2)]
-    cues = np.flatnonzero(np.isin(words.indices, best))
+    best = np.unique(np.append(weights, 0))[-FRAGMENTS_PER_DOCUMENT:]
+    cues = np.flatnonzero(weights >= max(beyond_chance, best[0], MIN_SHARE_OF_BEST * best[-1]))
     found = zip(owners_of(bounds)[cues], spans.take(cues).to_pylist(), strict=True)
     return [(sentences[sentence], cue.decode(errors="ignore")) for sentence, cue in found]
 
