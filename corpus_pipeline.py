@@ -6,6 +6,8 @@ input with all their columns, whatever these are named. Any column may be null,
 as an empty one, texts are read whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.llm import bpe, mixing, recipes
@@ -13,6 +15,7 @@ from isotherm.llm.corpus import on_all_cores, read_documents
 from isotherm.llm.exact_dedup import drop_copies
 from isotherm.llm.simhash import drop_near_copies
 from isotherm.llm.toxicity import drop_toxic
+from isotherm.session import build_session
 from isotherm.sources.scratch import Stages, materialize
 
 # The mix repeats no document, so it has to be smaller than the corpus to shift its balance.
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in middle:
             docs = stages.replace(docs, stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
