@@ -56,7 +56,8 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, radius, variants
 def test_a_crowd_gives_links_in_proportion_to_its_size(spark):
     crowd = spark.range(0, 512, 1, 2).selectExpr("shiftleft(id, 50) AS fingerprint")
     links = rows_of(near_links(crowd, 4))
-    assert len(links) < 5 * 512
+    # Each value is near 255 others, but reaches only 37 ranges and adds at most a link in each.
+    assert len(links) < 37 * 512
     assert set(least_reachable([n << 50 for n in range(512)], links).values()) == {0}
 
 
