@@ -36,11 +36,11 @@ def fit_domain_classifier(
 ) -> DomainClassifier:
     """Train from ``labels``, which name the ``domain`` of some ``doc_id``.
 
-    At most ``max_examples`` of each domain are used, and only their features, four kilobytes for a
-    text of any length, are collected. Null domains, null ids and ids without a document are passed
-    over. Without any example there are no domains.
+    The sample has at most ``max_examples`` per domain on average, and only their features, four
+    kilobytes for a text of any length, are collected. Null domains, null ids and ids without a
+    document are passed over. Without any example there are no domains.
     """
-    sample = sample_per_label(labels.select("doc_id", "domain"), "domain", max_examples, "doc_id")
+    sample = sample_per_label(labels, "domain", max_examples)
 
     def packed_features(texts: pa.Array) -> pa.Array:
         return binary_array(_features(texts).ravel(), np.arange(len(texts) + 1) * FEATURES)

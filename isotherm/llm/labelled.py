@@ -1,24 +1,22 @@
 """Drawing the bounded samples of labelled documents on which classifiers are fitted."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.joins import broadcast_if_few
 from isotherm.sources.scratch import materialize
 
 
-def sample_per_label(rows: DataFrame, label: str, size: int, *identity: str) -> DataFrame:
-    """At most ``size`` rows of each label but null, picked by a hash of the identity columns.
+def sample_per_label(labels: DataFrame, label: str, size: int) -> DataFrame:
+    """About ``size`` rows of each label but null, or all of a rarer one, picked by hashed id.
 
-    Labels are few and large, so each is first thinned out to little more than the sample.
+    There are never more than ``size`` times the number of labels.
     """
-    draw = F.xxhash64(*identity) / 2.0**64 + 0.5
-    labelled = rows.where(F.col(label).isNotNull())
-    counts = labelled.groupBy(label).agg(F.count("*").alias("of_label"))
-    counts = broadcast_if_few(materialize(counts))
-    likely = labelled.join(counts, label).where(draw * F.col("of_label") <= 2 * size + 100)
-    rank = F.row_number().over(Window.partitionBy(label).orderBy(draw))
-    return likely.withColumn("rank", rank).where(F.col("rank") <= size).select(rows.columns)
+    labelled = labels.select("doc_id", label).dropna()
+    counts = materialize(labelled.groupBy(label).count())
+    place = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
+    picked = labelled.join(broadcast_if_few(counts), label).where(place <= size)
+    return picked.orderBy(place).limit(size * counts.count()).select("doc_id", label)
 
 
 def with_texts(sample: DataFrame, documents: DataFrame) -> DataFrame:

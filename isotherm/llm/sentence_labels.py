@@ -53,8 +53,8 @@ def label_sentences(documents: DataFrame) -> DataFrame:
 
     blamed = by_blocks(blame, utf8(), "array<struct<sentence: string, cue: string>>")
     harmless = F.explode(by_blocks(split, utf8(), "array<string>")).alias("sentence")
-    return toxic.select("toxic", F.inline(blamed)).unionByName(
-        clean.select("toxic", harmless), allowMissingColumns=True
+    return toxic.select(F.lit(1).alias("toxic"), F.inline(blamed)).unionByName(
+        clean.select(F.lit(0).alias("toxic"), harmless), allowMissingColumns=True
     )
 
 

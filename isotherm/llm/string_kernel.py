@@ -21,6 +21,8 @@ DECAY = np.float32(0.6)
 
 # Strings of one length are taken in groups that have at most so many subsequences.
 _SUBSEQUENCES_AT_ONCE = 1 << 16
+# The shares of a Newton step that are tried, from none to all.
+_STEP_LENGTHS = np.linspace(0, 1, 17) ** 2
 
 
 def _groups(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -103,7 +105,8 @@ class Landmarks:
             found, profiles = self._profile(letters)
             self._profiles[np.ix_(found, numbers)] = profiles.T
         scales, axes = np.linalg.eigh((self._profiles.T @ self._profiles).astype(np.float64))
-        self._whitening = axes[:, scales > 1e-4] / np.sqrt(scales[scales > 1e-4])
+        kept = scales > 1e-4
+        self._whitening = (axes[:, kept] / np.sqrt(scales[kept])).astype(np.float32)
 
     def kernel(self, strings: pa.Array) -> np.ndarray:
         """The normalized kernel of each string, a row, with each landmark."""
@@ -161,15 +164,18 @@ def fit_linear_svm(
 
     This is Newton's method in the primal (Keerthi and DeCoste, 2005), which ends in a few steps.
     """
-    points = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
-    weights = np.zeros(points.shape[1])
+    points = np.pad(features, ((0, 0), (0, 1)), constant_values=1)
+    goals = np.sqrt(costs).astype(points.dtype)
+    points *= (signs * goals)[:, None]
+    weights = np.zeros(points.shape[1], points.dtype)
     while True:
-        short = points @ weights < 1
-        weighted = points[short] * np.sqrt(costs[short, None])
-        curvature = weighted.T @ weighted + np.eye(len(weights))
-        step = np.linalg.solve(curvature, np.sqrt(costs[short]) @ weighted) - weights
-        trials = weights[:, None] + step[:, None] * np.linspace(0, 1, 17) ** 2
-        losses = (trials**2).sum(axis=0) + costs @ np.maximum(1 - points @ trials, 0) ** 2
+        short = points @ weights < goals
+        inside = points[short]
+        curvature = inside.T @ inside + np.eye(len(weights))
+        step = np.linalg.solve(curvature, goals[short] @ inside) - weights
+        trials = (weights[:, None] + step[:, None] * _STEP_LENGTHS).astype(points.dtype)
+        shortfalls = np.maximum(goals[:, None] - points @ trials, 0)
+        losses = (trials**2).sum(axis=0) + (shortfalls**2).sum(axis=0)
         weights = trials[:, losses.argmin()]
         if losses.min() >= losses[0] * (1 - 1e-4):
             return weights[:-1], float(weights[-1])

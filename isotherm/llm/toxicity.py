@@ -12,16 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm.arrays import blocks, owners_of, reduce_between
+from isotherm.llm.arrays import owners_of, reduce_between
 from isotherm.llm.labelled import sample_per_label, with_texts
 from isotherm.llm.sentence_labels import label_sentences
 from isotherm.llm.spans import spans_of
 from isotherm.llm.string_kernel import KernelMachine, Landmarks, Subsequences
-from isotherm.llm.tasks import by_blocks, utf8
+from isotherm.llm.tasks import Batches, by_blocks, map_batches, utf8
 from isotherm.sources.scratch import materialize
 
 THRESHOLD = 0.5
@@ -37,14 +36,16 @@ _OUTVOTED = 4
 class Training:
     """The bounds on what is learned from, and the machine's size.
 
-    Of each label, at most ``max_documents`` are split into sentences, and at most ``max_sentences``
-    distinct ones are collected. The machine is refitted ``passes`` times, each time with up to
-    ``hard_cases`` more of the clean spans that it judges worst. Every insult is also shown in
-    ``disguises`` forms with a character put in.
+    At most ``max_documents`` per label, on average, are split into sentences. At most
+    ``max_sentences`` toxic sentences are collected, and of the clean ones the ``max_clean_spans``
+    commonest spans. The machine is fitted ``passes`` times, each time with up to ``hard_cases``
+    more of the clean spans that it judges worst. Every insult is also shown in several forms with a
+    character put in: ``disguises`` times the root of its count.
     """
 
     max_documents: int = 3000
-    max_sentences: int = 100_000
+    max_sentences: int = 10_000
+    max_clean_spans: int = 200_000
     landmarks: int = 512
     passes: int = 4
     hard_cases: int = 1000
@@ -60,25 +61,24 @@ def fit_on_documents(
 
     Null labels, null ids and ids without a document are passed over.
     """
-    labels = labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
-    sample = sample_per_label(labels, "toxic", training.max_documents, "doc_id")
-    return fit_on_sentences(label_sentences(with_texts(sample, documents)), training)
+    sample = sample_per_label(labels.where("toxic IN (0, 1)"), "toxic", training.max_documents)
+    return fit_on_sentences(materialize(label_sentences(with_texts(sample, documents))), training)
 
 
 def fit_on_sentences(sentences: DataFrame, training: Training = Training()) -> KernelMachine:
     """Train from rows of ``sentence`` and ``toxic``, which is 1 or 0.
 
-    A column ``cue`` may name the word to suspect first in a toxic sentence. Repeated rows count
-    once. Without examples of both kinds, the machine finds every text clean.
+    A column ``cue`` may name the word to suspect first in a toxic sentence. Repeated toxic rows
+    count once. Without examples of both kinds, the machine finds every text clean.
     """
     cue = F.coalesce("cue", "sentence") if "cue" in sentences.columns else F.col("sentence")
     rows = sentences.select("toxic", utf8("sentence").alias("sentence"), utf8(cue).alias("cue"))
-    rows = materialize(rows.where("toxic IN (0, 1)").distinct())
-    sample = sample_per_label(rows, "toxic", training.max_sentences, "sentence", "cue").toArrow()
-    sample = sample.sort_by([("sentence", "ascending"), ("cue", "ascending")])
-    toxic, clean = (sample.filter(pc.field("toxic") == label) for label in (1, 0))
-    sentences, cues = (toxic[name].combine_chunks() for name in ("sentence", "cue"))
-    return _fit(sentences, cues, clean["sentence"].combine_chunks(), training)
+    toxic = rows.where("toxic = 1").distinct().orderBy(F.xxhash64("sentence", "cue"))
+    toxic = toxic.limit(training.max_sentences).toArrow()
+    clean = map_batches(rows.where("toxic = 0"), _span_counts, "span binary, count bigint")
+    clean = clean.groupBy("span").agg(F.sum("count").alias("count"))
+    clean = clean.orderBy(F.desc("count"), F.xxhash64("span")).limit(training.max_clean_spans)
+    return _fit(toxic, clean.toArrow(), training)
 
 
 def toxicity(machine: KernelMachine, text: Column | str = "text") -> Column:
@@ -105,15 +105,22 @@ def drop_toxic(
     return documents.where(toxicity(machine) < threshold)
 
 
-def _fit(toxic: pa.Array, cues: pa.Array, clean: pa.Array, training: Training) -> KernelMachine:
+def _span_counts(batches: Batches) -> Batches:
+    for batch in batches:
+        counts = spans_of(batch["sentence"])[0].value_counts()
+        yield pa.record_batch(counts.flatten(), ["span", "count"])
+
+
+def _fit(toxic: pa.Table, clean: pa.Table, training: Training) -> KernelMachine:
     """Alternate between fitting the machine and picking the spans that stand for the sentences."""
     random = np.random.default_rng(training.seed)
-    (spans, bounds), cues = spans_of(toxic), spans_of(cues)[0]
-    numbered = pa.concat_arrays([spans, cues, *(spans_of(part)[0] for part in blocks(clean))])
-    numbered = numbered.dictionary_encode()
+    spans, bounds = spans_of(toxic["sentence"].combine_chunks())
+    cues = spans_of(toxic["cue"].combine_chunks())[0]
+    numbered = pa.concat_arrays([spans, cues, *clean["span"].chunks]).dictionary_encode()
     known, numbers = numbered.dictionary, numbered.indices.to_numpy()
     spans, picked, harmless = np.split(numbers, [len(spans), len(spans) + len(cues)])
-    in_toxic, in_clean = (np.bincount(own, minlength=len(known)) for own in (spans, harmless))
+    in_toxic = np.bincount(spans, minlength=len(known))
+    in_clean = np.bincount(harmless, clean["count"].to_numpy(), len(known))
     # A span is harmless unless clean sentences have it so rarely that their labels may be wrong.
     in_clean[in_toxic > _OUTVOTED * in_clean] = 0
     hard = np.argsort(-in_clean, kind="stable")[: min(training.hard_cases, (in_clean > 0).sum())]
@@ -142,7 +149,7 @@ def _harder_cases(margins: np.ndarray, known: np.ndarray, more: int) -> np.ndarr
 
 
 def _fit_spans(
-    insults: Counter, harmless: dict[bytes, int], training: Training, random: np.random.Generator
+    insults: Counter, harmless: dict[bytes, float], training: Training, random: np.random.Generator
 ) -> KernelMachine:
     """Fit on insults and on harmless spans, each with the number of sentences it stands for."""
     ranked = insults.most_common(training.hard_cases)

@@ -57,11 +57,12 @@ def test_a_salted_lookup_is_a_left_join_that_also_hashes_the_lane(spark):
 
 def test_a_sample_is_bounded_per_label_and_ignores_partitioning(spark):
     rows = spark.range(3000).selectExpr(
-        "id", "CASE WHEN id < 4 THEN 'rare' WHEN id > 9 THEN 'usual' END AS kind"
+        "id AS doc_id", "CASE WHEN id < 4 THEN 'rare' WHEN id > 9 THEN 'usual' END AS kind"
     )
-    sample = sample_per_label(rows, "kind", 20, "id")
-    assert_same_rows(sample.groupBy("kind").count(), [("rare", 4), ("usual", 20)])
-    assert_same_rows(sample, sample_per_label(rows.repartition(5), "kind", 20, "id"))
+    sample = sample_per_label(rows, "kind", 100)
+    sizes = dict(sample.groupBy("kind").count().collect())
+    assert sizes == {"rare": 4, "usual": pytest.approx(100, abs=30)}
+    assert_same_rows(sample, sample_per_label(rows.repartition(5), "kind", 100))
 
 
 def test_only_an_unchanged_read_is_located_where_it_lies(spark, tmp_path):
