@@ -23,6 +23,8 @@ MAX_NOISE_RATIO = 2.0
 
 _CLIP_DEVIATIONS = 4.0
 _LEAST_NOISE = 0.01
+# A jump spoils two steps between yearly means, so their median needs at least five.
+_MIN_YEARLY_STEPS = 5
 # The median absolute difference between two normal values, in standard deviations.
 _MEDIAN_STEP = 0.9539
 
@@ -116,7 +118,22 @@ def _split_scores(differences):
 
     sum_before, sum_after = either_side(np.nan_to_num(clipped))
     before, after = (np.where(n < MIN_OVERLAP, np.nan, n) for n in either_side(~np.isnan(clipped)))
-    return (sum_after / after - sum_before / before) / np.sqrt(1 / before + 1 / after), noise
+    scores = (sum_after / after - sum_before / before) / np.sqrt(1 / before + 1 / after)
+    persistence = _persistence(clipped)
+    return scores / persistence, noise * persistence
+
+
+def _persistence(rows):
+    """How many times more each row's yearly means vary than independent months of noise 1 would.
+
+    Stations far apart differ by whole warm and cold years, which must not be taken for jumps.
+    """
+    years = np.pad(rows, ((0, 0), (0, -rows.shape[1] % 12)), constant_values=np.nan)
+    years = years.reshape(len(rows), -1, 12)
+    months = np.count_nonzero(~np.isnan(years), axis=2)
+    steps = np.abs(np.diff(np.nansum(years, axis=2) / np.where(months < 9, np.nan, months)))
+    is_known = np.count_nonzero(~np.isnan(steps), axis=1) >= _MIN_YEARLY_STEPS
+    return np.where(is_known, np.fmax(_median(steps) * 12**0.5 / _MEDIAN_STEP, 1), 1)[:, None]
 
 
 def _consensus(scores, noise):

@@ -44,7 +44,7 @@ def homogenize_city_series(
         "month", F.expr("years[int(position / 12)].yr * 12 + position % 12")
     )
     later_shifts = "aggregate(jumps, 0D, (total, j) -> total + if(j.month > month, j.shift, 0D))"
-    return months.withColumn("adjustment", F.expr(f"coalesce({later_shifts}, 0D)")).select(
+    return months.withColumn("adjustment", F.expr(later_shifts)).select(
         "series.*",
         month_start(F.col("month")).alias("dt"),
         "temperature",
@@ -77,19 +77,19 @@ def find_series_jumps(city: DataFrame, *, neighbours: int = 6, max_passes: int =
     year = F.struct("yr", F.array(*MONTH_COLUMNS).alias("months"))
     years = pack_years(city).groupBy(F.struct(*CITY_SERIES).alias("series"))
     series = materialize(years.agg(F.sort_array(F.collect_list(year)).alias("years")))
-    nothing = f"CAST(NULL AS {_JUMPS}) AS jumps", "CAST(NULL AS array<int>) AS witnesses"
+    untested = {"jumps": F.array().cast(_JUMPS), "witnesses": F.lit(None).cast("array<int>")}
     with Stages(city.sparkSession) as stages:
         links = due = stages.store(_neighbour_links(_decades(city, series), neighbours))
-        found = series.selectExpr("series", *nothing).limit(0)
+        found = series.select("series").withColumns(untested)
         for _ in range(max_passes):
-            tested = stages.store(_test(series, due, found))
-            due = stages.store(links.join(_affected(links, tested, found), "series", "left_semi"))
-            found = found.join(tested, "series", "left_anti").union(tested)
-            if due.isEmpty():
+            state = stages.store(_updated(found, _test(series, due, found)))
+            found, affected = state.drop("before"), stages.store(_affected(links, state))
+            due = links.join(affected, "series", "left_semi")
+            if affected.isEmpty():
                 break
         unsettled = due.select("series", F.lit(False).alias("is_settled")).distinct()
-        found = materialize(found.join(unsettled, "series", "full"))
-    return series.join(found, "series", "left").fillna({"is_settled": True})
+        found = materialize(found.join(unsettled, "series", "left"))
+    return series.join(found, "series").fillna({"is_settled": True})
 
 
 def _decades(city: DataFrame, series: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def _test(series: DataFrame, links: DataFrame, found: DataFrame) -> DataFrame:
         temperatures = F.flatten("years.months").cast(f"array<{kind}>")
         return [F.col("years.yr").alias("years"), temperatures.alias("temperatures")]
 
-    corrected = series.join(found.select("series", "jumps"), "series", "left")
+    corrected = series.join(found.select("series", "jumps"), "series")
     others = (
         lookup_join(links, corrected.withColumnRenamed("series", "neighbour"), ["neighbour"])
         .withColumn("years", F.expr("filter(years, y -> y.yr BETWEEN first_yr AND last_yr)"))
@@ -173,14 +173,22 @@ def _test(series: DataFrame, links: DataFrame, found: DataFrame) -> DataFrame:
     return others.join(series, "series").select("series", result).select("series", "result.*")
 
 
-def _affected(links: DataFrame, tested: DataFrame, found: DataFrame) -> DataFrame:
-    """The series with a neighbour that has just gained or lost a jump in the years that count."""
-    compared = tested.selectExpr("series AS neighbour", "jumps.month AS now").join(
-        found.selectExpr("series AS neighbour", "jumps.month AS before"), "neighbour", "left"
+def _updated(found: DataFrame, tested: DataFrame) -> DataFrame:
+    """Every series' latest result, and the jumps that it had ``before`` this pass."""
+    both = found.toDF("series", "before", "earlier_witnesses").join(tested, "series", "left")
+    return both.selectExpr(
+        "series",
+        "coalesce(jumps, before) AS jumps",
+        "coalesce(witnesses, earlier_witnesses) AS witnesses",
+        "before",
     )
+
+
+def _affected(links: DataFrame, state: DataFrame) -> DataFrame:
+    """The series with a neighbour that has just gained or lost a jump in the years that count."""
     now, before = (
-        f"size(filter(coalesce({months}, array()), m -> m div 12 BETWEEN first_yr AND last_yr))"
-        for months in ("now", "before")
+        f"size(filter({jumps}, j -> j.month div 12 BETWEEN first_yr AND last_yr))"
+        for jumps in ("jumps", "before")
     )
-    changed = compared.where("size(now) <> size(coalesce(before, array()))")
+    changed = state.where("size(jumps) <> size(before)").withColumnRenamed("series", "neighbour")
     return lookup_join(links, changed, ["neighbour"]).where(f"{now} <> {before}").select("series")
