@@ -71,6 +71,9 @@ def judge_quality(
     A null or empty text has counts of 0 and fails the base rules. Null is a language of its own.
     Repeated rows count each time, and equal texts of one language get equal verdicts. If no row
     passes the base rules, the bands are null. Other columns are ignored.
+
+    A text that the corpus repeats many times is easy to predict, and may fall below its band like
+    other boilerplate. Remove copies first to keep one of them.
     """
     spark = documents.sparkSession
     vocabulary = count_vocabulary(documents, vocabulary_size)
