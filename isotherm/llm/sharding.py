@@ -6,7 +6,8 @@ rows out in random order, and each shard permutes what it receives (Gustedt, "Ef
 random permutations", 2008).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from functools import lru_cache, partial
 from math import ceil, isqrt
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.llm.arrays import bounds_of, run_starts
 from isotherm.llm.corpus import unused_name
 from isotherm.llm.locators import as_stored, locator
 from isotherm.session import shuffle_partitions
@@ -22,6 +24,8 @@ from isotherm.shipping import ship_library
 # A partition is so many consecutive rows of one file, however Spark happens to split its scans.
 PARTITION_ROWS = 1 << 18
 
+_TICKET = ("shard", "lot", "serial")
+
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, a row's gapless position in its shard, from 0.
@@ -57,21 +61,32 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def communication_matrix(
-    sizes: Sequence[int], shards: int, random: np.random.Generator
-) -> np.ndarray:
-    """Draw how many rows each partition sends to each shard, for partitions of the given sizes."""
-    total = sum(sizes)
-    room = [total // shards + (shard < total % shards) for shard in range(shards)]
-    matrix = np.zeros((len(sizes), shards), np.int32)
-    for partition, unsent in enumerate(sizes):
-        elsewhere = sum(room)
-        for shard in range(shards):
-            elsewhere -= room[shard]
-            sent = matrix[partition, shard] = hypergeometric(room[shard], elsewhere, unsent, random)
-            room[shard] -= sent
-            unsent -= sent
-    return matrix
+def matrix_row(bounds: np.ndarray, partition: int, shards: int, seed: int) -> np.ndarray:
+    """How many rows a partition sends to each shard, given the bounds of all partitions' rows.
+
+    The shards' room is split between two halves of the partitions, then within the half that holds
+    this one, and so on. Each split has its own seed. So all tasks draw rows of one and the same
+    communication matrix, each in a few steps, and the whole of it exists nowhere.
+    """
+    room = bounds[-1] // shards + (np.arange(shards) < bounds[-1] % shards)
+    first, stop = 0, len(bounds) - 1
+    while stop - first > 1:
+        middle, random = (first + stop) // 2, np.random.default_rng([seed, first, stop])
+        taken = _draw_places(room, int(bounds[middle] - bounds[first]), random)
+        if partition < middle:
+            room, stop = taken, middle
+        else:
+            room, first = room - taken, middle
+    return room
+
+
+def _draw_places(room: np.ndarray, draws: int, random: np.random.Generator) -> np.ndarray:
+    taken, elsewhere = [], int(room.sum())
+    for places in room.tolist():
+        elsewhere -= places
+        taken.append(hypergeometric(places, elsewhere, draws, random))
+        draws -= taken[-1]
+    return np.array(taken)
 
 
 def hypergeometric(good: int, bad: int, draws: int, random: np.random.Generator) -> int:
@@ -80,7 +95,7 @@ def hypergeometric(good: int, bad: int, draws: int, random: np.random.Generator)
     NumPy's own sampler stops at a billion items. This one inverts the distribution over all
     outcomes whose chance a double can tell from zero.
     """
-    mean, reach = draws * good // max(good + bad, 1), 5 * isqrt(draws) + 10
+    mean, reach = draws * good // max(good + bad, 1), 5 * isqrt(min(draws, good, bad)) + 10
     least, most = max(0, draws - bad, mean - reach), min(draws, good, mean + reach)
     hits = np.arange(least, most, dtype=np.float64)
     odds_of_one_more = (good - hits) * (draws - hits) / ((hits + 1) * (bad - draws + hits + 1))
@@ -94,24 +109,28 @@ def _tickets(stored: DataFrame, shards: int, seed: int) -> Column:
     spark, place, span = stored.sparkSession, locator(stored), PARTITION_ROWS
     partitions = sorted(stored.groupBy(place.file, F.floor(place.row / span)).count().collect())
     numbers = {(file, part): number for number, (file, part, _) in enumerate(partitions)}
-    sizes = [size for _, _, size in partitions]
-    matrix = communication_matrix(sizes, shards, np.random.default_rng([seed, 0]))
-    plan = spark.sparkContext.broadcast((numbers, matrix))
-
-    def draw(paths: pa.Array, positions: pa.Array) -> pa.Array:
-        number_of, counts = plan.value
-        paths = paths.dictionary_encode()
-        files, (parts, offsets) = paths.indices.to_numpy(), np.divmod(positions.to_numpy(), span)
-        shard, lot, serial = (np.empty(len(files), kind) for kind in ("i4", "i8", "i8"))
-        for file, part in set(zip(files.tolist(), parts.tolist(), strict=True)):
-            here = (files == file) & (parts == part)
-            number = number_of[paths.dictionary[file].as_py(), part]
-            random = np.random.default_rng([seed, 1 + number])
-            permuted = random.permutation(np.repeat(np.arange(shards), counts[number]))
-            shard[here] = permuted[offsets[here]]
-            lot[here] = random.integers(1 << 63, size=len(permuted))[offsets[here]]
-            serial[here] = number * span + offsets[here]
-        return pa.StructArray.from_arrays([shard, lot, serial], ["shard", "lot", "serial"])
+    plan = spark.sparkContext.broadcast((numbers, bounds_of([size for *_, size in partitions])))
+
+    def draw(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        number_of, bounds = plan.value
+        tickets_of = lru_cache(maxsize=1)(partial(_partition_tickets, bounds, shards, seed))
+        for paths, positions in batches:
+            paths, (parts, offsets) = paths.dictionary_encode(), np.divmod(positions, span)
+            starts = np.flatnonzero(run_starts(paths.indices.to_numpy(), parts))
+            yield pa.concat_arrays(
+                tickets_of(number_of[paths[start].as_py(), parts[start]]).take(own)
+                for start, own in zip(starts, np.split(offsets, starts[1:]), strict=True)
+            )
 
     ship_library(spark)
     return F.arrow_udf(draw, "shard int, lot bigint, serial bigint")(place.file, place.row)
+
+
+def _partition_tickets(bounds: np.ndarray, shards: int, seed: int, partition: int) -> pa.Array:
+    """Permute a partition's row of the matrix, spelled out, over the partition's rows."""
+    random = np.random.default_rng([seed, partition, partition + 1])
+    shard = np.repeat(
+        np.arange(shards, dtype=np.int32), matrix_row(bounds, partition, shards, seed)
+    )
+    lot, serial = random.integers(1 << 63, size=len(shard)), np.arange(*bounds[partition:][:2])
+    return pa.StructArray.from_arrays([random.permutation(shard), lot, serial], _TICKET)

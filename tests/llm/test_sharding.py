@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from isotherm.llm import reports, sharding
-from isotherm.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
+from isotherm.llm.sharding import hypergeometric, matrix_row, shuffle_into_shards
 from tests.llm.support import CLASHING_NAMES, documents, odd_rows, read_rows
 from tests.support import assert_same_rows, rows_of, settings
 
@@ -25,7 +25,7 @@ def test_draws_follow_the_hypergeometric_law():
 
 def test_the_matrix_has_exact_margins_and_draws_work_on_billions_of_rows():
     random, sizes = np.random.default_rng(0), [0, 1, 500, 17, 9000]
-    matrix = communication_matrix(sizes, 4, random)
+    matrix = np.array([matrix_row(np.cumsum([0, *sizes]), n, 4, seed=0) for n in range(5)])
     assert matrix.sum(axis=1).tolist() == sizes
     assert matrix.sum(axis=0).tolist() == [2380, 2380, 2379, 2379]
     draws = [hypergeometric(10**10, 3 * 10**10, 120_000, random) for _ in range(500)]
