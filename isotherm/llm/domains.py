@@ -15,7 +15,7 @@ MAX_EXAMPLES = 1000
 FEATURES = 1024
 
 _FEATURE_OF_PAIR = (scramble(np.arange(1 << 16, dtype=np.uint64)) % FEATURES).astype(np.int16)
-_STEPS = 300
+_STEPS = 30
 
 
 @dataclass(frozen=True)
@@ -75,15 +75,19 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _fit_softmax(
     features: np.ndarray, answers: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Minimize cross-entropy plus the weights' square, by accelerated gradient descent."""
+    """Minimize cross-entropy plus the weights' square.
+
+    The gradient is scaled by a fixed bound on the curvature (Böhning, "Multinomial logistic
+    regression algorithm", 1992), and accelerated, so a few dozen steps suffice.
+    """
     centre = features.mean(axis=0)
     features = features - centre
-    step = 2 / (np.square(features).sum() + 2 * penalty)
+    inverse = np.linalg.inv(features.T @ features / 2 + penalty * np.eye(FEATURES, dtype="f4"))
     weights = earlier = np.zeros((FEATURES, answers.shape[1]), np.float32)
     bias = np.log(answers.mean(axis=0))
     for number in range(_STEPS):
         ahead = weights + number / (number + 3) * (weights - earlier)
         errors = _softmax(features @ ahead + bias) - answers
-        earlier, weights = weights, ahead - step * (features.T @ errors + penalty * ahead)
+        earlier, weights = weights, ahead - inverse @ (features.T @ errors + penalty * ahead)
         bias -= 2 * errors.mean(axis=0)
     return weights.astype(np.float64), bias - centre @ weights
