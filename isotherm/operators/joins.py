@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The most keys that ``prefilter`` broadcasts. Each takes eight bytes, however long its text is.
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup_join(

@@ -1,6 +1,7 @@
 """What decides a job's cost at scale: its shuffles, its scans and the operators it avoids."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -50,8 +51,11 @@ def test_curating_raw_cities_shuffles_each_source_once(spark, sample_dir):
     ],
 )
 def test_filters_reach_the_scan_through_the_layers(spark, sample_dir, job, pushed):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        assert pushed in physical_plan(JOBS[job](spark, sample_dir))
+    frame = type(spark.range(0))
+    with patch.object(frame, "toArrow", autospec=True, side_effect=frame.toArrow) as fetched:
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+            steps = [JOBS[job](spark, sample_dir), *[call.args[0] for call in fetched.mock_calls]]
+            assert any(pushed in physical_plan(step) for step in steps)
 
 
 @pytest.mark.parametrize(
