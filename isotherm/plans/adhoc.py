@@ -29,11 +29,10 @@ def superseded_folders(warehouse: Warehouse) -> list[str]:
 
 def _publish_everything(warehouse: Warehouse) -> None:
     """Make the stored tables known to a session whose catalog may be empty."""
-    layouts = {layout.name: layout for layout in LIVE_TABLES}
     stored = warehouse.table_names()
     for name in stored:
-        if name in layouts:
-            current = warehouse.keyed(layouts[name]).read()
+        if name in LIVE_TABLES:
+            current = warehouse.table(name)
             current.createOrReplaceTempView(warehouse.catalog_name(name).replace(".", "_"))
         else:
             warehouse.publish(name)

@@ -133,7 +133,7 @@ FEED_VOLUME = KeyedLayout(
     period=_period("sent_day"),
 )
 
-LIVE_TABLES = (
+_LAYOUTS = (
     *CORRECTIONS.values(),
     REJECTED_DELIVERIES,
     FEED_READINGS,
@@ -143,3 +143,4 @@ LIVE_TABLES = (
     RECORD_ALERTS,
     FEED_VOLUME,
 )
+LIVE_TABLES = {layout.name: layout for layout in _LAYOUTS}

@@ -13,7 +13,7 @@ from isotherm.operators.rows import conform
 from isotherm.session import run_together
 from isotherm.sources import files
 from isotherm.sources.keyed_table import KeyedLayout, KeyedTable
-from isotherm.sources.live_tables import CORRECTIONS
+from isotherm.sources.live_tables import CORRECTIONS, LIVE_TABLES
 from isotherm.sources.parts import BATCH, VERSION, Part, finished_parts, write_once, write_part
 from isotherm.sources.scratch import scratch_folder
 
@@ -31,9 +31,9 @@ class TableNotFoundError(LookupError):
 class Warehouse:
     """The tables under one root folder, named ``layer.table``.
 
-    A table is either stored whole, each time as a new version, or appended to in numbered
-    batches. Both changes are all-or-nothing. The files are the record; the catalog entry, in a
-    namespace called ``prefix + layer``, points at them for SQL users and views.
+    A table is stored whole, each time as a new version, or appended to in numbered batches, or
+    merged into by key. Every change is all-or-nothing. The files are the record; the catalog entry,
+    in a namespace called ``prefix + layer``, points at them for SQL users and views.
 
     A curated table may also have corrections. They are kept beside it and applied on every read, by
     jobs and through the catalog alike, so they outlast a new build of the table.
@@ -64,6 +64,8 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether a write to the table has ever finished."""
+        if name in LIVE_TABLES:
+            return bool(self.keyed(LIVE_TABLES[name]).parts())
         return bool(self._versions(name) or self._batches(name))
 
     def table_names(self) -> list[str]:
@@ -73,6 +75,8 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
+        if name in LIVE_TABLES and self.exists(name):
+            return self.keyed(LIVE_TABLES[name]).read()
         built, corrections = self.as_built(name), self._corrections(name)
         return corrections.applied_to(built).select(built.columns) if corrections else built
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from isotherm.jobs import JOBS
+from isotherm.sources.live_tables import RECORD_ALERTS
 from isotherm.sources.warehouse import TableExistsError
 from isotherm.streaming.runner import Pace
 from tests.support import (
@@ -63,6 +64,10 @@ def test_order_batches_and_restarts_do_not_matter(spark, awkward_dir, warehouse,
             run()
     list(files)
     assert_matches_sql(run(), awkward_dir, sql_of(name))
+    if name == "stream_record_alerts":
+        parts = warehouse.keyed(RECORD_ALERTS).parts()
+        stored = spark.read.parquet(*[part.path for part in parts], recursiveFileLookup=True)
+        assert_matches_sql(stored, awkward_dir, sql_of(name))
     if name == "stream_load_city_csv":
         loaded, rejected = (warehouse.table(f"{n}.city_stream") for n in ("staging", "rejected"))
         assert_matches_sql(loaded, awkward_dir, sql_of("load_city_csv"))
