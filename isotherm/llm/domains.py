@@ -36,21 +36,22 @@ def fit_domain_classifier(
 ) -> DomainClassifier:
     """Train from ``labels``, which name the ``domain`` of some ``doc_id``.
 
-    The sample has at most ``max_examples`` per domain on average, and only their features, four
+    The sample has at most ``max_examples`` per domain on average, and only their features, two
     kilobytes for a text of any length, are collected. Null domains, null ids and ids without a
     document are passed over. Without any example there are no domains.
     """
     sample = sample_per_label(labels, "domain", max_examples)
 
     def packed_features(texts: pa.Array) -> pa.Array:
-        return binary_array(_features(texts).ravel(), np.arange(len(texts) + 1) * FEATURES)
+        halved = _features(texts).astype(np.float16)
+        return binary_array(halved.ravel(), np.arange(len(texts) + 1) * FEATURES)
 
     packed = by_blocks(packed_features, utf8(), "binary").alias("features")
     examples = with_texts(sample, documents).select(F.col("domain").cast("string"), packed)
     examples = examples.toArrow().sort_by([("domain", "ascending"), ("features", "ascending")])
     if not len(examples):
         return DomainClassifier((), np.zeros((FEATURES, 0)), np.zeros(0))
-    features = flat_bytes(examples["features"].combine_chunks())[0].view(np.float32)
+    features = flat_bytes(examples["features"].combine_chunks())[0].view(np.float16)
     domains = examples["domain"].combine_chunks().dictionary_encode()
     answers = np.eye(len(domains.dictionary), dtype=np.float32)[domains.indices.to_numpy()]
     weights, bias = _fit_softmax(features.reshape(-1, FEATURES), answers, penalty)
@@ -80,7 +81,7 @@ def _fit_softmax(
     The gradient is scaled by a fixed bound on the curvature (Böhning, "Multinomial logistic
     regression algorithm", 1992), and accelerated, so a few dozen steps suffice.
     """
-    centre = features.mean(axis=0)
+    centre = features.mean(axis=0, dtype=np.float32)
     features = features - centre
     inverse = np.linalg.inv(features.T @ features / 2 + penalty * np.eye(FEATURES, dtype="f4"))
     weights = earlier = np.zeros((FEATURES, answers.shape[1]), np.float32)
