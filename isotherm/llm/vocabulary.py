@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from isotherm.llm.arrays import SortedHashes, owners_of
 from isotherm.llm.tasks import count_keys, utf8
 from isotherm.llm.words import Words
+from isotherm.sources.scratch import Stages
 
 # A word's shape says which of these kinds of bytes it has, and whether it is long.
 _KINDS = (
@@ -59,21 +60,22 @@ def count_vocabulary(documents: DataFrame, size: int) -> Vocabulary:
     """
     if not BOUNDARY < size <= np.iinfo(TOKEN_TYPE).max + 1:
         raise ValueError(f"a vocabulary has from {BOUNDARY + 1} to 65536 tokens")
-    words = count_keys(documents.select(utf8()), _keys_of_texts)
-    commonest = words.orderBy(F.desc("count"), "key").limit(size - BOUNDARY - 1)
-    shapes = words.groupBy(F.pmod("key", F.lit(SHAPES)).alias("key")).agg(
-        F.sum("count").alias("count"), F.count("*").alias("spellings")
-    )
-    rows = commonest.withColumn("spellings", F.lit(None)).unionByName(shapes).collect()
-    known = sorted((-count, key) for key, count, spellings in rows if spellings is None)
-
-    counts, spellings = np.zeros((2, BOUNDARY + 1 + len(known)), np.int64)
-    for shape, count, distinct in rows:
-        if distinct is not None:
-            counts[shape], spellings[shape] = count, distinct
-    keys = np.array([key for _, key in known], np.int64)
+    known = size - BOUNDARY - 1
+    with Stages(documents.sparkSession) as stages:
+        words = stages.store(count_keys(documents.select(utf8()), _keys_of_texts))
+        shape, digits = F.pmod("key", F.lit(SHAPES)), F.length(F.bin("count"))
+        classes = words.groupBy(shape, digits).agg(F.sum("count"), F.count("*")).collect()
+        shapes, magnitudes, occurrences, distinct = np.array(classes, np.int64).reshape(-1, 4).T
+        # Only the words whose counts have enough binary digits need to be ranked.
+        enough = max((n for n in magnitudes if distinct[magnitudes >= n].sum() >= known), default=0)
+        ranked = words.where(digits >= int(enough)).orderBy(F.desc("count"), "key")
+        keys, times = np.array(ranked.take(known), np.int64).reshape(-1, 2).T
+
+    counts, spellings = np.zeros((2, BOUNDARY + 1 + len(keys)), np.int64)
+    np.add.at(counts, shapes, occurrences)
+    np.add.at(spellings, shapes, distinct)
     tokens = np.arange(BOUNDARY + 1, len(counts))
-    counts[tokens], spellings[tokens] = [-count for count, _ in known], 1
+    counts[tokens], spellings[tokens] = times, 1
     np.subtract.at(counts, keys % SHAPES, counts[tokens])
     np.subtract.at(spellings, keys % SHAPES, 1)
     return Vocabulary(SortedHashes(keys, tokens.astype(TOKEN_TYPE)), counts, spellings)
