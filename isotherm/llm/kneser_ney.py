@@ -4,6 +4,7 @@ Spark counts the n-grams of all documents, their continuations and their context
 the result in sorted arrays of hashes. An n-gram is packed into one integer, first token highest.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.arrays import SortedHashes, flat_bytes
+from isotherm.llm.arrays import SortedHashes
 from isotherm.llm.tasks import count_keys
-from isotherm.llm.vocabulary import TOKEN_TYPE, with_boundaries
+from isotherm.llm.vocabulary import with_boundaries
 from isotherm.operators.rows import stack
 from isotherm.sources.scratch import Stages
 
@@ -60,9 +61,13 @@ def ngrams(tokens: np.ndarray, bounds: np.ndarray, order: int, vocabulary_size:
 
 
 def fit_kneser_ney(
-    sequences: DataFrame, vocabulary_size: int, order: int = ORDER, max_ngrams: int = MAX_NGRAMS
+    texts: DataFrame,
+    tokenize: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+    vocabulary_size: int,
+    order: int = ORDER,
+    max_ngrams: int = MAX_NGRAMS,
 ) -> KneserNey:
-    """Estimate a model from ``tokens``, a binary column that holds each text's 16-bit tokens.
+    """Estimate a model from one binary column, whose blocks give tokens and their texts' bounds.
 
     Counts, discounts and context totals cover all rows. The model itself stores at most
     ``max_ngrams`` of each order, about 60 bytes apiece, so that it can be broadcast. If there are
@@ -73,11 +78,10 @@ def fit_kneser_ney(
         raise ValueError(f"with this vocabulary the order must lie between 1 and {63 // bits}")
 
     def grams_of(block: pa.Array) -> np.ndarray:
-        data, bounds = flat_bytes(block)
-        return ngrams(data.view(TOKEN_TYPE), bounds // TOKEN_TYPE.itemsize, order, vocabulary_size)
+        return ngrams(*tokenize(block), order, vocabulary_size)
 
-    with Stages(sequences.sparkSession) as stages:
-        tables = {order: stages.store(count_keys(sequences.select("tokens"), grams_of))}
+    with Stages(texts.sparkSession) as stages:
+        tables = {order: stages.store(count_keys(texts, grams_of))}
         for lower in range(order - 1, 0, -1):
             # Below the highest order, an n-gram counts once for each token seen in front of it.
             suffix = F.col("key").bitwiseAND((1 << bits * lower) - 1).alias("key")
@@ -86,16 +90,17 @@ def fit_kneser_ney(
         counts = counts.withColumn("context", F.shiftright("key", bits))
 
         spectra = _count_spectra(counts, order)
-        least = F.lit([_least_kept(spectrum, max_ngrams) for spectrum in spectra])
+        own_order = F.col("order") - 1
+        least = F.lit([_least_kept(spectrum, max_ngrams) for spectrum in spectra])[own_order]
+        taken = F.lit([list(discounts(spectrum)) for spectrum in spectra])[own_order]
+        discounted = F.col("count") - taken[F.least("count", F.lit(3)) - 1]
         totals = counts.groupBy("order", "context").agg(F.sum("count").alias("total"))
         # A context has no more n-grams than there are tokens, so this join has no hot key.
-        kept = counts.where(F.col("count") >= least[F.col("order") - 1])
-        kept = kept.join(totals, ["order", "context"]).drop("context").toArrow()
+        kept = counts.where(F.col("count") >= least).join(totals, ["order", "context"])
+        share = (discounted / F.col("total")).alias("share")
+        kept = kept.select(F.col("order").cast("byte"), "key", share).toArrow()
 
-    levels = [
-        _level(kept.filter(pc.field("order") == n), discounts(spectrum), bits)
-        for n, spectrum in enumerate(spectra, 1)
-    ]
+    levels = [_level(kept.filter(pc.field("order") == n + 1), bits) for n in range(order)]
     return KneserNey(vocabulary_size, *map(list, zip(*levels, strict=True)))
 
 
@@ -132,12 +137,9 @@ def _least_kept(spectrum: dict[int, int], max_ngrams: int) -> int:
     return least
 
 
-def _level(
-    kept: pa.Table, taken: tuple[float, ...], bits: int
-) -> tuple[SortedHashes, SortedHashes]:
+def _level(kept: pa.Table, bits: int) -> tuple[SortedHashes, SortedHashes]:
     kept = kept.sort_by("key")
-    grams, counts, totals = (kept[name].to_numpy() for name in ("key", "count", "total"))
-    shares = (counts - np.take(taken, np.minimum(counts, 3) - 1)) / totals
+    grams, shares = kept["key"].to_numpy(), kept["share"].to_numpy()
     contexts, context_of = np.unique_inverse(grams >> bits)
     backoffs = 1.0 - np.bincount(context_of, shares)
     return SortedHashes(grams, shares), SortedHashes(contexts, backoffs)

@@ -77,8 +77,7 @@ def fit_masked_model(documents: DataFrame, training: Training = Training()) -> M
     mask_rate = max(training.mask_rate, training.min_examples / max(vocabulary.counts.sum(), 1))
 
     def tokens_of(texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        return binary_array(vocabulary.tokens(words), words.bounds)
+        return binary_array(*vocabulary.tokenize(texts))
 
     with Stages(spark) as stages:
         sequences = documents.select(by_blocks(tokens_of, utf8(), "binary").alias("tokens"))

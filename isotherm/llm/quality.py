@@ -11,13 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.llm import kneser_ney
-from isotherm.llm.arrays import GOLDEN, binary_array, flat_bytes, owners_of, reduce_between
+from isotherm.llm.arrays import GOLDEN, owners_of, reduce_between
 from isotherm.llm.joins import salted_lookup
+from isotherm.llm.kneser_ney import MAX_NGRAMS, ORDER, KneserNey, fit_kneser_ney
 from isotherm.llm.tasks import by_blocks, utf8
-from isotherm.llm.vocabulary import TOKEN_TYPE, Vocabulary, count_vocabulary
+from isotherm.llm.vocabulary import Vocabulary, count_vocabulary
 from isotherm.llm.words import Words
-from isotherm.sources.scratch import Stages, materialize
+from isotherm.sources.scratch import materialize
 
 VOCABULARY_SIZE = 2048
 
@@ -54,8 +54,8 @@ def judge_quality(
     documents: DataFrame,
     rules: QualityRules = QualityRules(),
     vocabulary_size: int = VOCABULARY_SIZE,
-    order: int = kneser_ney.ORDER,
-    max_ngrams: int = kneser_ney.MAX_NGRAMS,
+    order: int = ORDER,
+    max_ngrams: int = MAX_NGRAMS,
 ) -> DataFrame:
     """Count a Kneser-Ney model on all documents, and judge each by it and by the base rules.
 
@@ -75,16 +75,14 @@ def judge_quality(
     A text that the corpus repeats many times is easy to predict, and may fall below its band like
     other boilerplate. Remove copies first to keep one of them.
     """
-    spark = documents.sparkSession
     vocabulary = count_vocabulary(documents, vocabulary_size)
-    with Stages(spark) as stages:
-        measured = documents.select("doc_id", "lang", _measure(documents, vocabulary).alias("text"))
-        measured = stages.store(measured.select("doc_id", "lang", "text.*"))
-        model = kneser_ney.fit_kneser_ney(measured, len(vocabulary), order, max_ngrams)
-        too_short = F.col("n_words") < rules.min_words
-        repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-        scores = {"base_failed": too_short | repeats, "surprise": _log_perplexity(measured, model)}
-        scored = materialize(measured.withColumns(scores).drop("tokens"))
+    texts = documents.select(utf8())
+    model = fit_kneser_ney(texts, vocabulary.tokenize, len(vocabulary), order, max_ngrams)
+    measured = documents.select("doc_id", "lang", _measure(texts, vocabulary, model).alias("text"))
+    too_short = F.col("n_words") < rules.min_words
+    repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    scored = materialize(measured.select("doc_id", "lang", "text.*"))
+    scored = scored.withColumn("base_failed", too_short | repeats)
 
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     noise = F.sqrt(F.greatest(F.lit(1), rules.steady_words / (F.col("n_words") + 1)))
@@ -137,30 +135,19 @@ def _quartiles(bins: DataFrame) -> DataFrame:
     )
 
 
-def _log_perplexity(sequences: DataFrame, model: kneser_ney.KneserNey) -> Column:
-    shared = sequences.sparkSession.sparkContext.broadcast(model)
+def _measure(texts: DataFrame, vocabulary: Vocabulary, model: KneserNey) -> Column:
+    """A struct of each text's ``STATISTICS`` and its log perplexity, the ``surprise``."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
-    def of_block(packed: pa.Array) -> pa.Array:
-        data, bounds = flat_bytes(packed)
-        tokens, bounds = data.view(TOKEN_TYPE), bounds // TOKEN_TYPE.itemsize
-        return pa.array(shared.value.log_perplexities(tokens, bounds))
-
-    return by_blocks(of_block, F.col("tokens"), "double", block_bytes=1 << 17)
-
-
-def _measure(documents: DataFrame, vocabulary: Vocabulary) -> Column:
-    """A struct of each text's ``STATISTICS`` and its packed ``tokens``."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def of_block(texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        counts = np.array([_character_counts(text) for text in texts.to_pylist()], np.int64)
-        tokens = binary_array(shared.value.tokens(words), words.bounds)
-        columns = [words.counts(), *counts.T, _repeated_words(words), tokens]
-        return pa.StructArray.from_arrays(columns, [*STATISTICS, "tokens"])
+    def of_block(block: pa.Array) -> pa.Array:
+        words = Words(block)
+        counts = np.array([_character_counts(text) for text in block.to_pylist()], np.int64)
+        surprise = shared.value.log_perplexities(vocabulary.tokens(words), words.bounds)
+        columns = [words.counts(), *counts.T, _repeated_words(words), surprise]
+        return pa.StructArray.from_arrays(columns, [*STATISTICS, "surprise"])
 
     fields = "".join(f"{name} bigint, " for name in STATISTICS)
-    return by_blocks(of_block, utf8(), f"{fields}tokens binary")
+    return by_blocks(of_block, utf8(), f"{fields}surprise double")
 
 
 def _character_counts(text: bytes) -> tuple[int, int, int]:

@@ -52,6 +52,11 @@ class Vocabulary:
         keys = _keys(words)
         return self.ids.get(keys, (keys % SHAPES).astype(TOKEN_TYPE))
 
+    def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of a block of texts, and the bounds of each text's tokens among them."""
+        words = Words(texts)
+        return self.tokens(words), words.bounds
+
 
 def count_vocabulary(documents: DataFrame, size: int) -> Vocabulary:
     """Count every word of every text, and give the commonest a token each, up to ``size`` tokens.

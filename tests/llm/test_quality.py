@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from isotherm.llm import reports
+from isotherm.llm.arrays import flat_bytes
 from isotherm.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, fit_kneser_ney
 from isotherm.llm.quality import STATISTICS, judge_quality
 from isotherm.llm.vocabulary import BOUNDARY, count_vocabulary
@@ -53,10 +54,9 @@ def sequences() -> list[list[int]]:
 
 
 def fitted(spark, sequences, **options):
-    rows = [(np.array(sequence, np.uint16).tobytes(),) for sequence in sequences]
-    return fit_kneser_ney(
-        spark.createDataFrame(rows, "tokens binary").coalesce(3), TOKENS, **options
-    )
+    """A model of texts whose bytes are their tokens."""
+    texts = spark.createDataFrame([(bytes(sequence),) for sequence in sequences], "text binary")
+    return fit_kneser_ney(texts.coalesce(3), flat_bytes, TOKENS, **options)
 
 
 def test_discounts_follow_from_the_counts_of_counts():
