@@ -23,9 +23,8 @@ def infill_city_months(spark: SparkSession, data_dir: str) -> DataFrame:
     Missing months have a null ``temperature``, and the known ones show how good the estimates are.
     """
     years = pack_years(open_dataset(spark, data_dir).table("staging.city"))
-    months = materialize(_with_normals(_every_month(years)))
     anomaly = clamp(F.col("temperature") - F.col("normal"), _LARGEST_ANOMALY).cast(_EXACT)
-    months = months.withColumn("anomaly", anomaly)
+    months = materialize(_with_normals(_every_month(years)).withColumn("anomaly", anomaly))
     countries = months.groupBy(*COUNTRY_KEY).agg(
         F.sum("anomaly").cast("decimal(37, 12)").alias("total"), F.count("anomaly").alias("cities")
     )
@@ -59,12 +58,12 @@ def _every_month(years: DataFrame) -> DataFrame:
 def _with_normals(months: DataFrame) -> DataFrame:
     """The earlier and the later years are summed apart, so a month's own value never enters."""
     season = Window.partitionBy(*CITY_SEASON)
-
-    def before(order: Column) -> Column:
-        earlier = season.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("temperature").over(earlier), F.lit(0.0))
-
-    others = F.count("temperature").over(season) - F.isnotnull("temperature").cast("int")
-    normal = F.try_divide(before(F.asc("yr")) + before(F.desc("yr")), others).alias("normal")
+    sides = [
+        season.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("yr"), F.desc("yr"))
+    ]
+    total = sum(F.zeroifnull(F.sum("temperature").over(side)) for side in sides)
+    others = sum(F.count("temperature").over(side) for side in sides)
+    normal = F.try_divide(total, others).alias("normal")
     dt = F.make_date("yr", "month", F.lit(1)).alias("dt")
     return months.select(*CITY_SERIES, dt, "temperature", normal)
