@@ -1,52 +1,57 @@
 """An interpolated, modified Kneser-Ney model of word n-grams (Chen and Goodman, 1998).
 
-Spark counts the n-grams of all documents, their continuations and their contexts. The model keeps
-the result in sorted arrays of hashes. An n-gram is packed into one integer, first token highest.
+These are the formulas, over sorted arrays of hashes. An n-gram is packed into one integer, first
+token highest. ``ngram_model`` counts a corpus and spreads its model over many such arrays.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import SortedHashes
-from isotherm.llm.tasks import count_keys
 from isotherm.llm.vocabulary import with_boundaries
-from isotherm.operators.rows import stack
-from isotherm.sources.scratch import Stages
-
-ORDER = 3
-MAX_NGRAMS = 1_000_000
 
 # The discounts of counts 1, 2 and more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Surprise is counted in whole steps, so that its sum is the same in whatever order it is taken.
+STEPS_PER_NAT = 1 << 24
+
+
+class Level:
+    """The discounted shares of one order's n-grams, and the back-off weights of their contexts.
+
+    It must be given either all n-grams of a context or none.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, taken: Sequence[float], bits: int):
+        contexts, context_of = np.unique_inverse(grams >> bits)
+        freed = np.array(taken)[np.minimum(counts, 3) - 1]
+        totals = np.bincount(context_of, counts)
+        self.shares = SortedHashes(grams, (counts - freed) / totals[context_of])
+        self.backoffs = SortedHashes(contexts, np.bincount(context_of, freed) / totals)
+
 
 @dataclass(frozen=True)
 class KneserNey:
-    """For each order from 1, the n-grams' discounted shares and the contexts' back-off weights."""
+    """A level for each order from 1."""
 
     vocabulary_size: int
-    shares: list[SortedHashes]
-    backoffs: list[SortedHashes]
+    levels: list[Level]
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each full n-gram's last token, given those before it."""
-        bits, chances = _token_bits(self.vocabulary_size), 1 / self.vocabulary_size
-        for order, (shares, backoffs) in enumerate(zip(self.shares, self.backoffs, strict=True), 1):
+        bits, chances = token_bits(self.vocabulary_size), 1 / self.vocabulary_size
+        for order, level in enumerate(self.levels, 1):
             suffixes = grams & (1 << bits * order) - 1
-            chances = shares.get(suffixes, 0.0) + backoffs.get(suffixes >> bits, 1.0) * chances
+            weights = level.backoffs.get(suffixes >> bits, 1.0)
+            chances = level.shares.get(suffixes, 0.0) + weights * chances
         return chances
 
-    def log_perplexities(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each text's mean surprise in nats, over its tokens and its end."""
-        grams = ngrams(tokens, bounds, len(self.shares), self.vocabulary_size)
-        starts = bounds[:-1] + np.arange(len(bounds) - 1)
-        return -np.add.reduceat(np.log(self.probabilities(grams)), starts) / (np.diff(bounds) + 1)
+    def surprises(self, grams: np.ndarray) -> np.ndarray:
+        """The negative logarithms of the ``probabilities``, in steps."""
+        return np.rint(-np.log(self.probabilities(grams)) * STEPS_PER_NAT).astype(np.int64)
 
 
 def ngrams(tokens: np.ndarray, bounds: np.ndarray, order: int, vocabulary_size: int) -> np.ndarray:
@@ -56,54 +61,10 @@ def ngrams(tokens: np.ndarray, bounds: np.ndarray, order: int, vocabulary_size:
     predicted[places] = predicted[bounds[1:] + order * np.arange(1, len(bounds))] = True
     grams = padded.copy()
     for back in range(1, order):
-        grams[back:] |= padded[:-back] << back * _token_bits(vocabulary_size)
+        grams[back:] |= padded[:-back] << back * token_bits(vocabulary_size)
     return grams[predicted]
 
 
-def fit_kneser_ney(
-    texts: DataFrame,
-    tokenize: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
-    vocabulary_size: int,
-    order: int = ORDER,
-    max_ngrams: int = MAX_NGRAMS,
-) -> KneserNey:
-    """Estimate a model from one binary column, whose blocks give tokens and their texts' bounds.
-
-    Counts, discounts and context totals cover all rows. The model itself stores at most
-    ``max_ngrams`` of each order, about 60 bytes apiece, so that it can be broadcast. If there are
-    more, the rarest hand their share to the back-off, and the probabilities still add up to one.
-    """
-    bits = _token_bits(vocabulary_size)
-    if not 1 <= order <= 63 // bits:
-        raise ValueError(f"with this vocabulary the order must lie between 1 and {63 // bits}")
-
-    def grams_of(block: pa.Array) -> np.ndarray:
-        return ngrams(*tokenize(block), order, vocabulary_size)
-
-    with Stages(texts.sparkSession) as stages:
-        tables = {order: stages.store(count_keys(texts, grams_of))}
-        for lower in range(order - 1, 0, -1):
-            # Below the highest order, an n-gram counts once for each token seen in front of it.
-            suffix = F.col("key").bitwiseAND((1 << bits * lower) - 1).alias("key")
-            tables[lower] = stages.store(tables[lower + 1].groupBy(suffix).count())
-        counts = stack(table.withColumn("order", F.lit(n)) for n, table in tables.items())
-        counts = counts.withColumn("context", F.shiftright("key", bits))
-
-        spectra = _count_spectra(counts, order)
-        own_order = F.col("order") - 1
-        least = F.lit([_least_kept(spectrum, max_ngrams) for spectrum in spectra])[own_order]
-        taken = F.lit([list(discounts(spectrum)) for spectrum in spectra])[own_order]
-        discounted = F.col("count") - taken[F.least("count", F.lit(3)) - 1]
-        totals = counts.groupBy("order", "context").agg(F.sum("count").alias("total"))
-        # A context has no more n-grams than there are tokens, so this join has no hot key.
-        kept = counts.where(F.col("count") >= least).join(totals, ["order", "context"])
-        share = (discounted / F.col("total")).alias("share")
-        kept = kept.select(F.col("order").cast("byte"), "key", share).toArrow()
-
-    levels = [_level(kept.filter(pc.field("order") == n + 1), bits) for n in range(order)]
-    return KneserNey(vocabulary_size, *map(list, zip(*levels, strict=True)))
-
-
 def discounts(spectrum: dict[int, int]) -> tuple[float, ...]:
     """What is taken from counts of 1, 2 and more, given how many n-grams have each small count."""
     seen = [spectrum.get(count, 0) for count in range(5)]
@@ -114,32 +75,6 @@ def discounts(spectrum: dict[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _token_bits(vocabulary_size: int) -> int:
+def token_bits(vocabulary_size: int) -> int:
+    """How many bits a token takes in a packed n-gram."""
     return (vocabulary_size - 1).bit_length()
-
-
-def _count_spectra(counts: DataFrame, order: int) -> list[dict[int, int]]:
-    """For each order, how many n-grams have each count, rounded down to four significant bits."""
-    spare = "greatest(length(bin(count)) - 4, 0)"
-    level = F.expr(f"if(count < 16, count, shiftleft(shiftright(count, {spare}), {spare}))")
-    spectra = [{} for _ in range(order)]
-    for n, count, grams in counts.groupBy("order", level.alias("level")).count().collect():
-        spectra[n - 1][count] = grams
-    return spectra
-
-
-def _least_kept(spectrum: dict[int, int], max_ngrams: int) -> int:
-    least, room = 2 * max(spectrum, default=0), max_ngrams
-    for count in sorted(spectrum, reverse=True):
-        room -= spectrum[count]
-        if room >= 0:
-            least = count
-    return least
-
-
-def _level(kept: pa.Table, bits: int) -> tuple[SortedHashes, SortedHashes]:
-    kept = kept.sort_by("key")
-    grams, shares = kept["key"].to_numpy(), kept["share"].to_numpy()
-    contexts, context_of = np.unique_inverse(grams >> bits)
-    backoffs = 1.0 - np.bincount(context_of, shares)
-    return SortedHashes(grams, shares), SortedHashes(contexts, backoffs)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import GOLDEN, owners_of, reduce_between
 from isotherm.llm.joins import salted_lookup
-from isotherm.llm.kneser_ney import MAX_NGRAMS, ORDER, KneserNey, fit_kneser_ney
+from isotherm.llm.ngram_model import ESTIMATE, ORDER, CommonNgrams, Layout, fit_ngram_model
 from isotherm.llm.tasks import by_blocks, utf8
 from isotherm.llm.vocabulary import Vocabulary, count_vocabulary
 from isotherm.llm.words import Words
@@ -55,7 +55,7 @@ def judge_quality(
     rules: QualityRules = QualityRules(),
     vocabulary_size: int = VOCABULARY_SIZE,
     order: int = ORDER,
-    max_ngrams: int = MAX_NGRAMS,
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Count a Kneser-Ney model on all documents, and judge each by it and by the base rules.
 
@@ -77,11 +77,11 @@ def judge_quality(
     """
     vocabulary = count_vocabulary(documents, vocabulary_size)
     texts = documents.select(utf8())
-    model = fit_kneser_ney(texts, vocabulary.tokenize, len(vocabulary), order, max_ngrams)
-    measured = documents.select("doc_id", "lang", _measure(texts, vocabulary, model).alias("text"))
+    model = fit_ngram_model(texts, vocabulary.tokenize, len(vocabulary), order, layout)
+    measured = documents.select("doc_id", "lang", _measure(vocabulary, model.common).alias("text"))
     too_short = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    scored = materialize(measured.select("doc_id", "lang", "text.*"))
+    scored = model.settle(measured.select("doc_id", "lang", "text.*"))
     scored = scored.withColumn("base_failed", too_short | repeats)
 
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
@@ -135,19 +135,18 @@ def _quartiles(bins: DataFrame) -> DataFrame:
     )
 
 
-def _measure(texts: DataFrame, vocabulary: Vocabulary, model: KneserNey) -> Column:
-    """A struct of each text's ``STATISTICS`` and its log perplexity, the ``surprise``."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+def _measure(vocabulary: Vocabulary, common: CommonNgrams) -> Column:
+    """A struct of each text's ``STATISTICS`` and the ``estimate`` of its surprise."""
 
     def of_block(block: pa.Array) -> pa.Array:
         words = Words(block)
         counts = np.array([_character_counts(text) for text in block.to_pylist()], np.int64)
-        surprise = shared.value.log_perplexities(vocabulary.tokens(words), words.bounds)
-        columns = [words.counts(), *counts.T, _repeated_words(words), surprise]
-        return pa.StructArray.from_arrays(columns, [*STATISTICS, "surprise"])
+        estimate = common.estimate(vocabulary.tokens(words), words.bounds)
+        columns = [words.counts(), *counts.T, _repeated_words(words), estimate]
+        return pa.StructArray.from_arrays(columns, [*STATISTICS, "estimate"])
 
     fields = "".join(f"{name} bigint, " for name in STATISTICS)
-    return by_blocks(of_block, utf8(), f"{fields}surprise double")
+    return by_blocks(of_block, utf8(), f"{fields}estimate {ESTIMATE}")
 
 
 def _character_counts(text: bytes) -> tuple[int, int, int]:

@@ -5,10 +5,12 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from isotherm.llm import reports
+from isotherm.llm import parcels, reports
 from isotherm.llm.arrays import flat_bytes
-from isotherm.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, fit_kneser_ney
+from isotherm.llm.kneser_ney import FALLBACK_DISCOUNTS, STEPS_PER_NAT, discounts
+from isotherm.llm.ngram_model import ESTIMATE, Layout, fit_ngram_model
 from isotherm.llm.quality import STATISTICS, judge_quality
+from isotherm.llm.tasks import by_blocks
 from isotherm.llm.vocabulary import BOUNDARY, count_vocabulary
 from isotherm.llm.words import Words
 from tests.llm.support import binary, chained_prose, documents, odd_rows, read_rows, words_of
@@ -56,7 +58,15 @@ def sequences() -> list[list[int]]:
 def fitted(spark, sequences, **options):
     """A model of texts whose bytes are their tokens."""
     texts = spark.createDataFrame([(bytes(sequence),) for sequence in sequences], "text binary")
-    return fit_kneser_ney(texts.coalesce(3), flat_bytes, TOKENS, **options)
+    return fit_ngram_model(texts.coalesce(3), flat_bytes, TOKENS, **options)
+
+
+def surprises(spark, model, sequences) -> list[float]:
+    texts = spark.createDataFrame(list(enumerate(map(bytes, sequences))), "n int, text binary")
+    common = model.common
+    estimate = by_blocks(lambda block: common.estimate(*flat_bytes(block)), texts.text, ESTIMATE)
+    scored = model.settle(texts.coalesce(3).select("n", estimate.alias("estimate")))
+    return [surprise for _, surprise in sorted(rows_of(scored))]
 
 
 def test_discounts_follow_from_the_counts_of_counts():
@@ -70,16 +80,26 @@ def test_perplexities_follow_the_textbook_formula(spark, sequences):
     expected = [
         -mean(np.log([textbook_probability(g, counts) for g in trigrams(t)])) for t in texts
     ]
-    tokens, bounds = np.array(sum(texts, [])), np.array([0, 20, 20, 26])
-    assert fitted(spark, sequences).log_perplexities(tokens, bounds) == pytest.approx(expected)
+    assert surprises(spark, fitted(spark, sequences), texts) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("order, layout", [(3, Layout(50, 40, 100)), (4, Layout(0, 1, 50))])
+def test_no_score_depends_on_how_the_model_is_spread(spark, sequences, order, layout):
+    spread = fitted(spark, sequences, order=order, layout=layout)
+    copies = np.diff(spread.sharding.copies)
+    assert len(copies) > 3 and copies.max() > 1
+    whole = fitted(spark, sequences, order=order)
+    assert surprises(spark, spread, sequences) == surprises(spark, whole, sequences)
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(spark, sequences):
-    model = fitted(spark, sequences, max_ngrams=50)
-    assert all(0 < len(table) <= 50 for table in model.shares)
+def test_the_broadcast_keeps_its_bound_and_the_model_sums_to_one(spark, sequences):
+    model = fitted(spark, sequences, layout=Layout(broadcast_ngrams=50))
+    assert 0 < len(model.common.surprises.value) <= 50
+    shard, tokens = model.shards.toArrow(), np.arange(TOKENS)
     for first, second in [(0, 0), (1, 0), (BOUNDARY, BOUNDARY), (99, 1), (0, 99)]:
-        grams = (first * TOKENS + second) * TOKENS + np.arange(TOKENS)
-        assert model.probabilities(grams).sum() == pytest.approx(1)
+        asked = parcels.pack((first * TOKENS + second) * TOKENS + tokens, tokens)
+        steps = model.sharding.answer(shard, parcels.post(0, {0: asked}))["steps"].to_numpy()
+        assert np.exp(-steps / STEPS_PER_NAT).sum() == pytest.approx(1)
 
 
 def test_rare_words_are_counted_under_their_shape(spark):
