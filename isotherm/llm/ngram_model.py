@@ -74,32 +74,32 @@ class Sharding:
         """Turn rows of ``key``, ``order`` and ``count`` into parcels for their shards."""
         for rows in _gathered(batches):
             grams, orders, counts = (rows[name].to_numpy() for name in ("key", "order", "count"))
-            yield from _post(self.shards(grams), grams, orders.astype(np.int64), counts)
+            yield from _post(0, self.shards(grams), grams, orders.astype(np.int64), counts)
 
     def pack_lookups(self, batches: Batches) -> Batches:
         """Turn each ``row``'s ``rare`` n-grams into parcels for some copy of their shards."""
         for texts in _gathered(batches):
             rare, rows = texts["rare"].combine_chunks(), texts["row"].to_numpy()
-            grams, turn = rare.flatten().to_numpy(), int(scramble(rows.view(np.uint64))[0] >> 1)
-            chosen = self.copies[:-1] + turn % np.diff(self.copies)
-            yield from _post(chosen[self.shards(grams)], grams, rows.repeat(rare.value_lengths()))
+            # Senders that happen to get the same number merely have their answers summed together.
+            sender = int(scramble(rows[:1].view(np.uint64))[0] >> 33)
+            grams, rows = rare.flatten().to_numpy(), rows.repeat(rare.value_lengths())
+            chosen = self.copies[:-1] + sender % np.diff(self.copies)
+            yield from _post(sender, chosen[self.shards(grams)], grams, rows)
 
     def common(self, shard: pa.Table, least: int) -> pa.Table:
-        """The ``key`` and the ``steps`` of surprise of a shard's n-grams with at least this count."""
+        """The ``key`` and the ``steps`` of surprise of a shard's n-grams from this count on."""
         grams, orders, counts = columns = _unpacked(shard)
         grams = grams[(orders == self.order) & (counts >= least)]
         return pa.table({"key": grams, "steps": self._model(*columns).surprises(grams)})
 
     def answer(self, shard: pa.Table, lookups: pa.Table) -> pa.Table:
-        """The ``steps`` of surprise that a shard adds to each ``row`` that asks it."""
-        model, answers = self._model(*_unpacked(shard)), [np.empty((2, 0), np.int64)]
-        for content in lookups["content"]:
+        """A parcel back to each sender, with the surprise that this shard adds to its rows."""
+        model, answers = self._model(*_unpacked(shard)), [parcels.post(0, {})]
+        for sender, content in zip(lookups["sender"].to_pylist(), lookups["content"], strict=True):
             grams, rows = parcels.unpack(content.as_py(), 2)
-            rows, row_of = np.unique_inverse(rows)
-            steps = np.zeros(len(rows), np.int64)
-            np.add.at(steps, row_of, model.surprises(grams))
-            answers.append([rows, steps])
-        return pa.table(list(np.hstack(answers)), ["row", "steps"])
+            sums = parcels.pack(*_sum_by_row(rows, model.surprises(grams)))
+            answers.append(parcels.post(0, {sender: sums}))
+        return pa.concat_tables(answers)
 
     def _model(self, grams: np.ndarray, orders: np.ndarray, counts: np.ndarray) -> KneserNey:
         bits, levels = token_bits(self.vocabulary_size), [self.unigrams]
@@ -147,9 +147,9 @@ class NgramModel:
             shards = _by_recipient(self.shards.withColumn("recipient", copies))
             answer = self.sharding.answer
             answers = shards.cogroup(_by_recipient(lookups)).applyInArrow(
-                lambda shard, lookups: answer(shard, lookups), "row bigint, steps bigint"
+                lambda shard, lookups: answer(shard, lookups), parcels.PARCELS
             )
-            answers = answers.groupBy("row").agg(F.sum("steps").alias("steps"))
+            answers = _by_recipient(answers).applyInArrow(_add_up, "row bigint, steps bigint")
             steps = F.col("estimate.steps") + F.coalesce("steps", F.lit(0))
             surprise = (steps / F.col("estimate.length") / STEPS_PER_NAT).alias("surprise")
             return materialize(texts.join(answers, "row", "left").select("own.*", surprise))
@@ -245,7 +245,7 @@ def _gathered(batches: Batches) -> Iterator[pa.Table]:
 
 
 def _post(
-    recipients: np.ndarray, grams: np.ndarray, *others: np.ndarray
+    sender: int, recipients: np.ndarray, grams: np.ndarray, *others: np.ndarray
 ) -> Iterable[pa.RecordBatch]:
     """A parcel for each recipient, with its n-grams in ascending order and what goes with them."""
     order = np.lexsort((grams, recipients))
@@ -253,7 +253,20 @@ def _post(
         recipient: parcels.pack(*(column[order[part]] for column in (grams, *others)))
         for recipient, part in parcels.runs(recipients[order])
     }
-    return parcels.post(0, contents).to_batches()
+    return parcels.post(sender, contents).to_batches()
+
+
+def _add_up(answers: pa.Table) -> pa.Table:
+    """Each ``row``'s ``steps`` of surprise from all shards."""
+    parts = [parcels.unpack(content.as_py(), 2) for content in answers["content"]]
+    return pa.table(list(_sum_by_row(*np.hstack(parts))), ["row", "steps"])
+
+
+def _sum_by_row(rows: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    rows, row_of = np.unique_inverse(rows)
+    sums = np.zeros(len(rows), np.int64)
+    np.add.at(sums, row_of, steps)
+    return rows, sums
 
 
 def _unpacked(shard: pa.Table) -> np.ndarray:

@@ -98,7 +98,8 @@ def test_the_broadcast_keeps_its_bound_and_the_model_sums_to_one(spark, sequence
     shard, tokens = model.shards.toArrow(), np.arange(TOKENS)
     for first, second in [(0, 0), (1, 0), (BOUNDARY, BOUNDARY), (99, 1), (0, 99)]:
         asked = parcels.pack((first * TOKENS + second) * TOKENS + tokens, tokens)
-        steps = model.sharding.answer(shard, parcels.post(0, {0: asked}))["steps"].to_numpy()
+        answer = model.sharding.answer(shard, parcels.post(0, {0: asked}))
+        _, steps = parcels.unpack(parcels.receive(answer)[0], 2)
         assert np.exp(-steps / STEPS_PER_NAT).sum() == pytest.approx(1)
 
 
