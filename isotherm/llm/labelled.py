@@ -10,9 +10,9 @@ from isotherm.sources.scratch import materialize
 def sample_per_label(labels: DataFrame, label: str, size: int) -> DataFrame:
     """About ``size`` rows of each label but null, or all of a rarer one, picked by hashed id.
 
-    There are never more than ``size`` times the number of labels.
+    Repeated rows count once. There are never more than ``size`` times the number of labels.
     """
-    labelled = labels.select("doc_id", label).dropna()
+    labelled = labels.select("doc_id", label).dropna().distinct()
     counts = materialize(labelled.groupBy(label).count())
     place = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
     picked = labelled.join(broadcast_if_few(counts), label).where(place <= size)
@@ -20,7 +20,11 @@ def sample_per_label(labels: DataFrame, label: str, size: int) -> DataFrame:
 
 
 def with_texts(sample: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add each sampled ``doc_id``'s ``text``, and store the rows spread over all cores."""
+    """Add each sampled ``doc_id``'s ``text``, and store the rows spread over all cores.
+
+    Of documents that share an id, the text that sorts last is taken, so the sample cannot grow.
+    """
     texts = documents.select("doc_id", "text").join(broadcast_if_few(materialize(sample)), "doc_id")
+    texts = texts.groupBy(*sample.columns).agg(F.max("text").alias("text"))
     cores = sample.sparkSession.sparkContext.defaultParallelism
     return materialize(texts.repartition(cores, "doc_id"))
