@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from isotherm.llm import parcels
 from isotherm.llm.arrays import binary_array, blocks, bounds_of, owners_of, run_starts
 from isotherm.llm.count_min import CountMin
+from isotherm.llm.locators import as_stored, locator
 from isotherm.llm.parcels import PARCELS, post, receive
 from isotherm.llm.tasks import utf8
 from isotherm.llm.words import Words
@@ -65,9 +66,8 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
-    size = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1
+    spark, documents = documents.sparkSession, as_stored(documents)
+    size = documents.agg(F.sum(F.length(utf8()) + 1)).first()[0] or 1
     tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     bundles = max(ceil(size / bundle_bytes), min(tasks, ceil(32 * size / bundle_bytes)))
     passes = _Passes(window_words, CountMin(bundles, ceil(counters_per_byte * size / bundles)))
@@ -79,8 +79,7 @@ def remove_repeated_passages(
         return by_recipient(inbox.applyInArrow(lambda key, mail: step(key, mail), PARCELS))
 
     ship_library(spark)
-    bundle = F.pmod(F.xxhash64("doc_id", "text"), F.lit(bundles)).cast("int")
-    dealt = by_recipient(texts.withColumn("recipient", bundle))
+    dealt = by_recipient(deal_into_bundles(documents, bundles))
     estimates = answers(passes.merge, answers(passes.sketch, dealt))
     claims = dealt.cogroup(estimates).applyInArrow(
         lambda key, own, mail: passes.claim(key, own, mail), PARCELS
@@ -89,6 +88,15 @@ def remove_repeated_passages(
     return dealt.cogroup(losses).applyInArrow(lambda own, mail: passes.cut(own, mail), _RESULT)
 
 
+def deal_into_bundles(stored: DataFrame, bundles: int) -> DataFrame:
+    """Each row's ``doc_id``, its ``text`` as bytes, and its bundle as the ``recipient``.
+
+    A row's place in its file decides, so even rows that are equal in every column are spread out.
+    """
+    bundle = F.pmod(F.xxhash64(locator(stored)), F.lit(bundles)).cast("int").alias("recipient")
+    return stored.select(F.col("doc_id").cast("bigint"), utf8().alias("text"), bundle)
+
+
 @dataclass(frozen=True)
 class _Passes:
     """The steps that run in tasks. In its bundle, a window is known by its first word's number."""

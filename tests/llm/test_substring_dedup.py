@@ -3,9 +3,10 @@ import pytest
 
 from isotherm.llm import reports, reports_sql
 from isotherm.llm.count_min import CountMin
-from isotherm.llm.substring_dedup import remove_repeated_passages
+from isotherm.llm.locators import as_stored
+from isotherm.llm.substring_dedup import deal_into_bundles, remove_repeated_passages
 from tests.llm.support import corpus_sql, documents, odd_rows, prose, words_of
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def plainly_cut(rows, width: int) -> list[tuple]:
@@ -76,6 +77,15 @@ def test_odd_tables(spark, rows):
     assert_same_rows(result.drop("removed_spans"), plainly_cut(rows, 50))
 
 
+def test_equal_rows_are_spread_over_the_bundles_and_fare_alike(spark):
+    rows = [(5, prose(1, 8))] * 300 + [(None, prose(1, 8))] * 300 + [(6, prose(1, 9))] * 200
+    table = as_stored(documents(spark, rows))
+    sizes = rows_of(deal_into_bundles(table, 8).groupBy("recipient").count())
+    assert max(size for _, size in sizes) < 170
+    result = remove_repeated_passages(table, 6, bundle_bytes=5000)
+    assert_same_rows(result.drop("removed_spans"), plainly_cut(rows, 6))
+
+
 def test_the_report_matches_its_sql_and_shuffles_the_texts_once(spark, sample_dir):
     report = reports.substring_dedup(spark, sample_dir)
     assert_same_rows(report, corpus_sql(sample_dir, reports_sql.SUBSTRING_DEDUP))
