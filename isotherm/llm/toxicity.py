@@ -3,12 +3,14 @@
 A text is as toxic as its worst span, so an insult is never diluted by the length of its document.
 Spans are judged by a string-kernel support vector machine. It learns from labelled sentences, each
 of which is represented by its worst span (Andrews et al., "Support vector machines for
-multiple-instance learning", 2002).
+multiple-instance learning", 2002). A text's only offending span is overlooked if the labelled
+documents show that clean texts use such a word too.
 """
 
 import string
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import owners_of, reduce_between
 from isotherm.llm.labelled import sample_per_label, with_texts
+from isotherm.llm.precedents import Precedents, count_precedents
 from isotherm.llm.sentence_labels import label_sentences
 from isotherm.llm.spans import spans_of
 from isotherm.llm.string_kernel import KernelMachine, Landmarks, Subsequences
@@ -40,12 +43,14 @@ class Training:
     ``max_sentences`` toxic sentences are collected, and of the clean ones the ``max_clean_spans``
     commonest spans. The machine is fitted ``passes`` times, each time with up to ``hard_cases``
     more of the clean spans that it judges worst. Every insult is also shown in several forms with a
-    character put in: ``disguises`` times the root of its count.
+    character put in: ``disguises`` times the root of its count. Of the spans that offend alone in a
+    labelled document, the ``max_precedents`` commonest are remembered.
     """
 
     max_documents: int = 3000
     max_sentences: int = 10_000
     max_clean_spans: int = 200_000
+    max_precedents: int = 512
     landmarks: int = 512
     passes: int = 4
     hard_cases: int = 1000
@@ -54,22 +59,57 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class ToxicityMachine:
+    """The machine that judges spans, and the precedents for texts in which just one offends."""
+
+    spans: KernelMachine
+    precedents: Precedents = Precedents()
+
+    def scores(self, texts: pa.Array) -> pa.Array:
+        """The score of each text's worst span that is not excused."""
+        spans, bounds, margins, lone = self._judge(texts)
+        margins[lone[self.precedents.excuse(spans.take(lone))]] = -np.inf
+        worst = reduce_between(np.maximum, margins, bounds, np.float64(-np.inf))
+        return pa.array((1 + np.tanh(_SLOPE * worst / 2)) / 2)
+
+    def lone_offences(self, texts: pa.Array) -> pa.Array:
+        """Each text's offending span if it has exactly one, and else null."""
+        spans, bounds, _, lone = self._judge(texts)
+        places = np.full(len(texts), -1)
+        places[np.searchsorted(bounds, lone, "right") - 1] = lone
+        return spans.take(pa.array(places, mask=places < 0))
+
+    def _judge(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        """The spans, each text's bounds among them, their margins, and where one offends alone."""
+        spans, bounds = spans_of(texts)
+        distinct = spans.dictionary_encode()
+        margins = self.spans.margins(distinct.dictionary)[distinct.indices.to_numpy()]
+        offences = np.flatnonzero(margins >= 0)
+        owners = np.searchsorted(bounds, offences, "right") - 1
+        return spans, bounds, margins, offences[np.bincount(owners)[owners] == 1]
+
+
 def fit_on_documents(
     documents: DataFrame, labels: DataFrame, training: Training = Training()
-) -> KernelMachine:
+) -> ToxicityMachine:
     """Train from ``labels``, which mark some ``doc_id`` as ``toxic`` with 1, or as clean with 0.
 
     Null labels, null ids and ids without a document are passed over.
     """
     sample = sample_per_label(labels.where("toxic IN (0, 1)"), "toxic", training.max_documents)
-    return fit_on_sentences(materialize(label_sentences(with_texts(sample, documents))), training)
+    sample = with_texts(sample, documents)
+    machine = fit_on_sentences(materialize(label_sentences(sample)), training)
+    cases = sample.withColumn("span", _applied(machine, ToxicityMachine.lone_offences, "binary"))
+    return replace(machine, precedents=count_precedents(cases, training.max_precedents))
 
 
-def fit_on_sentences(sentences: DataFrame, training: Training = Training()) -> KernelMachine:
+def fit_on_sentences(sentences: DataFrame, training: Training = Training()) -> ToxicityMachine:
     """Train from rows of ``sentence`` and ``toxic``, which is 1 or 0.
 
     A column ``cue`` may name the word to suspect first in a toxic sentence. Repeated toxic rows
-    count once. Without examples of both kinds, the machine finds every text clean.
+    count once. Without examples of both kinds, the machine finds every text clean. It has no
+    precedents, so one offending span always makes a text toxic.
     """
     cue = F.coalesce("cue", "sentence") if "cue" in sentences.columns else F.col("sentence")
     rows = sentences.select("toxic", utf8("sentence").alias("sentence"), utf8(cue).alias("cue"))
@@ -78,25 +118,16 @@ def fit_on_sentences(sentences: DataFrame, training: Training = Training()) -> K
     clean = map_batches(rows.where("toxic = 0"), _span_counts, "span binary, count bigint")
     clean = clean.groupBy("span").agg(F.sum("count").alias("count"))
     clean = clean.orderBy(F.desc("count"), F.xxhash64("span")).limit(training.max_clean_spans)
-    return _fit(toxic, clean.toArrow(), training)
+    return ToxicityMachine(_fit(toxic, clean.toArrow(), training))
 
 
-def toxicity(machine: KernelMachine, text: Column | str = "text") -> Column:
+def toxicity(machine: ToxicityMachine, text: Column | str = "text") -> Column:
     """A whole text's score from 0 to 1. A null text, or one without letters or digits, scores 0."""
-    shared = SparkSession.active().sparkContext.broadcast(machine)
-
-    def of_block(texts: pa.Array) -> pa.Array:
-        spans, bounds = spans_of(texts)
-        spans = spans.dictionary_encode()
-        margins = shared.value.margins(spans.dictionary)[spans.indices.to_numpy()]
-        worst = reduce_between(np.maximum, margins, bounds, np.float64(-np.inf))
-        return pa.array((1 + np.tanh(_SLOPE * worst / 2)) / 2)
-
-    return by_blocks(of_block, utf8(text), "double", _BLOCK_BYTES)
+    return _applied(machine, ToxicityMachine.scores, "double", text)
 
 
 def drop_toxic(
-    documents: DataFrame, machine: KernelMachine, threshold: float = THRESHOLD
+    documents: DataFrame, machine: ToxicityMachine, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score below the threshold, with all their columns.
 
@@ -105,6 +136,20 @@ def drop_toxic(
     return documents.where(toxicity(machine) < threshold)
 
 
+def _applied(
+    machine: ToxicityMachine,
+    method: Callable[[ToxicityMachine, pa.Array], pa.Array],
+    return_type: str,
+    text: Column | str = "text",
+) -> Column:
+    shared = SparkSession.active().sparkContext.broadcast(machine)
+
+    def of_block(texts: pa.Array) -> pa.Array:
+        return method(shared.value, texts)
+
+    return by_blocks(of_block, utf8(text), return_type, _BLOCK_BYTES)
+
+
 def _span_counts(batches: Batches) -> Batches:
     for batch in batches:
         counts = spans_of(batch["sentence"])[0].value_counts()

@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 from statistics import mean
 
@@ -6,6 +7,7 @@ import numpy as np
 import pytest
 
 from isotherm.llm import reports
+from isotherm.llm.precedents import Precedents, count_precedents
 from isotherm.llm.spans import spans_of
 from isotherm.llm.string_kernel import DECAY, Landmarks, fit_linear_svm
 from isotherm.llm.toxicity import drop_toxic, fit_on_documents, fit_on_sentences, toxicity
@@ -88,6 +90,21 @@ def test_disguised_and_buried_insults_are_caught(spark, machine):
     assert [score >= 0.5 for _, score in scores] == [bool(label) for label, _ in scores]
 
 
+def test_a_lone_word_is_excused_only_by_clean_precedents_like_it(spark, machine):
+    cases = [(f"text {n}", 0, b"dweezil") for n in range(3)] + [("rude", 1, b"dweezils")]
+    cases += [("one wrong label", 0, b"snargwit")] * 3 + [("harmless", 0, None)]
+    cases = spark.createDataFrame(cases, "text string, toxic int, span binary").coalesce(1)
+    precedents = count_precedents(cases, 3)
+    assert precedents == Precedents((b"dweezil", b"dweezils", b"snargwit"), (3, -1, 1))
+
+    texts = ["so dweezil", "", "dweezila", "dweezil dweezil", "so snargwit", "blorfhead so"]
+    scores = replace(machine, precedents=precedents).scores(binary(texts)).to_numpy()
+    assert (scores >= 0.5).tolist() == [False, False, False, True, True, True]
+    assert machine.lone_offences(binary(texts)).to_pylist() == [
+        b"dweezil", None, b"dweezila", None, b"snargwit", b"blorfhead"
+    ]
+
+
 def test_odd_rows_stay_with_their_columns_unless_toxic(spark, machine):
     rows = odd_rows() + [(5, "snargwit", None), (None, "you dweezil", "en")] * 2
     kept = drop_toxic(documents(spark, rows, clashing=True), machine)
