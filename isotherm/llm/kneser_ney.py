@@ -1,7 +1,7 @@
 """An interpolated, modified Kneser-Ney model of word n-grams (Chen and Goodman, 1998).
 
-These are the formulas, over sorted arrays of hashes. An n-gram is packed into one integer, first
-token highest. ``ngram_model`` counts a corpus and spreads its model over many such arrays.
+These are the formulas, over sorted arrays of hashes. ``ngram_model`` counts a corpus and spreads
+its model over many such arrays.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from isotherm.llm.arrays import SortedHashes
+from isotherm.llm.arrays import SortedHashes, scramble
 from isotherm.llm.vocabulary import with_boundaries
 
 # The discounts of counts 1, 2 and more, where a corpus is too small to estimate them.
@@ -19,34 +19,91 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 STEPS_PER_NAT = 1 << 24
 
 
+@dataclass(frozen=True)
+class Packing:
+    """How n-grams are held: as the columns of a matrix with as many integer rows as they need.
+
+    The last token is lowest in the first row. Tokens that do not fit there go on in the next.
+    """
+
+    vocabulary_size: int
+    order: int
+
+    @property
+    def bits(self) -> int:
+        return (self.vocabulary_size - 1).bit_length()
+
+    @property
+    def width(self) -> int:
+        return self._place(self.order - 1)[0] + 1
+
+    def ngrams(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The n-gram that ends at each token and each text's end, with boundaries before a text."""
+        padded, places = with_boundaries(tokens, bounds, self.order)
+        predicted = np.zeros(len(padded), bool)
+        predicted[places] = predicted[bounds[1:] + self.order * np.arange(1, len(bounds))] = True
+        ends = np.flatnonzero(predicted)
+        grams = np.zeros((self.width, len(ends)), np.int64)
+        for back in range(self.order):
+            row, shift = self._place(back)
+            grams[row] |= padded[ends - back] << shift
+        return grams
+
+    def tokens(self, grams: np.ndarray, back: int) -> np.ndarray:
+        """Each n-gram's token so many places before its last."""
+        row, shift = self._place(back)
+        return grams[row] >> shift & (1 << self.bits) - 1
+
+    def suffixes(self, grams: np.ndarray, length: int) -> np.ndarray:
+        """The n-grams cut down to so many of their last tokens."""
+        return self._only(grams, range(length))
+
+    def contexts(self, grams: np.ndarray) -> np.ndarray:
+        """The n-grams without their last token."""
+        return self._only(grams, range(1, self.order))
+
+    def _only(self, grams: np.ndarray, backs: range) -> np.ndarray:
+        masks = np.zeros((self.width, 1), np.int64)
+        for row, shift in map(self._place, backs):
+            masks[row] |= (1 << self.bits) - 1 << shift
+        return grams & masks
+
+    def _place(self, back: int) -> tuple[int, int]:
+        row, slot = divmod(back, 63 // self.bits)
+        return row, slot * self.bits
+
+
 class Level:
     """The discounted shares of one order's n-grams, and the back-off weights of their contexts.
 
     It must be given either all n-grams of a context or none.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, taken: Sequence[float], bits: int):
-        contexts, context_of = np.unique_inverse(grams >> bits)
-        freed = np.array(taken)[np.minimum(counts, 3) - 1]
+    def __init__(
+        self, grams: np.ndarray, counts: np.ndarray, taken: Sequence[float], packing: Packing
+    ):
+        contexts, context_of = np.unique_inverse(gram_keys(packing.contexts(grams)))
+        freed = _freed(counts, taken)
         totals = np.bincount(context_of, counts)
-        self.shares = SortedHashes(grams, (counts - freed) / totals[context_of])
+        self.shares = SortedHashes(gram_keys(grams), (counts - freed) / totals[context_of])
         self.backoffs = SortedHashes(contexts, np.bincount(context_of, freed) / totals)
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A level for each order from 1."""
+    """Each token's probability by itself, and a level for each order from 2."""
 
-    vocabulary_size: int
+    packing: Packing
+    unigrams: np.ndarray
     levels: list[Level]
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each full n-gram's last token, given those before it."""
-        bits, chances = token_bits(self.vocabulary_size), 1 / self.vocabulary_size
-        for order, level in enumerate(self.levels, 1):
-            suffixes = grams & (1 << bits * order) - 1
-            weights = level.backoffs.get(suffixes >> bits, 1.0)
-            chances = level.shares.get(suffixes, 0.0) + weights * chances
+        chances = self.unigrams[self.packing.tokens(grams, 0)]
+        for order, level in enumerate(self.levels, 2):
+            suffixes = self.packing.suffixes(grams, order)
+            weights = level.backoffs.get(gram_keys(self.packing.contexts(suffixes)), 1.0)
+            chances = level.shares.get(gram_keys(suffixes), 0.0) + weights * chances
         return chances
 
     def surprises(self, grams: np.ndarray) -> np.ndarray:
@@ -54,15 +111,20 @@ class KneserNey:
         return np.rint(-np.log(self.probabilities(grams)) * STEPS_PER_NAT).astype(np.int64)
 
 
-def ngrams(tokens: np.ndarray, bounds: np.ndarray, order: int, vocabulary_size: int) -> np.ndarray:
-    """The n-gram that ends at each token and at each text's end, with boundaries before a text."""
-    padded, places = with_boundaries(tokens, bounds, order)
-    predicted = np.zeros(len(padded), bool)
-    predicted[places] = predicted[bounds[1:] + order * np.arange(1, len(bounds))] = True
-    grams = padded.copy()
-    for back in range(1, order):
-        grams[back:] |= padded[:-back] << back * token_bits(vocabulary_size)
-    return grams[predicted]
+def gram_keys(grams: np.ndarray) -> np.ndarray:
+    """One integer for each n-gram: itself if it fits in one, and else a 64-bit hash."""
+    keys = grams[-1]
+    for row in grams[:-1][::-1]:
+        keys = scramble(keys.view(np.uint64)).view(np.int64) ^ row
+    return keys
+
+
+def unigram_probabilities(counts: np.ndarray, taken: Sequence[float]) -> np.ndarray:
+    """Each token's discounted share of the counts, plus an equal part of what that frees."""
+    if not counts.any():
+        return np.full(len(counts), 1 / len(counts))
+    freed = _freed(counts, taken)
+    return (counts - freed + freed.mean()) / counts.sum()
 
 
 def discounts(spectrum: dict[int, int]) -> tuple[float, ...]:
@@ -75,6 +137,5 @@ def discounts(spectrum: dict[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def token_bits(vocabulary_size: int) -> int:
-    """How many bits a token takes in a packed n-gram."""
-    return (vocabulary_size - 1).bit_length()
+def _freed(counts: np.ndarray, taken: Sequence[float]) -> np.ndarray:
+    return np.array([0, *taken])[np.minimum(counts, 3)]

@@ -1,8 +1,8 @@
 """The Kneser-Ney model of a whole corpus, with every one of its n-grams.
 
-Spark counts the n-grams and their continuations. Beyond the counts of single tokens, all that
-predicts a token has the token just before it in common, the pivot. So the model is cut by pivots
-into shards, each of which is complete in itself.
+Beyond the counts of single tokens, all that predicts a token has the token just before it in
+common, the pivot. So the model is cut by pivots into shards, each of which counts its own n-grams
+and their continuations, and is complete in itself.
 
 The commonest n-grams are broadcast with their surprise, which settles most of a text where it lies.
 All others are sent to their shard. How many are broadcast changes the cost, and never a score.
@@ -18,10 +18,25 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from isotherm.llm import parcels
-from isotherm.llm.arrays import SortedHashes, bounds_of, reduce_between, scramble
-from isotherm.llm.kneser_ney import STEPS_PER_NAT, KneserNey, Level, discounts, ngrams, token_bits
+from isotherm.llm.arrays import (
+    SortedHashes,
+    blocks,
+    bounds_of,
+    reduce_between,
+    run_starts,
+    scramble,
+)
+from isotherm.llm.kneser_ney import (
+    STEPS_PER_NAT,
+    KneserNey,
+    Level,
+    Packing,
+    discounts,
+    gram_keys,
+    unigram_probabilities,
+)
 from isotherm.llm.tasks import Batches, count_keys, map_batches
-from isotherm.operators.rows import spread_out, stack
+from isotherm.operators.rows import spread_out
 from isotherm.sources.scratch import Stages, materialize
 
 ORDER = 3
@@ -31,6 +46,8 @@ ESTIMATE = "struct<length: bigint, steps: bigint, rare: array<bigint>>"
 
 # A task gathers so many bytes of rows before it sorts them into parcels.
 _GATHERED_BYTES = 16 << 20
+# A shard is stored in parcels of so many n-grams.
+_PARCEL_NGRAMS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -38,9 +55,9 @@ class Layout:
     """How a model is spread over the cluster. No score depends on it.
 
     At most ``broadcast_ngrams`` go to every executor, at up to 32 bytes apiece. A shard is closed
-    with the pivot that fills it to ``shard_ngrams``. A pivot has at most the vocabulary's size to
-    the power of one less than the order: four million trigrams of 2,048 tokens. A shard is copied
-    once for every ``lookups_per_copy`` that the corpus will ask of it.
+    with the pivot that fills it to ``shard_ngrams`` of the corpus's running n-grams, and is copied
+    once for every ``lookups_per_copy`` of them. The distinct n-grams of one pivot have to fit in a
+    task's memory.
     """
 
     broadcast_ngrams: int = 1_000_000
@@ -52,60 +69,47 @@ class Layout:
 class Sharding:
     """What all shards share, each pivot's shard, and the bounds of each shard's copies."""
 
-    unigrams: Level
+    packing: Packing
+    unigrams: Broadcast
     discounts: list[tuple[float, ...]]
-    shard_of: np.ndarray
+    shard_of: Broadcast
     copies: np.ndarray
 
-    @property
-    def order(self) -> int:
-        return len(self.discounts)
-
-    @property
-    def vocabulary_size(self) -> int:
-        return len(self.shard_of)
-
-    def shards(self, grams: np.ndarray) -> np.ndarray:
-        """The shard of each n-gram."""
-        bits = token_bits(self.vocabulary_size)
-        return self.shard_of[grams >> bits & (1 << bits) - 1]
-
-    def pack_counts(self, batches: Batches) -> Batches:
-        """Turn rows of ``key``, ``order`` and ``count`` into parcels for their shards."""
-        for rows in _gathered(batches):
-            grams, orders, counts = (rows[name].to_numpy() for name in ("key", "order", "count"))
-            yield from _post(0, self.shards(grams), grams, orders.astype(np.int64), counts)
-
     def pack_lookups(self, batches: Batches) -> Batches:
         """Turn each ``row``'s ``rare`` n-grams into parcels for some copy of their shards."""
         for texts in _gathered(batches):
             rare, rows = texts["rare"].combine_chunks(), texts["row"].to_numpy()
             # Senders that happen to get the same number merely have their answers summed together.
             sender = int(scramble(rows[:1].view(np.uint64))[0] >> 33)
-            grams, rows = rare.flatten().to_numpy(), rows.repeat(rare.value_lengths())
+            width = self.packing.width
+            grams = rare.flatten().to_numpy().reshape(-1, width).T
+            rows = rows.repeat(rare.value_lengths().to_numpy() // width)
             chosen = self.copies[:-1] + sender % np.diff(self.copies)
-            yield from _post(sender, chosen[self.shards(grams)], grams, rows)
+            shards = self.shard_of.value[self.packing.tokens(grams, 1)]
+            yield from _post(sender, chosen[shards], grams, rows)
 
     def common(self, shard: pa.Table, least: int) -> pa.Table:
         """The ``key`` and the ``steps`` of surprise of a shard's n-grams from this count on."""
-        grams, orders, counts = columns = _unpacked(shard)
-        grams = grams[(orders == self.order) & (counts >= least)]
-        return pa.table({"key": grams, "steps": self._model(*columns).surprises(grams)})
+        grams, orders, counts = columns = _unpacked(shard["content"], self.packing)
+        grams = grams[:, (orders == self.packing.order) & (counts >= least)]
+        return pa.table({"key": gram_keys(grams), "steps": self._model(*columns).surprises(grams)})
 
     def answer(self, shard: pa.Table, lookups: pa.Table) -> pa.Table:
         """A parcel back to each sender, with the surprise that this shard adds to its rows."""
-        model, answers = self._model(*_unpacked(shard)), [parcels.post(0, {})]
+        model = self._model(*_unpacked(shard["content"], self.packing))
+        answers = [parcels.post(0, {})]
         for sender, content in zip(lookups["sender"].to_pylist(), lookups["content"], strict=True):
-            grams, rows = parcels.unpack(content.as_py(), 2)
-            sums = parcels.pack(*_sum_by_row(rows, model.surprises(grams)))
+            asked = parcels.unpack(content.as_py(), self.packing.width + 1)
+            sums = parcels.pack(*_sum_by_row(asked[-1], model.surprises(asked[:-1])))
             answers.append(parcels.post(0, {sender: sums}))
         return pa.concat_tables(answers)
 
     def _model(self, grams: np.ndarray, orders: np.ndarray, counts: np.ndarray) -> KneserNey:
-        bits, levels = token_bits(self.vocabulary_size), [self.unigrams]
-        for order, taken in enumerate(self.discounts[1:], 2):
-            levels.append(Level(grams[orders == order], counts[orders == order], taken, bits))
-        return KneserNey(self.vocabulary_size, levels)
+        levels = [
+            Level(grams[:, orders == order], counts[orders == order], taken, self.packing)
+            for order, taken in enumerate(self.discounts[1:], 2)
+        ]
+        return KneserNey(self.packing, self.unigrams.value, levels)
 
 
 @dataclass(frozen=True)
@@ -113,15 +117,15 @@ class CommonNgrams:
     """The part of a model that every task has."""
 
     surprises: Broadcast
-    order: int
-    vocabulary_size: int
-
-    def estimate(self, tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """The ``ESTIMATE`` of each text, over its tokens and its end."""
-        grams = ngrams(tokens, bounds, self.order, self.vocabulary_size)
-        steps, bounds = self.surprises.value.get(grams, -1), bounds + np.arange(len(bounds))
-        known = reduce_between(np.add, np.maximum(steps, 0), bounds, np.int64(0))
-        rare = pa.ListArray.from_arrays(bounds_of(steps < 0)[bounds], grams[steps < 0])
+    packing: Packing
+
+    def estimate(self, tokens: np.ndarray, bounds: np.ndarray, added: np.ndarray = 0) -> pa.Array:
+        """The ``ESTIMATE`` of each text, over its tokens and its end, plus its ``added`` steps."""
+        grams, bounds = self.packing.ngrams(tokens, bounds), bounds + np.arange(len(bounds))
+        steps = self.surprises.value.get(gram_keys(grams), -1)
+        known = added + reduce_between(np.add, np.maximum(steps, 0), bounds, np.int64(0))
+        offsets = len(grams) * bounds_of(steps < 0)[bounds]
+        rare = pa.ListArray.from_arrays(offsets, grams[:, steps < 0].T.ravel())
         columns = {"length": np.diff(bounds), "steps": known, "rare": rare}
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
@@ -163,44 +167,90 @@ def fit_ngram_model(
     layout: Layout = Layout(),
 ) -> NgramModel:
     """Count all rows of one binary column, whose blocks give tokens and their texts' bounds."""
-    spark, bits = texts.sparkSession, token_bits(vocabulary_size)
-    if not 2 <= order <= 63 // bits:
-        raise ValueError(f"with this vocabulary the order must lie between 2 and {63 // bits}")
+    if order < 2:
+        raise ValueError("the order must be at least 2")
+    broadcast, packing = texts.sparkSession.sparkContext.broadcast, Packing(vocabulary_size, order)
 
     def grams_of(block: pa.Array) -> np.ndarray:
-        return ngrams(*tokenize(block), order, vocabulary_size)
-
-    with Stages(spark) as stages:
-        tables = {order: stages.store(count_keys(texts, grams_of))}
-        for lower in range(order - 1, 0, -1):
-            # Below the highest order, an n-gram counts once for each token seen in front of it.
-            suffix = F.col("key").bitwiseAND((1 << bits * lower) - 1).alias("key")
-            tables[lower] = stages.store(tables[lower + 1].groupBy(suffix).count())
-        counts = stack(table.withColumn("order", F.lit(n)) for n, table in tables.items())
-        spectra = _count_spectra(counts, order)
-        taken = [discounts(spectrum) for spectrum in spectra]
-        least = _least_common(spectra[-1], layout.broadcast_ngrams)
-        unigrams = Level(*map(np.asarray, tables[1].toArrow().sort_by("key")), taken[0], bits)
-
-        longer = counts.where(F.col("order") > 1)
-        placement = _place_pivots(longer, vocabulary_size, order, least, layout)
-        sharding = Sharding(unigrams, taken, *placement)
-        shards = materialize(map_batches(longer, sharding.pack_counts, parcels.PARCELS))
+        return packing.ngrams(*tokenize(block))
+
+    def followers_of(contents: pa.Array) -> np.ndarray:
+        grams, orders, _ = _unpacked(contents, packing)
+        return packing.tokens(grams[:, orders == 2], 0)
+
+    uses = _count_tokens(texts, lambda block: packing.tokens(grams_of(block), 1), vocabulary_size)
+    shard_of, copies = _place_pivots(uses, layout)
+    shard_of = broadcast(shard_of)
+    shards = materialize(_count_shards(texts, grams_of, packing, shard_of))
+
+    singles = _count_tokens(shards.select("content"), followers_of, vocabulary_size)
+    spectra = [dict(zip(*np.unique_counts(singles), strict=True)), *_count_spectra(shards, packing)]
+    taken = [discounts(spectrum) for spectrum in spectra]
+    least = _least_common(spectra[-1], layout.broadcast_ngrams)
+    unigrams = broadcast(unigram_probabilities(singles, taken[0]))
+    sharding = Sharding(packing, unigrams, taken, shard_of, copies)
 
     common = _by_recipient(shards).applyInArrow(
         lambda shard: sharding.common(shard, least), "key bigint, steps bigint"
     )
-    surprises = spark.sparkContext.broadcast(SortedHashes(*map(np.asarray, common.toArrow())))
-    return NgramModel(CommonNgrams(surprises, order, vocabulary_size), sharding, shards)
+    surprises = broadcast(SortedHashes(*map(np.asarray, common.toArrow())))
+    return NgramModel(CommonNgrams(surprises, packing), sharding, shards)
+
 
+def _count_tokens(
+    values: DataFrame, tokens_of: Callable[[pa.Array], np.ndarray], vocabulary_size: int
+) -> np.ndarray:
+    """How often a function finds each token in one binary column."""
+    tokens, found = map(np.asarray, count_keys(values, tokens_of).toArrow())
+    counts = np.zeros(vocabulary_size, np.int64)
+    counts[tokens] = found
+    return counts
 
-def _count_spectra(counts: DataFrame, order: int) -> list[dict[int, int]]:
-    """For each order, how many n-grams have each count, rounded down to four significant bits."""
-    spare = "greatest(length(bin(count)) - 4, 0)"
-    level = F.expr(f"if(count < 16, count, shiftleft(shiftright(count, {spare}), {spare}))")
-    spectra = [{} for _ in range(order)]
-    for n, count, grams in counts.groupBy("order", level.alias("level")).count().collect():
-        spectra[n - 1][count] = grams
+
+def _count_shards(
+    texts: DataFrame,
+    grams_of: Callable[[pa.Array], np.ndarray],
+    packing: Packing,
+    shard_of: Broadcast,
+) -> DataFrame:
+    """Parcels of each shard's n-grams of every order from 2, with their orders and counts."""
+
+    def count_in_task(batches: Batches) -> Batches:
+        for rows in _gathered(batches):
+            found = [grams_of(block) for chunk in rows.column(0).chunks for block in blocks(chunk)]
+            grams, counts = _tally(np.hstack(found))
+            yield from _post(0, shard_of.value[packing.tokens(grams, 1)], grams, counts)
+
+    def count_in_shard(sent: pa.Table) -> pa.Table:
+        columns = _joined(sent["content"], packing.width + 1)
+        grams, counts = _tally(columns[:-1], columns[-1])
+        shard, stored = sent["recipient"][0].as_py(), []
+        for order in range(packing.order, 1, -1):
+            if order < packing.order:
+                # Below the highest order, an n-gram counts once for each token seen in front of it.
+                grams, counts = _tally(packing.suffixes(grams, order))
+            columns = *grams, np.full(len(counts), order), counts
+            for start in range(0, len(counts), _PARCEL_NGRAMS):
+                parts = (column[start : start + _PARCEL_NGRAMS] for column in columns)
+                stored.append(parcels.post(0, {shard: parcels.pack(*parts)}))
+        return pa.concat_tables(stored)
+
+    sent = map_batches(texts, count_in_task, parcels.PARCELS)
+    return _by_recipient(sent).applyInArrow(count_in_shard, parcels.PARCELS)
+
+
+def _count_spectra(shards: DataFrame, packing: Packing) -> list[dict[int, int]]:
+    """For each order from 2, how many n-grams have each count, cut to four significant bits."""
+    longer = packing.order - 1
+
+    def levels_of(contents: pa.Array) -> np.ndarray:
+        _, orders, counts = _unpacked(contents, packing)
+        spare = np.maximum(np.frexp(counts)[1] - 4, 0)
+        return (counts >> spare << spare) * longer + orders - 2
+
+    spectra = [{} for _ in range(longer)]
+    for key, grams in count_keys(shards.select("content"), levels_of).collect():
+        spectra[key % longer][key // longer] = grams
     return spectra
 
 
@@ -214,19 +264,11 @@ def _least_common(spectrum: dict[int, int], room: int) -> int:
     return least
 
 
-def _place_pivots(
-    counts: DataFrame, vocabulary_size: int, order: int, least: int, layout: Layout
-) -> tuple[np.ndarray, np.ndarray]:
+def _place_pivots(uses: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
     """Each pivot's shard, and the bounds of each shard's copies among all recipients."""
-    bits = token_bits(vocabulary_size)
-    pivot = F.shiftright("key", bits).bitwiseAND((1 << bits) - 1)
-    is_rare = (F.col("order") == order) & (F.col("count") < least)
-    found = counts.groupBy(pivot).agg(F.count("*"), F.sum(F.col("count") * is_rare.cast("int")))
-    pivots, sizes, lookups = np.array(sorted(found.collect()), np.int64).reshape(-1, 3).T
-    shard_of = np.zeros(vocabulary_size, np.int64)
-    shard_of[pivots] = np.unique_inverse(bounds_of(sizes)[:-1] // layout.shard_ngrams)[1]
-    loads = np.bincount(shard_of[pivots], lookups, minlength=1).astype(np.int64)
-    return shard_of, bounds_of(1 + loads // layout.lookups_per_copy)
+    shard_of = np.cumsum(run_starts(bounds_of(uses)[:-1] // layout.shard_ngrams)) - 1
+    loads = np.bincount(shard_of, uses).astype(np.int64)
+    return shard_of.astype(np.int32), bounds_of(1 + loads // layout.lookups_per_copy)
 
 
 def _by_recipient(sent: DataFrame) -> GroupedData:
@@ -248,9 +290,9 @@ def _post(
     sender: int, recipients: np.ndarray, grams: np.ndarray, *others: np.ndarray
 ) -> Iterable[pa.RecordBatch]:
     """A parcel for each recipient, with its n-grams in ascending order and what goes with them."""
-    order = np.lexsort((grams, recipients))
+    order = np.lexsort((grams[0], recipients))
     contents = {
-        recipient: parcels.pack(*(column[order[part]] for column in (grams, *others)))
+        recipient: parcels.pack(*(column[order[part]] for column in (*grams, *others)))
         for recipient, part in parcels.runs(recipients[order])
     }
     return parcels.post(sender, contents).to_batches()
@@ -269,8 +311,22 @@ def _sum_by_row(rows: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.nda
     return rows, sums
 
 
-def _unpacked(shard: pa.Table) -> np.ndarray:
-    """A shard's n-grams in ascending order, their orders and their counts, as rows of a matrix."""
-    parts = (parcels.unpack(content.as_py(), 3) for content in shard["content"])
-    columns = np.hstack([np.empty((3, 0), np.int64), *parts])
-    return columns[:, np.argsort(columns[0])]
+def _tally(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in ascending order, and their summed counts, by default of 1 each."""
+    order = np.lexsort(grams[::-1]) if len(grams) > 1 else np.argsort(grams[0])
+    grams = grams.take(order, axis=1)
+    starts = np.flatnonzero(run_starts(*grams))
+    if counts is None:
+        return grams.take(starts, axis=1), np.diff(starts, append=len(order))
+    return grams.take(starts, axis=1), np.add.reduceat(counts[order], starts)
+
+
+def _joined(contents: Iterable[pa.Scalar], columns: int) -> np.ndarray:
+    parts = (parcels.unpack(content.as_py(), columns) for content in contents)
+    return np.hstack([np.empty((columns, 0), np.int64), *parts])
+
+
+def _unpacked(contents: Iterable[pa.Scalar], packing: Packing) -> tuple[np.ndarray, ...]:
+    """The n-grams in a shard's parcels, their orders and their counts."""
+    columns = _joined(contents, packing.width + 2)
+    return columns[:-2], columns[-2], columns[-1]

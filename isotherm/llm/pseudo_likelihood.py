@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from isotherm.llm.arrays import binary_array, blocks, flat_bytes, reduce_between
 from isotherm.llm.tasks import Batches, by_blocks, sum_over_tasks, utf8
-from isotherm.llm.vocabulary import TOKEN_TYPE, Vocabulary, count_vocabulary, with_boundaries
+from isotherm.llm.vocabulary import Vocabulary, count_vocabulary, with_boundaries
 from isotherm.llm.window_network import Adagrad, WindowNetwork
 from isotherm.llm.words import Words
 from isotherm.sources.scratch import Stages
@@ -85,7 +85,7 @@ def fit_masked_model(documents: DataFrame, training: Training = Training()) -> M
         for number in range(training.passes):
             start = spark.sparkContext.broadcast(network)
             rate = training.learning_rate / (1 + number)
-            lesson = _Lesson(start, mask_rate, rate, (training.seed, number))
+            lesson = _Lesson(start, vocabulary.token_type, mask_rate, rate, (training.seed, number))
             total = sum_over_tasks(sequences, lesson.weighted_change, len(network.parameters) + 1)
             network = network.with_parameters(network.parameters + total[1:] / max(total[0], 1))
             start.destroy()
@@ -121,6 +121,7 @@ class _Lesson:
     """One task's share of a pass."""
 
     start: Broadcast
+    token_type: np.dtype
     mask_rate: float
     learning_rate: float
     seed: tuple[int, ...]
@@ -132,7 +133,7 @@ class _Lesson:
         examples = 0
         for block in (block for batch in batches for block in blocks(batch.column(0))):
             data, bounds = flat_bytes(block)
-            tokens, bounds = data.view(TOKEN_TYPE), bounds // TOKEN_TYPE.itemsize
+            tokens, bounds = data.view(self.token_type), bounds // self.token_type.itemsize
             sequence, places = with_boundaries(tokens, bounds, start.reach)
             random = np.random.default_rng([*self.seed, xxhash.xxh3_64_intdigest(data)])
             hidden = random.permutation(places[random.random(len(places)) < self.mask_rate])

@@ -8,18 +8,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import GOLDEN, owners_of, reduce_between
 from isotherm.llm.joins import salted_lookup
-from isotherm.llm.ngram_model import ESTIMATE, ORDER, CommonNgrams, Layout, fit_ngram_model
+from isotherm.llm.kneser_ney import STEPS_PER_NAT
+from isotherm.llm.ngram_model import (
+    ESTIMATE,
+    ORDER,
+    CommonNgrams,
+    Layout,
+    NgramModel,
+    fit_ngram_model,
+)
 from isotherm.llm.tasks import by_blocks, utf8
-from isotherm.llm.vocabulary import Vocabulary, count_vocabulary
+from isotherm.llm.vocabulary import Vocabulary, choose_vocabulary, count_words
 from isotherm.llm.words import Words
-from isotherm.sources.scratch import materialize
+from isotherm.sources.scratch import Stages, materialize
 
-VOCABULARY_SIZE = 2048
+# A text's pattern keeps the commonest words and the others' shapes, so many tokens in all.
+PATTERN_TOKENS = 2048
 
 # The characters that count as symbols, and the length of a run of words that counts as a repeat.
 SYMBOLS = b"#*$%&|<>"
@@ -53,11 +63,14 @@ class QualityRules:
 def judge_quality(
     documents: DataFrame,
     rules: QualityRules = QualityRules(),
-    vocabulary_size: int = VOCABULARY_SIZE,
     order: int = ORDER,
     layout: Layout = Layout(),
 ) -> DataFrame:
-    """Count a Kneser-Ney model on all documents, and judge each by it and by the base rules.
+    """Count two Kneser-Ney models on all documents, and judge each by them and by the base rules.
+
+    In the first, every word that the corpus has more than once is a token of its own. The words
+    seen only once are predicted by their shape, and divide that shape's probability among them.
+    The second reads a text's pattern, whose oddities the surprise of rare words would drown out.
 
     Each row gives its ``doc_id``, its ``lang`` and
 
@@ -66,7 +79,8 @@ def judge_quality(
     - ``n_repeat_words``, the words within five-word runs that the text has more than once;
     - ``base_failed``, if it has too few words or too many of them are such repeats;
     - its ``perplexity``, and the band from ``min_perplexity`` to ``max_perplexity``;
-    - ``kept``, if it passes the base rules and lies within the band, ends included.
+    - its ``pattern_perplexity``, with ``min_pattern_perplexity`` and ``max_pattern_perplexity``;
+    - ``kept``, if it passes the base rules and lies within both bands, ends included.
 
     A null or empty text has counts of 0 and fails the base rules. Null is a language of its own.
     Repeated rows count each time, and equal texts of one language get equal verdicts. If no row
@@ -75,31 +89,57 @@ def judge_quality(
     A text that the corpus repeats many times is easy to predict, and may fall below its band like
     other boilerplate. Remove copies first to keep one of them.
     """
-    vocabulary = count_vocabulary(documents, vocabulary_size)
-    texts = documents.select(utf8())
-    model = fit_ngram_model(texts, vocabulary.tokenize, len(vocabulary), order, layout)
-    measured = documents.select("doc_id", "lang", _measure(vocabulary, model.common).alias("text"))
+    with Stages(documents.sparkSession) as stages:
+        words = stages.store(count_words(documents))
+        vocabularies = choose_vocabulary(words), choose_vocabulary(words, PATTERN_TOKENS)
+    shared = [documents.sparkSession.sparkContext.broadcast(each) for each in vocabularies]
+    of_words, of_patterns = (_fit(documents, each, order, layout) for each in shared)
+    measure = _measure(shared, [of_words.common, of_patterns.common])
+    measured = documents.select("doc_id", "lang", measure.alias("text"))
     too_short = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    scored = model.settle(measured.select("doc_id", "lang", "text.*"))
+    scored = of_words.settle(measured.select("doc_id", "lang", "text.*"))
     scored = scored.withColumn("base_failed", too_short | repeats)
-
-    lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
-    noise = F.sqrt(F.greatest(F.lit(1), rules.steady_words / (F.col("n_words") + 1)))
-    reach = rules.fence * F.greatest(upper - lower, F.lit(rules.min_spread)) * noise
-    in_band = F.col("surprise").between(lower - reach, upper + reach)
-    return _with_quartiles(scored, rules.min_documents).select(
+    scored = _with_band(scored, rules, "perplexity")
+    scored = of_patterns.settle(scored.withColumnRenamed("pattern", "estimate"))
+    return _with_band(scored, rules, "pattern_perplexity").select(
         "doc_id",
         *STATISTICS,
         "base_failed",
-        (~F.col("base_failed") & in_band).alias("kept"),
+        F.expr("NOT base_failed AND usual_perplexity AND usual_pattern_perplexity").alias("kept"),
         "lang",
-        F.exp("surprise").alias("perplexity"),
-        F.exp(lower - reach).alias("min_perplexity"),
-        F.exp(upper + reach).alias("max_perplexity"),
+        "perplexity",
+        "min_perplexity",
+        "max_perplexity",
+        "pattern_perplexity",
+        "min_pattern_perplexity",
+        "max_pattern_perplexity",
     )
 
 
+def _fit(documents: DataFrame, vocabulary: Broadcast, order: int, layout: Layout) -> NgramModel:
+    def tokenize(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return vocabulary.value.tokenize(block)
+
+    return fit_ngram_model(documents.select(utf8()), tokenize, len(vocabulary.value), order, layout)
+
+
+def _with_band(scored: DataFrame, rules: QualityRules, name: str) -> DataFrame:
+    """Turn ``surprise`` into a perplexity of this name, its band, and whether it lies within."""
+    lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
+    noise = F.sqrt(F.greatest(F.lit(1), rules.steady_words / (F.col("n_words") + 1)))
+    reach = rules.fence * F.greatest(upper - lower, F.lit(rules.min_spread)) * noise
+    in_band = F.col("surprise").between(lower - reach, upper + reach)
+    band = {
+        name: F.exp("surprise"),
+        f"min_{name}": F.exp(lower - reach),
+        f"max_{name}": F.exp(upper + reach),
+        f"usual_{name}": in_band,
+    }
+    scored = _with_quartiles(scored, rules.min_documents).withColumns(band)
+    return scored.drop("surprise", "language", "documents", "lower_quartile", "upper_quartile")
+
+
 def _with_quartiles(scored: DataFrame, min_documents: int) -> DataFrame:
     """Add the quartiles of the log perplexities in each row's language."""
     scored = scored.withColumn("language", F.struct("lang"))
@@ -135,18 +175,29 @@ def _quartiles(bins: DataFrame) -> DataFrame:
     )
 
 
-def _measure(vocabulary: Vocabulary, common: CommonNgrams) -> Column:
-    """A struct of each text's ``STATISTICS`` and the ``estimate`` of its surprise."""
+def _measure(vocabularies: list[Broadcast], commons: list[CommonNgrams]) -> Column:
+    """A struct of each text's ``STATISTICS``, its ``estimate``, and that of its ``pattern``."""
 
     def of_block(block: pa.Array) -> pa.Array:
         words = Words(block)
         counts = np.array([_character_counts(text) for text in block.to_pylist()], np.int64)
-        estimate = common.estimate(vocabulary.tokens(words), words.bounds)
-        columns = [words.counts(), *counts.T, _repeated_words(words), estimate]
-        return pa.StructArray.from_arrays(columns, [*STATISTICS, "estimate"])
+        tokens, pattern = (vocabulary.value.tokens(words) for vocabulary in vocabularies)
+        spelling = _spelling_steps(words, tokens, vocabularies[0].value)
+        estimates = (
+            commons[0].estimate(tokens, words.bounds, spelling),
+            commons[1].estimate(pattern, words.bounds),
+        )
+        columns = [words.counts(), *counts.T, _repeated_words(words), *estimates]
+        return pa.StructArray.from_arrays(columns, [*STATISTICS, "estimate", "pattern"])
 
     fields = "".join(f"{name} bigint, " for name in STATISTICS)
-    return by_blocks(of_block, utf8(), f"{fields}estimate {ESTIMATE}")
+    return by_blocks(of_block, utf8(), f"{fields}estimate {ESTIMATE}, pattern {ESTIMATE}")
+
+
+def _spelling_steps(words: Words, tokens: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Each text's surprise at which of the words behind each of its tokens was meant."""
+    steps = np.rint(np.log(np.maximum(vocabulary.spellings[tokens], 1)) * STEPS_PER_NAT)
+    return reduce_between(np.add, steps.astype(np.int64), words.bounds, np.int64(0))
 
 
 def _character_counts(text: bytes) -> tuple[int, int, int]:

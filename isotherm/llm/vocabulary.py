@@ -29,7 +29,6 @@ _KIND_BITS = bytes(
 
 # Ids below ``SHAPES`` are the shapes. This one stands before and after a text, and words follow.
 BOUNDARY = SHAPES
-TOKEN_TYPE = np.dtype(np.uint16)
 
 
 @dataclass(frozen=True)
@@ -47,10 +46,14 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.counts)
 
+    @property
+    def token_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self) - 1)
+
     def tokens(self, words: Words) -> np.ndarray:
         """The token of each word."""
         keys = _keys(words)
-        return self.ids.get(keys, (keys % SHAPES).astype(TOKEN_TYPE))
+        return self.ids.get(keys, (keys % SHAPES).astype(self.token_type))
 
     def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of a block of texts, and the bounds of each text's tokens among them."""
@@ -58,32 +61,45 @@ class Vocabulary:
         return self.tokens(words), words.bounds
 
 
-def count_vocabulary(documents: DataFrame, size: int) -> Vocabulary:
-    """Count every word of every text, and give the commonest a token each, up to ``size`` tokens.
+def count_words(documents: DataFrame) -> DataFrame:
+    """The ``key`` and the ``count`` of every word of every text. Words are told apart by hash."""
+    return count_keys(documents.select(utf8()), _keys_of_texts)
 
-    Words are told apart by hash, which also settles ties.
-    """
-    if not BOUNDARY < size <= np.iinfo(TOKEN_TYPE).max + 1:
-        raise ValueError(f"a vocabulary has from {BOUNDARY + 1} to 65536 tokens")
-    known = size - BOUNDARY - 1
+
+def count_vocabulary(documents: DataFrame, size: int | None = None) -> Vocabulary:
+    """Count every word of every text, and ``choose_vocabulary`` among them."""
     with Stages(documents.sparkSession) as stages:
-        words = stages.store(count_keys(documents.select(utf8()), _keys_of_texts))
-        shape, digits = F.pmod("key", F.lit(SHAPES)), F.length(F.bin("count"))
-        classes = words.groupBy(shape, digits).agg(F.sum("count"), F.count("*")).collect()
-        shapes, magnitudes, occurrences, distinct = np.array(classes, np.int64).reshape(-1, 4).T
+        return choose_vocabulary(stages.store(count_words(documents)), size)
+
+
+def choose_vocabulary(words: DataFrame, size: int | None = None) -> Vocabulary:
+    """Give a token to each of the stored words that occurs more than once, however many they are.
+
+    With a ``size``, the commonest words fill so many tokens instead. Their hashes settle ties.
+    """
+    if size is not None and size <= BOUNDARY:
+        raise ValueError(f"a vocabulary has at least {BOUNDARY + 1} tokens")
+    shape, digits = F.pmod("key", F.lit(SHAPES)), F.length(F.bin("count"))
+    classes = words.groupBy(shape, digits).agg(F.sum("count"), F.count("*")).collect()
+    shapes, magnitudes, occurrences, distinct = np.array(classes, np.int64).reshape(-1, 4).T
+    if size is None:
+        chosen = words.where(F.col("count") > 1)
+    else:
+        known = size - BOUNDARY - 1
         # Only the words whose counts have enough binary digits need to be ranked.
         enough = max((n for n in magnitudes if distinct[magnitudes >= n].sum() >= known), default=0)
-        ranked = words.where(digits >= int(enough)).orderBy(F.desc("count"), "key")
-        keys, times = np.array(ranked.take(known), np.int64).reshape(-1, 2).T
+        chosen = words.where(digits >= int(enough)).orderBy(F.desc("count"), "key").limit(known)
+    ranked = chosen.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
+    keys, times = map(np.asarray, ranked)
 
     counts, spellings = np.zeros((2, BOUNDARY + 1 + len(keys)), np.int64)
     np.add.at(counts, shapes, occurrences)
     np.add.at(spellings, shapes, distinct)
-    tokens = np.arange(BOUNDARY + 1, len(counts))
+    tokens = np.arange(BOUNDARY + 1, len(counts)).astype(np.min_scalar_type(len(counts) - 1))
     counts[tokens], spellings[tokens] = times, 1
     np.subtract.at(counts, keys % SHAPES, counts[tokens])
     np.subtract.at(spellings, keys % SHAPES, 1)
-    return Vocabulary(SortedHashes(keys, tokens.astype(TOKEN_TYPE)), counts, spellings)
+    return Vocabulary(SortedHashes(keys, tokens), counts, spellings)
 
 
 def with_boundaries(

@@ -112,6 +112,34 @@ def test_rare_words_are_counted_under_their_shape(spark):
     assert vocabulary.spellings[tokens].tolist() == [1, 1, 2, 2, 1]
 
 
+def test_every_repeated_word_has_its_own_token_however_many_there_are(spark):
+    text = " ".join(f"w{n}" for n in range(70_000))
+    vocabulary = count_vocabulary(documents(spark, [(1, text), (2, f"{text} once")]))
+    tokens = vocabulary.tokens(Words(binary([text])))
+    assert len(set(tokens)) == 70_000 and tokens.min() > BOUNDARY
+
+
+def test_ngrams_too_wide_for_one_integer_follow_the_textbook_formula(spark, sequences, monkeypatch):
+    monkeypatch.setitem(globals(), "TOKENS", 2**21 + 1)
+    counts = Counter(gram for sequence in sequences for gram in trigrams(sequence))
+    texts = [sequences[20], [], [99, 0, 0, 29, 28, 100]]
+    expected = [
+        -mean(np.log([textbook_probability(g, counts) for g in trigrams(t)])) for t in texts
+    ]
+    model = fitted(spark, sequences, layout=Layout(50, 400, 500))
+    assert surprises(spark, model, texts) == pytest.approx(expected)
+
+
+def test_junk_in_place_of_rare_words_is_rejected(spark):
+    rows = [(n, chained_prose(n, 200, states=5000), "en") for n in range(600)]
+    # The junk is made up for the test, and has the shape of the other words.
+    junk = [f"x{n}" if n % 3 else word for n, word in enumerate(rows[0][1].split())]
+    rows.append((-1, " ".join(junk), "en"))
+    verdicts = judge_quality(documents(spark, rows)).toPandas().set_index("doc_id")
+    assert verdicts.kept[0] and not verdicts.base_failed[-1]
+    assert verdicts.perplexity[-1] > verdicts.max_perplexity[-1] and not verdicts.kept[-1]
+
+
 def test_each_language_has_its_own_band_with_two_ends(spark):
     def jumble(seed: int, stem: str) -> str:
         return " ".join(f"{stem}{n}" for n in random.Random(seed).choices(range(400), k=120))
@@ -153,3 +181,4 @@ def test_the_report_keeps_good_documents_and_rejects_poor_ones(spark, data_root)
     quality = dict(read_rows(folder, "labels", ["doc_id", "quality"]))
     assert mean(row[7] for row in report if quality.get(row[0]) == 1 and not row[6]) > 0.97
     assert mean(row[7] for row in report if quality.get(row[0]) == 0) < 0.5
+    assert mean(row[7] for row in report if quality.get(row[0]) == 0 and not row[6]) < 0.5
