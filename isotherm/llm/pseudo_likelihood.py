@@ -12,7 +12,14 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from isotherm.llm.arrays import binary_array, blocks, flat_bytes, reduce_between
+from isotherm.llm.arrays import (
+    binary_array,
+    blocks,
+    flat_bytes,
+    owners_of,
+    reduce_between,
+    scramble,
+)
 from isotherm.llm.tasks import Batches, by_blocks, sum_over_tasks, utf8
 from isotherm.llm.vocabulary import Vocabulary, count_vocabulary, with_boundaries
 from isotherm.llm.window_network import Adagrad, WindowNetwork
@@ -27,17 +34,14 @@ _BATCH = 1024
 class Training:
     """The network's shape and its schedule.
 
-    It sees ``reach`` words on either side. In each of the ``passes``, a random ``mask_rate`` of the
-    words in every document is hidden. A small corpus has more of them hidden, up to all, so that a
-    pass has ``min_examples``.
+    It sees ``reach`` words on either side. The words are dealt at random over the ``passes``, so
+    every word of every document is hidden and learned from exactly once.
     """
 
     vocabulary_size: int = 4096
     reach: int = 2
     hidden: int = 32
     passes: int = 3
-    mask_rate: float = 0.03
-    min_examples: int = 500_000
     learning_rate: float = 0.1
     seed: int = 0
 
@@ -74,7 +78,6 @@ def fit_masked_model(documents: DataFrame, training: Training = Training()) -> M
     network = WindowNetwork.untrained(
         vocabulary.counts, training.reach, training.hidden, training.seed
     )
-    mask_rate = max(training.mask_rate, training.min_examples / max(vocabulary.counts.sum(), 1))
 
     def tokens_of(texts: pa.Array) -> pa.Array:
         return binary_array(*vocabulary.tokenize(texts))
@@ -84,8 +87,7 @@ def fit_masked_model(documents: DataFrame, training: Training = Training()) -> M
         sequences = stages.store(sequences)
         for number in range(training.passes):
             start = spark.sparkContext.broadcast(network)
-            rate = training.learning_rate / (1 + number)
-            lesson = _Lesson(start, vocabulary.token_type, mask_rate, rate, (training.seed, number))
+            lesson = _Lesson(start, vocabulary.token_type, training, number)
             total = sum_over_tasks(sequences, lesson.weighted_change, len(network.parameters) + 1)
             network = network.with_parameters(network.parameters + total[1:] / max(total[0], 1))
             start.destroy()
@@ -122,22 +124,30 @@ class _Lesson:
 
     start: Broadcast
     token_type: np.dtype
-    mask_rate: float
-    learning_rate: float
-    seed: tuple[int, ...]
+    training: Training
+    number: int
 
     def weighted_change(self, batches: Batches) -> np.ndarray:
         """The number of examples, and then that many times the change in each parameter."""
-        start = self.start.value
-        trainer = Adagrad(start.with_parameters(start.parameters), self.learning_rate)
+        start, rate = self.start.value, self.training.learning_rate / (1 + self.number)
+        trainer = Adagrad(start.with_parameters(start.parameters), rate)
         examples = 0
         for block in (block for batch in batches for block in blocks(batch.column(0))):
             data, bounds = flat_bytes(block)
             tokens, bounds = data.view(self.token_type), bounds // self.token_type.itemsize
             sequence, places = with_boundaries(tokens, bounds, start.reach)
-            random = np.random.default_rng([*self.seed, xxhash.xxh3_64_intdigest(data)])
-            hidden = random.permutation(places[random.random(len(places)) < self.mask_rate])
+            seed = self.training.seed, self.number, xxhash.xxh3_64_intdigest(data)
+            hidden = np.random.default_rng(seed).permutation(places[self._is_due(tokens, bounds)])
             for first in range(0, len(hidden), _BATCH):
                 trainer.step(sequence, hidden[first : first + _BATCH])
             examples += len(hidden)
         return examples * np.append(1.0, trainer.network.parameters - start.parameters)
+
+    def _is_due(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Mark this pass's words. A word's turn depends on its text, not on how texts are read."""
+        texts = np.split(tokens, bounds[1:-1])
+        seeds = [xxhash.xxh3_64_intdigest(text, self.training.seed) for text in texts]
+        owners = owners_of(bounds)
+        positions = (np.arange(len(tokens)) - bounds[owners]).view(np.uint64)
+        turns = scramble(np.array(seeds, np.uint64)[owners] + positions) % self.training.passes
+        return turns == self.number

@@ -4,8 +4,9 @@ import random
 import numpy as np
 import pytest
 
-from isotherm.llm import reports
+from isotherm.llm import pseudo_likelihood, reports
 from isotherm.llm.pseudo_likelihood import Training, fit_masked_model, score_pseudo_likelihood
+from isotherm.llm.tasks import sum_over_tasks
 from isotherm.llm.vocabulary import BOUNDARY
 from isotherm.llm.window_network import WindowNetwork
 from isotherm.llm.words import Words
@@ -63,6 +64,20 @@ def test_unseen_prose_scores_far_above_its_own_words_jumbled(spark, model):
     assert fluent[3] < 2.5 and jumbled[3] > 40
 
 
+@pytest.mark.parametrize("texts", [3, 1600])
+def test_every_word_is_a_training_target_once_at_any_size(spark, monkeypatch, texts):
+    examples = []
+
+    def recorded(*arguments):
+        total = sum_over_tasks(*arguments)
+        examples.append(total[0])
+        return total
+
+    monkeypatch.setattr(pseudo_likelihood, "sum_over_tasks", recorded)
+    fit_masked_model(documents(spark, [(n, chained_prose(n, 1000)) for n in range(texts)]), SMALL)
+    assert sum(examples) == 1000 * texts
+
+
 def test_a_score_is_the_sum_over_all_words_hidden_one_by_one(spark, model):
     texts = ["w1 w8 w17 unseen w2", "w3"]
     expected = []
