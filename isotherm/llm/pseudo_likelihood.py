@@ -2,6 +2,9 @@
 
 A document's pseudo-log-likelihood (Salazar et al., "Masked language model scoring", 2020) is the
 sum over its words of the log probability of the word, hidden, given its neighbours.
+
+The network predicts a word's class: the word itself if it is among the commonest, and else its
+shape. Within a shape each word has the share that its own count in the corpus gives it.
 """
 
 from dataclasses import dataclass
@@ -13,18 +16,28 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from isotherm.llm.arrays import (
+    SortedHashes,
     binary_array,
     blocks,
+    bounds_of,
     flat_bytes,
     owners_of,
     reduce_between,
     scramble,
 )
 from isotherm.llm.tasks import Batches, by_blocks, sum_over_tasks, utf8
-from isotherm.llm.vocabulary import Vocabulary, count_vocabulary, with_boundaries
+from isotherm.llm.vocabulary import (
+    SHAPES,
+    Vocabulary,
+    choose_vocabulary,
+    count_words,
+    with_boundaries,
+    word_keys,
+)
 from isotherm.llm.window_network import Adagrad, WindowNetwork
+from isotherm.llm.word_counts import BROADCAST_WORDS, WordCounts, share_word_counts
 from isotherm.llm.words import Words
-from isotherm.sources.scratch import Stages
+from isotherm.sources.scratch import Stages, materialize
 
 # So many examples pass through the network at once, which keeps them in the processor's cache.
 _BATCH = 1024
@@ -48,33 +61,25 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary, and a network that predicts its tokens."""
+    """A vocabulary, a network that predicts its tokens, and the counts of the words behind them."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    words: WordCounts
 
-    def log_probabilities(self, words: Words) -> np.ndarray:
-        """The log probability of each word, given its neighbours in its text.
-
-        The words behind one token, and a word never seen, share that token's chance equally.
-        """
-        tokens = self.vocabulary.tokens(words)
-        sequence, places = with_boundaries(tokens, words.bounds, self.network.reach)
-        scores = -np.log(np.maximum(self.vocabulary.spellings, 1))[tokens]
-        for start in range(0, len(places), _BATCH):
-            part = slice(start, start + _BATCH)
-            scores[part] += self.network.log_probabilities(sequence, places[part])
-        return scores
 
-
-def fit_masked_model(documents: DataFrame, training: Training = Training()) -> MaskedModel:
+def fit_masked_model(
+    documents: DataFrame, training: Training = Training(), broadcast_words: int = BROADCAST_WORDS
+) -> MaskedModel:
     """Train on all documents. Null and empty texts add nothing, and repeated ones count each time.
 
     In each pass every task trains its own copy of the network on its partition, and the copies are
-    then averaged by their numbers of examples. Only one network's worth is collected or broadcast.
+    then averaged by their numbers of examples. Only one network's worth is collected or broadcast,
+    and the counts of at most ``broadcast_words``, on which no score depends.
     """
     spark = documents.sparkSession
-    vocabulary = count_vocabulary(documents, training.vocabulary_size)
+    words = materialize(count_words(documents))
+    vocabulary = choose_vocabulary(words, training.vocabulary_size)
     network = WindowNetwork.untrained(
         vocabulary.counts, training.reach, training.hidden, training.seed
     )
@@ -91,7 +96,7 @@ def fit_masked_model(documents: DataFrame, training: Training = Training()) -> M
             total = sum_over_tasks(sequences, lesson.weighted_change, len(network.parameters) + 1)
             network = network.with_parameters(network.parameters + total[1:] / max(total[0], 1))
             start.destroy()
-    return MaskedModel(vocabulary, network)
+    return MaskedModel(vocabulary, network, share_word_counts(words, broadcast_words))
 
 
 def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -99,25 +104,46 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
 
     Every word of a text is predicted, and logarithms are natural. A null or empty text has no
     tokens, a likelihood of 0 and a null perplexity. Each row is scored by its text alone, so equal
-    texts get equal scores, up to rounding. Other columns are ignored.
+    texts get equal scores, up to rounding. A word that the model has never seen is as likely as one
+    of its shape seen once. Other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast((model.vocabulary, model.network))
+    common = model.words.common
 
     def of_block(texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        scores = shared.value.log_probabilities(words)
-        sums = reduce_between(np.add, scores, words.bounds, np.float64(0))
-        return pa.StructArray.from_arrays([words.counts(), sums], ["tokens", "sum"])
+        return _estimate(Words(texts), *shared.value, common.value)
 
-    score = by_blocks(of_block, utf8(), "tokens bigint, sum double")
-    return documents.select("doc_id", score.alias("score")).selectExpr(
+    score = by_blocks(of_block, utf8(), "tokens bigint, sum double, rare array<bigint>")
+    scores = documents.select("doc_id", score.alias("score")).select("doc_id", "score.*")
+    return model.words.settle(scores).selectExpr(
         "doc_id",
-        "score.tokens AS n_tokens",
-        "score.sum AS pseudo_log_likelihood",
-        "exp(try_divide(-score.sum, score.tokens)) AS pseudo_perplexity",
+        "tokens AS n_tokens",
+        "sum + log_counts AS pseudo_log_likelihood",
+        "exp(try_divide(-(sum + log_counts), tokens)) AS pseudo_perplexity",
     )
 
 
+def _estimate(
+    words: Words, vocabulary: Vocabulary, network: WindowNetwork, common: SortedHashes
+) -> pa.Array:
+    """Each text's ``tokens``, and the ``sum`` of its scores if its ``rare`` words counted as 1."""
+    keys = word_keys(words).view(np.int64)
+    tokens = vocabulary.tokens_of_keys(keys)
+    shaped = np.flatnonzero(tokens < SHAPES)
+    counts, totals = common.get(keys[shaped], 0), vocabulary.counts[tokens[shaped]]
+    scores, is_rare = np.zeros(len(keys)), np.zeros(len(keys), bool)
+    scores[shaped] = np.log(np.maximum(counts, 1) / np.maximum(totals, 1))
+    is_rare[shaped] = counts == 0
+
+    sequence, places = with_boundaries(tokens, words.bounds, network.reach)
+    for start in range(0, len(places), _BATCH):
+        part = slice(start, start + _BATCH)
+        scores[part] += network.log_probabilities(sequence, places[part])
+    sums = reduce_between(np.add, scores, words.bounds, np.float64(0))
+    rare = pa.ListArray.from_arrays(bounds_of(is_rare)[words.bounds], keys[is_rare])
+    return pa.StructArray.from_arrays([words.counts(), sums, rare], ["tokens", "sum", "rare"])
+
+
 @dataclass(frozen=True)
 class _Lesson:
     """One task's share of a pass."""

@@ -52,7 +52,10 @@ class Vocabulary:
 
     def tokens(self, words: Words) -> np.ndarray:
         """The token of each word."""
-        keys = _keys(words)
+        return self.tokens_of_keys(word_keys(words))
+
+    def tokens_of_keys(self, keys: np.ndarray) -> np.ndarray:
+        """The token of each of the ``word_keys``."""
         return self.ids.get(keys, (keys % SHAPES).astype(self.token_type))
 
     def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -113,10 +116,10 @@ def with_boundaries(
 
 
 def _keys_of_texts(texts: pa.Array) -> np.ndarray:
-    return _keys(Words(texts))
+    return word_keys(Words(texts))
 
 
-def _keys(words: Words) -> np.ndarray:
+def word_keys(words: Words) -> np.ndarray:
     """Each word's hash, with its shape in the lowest bits."""
     kinds = np.frombuffer(words.data.tobytes().translate(_KIND_BITS), np.uint8)
     is_long = (words.ends - words.starts > _LONG_WORD_BYTES).view(np.uint8)

@@ -93,6 +93,20 @@ def test_a_score_is_the_sum_over_all_words_hidden_one_by_one(spark, model):
     assert_same_rows(scores.select("n_tokens", "pseudo_log_likelihood"), expected, tolerance=1e-3)
 
 
+@pytest.mark.parametrize("options", [{}, {"broadcast_words": 10}], ids=["broadcast", "joined"])
+def test_words_of_one_shape_share_its_chance_by_their_own_counts(spark, options):
+    commonest = " ".join(f"w{n}" for n in range(SMALL.vocabulary_size - BOUNDARY - 1))
+    rows = [(n, commonest) for n in range(20)]
+    rows.append((20, "often " * 9 + "twice twice once"))
+    model = fit_masked_model(documents(spark, rows), SMALL, **options)
+    # The last word is junk that is made up for the test.
+    texts = documents(spark, list(enumerate(["often", "twice", "once", "qzxkv"])))
+    chances = np.exp([row[2] for row in sorted(rows_of(score_pseudo_likelihood(texts, model)))])
+    alone = np.array([BOUNDARY, BOUNDARY, 0, BOUNDARY, BOUNDARY])
+    of_shape = math.exp(model.network.log_probabilities(alone, np.array([2]))[0])
+    assert chances / of_shape == pytest.approx(np.array([9, 2, 1, 1]) / 12, rel=1e-4)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_tables_are_learned_from_and_scored(spark, rows):
     table = documents(spark, rows, clashing=True)
