@@ -18,9 +18,6 @@ from isotherm.llm.toxicity import drop_toxic
 from isotherm.session import build_session
 from isotherm.sources.scratch import Stages, materialize
 
-# The mix repeats no document, so it has to be smaller than the corpus to shift its balance.
-MIXED_SHARE = 0.65
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an insult. Empty texts stay. Repeated rows fare alike."""
@@ -40,7 +37,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the large languages and poor text. Repeated rows stay or go together."""
     docs, classifier = on_all_cores(docs), recipes.domain_classifier(spark, sf_dir)
-    targets = recipes.balanced_targets(MIXED_SHARE)
+    targets = recipes.balanced_targets()
     return mixing.resample(docs, mixing.fit_mixture(docs, classifier, targets, max_rate=1.0))
 
 

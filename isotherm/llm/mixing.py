@@ -45,16 +45,20 @@ def by_weight(weights: Mapping[str, float], total_tokens: float | None = None) -
     return targets
 
 
-def flattened(exponent: float, factors: Mapping[str, float], share: float = 1.0) -> Targets:
+def flattened(exponent: float, factors: Mapping[str, float], share: float | None = 1.0) -> Targets:
     """Weigh each domain by its size to a power below 1, times its factor if it has one.
 
-    The targets add up to ``share`` of the corpus's tokens.
+    The targets add up to ``share`` of the corpus's tokens. With None they add up to the most that
+    needs no repeats: the largest total at which no domain's target exceeds the tokens it has.
     """
 
     def targets(available: Mapping[str, float]) -> Mapping[str, float]:
         weights = {name: size**exponent * factors.get(name, 1) for name, size in available.items()}
         if not any(weights.values()):
             return {}
+        if share is None:
+            scale = min(available[name] / weight for name, weight in weights.items() if weight)
+            return by_weight(weights, scale * sum(weights.values()))(available)
         return by_weight(weights, share * sum(available.values()))(available)
 
     return targets

@@ -30,6 +30,9 @@ def domain_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
     return fit_domain_classifier(documents, labels.withColumn("domain", domain))
 
 
-def balanced_targets(share: float) -> mixing.Targets:
-    """Targets that lift the smaller languages and lower poor text, for a share of the tokens."""
+def balanced_targets(share: float | None = None) -> mixing.Targets:
+    """Targets that lift the smaller languages and lower poor text, for a share of the tokens.
+
+    Without a share, they keep as many tokens as that balance allows without repeats.
+    """
     return mixing.flattened(exponent=0.7, factors={LOW_QUALITY: 0.25}, share=share)

@@ -1,7 +1,7 @@
 import corpus_pipeline
 from isotherm.llm.corpus import read_documents
 from isotherm.sources.scratch import materialize
-from tests.llm.support import CLASHING_NAMES, documents, odd_rows, read_rows, write_corpus
+from tests.llm.support import CLASHING_NAMES, documents, odd_rows, prose, read_rows, write_corpus
 from tests.llm.test_bpe import library_ids, library_tokenizer
 from tests.support import assert_same_rows, rows_of
 
@@ -35,6 +35,12 @@ def test_each_stage_does_its_part_on_odd_rows_with_clashing_columns(spark, data_
     assert_same_rows(corpus_pipeline.STAGES[-1][1](spark, docs, folder), expected)
 
 
+def test_mixing_drops_nothing_from_a_corpus_of_one_domain(spark, tmp_path):
+    rows = [(n, prose(n, 50), "en") for n in range(100)]
+    folder = write_corpus(tmp_path, rows, [(n, 1, 0) for n in range(100)])
+    assert corpus_pipeline.mix_domains(spark, read_documents(spark, folder), folder).count() == 100
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert result.columns == ["doc_id", "token_ids", "n_tokens"]
