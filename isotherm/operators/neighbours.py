@@ -1,25 +1,46 @@
-"""Exact nearest neighbours on the globe, found by descending through ever finer grids."""
+"""Exact nearest neighbours on the globe, found in tiles of a few hundred targets each.
+
+A query first meets the targets of its own tile, which tells how far it has to look at most. It then
+visits every tile within that reach. Distances are compared within the tasks, so only the pairs that
+may be among the nearest are ever shuffled.
+"""
 
 import math
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from isotherm.functions import geo
-from isotherm.operators.joins import lookup_join
-from isotherm.operators.rows import spread_out
-from isotherm.operators.sites import GRID_SPLIT, POSITION, occupied_cells, position_point
+from isotherm.operators.rows import spread_out, without_nulls
+from isotherm.operators.sites import POSITION, position_point
+from isotherm.shipping import ship_library
 from isotherm.sources.scratch import materialize
 
 TARGET_POSITION = ("target_north", "target_east")
 
-# The coarsest cell holds the whole Earth, and the finest is four millimetres wide.
-_ROOT_SIDE_KM = 16_384.0
-_MAX_DEPTH = 16
-# The most cells or points that are broadcast. Each takes about 150 bytes.
-_MAX_BROADCAST_ROWS = 200_000
+# A sample of the targets places the borders of the tiles. No result depends on where they lie.
+_SAMPLED_PER_TILE = 16
+_MAX_SAMPLED = 1_000_000
+# A tile is copied once for every so many queries that visit it.
+_QUERIES_PER_COPY = 50_000
+# A task compares so many pairs at a time.
+_BLOCK_PAIRS = 100_000
+# Far more than NumPy's distances may differ from Spark's, which have the last word.
+_ROUNDING_KM = 1e-7
+
+
+class _Border(NamedTuple):
+    """A plane that halves a region. Each side is halved again, or is a tile and then None."""
+
+    axis: int
+    at: float
+    below: "_Border | None"
+    above: "_Border | None"
 
 
 def nearest_positions(
@@ -29,7 +50,7 @@ def nearest_positions(
     neighbours: int = 1,
     slack_km: float = 0.0,
     within: Sequence[str] = (),
-    leaf_size: int = 32,
+    leaf_size: int = 512,
 ) -> DataFrame:
     """For each distinct query position, its nearest distinct target positions, however far.
 
@@ -37,63 +58,138 @@ def nearest_positions(
     Besides the nearest ``neighbours`` it holds every target that is at most ``slack_km`` farther
     than the last of them, so that callers can break ties.
     """
-    query = [*within, *POSITION]
-    points = targets.select(*query).distinct().withColumn("point", position_point())
-    grids, leaves = _search_tree(points, within, leaf_size)
+    spark, query = queries.sparkSession, [*within, *POSITION]
+    ship_library(spark)
+    start = {"_tiling": F.xxhash64(F.lit(0), *within), "_tile": F.lit(1), "_reach": F.lit(0.0)}
+    queries, targets = (
+        without_nulls(rows, *query).select(*query).distinct().withColumns(start)
+        for rows in (queries, targets)
+    )
+    targets = materialize(targets)
+    tilings = spark.sparkContext.broadcast(_tilings(targets, max(leaf_size, 2 * neighbours)))
+
+    def to_own_tile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_sent_to_tiles(batch, tilings.value) for batch in batches)
+
+    def to_tiles_in_reach(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        blocks = _compared(asked, offered, neighbours, slack_km)
+        reach = np.concatenate([np.empty(0), *[reach for _, _, reach in blocks]])
+        return _sent_to_tiles(asked.assign(_reach=reach), tilings.value)
+
+    def close_pairs(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        known, pairs = asked["_reach"].to_numpy(), [np.empty((0, 2), np.int64)]
+        for block, chords, reach in _compared(asked, offered, neighbours, slack_km):
+            is_close = chords <= np.minimum(reach, known[block])[:, None]
+            pairs.append(np.argwhere(is_close) + (block.start, 0))
+        own, other = np.concatenate(pairs).T
+        found = offered[list(POSITION)].to_numpy()[other].T
+        return asked[query].take(own).assign(**dict(zip(TARGET_POSITION, found, strict=True)))
 
-    def prune(candidates: DataFrame, at_least: Column, at_most: Column) -> DataFrame:
-        """Drop the candidates that are certainly farther than enough others."""
-        ranked = Window.partitionBy("query_hash", *query).orderBy("at_most")
+    tile, schema = [*within, "_tile"], targets.schema
+    if tilings.value:
+        targets = materialize(targets.mapInPandas(to_own_tile, schema))
+        queries = queries.mapInPandas(to_own_tile, schema)
+        queries = _per_tile(queries, targets, tile, to_tiles_in_reach, schema)
+    else:
+        queries = queries.withColumn("_reach", F.lit(math.inf))
+    pair = targets.select(*query, *POSITION).toDF(*query, *TARGET_POSITION).schema
+    pairs = _per_tile(queries, targets, tile, close_pairs, pair)
+
+    def prune(candidates: DataFrame, distance: Column) -> DataFrame:
+        """Drop the candidates that are farther than enough others."""
+        ranked = Window.partitionBy("query_hash", *query).orderBy("distance_km")
         whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        reach = F.least("reach", F.nth_value("at_most", neighbours).over(whole) + slack_km)
-        return (
-            candidates.withColumns({"at_least": at_least, "at_most": at_most})
-            .where("at_least <= reach")
-            .withColumn("reach", reach)
-            .where("at_least <= reach")
-        )
-
-    here, unlimited = F.col("here"), F.lit(math.inf)
-    starts = queries.select(*query).distinct().withColumn("query_hash", F.xxhash64(*query))
-    frontier = (
-        spread_out(starts, "query_hash")
-        .withColumn("here", position_point())
-        .withColumns({"parent": geo.grid_cell(here, _ROOT_SIDE_KM), "reach": unlimited})
-    )
-    # The descent compares chords, which differ by no more than their arcs and are cheaper.
-    to_box = geo.gap_km(here, here, F.col("low"), F.col("high"))
-    to_sample = geo.chord_km(here, F.col("sample"))
-    for cells in grids:
-        close = prune(lookup_join(frontier, cells, [*within, "parent"]), to_box, to_sample)
-        frontier = close.withColumn("parent", F.col("cell")).select(*frontier.columns)
-
-    chord, arc = geo.chord_km(here, F.col("point")), geo.chord_to_arc(F.col("at_most"))
-    close = prune(lookup_join(frontier, leaves, [*within, "parent"]), chord, chord)
-    nearest = prune(close.withColumn("reach", unlimited), arc, arc)
-    return nearest.select(*query, *TARGET_POSITION, F.col("at_most").alias("distance_km"))
-
-
-def _search_tree(
-    points: DataFrame, within: Sequence[str], leaf_size: int
-) -> tuple[list[DataFrame], DataFrame]:
-    """Grids down to one with at most ``leaf_size`` points per cell, and the points under that."""
-    levels = spread_out(points, F.xxhash64("point")).withColumn(
-        "level", F.explode(F.sequence(F.lit(0), F.lit(_MAX_DEPTH)))
-    )
-    side = F.expr(f"{_ROOT_SIDE_KM}D / pow({GRID_SPLIT}, level)")
-    cells = materialize(occupied_cells(levels, side, ["level", *within]))
-    summary = cells.groupBy("level").agg(
-        F.count("*").alias("cells"), F.max("size").alias("fullest"), F.sum("size").alias("points")
+        reach = F.nth_value("distance_km", neighbours).over(whole) + slack_km
+        measured = candidates.withColumn("distance_km", distance).withColumn("reach", reach)
+        return measured.where("reach IS NULL OR distance_km <= reach")
+
+    pairs = spread_out(pairs.withColumn("query_hash", F.xxhash64(*POSITION)), "query_hash")
+    close = prune(pairs, geo.chord_km(position_point(), geo.to_point(*map(F.col, TARGET_POSITION))))
+    nearest = prune(close, geo.chord_to_arc(F.col("distance_km")))
+    return nearest.select(*query, *TARGET_POSITION, "distance_km")
+
+
+def _per_tile(
+    queries: DataFrame,
+    targets: DataFrame,
+    tile: list[str],
+    compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: StructType,
+) -> DataFrame:
+    """Compare each tile's queries with its targets. A tile in great demand has several copies."""
+    queries = materialize(queries)
+    demand = queries.groupBy(*tile).agg(F.ceil(F.count("*") / _QUERIES_PER_COPY).alias("_copies"))
+    busy, copies = F.broadcast(demand.where("_copies > 1")), F.coalesce("_copies", F.lit(1))
+
+    def grouped(rows: DataFrame, copy: Column):
+        copied = rows.join(busy, tile, "left").select(*rows.columns, copy.alias("_copy"))
+        return spread_out(copied, *tile, "_copy").groupBy(*tile, "_copy")
+
+    asked = grouped(queries, F.pmod(F.xxhash64(*POSITION), copies))
+    offered = grouped(targets, F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
+    return asked.cogroup(offered).applyInPandas(
+        lambda own, others: compare(own, others)[schema.names], schema
     )
 
-    def shared(rows: DataFrame, row_count: int) -> DataFrame:
-        return F.broadcast(rows) if row_count <= _MAX_BROADCAST_ROWS else rows
-
-    grids, point_count = [], 0
-    for above, grid in pairwise(sorted(summary.collect())):
-        point_count = above["points"]
-        if above["fullest"] > leaf_size:
-            grids.append(shared(cells.where(F.col("level") == grid["level"]), grid["cells"]))
-    parent = geo.grid_cell(F.col("point"), _ROOT_SIDE_KM / GRID_SPLIT ** len(grids))
-    leaves = points.toDF(*within, *TARGET_POSITION, "point").withColumn("parent", parent)
-    return grids, shared(leaves, point_count)
+
+def _tilings(targets: DataFrame, tile_size: int) -> dict[int, _Border]:
+    """The borders for each group of targets that needs more than one tile."""
+    count = targets.count()
+    if count < 2 * tile_size:
+        return {}
+    share = min(_SAMPLED_PER_TILE / tile_size, _MAX_SAMPLED / count, 1.0)
+    sample = targets.select("_tiling", *POSITION).sample(share, seed=0).toArrow().to_pandas()
+    borders = {key: _halved(_points(rows)) for key, rows in sample.groupby("_tiling")}
+    return {key: border for key, border in borders.items() if border}
+
+
+def _halved(points: np.ndarray) -> _Border | None:
+    half = len(points) // 2
+    if half < _SAMPLED_PER_TILE:
+        return None
+    axis = int(np.ptp(points, axis=0).argmax())
+    points = points[points[:, axis].argsort()]
+    return _Border(axis, float(points[half, axis]), _halved(points[:half]), _halved(points[half:]))
+
+
+def _sent_to_tiles(rows: pd.DataFrame, tilings: dict[int, _Border]) -> pd.DataFrame:
+    """Each row once for every tile within its reach. A reach of zero meets exactly one."""
+    points, reach = _points(rows), rows["_reach"].to_numpy()
+    sent, tiles = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+
+    def descend(border: _Border | None, members: np.ndarray, tile: int) -> None:
+        if border is None:
+            sent.append(members)
+            tiles.append(np.full(len(members), tile, np.int32))
+        elif len(members):
+            height = points[members, border.axis] - border.at
+            descend(border.below, members[height < reach[members]], 2 * tile)
+            descend(border.above, members[height >= -reach[members]], 2 * tile + 1)
+
+    for key, members in rows.groupby("_tiling").indices.items():
+        descend(tilings.get(key), members, 1)
+    return rows.take(np.concatenate(sent)).assign(_tile=np.concatenate(tiles))
+
+
+def _compared(
+    asked: pd.DataFrame, offered: pd.DataFrame, neighbours: int, slack_km: float
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Per block of queries: their chords to all targets, and the reach that these leave each.
+
+    Chords differ by no more than their arcs, and are cheaper.
+    """
+    here, there = _points(asked), _points(offered)
+    size = 1 + _BLOCK_PAIRS // max(len(there), 1)
+    for start in range(0, len(here), size):
+        block = slice(start, start + size)
+        chords = np.sqrt(sum((here[block, axis, None] - there[:, axis]) ** 2 for axis in range(3)))
+        last = np.full(len(chords), np.inf)
+        if len(there) >= neighbours:
+            last = np.partition(chords, neighbours - 1)[:, neighbours - 1]
+        yield block, chords, last + slack_km + _ROUNDING_KM
+
+
+def _points(rows: pd.DataFrame) -> np.ndarray:
+    north, east = np.radians(rows[list(POSITION)].to_numpy(float)).T
+    directions = np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)
+    return np.column_stack(directions) * geo.EARTH_RADIUS_KM

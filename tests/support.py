@@ -161,3 +161,16 @@ def physical_plan(rows) -> str:
     """The plan as text. Once the rows have been collected, it is the plan that ran."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return plan.partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_writes():
+    """Gather the plan behind each Parquet folder that is written meanwhile, by its path."""
+    write, plans = DataFrameWriter.parquet, {}
+
+    def record_and_write(writer, path):
+        plans[path] = physical_plan(writer._df)
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans

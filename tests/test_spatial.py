@@ -1,11 +1,19 @@
 import math
 import random
 
+from isotherm.operators import neighbours
 from isotherm.operators.components import connected_components
 from isotherm.operators.neighbours import nearest_positions
 from isotherm.operators.sites import with_degrees
 from isotherm.plans import geography, geography_sql
-from tests.support import assert_matches_sql, assert_same_rows, month, reading, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    month,
+    reading,
+    recorded_writes,
+    write_tables,
+)
 
 # The date line, a pole and an ordinary place, with the spread of the points around each.
 CLUSTERS = [(0.0, 180.0, 2.5), (89.8, 0.0, 1.5), (48.0, 11.0, 2.0), (48.0, 11.0, 0.0005)]
@@ -58,6 +66,24 @@ def test_nearest_positions_are_those_of_an_exhaustive_search(spark):
     assert_same_rows(nearest_positions(*tables, neighbours=3), expected, tolerance=1e-6)
 
 
+def test_a_search_over_many_tiles_is_exact_and_stores_few_rows_per_point(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_QUERIES_PER_COPY", 5, raising=False)
+    groups = {1: scattered(6, 100), 2: scattered(7, 30), 3: [(5.0, 5.0), (6.0, 6.0)], 4: []}
+    queries = [(group, *at) for group in groups for at in [*scattered(8, 8), (-60.0, -70.0)]]
+    targets = [(group, *at) for group, points in groups.items() for at in points]
+    layout = "era int, north double, east double"
+    tables = [spark.createDataFrame(rows, layout) for rows in (queries, targets)]
+    expected = [
+        (group, *query, *target, distance)
+        for group, *query in queries
+        for distance, target in sorted((haversine_km(query, t), t) for t in groups[group])[:3]
+    ]
+    with recorded_writes() as writes:
+        found = nearest_positions(*tables, neighbours=3, within=["era"], leaf_size=16)
+    assert_same_rows(found, expected, tolerance=1e-6)
+    assert sum(spark.read.parquet(path).count() for path in writes) < 4 * len(queries + targets)
+
+
 def test_every_city_finds_its_major_city_in_crowded_areas(spark, tmp_path):
     cities, majors = cities_at(scattered(3, 40)), cities_at(scattered(4, 80))
     folder = write_tables(tmp_path, city_temps=cities + majors[:5], major_city_temps=majors)
