@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from isotherm.functions.dates import month_start
 from isotherm.models import change_points
 from isotherm.operators.grouping import last_per_key
-from isotherm.operators.joins import lookup_join
+from isotherm.operators.joins import lookup_join, prefilter
 from isotherm.operators.neighbours import TARGET_POSITION, nearest_positions
-from isotherm.operators.rows import spread_out, without_nulls
+from isotherm.operators.rows import without_nulls
 from isotherm.operators.series import MONTH_COLUMNS, pack_years, usable_readings
 from isotherm.operators.sites import POSITION, SITE, with_position
+from isotherm.operators.sizing import task_count
 from isotherm.plans.layers import open_dataset
 from isotherm.schemas import CITY_SERIES
 from isotherm.shipping import ship_library
@@ -24,6 +25,8 @@ COVERAGE = 0.8
 _MARGIN_YEARS = change_points.WINDOW // 12
 _JUMPS = "array<struct<month:int,shift:double,score:double,witnesses:int>>"
 _SEARCH = ["decade", "strict"]
+# Regions are cut from bands of so many degrees of latitude.
+_BAND_DEGREES = 10
 
 
 def homogenize_city_series(
@@ -72,19 +75,22 @@ def find_series_jumps(city: DataFrame, *, neighbours: int = 6, max_passes: int =
 
     A pass tests each raw series against its neighbours as corrected so far. Only the series whose
     neighbours gained or lost a jump in the years they share are tested again, until none does. A
-    test needs one series and its few neighbours, so a region is never gathered in one place.
+    test needs one series and its few neighbours, so a dense area is never gathered in one task.
     """
     year = F.struct("yr", F.array(*MONTH_COLUMNS).alias("months"))
-    years = pack_years(city).groupBy(F.struct(*CITY_SERIES).alias("series"))
-    series = materialize(years.agg(F.sort_array(F.collect_list(year)).alias("years")))
+    tasks = task_count(city)
+    years = pack_years(city).select(F.struct(*CITY_SERIES).alias("series"), year.alias("year"))
+    years = years.repartition(tasks, "series").groupBy("series")
+    series = materialize(years.agg(F.sort_array(F.collect_list("year")).alias("years")))
     untested = {"jumps": F.array().cast(_JUMPS), "witnesses": F.lit(None).cast("array<int>")}
     with Stages(city.sparkSession) as stages:
-        links = due = stages.store(_neighbour_links(_decades(city, series), neighbours))
+        links = due = stages.store(_neighbour_links(_decades(city, series, tasks), neighbours))
         found = series.select("series").withColumns(untested)
         for _ in range(max_passes):
-            state = stages.store(_updated(found, _test(series, due, found)))
+            needed = series if due is links else _linked(series, due)
+            state = stages.store(_updated(found, _test(needed, due, found, tasks)))
             found, affected = state.drop("before"), stages.store(_affected(links, state))
-            due = links.join(affected, "series", "left_semi")
+            due = prefilter(links, affected, ["series"]).join(affected, "series", "left_semi")
             if affected.isEmpty():
                 break
         unsettled = due.select("series", F.lit(False).alias("is_settled")).distinct()
@@ -92,21 +98,26 @@ def find_series_jumps(city: DataFrame, *, neighbours: int = 6, max_passes: int =
     return series.join(found, "series").fillna({"is_settled": True})
 
 
-def _decades(city: DataFrame, series: DataFrame) -> DataFrame:
+def _decades(city: DataFrame, series: DataFrame, regions: int) -> DataFrame:
     """The ``months`` of each series per ``decade``, if it has a position and can be tested.
 
-    A series lies at its most frequent valid coordinates.
+    A series lies at its most frequent valid coordinates, in a ``region``. All regions have about
+    equally many series.
     """
     sites = with_position(usable_readings(city).groupBy(*SITE).count())
     sites = sites.select(F.struct(*CITY_SERIES).alias("series"), "count", *POSITION)
     length = F.size(F.array_compact(F.flatten("years.months")))
-    return materialize(
+    decades = (
         series.where(length >= 2 * change_points.MIN_OVERLAP)
-        .join(last_per_key(sites, ["series"], ["count"]), "series")
-        .select("series", *POSITION, F.inline("years"))
-        .groupBy("series", *POSITION, F.expr("yr - pmod(yr, 10) AS decade"))
+        .select("series", F.inline("years"))
+        .groupBy("series", F.expr("yr - pmod(yr, 10) AS decade"))
         .agg(F.sum(F.size(F.array_compact("months"))).alias("months"))
     )
+    positions = last_per_key(sites, ["series"], ["count"]).drop("count")
+    band = F.floor(F.col("north") / _BAND_DEGREES)
+    positions = positions.repartitionByRange(regions, band, "east", "series")
+    positions = materialize(positions.withColumn("region", F.spark_partition_id()))
+    return materialize(decades.join(positions, "series"))
 
 
 def _neighbour_links(decades: DataFrame, count: int) -> DataFrame:
@@ -125,12 +136,18 @@ def _neighbour_links(decades: DataFrame, count: int) -> DataFrame:
     # Of the series that share a spot, only the first few can be among anyone's nearest.
     candidates = _first(candidates.toDF(*spot, "neighbour", "months"), spot, preference, count + 1)
     nearby = nearest_positions(searches, eligible, neighbours=count + 1, within=_SEARCH)
-    offers = lookup_join(nearby, candidates, spot)
-    pairs = lookup_join(searches.drop("months"), offers, [*_SEARCH, *POSITION])
-    pairs = pairs.where("series <> neighbour")
+    offer = F.struct(*_SEARCH, "distance_km", (-F.col("months")).alias("brevity"), "neighbour")
+    offers = (
+        lookup_join(nearby, candidates, spot)
+        .groupBy(*POSITION)
+        .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+    )
+    suits = "o.decade = decade AND o.strict = strict AND o.neighbour <> series"
+    chosen = F.expr(f"slice(filter(offers, o -> {suits}), 1, {count}).neighbour")
     return (
-        _first(pairs, ["series", *_SEARCH], ["distance_km", *preference], count)
-        .groupBy("series", "neighbour")
+        lookup_join(searches, offers, POSITION)
+        .select("region", "series", "decade", F.explode(chosen).alias("neighbour"))
+        .groupBy("region", "series", "neighbour")
         .agg(
             (F.min("decade") - _MARGIN_YEARS).alias("first_yr"),
             (F.max("decade") + 9 + _MARGIN_YEARS).alias("last_yr"),
@@ -144,10 +161,17 @@ def _first(rows: DataFrame, group: list[str], order: list[Column | str], count:
     return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
-def _test(series: DataFrame, links: DataFrame, found: DataFrame) -> DataFrame:
+def _linked(series: DataFrame, links: DataFrame) -> DataFrame:
+    """The series at either end of the links, so that a pass does not shuffle all the others."""
+    ends = links.select(F.explode(F.array("series", "neighbour")).alias("series"))
+    return prefilter(series, ends, ["series"])
+
+
+def _test(series: DataFrame, links: DataFrame, found: DataFrame, regions: int) -> DataFrame:
     """Test the series that have links against their neighbours, corrected for the jumps found.
 
-    A neighbour sends only the years for which it is needed, in single precision.
+    A neighbour sends only the years for which it is needed, in single precision. Each region is
+    tested by one task, so the copies that a neighbour sends travel together and compress well.
     """
     ship_library(series.sparkSession)
 
@@ -156,21 +180,30 @@ def _test(series: DataFrame, links: DataFrame, found: DataFrame) -> DataFrame:
         results = map(change_points.find_jumps, own.to_dict("records"), others)
         return pd.DataFrame(results, columns=["jumps", "witnesses"])
 
-    def flat(kind: str) -> list[Column]:
-        temperatures = F.flatten("years.months").cast(f"array<{kind}>")
-        return [F.col("years.yr").alias("years"), temperatures.alias("temperatures")]
-
-    corrected = series.join(found.select("series", "jumps"), "series")
-    others = (
-        lookup_join(links, corrected.withColumnRenamed("series", "neighbour"), ["neighbour"])
-        .withColumn("years", F.expr("filter(years, y -> y.yr BETWEEN first_yr AND last_yr)"))
-        .select("series", F.struct(*flat("float"), "jumps").alias("other"))
-        .transform(spread_out, "series")
-        .groupBy("series")
-        .agg(F.collect_list("other").alias("others"))
+    records = series.selectExpr(
+        "series AS neighbour", "years.yr AS years", "flatten(years.months) AS temperatures"
+    )
+    itself = links.selectExpr("region", "series", "series AS neighbour").distinct()
+    links = lookup_join(links, found.selectExpr("series AS neighbour", "jumps"), ["neighbour"])
+    needed = {
+        "skipped": F.expr("size(filter(years, yr -> yr < first_yr))"),
+        "taken": F.expr("size(filter(years, yr -> yr BETWEEN first_yr AND last_yr))"),
+    }
+    temperatures = F.expr("slice(temperatures, 12 * skipped + 1, 12 * taken)").cast("array<float>")
+    years = F.expr("slice(years, skipped + 1, taken)")
+    other = F.struct(years.alias("years"), temperatures.alias("temperatures"), "jumps")
+    own, is_own = F.struct("years", "temperatures"), F.col("series") == F.col("neighbour")
+    sides = F.when(is_own, own).alias("own"), F.when(~is_own, other).alias("other")
+    return (
+        lookup_join(links.unionByName(itself, allowMissingColumns=True), records, ["neighbour"])
+        .withColumns(needed)
+        .select("region", "series", *sides)
+        .repartitionById(regions, "region")
+        .groupBy("region", "series")
+        .agg(F.first("own", ignorenulls=True).alias("own"), F.collect_list("other").alias("others"))
+        .select("series", find_jumps("own", "others").alias("result"))
+        .select("series", "result.*")
     )
-    result = find_jumps(F.struct(*flat("double")), "others").alias("result")
-    return others.join(series, "series").select("series", result).select("series", "result.*")
 
 
 def _updated(found: DataFrame, tested: DataFrame) -> DataFrame:
