@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from isotherm.functions.numbers import clamp
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.series import MONTH_COLUMNS, pack_years
+from isotherm.operators.sizing import task_count
+from isotherm.operators.stretches import by_stretch, in_stretches, stretch_keys
 from isotherm.plans.layers import open_dataset
 from isotherm.schemas import CITY_SEASON, CITY_SERIES, COUNTRY_KEY
 from isotherm.sources.scratch import materialize
@@ -22,16 +24,27 @@ def infill_city_months(spark: SparkSession, data_dir: str) -> DataFrame:
     the mean anomaly that the other cities of its country had then. It is null without a normal.
     Missing months have a null ``temperature``, and the known ones show how good the estimates are.
     """
-    years = pack_years(open_dataset(spark, data_dir).table("staging.city"))
+    city = open_dataset(spark, data_dir).table("staging.city")
+    tasks = task_count(city)
+    years = pack_years(city).repartition(tasks, *CITY_SERIES)
+    months = materialize(_with_normals(_every_month(years)))
+    return by_stretch(_estimates, "country", months, years=1, tasks=tasks)
+
+
+def _estimates(months: DataFrame) -> DataFrame:
     anomaly = clamp(F.col("temperature") - F.col("normal"), _LARGEST_ANOMALY).cast(_EXACT)
-    months = materialize(_with_normals(_every_month(years)).withColumn("anomaly", anomaly))
-    countries = months.groupBy(*COUNTRY_KEY).agg(
-        F.sum("anomaly").cast("decimal(37, 12)").alias("total"), F.count("anomaly").alias("cities")
-    )
+    months = months.withColumn("anomaly", anomaly)
+    totals = {"total": F.sum("anomaly"), "cities": F.count("anomaly")}
+    if in_stretches(months):
+        country = Window.partitionBy(*stretch_keys(months, COUNTRY_KEY))
+        months = months.withColumns({name: value.over(country) for name, value in totals.items()})
+    else:
+        sums = [value.alias(name) for name, value in totals.items()]
+        months = lookup_join(months, months.groupBy(*COUNTRY_KEY).agg(*sums), COUNTRY_KEY)
+    total = F.col("total").cast("decimal(37, 12)")
     others = F.col("cities") - F.isnotnull("anomaly").cast("int")
-    weather = F.try_divide((F.col("total") - F.zeroifnull("anomaly")).cast("double"), others)
+    weather = F.try_divide((total - F.zeroifnull("anomaly")).cast("double"), others)
     estimate = clamp(F.col("normal") + F.zeroifnull(weather)).alias("estimate")
-    months = lookup_join(months, countries, COUNTRY_KEY)
     return months.select(*CITY_SERIES, "dt", "temperature", estimate)
 
 

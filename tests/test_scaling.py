@@ -1,8 +1,22 @@
 """Shuffles and tasks that have to stay in proportion to the input, with unchanged results."""
 
+import re
+
+import pytest
+
 from isotherm.jobs import JOBS
 from isotherm.models import homogenization
-from tests.support import assert_same_rows, physical_plan, recorded_writes, settings
+from isotherm.operators import stretches
+from tests.support import (
+    assert_same_rows,
+    month,
+    physical_plan,
+    reading,
+    recorded_writes,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 
 def plans_of(job: str, spark, folder: str, *arguments) -> str:
@@ -17,3 +31,34 @@ def test_a_later_pass_takes_only_the_series_that_are_still_linked(spark):
     series = spark.range(10).selectExpr("struct(id) AS series")
     links = spark.sql("SELECT struct(1L AS id) AS series, struct(7L AS id) AS neighbour")
     assert_same_rows(homogenization._linked(series, links).select("series.id"), [(1,), (7,)])
+
+
+def assert_places_stay_together(plans: str) -> None:
+    """No shuffle may deal out the rows of a place month by month."""
+    shuffles = re.findall(r"Exchange hashpartitioning.*", plans)
+    assert shuffles
+    assert [s for s in shuffles if "dt#" in s and re.search(r"\b(city|country|state)#", s)] == []
+
+
+@pytest.fixture
+def crowded(monkeypatch):
+    """Let a few rows crowd a stretch, so that small tables have stretches of both kinds."""
+    monkeypatch.setattr(stretches, "is_small", lambda rows: False)
+    monkeypatch.setattr(stretches, "CROWDED_ROWS", 20)
+
+
+def test_infilling_keeps_a_country_year_together_unless_it_is_crowded(spark, tmp_path, request):
+    cities = [("Ash", "Arden", 30), ("Elm", "Arden", 28), ("Oak", "Borland", 40)]
+    rows = [
+        reading(month(2000, n), float(n * length % 17), city, country)
+        for city, country, length in cities
+        for n in range(1, length)
+        if n != length // 2
+    ]
+    folder = write_tables(tmp_path, city_temps=rows)
+    assert_places_stay_together(plans_of("infill_city_months", spark, folder))
+    together = rows_of(JOBS["infill_city_months"](spark, folder))
+    request.getfixturevalue("crowded")
+    apart = JOBS["infill_city_months"](spark, folder)
+    assert "Union" in physical_plan(apart)
+    assert_same_rows(apart, together, tolerance=0)
