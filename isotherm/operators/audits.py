@@ -21,17 +21,31 @@ class ForeignKey(NamedTuple):
     parent: str
 
 
-def key_counts(rows: DataFrame, key: Sequence[str], **conditions: Column) -> DataFrame:
+def key_counts(
+    rows: DataFrame, key: Sequence[str], *, monthly: bool = False, **conditions: Column
+) -> DataFrame:
     """One row: ``row_count``, ``key_count`` and ``repeated_keys``. Null is a key value.
 
-    The same scan also counts the rows that meet each of the named conditions.
+    The same scan also counts the rows that meet each of the named conditions. With ``monthly``, the
+    keys that differ only in the month of ``dt`` are counted side by side in one row. The result is
+    the same, but monthly series then fill twelve times fewer rows.
     """
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    per_key = rows.groupBy(*key).agg(F.count("*").alias("count"), *counts)
-    return per_key.selectExpr(
-        "coalesce(sum(count), 0) AS row_count",
-        "count(*) AS key_count",
-        "count_if(count > 1) AS repeated_keys",
+    group, slots = list(key), ["true"]
+    if monthly:
+        rows = rows.withColumn("_month", F.expr("coalesce(month(dt), 1)"))
+        group = [*[name for name in key if name != "dt"], F.year("dt"), F.dayofmonth("dt")]
+        slots = [f"_month = {month}" for month in range(1, 13)]
+    sizes = {f"_size_{position}": F.expr(slot) for position, slot in enumerate(slots)}
+    counts = [F.count_if(condition).alias(name) for name, condition in (sizes | conditions).items()]
+
+    def total(term: str) -> str:
+        return f"coalesce(sum({' + '.join(map(term.format, sizes))}), 0)"
+
+    counted = rows.groupBy(*group).agg(*counts)
+    return counted.selectExpr(
+        f"{total('{}')} AS row_count",
+        f"{total('int({} > 0)')} AS key_count",
+        f"{total('int({} > 1)')} AS repeated_keys",
         *[f"coalesce(sum({name}), 0) AS {name}" for name in conditions],
     )
 

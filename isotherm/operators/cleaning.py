@@ -9,6 +9,7 @@ from isotherm.functions.dates import date_literal
 from isotherm.functions.text import cast_or_fail
 from isotherm.operators.grouping import first_per_key
 from isotherm.operators.joins import lookup_join
+from isotherm.operators.stretches import SPAN, in_stretches, stretch_keys
 from isotherm.schemas import (
     CITY_KEY,
     EXACT_DECIMAL,
@@ -42,7 +43,7 @@ def after_cutoff(readings: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
 
 def one_per_city_month(city: DataFrame, **totals: Column) -> DataFrame:
     """Keep one whole row per month and city name, so namesakes in two countries collapse."""
-    return first_per_key(city, CITY_KEY, SURVIVOR_ORDER, **totals)
+    return first_per_key(city, stretch_keys(city, CITY_KEY), SURVIVOR_ORDER, **totals)
 
 
 def major_city_months(major_city: DataFrame) -> DataFrame:
@@ -52,7 +53,12 @@ def major_city_months(major_city: DataFrame) -> DataFrame:
 
 def flag_major_cities(city: DataFrame, major_city: DataFrame) -> DataFrame:
     """Add ``major_city``: 1 where the major-city source has that name and month, else null."""
-    return lookup_join(city, major_city_months(major_city), CITY_KEY, "left")
+    if not in_stretches(city):
+        return lookup_join(city, major_city_months(major_city), CITY_KEY, "left")
+    months = major_city.groupBy("city", SPAN).agg(F.collect_set("dt").alias("months"))
+    flag = F.expr("if(array_contains(months, dt), 1L, NULL) AS major_city")
+    listed = city.join(months.hint("shuffle_hash"), ["city", SPAN], "left")
+    return listed.select(*city.columns, flag)
 
 
 def typed_globe(globe: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The audits that a build stores with each layer. Each reads a table once, for all checks."""
+"""The audits that a build stores with each layer. Only counts are shuffled, never a table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +21,22 @@ def store_temperature_audit(warehouse: Warehouse, countries: DataFrame, layer: s
     ``countries``. A count that does not apply to a table is null.
     """
     months = warehouse.table("modeled.globe").select("dt", _mark("has_month")).distinct()
-    countries = countries.select("country", _mark("has_country"))
 
     def audit(table: str) -> DataFrame:
-        rows = join_months(warehouse.table(f"{layer}.{table}"), months, "left")
+        rows = warehouse.table(f"{layer}.{table}")
         checks = {"orphan_count": F.isnull("has_month")}
-        if layer != "staging" and table in ("city", "state"):
-            rows = lookup_join(rows, countries, ["country"], "left")
-            checks["countryless_count"] = F.isnull("has_country")
         if "major_city" in rows.columns:
             checks["major_count"] = F.isnotnull("major_city")
-        skipped = [name for name in ("countryless_count", "major_count") if name not in checks]
-        counts = key_counts(rows, TEMPERATURE_KEYS[table], **checks)
-        counts = counts.select("*", *[F.lit(None).cast("long").alias(name) for name in skipped])
+        dated = join_months(rows, months, "left")
+        counts = key_counts(dated, TEMPERATURE_KEYS[table], monthly=True, **checks)
+        if layer != "staging" and table in ("city", "state"):
+            lost = lookup_join(rows.groupBy("country").count(), countries, ["country"], "left_anti")
+            counts = counts.crossJoin(lost.selectExpr("nvl(sum(count), 0) AS countryless_count"))
+        optional = {
+            name: name if name in counts.columns else f"bigint(NULL) AS {name}"
+            for name in ("countryless_count", "major_count")
+        }
+        counts = counts.selectExpr(*counts.drop(*optional).columns, *optional.values())
         return labeled(counts, layer=layer, table_name=table)
 
     counts = stack(map(audit, TEMPERATURE_TABLES[layer]))

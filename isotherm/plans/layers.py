@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from isotherm.metrics import TOPIC_CODES
 from isotherm.operators import cleaning, reshape
 from isotherm.operators.joins import prefilter
+from isotherm.operators.stretches import by_stretch
 from isotherm.schemas import CITY_KEY, STAGING_SOURCES
 from isotherm.session import run_together
 from isotherm.sources.raw import read_raw
@@ -48,10 +49,9 @@ class Dataset:
             case ["staging", table] if table in STAGING_SOURCES:
                 return read_raw(self.spark, self._warehouse.root, STAGING_SOURCES[table])
             case ["modeled", "city"]:
-                city = cleaning.distinct_readings(self.table("staging.city"))
-                return cleaning.flag_major_cities(city, self.table("staging.major_city"))
+                return self._flagged(cleaning.distinct_readings, self.table("staging.city"))
             case ["modeled", "country" | "state" as table]:
-                return cleaning.distinct_readings(self.table(f"staging.{table}"))
+                return by_stretch(cleaning.distinct_readings, table, self.table(f"staging.{table}"))
             case ["modeled", "globe"]:
                 return cleaning.typed_globe(self.table("staging.globe"))
             case ["modeled", topic] if topic in TOPIC_CODES:
@@ -98,16 +98,20 @@ class Dataset:
         return self._curate_cities(pick_keys)
 
     def _curate_cities(self, pick_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        def survivors(readings: DataFrame) -> DataFrame:
-            return cleaning.one_per_city_month(pick_keys(cleaning.after_cutoff(readings)))
-
         if self._warehouse.exists("modeled.city"):
-            return survivors(self.table("modeled.city"))
-        # Keeping one row per key removes exact repeats too, and leaves the rows partitioned for
-        # the join with the flags. One shuffle thus does the work of both layers.
-        city = survivors(cleaning.with_temperature(self.table("staging.city")))
-        flags = cleaning.major_city_months(self.table("staging.major_city"))
-        return city.join(flags, list(CITY_KEY), "left").select(*city.columns, "major_city")
+            city = pick_keys(cleaning.after_cutoff(self.table("modeled.city")))
+            return by_stretch(cleaning.one_per_city_month, "city", city)
+        # Keeping one row per key removes exact repeats too, so one shuffle does for both layers.
+        city = cleaning.after_cutoff(cleaning.with_temperature(self.table("staging.city")))
+        return self._flagged(cleaning.one_per_city_month, pick_keys(city))
+
+    def _flagged(self, deduplicate: Callable[[DataFrame], DataFrame], city: DataFrame) -> DataFrame:
+        """Deduplicate city readings and flag the major ones, with one shuffle of each source."""
+
+        def step(readings: DataFrame, majors: DataFrame) -> DataFrame:
+            return cleaning.flag_major_cities(deduplicate(readings), majors)
+
+        return by_stretch(step, "city", city, self.table("staging.major_city"))
 
 
 def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:

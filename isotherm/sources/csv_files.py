@@ -81,9 +81,12 @@ def column_name(label: str) -> str:
     return "_".join(re.findall(r"[^\W_]+", words)).lower() or label
 
 
-def write_csv(rows: DataFrame, path: str, *, rows_per_file: int = 0) -> None:
+def write_csv(
+    rows: DataFrame, path: str, *, rows_per_file: int = 0, compression: str | None = None
+) -> None:
     """Write a new folder of CSV files from which ``read_csv`` recovers exactly the same rows."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.csv(path, compression=compression)
 
 
 def read_schema_file(spark: SparkSession, path: str) -> StructType:

@@ -7,8 +7,11 @@ import pytest
 from isotherm.jobs import JOBS
 from isotherm.models import homogenization
 from isotherm.operators import stretches
+from isotherm.plans import builds
+from isotherm.sources.csv_files import write_csv
 from tests.support import (
     assert_same_rows,
+    frame,
     month,
     physical_plan,
     reading,
@@ -62,3 +65,17 @@ def test_infilling_keeps_a_country_year_together_unless_it_is_crowded(spark, tmp
     apart = JOBS["infill_city_months"](spark, folder)
     assert "Union" in physical_plan(apart)
     assert_same_rows(apart, together, tolerance=0)
+
+
+def test_a_build_reads_gzipped_sources_and_keeps_places_together(spark, warehouse, tmp_path):
+    rows = [reading(month(2000), 1.0, "two\nlines"), reading(month(2000), 2.0, country="Borland")]
+    sources = {"city_temps": rows, "country_temps": [(month(2000), 1.0, 0.1, "Arden")]}
+    for name in (*sources, "major_city_temps", "state_temps", "globe_temps"):
+        table = frame(spark, name, sources.get(name, []))
+        write_csv(table, f"{tmp_path}/{name}.csv", compression="gzip")
+    with recorded_writes() as plans:
+        builds.build_temperatures(str(tmp_path), warehouse, multiline=True)
+    assert_places_stay_together("\n".join(plans.values()))
+    assert_same_rows(warehouse.table("staging.city"), rows)
+    audit = warehouse.table("audit.curated_temperatures").select("table_name", "countryless_count")
+    assert_same_rows(audit, [("city", 1), ("state", 0), ("country", None)])
