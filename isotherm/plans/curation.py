@@ -7,13 +7,14 @@ Unless ``snapshots`` is off, it also writes each stage as JSON Lines to a timest
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.metrics import TOPIC_CODES
 from isotherm.operators import cleaning, reshape
 from isotherm.operators.joins import lookup_join
+from isotherm.operators.stretches import by_stretch, in_stretches, stretch_keys
 from isotherm.plans.layers import Dataset, open_dataset
 from isotherm.session import run_together
 from isotherm.sources.scratch import Stages
@@ -32,19 +33,20 @@ def store_curated(warehouse: Warehouse, table: str, *, snapshots: bool = False)
     """Replace one curated table with the rows that follow from its stored modeled table."""
     name = f"curated.{table}"
     store = partial(warehouse.store, name, schema=CURATED_SCHEMAS[table], replace=True)
-    rows = Dataset(warehouse).derive(name)
     if not snapshots:
-        return store(rows)
+        return store(Dataset(warehouse).derive(name))
     run, modeled = new_run_folder(warehouse, name), warehouse.table(f"modeled.{table}")
     with Stages(warehouse.spark) as scratch:
         stages = {"input": modeled}
         if table in TOPIC_CODES:
             stages["year_lists"] = reshape.nest_years(modeled)
-        elif table == "city":
+        if table == "city":
             filtered = cleaning.after_cutoff(modeled)
-            rows = scratch.store(cleaning.one_per_city_month(filtered, record_count=F.count("*")))
-            sizes = rows.where("record_count > 1").select(*schemas.CITY_KEY, "record_count")
-            stages |= {"filtered": filtered, "grouped": _grouped(filtered, scratch.store(sizes))}
+            grouped = scratch.store(by_stretch(_grouped, "city", filtered))
+            stages |= {"filtered": filtered, "grouped": grouped}
+            rows = _survivors(grouped)
+        else:
+            rows = Dataset(warehouse).derive(name)
 
         def store_output() -> None:
             store(rows)
@@ -62,10 +64,22 @@ def trial_curation(table: str, warehouse: Warehouse, *, rows: int = 20) -> DataF
     return store_curated(trial, table, snapshots=True)
 
 
-def _grouped(records: DataFrame, repeated_keys: DataFrame) -> DataFrame:
+def _grouped(records: DataFrame) -> DataFrame:
     """Every record with the ``record_count`` of its key: one layout for groups of any size."""
-    sized = lookup_join(records, repeated_keys, schemas.CITY_KEY, "left", match_nulls=True)
-    return sized.fillna({"record_count": 1})
+    key = stretch_keys(records, schemas.CITY_KEY)
+    if in_stretches(records):
+        return records.withColumn("record_count", F.count("*").over(Window.partitionBy(*key)))
+    sizes = records.groupBy(*key).agg(F.count("*").alias("record_count"))
+    return lookup_join(records, sizes, key, match_nulls=True)
+
+
+def _survivors(grouped: DataFrame) -> DataFrame:
+    """One record per key. Only those that share their key are shuffled again."""
+    alone, rivals = (
+        grouped.where(size).drop("record_count")
+        for size in ("record_count = 1", "record_count > 1")
+    )
+    return alone.unionByName(by_stretch(cleaning.one_per_city_month, "city", rivals))
 
 
 def _curate(

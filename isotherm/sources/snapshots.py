@@ -15,7 +15,6 @@ def new_run_folder(warehouse: Warehouse, table: str) -> str:
 def write_snapshot(rows: DataFrame, run_folder: str, stage: str) -> None:
     """Write a stage as JSON Lines: one record per line, with its nulls spelled out.
 
-    The files are gzipped, at the fastest level, as plain text would be forty times the input.
+    The files are gzipped, as plain text would be forty times the input.
     """
-    writer = rows.write.option("zlib.compress.level", "BEST_SPEED")
-    writer.json(f"{run_folder}/{stage}", compression="gzip", ignoreNullFields=False)
+    rows.write.json(f"{run_folder}/{stage}", compression="gzip", ignoreNullFields=False)

@@ -10,6 +10,7 @@ from isotherm.operators import stretches
 from isotherm.plans import builds
 from isotherm.sources.csv_files import write_csv
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     frame,
     month,
@@ -18,6 +19,7 @@ from tests.support import (
     recorded_writes,
     rows_of,
     settings,
+    sql_of,
     write_tables,
 )
 
@@ -79,3 +81,9 @@ def test_a_build_reads_gzipped_sources_and_keeps_places_together(spark, warehous
     assert_same_rows(warehouse.table("staging.city"), rows)
     audit = warehouse.table("audit.curated_temperatures").select("table_name", "countryless_count")
     assert_same_rows(audit, [("city", 1), ("state", 0), ("country", None)])
+
+
+def test_curation_keeps_cities_together_unless_they_are_crowded(spark, awkward_dir, request):
+    assert_places_stay_together(plans_of("curate_city", spark, awkward_dir))
+    request.getfixturevalue("crowded")
+    assert_matches_sql(JOBS["curate_city"](spark, awkward_dir), awkward_dir, sql_of("curate_city"))
