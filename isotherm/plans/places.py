@@ -1,6 +1,8 @@
 """The temperature sources in normal form: a table of places, and one of their readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+import itertools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.operators.joins import lookup_join
@@ -32,11 +34,10 @@ def build_place_hierarchy(
     with Stages(spark) as stages:
         readings = stages.store(_all_readings(open_dataset(spark, data_dir)))
         is_placed = F.isnotnull("dt") & F.isnotnull("place") & F.isnotnull("country")
-        # Storing the numbered places fixes their ids before anything refers to them.
-        places = _places(readings.where(is_placed))
-        places = stages.store(places.select(F.monotonically_increasing_id().alias("place_id"), "*"))
-        ids = places.select("place_id", *PLACE)
-        placed = lookup_join(readings.where(is_placed), ids, PLACE, match_nulls=True)
+        places = stages.store(_places(readings.where(is_placed)))
+        place_id = _unique_id(places).alias("place_id")
+        places = places.select(place_id, "*")
+        placed = readings.where(is_placed).select(place_id, "*")
         warehouse.replace_all(
             {
                 "normalized.places": _with_parents(places),
@@ -91,6 +92,18 @@ def _places(readings: DataFrame) -> DataFrame:
     )
 
 
+def _unique_id(places: DataFrame) -> Column:
+    """A hash that tells all these places apart, so that a reading finds its id without a join."""
+    ids = map(_hashed_place, itertools.count())
+    return next(each for each in ids if places.groupBy(each).count().where("count > 1").isEmpty())
+
+
+def _hashed_place(seed: int) -> Column:
+    # The hash skips nulls, so it has to be told where they are.
+    hashed = F.xxhash64(F.lit(seed), *PLACE, *map(F.isnull, PLACE))
+    return F.shiftrightunsigned(hashed, 1)
+
+
 def _with_parents(places: DataFrame) -> DataFrame:
     is_country = F.col("place_kind") == "country"
     countries = places.where(is_country).selectExpr("country", "place_id AS country_id")

@@ -7,7 +7,7 @@ import pytest
 from isotherm.jobs import JOBS
 from isotherm.models import homogenization
 from isotherm.operators import stretches
-from isotherm.plans import builds
+from isotherm.plans import builds, places
 from isotherm.sources.csv_files import write_csv
 from tests.support import (
     assert_matches_sql,
@@ -87,3 +87,17 @@ def test_curation_keeps_cities_together_unless_they_are_crowded(spark, awkward_d
     assert_places_stay_together(plans_of("curate_city", spark, awkward_dir))
     request.getfixturevalue("crowded")
     assert_matches_sql(JOBS["curate_city"](spark, awkward_dir), awkward_dir, sql_of("curate_city"))
+
+
+def test_readings_get_their_place_without_a_join_even_if_a_hash_collides(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    hashed = places._hashed_place
+    monkeypatch.setattr(places, "_hashed_place", lambda seed: hashed(seed) * min(seed, 1))
+    rows = [reading(month(2000), 1.0, at=at) for at in [("1N", None), (None, "1N"), (None, None)]]
+    with recorded_writes() as plans:
+        folder = write_tables(tmp_path / "raw", city_temps=rows)
+        found = places.build_place_hierarchy(spark, folder, warehouse)
+    assert len(set(rows_of(found.select("place_id")))) == 4
+    (plan,) = [plan for path, plan in plans.items() if "/normalized/readings/" in path]
+    assert "Join" not in plan and "Exchange" not in plan
