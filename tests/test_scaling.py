@@ -6,8 +6,9 @@ import pytest
 
 from isotherm.jobs import JOBS
 from isotherm.models import homogenization
-from isotherm.operators import stretches
+from isotherm.operators import sizing, stretches
 from isotherm.plans import builds, places
+from isotherm.plans.layers import open_dataset
 from isotherm.sources.csv_files import write_csv
 from tests.support import (
     assert_matches_sql,
@@ -69,6 +70,25 @@ def test_infilling_keeps_a_country_year_together_unless_it_is_crowded(spark, tmp
     assert_same_rows(apart, together, tolerance=0)
 
 
+def test_cities_are_modeled_with_one_shuffle_of_each_source(spark, awkward_dir):
+    plans = plans_of("model_city", spark, awkward_dir)
+    assert_places_stay_together(plans)
+    assert len(re.findall(r"\bExchange ", plans)) == 2
+
+
+def test_tasks_grow_in_number_with_the_input(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, city_temps=[reading(month(2000), 1.0)])
+    size = (tmp_path / "city_temps.parquet").stat().st_size
+    monkeypatch.setattr(sizing, "TASK_BYTES", size / 512)
+    assert ", 512), REPARTITION" in physical_plan(open_dataset(spark, folder).table("modeled.city"))
+
+
+def test_crowded_cities_are_spread_out_and_modeled_alike(spark, awkward_dir, crowded):
+    modeled = open_dataset(spark, awkward_dir).table("modeled.city")
+    assert "Union" in physical_plan(modeled)
+    assert_matches_sql(modeled, awkward_dir, sql_of("model_city"))
+
+
 def test_a_build_reads_gzipped_sources_and_keeps_places_together(spark, warehouse, tmp_path):
     rows = [reading(month(2000), 1.0, "two\nlines"), reading(month(2000), 2.0, country="Borland")]
     sources = {"city_temps": rows, "country_temps": [(month(2000), 1.0, 0.1, "Arden")]}
