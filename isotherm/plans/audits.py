@@ -26,7 +26,9 @@ def key_report(data: Dataset, layer: str) -> DataFrame:
     """Check the primary key of each temperature table in a layer."""
     counts = stack(
         labeled(
-            audits.key_counts(data.table(f"{layer}.{table}"), TEMPERATURE_KEYS[table]),
+            audits.key_counts(
+                data.table(f"{layer}.{table}"), TEMPERATURE_KEYS[table], monthly=True
+            ),
             layer=layer,
             table_name=table,
         )

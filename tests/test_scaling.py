@@ -6,7 +6,7 @@ import pytest
 
 from isotherm.jobs import JOBS
 from isotherm.models import homogenization
-from isotherm.operators import sizing, stretches
+from isotherm.operators import audits, sizing, stretches
 from isotherm.plans import builds, places
 from isotherm.plans.layers import open_dataset
 from isotherm.sources.csv_files import write_csv
@@ -89,6 +89,17 @@ def test_crowded_cities_are_spread_out_and_modeled_alike(spark, awkward_dir, cro
     assert_matches_sql(modeled, awkward_dir, sql_of("model_city"))
 
 
+def test_the_key_audit_keeps_places_together(spark, awkward_dir):
+    assert_places_stay_together(plans_of("audit_temperature_keys", spark, awkward_dir))
+
+
+def test_months_counted_side_by_side_tell_days_and_nulls_apart(spark):
+    days = [month(2000), month(2000), month(2000).replace(day=2), month(2000, 12), None, None]
+    rows = frame(spark, "city_temps", [reading(dt, 1.0, c) for dt in days for c in ("Ash", None)])
+    counts = audits.key_counts(rows, ["city", "dt"], monthly=True, undated=rows["dt"].isNull())
+    assert rows_of(counts) == [(12, 8, 4, 4)]
+
+
 def test_a_build_reads_gzipped_sources_and_keeps_places_together(spark, warehouse, tmp_path):
     rows = [reading(month(2000), 1.0, "two\nlines"), reading(month(2000), 2.0, country="Borland")]
     sources = {"city_temps": rows, "country_temps": [(month(2000), 1.0, 0.1, "Arden")]}
