@@ -118,15 +118,16 @@ class KeyedTable:
         own = ", ".join(name for name in layout.schema.names if name not in layout.recency)
         key, recency = ", ".join(layout.key), ", ".join(layout.recency)
         undated = ", ".join(f"NULL AS {name}" for name in layout.recency)
-        touched = "true"
+        touched, hint, changed = "true", "", f"{{changes}} USING ({key})"
         if sum(files.size_in_bytes(self._spark, part.path) for part in parts) > SMALL_CHANGES_BYTES:
             periods = ", ".join(map(str, sorted(set(self._partitions(parts).values()))))
             touched = f"({layout.period}) IN ({periods})"
+            hint, changed = "/*+ SHUFFLE_HASH(changed) */", self._changed_keys()
         return f"""
             SELECT {own}, {undated} FROM {{built}} WHERE ({touched}) IS NOT TRUE
             UNION ALL
-            SELECT {own}, {undated}
-            FROM {{built}} LEFT ANTI JOIN {{changes}} USING ({key}) WHERE {touched}
+            SELECT {hint} {own}, {undated}
+            FROM {{built}} AS built LEFT ANTI JOIN {changed} WHERE {touched}
             UNION ALL
             SELECT {own}, {recency} FROM (
                 SELECT winner.* FROM (
@@ -135,6 +136,21 @@ class KeyedTable:
             ) WHERE {layout.value} IS NOT NULL
         """
 
+    def _changed_keys(self) -> str:
+        """SQL to join ``built`` to the changed keys, which are listed per series and period.
+
+        The rows of a series then stay together, where they compress well, and are never sorted.
+        """
+        (*series, day), period = self.layout.key, self.layout.period
+        group = ", ".join([*series, f"{period} AS _period"])
+        matches = [f"built.{name} = changed.{name}" for name in series]
+        # As in ``lookup_join``, the hash lets Spark split a hot key.
+        matches += [f"({period}) = _period", f"hash({period}) = hash(_period)"]
+        return f"""
+            (SELECT {group}, collect_set({day}) AS _days FROM {{changes}} GROUP BY ALL) AS changed
+            ON {" AND ".join(matches)} AND array_contains(_days, {day})
+        """
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.layout.key, self.layout.recency)
 

@@ -9,6 +9,7 @@ from isotherm.models import homogenization
 from isotherm.operators import audits, sizing, stretches
 from isotherm.plans import builds, places
 from isotherm.plans.layers import open_dataset
+from isotherm.sources import keyed_table
 from isotherm.sources.csv_files import write_csv
 from tests.support import (
     assert_matches_sql,
@@ -132,3 +133,11 @@ def test_readings_get_their_place_without_a_join_even_if_a_hash_collides(
     assert len(set(rows_of(found.select("place_id")))) == 4
     (plan,) = [plan for path, plan in plans.items() if "/normalized/readings/" in path]
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_many_corrections_are_applied_without_sorting_the_table(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SMALL_CHANGES_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = JOBS["upsert_city_readings"](spark, awkward_dir)
+        assert "SortMergeJoin" not in physical_plan(merged)
+        assert_matches_sql(merged, awkward_dir, sql_of("upsert_city_readings"))
