@@ -9,7 +9,7 @@ pass of the fit adds up small sums per metric, and no task ever holds all the va
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,12 +21,16 @@ from isotherm.models.factors import Basis, FactorModel, refit
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.reshape import interpolate_years, one_row_per_series, yearly_cells
 from isotherm.operators.rows import spread_out
+from isotherm.operators.sizing import task_count
 from isotherm.plans.layers import open_dataset
 from isotherm.schemas import INDICATOR_SERIES, YEARS
 from isotherm.session import shuffle_partitions
 from isotherm.shipping import ship_library
 from isotherm.sources.scratch import Stages, materialize
 
+# The most metrics whose fits are broadcast. Each takes about 150 bytes.
+MAX_BROADCAST_METRICS = 20_000
+
 
 def complete_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in every year of every metric for each country, and mark what is estimated.
@@ -58,17 +62,18 @@ def complete_panel(indicators: DataFrame, *, rank: int = 10, passes: int = 8) ->
     start = f"transform(sequence(1, {rank}), n -> xxhash64(metric_code, n) / 2e19) || array(0D, 1D)"
     fits, basis = scales.selectExpr("metric_code", f"{start} AS fit"), Basis.standard(rank)
     with Stages(indicators.sparkSession) as stages:
+        by_country = _gatherer(series, scales.count(), stages)
         for _ in range(passes):
-            fits = stages.store(_refitted(_by_country(series, fits), basis))
+            fits = stages.store(_refitted(by_country(fits), basis))
             if overall := fits.where("metric_code IS NULL").select("moments").collect():
                 basis = Basis.of_moments(np.reshape(overall[0].moments, (rank + 2, -1)))
-        countries = materialize(_factors(_by_country(series, fits), basis))
+        countries = materialize(_factors(by_country(fits), basis))
         metrics = materialize(scales.join(fits.select("metric_code", "fit"), "metric_code"))
 
     source = F.when(F.col("is_filled"), "interpolated").otherwise("reported").alias("source")
     given = lookup_join(interpolate_years(wide), scales, ["metric_code"])
     given = given.select(*INDICATOR_SERIES, "yr", "statistic", source, "reporting_countries")
-    return given.union(_estimates(_paths(countries, metrics), series))
+    return given.union(_estimates(_paths(countries.join(_ends(series), "country_name"), metrics)))
 
 
 def _scales(series: DataFrame) -> DataFrame:
@@ -122,19 +127,35 @@ def _in_own_units(departure: Column, step: Column) -> Column:
     return clamp(F.greatest(floor, F.least(highest + leeway, value)) * F.col("unit"))
 
 
-def _by_country(series: DataFrame, fits: DataFrame) -> DataFrame:
-    """Per country: the ``codes`` of its metrics, and their ``cells`` and ``fits`` end to end."""
-    return (
-        lookup_join(series, fits.select("metric_code", "fit"), ["metric_code"])
-        .groupBy("country_name")
-        .agg(F.collect_list(F.struct("metric_code", "cells", "fit")).alias("own"))
-        .selectExpr(
-            "country_name",
-            "own.metric_code AS codes",
-            "flatten(own.cells) AS cells",
-            "flatten(own.fit) AS fits",
-        )
-    )
+def _gatherer(
+    series: DataFrame, metric_count: int, stages: Stages
+) -> Callable[[DataFrame], DataFrame]:
+    """Gives each country the ``codes`` of its metrics, and their ``cells`` and ``fits`` end to end.
+
+    The cells are gathered only once for all passes, unless there are too many fits to broadcast.
+    """
+
+    def gathered(rows: DataFrame, *columns: str) -> DataFrame:
+        countries = rows.repartition(task_count(series), "country_name").groupBy("country_name")
+        lists = countries.agg(F.collect_list(F.struct("metric_code", *columns)).alias("own"))
+        flat = [f"flatten(own.{name}) AS {name}" for name in columns]
+        return lists.selectExpr("country_name", "own.metric_code AS codes", *flat)
+
+    def by_shuffle(fits: DataFrame) -> DataFrame:
+        fits = fits.selectExpr("metric_code", "fit AS fits")
+        return gathered(lookup_join(series, fits, ["metric_code"]), "cells", "fits")
+
+    if metric_count > MAX_BROADCAST_METRICS:
+        return by_shuffle
+    stored = stages.store(gathered(series, "cells"))
+
+    def by_broadcast(fits: DataFrame) -> DataFrame:
+        fit_of = "map_from_entries(collect_list(struct(metric_code, fit))) AS fit_of"
+        shared = F.broadcast(fits.where("metric_code IS NOT NULL").selectExpr(fit_of))
+        own = "flatten(transform(codes, code -> fit_of[code])) AS fits"
+        return stored.crossJoin(shared).selectExpr(*stored.columns, own)
+
+    return by_broadcast
 
 
 def _refitted(countries: DataFrame, basis: Basis) -> DataFrame:
@@ -189,17 +210,27 @@ def _paths(countries: DataFrame, metrics: DataFrame) -> DataFrame:
     return pairs.withColumn("path", predict("factors", "fit")).drop("factors", "fit")
 
 
-def _estimates(paths: DataFrame, series: DataFrame) -> DataFrame:
-    """The years outside each series' reported range, with the path moved to meet its ends."""
+def _ends(series: DataFrame) -> DataFrame:
+    """Per country, the ``ends`` of its series by their code: the first and the last known cell."""
 
     def if_known(cell: Column, step: Column) -> Column:
         return F.when(cell.isNotNull(), F.struct(step.alias("step"), cell.alias("cell")))
 
     known = F.transform("cells", if_known)
-    ends = series.withColumns({"head": F.array_min(known), "tail": F.array_max(known)})
-    years = paths.join(ends, list(INDICATOR_SERIES), "left").select(
-        "*", F.posexplode_outer("path").alias("step", "modeled")
-    )
+    ends = F.struct(F.array_min(known).alias("head"), F.array_max(known).alias("tail"))
+    entries = series.select("country_name", F.struct("metric_code", ends).alias("entry"))
+    by_code = F.map_from_entries(F.collect_list("entry")).alias("ends")
+    return entries.groupBy("country_name").agg(by_code)
+
+
+def _estimates(paths: DataFrame) -> DataFrame:
+    """The years outside each series' reported range, with the path moved to meet its ends.
+
+    The ends come with the country, so the pairs of countries and metrics are never shuffled.
+    """
+    own = F.try_element_at("ends", F.col("metric_code"))
+    paths = paths.withColumns({"head": own["head"], "tail": own["tail"]}).drop("ends")
+    years = paths.select("*", F.posexplode_outer("path").alias("step", "modeled"))
     offset = "if(step < head.step, head.cell - path[head.step], tail.cell - path[tail.step])"
     departure = F.expr(f"modeled + coalesce({offset}, 0)")
     return years.where("(step BETWEEN head.step AND tail.step) IS NOT TRUE").select(

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from isotherm.jobs import JOBS
-from isotherm.models import homogenization
+from isotherm.models import completion, homogenization
 from isotherm.operators import audits, sizing, stretches
 from isotherm.plans import builds, places
 from isotherm.plans.layers import open_dataset
@@ -15,6 +15,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     frame,
+    indicator,
     month,
     physical_plan,
     reading,
@@ -141,3 +142,19 @@ def test_many_corrections_are_applied_without_sorting_the_table(spark, awkward_d
         merged = JOBS["upsert_city_readings"](spark, awkward_dir)
         assert "SortMergeJoin" not in physical_plan(merged)
         assert_matches_sql(merged, awkward_dir, sql_of("upsert_city_readings"))
+
+
+def test_a_panel_is_gathered_once_however_many_passes_fit_it(spark, monkeypatch):
+    rows = [
+        indicator(f"land {n}", code, {year: n + year % 7 * len(code) for year in range(1990, 1996)})
+        for n in range(5)
+        for code in ("A", "BB", "CCC")[n % 2 :]
+    ]
+    table = frame(spark, "indicators", rows)
+    with recorded_writes() as plans:
+        panel = completion.complete_panel(table, rank=2, passes=2)
+    passes = [plan for plan in plans.values() if "MapInPandas" in plan]
+    assert len(passes) == 2
+    assert not any("hashpartitioning(country_name" in plan for plan in passes)
+    monkeypatch.setattr(completion, "MAX_BROADCAST_METRICS", 0)
+    assert_same_rows(completion.complete_panel(table, rank=2, passes=2), panel)
