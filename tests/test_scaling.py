@@ -158,3 +158,7 @@ def test_a_panel_is_gathered_once_however_many_passes_fit_it(spark, monkeypatch)
     assert not any("hashpartitioning(country_name" in plan for plan in passes)
     monkeypatch.setattr(completion, "MAX_BROADCAST_METRICS", 0)
     assert_same_rows(completion.complete_panel(table, rank=2, passes=2), panel)
+
+
+def test_the_reference_audit_keeps_places_together(spark, awkward_dir):
+    assert_places_stay_together(plans_of("audit_temperature_references", spark, awkward_dir))
