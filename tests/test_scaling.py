@@ -162,3 +162,7 @@ def test_a_panel_is_gathered_once_however_many_passes_fit_it(spark, monkeypatch)
 
 def test_the_reference_audit_keeps_places_together(spark, awkward_dir):
     assert_places_stay_together(plans_of("audit_temperature_references", spark, awkward_dir))
+
+
+def test_gridding_keeps_cities_together(spark, awkward_dir):
+    assert_places_stay_together(plans_of("gridded_land_temperature", spark, awkward_dir))
