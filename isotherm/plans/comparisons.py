@@ -7,6 +7,7 @@ from isotherm.operators.cleaning import with_temperature
 from isotherm.operators.grouping import crowded_keys, running_totals
 from isotherm.operators.joins import balanced_left_join, join_months, lookup_join
 from isotherm.operators.rows import without_nulls
+from isotherm.operators.stretches import SPAN, by_stretch, crowded_stretches, in_stretches
 from isotherm.plans.layers import Dataset, open_dataset
 from isotherm.schemas import COUNTRY_KEY, LAND_TEMPERATURE, TEMPERATURE, UNCERTAINTY
 
@@ -18,6 +19,9 @@ _BAND_COUNT = 1000
 # A country and month with more rows than this is worth the extra pass of a balanced join.
 HOT_KEY_ROWS = 50_000
 
+# A city reading looks through at most about so many rows of its country's year for its month.
+_MAX_YEAR_ROWS = 2000
+
 
 def _measures(data: Dataset, name: str) -> DataFrame:
     """A table with its measures named after it, such as ``city_temp``, so that they can meet."""
@@ -32,6 +36,24 @@ def _mean(total: Column, weight: Column) -> Column:
     return F.try_divide(F.sum(total), F.sum(weight))
 
 
+def _beside_country(data: Dataset, city: DataFrame, country: DataFrame, how: str) -> DataFrame:
+    """Join modeled city and country rows of one month. Each year of a country meets in one task."""
+
+    def join(own: DataFrame, partners: DataFrame) -> DataFrame:
+        if not in_stretches(own):
+            return lookup_join(own, partners, COUNTRY_KEY, how)
+        key = {name: f"_partner_{name}" for name in (*COUNTRY_KEY, SPAN)}
+        # An equality of the dates would make Spark shuffle both sides again, month by month.
+        matches = [f"{name} = {key[name]}" for name in ("country", SPAN)]
+        matches.append(f"datediff(dt, {key['dt']}) = 0")
+        partners = partners.withColumnsRenamed(key).hint("shuffle_hash")
+        return own.join(partners, F.expr(" AND ".join(matches)), how).drop(*key.values())
+
+    crowded = crowded_stretches(data.source_rows("modeled.city"), "country", 1)
+    crowded |= crowded_stretches(data.source_rows("modeled.country"), "country", 1, _MAX_YEAR_ROWS)
+    return by_stretch(join, "country", city.drop("major_city"), country, years=1, crowded=crowded)
+
+
 def state_vs_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair modeled state readings with those of their country in the same month.
 
@@ -52,7 +74,7 @@ def precise_cities(spark: SparkSession, data_dir: str, *, below: float = 1.0) ->
     city = _measures(data, "modeled.city").where(F.col("city_temp_uncertainty") < below)
     country = _measures(data, "modeled.country").withColumn("matched", F.col("country"))
     if crowded_keys(data.source_rows("modeled.country"), COUNTRY_KEY, HOT_KEY_ROWS).isEmpty():
-        pairs = lookup_join(city, country, COUNTRY_KEY, "left")
+        pairs = _beside_country(data, city, country, "left")
     else:
         pairs = balanced_left_join(city, country, COUNTRY_KEY)
     return pairs.selectExpr(
@@ -67,7 +89,7 @@ def city_vs_country_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame
     """
     data = open_dataset(spark, data_dir)
     city, country = _measures(data, "modeled.city"), _measures(data, "modeled.country")
-    return city.join(country, list(COUNTRY_KEY)).select(
+    return _beside_country(data, city, country, "inner").select(
         "dt", "city", "country", "city_temp_uncertainty", "country_temp_uncertainty"
     )
 

@@ -166,3 +166,10 @@ def test_the_reference_audit_keeps_places_together(spark, awkward_dir):
 
 def test_gridding_keeps_cities_together(spark, awkward_dir):
     assert_places_stay_together(plans_of("gridded_land_temperature", spark, awkward_dir))
+
+
+def test_cities_meet_their_country_by_the_year(spark, awkward_dir, request):
+    job = "city_vs_country_uncertainty"
+    assert_places_stay_together(plans_of(job, spark, awkward_dir))
+    request.getfixturevalue("crowded")
+    assert_matches_sql(JOBS[job](spark, awkward_dir), awkward_dir, sql_of(job))
