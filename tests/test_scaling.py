@@ -177,3 +177,10 @@ def test_cities_meet_their_country_by_the_year(spark, awkward_dir, request):
 
 def test_the_rollup_keeps_cities_together(spark, awkward_dir):
     assert_places_stay_together(plans_of("temperature_rollup", spark, awkward_dir))
+
+
+def test_precise_cities_meet_their_country_by_the_year(spark, awkward_dir, request):
+    job = "precise_cities"
+    assert_places_stay_together(plans_of(job, spark, awkward_dir))
+    request.getfixturevalue("crowded")
+    assert_matches_sql(JOBS[job](spark, awkward_dir), awkward_dir, sql_of(job))
