@@ -184,3 +184,7 @@ def test_precise_cities_meet_their_country_by_the_year(spark, awkward_dir, reque
     assert_places_stay_together(plans_of(job, spark, awkward_dir))
     request.getfixturevalue("crowded")
     assert_matches_sql(JOBS[job](spark, awkward_dir), awkward_dir, sql_of(job))
+
+
+def test_dropping_orphans_keeps_places_together(spark, awkward_dir):
+    assert_places_stay_together(plans_of("drop_orphan_readings", spark, awkward_dir))
