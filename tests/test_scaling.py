@@ -188,3 +188,11 @@ def test_precise_cities_meet_their_country_by_the_year(spark, awkward_dir, reque
 
 def test_dropping_orphans_keeps_places_together(spark, awkward_dir):
     assert_places_stay_together(plans_of("drop_orphan_readings", spark, awkward_dir))
+
+
+def test_views_read_many_corrections_without_sorting_the_tables(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SMALL_CHANGES_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changed = JOBS["refresh_dashboards"](spark, awkward_dir)
+        assert not re.search("SortMergeJoin.*LeftAnti", physical_plan(changed))
+        assert_matches_sql(changed, awkward_dir, sql_of("refresh_dashboards"))
