@@ -16,6 +16,7 @@ from tests.support import (
     assert_same_rows,
     frame,
     indicator,
+    instant,
     month,
     physical_plan,
     reading,
@@ -193,9 +194,18 @@ def test_dropping_orphans_keeps_places_together(spark, awkward_dir):
     assert_places_stay_together(plans_of("drop_orphan_readings", spark, awkward_dir))
 
 
-def test_views_read_many_corrections_without_sorting_the_tables(spark, awkward_dir, monkeypatch):
+def test_views_read_many_corrections_without_sorting_the_tables(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     monkeypatch.setattr(keyed_table, "SMALL_CHANGES_BYTES", 0)
+    feed = [(1, instant(), *reading(month(2000), 1.0))]
+    revisions = [
+        (number, instant(), month(2000), "India", "XXX", "label", code, 1.0)
+        for number, code in enumerate(["SP.DYN.TO65.MA.ZS", "SP.POP.TOTL"])
+    ]
+    all_corrected = write_tables(tmp_path, city_feed=feed, indicator_revisions=revisions)
+    plans = plans_of("refresh_dashboards", spark, all_corrected)
+    assert "LeftAnti" in plans and not re.search("SortMergeJoin.*LeftAnti", plans)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         changed = JOBS["refresh_dashboards"](spark, awkward_dir)
-        assert not re.search("SortMergeJoin.*LeftAnti", physical_plan(changed))
         assert_matches_sql(changed, awkward_dir, sql_of("refresh_dashboards"))
