@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from isotherm.llm.arrays import SortedHashes, scramble
+from isotherm.llm.arrays import SortedHashes, run_starts, scramble
 from isotherm.llm.vocabulary import with_boundaries
 
 # The discounts of counts 1, 2 and more, where a corpus is too small to estimate them.
@@ -54,6 +54,19 @@ class Packing:
         row, shift = self._place(back)
         return grams[row] >> shift & (1 << self.bits) - 1
 
+    def split(self, grams: np.ndarray) -> np.ndarray:
+        """The n-grams with a row for each of their tokens, the last one first."""
+        tokens = [self.tokens(grams, back) for back in range(self.order)]
+        return np.stack(tokens, dtype=np.uint32, casting="unsafe")
+
+    def join(self, tokens: np.ndarray) -> np.ndarray:
+        """The n-grams that were ``split``."""
+        grams = np.zeros((self.width, tokens.shape[1]), np.int64)
+        for back in range(self.order):
+            row, shift = self._place(back)
+            grams[row] |= tokens[back].astype(np.int64) << shift
+        return grams
+
     def suffixes(self, grams: np.ndarray, length: int) -> np.ndarray:
         """The n-grams cut down to so many of their last tokens."""
         return self._only(grams, range(length))
@@ -83,10 +96,9 @@ class Level:
         self, grams: np.ndarray, counts: np.ndarray, taken: Sequence[float], packing: Packing
     ):
         contexts, context_of = np.unique_inverse(gram_keys(packing.contexts(grams)))
-        freed = _freed(counts, taken)
-        totals = np.bincount(context_of, counts)
-        self.shares = SortedHashes(gram_keys(grams), (counts - freed) / totals[context_of])
-        self.backoffs = SortedHashes(contexts, np.bincount(context_of, freed) / totals)
+        shares, backoffs = _discounted(context_of, counts, taken)
+        self.shares = SortedHashes(gram_keys(grams), shares)
+        self.backoffs = SortedHashes(contexts, backoffs)
 
 
 @dataclass(frozen=True)
@@ -108,7 +120,29 @@ class KneserNey:
 
     def surprises(self, grams: np.ndarray) -> np.ndarray:
         """The negative logarithms of the ``probabilities``, in steps."""
-        return np.rint(-np.log(self.probabilities(grams)) * STEPS_PER_NAT).astype(np.int64)
+        return _steps(self.probabilities(grams))
+
+
+def counted_surprises(
+    grams: np.ndarray, unigrams: np.ndarray, taken: Sequence[Sequence[float]], packing: Packing
+) -> np.ndarray:
+    """The ``surprises`` of running n-grams in the model of their own counts, without a search.
+
+    It must be given either all n-grams of a pivot or none, and the discounts of each order from 2.
+    """
+
+    def probabilities(counted: np.ndarray, order: int) -> np.ndarray:
+        if order == 1:
+            return unigrams[packing.tokens(counted, 0)]
+        distinct, places = _distinct(counted)
+        chances = probabilities(packing.suffixes(distinct, order - 1), order - 1)
+        context_of = _distinct(packing.contexts(distinct))[1]
+        shares, backoffs = _discounted(context_of, np.bincount(places), taken[order - 2])
+        chances *= backoffs[context_of]
+        chances += shares
+        return chances[places]
+
+    return _steps(probabilities(grams, packing.order))
 
 
 def gram_keys(grams: np.ndarray) -> np.ndarray:
@@ -137,5 +171,28 @@ def discounts(spectrum: dict[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in ascending order, and the place of each given one among them."""
+    order = np.lexsort(grams[::-1]) if len(grams) > 1 else np.argsort(grams[0])
+    grams = grams.take(order, axis=1)
+    is_first = run_starts(*grams)
+    places = np.empty(len(order), np.int32)
+    places[order] = is_first.cumsum(dtype=np.int32) - 1
+    return grams.compress(is_first, axis=1), places
+
+
+def _discounted(
+    context_of: np.ndarray, counts: np.ndarray, taken: Sequence[float]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's share of its context after the discount, and each context's freed share."""
+    freed = _freed(counts, taken)
+    totals = np.bincount(context_of, counts)
+    return (counts - freed) / totals[context_of], np.bincount(context_of, freed) / totals
+
+
+def _steps(chances: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log(chances) * STEPS_PER_NAT).astype(np.int64)
+
+
 def _freed(counts: np.ndarray, taken: Sequence[float]) -> np.ndarray:
     return np.array([0, *taken])[np.minimum(counts, 3)]

@@ -57,12 +57,14 @@ class Layout:
     At most ``broadcast_ngrams`` go to every executor, at up to 32 bytes apiece. A shard is closed
     with the pivot that fills it to ``shard_ngrams`` of the corpus's running n-grams, and is copied
     once for every ``lookups_per_copy`` of them. The distinct n-grams of one pivot have to fit in a
-    task's memory.
+    task's memory. A corpus that is scored by its own model is read once for each of the ``waves``,
+    and only one wave's n-grams are on disk at a time.
     """
 
     broadcast_ngrams: int = 1_000_000
     shard_ngrams: int = 1_000_000
     lookups_per_copy: int = 8_000_000
+    waves: int = 2
 
 
 @dataclass(frozen=True)
@@ -77,11 +79,9 @@ class Sharding:
 
     def pack_lookups(self, batches: Batches) -> Batches:
         """Turn each ``row``'s ``rare`` n-grams into parcels for some copy of their shards."""
-        for texts in _gathered(batches):
+        for texts in gathered(batches):
             rare, rows = texts["rare"].combine_chunks(), texts["row"].to_numpy()
-            # Senders that happen to get the same number merely have their answers summed together.
-            sender = int(scramble(rows[:1].view(np.uint64))[0] >> 33)
-            width = self.packing.width
+            sender, width = sender_of(rows), self.packing.width
             grams = rare.flatten().to_numpy().reshape(-1, width).T
             rows = rows.repeat(rare.value_lengths().to_numpy() // width)
             chosen = self.copies[:-1] + sender % np.diff(self.copies)
@@ -119,11 +119,11 @@ class CommonNgrams:
     surprises: Broadcast
     packing: Packing
 
-    def estimate(self, tokens: np.ndarray, bounds: np.ndarray, added: np.ndarray = 0) -> pa.Array:
-        """The ``ESTIMATE`` of each text, over its tokens and its end, plus its ``added`` steps."""
+    def estimate(self, tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The ``ESTIMATE`` of each text, over its tokens and its end."""
         grams, bounds = self.packing.ngrams(tokens, bounds), bounds + np.arange(len(bounds))
         steps = self.surprises.value.get(gram_keys(grams), -1)
-        known = added + reduce_between(np.add, np.maximum(steps, 0), bounds, np.int64(0))
+        known = reduce_between(np.add, np.maximum(steps, 0), bounds, np.int64(0))
         offsets = len(grams) * bounds_of(steps < 0)[bounds]
         rare = pa.ListArray.from_arrays(offsets, grams[:, steps < 0].T.ravel())
         columns = {"length": np.diff(bounds), "steps": known, "rare": rare}
@@ -148,12 +148,12 @@ class NgramModel:
             texts = stages.store(texts.select(own, "estimate").select("*", number))
             asked = texts.select("row", "estimate.rare")
             lookups = map_batches(asked, self.sharding.pack_lookups, parcels.PARCELS)
-            shards = _by_recipient(self.shards.withColumn("recipient", copies))
+            shards = by_recipient(self.shards.withColumn("recipient", copies))
             answer = self.sharding.answer
-            answers = shards.cogroup(_by_recipient(lookups)).applyInArrow(
+            answers = shards.cogroup(by_recipient(lookups)).applyInArrow(
                 lambda shard, lookups: answer(shard, lookups), parcels.PARCELS
             )
-            answers = _by_recipient(answers).applyInArrow(_add_up, "row bigint, steps bigint")
+            answers = by_recipient(answers).applyInArrow(add_up, "row bigint, steps bigint")
             steps = F.col("estimate.steps") + F.coalesce("steps", F.lit(0))
             surprise = (steps / F.col("estimate.length") / STEPS_PER_NAT).alias("surprise")
             return materialize(texts.join(answers, "row", "left").select("own.*", surprise))
@@ -165,8 +165,12 @@ def fit_ngram_model(
     vocabulary_size: int,
     order: int = ORDER,
     layout: Layout = Layout(),
+    uses: np.ndarray | None = None,
 ) -> NgramModel:
-    """Count all rows of one binary column, whose blocks give tokens and their texts' bounds."""
+    """Count all rows of one binary column, whose blocks give tokens and their texts' bounds.
+
+    ``uses``, how often each token is a pivot, only balances the shards. Giving it spares a pass.
+    """
     if order < 2:
         raise ValueError("the order must be at least 2")
     broadcast, packing = texts.sparkSession.sparkContext.broadcast, Packing(vocabulary_size, order)
@@ -178,8 +182,9 @@ def fit_ngram_model(
         grams, orders, _ = _unpacked(contents, packing)
         return packing.tokens(grams[:, orders == 2], 0)
 
-    uses = _count_tokens(texts, lambda block: packing.tokens(grams_of(block), 1), vocabulary_size)
-    shard_of, copies = _place_pivots(uses, layout)
+    if uses is None:
+        uses = _count_tokens(texts, lambda part: packing.tokens(grams_of(part), 1), vocabulary_size)
+    shard_of, copies = place_pivots(uses, layout)
     shard_of = broadcast(shard_of)
     shards = materialize(_count_shards(texts, grams_of, packing, shard_of))
 
@@ -190,7 +195,7 @@ def fit_ngram_model(
     unigrams = broadcast(unigram_probabilities(singles, taken[0]))
     sharding = Sharding(packing, unigrams, taken, shard_of, copies)
 
-    common = _by_recipient(shards).applyInArrow(
+    common = by_recipient(shards).applyInArrow(
         lambda shard: sharding.common(shard, least), "key bigint, steps bigint"
     )
     surprises = broadcast(SortedHashes(*map(np.asarray, common.toArrow())))
@@ -207,36 +212,56 @@ def _count_tokens(
     return counts
 
 
-def _count_shards(
+def count_in_tasks(
     texts: DataFrame,
     grams_of: Callable[[pa.Array], np.ndarray],
     packing: Packing,
     shard_of: Broadcast,
 ) -> DataFrame:
-    """Parcels of each shard's n-grams of every order from 2, with their orders and counts."""
+    """Parcels that carry each task's n-grams and their counts to the shards."""
 
     def count_in_task(batches: Batches) -> Batches:
-        for rows in _gathered(batches):
-            found = [grams_of(block) for chunk in rows.column(0).chunks for block in blocks(chunk)]
-            grams, counts = _tally(np.hstack(found))
+        for rows in gathered(batches):
+            found = (grams_of(block) for chunk in rows.column(0).chunks for block in blocks(chunk))
+            grams, counts = _tally(np.hstack(list(found)))
             yield from _post(0, shard_of.value[packing.tokens(grams, 1)], grams, counts)
 
+    return map_batches(texts, count_in_task, parcels.PARCELS)
+
+
+def levels_of_shard(
+    sent: pa.Table, packing: Packing
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each order from the highest down to 2, with a shard's n-grams and their counts."""
+    columns = _joined(sent["content"], packing.width + 1)
+    grams, counts = _tally(columns[:-1], columns[-1])
+    del columns
+    for order in range(packing.order, 1, -1):
+        if order < packing.order:
+            # Below the highest order, an n-gram counts once for each token seen in front of it.
+            grams, counts = _tally(packing.suffixes(grams, order))
+        yield order, grams, counts
+
+
+def _count_shards(
+    texts: DataFrame,
+    grams_of: Callable[[pa.Array], np.ndarray],
+    packing: Packing,
+    shard_of: Broadcast,
+) -> DataFrame:
+    """Parcels of each shard's n-grams of every order from 2, with their orders and counts."""
+
     def count_in_shard(sent: pa.Table) -> pa.Table:
-        columns = _joined(sent["content"], packing.width + 1)
-        grams, counts = _tally(columns[:-1], columns[-1])
         shard, stored = sent["recipient"][0].as_py(), []
-        for order in range(packing.order, 1, -1):
-            if order < packing.order:
-                # Below the highest order, an n-gram counts once for each token seen in front of it.
-                grams, counts = _tally(packing.suffixes(grams, order))
+        for order, grams, counts in levels_of_shard(sent, packing):
             columns = *grams, np.full(len(counts), order), counts
             for start in range(0, len(counts), _PARCEL_NGRAMS):
                 parts = (column[start : start + _PARCEL_NGRAMS] for column in columns)
                 stored.append(parcels.post(0, {shard: parcels.pack(*parts)}))
         return pa.concat_tables(stored)
 
-    sent = map_batches(texts, count_in_task, parcels.PARCELS)
-    return _by_recipient(sent).applyInArrow(count_in_shard, parcels.PARCELS)
+    sent = count_in_tasks(texts, grams_of, packing, shard_of)
+    return by_recipient(sent).applyInArrow(count_in_shard, parcels.PARCELS)
 
 
 def _count_spectra(shards: DataFrame, packing: Packing) -> list[dict[int, int]]:
@@ -264,18 +289,25 @@ def _least_common(spectrum: dict[int, int], room: int) -> int:
     return least
 
 
-def _place_pivots(uses: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+def place_pivots(uses: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
     """Each pivot's shard, and the bounds of each shard's copies among all recipients."""
     shard_of = np.cumsum(run_starts(bounds_of(uses)[:-1] // layout.shard_ngrams)) - 1
     loads = np.bincount(shard_of, uses).astype(np.int64)
     return shard_of.astype(np.int32), bounds_of(1 + loads // layout.lookups_per_copy)
 
 
-def _by_recipient(sent: DataFrame) -> GroupedData:
+def sender_of(rows: np.ndarray) -> int:
+    """A number to send answers to. Senders that share one merely have theirs summed together."""
+    return int(scramble(rows[:1].view(np.uint64))[0] >> 33)
+
+
+def by_recipient(sent: DataFrame) -> GroupedData:
+    """Each recipient's parcels, spread over all cores."""
     return spread_out(sent, "recipient").groupBy("recipient")
 
 
-def _gathered(batches: Batches) -> Iterator[pa.Table]:
+def gathered(batches: Batches) -> Iterator[pa.Table]:
+    """The batches in runs that are large enough to fill parcels."""
     waiting = []
     for batch in filter(len, batches):
         waiting.append(batch)
@@ -290,6 +322,8 @@ def _post(
     sender: int, recipients: np.ndarray, grams: np.ndarray, *others: np.ndarray
 ) -> Iterable[pa.RecordBatch]:
     """A parcel for each recipient, with its n-grams in ascending order and what goes with them."""
+    # NumPy sorts numbers of up to 16 bits in linear time.
+    recipients = recipients.astype(np.min_scalar_type(recipients.max(initial=0)))
     order = np.lexsort((grams[0], recipients))
     contents = {
         recipient: parcels.pack(*(column[order[part]] for column in (*grams, *others)))
@@ -298,7 +332,7 @@ def _post(
     return parcels.post(sender, contents).to_batches()
 
 
-def _add_up(answers: pa.Table) -> pa.Table:
+def add_up(answers: pa.Table) -> pa.Table:
     """Each ``row``'s ``steps`` of surprise from all shards."""
     parts = [parcels.unpack(content.as_py(), 2) for content in answers["content"]]
     return pa.table(list(_sum_by_row(*np.hstack(parts))), ["row", "steps"])
@@ -313,6 +347,9 @@ def _sum_by_row(rows: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _tally(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in ascending order, and their summed counts, by default of 1 each."""
+    if counts is None and len(grams) == 1:
+        distinct, counts = np.unique_counts(grams[0])
+        return distinct[None], counts
     order = np.lexsort(grams[::-1]) if len(grams) > 1 else np.argsort(grams[0])
     grams = grams.take(order, axis=1)
     starts = np.flatnonzero(run_starts(*grams))

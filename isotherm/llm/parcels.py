@@ -32,6 +32,29 @@ def unpack(content: bytes, columns: int) -> np.ndarray:
     return steps.view(np.int64).reshape(columns, count).cumsum(axis=1)
 
 
+def pack_small(*columns: np.ndarray) -> bytes:
+    """Compress columns of unsigned 32-bit numbers in no order, most of which are small.
+
+    Each of a column's four bytes is compressed by itself, since each has frequencies of its own.
+    """
+    values = np.stack(columns, dtype=np.uint32, casting="unsafe")
+    planes = values.view(np.uint8).reshape(*values.shape, 4).transpose(0, 2, 1)
+    parts = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for own in planes for plane in own]
+    return b"".join([np.array([values.shape[1], *map(len, parts)], np.uint32).tobytes(), *parts])
+
+
+def unpack_small(content: bytes, columns: int) -> np.ndarray:
+    """The columns that ``pack_small`` was given, as the rows of a matrix."""
+    header = np.frombuffer(content, np.uint32, 1 + 4 * columns)
+    (count, *sizes), start = header.tolist(), header.nbytes
+    values = np.empty((columns, count, 4), np.uint8)
+    for number, size in enumerate(sizes):
+        plane = pa.decompress(content[start : start + size], count, "zstd")
+        values[number // 4, :, number % 4] = np.frombuffer(plane, np.uint8)
+        start += size
+    return values.view(np.uint32).reshape(columns, count)
+
+
 def runs(recipients: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each recipient in a sorted array, with the stretch that it takes up."""
     starts = np.flatnonzero(run_starts(recipients)).tolist()

@@ -24,6 +24,11 @@ def utf8(text: Column | str = "text") -> Column:
     return text_or_empty(text).cast("binary")
 
 
+def sha256(values: Column) -> Column:
+    """The 32 bytes of a binary value's digest."""
+    return F.unhex(F.sha2(values, 256))
+
+
 def by_blocks(
     function: Callable[[pa.Array], pa.Array],
     values: Column,

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.llm import parcels
 from isotherm.llm.arrays import SortedHashes, owners_of
 from isotherm.llm.tasks import count_keys, utf8
 from isotherm.llm.words import Words
@@ -46,6 +47,10 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.counts)
 
+    def __reduce__(self) -> tuple:
+        # Every executor keeps a broadcast on its disk. Packed, these counts take almost no room.
+        return _unpacked_vocabulary, (self.ids, parcels.pack(self.counts, self.spellings))
+
     @property
     def token_type(self) -> np.dtype:
         return np.min_scalar_type(len(self) - 1)
@@ -64,6 +69,10 @@ class Vocabulary:
         return self.tokens(words), words.bounds
 
 
+def _unpacked_vocabulary(ids: SortedHashes, packed: bytes) -> Vocabulary:
+    return Vocabulary(ids, *parcels.unpack(packed, 2))
+
+
 def count_words(documents: DataFrame) -> DataFrame:
     """The ``key`` and the ``count`` of every word of every text. Words are told apart by hash."""
     return count_keys(documents.select(utf8()), _keys_of_texts)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -68,6 +70,21 @@ class Stages(AbstractContextManager):
             self._folders.popitem()[1].remove()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files at its end, not at some later garbage collection.
+
+    This holds for the whole session until the context is left.
+    """
+    chosen = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, chosen or "true")
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows while several writes read them. Their lineage stays, to rebuild lost blocks."""

@@ -1,5 +1,7 @@
 import random
 from collections import Counter
+from hashlib import sha256
+from pathlib import Path
 from statistics import mean
 
 import numpy as np
@@ -9,10 +11,12 @@ from isotherm.llm import parcels, reports
 from isotherm.llm.arrays import flat_bytes
 from isotherm.llm.kneser_ney import FALLBACK_DISCOUNTS, STEPS_PER_NAT, discounts
 from isotherm.llm.ngram_model import ESTIMATE, Layout, fit_ngram_model
-from isotherm.llm.quality import STATISTICS, judge_quality
+from isotherm.llm.own_surprise import own_surprises
+from isotherm.llm.quality import PATTERN_TOKENS, STATISTICS, judge_quality
 from isotherm.llm.tasks import by_blocks
 from isotherm.llm.vocabulary import BOUNDARY, count_vocabulary
 from isotherm.llm.words import Words
+from isotherm.shipping import BATCH_BYTES
 from tests.llm.support import binary, chained_prose, documents, odd_rows, read_rows, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -182,3 +186,41 @@ def test_the_report_keeps_good_documents_and_rejects_poor_ones(spark, data_root)
     assert mean(row[7] for row in report if quality.get(row[0]) == 1 and not row[6]) > 0.97
     assert mean(row[7] for row in report if quality.get(row[0]) == 0) < 0.5
     assert mean(row[7] for row in report if quality.get(row[0]) == 0 and not row[6]) < 0.5
+
+
+@pytest.mark.parametrize(
+    "order, size, layout",
+    [
+        (3, TOKENS, Layout()),
+        (2, TOKENS, Layout(shard_ngrams=40, waves=1)),
+        (4, 2**21 + 1, Layout(shard_ngrams=40, waves=3)),
+    ],
+)
+def test_a_corpus_scores_itself_as_its_stored_model_does(
+    spark, sequences, monkeypatch, order, size, layout
+):
+    monkeypatch.setitem(globals(), "TOKENS", size)
+    corpus = [bytes(sequence) for sequence in sequences + sequences[:9]]
+    texts = spark.createDataFrame([(text,) for text in corpus], "text binary").coalesce(3)
+    uses = np.bincount(list(b"".join(corpus)), minlength=size)
+    scored = rows_of(own_surprises(texts, flat_bytes, uses, order, layout))
+    steps = {bytes(digest): total for digest, total in scored}
+    assert len(scored) == len(set(corpus))
+    found = [steps[sha256(text).digest()] / (len(text) + 1) / STEPS_PER_NAT for text in corpus]
+    assert found == surprises(spark, fitted(spark, corpus, order=order), corpus)
+
+
+def test_the_ngrams_of_words_are_neither_stored_nor_left_on_disk(spark, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+        return {path for folder in folders for path in Path(folder.getPath()).rglob("*.data")}
+
+    def recorded_fit(texts, tokenize, size, *others):
+        fits.append((size, shuffle_files() - earlier))
+        return fit_ngram_model(texts, tokenize, size, *others)
+
+    fits, earlier, chosen = [], shuffle_files(), set(spark.conf.getAll)
+    monkeypatch.setattr("isotherm.llm.quality.fit_ngram_model", recorded_fit)
+    judge_quality(documents(spark, [(n, chained_prose(n, 200, states=5000)) for n in range(200)]))
+    assert fits == [(PATTERN_TOKENS, set())]
+    assert set(spark.conf.getAll) - chosen <= {BATCH_BYTES[0]}
